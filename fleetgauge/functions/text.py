@@ -45,7 +45,8 @@ def sort_kind(sortkey: Column) -> Column:
 
 def is_broadcast_join(plannode: Column) -> Column:
     """Whether a plan line is a join that sends its inner side to all nodes. Any separator in the marker matches."""
-    return plannode.isNotNull() & plannode.like(BROADCAST_JOIN_PATTERN)
+    # The plain search spares most lines the far slower pattern match.
+    return plannode.isNotNull() & plannode.contains("BCAST") & plannode.like(BROADCAST_JOIN_PATTERN)
 
 
 def scanned_table(plannode: Column) -> Column:

@@ -17,7 +17,7 @@ from fleetgauge.functions.numbers import is_finite, scale_units
 from fleetgauge.functions.text import is_broadcast_join, is_set
 from fleetgauge.functions.times import MICROS_PER_SECOND, instant
 from fleetgauge.operators.polls import drop_failed_polls
-from fleetgauge.schemas import CLUSTER, PLAN_NODES, QUERY_KEY
+from fleetgauge.schemas import CLUSTER, PLAN_NODES, POLLED_QUERY_KEY, QUERY_KEY
 from fleetgauge.session import checkpoint
 
 # Clusters and queues are hashed into this many indicator features, so the model's size doesn't grow with the fleet.
@@ -63,7 +63,7 @@ def with_features(examples: DataFrame, queue_state: DataFrame, plan_nodes: DataF
     """Add the vector `features` to each query. A later queue or slot count would give away how the query went."""
     first_seen = F.min(F.struct("snapshot_ts", "service_class", "slot_count"))
     admitted = (
-        drop_failed_polls(queue_state, polls)
+        drop_failed_polls(queue_state.select(*POLLED_QUERY_KEY, "service_class", "slot_count").distinct(), polls)
         .groupBy(*QUERY_KEY)
         .agg(
             first_seen["service_class"].cast("string").alias("queue"),
@@ -87,10 +87,11 @@ def spill_risk(
     query_steps: DataFrame, queue_state: DataFrame, plan_nodes: DataFrame, polls: DataFrame, cutoff: datetime | str
 ) -> DataFrame:
     """Each later query's chance of spilling (`risk`) by logistic regression, beside whether it did (`spilled`)."""
+    observed = query_steps.select(*POLLED_QUERY_KEY, is_set("is_diskbased").alias("spilled")).distinct()
     outcomes = (
-        drop_failed_polls(query_steps, polls)
+        drop_failed_polls(observed, polls)
         .groupBy(*QUERY_KEY)
-        .agg(F.min("snapshot_ts").alias("first_ts"), F.bool_or(is_set("is_diskbased")).alias("spilled"))
+        .agg(F.min("snapshot_ts").alias("first_ts"), F.bool_or("spilled").alias("spilled"))
         .withColumn("label", F.col("spilled").cast("double"))
     )
     training, later = _split(with_features(outcomes, queue_state, plan_nodes, polls), cutoff)
@@ -107,8 +108,9 @@ def predicted_runtime(
     queue_state: DataFrame, plan_nodes: DataFrame, polls: DataFrame, cutoff: datetime | str
 ) -> DataFrame:
     """Each later query's `predicted_seconds` by ridge regression on a log scale, beside its longest observed time."""
+    observed = queue_state.where(F.col("exec_time") > 0).select(*POLLED_QUERY_KEY, "exec_time").distinct()
     outcomes = (
-        drop_failed_polls(queue_state.where(F.col("exec_time") > 0), polls)
+        drop_failed_polls(observed, polls)
         .groupBy(*QUERY_KEY)
         .agg(
             F.min("snapshot_ts").alias("first_ts"),

@@ -16,6 +16,7 @@ from fleetgauge.operators.profiles import UNKNOWN_USER
 from fleetgauge.operators.tables import join_table_scans, table_health
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, INT, LONG, QUERY_KEY, TEXT, TIMESTAMP, schema_of
+from fleetgauge.session import checkpoint
 
 TableMergeMode = Literal["upsert", "insert_only"]
 
@@ -148,14 +149,17 @@ def merge_scan_history(*histories: DataFrame) -> DataFrame:
     return folded.select(*rows.columns)
 
 
-def merge_table_history(*histories: DataFrame, mode: TableMergeMode = "upsert", time: str = STAMP) -> DataFrame:
-    """One whole row per schema and table name: the latest or, in 'insert_only' mode, the earliest."""
-    rows = stack(histories)
+def _one_row_per_table(rows: DataFrame, mode: TableMergeMode, order: Column) -> DataFrame:
     choose = {"upsert": F.max_by, "insert_only": F.min_by}[mode]
-    folded = rows.groupBy(*TABLE_HISTORY_KEY).agg(choose(_all_but(rows, *TABLE_HISTORY_KEY), time).alias("chosen"))
+    folded = rows.groupBy(*TABLE_HISTORY_KEY).agg(choose(_all_but(rows, *TABLE_HISTORY_KEY), order).alias("chosen"))
     return folded.select("*", "chosen.*").select(*rows.columns)
 
 
+def merge_table_history(*histories: DataFrame, mode: TableMergeMode = "upsert") -> DataFrame:
+    """One whole row per schema and table name: the latest or, in 'insert_only' mode, the earliest."""
+    return _one_row_per_table(stack(histories), mode, F.col(STAMP))
+
+
 def table_history_rows(
     table_info: DataFrame, scans: DataFrame, polls: DataFrame, mode: TableMergeMode = "upsert"
 ) -> DataFrame:
@@ -164,7 +168,6 @@ def table_history_rows(
     Each table's deciding listing is chosen first, so its horizons are computed once rather than once per listing.
     """
     health = table_health(table_info, captures(polls, table_info))
-    listed = [*TABLE_HISTORY_KEY, "as_of"]
-    named = health.groupBy(*listed).agg(F.max_by(_all_but(health, *listed), "table_id").alias("chosen"))
-    deciding = merge_table_history(named.select(*listed, "chosen.*"), mode=mode, time="as_of")
+    tie_break = F.col("table_id") if mode == "upsert" else -F.col("table_id")
+    deciding = checkpoint(_one_row_per_table(health, mode, F.struct("as_of", tie_break)))
     return to_history_rows(join_table_scans(deciding, scans), TABLE_HISTORY_SCHEMA, "as_of")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.text import is_broadcast_join, scanned_table
 from fleetgauge.operators.profiles import filter_broadcast_plans
 from fleetgauge.primitives.forests import climb_to_roots, spread_to_ancestors
+from fleetgauge.primitives.joins import salted_join
 from fleetgauge.schemas import PLAN_NODES, QUERY_KEY, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
@@ -43,8 +44,8 @@ def broadcast_scans(plan_nodes: DataFrame) -> DataFrame:
     passed on through the much smaller forest of joins nested in each other's inner sides.
     """
     joins = _lines(PLAN_NODES.distinct(filter_broadcast_plans(plan_nodes), "logged_at"))
-    relevant = plan_nodes.select(*PLAN_NODES.key, "parentid", scanned_table(F.col("plannode")).alias("tablename"))
-    lines = _lines(relevant.join(joins, QUERY_KEY, "left_semi").distinct())
+    all_lines = PLAN_NODES.distinct(plan_nodes, "parentid", scanned_table(F.col("plannode")).alias("tablename"))
+    lines = _lines(salted_join(all_lines, joins.select(*QUERY_KEY).distinct(), QUERY_KEY, "left_semi"))
     heads = (
         lines.groupBy(*QUERY_KEY, "parent")
         .agg(F.max("node").alias("node"))

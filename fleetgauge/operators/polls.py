@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import seconds, seconds_between
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import JoinType, salted_join
 from fleetgauge.primitives.ordering import number_in_time, with_latest_time, with_next_time
 from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, POLLS
 
@@ -31,15 +31,20 @@ def ok_polls(polls: DataFrame, *extra: str | Column) -> DataFrame:
     return POLLS.distinct(polls.where("ok"), *extra)
 
 
+def join_polls(rows: DataFrame, per_poll: DataFrame, how: JoinType = "inner") -> DataFrame:
+    """Join rows to facts about their poll. Polls are many, so their salt is light."""
+    return salted_join(rows, per_poll, POLL_KEY, how, ways=4)
+
+
 def drop_failed_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """Keep the rows of ok polls. A failed or unlisted poll may have read only part of a table."""
-    return rows.join(polls.where("ok").select(*POLL_KEY), POLL_KEY, "left_semi")
+    return join_polls(rows, polls.where("ok").select(*POLL_KEY), "left_semi")
 
 
 def with_poll_verdict(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """Add `verdict`: 'kept', 'failed' or 'unlisted', by how the list of polls knows the row's poll."""
     verdict = F.when(F.col("ok"), KEPT).when(~F.col("ok"), "failed").otherwise("unlisted")
-    return rows.join(POLLS.distinct(polls, "ok"), POLL_KEY, "left").select(*rows.columns, verdict.alias("verdict"))
+    return join_polls(rows, POLLS.distinct(polls, "ok"), "left").select(*rows.columns, verdict.alias("verdict"))
 
 
 def verdict_counts(judged: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def collector_outages(polls: DataFrame, queue_state: DataFrame, max_gap: int = 2
     )
     ends = outages.select(*outage_key, F.explode(F.array(last_ok, next_ok)).alias("snapshot_ts"))
     in_flight = (
-        salted_join(queue_state.select(*POLLED_QUERY_KEY), ends, POLL_KEY)
+        salted_join(queue_state.select(*POLLED_QUERY_KEY).distinct(), ends, POLL_KEY)
         .groupBy(*outage_key, "query_id")
         .agg(F.min("snapshot_ts").alias("first_seen"), F.max("snapshot_ts").alias("last_seen"))
         .where(F.col("first_seen") == last_ok)

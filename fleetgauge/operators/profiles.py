@@ -11,8 +11,7 @@ from fleetgauge.functions.text import RUNNING, is_broadcast_join, is_set
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, MICROS_PER_SECOND, to_local_time
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.metrics import to_metric_frame
-from fleetgauge.operators.polls import drop_failed_polls
-from fleetgauge.operators.queues import polled_queries
+from fleetgauge.operators.queues import polled_queries, sightings
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.primitives.intervals import snap_to_marks, totals_as_of
 from fleetgauge.primitives.joins import salted_join, stack
@@ -143,7 +142,7 @@ def sort_query_profile(profile: DataFrame) -> DataFrame:
 
 def query_series(queue_state: DataFrame, query_steps: DataFrame, polls: DataFrame) -> DataFrame:
     """The metric frame with two series per query in flight: its memory, where known, and its disk hits."""
-    queries = drop_failed_polls(queue_state.select(*POLLED_QUERY_KEY).distinct(), polls)
+    queries = sightings(queue_state, polls)
     measures = {"workmem": "workmem", "num_diskhits": "num_diskhits"}
     # Here the query id is part of the metric's name, and the measure is its key.
     return to_metric_frame(join_steps(queries, query_steps), F.col("query_id"), measures).select(

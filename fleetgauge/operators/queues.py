@@ -9,7 +9,8 @@ from fleetgauge.functions.numbers import count_or_null, or_zero, quantile_column
 from fleetgauge.functions.text import RETURNING, RUNNING, WAITING, in_state, strip_padding
 from fleetgauge.functions.times import HOUR, MINUTE, floor_time, seconds
 from fleetgauge.operators.metrics import default_when_empty, to_metric_frame
-from fleetgauge.operators.polls import drop_failed_polls, ok_polls, with_next_poll
+from fleetgauge.operators.polls import drop_failed_polls, join_polls, ok_polls, with_next_poll
+from fleetgauge.primitives.joins import salted_join
 from fleetgauge.primitives.ordering import merge_runs
 from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, QUERY_KEY, QUEUE_STATE
 
@@ -82,6 +83,11 @@ def polled_queries(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
     return drop_failed_polls(chosen.select(*POLLED_QUERY_KEY, "chosen.*"), polls)
 
 
+def sightings(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each ok poll and query in flight once, with no other column."""
+    return drop_failed_polls(queue_state.select(*POLLED_QUERY_KEY).distinct(), polls)
+
+
 def queue_hourly_load(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
     """Each queue's mean and peak load per hour. Means are over all ok polls of the hour, idle ones included."""
     hour = floor_time(F.col("snapshot_ts"), HOUR).alias("hour_start")
@@ -124,9 +130,10 @@ def queue_hourly_load(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
 
 def queue_wait_percentiles(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
     """Median and tail waits per queue. A query counts once per queue, with its longest wait there."""
-    timed = drop_failed_polls(queue_state.where(F.col("queue_time").isNotNull()), polls)
+    timed = queue_state.select(*POLLED_QUEUE_KEY, "query_id", "queue_time").dropna(subset="queue_time").distinct()
     return (
-        timed.groupBy(*QUEUE_KEY, "query_id")
+        drop_failed_polls(timed, polls)
+        .groupBy(*QUEUE_KEY, "query_id")
         .agg(F.max("queue_time").alias("wait"))
         .groupBy(*QUEUE_KEY)
         .agg(F.count("*").alias("n_queries"), F.max("wait").alias("max_wait"), *quantile_columns("wait", "_wait"))
@@ -146,8 +153,7 @@ def queue_blockers(queries: DataFrame) -> DataFrame:
         .where(F.col("waiting_each") > 0)
     )
     return (
-        queries.where(state == RUNNING)
-        .join(contended, polled_queue)
+        salted_join(queries.where(state == RUNNING), contended, polled_queue)
         .groupBy(CLUSTER, "queue", "username")
         .agg(
             F.count_distinct("snapshot_ts").alias("n_polls"),
@@ -163,7 +169,7 @@ def single_poll_pieces(rows: DataFrame, poll_times: DataFrame, max_gap: int | No
     at, reach = F.col("snapshot_ts"), F.col("next_ts")
     if max_gap is not None:
         reach = F.when(reach <= at + seconds(max_gap), reach)
-    linked = rows.join(with_next_poll(poll_times), POLL_KEY)
+    linked = join_polls(rows, with_next_poll(poll_times))
     return linked.withColumns({"first_ts": at, "last_ts": at, "reach_ts": reach, "n_polls": F.lit(1)})
 
 

@@ -13,7 +13,7 @@ from fleetgauge.functions.text import RUNNING, WAITING
 from fleetgauge.functions.times import MINUTE, period_number
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.nodes import accepted_samples
-from fleetgauge.operators.polls import ok_polls
+from fleetgauge.operators.polls import join_polls, ok_polls
 from fleetgauge.operators.queues import BACKLOG_MAX_GAP, single_poll_pieces
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.primitives.joins import salted_join, stack
@@ -73,7 +73,7 @@ def _query_loads(profile: DataFrame, weighted_polls: DataFrame) -> DataFrame:
         .select(CLUSTER, "resource", (F.col("total") / F.col("count") * len(QUERY_RESOURCES)).alias("scale"))
     )
     amounts = (
-        held.join(weighted_polls, POLL_KEY)
+        join_polls(held, weighted_polls)
         .groupBy(*PERIOD_KEY, "query_id", "username", "resource")
         .agg(F.sum(F.col("amount") * F.col("weight")).alias("amount"))
     )

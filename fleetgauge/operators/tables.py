@@ -42,7 +42,7 @@ def latest_listings(table_info: DataFrame, polls: DataFrame) -> DataFrame:
 def table_health(table_info: DataFrame, listings: DataFrame) -> DataFrame:
     """Each table of the given polls once, under the report's column names, with the poll's time as `as_of`."""
     health = TABLE_INFO.distinct(
-        salted_join(table_info, listings.select(*POLL_KEY), POLL_KEY, "left_semi"),
+        table_info,
         strip_padding("schema_name").alias("schemaname"),
         strip_padding("table_name").alias("tablename"),
         F.col("pct_used").alias("pct_mem_used"),
@@ -55,7 +55,8 @@ def table_health(table_info: DataFrame, listings: DataFrame) -> DataFrame:
         "skew_rows",
     )
     described = [column for column in health.columns if column not in TABLE_INFO.key]
-    return health.select(CLUSTER, "table_id", F.col("snapshot_ts").alias("as_of"), *described)
+    listed = salted_join(health, listings.select(*POLL_KEY), POLL_KEY, "left_semi")
+    return listed.select(CLUSTER, "table_id", F.col("snapshot_ts").alias("as_of"), *described)
 
 
 def _scans_of(health: DataFrame, scans: DataFrame) -> DataFrame:
@@ -134,7 +135,7 @@ def unused_tables(health: DataFrame, scans: DataFrame, blocks: DataFrame, idle_f
     """The tables that no scan, finished or not, touched within `idle_for`, and the megabytes that they hold."""
     started = describe_scans(scans.where(is_real_time("starttime"))).select(*TABLE_NAME_KEY, "starttime")
     last_scans = (
-        _scans_of(health, started)
+        _scans_of(health, started.distinct())
         .where(F.col("starttime") < F.col("as_of"))
         .groupBy(*_REPORTED_NAME)
         .agg(F.max("starttime").alias("last_scan_ts"))

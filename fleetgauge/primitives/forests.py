@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.primitives.joins import salted_join
 from fleetgauge.session import checkpoint
 
 # Nodes whose ids differ only in this many low bits are climbed together in one row, so a row holds at most 256.
@@ -101,8 +102,8 @@ def climb_to_roots(nodes: DataFrame, keys: Sequence[str], block_bits: int = BLOC
     )
     spanning = climbed.where(F.col("exit").isNotNull()).select(*keys).distinct()
     if not spanning.isEmpty():
-        finished = _climb_across_blocks(climbed.join(spanning, list(keys), "left_semi"), keys)
-        climbed = climbed.join(spanning, list(keys), "left_anti").unionByName(finished)
+        finished = _climb_across_blocks(checkpoint(salted_join(climbed, spanning, keys, "left_semi")), keys)
+        climbed = salted_join(climbed, spanning, keys, "left_anti").unionByName(finished)
     return climbed.select(
         *keys, "node", F.col("path.top").alias("root"), "path.depth", F.col("path.weight").alias("weight_above")
     )

@@ -1,33 +1,55 @@
 """Joining against hot keys, and stacking frames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+JoinType = Literal["inner", "left", "left_semi", "left_anti"]
+
 SALT_WAYS = 16
 
+# Some 30 MB of cluster names and ids.
+MAX_BROADCAST_KEYS = 500_000
+
+
+def _will_be_broadcast(lookup: DataFrame) -> bool:
+    """Whether the lookup's size, as the planner knows it from its files, is within the session's broadcast limit."""
+    limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: Literal["inner", "left", "left_semi", "left_anti"] = "inner",
-    ways: int = SALT_WAYS,
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner", ways: int = SALT_WAYS
 ) -> DataFrame:
-    """Join many rows to a much smaller lookup on a key that can be hot, such as the cluster or a table name.
+    """Join many rows to a smaller lookup on a key that can be hot, such as the cluster or a table name.
 
-    Spark broadcasts the lookup if it measures it as small. Otherwise each key is spread over `ways` partitions, and
-    since both sides then arrive straight from a shuffle, adaptive execution can split those further. The salt is a
-    hash of the row, so a retried task sends every row where the lost one did.
+    A lookup within Spark's broadcast limit needs no salt, since the rows then stay where they are. Beyond that limit
+    each key is spread over `ways` partitions, and as both sides arrive straight from a shuffle, adaptive execution
+    can split those further. The salt is a hash of the row, so a retried task sends every row where the lost one did;
+    it also means that copies of a row stay together, so reduce them first.
     """
+    if _will_be_broadcast(lookup):
+        return rows.join(lookup, list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int"))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(ways - 1))))
+    # Unlike an explode, an unpivot multiplies the size that the planner checks against its broadcast limit.
+    salts = {f"_salt_{salt}": F.lit(salt) for salt in range(ways)}
+    copies = lookup.withColumns(salts).unpivot(lookup.columns, list(salts), "_copy", "_salt").drop("_copy")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops rows without one of `keys` right at the scan, for callers that would ignore them anyway.
+
+    The keys are counted first. If they are too many to broadcast, the function returns its rows as they are.
+    """
+    if keys.count() > MAX_BROADCAST_KEYS:
+        return lambda rows: rows
+    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

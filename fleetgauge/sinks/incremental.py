@@ -24,7 +24,7 @@ class IncrementalOutput(ABC):
     def __init__(self, store: Store, name: str):
         self.store = store
         self.ledger = store.create_table(
-            f"{name}_polls", schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP), day_of="snapshot_ts"
+            f"{name}_polls", schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP), time="snapshot_ts"
         )
 
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
@@ -34,7 +34,7 @@ class IncrementalOutput(ABC):
             earliest = new.agg(F.min("snapshot_ts")).scalar()
             new = new.join(self.ledger.read(first=earliest), POLL_KEY, "left_anti")
         batch = PollBatch(telemetry, new)
-        if not batch.is_empty:
+        if batch.n_polls:
             with self.store.transaction():
                 self.ledger.append(batch.polls)
                 self._take_in(batch)
@@ -53,12 +53,12 @@ class IncrementalOutput(ABC):
 
 
 class AppendedReport(IncrementalOutput):
-    """An append-only table with a report's rows for every poll, kept apart by cluster and by the day of `time`."""
+    """An append-only table with a report's rows for every poll, kept apart by cluster. `time` is the poll's column."""
 
     def __init__(self, store: Store, name: str, report: Report, schema: StructType, time: str = "snapshot_ts"):
         super().__init__(store, name)
         self.report = report
-        self.table = store.create_table(name, schema, by_cluster=True, day_of=time)
+        self.table = store.create_table(name, schema, time=time, by_cluster=True)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         return polls

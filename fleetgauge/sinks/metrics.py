@@ -40,7 +40,7 @@ class TextSink:
 
     def __init__(self, store: Store, name: str, schema: StructType, text: str, prefix: str, send: Sender | None):
         self.store, self.prefix = store, prefix
-        self.records = store.create_table(name, schema, day_of="snapshot_ts")
+        self.records = store.create_table(name, schema, time="snapshot_ts")
         self._files, self._text, self._send = f"{name}_text", text, send
 
     def read_text(self) -> DataFrame:

@@ -1,6 +1,7 @@
 """The twelve tables of a fleet behind one object, so that jobs need not know where or how they are stored."""
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import FileSystem
 from fleetgauge.functions.times import instant, seconds
+from fleetgauge.primitives.joins import prefilter
 from fleetgauge.schemas import POLL_KEY, POLLS, QUERY_KEY, RELATIONS, Relation
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.files import FileFormat, read_telemetry
@@ -16,8 +18,8 @@ from fleetgauge.store import Store
 # Loads a table's rows from a first to a last time, both inclusive; None leaves that end open.
 Loader = Callable[[Relation, Column | None, Column | None], DataFrame]
 
-# The queries of a batch of polls are broadcast to the log scans if they were counted and are at most this many.
-MAX_BROADCAST_QUERIES = 500_000
+# A batch of more polls than this is a replay, whose queries are too many to be worth narrowing the logs to.
+MAX_NARROWED_POLLS = 50_000
 
 
 def _within(rows: DataFrame, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
@@ -113,22 +115,19 @@ class PollBatch(Telemetry):
         super().__init__(self._load)
         self._whole = whole
         self._polls = checkpoint(polls)
-        earliest, latest = self._polls.agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
-        self.is_empty = earliest is None
-        never = F.lit(None).cast("timestamp_ntz")
-        self.first, self.last = (never, never) if self.is_empty else (instant(earliest), instant(latest))
+        self.n_polls, *span = self._polls.agg(F.count("*"), F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+        self.first, self.last = (instant(moment or datetime.min) for moment in span)
 
     def recent_log(self, name: str, lookback: int) -> DataFrame:
         return self.load(RELATIONS[name], self.first - seconds(lookback), None)
 
     def query_log(self, name: str) -> DataFrame:
-        log = self.table(name)
-        return log if self._few_queries is None else log.join(F.broadcast(self._few_queries), QUERY_KEY, "left_semi")
+        return self._of_queries_in_flight(self.table(name)) if self.n_polls <= MAX_NARROWED_POLLS else self.table(name)
 
     @cached_property
-    def _few_queries(self) -> DataFrame | None:
-        queries = checkpoint(self.queue_state.join(self._polls, POLL_KEY, "left_semi").select(*QUERY_KEY).distinct())
-        return queries if queries.count() <= MAX_BROADCAST_QUERIES else None
+    def _of_queries_in_flight(self) -> Callable[[DataFrame], DataFrame]:
+        in_flight = self.queue_state.join(F.broadcast(self._polls), POLL_KEY, "left_semi")
+        return prefilter(checkpoint(in_flight.select(*QUERY_KEY).distinct()))
 
     def _load(self, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
         if relation is POLLS:

@@ -10,6 +10,7 @@ earlier version readable, and nothing is ever overwritten or deleted.
 
 import copy
 import json
+import operator
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -38,8 +39,9 @@ class TableEntry:
 
     schema: dict
     key: list[str]
+    time: str | None
     by_cluster: bool
-    day_of: str | None
+    by_day: bool
     folders: dict[str, int] = field(default_factory=dict)
 
 
@@ -61,8 +63,9 @@ class Manifest:
 
 
 def cluster_folder(cluster: Column) -> Column:
-    """A folder name for a cluster: its own name where every file system allows that, else a digest of it."""
-    return F.when(cluster.rlike(r"\A[a-z0-9][a-z0-9._-]{0,99}\z"), cluster).otherwise(F.sha1(cluster))
+    """A folder name for a cluster: its own name, or a digest of one that is empty, long or not ASCII."""
+    size = F.octet_length(cluster)
+    return F.when(size.between(1, 80) & (size == F.length(cluster)), cluster).otherwise(F.sha1(cluster))
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -85,11 +88,13 @@ class Store:
         name: str,
         schema: StructType,
         key: Sequence[str] = (),
+        *,
+        time: str | None = None,
         by_cluster: bool = False,
-        day_of: str | None = None,
+        by_day: bool = False,
     ) -> "Table":
-        """Open a table, creating it empty if absent. It can be kept apart by cluster and by the day of a column."""
-        entry = TableEntry(schema.toNullable().jsonValue(), list(key), by_cluster, day_of)
+        """Open a table, creating it empty if absent. It can be kept apart by cluster, and by the day of its `time`."""
+        entry = TableEntry(schema.toNullable().jsonValue(), list(key), time, by_cluster, by_day)
         self.manifest.tables.setdefault(name, entry)
         table = Table(self, name)
         require_columns(table.schema, schema, f"Stored table {self.path}/{name}")
@@ -172,16 +177,17 @@ class Table:
         return not self._entry.folders
 
     def read(self, cluster: str | None = None, first: Column | None = None, last: Column | None = None) -> DataFrame:
-        """The current rows. A cluster, or a range of the column that dates them, skips all other folders."""
+        """The current rows, or those of one cluster or a range of the table's time; other files are skipped."""
         rows = self._scan(self._entry.folders)
         if cluster is not None:
             rows = rows.where(F.col(CLUSTER) == cluster)
             if self._entry.by_cluster:
                 rows = rows.where(F.col("cluster") == cluster_folder(F.lit(cluster)))
-        if first is not None:
-            rows = rows.where((F.col("day") >= first.cast("date")) & (F.col(self._entry.day_of) >= first))
-        if last is not None:
-            rows = rows.where((F.col("day") <= last.cast("date")) & (F.col(self._entry.day_of) <= last))
+        for bound, holds in ((first, operator.ge), (last, operator.le)):
+            if bound is not None:
+                rows = rows.where(holds(F.col(self._entry.time), bound))
+                if self._entry.by_day:
+                    rows = rows.where(holds(F.col("day"), bound.cast("date")))
         return self._current(rows)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
@@ -225,8 +231,8 @@ class Table:
         layout = {}
         if self._entry.by_cluster:
             layout["cluster"] = cluster_folder(F.col(CLUSTER))
-        if self._entry.day_of:
-            layout["day"] = F.col(self._entry.day_of).cast("date")
+        if self._entry.by_day:
+            layout["day"] = F.col(self._entry.time).cast("date")
         if layout:
             # Unlike a repartition, this splits the folder of a busy cluster among tasks and merges the idle ones.
             rows = rows.withColumns(layout).hint("rebalance", *layout)
@@ -240,7 +246,7 @@ class Table:
             bookkeeping["_removed"] = BOOLEAN
         if self._entry.by_cluster:
             bookkeeping["cluster"] = TEXT
-        if self._entry.day_of:
+        if self._entry.by_day:
             bookkeeping["day"] = DateType()
         stored = StructType([*self.schema, *schema_of(**bookkeeping)])
         if not folders:

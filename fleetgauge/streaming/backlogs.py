@@ -28,7 +28,7 @@ class QueueBacklogs(IncrementalOutput):
     def __init__(self, store: Store, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = BACKLOG_MAX_GAP):
         super().__init__(store, "queue_backlogs")
         self.min_polls, self.max_gap = min_polls, max_gap
-        self.depths = store.create_table("queue_depths", _DEPTH_SCHEMA, day_of="snapshot_ts")
+        self.depths = store.create_table("queue_depths", _DEPTH_SCHEMA, time="snapshot_ts")
         self.backlogs = store.create_table("queue_backlogs", _BACKLOG_SCHEMA, [*QUEUE_KEY, "first_ts"])
 
     def read(self) -> DataFrame:

@@ -77,7 +77,7 @@ def stream_settled_node_minutes(
     settled = settled_node_windows(samples).withColumn("gauge_name", gauge_name(prefix, "node"))
 
     def open_table() -> Table:
-        return Store(samples.sparkSession, path).create_table("settled_minutes", settled.schema, day_of="minute_start")
+        return Store(samples.sparkSession, path).create_table("settled_minutes", settled.schema, time="minute_start")
 
     table = open_table()
     query = run_batches(settled, path, once_per_batch(table.store, table.append), interval)

@@ -7,7 +7,7 @@ from fleetgauge.functions.text import is_set
 from fleetgauge.functions.times import MINUTE, just_before, seconds
 from fleetgauge.operators.polls import drop_failed_polls
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
-from fleetgauge.primitives.joins import stack
+from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import (
     BROADCASTS,
     CLUSTER,
@@ -105,13 +105,13 @@ def stream_spills_after_broadcast(
         return Store(steps.sparkSession, path).create_table("flagged_spills", _FLAGGED_SCHEMA, POLLED_QUERY_KEY)
 
     flagged = open_flagged()
-    stored = flagged.store.create_table("events", events.schema)
+    stored = flagged.store.create_table("events", events.schema, time="event_ts")
 
     def match(batch: DataFrame) -> None:
         new = stored.append(batch)
         spans = new.groupBy(*QUERY_KEY).agg(F.min("event_ts").alias("first_ts"))
-        recent = stored.read().where(F.col("event_ts") >= new.agg(F.min("event_ts") - seconds(window)).scalar())
-        nearby = recent.join(spans, QUERY_KEY).where(F.col("event_ts") >= F.col("first_ts") - seconds(window))
+        recent = stored.read(first=new.agg(F.min("event_ts") - seconds(window)).scalar())
+        nearby = salted_join(recent, spans, QUERY_KEY).where(F.col("event_ts") >= F.col("first_ts") - seconds(window))
         # Only the spills from the first new event on can have changed, and only their windows are complete here.
         matched = spills_after_broadcast(nearby, window).join(spans, QUERY_KEY)
         flagged.upsert(matched.where(F.col("snapshot_ts") >= F.col("first_ts")))
