@@ -29,8 +29,17 @@ SNAPSHOT_GAUGES = {
 DISK_USAGE_REPORT = "carry_forward"
 DISK_USAGE_ROUTE = Route(tag="schema", points_name="disk_usage_points")
 
-_DISK_USAGE_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, schema_name=TEXT, mbytes=LONG, pct=DOUBLE)
-_GAP_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, node=TEXT, metric=TEXT, reason=TEXT)
+
+def disk_usage_log(store: Store) -> AppendedReport:
+    """The disk usage per schema of every capture so far."""
+    schema = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, schema_name=TEXT, mbytes=LONG, pct=DOUBLE)
+    return AppendedReport(store, "disk_usage", reports.schema_disk_usage, schema)
+
+
+def node_gap_log(store: Store) -> AppendedReport:
+    """The hardware gauges that each poll so far had no datapoint for."""
+    schema = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, node=TEXT, metric=TEXT, reason=TEXT)
+    return AppendedReport(store, "node_gaps", reports.missing_node_metrics, schema)
 
 
 class Monitor:
@@ -52,8 +61,8 @@ class Monitor:
         def store(name: str) -> Store:
             return Store(spark, f"{path}/{name}")
 
-        self.disk_usage = AppendedReport(store("disk_usage"), "disk_usage", reports.schema_disk_usage, _DISK_USAGE_SCHEMA)
-        self.node_gaps = AppendedReport(store("node_gaps"), "node_gaps", reports.missing_node_metrics, _GAP_SCHEMA)
+        self.disk_usage = disk_usage_log(store("disk_usage"))
+        self.node_gaps = node_gap_log(store("node_gaps"))
         self.metrics = MetricDelivery(
             store("metrics"),
             {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: self._carried_disk_usage},

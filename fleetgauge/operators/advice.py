@@ -7,11 +7,11 @@ from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.text import filter_columns, inner_join_column, is_colocated_join, scanned_table
 from fleetgauge.operators.plan_trees import broadcast_scans
 from fleetgauge.operators.polls import ok_polls
-from fleetgauge.operators.profiles import filter_broadcast_plans
+from fleetgauge.operators.profiles import broadcast_rows, filter_broadcast_plans
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.operators.storage import table_block_counts
 from fleetgauge.primitives.joins import salted_join, stack
-from fleetgauge.schemas import BROADCASTS, CLUSTER, PLAN_NODES, POLL_KEY, QUERY_KEY, TABLE_NAME_KEY
+from fleetgauge.schemas import CLUSTER, PLAN_NODES, POLL_KEY, QUERY_KEY, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
 # The distribution style that keeps a copy of the table on every compute node.
@@ -45,12 +45,11 @@ def broadcast_evidence(plan_nodes: DataFrame, broadcasts: DataFrame) -> DataFram
     """
     columns = PLAN_NODES.distinct(filter_broadcast_plans(plan_nodes), inner_join_column(F.col("info")).alias("column"))
     joins = checkpoint(broadcast_scans(plan_nodes).join(columns, list(PLAN_NODES.key)))
-    sent = BROADCASTS.distinct(broadcasts, "row_count").groupBy(*QUERY_KEY).agg(F.sum("row_count").alias("sent"))
     shares = (
         joins.groupBy(*QUERY_KEY)
         .count()
-        .join(sent, QUERY_KEY, "left")
-        .select(*QUERY_KEY, F.ceil(or_zero("sent") / F.col("count")).alias("n_rows"))
+        .join(broadcast_rows(broadcasts), QUERY_KEY, "left")
+        .select(*QUERY_KEY, F.ceil(or_zero("bcast_rows") / F.col("count")).alias("n_rows"))
     )
     return joins.join(shares, QUERY_KEY).select(*_READ_KEY, "column", "n_rows")
 
@@ -58,7 +57,8 @@ def broadcast_evidence(plan_nodes: DataFrame, broadcasts: DataFrame) -> DataFram
 def _with_copy_cost(health: DataFrame, blocks: DataFrame, polls: DataFrame) -> DataFrame:
     """Add the megabytes that a copy on every compute node would take, and those that the whole cluster uses."""
     sizes = table_block_counts(blocks)
-    clusters = sizes.groupBy(*POLL_KEY).agg(F.sum("mbytes").alias("used_mb")).join(ok_polls(polls, "num_nodes"), POLL_KEY)
+    used = sizes.groupBy(*POLL_KEY).agg(F.sum("mbytes").alias("used_mb"))
+    clusters = used.join(ok_polls(polls, "num_nodes"), POLL_KEY)
     listed = health.withColumnRenamed("as_of", "snapshot_ts").join(sizes, [*POLL_KEY, "table_id"], "left")
     further_copies = F.greatest(F.col("num_nodes").cast("bigint") - 2, F.lit(1))
     return salted_join(listed, clusters, POLL_KEY, "left").withColumn("copy_mb", or_zero("mbytes") * further_copies)

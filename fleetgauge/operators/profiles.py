@@ -16,6 +16,7 @@ from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.primitives.intervals import snap_to_marks, totals_as_of
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import BROADCASTS, CLUSTER, PLAN_NODES, POLL_KEY, POLLED_QUERY_KEY, QUERY_KEY, QUERY_STEPS
+from fleetgauge.session import checkpoint
 
 # Shown for a query whose user is not known, and the first part of each per-query metric's name.
 UNKNOWN_USER = "NULL"
@@ -66,6 +67,19 @@ def filter_broadcast_plans(plan_nodes: DataFrame) -> DataFrame:
     return plan_nodes.where(is_broadcast_join(F.col("plannode")))
 
 
+def join_running_plans(queries: DataFrame, plan_nodes: DataFrame) -> DataFrame:
+    """The plan lines that had been logged by the last poll at which their query was running (`last_running_ts`)."""
+    running = queries.where(F.col("state") == RUNNING)
+    last_polls = running.groupBy(*QUERY_KEY).agg(F.max("snapshot_ts").alias("last_running_ts"))
+    lines = PLAN_NODES.distinct(plan_nodes, "plannode", "logged_at")
+    return salted_join(lines, last_polls, QUERY_KEY, ways=4).where(F.col("logged_at") <= F.col("last_running_ts"))
+
+
+def broadcast_rows(broadcasts: DataFrame) -> DataFrame:
+    """The rows that each query sent to all nodes (`bcast_rows`)."""
+    return BROADCASTS.distinct(broadcasts, "row_count").groupBy(*QUERY_KEY).agg(F.sum("row_count").alias("bcast_rows"))
+
+
 def broadcast_events(broadcasts: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     """Both logs as one: a row per broadcasting step (`n_steps`, `bcast_rows`) or planned join (`inner_bcast_count`)."""
     sent = BROADCASTS.distinct(broadcasts, "logged_at", "row_count")
@@ -158,7 +172,7 @@ def join_running_scans(queries: DataFrame, scans: DataFrame, polls: DataFrame) -
     key = [*QUERY_KEY, "tablename"]
     named = scans.where(F.col("perm_table_name").isNotNull())
     described = distinct_scans(named, "starttime", "row_count", "seconds", "is_ranged")
-    tallies = (
+    tallies = checkpoint(
         snap_to_marks(described, "starttime", _poll_marks(polls))
         .groupBy(*key, "mark_ts")
         .agg(
@@ -170,7 +184,7 @@ def join_running_scans(queries: DataFrame, scans: DataFrame, polls: DataFrame) -
             F.sum("seconds").alias("total_seconds"),
         )
     )
-    begun = described.groupBy(*key).agg(F.min("starttime").alias("begun_ts"))
+    begun = tallies.groupBy(*key).agg(F.min("mark_ts").alias("begun_ts"))
     probes = (
         queries.where(F.col("state") == RUNNING)
         .join(begun, QUERY_KEY)

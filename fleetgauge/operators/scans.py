@@ -24,6 +24,7 @@ from fleetgauge.functions.times import (
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.schemas import CLUSTER, SCANS, TABLE_NAME_KEY
+from fleetgauge.session import checkpoint
 
 # The warehouse logs an unfinished scan with a placeholder time before this one.
 PLACEHOLDER_CUTOFF = "2001-01-01 00:00:00"
@@ -119,7 +120,7 @@ def rolling_table_usage(scans: DataFrame, refreshes: DataFrame, horizons: Sequen
     starts = {horizon.name: horizon_start(as_of, horizon) for horizon in horizons}
     marks = refreshes.select(CLUSTER, F.explode(F.array(just_before(as_of), *starts.values())).alias("mark_ts"))
     finished = finished_scans(scans_near(named_scans(scans), refreshes, horizons))
-    tallies = (
+    tallies = checkpoint(
         snap_to_marks(finished, "starttime", marks, HOUR)
         .groupBy(*TABLE_NAME_KEY, "mark_ts")
         .agg(
@@ -132,7 +133,7 @@ def rolling_table_usage(scans: DataFrame, refreshes: DataFrame, horizons: Sequen
 
     # A refresh asks only about the tables scanned in the weeks that it looks back on.
     week = 7 * DAY
-    active = finished.select(*TABLE_NAME_KEY, period_number(F.col("starttime"), week).alias("week")).distinct()
+    active = tallies.select(*TABLE_NAME_KEY, period_number(F.col("mark_ts"), week).alias("week")).distinct()
     weeks = F.sequence(period_number(earliest_start(as_of, horizons), week), period_number(as_of, week))
     asking = refreshes.select(CLUSTER, as_of, F.explode(weeks).alias("week"))
     probes = salted_join(active, asking, [CLUSTER, "week"]).select(CLUSTER, as_of, "tablename").distinct()
@@ -189,18 +190,18 @@ def _concurrency_blocks(scans: DataFrame, block_seconds: int) -> DataFrame:
         .withColumn("block", period_number(at, block_seconds))
     )
     in_block = Window.partitionBy(*TABLE_NAME_KEY, "block").orderBy(at)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        instants.withColumns({"level": F.sum("change").over(in_block), "until": F.lead(at).over(in_block)})
-        .withColumn("lowest", F.min(level).over(whole_block))
-        .groupBy(*TABLE_NAME_KEY, "block", "lowest")
+        instants.withColumns({"level": F.sum("change").over(so_far), "until": F.lead(at).over(in_block)})
+        .withColumns({"lowest": F.min(level).over(whole_block), "highest": F.max(level).over(whole_block)})
+        .groupBy(*TABLE_NAME_KEY, "block", "lowest", "highest")
         .agg(
             F.sum("n_scans").alias("n_scans"),
             F.sum("change").alias("change"),
             F.min(at).alias("first_ts"),
             F.max(at).alias("last_ts"),
-            F.max(level).alias("highest"),
-            F.min_by(at, F.struct(-level, at)).alias("highest_ts"),
+            F.min(F.when(level == F.col("highest"), at)).alias("highest_ts"),
             F.sum(F.when(level == F.col("lowest"), micros_between(at, F.col("until")))).alias("micros_at_lowest"),
         )
     )

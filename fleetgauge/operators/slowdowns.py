@@ -50,8 +50,8 @@ def _weighted_polls(polls: DataFrame, periods: DataFrame) -> DataFrame:
     """Each ok poll with its `minute`, its period, and the `weight` that makes a sum over the period a mean per poll."""
     at, start, end = F.col("snapshot_ts"), F.col("period_start"), F.col("period_end")
     timed = ok_polls(polls).withColumn("minute", period_number(at, MINUTE))
-    minutes = periods.withColumn("minute", F.explode(F.sequence(period_number(start, MINUTE), period_number(end, MINUTE))))
-    slow = timed.join(minutes, [CLUSTER, "minute"]).where(at.between(start, end))
+    minutes = F.explode(F.sequence(period_number(start, MINUTE), period_number(end, MINUTE)))
+    slow = timed.join(periods.withColumn("minute", minutes), [CLUSTER, "minute"]).where(at.between(start, end))
     calm = timed.join(slow, POLL_KEY, "left_anti")
     counted = salted_join(calm, calm.groupBy(CLUSTER).agg(F.count("*").alias("n_polls")), [CLUSTER])
     return stack([slow, counted]).select(*POLL_KEY, "minute", start, (1 / F.col("n_polls")).alias("weight"))
@@ -90,7 +90,8 @@ def _table_shares(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     known = salted_join(read, tables, TABLE_NAME_KEY, "left_semi")
     totals = known.groupBy(*QUERY_KEY).agg(F.sum("n_rows").alias("total"))
-    return known.join(totals, QUERY_KEY).select(*QUERY_KEY, "tablename", (F.col("n_rows") / F.col("total")).alias("share"))
+    share = (F.col("n_rows") / F.col("total")).alias("share")
+    return known.join(totals, QUERY_KEY).select(*QUERY_KEY, "tablename", share)
 
 
 def _node_loads(node_samples: DataFrame, weighted_polls: DataFrame) -> DataFrame:
@@ -141,7 +142,8 @@ def slowdown_causes(
     periods = checkpoint(slow_periods(profile, polls))
     weighted_polls = checkpoint(_weighted_polls(polls, periods))
     by_query = checkpoint(_query_loads(profile, weighted_polls))
-    by_table = by_query.join(_table_shares(scans, catalog), QUERY_KEY).withColumn("load", F.col("load") * F.col("share"))
+    shared_load = F.col("load") * F.col("share")
+    by_table = by_query.join(_table_shares(scans, catalog), QUERY_KEY).withColumn("load", shared_load)
     kinds = {
         "query": (by_query, "query_id"),
         "user": (by_query, "username"),

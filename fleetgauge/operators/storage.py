@@ -126,14 +126,18 @@ def slice_disk_balance(blocks: DataFrame, polls: DataFrame) -> DataFrame:
     )
 
 
+def cluster_disk_use(blocks: DataFrame, polls: DataFrame) -> DataFrame:
+    """The `mbytes` in use and the configured capacity at each ok poll that read the blocks."""
+    sizes = blocks.groupBy(*POLL_KEY).agg(F.count("*").alias("mbytes"))
+    return sizes.join(ok_polls(polls, "total_disk_space_mb"), POLL_KEY)
+
+
 def disk_full_forecast(blocks: DataFrame, polls: DataFrame) -> DataFrame:
     """Fit a least-squares line to each cluster's disk use, and extend it to the configured capacity."""
-    sizes = blocks.groupBy(*POLL_KEY).agg(F.count("*").alias("mbytes"))
-    sized = sizes.join(ok_polls(polls, "total_disk_space_mb"), POLL_KEY)
     # Time is counted from the cluster's latest poll, which keeps the fit precise however close the captures are.
     origins = polls.groupBy(CLUSTER).agg(F.max("snapshot_ts").alias("origin_ts"))
     fitted = (
-        salted_join(sized, origins, [CLUSTER])
+        salted_join(cluster_disk_use(blocks, polls), origins, [CLUSTER])
         .groupBy(CLUSTER)
         .agg(
             F.count("*").alias("n_captures"),

@@ -19,12 +19,12 @@ from fleetgauge.operators.scans import (
     is_real_time,
     scan_measures,
     scans_near,
-    started_within,
 )
 from fleetgauge.operators.storage import table_block_counts
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.primitives.ordering import merge_runs, rank_all, top_ranked
 from fleetgauge.schemas import CLUSTER, POLL_KEY, TABLE_INFO, TABLE_NAME_KEY
+from fleetgauge.session import checkpoint
 
 # Stands for a missing number or text in the legacy form of the table history.
 MISSING_SENTINEL = 19700101
@@ -59,9 +59,13 @@ def table_health(table_info: DataFrame, listings: DataFrame) -> DataFrame:
     return listed.select(CLUSTER, "table_id", F.col("snapshot_ts").alias("as_of"), *described)
 
 
-def _scans_of(health: DataFrame, scans: DataFrame) -> DataFrame:
-    """Each scan with the `as_of` of every report row that bears its table's name."""
-    return salted_join(scans, health.select(*_REPORTED_NAME).distinct(), TABLE_NAME_KEY)
+def _scans_of(health: DataFrame, scans: DataFrame, horizons: Sequence[Horizon] = ()) -> DataFrame:
+    """Each scan with every later `as_of` at which its table's name is reported, and a flag per horizon it lies in."""
+    as_of, started = F.col("as_of"), F.col("starttime")
+    starts = {horizon.name: horizon_start(as_of, horizon) for horizon in horizons}
+    reported = health.select(*_REPORTED_NAME).distinct().withColumns(starts)
+    earlier = salted_join(scans, reported, TABLE_NAME_KEY).where(started < as_of)
+    return earlier.withColumns({name: started > F.col(name) for name in starts})
 
 
 def join_table_scans(health: DataFrame, scans: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
@@ -69,10 +73,9 @@ def join_table_scans(health: DataFrame, scans: DataFrame, horizons: Sequence[Hor
 
     The log is read once for all horizons. For the same tables at many times, use `rolling_table_usage`.
     """
-    as_of = F.col("as_of")
-    measures = [scan_measures(started_within(as_of, [horizon]), f"{horizon.name}_") for horizon in horizons]
+    measures = [scan_measures(F.col(horizon.name), f"{horizon.name}_") for horizon in horizons]
     stats = (
-        _scans_of(health, finished_scans(scans_near(scans, health, horizons)))
+        _scans_of(health, finished_scans(scans_near(scans, health, horizons)), horizons)
         .groupBy(*_REPORTED_NAME)
         .agg(*(measure for triple in measures for measure in triple))
     )
@@ -89,7 +92,7 @@ def table_usage(
     table_info: DataFrame, scans: DataFrame, polls: DataFrame, horizons: Sequence[Horizon] = HORIZONS
 ) -> DataFrame:
     """The health and the trailing scan activity of each table in its cluster's latest listing."""
-    return join_table_scans(current_health(table_info, polls), scans, horizons)
+    return join_table_scans(checkpoint(current_health(table_info, polls)), scans, horizons)
 
 
 def sort_table_health(health: DataFrame) -> DataFrame:
@@ -136,7 +139,6 @@ def unused_tables(health: DataFrame, scans: DataFrame, blocks: DataFrame, idle_f
     started = describe_scans(scans.where(is_real_time("starttime"))).select(*TABLE_NAME_KEY, "starttime")
     last_scans = (
         _scans_of(health, started.distinct())
-        .where(F.col("starttime") < F.col("as_of"))
         .groupBy(*_REPORTED_NAME)
         .agg(F.max("starttime").alias("last_scan_ts"))
     )
@@ -154,8 +156,8 @@ def sort_key_effectiveness(health: DataFrame, scans: DataFrame, horizon: Horizon
     """Per scanned table: how often its sort key let a scan skip data, and the rows read where it did not."""
     recent = distinct_scans(scans_near(scans, health, [horizon]), "starttime", "row_count", "is_ranged")
     stats = (
-        _scans_of(health, recent)
-        .where(started_within(F.col("as_of"), [horizon]))
+        _scans_of(health, recent, [horizon])
+        .where(horizon.name)
         .groupBy(*_REPORTED_NAME)
         .agg(
             F.count("*").alias("n_scans"),

@@ -15,7 +15,7 @@ from fleetgauge.schemas import POLL_KEY
 from fleetgauge.session import checkpoint, output_path
 from fleetgauge.sinks.metrics import GaugeSink, PointSink, Route, route_outputs
 from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.store import open_output
+from fleetgauge.store import Store, open_output
 
 METRIC_REPORTS = {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: reports.disk_usage_metrics}
 
@@ -39,10 +39,10 @@ def monitoring_run(
     return monitor.read()
 
 
-def _deliver(
-    spark: SparkSession, source: str, routes: Mapping[str, Route], output: str | None, prefix: str
+def deliver(
+    telemetry: Telemetry, store: Store, routes: Mapping[str, Route], prefix: str = DEFAULT_PREFIX
 ) -> tuple[GaugeSink, PointSink]:
-    telemetry, store = Telemetry.open(spark, source), open_output(spark, output, "metrics")
+    """Compute the metric reports that `routes` names, and deliver them to the store's two sinks."""
     gauges, points = GaugeSink(store, prefix), PointSink(store, prefix)
     with store.transaction():
         route_outputs({name: METRIC_REPORTS[name](telemetry) for name in routes}, routes, gauges, points)
@@ -50,7 +50,7 @@ def _deliver(
 
 
 def _gauge_report(spark: SparkSession, source: str, name: str, output: str | None, prefix: str) -> DataFrame:
-    gauges, _ = _deliver(spark, source, {name: Route()}, output, prefix)
+    gauges, _ = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), {name: Route()}, prefix)
     return gauges.read(name)
 
 
@@ -92,7 +92,8 @@ def gauge_export(
     spark: SparkSession, source: str, *, output: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Write every gauge of the fleet as a text line, setting aside those whose name the format cannot carry."""
-    gauges, _ = _deliver(spark, source, dict.fromkeys(METRIC_REPORTS, Route()), output, prefix)
+    routes = dict.fromkeys(METRIC_REPORTS, Route())
+    gauges, _ = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), routes, prefix)
     return gauges.records.read().where(F.col("line").isNotNull()).select(*POLL_KEY, "gauge_name", "value", "line")
 
 
@@ -100,7 +101,8 @@ def disk_usage_points(
     spark: SparkSession, source: str, *, output: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> DataFrame:
     """Write each poll's disk use per schema as one JSON array of points, and return the points parsed back."""
-    _, points = _deliver(spark, source, {DISK_USAGE_REPORT: replace(DISK_USAGE_ROUTE, gauges=False)}, output, prefix)
+    routes = {DISK_USAGE_REPORT: replace(DISK_USAGE_ROUTE, gauges=False)}
+    _, points = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), routes, prefix)
     tags = {"cluster_tag": F.col("tags")[CLUSTER_TAG], "schema_tag": F.col("tags")[DISK_USAGE_ROUTE.tag]}
     return points.read().withColumns(tags).select("metric", "timestamp", "value", *tags, "batch_size")
 
@@ -114,7 +116,7 @@ def queue_and_node_points(
     routes: Mapping[str, Route] = QUEUE_AND_NODE_ROUTES,
 ) -> DataFrame:
     """Write the queue and hardware metrics, or other routed reports, as points, and return those parsed back."""
-    _, points = _deliver(spark, source, routes, output, prefix)
+    _, points = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), routes, prefix)
     other = F.get(F.map_entries(F.map_filter("tags", lambda name, _: name != CLUSTER_TAG)), 0)
     tags = {"cluster_tag": F.col("tags")[CLUSTER_TAG], "tag_name": other["key"], "tag_value": other["value"]}
     return points.read().withColumns(tags).select("metric", "timestamp", "value", *tags)

@@ -94,4 +94,4 @@ def table_health(telemetry: Telemetry) -> DataFrame:
 
 def table_usage(telemetry: Telemetry) -> DataFrame:
     """The health and trailing scan activity of each table."""
-    return tables.join_table_scans(table_health(telemetry), telemetry.scans)
+    return tables.table_usage(telemetry.table_info, telemetry.scans, telemetry.polls)

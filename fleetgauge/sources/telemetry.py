@@ -33,6 +33,12 @@ def table_path(source: str, relation: Relation, file_format: FileFormat = "parqu
     return f"{source.rstrip('/')}/{relation.name}.{file_format}"
 
 
+def delivered_format(spark: SparkSession, source: str) -> FileFormat:
+    """The format of a folder of raw telemetry, judged by its list of polls."""
+    files = FileSystem(spark, source)
+    return next((name for name in ("orc", "csv", "json") if files.exists(table_path(source, POLLS, name))), "parquet")
+
+
 class Telemetry:
     """A fleet's telemetry. Each table is an attribute, and is listed anew at each use, so new files are seen."""
 
@@ -74,11 +80,9 @@ class Telemetry:
     @staticmethod
     def open(spark: SparkSession, source: str) -> "Telemetry":
         """Open an archive, or a folder with one `<table>.parquet`, `.orc`, `.csv` or `.json` per table."""
-        files = FileSystem(spark, source)
-        if files.exists(f"{source}/{POLLS.name}/_manifests"):
+        if FileSystem(spark, source).exists(f"{source}/{POLLS.name}/_manifests"):
             return Telemetry.from_archive(spark, source)
-        formats = (name for name in ("orc", "csv", "json") if files.exists(table_path(source, POLLS, name)))
-        return Telemetry.from_files(spark, source, next(formats, "parquet"))
+        return Telemetry.from_files(spark, source, delivered_format(spark, source))
 
     @staticmethod
     def from_files(spark: SparkSession, source: str, file_format: FileFormat = "parquet") -> "Telemetry":
@@ -95,7 +99,8 @@ class Telemetry:
         """The cleaned archive, or one cluster of it. Time ranges skip the folders of other days."""
 
         def load(relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
-            return Store(spark, f"{archive}/{relation.name}").table("rows").read(cluster, first, last)
+            table = Store(spark, f"{archive}/{relation.name}").table("rows")
+            return table.read(cluster, first, last).select(*relation.columns)
 
         return Telemetry(load)
 

@@ -53,9 +53,8 @@ class QueueBacklogs(IncrementalOutput):
         short_run_start = affected_from - seconds(self.min_polls * self.max_gap)
         new = batch.polls.groupBy(CLUSTER).agg(affected_from.alias("affected_ts"), short_run_start.alias("first_ts"))
         starts = stack([new, self._affected(self.backlogs.read(), new).select(CLUSTER, "first_ts")])
-        return checkpoint(
-            starts.groupBy(CLUSTER).agg(F.min("affected_ts").alias("affected_ts"), F.min("first_ts").alias("restart_ts"))
-        )
+        earliest = [F.min("affected_ts").alias("affected_ts"), F.min("first_ts").alias("restart_ts")]
+        return checkpoint(starts.groupBy(CLUSTER).agg(*earliest))
 
     @staticmethod
     def _affected(backlogs: DataFrame, reach: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from fleetgauge.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store, Table
 from fleetgauge.streaming.runner import (
     EVENT_TIME,
@@ -52,10 +53,11 @@ def accumulate_disk_hits(steps: DataFrame, polls: DataFrame, max_lateness: str |
 
 
 def stream_disk_hits(
-    steps: DataFrame, polls: DataFrame, path: str, interval: str | None = None, max_lateness: str | None = None
+    steps: DataFrame, telemetry: Telemetry, path: str, interval: str | None = None, max_lateness: str | None = None
 ) -> LiveResult:
-    """Keep a table of each query's total disk hits. `polls` is a table that already lists the polls of the steps."""
-    return upsert_aggregates(accumulate_disk_hits(steps, polls, max_lateness), path, "disk_hits", QUERY_KEY, interval)
+    """Keep a table of each query's total disk hits, counting the polls that were listed when the stream started."""
+    totals = accumulate_disk_hits(steps, telemetry.polls, max_lateness)
+    return upsert_aggregates(totals, path, "disk_hits", QUERY_KEY, interval)
 
 
 def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame, max_lateness: str | None = None) -> DataFrame:
