@@ -30,9 +30,9 @@ def workload_classes(query_history: DataFrame, k: int = 5, seeds: Sequence[int]
         for name, (mean, spread) in zip(RESOURCE_MEASURES, moments, strict=True)
     ]
     points = queries.select(*QUERY_KEY, array_to_vector(F.array(*coordinates)).alias("features"))
-    fitted = map_concurrently(
-        points.sparkSession, lambda seed: KMeans(k=k, seed=seed, maxIter=100, tol=1e-2).fit(points), seeds
-    )
+    # Unlike the block solver, the row solver copes with fewer distinct points than classes.
+    starts = [KMeans(k=k, seed=seed, maxIter=100, tol=1e-2, solver="row") for seed in seeds]
+    fitted = map_concurrently(points.sparkSession, lambda start: start.fit(points), starts)
     model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
 
     weights = [float(centre.sum()) for centre in model.clusterCenters()]

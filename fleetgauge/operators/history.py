@@ -13,10 +13,9 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.times import HORIZONS
 from fleetgauge.operators.polls import captures
 from fleetgauge.operators.profiles import UNKNOWN_USER
-from fleetgauge.operators.tables import join_table_scans, table_health
+from fleetgauge.operators.tables import table_health
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, INT, LONG, QUERY_KEY, TEXT, TIMESTAMP, schema_of
-from fleetgauge.session import checkpoint
 
 TableMergeMode = Literal["upsert", "insert_only"]
 
@@ -160,14 +159,10 @@ def merge_table_history(*histories: DataFrame, mode: TableMergeMode = "upsert")
     return _one_row_per_table(stack(histories), mode, F.col(STAMP))
 
 
-def table_history_rows(
-    table_info: DataFrame, scans: DataFrame, polls: DataFrame, mode: TableMergeMode = "upsert"
-) -> DataFrame:
-    """The history rows that the listings of the given polls amount to. Of two ids under one name, the greater wins.
+def deciding_listings(table_info: DataFrame, polls: DataFrame, mode: TableMergeMode = "upsert") -> DataFrame:
+    """Each table's health in the listing that the history keeps. Of two ids under one name, the greater wins.
 
-    Each table's deciding listing is chosen first, so its horizons are computed once rather than once per listing.
+    Choosing that listing first means that a table's horizons are computed once rather than once per listing.
     """
-    health = table_health(table_info, captures(polls, table_info))
     tie_break = F.col("table_id") if mode == "upsert" else -F.col("table_id")
-    deciding = checkpoint(_one_row_per_table(health, mode, F.struct("as_of", tie_break)))
-    return to_history_rows(join_table_scans(deciding, scans), TABLE_HISTORY_SCHEMA, "as_of")
+    return _one_row_per_table(table_health(table_info, captures(polls, table_info)), mode, F.struct("as_of", tie_break))

@@ -29,8 +29,8 @@ def plan_tree_depth(plan_nodes: DataFrame) -> DataFrame:
             *QUERY_KEY,
             F.col("node").alias("nodeid"),
             F.col("root").alias("root_nodeid"),
-            "depth",
-            F.col("weight_above").alias("bcast_above"),
+            F.col("depth").cast("int"),
+            F.col("weight_above").cast("int").alias("bcast_above"),
             F.coalesce("is_leaf", F.lit(True)).alias("is_leaf"),
         )
     )

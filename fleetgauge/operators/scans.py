@@ -74,11 +74,10 @@ def started_within(as_of: Column, horizons: Sequence[Horizon]) -> Column:
     return (F.col("starttime") > earliest_start(as_of, horizons)) & (F.col("starttime") < as_of)
 
 
-def scans_near(scans: DataFrame, refreshes: DataFrame, horizons: Sequence[Horizon]) -> DataFrame:
-    """Narrow the log to the time that some refresh (`as_of`) looks back on. The bounds reach the Parquet reader."""
-    first = refreshes.agg(F.min(earliest_start(F.col("as_of"), horizons))).scalar()
-    last = refreshes.agg(F.max("as_of")).scalar()
-    return scans.where((F.col("starttime") > first) & (F.col("starttime") < last))
+def horizon_span(refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> tuple[Column, Column]:
+    """The first and last start time that any refresh (`as_of`) looks at, as literals that let a reader skip files."""
+    first, last = refreshes.agg(F.min(earliest_start(F.col("as_of"), horizons)), F.max("as_of")).first()
+    return instant(first or datetime.max), instant(last or datetime.min)
 
 
 def filter_scan_horizon(scans: DataFrame, as_of: datetime | str, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
@@ -119,7 +118,7 @@ def rolling_table_usage(scans: DataFrame, refreshes: DataFrame, horizons: Sequen
     as_of = F.col("as_of")
     starts = {horizon.name: horizon_start(as_of, horizon) for horizon in horizons}
     marks = refreshes.select(CLUSTER, F.explode(F.array(just_before(as_of), *starts.values())).alias("mark_ts"))
-    finished = finished_scans(scans_near(named_scans(scans), refreshes, horizons))
+    finished = finished_scans(named_scans(scans))
     tallies = checkpoint(
         snap_to_marks(finished, "starttime", marks, HOUR)
         .groupBy(*TABLE_NAME_KEY, "mark_ts")

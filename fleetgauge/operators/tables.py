@@ -18,13 +18,11 @@ from fleetgauge.operators.scans import (
     finished_scans,
     is_real_time,
     scan_measures,
-    scans_near,
 )
 from fleetgauge.operators.storage import table_block_counts
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.primitives.ordering import merge_runs, rank_all, top_ranked
 from fleetgauge.schemas import CLUSTER, POLL_KEY, TABLE_INFO, TABLE_NAME_KEY
-from fleetgauge.session import checkpoint
 
 # Stands for a missing number or text in the legacy form of the table history.
 MISSING_SENTINEL = 19700101
@@ -75,7 +73,7 @@ def join_table_scans(health: DataFrame, scans: DataFrame, horizons: Sequence[Hor
     """
     measures = [scan_measures(F.col(horizon.name), f"{horizon.name}_") for horizon in horizons]
     stats = (
-        _scans_of(health, finished_scans(scans_near(scans, health, horizons)), horizons)
+        _scans_of(health, finished_scans(scans), horizons)
         .groupBy(*_REPORTED_NAME)
         .agg(*(measure for triple in measures for measure in triple))
     )
@@ -88,13 +86,6 @@ def current_health(table_info: DataFrame, polls: DataFrame) -> DataFrame:
     return table_health(table_info, latest_listings(table_info, polls))
 
 
-def table_usage(
-    table_info: DataFrame, scans: DataFrame, polls: DataFrame, horizons: Sequence[Horizon] = HORIZONS
-) -> DataFrame:
-    """The health and the trailing scan activity of each table in its cluster's latest listing."""
-    return join_table_scans(checkpoint(current_health(table_info, polls)), scans, horizons)
-
-
 def sort_table_health(health: DataFrame) -> DataFrame:
     """Order each cluster by schema and table."""
     return health.orderBy(CLUSTER, "schemaname", "tablename", "table_id")
@@ -154,7 +145,7 @@ def unused_tables(health: DataFrame, scans: DataFrame, blocks: DataFrame, idle_f
 
 def sort_key_effectiveness(health: DataFrame, scans: DataFrame, horizon: Horizon = WEEK) -> DataFrame:
     """Per scanned table: how often its sort key let a scan skip data, and the rows read where it did not."""
-    recent = distinct_scans(scans_near(scans, health, [horizon]), "starttime", "row_count", "is_ranged")
+    recent = distinct_scans(scans, "starttime", "row_count", "is_ranged")
     stats = (
         _scans_of(health, recent, [horizon])
         .where(horizon.name)

@@ -152,8 +152,7 @@ def merge_scan_history(spark: SparkSession, source: str) -> DataFrame:
 
 def merge_table_history(spark: SparkSession, source: str) -> DataFrame:
     """Compute the table history from scratch without storing it, to check a stored one against."""
-    telemetry = Telemetry.open(spark, source)
-    return history.table_history_rows(telemetry.table_info, telemetry.scans, telemetry.polls)
+    return reports.table_history(Telemetry.open(spark, source))
 
 
 def write_history(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

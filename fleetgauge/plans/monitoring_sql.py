@@ -70,6 +70,8 @@ QUEUE_METRICS = as_gauges(QUEUE_STATE_METRICS)
 
 QUERY_SERIES = as_gauges(QUERY_METRICS)
 
+SNAPSHOT_GAUGES = f"({USER_ACTIVITY}) UNION ALL ({QUEUE_METRICS}) UNION ALL ({QUERY_SERIES})"
+
 NODE_HEALTH = as_gauges(NODE_METRICS)
 
 EXPORTABLE_GAUGES = rf"""

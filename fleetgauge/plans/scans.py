@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge import reports
 from fleetgauge.operators import affinity, scans
 from fleetgauge.operators.polls import sample_polls
 from fleetgauge.plans.defaults import REPORT_TIME
@@ -24,7 +25,7 @@ def rolling_table_usage(spark: SparkSession, source: str, *, period: int = 60) -
     telemetry = Telemetry.open(spark, source)
     due = sample_polls(telemetry.polls, {"rolling_table_usage": period}).where("ok")
     refreshes = checkpoint(due.select(CLUSTER, F.col("snapshot_ts").alias("as_of")))
-    return scans.rolling_table_usage(telemetry.scans, refreshes)
+    return scans.rolling_table_usage(reports.scans_within(telemetry, refreshes), refreshes)
 
 
 def scan_time_percentiles(spark: SparkSession, source: str) -> DataFrame:

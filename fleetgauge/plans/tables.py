@@ -33,7 +33,8 @@ def unused_tables(spark: SparkSession, source: str) -> DataFrame:
 def sort_key_effectiveness(spark: SparkSession, source: str) -> DataFrame:
     """Show how often each table's sort key let the week's scans skip data."""
     telemetry = Telemetry.open(spark, source)
-    return tables.sort_key_effectiveness(reports.table_health(telemetry), telemetry.scans)
+    health = reports.table_health(telemetry)
+    return tables.sort_key_effectiveness(health, reports.scans_within(telemetry, health, [tables.WEEK]))
 
 
 def table_design_changes(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -25,9 +25,10 @@ def _extend(path: Column, rest: Column) -> Column:
 
 
 def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int) -> DataFrame:
-    """Give each node the `path` to its highest ancestor in its own block, and that ancestor's parent (`exit`).
+    """Give each node the `path` to its highest ancestor in its own block, and the node at which to go on (`exit`).
 
-    Nodes on or under a cycle that lies within one block are dropped.
+    That is the ancestor's parent if it belongs to another block. On or under a cycle it is the node itself, so that
+    the node, and any that reach it from other blocks, never finish.
     """
     members, ids, paths = F.col("members"), F.col("ids"), F.col("paths")
 
@@ -35,19 +36,20 @@ def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int)
         parent = (F.array_position(ids, member["parent"]) - 1).cast("int")
         to_parent = F.struct(parent.alias("top"), F.lit(1).alias("depth"), members[parent]["weight"].alias("weight"))
         stay = F.struct(position.alias("top"), F.lit(0).alias("depth"), F.lit(0).alias("weight"))
-        return F.when(parent >= 0, to_parent).otherwise(stay).cast("struct<top:int,depth:int,weight:int>")
+        return F.when(parent >= 0, to_parent).otherwise(stay).cast("struct<top:int,depth:bigint,weight:bigint>")
 
     def double(known: Column, _: Column) -> Column:
         return F.transform(known, lambda path: _extend(path, known[path["top"]]))
 
     def describe(path: Column, position: Column) -> Column:
         top = members[path["top"]]
+        in_cycle = paths[path["top"]]["depth"] > 0
+        leaves_block = F.shiftright(top["parent"], block_bits) != F.shiftright(top["node"], block_bits)
         return F.struct(
             ids[position].alias("node"),
             members[position]["weight"].alias("weight"),
             path.withField("top", top["node"]).alias("path"),
-            top["parent"].alias("exit"),
-            (paths[path["top"]]["depth"] > 0).alias("in_cycle"),
+            F.when(in_cycle, ids[position]).when(leaves_block, top["parent"]).alias("exit"),
         )
 
     doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(members))).cast("int"))
@@ -57,8 +59,6 @@ def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int)
         .withColumn("ids", members["node"])
         .withColumn("paths", F.aggregate(doublings, F.transform(members, first_step), double))
         .select(*keys, F.inline(F.transform(paths, describe)))
-        .where(~F.col("in_cycle"))
-        .drop("in_cycle")
     )
 
 
@@ -96,10 +96,7 @@ def climb_to_roots(nodes: DataFrame, keys: Sequence[str], block_bits: int = BLOC
     Small forests are finished by array expressions after a single shuffle. Only forests with a link between blocks
     go on to the join passes, so no forest has to fit in one task.
     """
-    leaves_block = F.shiftright("exit", block_bits) != F.shiftright("node", block_bits)
-    climbed = checkpoint(
-        _climb_within_blocks(nodes, keys, block_bits).withColumn("exit", F.when(leaves_block, F.col("exit")))
-    )
+    climbed = checkpoint(_climb_within_blocks(nodes, keys, block_bits))
     spanning = climbed.where(F.col("exit").isNotNull()).select(*keys).distinct()
     if not spanning.isEmpty():
         finished = _climb_across_blocks(checkpoint(salted_join(climbed, spanning, keys, "left_semi")), keys)

@@ -3,11 +3,13 @@
 Each takes a whole `Telemetry` or a `PollBatch`, so one definition serves a replay, an incremental run and a stream.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.times import DEFAULT_TIME_ZONE, MINUTE
-from fleetgauge.operators import history, nodes, polls, profiles, queues, storage, tables, users
-from fleetgauge.schemas import POLL_KEY
+from fleetgauge.functions.times import DEFAULT_TIME_ZONE, HORIZONS, MINUTE, Horizon
+from fleetgauge.operators import history, nodes, polls, profiles, queues, scans, storage, tables, users
+from fleetgauge.schemas import POLL_KEY, SCANS
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -92,6 +94,19 @@ def table_health(telemetry: Telemetry) -> DataFrame:
     return checkpoint(tables.current_health(telemetry.table_info, telemetry.polls))
 
 
-def table_usage(telemetry: Telemetry) -> DataFrame:
-    """The health and trailing scan activity of each table."""
-    return tables.table_usage(telemetry.table_info, telemetry.scans, telemetry.polls)
+def scans_within(telemetry: Telemetry, refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+    """The part of the scan log that the horizons of the given refreshes (`as_of`) can reach."""
+    return telemetry.load(SCANS, *scans.horizon_span(refreshes, horizons))
+
+
+def table_usage(telemetry: Telemetry, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+    """The health and trailing scan activity of each table in its cluster's latest listing."""
+    health = table_health(telemetry)
+    return tables.join_table_scans(health, scans_within(telemetry, health, horizons), horizons)
+
+
+def table_history(telemetry: Telemetry, mode: history.TableMergeMode = "upsert") -> DataFrame:
+    """The table history that all listings amount to, computed without storing it."""
+    health = checkpoint(history.deciding_listings(telemetry.table_info, telemetry.polls, mode))
+    usage = tables.join_table_scans(health, scans_within(telemetry, health))
+    return history.to_history_rows(usage, history.TABLE_HISTORY_SCHEMA, "as_of")

@@ -93,7 +93,7 @@ class TableHistory(KeyedHistory):
     def _take_in(self, batch: PollBatch) -> None:
         if batch.table_info.isEmpty():
             return
-        rows = history.table_history_rows(batch.table_info, batch.scans, batch.polls, self.mode)
+        rows = reports.table_history(batch, self.mode)
         if self.mode == "insert_only":
             rows = fill_table_sentinel(rows).join(self.table.read(), self.table.key, "left_anti")
         elif not self.table.is_new:

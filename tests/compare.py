@@ -2,10 +2,13 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from fleetgauge.schemas import RELATIONS
@@ -54,4 +57,17 @@ def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
     ours, theirs = result.toArrow(), run_sql(source, statement)
     assert ours.column_names == theirs.column_names, f"{ours.column_names} != {theirs.column_names}"
     assert ours.schema.types == theirs.schema.types, f"{ours.schema.types} != {theirs.schema.types}"
+    assert theirs.num_rows, "the statement gives no rows, so the comparison would prove nothing"
     assert_rows(tuples(ours), tuples(theirs))
+
+
+def rows_in_file_order(folder: str, *columns: str) -> list[tuple]:
+    """Some columns of all Parquet files under a folder, in the order in which they were written."""
+    return [row for path in sorted(Path(folder).rglob("*.parquet")) for row in tuples(pq.read_table(path), *columns)]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
