@@ -15,6 +15,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries; none if it doesn't exist."""
+        entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []
+        return [entry.getPath().getName() for entry in entries]
+
     def last_match(self, folder: str, pattern: str) -> str | None:
         """The last path in name order that matches a glob pattern in `folder`, if any."""
         literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)

@@ -14,6 +14,8 @@ INTERLEAVED = "INTERLEAVED"
 BROADCAST_JOIN_PATTERN = "%DS_BCAST_INNER%"
 COLOCATED_JOIN = "DS_DIST_NONE"
 TABLE_SCAN_REGEX = r"(?s)Seq Scan on (.*?) \(cost="
+TOTAL_COST_REGEX = r"\(cost=[0-9.]+?\.\.([0-9.]+)"
+ESTIMATED_ROWS_REGEX = r" rows=([0-9]+)"
 INNER_COLUMN_REGEX = r'(?U)"inner"\."?(\w+)'
 FILTER_COLUMN_REGEX = r'(?U)\("?([^\W\d]\w*+)"?(?:\)::[a-z ]+?)? (?:[=<>!~]|IS |IN |LIKE |BETWEEN )'
 
@@ -54,6 +56,16 @@ def scanned_table(plannode: Column) -> Column:
     return F.get(F.regexp_extract_all(plannode, F.lit(TABLE_SCAN_REGEX), 1), 0)
 
 
+def estimated_cost(plannode: Column) -> Column:
+    """The planner's total cost for a plan line, or null."""
+    return F.regexp_extract(plannode, TOTAL_COST_REGEX, 1).try_cast("double")
+
+
+def estimated_rows(plannode: Column) -> Column:
+    """The rows that the planner expects from a plan line, or null."""
+    return F.regexp_extract(plannode, ESTIMATED_ROWS_REGEX, 1).try_cast("double")
+
+
 def is_colocated_join(plannode: Column) -> Column:
     """Whether a plan line is a join that moves no rows, because both sides are distributed on its column."""
     return plannode.contains(COLOCATED_JOIN)
@@ -68,3 +80,16 @@ def filter_columns(condition: Column) -> Column:
     """The distinct columns that a filter condition compares, anywhere in its text outside string literals."""
     without_literals = F.regexp_replace(condition, "'[^']*'", "''")
     return F.array_distinct(F.regexp_extract_all(without_literals, F.lit(FILTER_COLUMN_REGEX), 1))
+
+
+def statement_shape(statement: Column) -> Column:
+    """A statement without its comments, case and layout, and with `?` for each literal or list of literals."""
+    rewrites = [
+        (r"(?s)(')[^']*'|--[^\n]*|/\*.*?\*/", " $1 "),
+        (r"'|(?<![A-Za-z0-9_])[0-9]+", " ? "),
+        (r"[ \t\r\n]+", " "),
+        (r"\?[ ,.?]*\?", "?"),
+    ]
+    for pattern, replacement in rewrites:
+        statement = F.regexp_replace(statement, pattern, replacement)
+    return F.lower(F.trim(statement, F.lit(" ;")))

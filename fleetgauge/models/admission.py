@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import is_finite, scale_units
-from fleetgauge.functions.text import is_broadcast_join, is_set
+from fleetgauge.functions.text import estimated_cost, estimated_rows, is_broadcast_join, is_set
 from fleetgauge.functions.times import MICROS_PER_SECOND, instant
 from fleetgauge.operators.polls import drop_failed_polls
 from fleetgauge.schemas import CLUSTER, PLAN_NODES, POLLED_QUERY_KEY, QUERY_KEY
@@ -37,8 +37,8 @@ def plan_features(plan_nodes: DataFrame) -> DataFrame:
     line = F.col("plannode")
     lines = PLAN_NODES.distinct(
         plan_nodes,
-        F.regexp_extract(line, r"\(cost=[0-9.]+?\.\.([0-9.]+)", 1).try_cast("double").alias("cost"),
-        F.regexp_extract(line, r" rows=([0-9]+)", 1).try_cast("double").alias("n_rows"),
+        estimated_cost(line).alias("cost"),
+        estimated_rows(line).alias("n_rows"),
         line.contains("Scan on ").alias("is_scan"),
         line.contains("Hash (").alias("is_hash"),
         line.contains("DS_DIST_BOTH").alias("is_redistribution"),

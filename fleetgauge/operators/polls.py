@@ -13,6 +13,9 @@ from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, POLLS
 # Seconds that the collector pauses between polls.
 POLL_PAUSE = 60
 
+# A condition seen at two polls is taken to have lasted between them if they are at most this many seconds apart.
+MAX_POLL_GAP = 5 * POLL_PAUSE
+
 # Each report is refreshed once in this many polls.
 REFRESH_PERIODS = {
     "user_activity": 1,
@@ -23,7 +26,7 @@ REFRESH_PERIODS = {
     "table_usage": 1000,
 }
 
-KEPT = "kept"
+KEPT, FAILED, UNLISTED = "kept", "failed", "unlisted"
 
 
 def ok_polls(polls: DataFrame, *extra: str | Column) -> DataFrame:
@@ -43,7 +46,7 @@ def drop_failed_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
 
 def with_poll_verdict(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """Add `verdict`: 'kept', 'failed' or 'unlisted', by how the list of polls knows the row's poll."""
-    verdict = F.when(F.col("ok"), KEPT).when(~F.col("ok"), "failed").otherwise("unlisted")
+    verdict = F.when(F.col("ok"), KEPT).when(~F.col("ok"), FAILED).otherwise(UNLISTED)
     return join_polls(rows, POLLS.distinct(polls, "ok"), "left").select(*rows.columns, verdict.alias("verdict"))
 
 
@@ -67,6 +70,15 @@ def with_next_poll(polls: DataFrame) -> DataFrame:
     return with_next_time(polls, [CLUSTER], "snapshot_ts", "next_ts")
 
 
+def single_poll_pieces(rows: DataFrame, poll_times: DataFrame, max_gap: int | None = None) -> DataFrame:
+    """Each row as a piece of a run that the next of `poll_times` continues, if it comes within `max_gap` seconds."""
+    at, reach = F.col("snapshot_ts"), F.col("next_ts")
+    if max_gap is not None:
+        reach = F.when(reach <= at + seconds(max_gap), reach)
+    linked = join_polls(rows, with_next_poll(poll_times))
+    return linked.withColumns({"first_ts": at, "last_ts": at, "reach_ts": reach, "n_polls": F.lit(1)})
+
+
 def sample_polls(polls: DataFrame, periods: Mapping[str, int] = REFRESH_PERIODS) -> DataFrame:
     """One row per poll and report that is due: its period divides the poll's position in its cluster's sequence."""
     numbered = number_in_time(POLLS.distinct(polls, "ok"), [CLUSTER], "snapshot_ts", "poll_index")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import count_or_null, or_zero, quantile_columns
 from fleetgauge.functions.text import RETURNING, RUNNING, WAITING, in_state, strip_padding
-from fleetgauge.functions.times import HOUR, MINUTE, floor_time, seconds
+from fleetgauge.functions.times import HOUR, floor_time
 from fleetgauge.operators.metrics import default_when_empty, to_metric_frame
-from fleetgauge.operators.polls import drop_failed_polls, join_polls, ok_polls, with_next_poll
+from fleetgauge.operators.polls import MAX_POLL_GAP, drop_failed_polls, ok_polls, single_poll_pieces
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.primitives.ordering import merge_runs
 from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, QUERY_KEY, QUEUE_STATE
@@ -17,9 +17,8 @@ from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, QUERY_KEY, Q
 QUEUE_KEY = [CLUSTER, "service_class"]
 POLLED_QUEUE_KEY = [*POLL_KEY, "service_class"]
 
-# A backlog lasts at least this many polls, each at most this many seconds after the one before.
+# A backlog lasts at least this many polls.
 BACKLOG_MIN_POLLS = 3
-BACKLOG_MAX_GAP = 5 * MINUTE
 
 
 class StateMetrics(NamedTuple):
@@ -164,15 +163,6 @@ def queue_blockers(queries: DataFrame) -> DataFrame:
     )
 
 
-def single_poll_pieces(rows: DataFrame, poll_times: DataFrame, max_gap: int | None = None) -> DataFrame:
-    """Each row as a piece of a run that the next of `poll_times` continues, if it comes within `max_gap` seconds."""
-    at, reach = F.col("snapshot_ts"), F.col("next_ts")
-    if max_gap is not None:
-        reach = F.when(reach <= at + seconds(max_gap), reach)
-    linked = join_polls(rows, with_next_poll(poll_times))
-    return linked.withColumns({"first_ts": at, "last_ts": at, "reach_ts": reach, "n_polls": F.lit(1)})
-
-
 def query_state_spells(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
     """Each query's longest runs of consecutive ok polls in one state and queue, and the state that followed."""
     pieces = single_poll_pieces(polled_queries(queue_state, polls), ok_polls(polls))
@@ -197,7 +187,7 @@ def queue_depths(queue_state: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 def queue_backlogs(
-    depths: DataFrame, poll_times: DataFrame, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = BACKLOG_MAX_GAP
+    depths: DataFrame, poll_times: DataFrame, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = MAX_POLL_GAP
 ) -> DataFrame:
     """Runs of at least `min_polls` closely spaced polls at which a queue had waiting queries.
 

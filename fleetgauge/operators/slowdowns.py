@@ -13,8 +13,7 @@ from fleetgauge.functions.text import RUNNING, WAITING
 from fleetgauge.functions.times import MINUTE, period_number
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.nodes import accepted_samples
-from fleetgauge.operators.polls import join_polls, ok_polls
-from fleetgauge.operators.queues import BACKLOG_MAX_GAP, single_poll_pieces
+from fleetgauge.operators.polls import MAX_POLL_GAP, join_polls, ok_polls, single_poll_pieces
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.primitives.ordering import merge_runs, top_ranked
@@ -37,7 +36,7 @@ def slow_periods(profile: DataFrame, polls: DataFrame, deviations: float = 1.0,
         (F.avg("peak_held_up") + deviations * F.stddev_pop("peak_held_up")).alias("limit")
     )
     slow = salted_join(held_up, limits, [CLUSTER]).where(F.col("peak_held_up") > F.col("limit"))
-    pieces = single_poll_pieces(slow, ok_polls(polls), BACKLOG_MAX_GAP)
+    pieces = single_poll_pieces(slow, ok_polls(polls), MAX_POLL_GAP)
     return (
         merge_runs(pieces, [CLUSTER], measures={"n_polls": F.sum, "peak_held_up": F.max})
         .where(F.col("n_polls") >= min_polls)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.numbers import is_finite, or_zero
 from fleetgauge.functions.text import normalize_sortkey, sort_kind, strip_padding
 from fleetgauge.functions.times import HORIZONS, Horizon, horizon_start
-from fleetgauge.operators.polls import captures, with_next_poll
+from fleetgauge.operators.polls import captures, single_poll_pieces
 from fleetgauge.operators.scans import (
     describe_scans,
     distinct_scans,
@@ -173,11 +173,7 @@ def sort_key_effectiveness(health: DataFrame, scans: DataFrame, horizon: Horizon
 def table_design_changes(table_info: DataFrame, polls: DataFrame) -> DataFrame:
     """Dated versions of each table's design. A version ends when a listing shows another design or lacks the table."""
     table, design = [CLUSTER, "table_id"], ["diststyle", "sortkey1", "encoded"]
-    at = F.col("snapshot_ts")
-    listings = with_next_poll(captures(polls, table_info))
-    pieces = salted_join(TABLE_INFO.distinct(table_info, *design), listings, POLL_KEY).withColumns(
-        {"first_ts": at, "last_ts": at, "reach_ts": F.col("next_ts")}
-    )
+    pieces = single_poll_pieces(TABLE_INFO.distinct(table_info, *design), captures(polls, table_info))
     following = F.lead("first_ts").over(Window.partitionBy(*table).orderBy("run_no"))
     ended_by = F.when(following == F.col("reach_ts"), "changed").when(F.col("reach_ts").isNotNull(), "dropped")
     return merge_runs(pieces, table, same=design).select(

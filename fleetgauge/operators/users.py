@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.text import RUNNING, in_state, strip_padding
+from fleetgauge.functions.numbers import scale_units
+from fleetgauge.functions.text import RUNNING, in_state, statement_shape, strip_padding
+from fleetgauge.functions.times import MICROS_PER_SECOND
 from fleetgauge.operators.metrics import default_when_empty, to_metric_frame
+from fleetgauge.operators.polls import drop_failed_polls
 from fleetgauge.schemas import CLUSTER, POLL_KEY, RECENT_QUERIES
 
 RUNNING_QUERIES_METRIC = "RunningQueries"
@@ -42,3 +45,23 @@ def user_daily_resources(query_history: DataFrame) -> DataFrame:
     # The window sees one row per user of the cluster, not their queries.
     all_users = F.sum("slot_seconds").over(Window.partitionBy(CLUSTER, "day"))
     return totals.withColumn("slot_share", F.try_divide("slot_seconds", all_users))
+
+
+def recurring_statements(recent_queries: DataFrame, polls: DataFrame) -> DataFrame:
+    """Per cluster and statement `shape`: its runs, users and seconds. A run counts once, with its longest duration."""
+    user, shape = strip_padding("user_name", "right"), statement_shape(F.col("query_text"))
+    with_text = recent_queries.where(F.col("query_text").isNotNull())
+    seen = RECENT_QUERIES.distinct(with_text, user.alias("user_name"), "duration", shape.alias("shape"))
+    return (
+        drop_failed_polls(seen, polls)
+        .groupBy(CLUSTER, "pid", "starttime", "shape")
+        .agg(F.max("user_name").alias("user_name"), F.max("duration").alias("duration"))
+        .groupBy(CLUSTER, "shape")
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.count_distinct("user_name").alias("n_users"),
+            scale_units(F.sum("duration"), MICROS_PER_SECOND).alias("total_seconds"),
+            scale_units(F.max("duration"), MICROS_PER_SECOND).alias("longest_seconds"),
+            F.max("starttime").alias("last_start_ts"),
+        )
+    )

@@ -1,6 +1,6 @@
 """Jobs that deliver metrics: the whole collector, and its gauges and points one report at a time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
 from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, SNAPSHOT_GAUGES, Monitor
-from fleetgauge.operators import nodes
+from fleetgauge.operators import alerts, nodes
+from fleetgauge.operators.alerts import DEFAULT_RULES, AlertRule
 from fleetgauge.operators.metrics import CLUSTER_TAG, DEFAULT_PREFIX
 from fleetgauge.schemas import POLL_KEY
 from fleetgauge.session import checkpoint, output_path
@@ -120,3 +121,10 @@ def queue_and_node_points(
     other = F.get(F.map_entries(F.map_filter("tags", lambda name, _: name != CLUSTER_TAG)), 0)
     tags = {"cluster_tag": F.col("tags")[CLUSTER_TAG], "tag_name": other["key"], "tag_value": other["value"]}
     return points.read().withColumns(tags).select("metric", "timestamp", "value", *tags)
+
+
+def gauge_alerts(spark: SparkSession, source: str, *, rules: Sequence[AlertRule] = DEFAULT_RULES) -> DataFrame:
+    """Replay alert rules over the queue and hardware gauges, to see how often each would have woken someone."""
+    telemetry = Telemetry.open(spark, source)
+    metrics = reports.queue_metrics(telemetry).unionByName(reports.node_health(telemetry))
+    return alerts.gauge_alerts(metrics, telemetry.polls, rules)

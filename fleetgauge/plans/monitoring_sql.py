@@ -2,7 +2,15 @@
 
 from fleetgauge.plans.histories_sql import QUERY_HISTORY, SCAN_HISTORY, TABLE_HISTORY
 from fleetgauge.plans.nodes_sql import NODE_METRICS
-from fleetgauge.plans.shared_sql import IN_OK_POLL, QUEUE_ROWS, STEP_ROWS, as_gauges, unix_seconds, with_defaults
+from fleetgauge.plans.shared_sql import (
+    IN_OK_POLL,
+    POLLS_NUMBERED_WITH_GAPS,
+    QUEUE_ROWS,
+    STEP_ROWS,
+    as_gauges,
+    unix_seconds,
+    with_defaults,
+)
 from fleetgauge.plans.storage_sql import CARRY_FORWARD
 
 USER_METRICS = with_defaults(
@@ -108,3 +116,19 @@ MONITORING_RUN = f"""
         UNION ALL SELECT cluster_name, 'history', 'table_history', last_modified_on FROM ({TABLE_HISTORY})
     ) GROUP BY cluster_name, sink, report
 """
+
+GAUGE_ALERTS = f"""
+    WITH rules(rule, metric, above, min_polls) AS (
+        VALUES ('processor saturated', 'CPUUtilization', 80, 3), ('disk nearly full', 'PercentageDiskSpaceUsed', 85, 3),
+               ('queue congested', 'WlmQueuedQueries', 2, 3), ('long waits', 'WlmQueuedQueriesAvgTime', 60000000, 2)
+    ),
+    breaches AS (
+        SELECT *, n - row_number() OVER (PARTITION BY cluster_name, rule, metric_key ORDER BY n) AS island
+        FROM (({QUEUE_STATE_METRICS}) UNION ALL ({NODE_METRICS}))
+        JOIN rules USING (metric) JOIN {POLLS_NUMBERED_WITH_GAPS} USING (cluster_name, snapshot_ts)
+        WHERE value > above
+    )
+    SELECT cluster_name, rule, metric, metric_key, min(snapshot_ts) AS first_ts, max(snapshot_ts) AS last_ts,
+           count(*) AS n_polls, max(value) AS peak_value
+    FROM breaches GROUP BY cluster_name, rule, metric, metric_key, island HAVING count(*) >= max(min_polls)
+"""

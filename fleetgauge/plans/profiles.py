@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
-from fleetgauge.operators import plan_trees, profiles, slowdowns, workload
+from fleetgauge.operators import plan_trees, profiles, queues, slowdowns, users, workload
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import open_output
@@ -14,7 +14,8 @@ def query_profile(
     spark: SparkSession, source: str, *, output: str | None = None, time_zone: str = DEFAULT_TIME_ZONE
 ) -> DataFrame:
     """Write the user, queue, times, memory, spills and broadcasts of every query in flight at every ok poll."""
-    profile = reports.query_profile(Telemetry.open(spark, source), time_zone)
+    # A sort reads its input twice, first to sample it.
+    profile = checkpoint(reports.query_profile(Telemetry.open(spark, source), time_zone))
     return open_output(spark, output, "reports").save("query_profile", profiles.sort_query_profile(profile))
 
 
@@ -22,7 +23,7 @@ def query_scan_profile(
     spark: SparkSession, source: str, *, output: str | None = None, time_zone: str = DEFAULT_TIME_ZONE
 ) -> DataFrame:
     """Write the share of range scans, mean rows and mean seconds per running query and table at every ok poll."""
-    profile = reports.query_scan_profile(Telemetry.open(spark, source), time_zone)
+    profile = checkpoint(reports.query_scan_profile(Telemetry.open(spark, source), time_zone))
     return open_output(spark, output, "reports").save("query_scan_profile", profiles.sort_scan_profile(profile))
 
 
@@ -54,6 +55,25 @@ def broadcast_source_tables(spark: SparkSession, source: str) -> DataFrame:
     return plan_trees.broadcast_source_tables(Telemetry.open(spark, source).plan_nodes)
 
 
+def plan_estimate_errors(spark: SparkSession, source: str) -> DataFrame:
+    """Show how far the planner's row estimates are off for each table, since bad estimates cause bad joins."""
+    telemetry = Telemetry.open(spark, source)
+    return workload.plan_estimate_errors(telemetry.plan_nodes, telemetry.scans)
+
+
+def recurring_statements(spark: SparkSession, source: str) -> DataFrame:
+    """Total the runs of statements that differ only in their literals, to find small queries that add up."""
+    telemetry = Telemetry.open(spark, source)
+    return users.recurring_statements(telemetry.recent_queries, telemetry.polls)
+
+
+def slow_periods(spark: SparkSession, source: str) -> DataFrame:
+    """Find the runs of polls at which unusually many of a cluster's queries were waiting or spilling to disk."""
+    telemetry = Telemetry.open(spark, source)
+    queries = profiles.join_steps(queues.polled_queries(telemetry.queue_state, telemetry.polls), telemetry.query_steps)
+    return slowdowns.slow_periods(queries, telemetry.polls)
+
+
 def slowdown_causes(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
     """Find each cluster's slow periods, and rank the queries, users, tables and nodes whose load rose most in them."""
     telemetry = Telemetry.open(spark, source)

@@ -3,6 +3,7 @@
 from fleetgauge.plans.shared_sql import (
     ACCEPTED_SAMPLES,
     BROADCAST_LINES,
+    IN_OK_POLL,
     LOCAL_START,
     OK_POLLS,
     POLLED_QUERIES,
@@ -156,3 +157,54 @@ BROADCAST_SOURCE_TABLES = f"""
     FROM inner_sides JOIN scanning USING (cluster_name, query_id, nodeid)
     WHERE contains(rest, ' (cost=') GROUP BY ALL
 """
+
+PLAN_ESTIMATE_ERRORS = rf"""
+    WITH expected AS (
+        SELECT cluster_name, query_id, regexp_extract_all(plannode, '(?s)Seq Scan on (.*?) \(cost=', 1)[1] AS tablename,
+               1 + sum(try_cast(regexp_extract(plannode, ' rows=([0-9]+)', 1) AS DOUBLE)) AS e
+        FROM (SELECT DISTINCT * FROM plan_nodes) GROUP BY ALL
+    ),
+    actual AS (
+        SELECT cluster_name, query_id, tablename, 1 + sum(row_count) AS a FROM {SCAN_ROWS} WHERE row_count >= 0
+        GROUP BY ALL
+    )
+    SELECT cluster_name, tablename, count(*) AS n_queries, exp(avg(ln(a / e))) AS typical_ratio,
+           max(greatest(a / e, e / a)) AS worst_factor, count(*) FILTER (a > 10 * e OR e > 10 * a) AS n_misjudged
+    FROM expected JOIN actual USING (cluster_name, query_id, tablename) WHERE e IS NOT NULL GROUP BY ALL
+"""
+
+RECURRING_STATEMENTS = rf"""
+    WITH runs AS (
+        SELECT cluster_name, pid, starttime, max(rtrim(user_name, ' ')) AS user_name, max(duration) / 1e6 AS secs,
+               query_text.regexp_replace('(?s)('')[^'']*''|--[^\n]*|/\*.*?\*/', ' \1 ', 'g')
+                         .regexp_replace('\x27|\b[0-9]+', ' ? ', 'g')
+                         .regexp_replace('[ \t\r\n]+', ' ', 'g')
+                         .regexp_replace('\?[ ,.?]*\?', '?', 'g')
+                         .trim(' ;').lower() AS shape
+        FROM recent_queries {IN_OK_POLL} WHERE query_text IS NOT NULL GROUP BY ALL
+    )
+    SELECT cluster_name, shape, count(*) AS n_runs, count(DISTINCT user_name) AS n_users, sum(secs) AS total_seconds,
+           max(secs) AS longest_seconds, max(starttime) AS last_start_ts
+    FROM runs GROUP BY ALL
+"""
+
+SLOW_PERIODS = f"""
+    WITH held_up AS (
+        SELECT cluster_name, snapshot_ts, count(*) FILTER (state = 'QueuedWaiting' OR num_diskhits > 0) AS n
+        FROM {OK_POLLS} LEFT JOIN ({QUERY_PROFILE}) USING (cluster_name, snapshot_ts) GROUP BY ALL
+    ),
+    marked AS (
+        SELECT *, n > avg(n) OVER same_cluster + stddev_pop(n) OVER same_cluster AS slow
+        FROM held_up WINDOW same_cluster AS (PARTITION BY cluster_name)
+    ),
+    linked AS (
+        SELECT *, (lag(slow) OVER in_time AND lag(snapshot_ts) OVER in_time >= snapshot_ts - INTERVAL 5 MINUTE)
+                  IS NOT TRUE AS starts
+        FROM marked WINDOW in_time AS (PARTITION BY cluster_name ORDER BY snapshot_ts)
+    )
+    SELECT cluster_name, min(snapshot_ts) AS period_start, max(snapshot_ts) AS period_end, count(*) AS n_polls,
+           max(n) AS peak_held_up
+    FROM (SELECT *, sum(starts::INT) OVER (PARTITION BY cluster_name ORDER BY snapshot_ts) AS run
+          FROM linked WHERE slow)
+    GROUP BY cluster_name, run HAVING count(*) >= 2
+"""

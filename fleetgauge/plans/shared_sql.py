@@ -7,6 +7,14 @@ OK_POLLS = "(SELECT DISTINCT * FROM polls WHERE ok)"
 
 IN_OK_POLL = f"SEMI JOIN {OK_POLLS} USING (cluster_name, snapshot_ts)"
 
+# The number `n` skips a value wherever ok polls are more than five minutes apart.
+POLLS_NUMBERED_WITH_GAPS = f"""(
+    SELECT cluster_name, snapshot_ts, sum(step) OVER (PARTITION BY cluster_name ORDER BY snapshot_ts) AS n
+    FROM (SELECT *, CASE WHEN lag(snapshot_ts) OVER (PARTITION BY cluster_name ORDER BY snapshot_ts)
+                              >= snapshot_ts - INTERVAL 5 MINUTE THEN 1 ELSE 2 END AS step
+          FROM {OK_POLLS})
+)"""
+
 QUEUE_ROWS = f"""(
     SELECT * REPLACE (rtrim(state, ' ') AS state) FROM (SELECT DISTINCT * FROM queue_state) {IN_OK_POLL}
 )"""

@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A monitoring run generates more classes than the default cache holds, and would compile them at every poll.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Most aggregations here remove a few copies from nearly unique rows, where the small first-level map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Lets a stream reuse the classes that the session has already compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

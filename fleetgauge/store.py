@@ -153,6 +153,19 @@ class Store:
         folders = self.text_folders(name)
         return self.spark.read.text(folders, lineSep="\n") if folders else _no_rows(self.spark, schema_of(value=TEXT))
 
+    def unused_folders(self) -> list[str]:
+        """Table folders that this version no longer needs, for a retention job to remove once old readers are done.
+
+        Folders numbered after this version's writes may belong to a running job, and are left out.
+        """
+        first_unpublished = f"write={self.manifest.n_writes + 1:010d}"
+        return [
+            f"{self.path}/{name}/{folder}"
+            for name, entry in self.manifest.tables.items()
+            for folder in self._files.names_in(f"{self.path}/{name}")
+            if folder.startswith("write=") and folder < first_unpublished and folder not in entry.folders
+        ]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.path}/_manifests/{version:010d}.json"
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import seconds
-from fleetgauge.operators.queues import BACKLOG_MAX_GAP, BACKLOG_MIN_POLLS, QUEUE_KEY, queue_backlogs, queue_depths
+from fleetgauge.operators.polls import MAX_POLL_GAP
+from fleetgauge.operators.queues import BACKLOG_MIN_POLLS, QUEUE_KEY, queue_backlogs, queue_depths
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import CLUSTER, INT, LONG, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint
@@ -25,7 +26,7 @@ class QueueBacklogs(IncrementalOutput):
     batch rebuilds the backlogs that are still open, and a late poll reaches back only in its own cluster.
     """
 
-    def __init__(self, store: Store, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = BACKLOG_MAX_GAP):
+    def __init__(self, store: Store, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = MAX_POLL_GAP):
         super().__init__(store, "queue_backlogs")
         self.min_polls, self.max_gap = min_polls, max_gap
         self.depths = store.create_table("queue_depths", _DEPTH_SCHEMA, time="snapshot_ts")

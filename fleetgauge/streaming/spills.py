@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.text import is_set
 from fleetgauge.functions.times import MINUTE, just_before, seconds
-from fleetgauge.operators.polls import drop_failed_polls
+from fleetgauge.operators.polls import KEPT, UNLISTED, drop_failed_polls, with_poll_verdict
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import (
@@ -19,45 +19,67 @@ from fleetgauge.schemas import (
     TIMESTAMP,
     schema_of,
 )
+from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store, Table
-from fleetgauge.streaming.runner import (
-    EVENT_TIME,
-    LiveResult,
-    once_per_batch,
-    run_batches,
-    upsert_aggregates,
-    with_event_time,
-)
+from fleetgauge.streaming.runner import EVENT_TIME, LiveResult, once_per_batch, run_batches, with_event_time
 
 # A spill is blamed on the query's broadcasts of this many seconds before it.
 BROADCAST_WINDOW = 10 * MINUTE
 
+_HITS_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, query_id=LONG, num_diskhits=LONG)
+_TOTALS_SCHEMA = schema_of(
+    cluster_name=TEXT, query_id=LONG, num_diskhits=LONG, first_spill_ts=TIMESTAMP, last_seen_ts=TIMESTAMP
+)
 _FLAGGED_SCHEMA = schema_of(
     cluster_name=TEXT, snapshot_ts=TIMESTAMP, query_id=LONG, num_diskhits=LONG, n_broadcasts=LONG, bcast_rows=LONG
 )
 
 
-def accumulate_disk_hits(steps: DataFrame, polls: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Each query's spilled steps added up over all ok polls, with its first spill, over a stream or a table."""
-    counted = with_event_time(drop_failed_polls(steps, polls), F.col("snapshot_ts"), max_lateness)
-    return (
-        QUERY_STEPS.distinct(counted, EVENT_TIME, is_set("is_diskbased").alias("spilled"))
-        .groupBy(*QUERY_KEY)
-        .agg(
-            F.count_if("spilled").alias("num_diskhits"),
-            F.min(F.when(F.col("spilled"), F.col("snapshot_ts"))).alias("first_spill_ts"),
-            F.max("snapshot_ts").alias("last_seen_ts"),
-        )
-    )
+def _distinct_steps(steps: DataFrame, max_lateness: str | None = None) -> DataFrame:
+    timed = with_event_time(steps, F.col("snapshot_ts"), max_lateness)
+    return QUERY_STEPS.distinct(timed, EVENT_TIME, is_set("is_diskbased").alias("spilled"))
+
+
+def _hits_per_poll(distinct_steps: DataFrame) -> DataFrame:
+    return distinct_steps.groupBy(*POLLED_QUERY_KEY).agg(F.count_if("spilled").alias("num_diskhits"))
+
+
+def _add_up(per_poll: DataFrame, *earlier_totals: DataFrame) -> DataFrame:
+    at, hits = F.col("snapshot_ts"), F.col("num_diskhits")
+    dated = per_poll.select(*QUERY_KEY, hits, F.when(hits > 0, at).alias("first_spill_ts"), at.alias("last_seen_ts"))
+    folds = {"num_diskhits": F.sum, "first_spill_ts": F.min, "last_seen_ts": F.max}
+    return stack([dated, *earlier_totals]).groupBy(*QUERY_KEY).agg(*(fold(n).alias(n) for n, fold in folds.items()))
+
+
+def accumulate_disk_hits(steps: DataFrame, polls: DataFrame) -> DataFrame:
+    """Each query's spilled steps added up over all ok polls, with the times of its first spill and its last poll."""
+    return _add_up(drop_failed_polls(_hits_per_poll(_distinct_steps(steps)), polls))
 
 
 def stream_disk_hits(
     steps: DataFrame, telemetry: Telemetry, path: str, interval: str | None = None, max_lateness: str | None = None
 ) -> LiveResult:
-    """Keep a table of each query's total disk hits, counting the polls that were listed when the stream started."""
-    totals = accumulate_disk_hits(steps, telemetry.polls, max_lateness)
-    return upsert_aggregates(totals, path, "disk_hits", QUERY_KEY, interval)
+    """Keep a table of each query's total disk hits, writing the totals that each batch changed.
+
+    Steps usually land before the row that says whether their poll succeeded. Their counts then wait in a table, and
+    are looked at again with every batch until that poll is listed.
+    """
+
+    def open_totals() -> Table:
+        return Store(steps.sparkSession, path).create_table("disk_hits", _TOTALS_SCHEMA, QUERY_KEY)
+
+    totals = open_totals()
+    waiting = totals.store.create_table("hits_of_unlisted_polls", _HITS_SCHEMA)
+
+    def add(batch: DataFrame) -> None:
+        judged = checkpoint(with_poll_verdict(_hits_per_poll(batch).unionByName(waiting.read()), telemetry.polls))
+        counted = judged.where(F.col("verdict") == KEPT)
+        totals.upsert(_add_up(counted, totals.lookup(counted.select(*QUERY_KEY))))
+        waiting.replace(judged.where(F.col("verdict") == UNLISTED))
+
+    query = run_batches(_distinct_steps(steps, max_lateness), path, once_per_batch(totals.store, add), interval)
+    return LiveResult(query, lambda: open_totals().read())
 
 
 def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame, max_lateness: str | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ class AwkwardCluster:
                 state=self.pick(*STATES, "z" * 300),
                 wlm_start_time=self.pick(self.near(moment, -90, -30), None),
                 slot_count=self.pick(1, 2, -1, None),
-                queue_time=self.pick(0, 1_500_000, 7, None),
+                queue_time=self.pick(0, 1_500_000, 200_000_000, 7, None),
                 exec_time=self.pick(0, 2_000_000, 299_999_999, 300_000_000, -5, None),
             )
         for step in self.some(range(4), 3):

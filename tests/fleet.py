@@ -79,7 +79,9 @@ class Fleet:
                 folder = Path(self.source, f"{name}.parquet")
                 folder.mkdir(parents=True, exist_ok=True)
                 table = pa.Table.from_pylist(rows, to_arrow_schema(RELATIONS[name].schema))
-                pq.write_table(table, folder / f"{delivery}.parquet")
+                # Spark ignores hidden files, so a running stream never sees this one half written.
+                pq.write_table(table, folder / ".writing")
+                (folder / ".writing").rename(folder / f"{delivery}.parquet")
                 rows.clear()
         return self.source
 

@@ -75,6 +75,15 @@ def test_plan_text(check):
     check("string", text.filter_columns, filters)
 
 
+def test_statements_that_differ_in_literals_share_a_shape(check):
+    long_list = ", ".join(map(str, range(20_000)))
+    statements = [
+        "SELECT a1 FROM t WHERE b IN (1.5, 'x') AND c = 'it''s -- text' /* it's a comment */",
+        f"select a1\nfrom t -- why\nwhere b in ({long_list}) and c = 7",
+    ]
+    check("string", text.statement_shape, dict.fromkeys(statements, "select a1 from t where b in ( ? ) and c = ?"))
+
+
 def test_plain_decimals_have_no_exponent(check):
     expected = {1e7: "10000000", 0.0: "0", -2.5: "-2.5", 1e-9: "0", 1 / 3: "0.333333", 1e40: "1" + "0" * 40}
     check("double", numbers.plain_decimal, expected)

@@ -58,6 +58,7 @@ def test_replacing_a_table_keeps_every_file_and_every_open_reader(spark, output,
     assert_rows(store.save("t", rows((2, "new"))), [(2, "new")])
     assert_rows(earlier, [(1, "old")])
     assert files < set(Path(output).rglob("*"))
+    assert_rows(spark.read.parquet(*store.unused_folders()), [(1, "old")])
 
 
 def test_the_slower_of_two_writers_is_refused(spark, output, rows):

@@ -63,6 +63,21 @@ def test_disk_hits_count_each_step_once_per_ok_poll(spark, fleet, follow, output
     assert_rows(totals, [("c", 1, 2, at(0), at(2))])
 
 
+def test_steps_wait_until_their_poll_is_listed(spark, fleet, follow, output):
+    telemetry = fleet.add("query_steps", is_diskbased="t").telemetry(spark)
+    live = spills.stream_disk_hits(follow(QUERY_STEPS), telemetry, output, interval="100 milliseconds")
+    try:
+        live.query.processAllAvailable()
+        assert_rows(live.read(), [])
+        fleet.poll(0).deliver()
+        fleet.add("query_steps", snapshot_ts=at(1), is_diskbased="t").deliver()
+        live.query.processAllAvailable()
+        assert_rows(live.read(), [("c", 1, 1, at(0), at(0))])
+        assert any("rocksdb" in name for name in live.query.recentProgress[0].stateOperators[0].customMetrics)
+    finally:
+        live.query.stop()
+
+
 def test_spills_meet_their_broadcasts_whichever_comes_first(fleet, follow, output):
     def flagged():
         result = spills.stream_spills_after_broadcast(follow(QUERY_STEPS), follow(BROADCASTS), output).wait()
