@@ -25,6 +25,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "k": (int, "number of ranks or classes"),
     "period": (int, "polls between two refreshes"),
     "max_gap": (int, "longest pause between polls, in seconds, that is not a gap"),
+    "max_query_age": (int, "seconds within which every query ends, so that older log files can be skipped"),
     "late_after": (int, "seconds after which a poll counts as late"),
     "overlap": (int, "seconds by which the second run reaches back"),
     "min_percent": (float, "least share of a cluster's scans"),
@@ -52,7 +53,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help="folder of raw telemetry, or an archive")
         if name in STREAMS:
             command.add_argument("--output", dest="path", metavar="OUTPUT", required=True, help=OPTIONS["output"][1])
-        for parameter in inspect.signature(job).parameters:
+        parameters = list(inspect.signature(job).parameters)
+        for parameter in [*parameters, "max_query_age"] if "telemetry" in parameters else parameters:
             if parameter in OPTIONS:
                 parse, meaning = OPTIONS[parameter]
                 flag = f"--{parameter.replace('_', '-')}"
@@ -69,7 +71,7 @@ def _follow(spark: SparkSession, source: str, stream: Stream, options: dict[str,
         for relation in stream.follows
     ]
     if "telemetry" in inspect.signature(stream.start).parameters:
-        options["telemetry"] = Telemetry.open(spark, source)
+        options["telemetry"] = Telemetry.open(spark, source, options.pop("max_query_age", None))
     return stream.start(*followed, **options).wait()
 
 

@@ -18,6 +18,9 @@ MICROS_PER_SECOND = 1_000_000
 # Zone in which reports show the start time of a query, unless the caller names another.
 DEFAULT_TIME_ZONE = "Asia/Calcutta"
 
+# The warehouse logs an unfinished scan with a placeholder time before this one.
+PLACEHOLDER_CUTOFF = datetime(2001, 1, 1)
+
 _EPOCH = datetime(1970, 1, 1)
 _SECONDS_BEFORE_EPOCH = int((_EPOCH - datetime.min).total_seconds())
 

@@ -13,6 +13,7 @@ from fleetgauge.functions.times import (
     HORIZONS,
     HOUR,
     MINUTE,
+    PLACEHOLDER_CUTOFF,
     Horizon,
     horizon_start,
     instant,
@@ -26,9 +27,6 @@ from fleetgauge.primitives.joins import salted_join
 from fleetgauge.schemas import CLUSTER, SCANS, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
-# The warehouse logs an unfinished scan with a placeholder time before this one.
-PLACEHOLDER_CUTOFF = "2001-01-01 00:00:00"
-
 # Sketches of 2^14 buckets take at most 16 KB and estimate distinct counts with a standard error of 0.8%.
 SKETCH_LOG_BUCKETS = 14
 

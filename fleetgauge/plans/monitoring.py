@@ -33,10 +33,11 @@ def monitoring_run(
     output: str | None = None,
     prefix: str = DEFAULT_PREFIX,
     time_zone: str = DEFAULT_TIME_ZONE,
+    max_query_age: int | None = None,
 ) -> DataFrame:
     """Run the whole collector over the polls that `output` lacks, and count what its sinks then hold."""
     monitor = Monitor(spark, output_path(spark, output, "monitoring"), prefix, time_zone)
-    monitor.update(Telemetry.open(spark, source))
+    monitor.update(Telemetry.open(spark, source, max_query_age))
     return monitor.read()
 
 

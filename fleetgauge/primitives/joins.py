@@ -1,12 +1,14 @@
 """Joining against hot keys, and stacking frames."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.session import checkpoint
+
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 SALT_WAYS = 16
@@ -40,14 +42,25 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def prefilter(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that drops rows without one of `keys` right at the scan, for callers that would ignore them anyway.
+class KeyFilter:
+    """Narrows large tables to the rows of some keys. The keys are counted first, and broadcast only if they are few."""
 
-    The keys are counted first. If they are too many to broadcast, the function returns its rows as they are.
-    """
-    if keys.count() > MAX_BROADCAST_KEYS:
-        return lambda rows: rows
-    return lambda rows: rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    def __init__(self, keys: DataFrame):
+        self.keys = checkpoint(keys.distinct())
+        ids = [name for name, kind in keys.dtypes if kind == "bigint"]
+        n_keys, *spans = self.keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in ids)).first()
+        self._are_few = n_keys <= MAX_BROADCAST_KEYS
+        # Ids mostly grow over time, so their range lets the Parquet reader skip older files.
+        self._in_range = [F.col(name).between(*span) for name, span in zip(ids, spans, strict=True)]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Exactly the rows that have one of the keys."""
+        keys = F.broadcast(self.keys) if self._are_few else self.keys
+        return reduce(lambda kept, bound: kept.where(bound), self._in_range, rows).join(keys, keys.columns, "left_semi")
+
+    def keep_if_cheap(self, rows: DataFrame) -> DataFrame:
+        """Like `keep` if that needs no shuffle, else all rows: for callers that ignore the other rows anyway."""
+        return self.keep(rows) if self._are_few else rows
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

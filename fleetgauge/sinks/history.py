@@ -63,7 +63,7 @@ class ScanHistory(KeyedHistory):
         rows = history.merge_scan_history(history.scan_history_rows(reports.query_scan_profile(batch, self.time_zone)))
         if not self.table.is_new:
             rows = checkpoint(rows)
-            rows = history.merge_scan_history(rows, self.table.lookup(rows.select(*self.table.key)))
+            rows = history.merge_scan_history(rows, self.table.lookup(rows))
         self.table.upsert(rows)
 
 
@@ -98,5 +98,5 @@ class TableHistory(KeyedHistory):
             rows = fill_table_sentinel(rows).join(self.table.read(), self.table.key, "left_anti")
         elif not self.table.is_new:
             rows = checkpoint(rows)
-            rows = history.merge_table_history(rows, self.table.lookup(rows.select(*self.table.key)))
+            rows = history.merge_table_history(rows, self.table.lookup(rows))
         self.table.upsert(rows)

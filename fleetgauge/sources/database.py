@@ -39,10 +39,10 @@ class Database:
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements inside the database as one transaction. No rows pass through this connection."""
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
+        # Connecting as Spark's own JDBC source does also finds a database's library if it came with `--jars`.
+        sql, properties = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(dict(self.properties))
+        options = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", properties)
+        connection = sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             for statement in statements:

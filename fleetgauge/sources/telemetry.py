@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.filesystem import FileSystem
-from fleetgauge.functions.times import instant, seconds
-from fleetgauge.primitives.joins import prefilter
+from fleetgauge.functions.times import PLACEHOLDER_CUTOFF, instant, seconds
+from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import POLL_KEY, POLLS, QUERY_KEY, RELATIONS, Relation
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.files import FileFormat, read_telemetry
@@ -40,7 +40,11 @@ def delivered_format(spark: SparkSession, source: str) -> FileFormat:
 
 
 class Telemetry:
-    """A fleet's telemetry. Each table is an attribute, and is listed anew at each use, so new files are seen."""
+    """A fleet's telemetry. Each table is an attribute, and is listed anew at each use, so new files are seen.
+
+    A batch of polls searches the whole of each log for the rows of its queries. If the warehouse ends every query
+    within `max_query_age` seconds, saying so lets a batch skip the older parts of the logs.
+    """
 
     polls: DataFrame
     recent_queries: DataFrame
@@ -55,8 +59,9 @@ class Telemetry:
     table_info: DataFrame
     node_samples: DataFrame
 
-    def __init__(self, load: Loader):
+    def __init__(self, load: Loader, max_query_age: int | None = None):
         self.load = load
+        self.max_query_age = max_query_age
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RELATIONS:
@@ -78,11 +83,13 @@ class Telemetry:
         return self.table(name)
 
     @staticmethod
-    def open(spark: SparkSession, source: str) -> "Telemetry":
+    def open(spark: SparkSession, source: str, max_query_age: int | None = None) -> "Telemetry":
         """Open an archive, or a folder with one `<table>.parquet`, `.orc`, `.csv` or `.json` per table."""
         if FileSystem(spark, source).exists(f"{source}/{POLLS.name}/_manifests"):
-            return Telemetry.from_archive(spark, source)
-        return Telemetry.from_files(spark, source, delivered_format(spark, source))
+            stored = Telemetry.from_archive(spark, source)
+        else:
+            stored = Telemetry.from_files(spark, source, delivered_format(spark, source))
+        return Telemetry(stored.load, max_query_age)
 
     @staticmethod
     def from_files(spark: SparkSession, source: str, file_format: FileFormat = "parquet") -> "Telemetry":
@@ -117,7 +124,7 @@ class PollBatch(Telemetry):
     """
 
     def __init__(self, whole: Telemetry, polls: DataFrame):
-        super().__init__(self._load)
+        super().__init__(self._load, whole.max_query_age)
         self._whole = whole
         self._polls = checkpoint(polls)
         self.n_polls, *span = self._polls.agg(F.count("*"), F.min("snapshot_ts"), F.max("snapshot_ts")).first()
@@ -127,12 +134,16 @@ class PollBatch(Telemetry):
         return self.load(RELATIONS[name], self.first - seconds(lookback), None)
 
     def query_log(self, name: str) -> DataFrame:
-        return self._of_queries_in_flight(self.table(name)) if self.n_polls <= MAX_NARROWED_POLLS else self.table(name)
+        log = self.table(name)
+        if self.max_query_age is not None:
+            undated = self.load(RELATIONS[name], None, instant(PLACEHOLDER_CUTOFF))
+            log = self.recent_log(name, self.max_query_age).unionByName(undated)
+        return self._queries_in_flight.keep_if_cheap(log) if self.n_polls <= MAX_NARROWED_POLLS else log
 
     @cached_property
-    def _of_queries_in_flight(self) -> Callable[[DataFrame], DataFrame]:
-        in_flight = self.queue_state.join(F.broadcast(self._polls), POLL_KEY, "left_semi")
-        return prefilter(checkpoint(in_flight.select(*QUERY_KEY).distinct()))
+    def _queries_in_flight(self) -> KeyFilter:
+        """Used only for a batch whose polls were counted and are few enough to broadcast."""
+        return KeyFilter(self.queue_state.join(F.broadcast(self._polls), POLL_KEY, "left_semi").select(*QUERY_KEY))
 
     def _load(self, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
         if relation is POLLS:

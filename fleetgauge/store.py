@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from fleetgauge.filesystem import FileSystem
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import BOOLEAN, CLUSTER, TEXT, require_columns, schema_of
 from fleetgauge.session import output_path
 
@@ -204,11 +204,10 @@ class Table:
         return self._current(rows)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that match `keys`, which has some or all key columns. No other row is resolved."""
-        rows = self._scan(self._entry.folders)
-        if set(keys.columns) == set(self.key):
-            return self._current(rows.join(keys, self.key, "left_semi"))
-        return self._current(salted_join(rows, keys.distinct(), keys.columns, "left_semi"))
+        """The current rows of the keys that occur in `keys`. With few keys, no other row is even shuffled."""
+        if self.is_new:
+            return self.read()
+        return self._current(KeyFilter(keys.select(*self.key)).keep(self._scan(self._entry.folders)))
 
     def keys_ever_matching(self, condition: Column) -> DataFrame:
         """The keys of which some stored row, current or not, meets a condition. The condition reaches the files."""

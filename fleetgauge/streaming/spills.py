@@ -75,7 +75,7 @@ def stream_disk_hits(
     def add(batch: DataFrame) -> None:
         judged = checkpoint(with_poll_verdict(_hits_per_poll(batch).unionByName(waiting.read()), telemetry.polls))
         counted = judged.where(F.col("verdict") == KEPT)
-        totals.upsert(_add_up(counted, totals.lookup(counted.select(*QUERY_KEY))))
+        totals.upsert(_add_up(counted, totals.lookup(counted)))
         waiting.replace(judged.where(F.col("verdict") == UNLISTED))
 
     query = run_batches(_distinct_steps(steps, max_lateness), path, once_per_batch(totals.store, add), interval)

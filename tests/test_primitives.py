@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.primitives import forests, graphs, intervals, joins, ordering
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, plan_of, tuples
 from tests.fleet import at, frame
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -31,11 +31,16 @@ def test_salting_spreads_a_hot_key(spark, configure):
     assert max(size for _, size in tuples(joined.groupBy(F.spark_partition_id()).count())) < 2500
 
 
-def test_prefilter_broadcasts_only_few_keys(spark, monkeypatch):
-    rows, keys = spark.range(10), spark.range(3)
-    assert joins.prefilter(keys)(rows).count() == 3
+def test_keys_are_broadcast_only_if_they_are_few(spark, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    rows, keys = spark.range(10), spark.range(2, 8, 2)
+    few = joins.KeyFilter(keys.union(keys))
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
-    assert joins.prefilter(keys)(rows) is rows
+    many = joins.KeyFilter(keys)
+    assert "Broadcast" in plan_of(few.keep(rows)) and "Broadcast" not in plan_of(many.keep(rows))
+    for kept in (few.keep(rows), few.keep_if_cheap(rows), many.keep(rows)):
+        assert_rows(kept, keys)
+    assert many.keep_if_cheap(rows) is rows
 
 
 def test_numbers_and_neighbours_cross_days(spark):

@@ -7,13 +7,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from fleetgauge import reports
 from fleetgauge.plans import intake, profiles, profiles_sql
 from fleetgauge.schemas import POLLS, RECENT_QUERIES, SCANS, SchemaError
 from fleetgauge.sources.files import load_export, read_telemetry, scan_load_counts, write_export
 from fleetgauge.sources.telemetry import PollBatch, Telemetry, table_path
 from fleetgauge.store import Store
 from tests.compare import assert_matches_sql, assert_rows, tuples
-from tests.fleet import NOON, at
+from tests.fleet import NOON, UNFINISHED, at
 
 # Made-up statement texts: every short sequence of the characters that tend to break delimited files, and a few more.
 HOSTILE_CHARACTERS = " ,\"\\\r\n\t#'a\0﻿ 𝒳"
@@ -85,3 +86,17 @@ def test_a_batch_reads_only_its_own_time_and_its_own_queries(spark, fleet):
     assert tuples(batch.queue_state, "query_id") == [(10,)]
     assert tuples(batch.query_log("scans"), "query_id", "starttime") == [(10, at(days=-9))]
     assert tuples(batch.recent_log("node_samples", 240), "sample_ts") == [(at(10),)]
+
+
+def test_a_known_query_age_skips_old_log_rows_but_not_undated_ones(spark, fleet):
+    for started in (at(days=-9), at(hours=-1), UNFINISHED):
+        fleet.add("scans", starttime=started)
+    telemetry = Telemetry.open(spark, fleet.poll(0).add("queue_state").deliver(), max_query_age=3600)
+    scans = PollBatch(telemetry, telemetry.polls).query_log("scans")
+    assert_rows(scans.select("starttime"), [(at(hours=-1),), (UNFINISHED,)])
+
+
+def test_reports_run_over_frames_that_the_caller_loaded(spark, fleet):
+    stored = fleet.poll(0).poll(0, cluster_name="other").add("recent_queries", user_name="ann").telemetry(spark)
+    chosen = Telemetry.from_frames(polls=stored.polls.where("cluster_name = 'c'"), recent_queries=stored.recent_queries)
+    assert_rows(reports.user_activity(chosen), [("c", NOON, "RunningQueries", "ann", 1.0)])
