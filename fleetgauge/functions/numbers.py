@@ -46,3 +46,13 @@ def quantile_columns(value: str, suffix: str = "") -> list[Column]:
     """Aggregates for the reported quantiles. They share one mergeable sketch, so no group is gathered whole."""
     estimates = F.percentile_approx(value, list(REPORTED_QUANTILES.values()), QUANTILE_ACCURACY)
     return [estimates[position].alias(name + suffix) for position, name in enumerate(REPORTED_QUANTILES)]
+
+
+def least_squares_slope(x: str, y: str) -> Column:
+    """The aggregate slope of one whole-number column on another; null if `x` has a single value.
+
+    The covariance is summed exactly. With `regr_slope`, rounding can give a flat series a tiny slope of either sign.
+    """
+    n, exact_x, exact_y = F.count("*"), F.col(x).cast("decimal(19,0)"), F.col(y).cast("decimal(18,0)")
+    scaled_covariance = n * F.sum(exact_x * exact_y) - F.sum(exact_x) * F.sum(exact_y)
+    return F.try_divide(scaled_covariance.cast("double"), F.var_pop(x) * n * n)

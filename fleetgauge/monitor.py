@@ -1,10 +1,14 @@
 """The whole collector: every report, delivered as gauges, points and the three histories."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, epoch_seconds
+from fleetgauge.operators.extensions import CustomMetric
 from fleetgauge.operators.history import STAMP
 from fleetgauge.operators.metrics import DEFAULT_PREFIX
 from fleetgauge.operators.polls import carry_forward
@@ -14,7 +18,7 @@ from fleetgauge.schemas import CLUSTER, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import map_concurrently
 from fleetgauge.sinks.history import QueryHistory, ScanHistory, TableHistory
 from fleetgauge.sinks.incremental import AppendedReport, IncrementalOutput
-from fleetgauge.sinks.metrics import MetricDelivery, Route, Sender
+from fleetgauge.sinks.metrics import GaugeSink, MetricDelivery, PointSink, Route, Sender, route_outputs
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
 
@@ -29,6 +33,18 @@ SNAPSHOT_GAUGES = {
 DISK_USAGE_REPORT = "carry_forward"
 DISK_USAGE_ROUTE = Route(tag="schema", points_name="disk_usage_points")
 
+METRIC_REPORTS = {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: reports.disk_usage_metrics}
+
+
+def deliver(
+    telemetry: Telemetry, store: Store, routes: Mapping[str, Route], prefix: str = DEFAULT_PREFIX
+) -> tuple[GaugeSink, PointSink]:
+    """Compute just the metric reports that `routes` names, over all polls, and deliver what the store lacks."""
+    gauges, points = GaugeSink(store, prefix), PointSink(store, prefix)
+    with store.transaction():
+        route_outputs({name: METRIC_REPORTS[name](telemetry) for name in routes}, routes, gauges, points)
+    return gauges, points
+
 
 def disk_usage_log(store: Store) -> AppendedReport:
     """The disk usage per schema of every capture so far."""
@@ -46,7 +62,8 @@ class Monitor:
     """All outputs of the collector under one folder.
 
     Each output has a store and a ledger of its own. So they advance side by side, and after a stop each one picks up
-    exactly the polls that it lacks.
+    exactly the polls that it lacks. `custom_metrics` are delivered beside the built-in ones, and `routes` changes where
+    a report goes.
     """
 
     def __init__(
@@ -57,16 +74,19 @@ class Monitor:
         time_zone: str = DEFAULT_TIME_ZONE,
         send_gauges: Sender | None = None,
         send_points: Sender | None = None,
+        custom_metrics: Sequence[CustomMetric] = (),
+        routes: Mapping[str, Route] | None = None,
     ):
         def store(name: str) -> Store:
             return Store(spark, f"{path}/{name}")
 
         self.disk_usage = disk_usage_log(store("disk_usage"))
         self.node_gaps = node_gap_log(store("node_gaps"))
+        custom = {metric.report: partial(reports.custom_metric, metric=metric) for metric in custom_metrics}
         self.metrics = MetricDelivery(
             store("metrics"),
-            {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: self._carried_disk_usage},
-            {DISK_USAGE_REPORT: DISK_USAGE_ROUTE},
+            {**METRIC_REPORTS, DISK_USAGE_REPORT: self._carried_disk_usage, **custom},
+            {DISK_USAGE_REPORT: DISK_USAGE_ROUTE, **(routes or {})},
             prefix,
             send_gauges,
             send_points,

@@ -97,7 +97,7 @@ def distribution_advice(
     A table is replicated if the copies add at most `max_copy_share` to its cluster's disk use. A larger one is
     distributed on the column behind most of its broadcast rows, unless its present key serves as many queries.
     """
-    evidence = broadcast_evidence(plan_nodes, broadcasts)
+    evidence = checkpoint(broadcast_evidence(plan_nodes, broadcasts))
     totals = evidence.groupBy(*TABLE_NAME_KEY).agg(
         F.sum("n_rows").alias("table_rows"), F.count_distinct("query_id").alias("table_queries")
     )
@@ -137,7 +137,7 @@ def sort_key_advice(health: DataFrame, plan_nodes: DataFrame, scans: DataFrame)
     A new sort key ends the range scans that the present one allows, so it must address more rows than those read.
     """
     rows, is_ranged = F.col("row_count"), F.col("is_ranged")
-    reads = (
+    reads = checkpoint(
         distinct_scans(scans.where(rows > 0), rows, is_ranged)
         .groupBy(*_READ_KEY)
         .agg(F.sum(F.when(~is_ranged, rows)).alias("n_rows"), F.sum(F.when(is_ranged, rows)).alias("ranged_rows"))

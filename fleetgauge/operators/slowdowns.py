@@ -87,7 +87,7 @@ def _table_shares(scans: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy(*QUERY_KEY, "tablename")
         .agg(F.sum(F.col("row_count").cast("double")).alias("n_rows"))
     )
-    known = salted_join(read, tables, TABLE_NAME_KEY, "left_semi")
+    known = checkpoint(salted_join(read, tables, TABLE_NAME_KEY, "left_semi"))
     totals = known.groupBy(*QUERY_KEY).agg(F.sum("n_rows").alias("total"))
     share = (F.col("n_rows") / F.col("total")).alias("share")
     return known.join(totals, QUERY_KEY).select(*QUERY_KEY, "tablename", share)

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import or_zero, percent_of_capacity
+from fleetgauge.functions.numbers import least_squares_slope, or_zero, percent_of_capacity
 from fleetgauge.functions.text import strip_padding
-from fleetgauge.functions.times import days_between
+from fleetgauge.functions.times import DAY, MICROS_PER_SECOND, days_between, micros_between
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.metrics import DEFAULT_KEY, to_metric_frame
 from fleetgauge.operators.polls import captures, drop_failed_polls, ok_polls, with_next_poll
@@ -134,17 +134,18 @@ def cluster_disk_use(blocks: DataFrame, polls: DataFrame) -> DataFrame:
 
 def disk_full_forecast(blocks: DataFrame, polls: DataFrame) -> DataFrame:
     """Fit a least-squares line to each cluster's disk use, and extend it to the configured capacity."""
-    # Time is counted from the cluster's latest poll, which keeps the fit precise however close the captures are.
+    # Time is counted from the cluster's latest poll, which keeps the numbers small.
     origins = polls.groupBy(CLUSTER).agg(F.max("snapshot_ts").alias("origin_ts"))
     fitted = (
         salted_join(cluster_disk_use(blocks, polls), origins, [CLUSTER])
+        .withColumn("micros", micros_between(F.col("origin_ts"), F.col("snapshot_ts")))
         .groupBy(CLUSTER)
         .agg(
             F.count("*").alias("n_captures"),
             F.max("snapshot_ts").alias("last_ts"),
             F.max_by("mbytes", "snapshot_ts").alias("used_mb"),
             F.max_by("total_disk_space_mb", "snapshot_ts").alias("capacity_mb"),
-            F.regr_slope("mbytes", days_between(F.col("origin_ts"), F.col("snapshot_ts"))).alias("mb_per_day"),
+            (least_squares_slope("micros", "mbytes") * (DAY * MICROS_PER_SECOND)).alias("mb_per_day"),
         )
     )
     growth, capacity = F.col("mb_per_day"), F.col("capacity_mb")

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge import reports
 from fleetgauge.functions import hardware, times
-from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, SNAPSHOT_GAUGES
+from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, SNAPSHOT_GAUGES, deliver
 from fleetgauge.operators import history, metrics, nodes, users
-from fleetgauge.plans.monitoring import deliver
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import POLL_KEY, POLLS
 from fleetgauge.sinks.history import AppendedScanHistory

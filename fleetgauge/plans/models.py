@@ -26,7 +26,8 @@ def runtime_model(spark: SparkSession, source: str, *, cutoff: datetime | str =
 
 def workload_classes(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
     """Sort the fleet's queries into `k` classes by the resources that they used, to lay out queues by."""
-    return classes.workload_classes(reports.query_history(Telemetry.open(spark, source)), k)
+    telemetry = Telemetry.open(spark, source).without("plan_nodes", "catalog_objects")
+    return classes.workload_classes(reports.query_history(telemetry), k)
 
 
 def node_anomaly_scores(spark: SparkSession, source: str) -> DataFrame:

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
-from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, SNAPSHOT_GAUGES, Monitor
+from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, METRIC_REPORTS, Monitor, deliver
 from fleetgauge.operators import alerts, nodes
 from fleetgauge.operators.alerts import DEFAULT_RULES, AlertRule
 from fleetgauge.operators.metrics import CLUSTER_TAG, DEFAULT_PREFIX
 from fleetgauge.schemas import POLL_KEY
 from fleetgauge.session import checkpoint, output_path
-from fleetgauge.sinks.metrics import GaugeSink, PointSink, Route, route_outputs
+from fleetgauge.sinks.metrics import GaugeSink, Route
 from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.store import Store, open_output
-
-METRIC_REPORTS = {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: reports.disk_usage_metrics}
+from fleetgauge.store import open_output
 
 QUEUE_AND_NODE_ROUTES = {
     "queue_metrics": Route(gauges=False, tag="service_class"),
@@ -41,16 +39,6 @@ def monitoring_run(
     return monitor.read()
 
 
-def deliver(
-    telemetry: Telemetry, store: Store, routes: Mapping[str, Route], prefix: str = DEFAULT_PREFIX
-) -> tuple[GaugeSink, PointSink]:
-    """Compute the metric reports that `routes` names, and deliver them to the store's two sinks."""
-    gauges, points = GaugeSink(store, prefix), PointSink(store, prefix)
-    with store.transaction():
-        route_outputs({name: METRIC_REPORTS[name](telemetry) for name in routes}, routes, gauges, points)
-    return gauges, points
-
-
 def _gauge_report(spark: SparkSession, source: str, name: str, output: str | None, prefix: str) -> DataFrame:
     gauges, _ = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), {name: Route()}, prefix)
     return gauges.read(name)

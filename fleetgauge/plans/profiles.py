@@ -36,7 +36,7 @@ def query_broadcast_totals(spark: SparkSession, source: str) -> DataFrame:
 def heaviest_queries(spark: SparkSession, source: str, *, k: int = 10) -> DataFrame:
     """Name each cluster's worst queries by run time, wait, memory, spills and broadcasts, to tune those first."""
     telemetry = Telemetry.open(spark, source)
-    return workload.heaviest_queries(reports.query_history(telemetry), telemetry.scans, k=k)
+    return workload.heaviest_queries(reports.query_history(telemetry.without("plan_nodes")), telemetry.scans, k=k)
 
 
 def query_cpu_exposure(spark: SparkSession, source: str) -> DataFrame:
@@ -77,7 +77,7 @@ def slow_periods(spark: SparkSession, source: str) -> DataFrame:
 def slowdown_causes(spark: SparkSession, source: str, *, k: int = 5) -> DataFrame:
     """Find each cluster's slow periods, and rank the queries, users, tables and nodes whose load rose most in them."""
     telemetry = Telemetry.open(spark, source)
-    profile = checkpoint(reports.query_profile(telemetry))
+    profile = checkpoint(reports.query_profile(telemetry.without("plan_nodes")))
     return slowdowns.slowdown_causes(
         profile, telemetry.scans, telemetry.catalog_objects, telemetry.node_samples, telemetry.polls, k
     )

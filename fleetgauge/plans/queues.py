@@ -35,4 +35,4 @@ def query_state_spells(spark: SparkSession, source: str) -> DataFrame:
 
 def user_daily_resources(spark: SparkSession, source: str) -> DataFrame:
     """Total each user's slot time, memory, spills and broadcasts per day, for charging them back."""
-    return users.user_daily_resources(reports.query_history(Telemetry.open(spark, source)))
+    return users.user_daily_resources(reports.query_history(Telemetry.open(spark, source).without("plan_nodes")))

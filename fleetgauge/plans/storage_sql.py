@@ -78,7 +78,7 @@ SLICE_DISK_BALANCE = f"""
 DISK_FULL_FORECAST = f"""
     WITH sizes AS (
         SELECT cluster_name, snapshot_ts, total_disk_space_mb, count(*) AS mbytes,
-               (epoch_us(snapshot_ts) - min(epoch_us(snapshot_ts)) OVER (PARTITION BY cluster_name)) / 86400e6 AS age
+               epoch_us(snapshot_ts)::HUGEINT AS t
         FROM blocks JOIN {OK_POLLS} USING (cluster_name, snapshot_ts)
         GROUP BY cluster_name, snapshot_ts, total_disk_space_mb
     ),
@@ -86,7 +86,8 @@ DISK_FULL_FORECAST = f"""
         SELECT cluster_name, count(*) AS n_captures, max(snapshot_ts) AS last_ts,
                last(mbytes ORDER BY snapshot_ts) AS used_mb,
                last(total_disk_space_mb ORDER BY snapshot_ts) AS capacity_mb,
-               CASE WHEN count(*) > 1 THEN regr_slope(mbytes, age) END AS mb_per_day
+               (count(*) * sum(t * mbytes) - sum(t) * sum(mbytes))
+                   / nullif(count(*) * sum(t * t) - sum(t) * sum(t), 0) * 86400e6 AS mb_per_day
         FROM sizes GROUP BY ALL
     )
     SELECT *, CASE WHEN mb_per_day > 0 AND capacity_mb > 0

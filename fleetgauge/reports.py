@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, HORIZONS, MINUTE, Horizon
-from fleetgauge.operators import history, nodes, polls, profiles, queues, scans, storage, tables, users
+from fleetgauge.operators import extensions, history, nodes, polls, profiles, queues, scans, storage, tables, users
 from fleetgauge.schemas import POLL_KEY, SCANS
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
@@ -29,6 +29,11 @@ def query_series(telemetry: Telemetry) -> DataFrame:
     return profiles.query_series(telemetry.queue_state, telemetry.query_steps, telemetry.polls)
 
 
+def custom_metric(telemetry: Telemetry, metric: extensions.CustomMetric) -> DataFrame:
+    """The metric frame of a caller's own metric."""
+    return extensions.custom_metric(metric, telemetry.table)
+
+
 def node_readings(telemetry: Telemetry) -> DataFrame:
     """Each poll's hardware means per node and metric, null where the samples came too late."""
     samples = telemetry.recent_log("node_samples", nodes.SETTLING_TIME + MINUTE)

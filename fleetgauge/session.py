@@ -8,6 +8,8 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -69,6 +71,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, so that it removes the joins and unions with it."""
+    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
+
+
 def map_concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Submit one Spark job per item at once, so that the short stages of one fill the gaps of another."""
     with ThreadPoolExecutor() as pool:

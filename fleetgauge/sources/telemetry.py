@@ -11,7 +11,7 @@ from fleetgauge.filesystem import FileSystem
 from fleetgauge.functions.times import PLACEHOLDER_CUTOFF, instant, seconds
 from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import POLL_KEY, POLLS, QUERY_KEY, RELATIONS, Relation
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, no_rows
 from fleetgauge.sources.files import FileFormat, read_telemetry
 from fleetgauge.store import Store
 
@@ -82,6 +82,16 @@ class Telemetry:
         """A log, for reports that look `lookback` seconds behind a poll. A batch of polls leaves older rows out."""
         return self.table(name)
 
+    def without(self, *names: str) -> "Telemetry":
+        """The same telemetry with some tables empty, for a job that doesn't use the report columns that they feed."""
+
+        def load(relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
+            if relation.name in names:
+                return no_rows(SparkSession.active(), relation.schema)
+            return self.load(relation, first, last)
+
+        return Telemetry(load, self.max_query_age)
+
     @staticmethod
     def open(spark: SparkSession, source: str, max_query_age: int | None = None) -> "Telemetry":
         """Open an archive, or a folder with one `<table>.parquet`, `.orc`, `.csv` or `.json` per table."""

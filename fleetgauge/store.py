@@ -23,7 +23,7 @@ from pyspark.sql.types import DateType, StructType
 from fleetgauge.filesystem import FileSystem
 from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import BOOLEAN, CLUSTER, TEXT, require_columns, schema_of
-from fleetgauge.session import output_path
+from fleetgauge.session import no_rows, output_path
 
 # This many writes of one generation are merged into one, so a table's folders grow with the logarithm of its writes.
 MERGE_FANIN = 16
@@ -68,10 +68,6 @@ def cluster_folder(cluster: Column) -> Column:
     return F.when(size.between(1, 80) & (size == F.length(cluster)), cluster).otherwise(F.sha1(cluster))
 
 
-def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)
-
-
 class Store:
     """A folder of tables that change together. It shows the version at which it was opened, plus its own writes."""
 
@@ -151,7 +147,7 @@ class Store:
     def read_text(self, name: str) -> DataFrame:
         """All published lines, in the column `value`."""
         folders = self.text_folders(name)
-        return self.spark.read.text(folders, lineSep="\n") if folders else _no_rows(self.spark, schema_of(value=TEXT))
+        return self.spark.read.text(folders, lineSep="\n") if folders else no_rows(self.spark, schema_of(value=TEXT))
 
     def unused_folders(self) -> list[str]:
         """Table folders that this version no longer needs, for a retention job to remove once old readers are done.
@@ -262,7 +258,7 @@ class Table:
             bookkeeping["day"] = DateType()
         stored = StructType([*self.schema, *schema_of(**bookkeeping)])
         if not folders:
-            return _no_rows(self.store.spark, stored)
+            return no_rows(self.store.spark, stored)
         reader = self.store.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 

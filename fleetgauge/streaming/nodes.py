@@ -22,11 +22,11 @@ from fleetgauge.store import Store, Table
 from fleetgauge.streaming.runner import (
     EVENT_TIME,
     LiveResult,
+    each_row_once,
     from_event_time,
     once_per_batch,
     run_batches,
     upsert_aggregates,
-    with_event_time,
 )
 
 _STRETCH_SCHEMA = schema_of(
@@ -41,9 +41,9 @@ def node_minute_windows(samples: DataFrame, max_lateness: str | None = None) ->
     moment when its mean is final; by their own times, the early ones would be dropped while the minute is still open.
     """
     minute = floor_time(F.col("sample_ts"), MINUTE)
-    accepted = with_event_time(samples.where(sample_verdict() == ACCEPTED), minute, max_lateness)
+    accepted = samples.where(sample_verdict() == ACCEPTED).select(*NODE_SAMPLES.identity)
     return (
-        NODE_SAMPLES.distinct(accepted, EVENT_TIME)
+        each_row_once(accepted, minute, max_lateness)
         .groupBy(*SERIES_KEY, EVENT_TIME)
         .agg(F.count("*").alias("n_samples"), F.avg("value").alias("value"))
         .select(*SERIES_KEY, from_event_time(EVENT_TIME).alias("minute_start"), "n_samples", "value")

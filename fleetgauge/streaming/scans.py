@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.scans import distinct_scans, is_real_time, named_scans, scan_measures
-from fleetgauge.schemas import TABLE_NAME_KEY
-from fleetgauge.streaming.runner import EVENT_TIME, LiveResult, from_event_time, upsert_aggregates, with_event_time
+from fleetgauge.operators.scans import describe_scans, is_real_time, named_scans, scan_measures
+from fleetgauge.schemas import SCANS, TABLE_NAME_KEY
+from fleetgauge.streaming.runner import EVENT_TIME, LiveResult, each_row_once, from_event_time, upsert_aggregates
 
 
 def table_scan_windows(
     scans: DataFrame, length: str = "3 hours", slide: str = "1 hour", max_lateness: str | None = None
 ) -> DataFrame:
     """The number, mean rows and mean seconds of each table's finished scans per sliding window of start times."""
-    finished = with_event_time(named_scans(scans).where(is_real_time("endtime")), F.col("starttime"), max_lateness)
+    finished = describe_scans(named_scans(scans).where(is_real_time("endtime")))
+    needed = finished.select(*SCANS.key, "tablename", "starttime", "row_count", "seconds")
     return (
-        distinct_scans(finished, EVENT_TIME, "row_count", "seconds")
+        each_row_once(needed, F.col("starttime"), max_lateness)
         .groupBy(*TABLE_NAME_KEY, F.window(EVENT_TIME, length, slide))
         .agg(*scan_measures(F.lit(True)))
         .withColumn("window", from_event_time("window.end"))

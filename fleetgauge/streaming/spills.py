@@ -22,7 +22,7 @@ from fleetgauge.schemas import (
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store, Table
-from fleetgauge.streaming.runner import EVENT_TIME, LiveResult, once_per_batch, run_batches, with_event_time
+from fleetgauge.streaming.runner import LiveResult, each_row_once, once_per_batch, run_batches
 
 # A spill is blamed on the query's broadcasts of this many seconds before it.
 BROADCAST_WINDOW = 10 * MINUTE
@@ -37,8 +37,8 @@ _FLAGGED_SCHEMA = schema_of(
 
 
 def _distinct_steps(steps: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    timed = with_event_time(steps, F.col("snapshot_ts"), max_lateness)
-    return QUERY_STEPS.distinct(timed, EVENT_TIME, is_set("is_diskbased").alias("spilled"))
+    needed = steps.select(*QUERY_STEPS.key, is_set("is_diskbased").alias("spilled"))
+    return each_row_once(needed, F.col("snapshot_ts"), max_lateness)
 
 
 def _hits_per_poll(distinct_steps: DataFrame) -> DataFrame:
@@ -87,8 +87,7 @@ def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame, max_late
     spills = steps.where(is_set("is_diskbased")).select(*QUERY_STEPS.key, F.lit(True).alias("is_spill"))
     sent = broadcasts.select(*BROADCASTS.key, "logged_at", "row_count", F.lit(False).alias("is_spill"))
     both = stack([spills.withColumnRenamed("snapshot_ts", "event_ts"), sent.withColumnRenamed("logged_at", "event_ts")])
-    distinct = with_event_time(both, F.col("event_ts"), max_lateness).distinct()
-    return distinct.select(*QUERY_KEY, "event_ts", "is_spill", "row_count")
+    return each_row_once(both, F.col("event_ts"), max_lateness).select(*QUERY_KEY, "event_ts", "is_spill", "row_count")
 
 
 def spills_after_broadcast(events: DataFrame, window: int = BROADCAST_WINDOW) -> DataFrame:

@@ -116,6 +116,18 @@ def test_the_count_of_polls_runs_on_over_failures_and_days(spark, fleet):
     assert_rows(due.select("snapshot_ts", "poll_index"), [(at(0), 0), (at(5000), 3), (at(9000), 6)])
 
 
+def test_only_a_growing_disk_has_a_forecast(spark, fleet):
+    series = {"growing": [10, 20, 30], "flat": [49] * 7, "level": [3, 11, 3], "shrinking": [5, 1], "new": [9]}
+    for cluster, sizes in series.items():
+        for day, size in enumerate(sizes):
+            fleet.poll(day * 1440, cluster_name=cluster)
+            for _ in range(size):
+                fleet.add("blocks", cluster_name=cluster, snapshot_ts=at(days=day), tbl=1)
+    forecast = storage.disk_full_forecast(spark, fleet.deliver()).select("cluster_name", "mb_per_day", "days_to_full")
+    without = [("flat", 0.0), ("level", 0.0), ("shrinking", -4.0), ("new", None)]
+    assert_rows(forecast, [("growing", 10.0, 17.0), *((*row, None) for row in without)])
+
+
 def test_reports_are_written_in_order(spark, configure, awkward, output):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     orders = {
