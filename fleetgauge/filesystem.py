@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def size_of(self, folder: str) -> int:
+        """The bytes of all files under a folder."""
+        return self._client.getContentSummary(self._path(folder)).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
         entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []

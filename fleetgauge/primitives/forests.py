@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.primitives.joins import salted_join
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, save_pass
 
 # Nodes whose ids differ only in this many low bits are climbed together in one row, so a row holds at most 256.
 BLOCK_BITS = 8
@@ -79,7 +79,7 @@ def _climb_across_blocks(climbed: DataFrame, keys: Sequence[str]) -> DataFrame:
             .join(targets, [*keys, "exit"], "left")
             .select(*keys, "node", "weight", longer.alias("path"), F.col("next").alias("exit"))
         )
-        climbed = checkpoint(climbed.where(~unfinished).unionByName(advanced))
+        climbed = save_pass(climbed.where(~unfinished).unionByName(advanced))
         before, remaining = remaining, climbed.where(unfinished).count()
         # The highest unfinished node under a root always finishes, so without progress only cycles are left.
         if remaining == before:
@@ -116,10 +116,10 @@ def spread_to_ancestors(labels: DataFrame, links: DataFrame, keys: Sequence[str]
     size = None
     while not links.isEmpty():
         lifted = labels.join(links, node_key).withColumn("node", F.col("parent")).drop("parent")
-        labels = checkpoint(labels.unionByName(lifted).distinct())
+        labels = save_pass(labels.unionByName(lifted).distinct())
         before, size = size, labels.count()
         if size == before:
             break
         onward = links.select(*keys, F.col("node").alias("parent"), F.col("parent").alias("further"))
-        links = checkpoint(links.join(onward, [*keys, "parent"]).select(*node_key, F.col("further").alias("parent")))
+        links = save_pass(links.join(onward, [*keys, "parent"]).select(*node_key, F.col("further").alias("parent")))
     return labels

@@ -20,7 +20,7 @@ MAX_BROADCAST_KEYS = 500_000
 def _will_be_broadcast(lookup: DataFrame) -> bool:
     """Whether the lookup's size, as the planner knows it from its files, is within the session's broadcast limit."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
 def salted_join(

@@ -71,6 +71,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for the result of one pass of a loop that joins a table to itself.
+
+    A checkpoint keeps the planner's size estimate, which such a loop squares at each pass until merely multiplying
+    the estimates stalls the job. A written table has a true size.
+    """
+    path = output_path(rows.sparkSession, None, "pass")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimiser knows to be empty, so that it removes the joins and unions with it."""
     return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema)).limit(0)

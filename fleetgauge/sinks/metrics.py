@@ -60,7 +60,7 @@ class TextSink:
             records = records.join(delivered, _DELIVERY_KEY, "left_anti")
         send = self._send
         with self.store.transaction():
-            lines = self._lines(self.records.append(records))
+            lines = self._lines(self.records.append_and_read(records))
             if send:
                 lines.foreachPartition(lambda rows: send(row.value for row in rows))
             else:

@@ -12,9 +12,10 @@ import copy
 import json
 import operator
 import uuid
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,9 @@ from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import BOOLEAN, CLUSTER, TEXT, require_columns, schema_of
 from fleetgauge.session import no_rows, output_path
 
-# This many writes of one generation are merged into one, so a table's folders grow with the logarithm of its writes.
+# A table's newest folders are merged once there are at least this many small ones in a row.
 MERGE_FANIN = 16
+LARGE_FOLDER_BYTES = 100 * 2**30
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,7 +37,7 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass
 class TableEntry:
-    """What the manifest knows about one table. `folders` maps each folder, oldest first, to its generation."""
+    """What the manifest knows about one table. `folders` maps each folder, oldest first, to its size in bytes."""
 
     schema: dict
     key: list[str]
@@ -68,16 +70,30 @@ def cluster_folder(cluster: Column) -> Column:
     return F.when(size.between(1, 80) & (size == F.length(cluster)), cluster).otherwise(F.sha1(cluster))
 
 
+def folders_to_merge(sizes: Mapping[str, int]) -> list[str]:
+    """The newest folders that are worth merging, if any.
+
+    None may be large already or hold more than half of their bytes, so a row is rewritten only while its folder is
+    small, and only when that at least doubles.
+    """
+    small = list(takewhile(lambda folder: sizes[folder] < LARGE_FOLDER_BYTES, reversed(sizes)))
+    if len(small) < MERGE_FANIN:
+        return []
+    while small and 2 * max(sizes[folder] for folder in small) > sum(sizes[folder] for folder in small):
+        small.pop()
+    return small
+
+
 class Store:
     """A folder of tables that change together. It shows the version at which it was opened, plus its own writes."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._files = FileSystem(spark, self.path)
+        self.files = FileSystem(spark, self.path)
         self._in_transaction = False
-        latest = self._files.last_match(f"{self.path}/_manifests", "*.json")
-        self.manifest = Manifest.parse(self._files.read_text(latest)) if latest else Manifest()
+        latest = self.files.last_match(f"{self.path}/_manifests", "*.json")
+        self.manifest = Manifest.parse(self.files.read_text(latest)) if latest else Manifest()
 
     def create_table(
         self,
@@ -118,7 +134,7 @@ class Store:
         self._in_transaction = True
         try:
             yield
-            if not self._files.publish(self._manifest_path(self.manifest.version), json.dumps(asdict(self.manifest))):
+            if not self.files.publish(self._manifest_path(self.manifest.version), json.dumps(asdict(self.manifest))):
                 raise ConcurrentWriteError(f"{self.path} changed since it was opened; run the job again")
         except BaseException:
             self.manifest = published
@@ -141,7 +157,7 @@ class Store:
     def text_folders(self, name: str, after_version: int = 0) -> list[str]:
         """The folders of text files published since a version, which lets a consumer follow the store."""
         versions = range(after_version + 1, self.manifest.version + 1)
-        manifests = (Manifest.parse(self._files.read_text(self._manifest_path(version))) for version in versions)
+        manifests = (Manifest.parse(self.files.read_text(self._manifest_path(version))) for version in versions)
         return [f"{self.path}/{name}/{folder}" for each in manifests for folder in each.text_folders.get(name, [])]
 
     def read_text(self, name: str) -> DataFrame:
@@ -158,7 +174,7 @@ class Store:
         return [
             f"{self.path}/{name}/{folder}"
             for name, entry in self.manifest.tables.items()
-            for folder in self._files.names_in(f"{self.path}/{name}")
+            for folder in self.files.names_in(f"{self.path}/{name}")
             if folder.startswith("write=") and folder < first_unpublished and folder not in entry.folders
         ]
 
@@ -209,13 +225,13 @@ class Table:
         """The keys of which some stored row, current or not, meets a condition. The condition reaches the files."""
         return self._scan(self._entry.folders).where(condition).select(*self.key)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, and return them as stored."""
-        with self.store.transaction():
-            folder = self._write(rows)
-            self._entry.folders[folder] = 0
-            self._merge_small_writes()
-        return self._scan([folder]).select(*self.schema.names)
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self._append(rows)
+
+    def append_and_read(self, rows: DataFrame) -> DataFrame:
+        """Add rows, and return them as stored, so that the caller can use them without computing them again."""
+        return self._scan(self._append(rows)).select(*self.schema.names)
 
     def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Insert new keys and update stored ones. Keys of `replacing` that `rows` lacks leave the table."""
@@ -229,10 +245,18 @@ class Table:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
         with self.store.transaction():
-            self._entry.folders = {self._write(rows): 0}
+            self._entry.folders = self._write(rows)
         return self.read()
 
-    def _write(self, rows: DataFrame) -> str:
+    def _append(self, rows: DataFrame) -> dict[str, int]:
+        with self.store.transaction():
+            written = self._write(rows)
+            self._entry.folders.update(written)
+            self._merge_small_writes()
+        return written
+
+    def _write(self, rows: DataFrame) -> dict[str, int]:
+        """Write a new folder, and return its name and size; nothing if it stayed empty."""
         require_columns(rows.schema, self.schema, f"Rows for {self.path}")
         removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False).alias("_removed")
         rows = rows.select(*self.schema.names, *([removed] if self.key else []))
@@ -246,7 +270,8 @@ class Table:
             rows = rows.withColumns(layout).hint("rebalance", *layout)
         folder = self.store.new_folder()
         rows.write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
-        return folder
+        size = self.store.files.size_of(f"{self.path}/{folder}")
+        return {folder: size} if size else {}
 
     def _scan(self, folders: Collection[str]) -> DataFrame:
         bookkeeping = {"write": TEXT}
@@ -274,16 +299,11 @@ class Table:
 
     def _merge_small_writes(self) -> None:
         folders = self._entry.folders
-        while len(folders) >= MERGE_FANIN:
-            recent = list(folders)[-MERGE_FANIN:]
-            generation = folders[recent[0]]
-            if generation != folders[recent[-1]]:
-                return
-            rows = self._scan(recent)
-            merged = self._write(self._newest(rows) if self.key else rows)
-            for folder in recent:
+        if small := folders_to_merge(folders):
+            rows = self._scan(small)
+            folders.update(self._write(self._newest(rows) if self.key else rows))
+            for folder in small:
                 del folders[folder]
-            folders[merged] = generation + 1
 
 
 def open_output(spark: SparkSession, path: str | None, label: str) -> Store:

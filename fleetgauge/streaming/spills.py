@@ -131,7 +131,7 @@ def stream_spills_after_broadcast(
     stored = flagged.store.create_table("events", events.schema, time="event_ts")
 
     def match(batch: DataFrame) -> None:
-        new = stored.append(batch)
+        new = stored.append_and_read(batch)
         spans = new.groupBy(*QUERY_KEY).agg(F.min("event_ts").alias("first_ts"))
         recent = stored.read(first=new.agg(F.min("event_ts") - seconds(window)).scalar())
         nearby = salted_join(recent, spans, QUERY_KEY).where(F.col("event_ts") >= F.col("first_ts") - seconds(window))

@@ -49,6 +49,26 @@ def test_jobs_need_no_broadcast_and_never_pair_all_rows(spark, configure, awkwar
     assert_rows(result, zip(*expected.to_pydict().values(), strict=True))
 
 
+def test_a_chain_of_thousands_of_tables_is_one_group(spark, fleet):
+    names = [f"t{number:05d}" for number in range(5000)]
+    for number, name in enumerate(names):
+        fleet.add("catalog_objects", kind="table", oid=number, object_name=name)
+        for query in range(3 * number, 3 * number + 6):
+            fleet.add("scans", query_id=query, perm_table_name=name)
+    groups = JOBS["table_affinity_groups"](spark, fleet.deliver())
+    expected = [("t00000", 5000, 1, 2), ("t00000", 5000, 2, 4998)]
+    assert_rows(groups.groupBy("group_name", "group_size", "n_links").count(), expected)
+
+
+def test_a_table_under_thousands_of_nested_joins_is_traced_to_all_of_them(spark, fleet):
+    depth = 10_000
+    for line in range(1, depth + 1):
+        fleet.add("plan_nodes", nodeid=line, parentid=line - 1, plannode="Hash Join DS_BCAST_INNER")
+    fleet.add("plan_nodes", nodeid=depth + 1, parentid=depth, plannode="Seq Scan on t (cost=1)")
+    sources = JOBS["broadcast_source_tables"](spark, fleet.deliver())
+    assert_rows(sources.select("tablename", "n_joins", "n_queries"), [("t", depth, 1)])
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     session.checkpoint(spark.range(3))
     assert session.shared_folder(spark).removeprefix("file:") in spark.sparkContext.getCheckpointDir()

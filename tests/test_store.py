@@ -1,5 +1,6 @@
 """Tables change all at once or not at all, and nothing is overwritten."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -26,7 +27,7 @@ def test_an_absent_table_is_created_empty(spark, output, rows):
 
 
 def test_upserts_and_removals_survive_the_merging_of_small_writes(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FANIN", 2)
+    monkeypatch.setattr(store_module, "MERGE_FANIN", 3)
     table = Store(spark, output).create_table("t", rows().schema, ["key"])
     table.upsert(rows((1, "a"), (2, "b"), (3, "c")))
     table.upsert(rows((1, None)))
@@ -36,7 +37,19 @@ def test_upserts_and_removals_survive_the_merging_of_small_writes(spark, output,
     reopened = Store(spark, output)
     assert_rows(reopened.table("t").read(), [(1, None), (3, "back"), (4, "d")])
     assert_rows(reopened.table("t").lookup(rows((2, ""), (3, "")).select("key")), [(3, "back")])
-    assert list(reopened.manifest.tables["t"].folders.values()) == [2, 0]
+    assert len(reopened.manifest.tables["t"].folders) <= 3 <= len(reopened.unused_folders())
+
+
+def test_folders_stay_few_and_a_large_first_load_is_never_rewritten():
+    sizes, rewritten = {"first load": 10**12}, 0
+    writes = [1000 if number % 16 == 0 else 10 for number in range(20_000)]
+    for number, size in enumerate(writes):
+        sizes[f"write {number}"] = size
+        if small := store_module.folders_to_merge(sizes):
+            sizes[f"merge {number}"] = sum(sizes.pop(folder) for folder in small)
+            rewritten += sizes[f"merge {number}"]
+        assert len(sizes) <= 2 * store_module.MERGE_FANIN
+    assert "first load" in sizes and rewritten <= math.log2(len(writes)) * sum(writes)
 
 
 def test_a_failed_transaction_leaves_the_earlier_version(spark, output, rows):
@@ -88,7 +101,7 @@ def test_any_cluster_name_survives_and_selects_its_own_folder(spark, output):
     names = ["", "007", "a/b=c%20", "größe", "x" * 400]
     data = frame(spark, "cluster_name string, ts timestamp_ntz", [(n, at(days=day)) for n in names for day in (0, 1)])
     table = Store(spark, output).create_table("t", data.schema, time="ts", by_cluster=True, by_day=True)
-    assert_rows(table.append(data), data)
+    assert_rows(table.append_and_read(data), data)
     for name in names:
         selected = table.read(name, first=instant(at(hours=20)))
         assert_rows(selected, [(name, at(days=1))])
