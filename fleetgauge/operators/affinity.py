@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.scans import describe_scans
-from fleetgauge.primitives.graphs import both_directions, connected_components, count_shared_baskets
+from fleetgauge.primitives.graphs import both_directions, connected_components, count_shared_baskets, often_shared
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.schemas import CLUSTER, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
@@ -36,11 +36,7 @@ def tables_scanned_together(reads: DataFrame) -> DataFrame:
 def table_affinity_groups(reads: DataFrame, min_shared: int = 3) -> DataFrame:
     """Group tables by chains of links, where two tables are linked if `min_shared` queries read both."""
     tables = _queries_per_table(reads)
-    # A table with fewer queries than a link needs can have no link, so leaving it out changes nothing.
-    linkable = salted_join(reads, tables.where(F.col("n_queries") >= min_shared), TABLE_NAME_KEY, "left_semi")
-    pairs = count_shared_baskets(linkable, [CLUSTER], "query_id", "tablename")
-    links = checkpoint(pairs.where(F.col("n_both") >= min_shared))
-
+    links = checkpoint(often_shared(reads, [CLUSTER], "query_id", "tablename", min_shared))
     degrees = both_directions(links, [CLUSTER]).groupBy(CLUSTER, "node").count().toDF(*TABLE_NAME_KEY, "n_links")
     components = connected_components(links, [CLUSTER]).toDF(*TABLE_NAME_KEY, "group_name")
     grouped = tables.join(components, TABLE_NAME_KEY, "left").select(

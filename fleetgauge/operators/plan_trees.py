@@ -20,19 +20,13 @@ def _lines(plan_nodes: DataFrame) -> DataFrame:
 def plan_tree_depth(plan_nodes: DataFrame) -> DataFrame:
     """Give each line under a root that root, its depth, the broadcasting joins above it, and whether it is a leaf."""
     weight = is_broadcast_join(F.col("plannode")).cast("int").alias("weight")
-    lines = _lines(plan_nodes).select(*LINE_KEY, "parent", weight)
-    parents = lines.select(*QUERY_KEY, F.col("parent").alias("node"), F.lit(False).alias("is_leaf")).distinct()
-    return (
-        climb_to_roots(lines, QUERY_KEY)
-        .join(parents, LINE_KEY, "left")
-        .select(
-            *QUERY_KEY,
-            F.col("node").alias("nodeid"),
-            F.col("root").alias("root_nodeid"),
-            F.col("depth").cast("int"),
-            F.col("weight_above").cast("int").alias("bcast_above"),
-            F.coalesce("is_leaf", F.lit(True)).alias("is_leaf"),
-        )
+    return climb_to_roots(_lines(plan_nodes).select(*LINE_KEY, "parent", weight), QUERY_KEY).select(
+        *QUERY_KEY,
+        F.col("node").alias("nodeid"),
+        F.col("root").alias("root_nodeid"),
+        F.col("depth").cast("int"),
+        F.col("weight_above").cast("int").alias("bcast_above"),
+        "is_leaf",
     )
 
 

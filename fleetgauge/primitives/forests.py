@@ -48,6 +48,7 @@ def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int)
         return F.struct(
             ids[position].alias("node"),
             members[position]["weight"].alias("weight"),
+            (~F.array_contains(F.col("parents"), ids[position])).alias("is_leaf"),
             path.withField("top", top["node"]).alias("path"),
             F.when(in_cycle, ids[position]).when(leaves_block, top["parent"]).alias("exit"),
         )
@@ -56,7 +57,7 @@ def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int)
     return (
         nodes.groupBy(*keys, F.shiftright("node", block_bits))
         .agg(F.collect_set(F.struct("node", "parent", "weight")).alias("members"))
-        .withColumn("ids", members["node"])
+        .withColumns({"ids": members["node"], "parents": F.array_compact(members["parent"])})
         .withColumn("paths", F.aggregate(doublings, F.transform(members, first_step), double))
         .select(*keys, F.inline(F.transform(paths, describe)))
     )
@@ -65,6 +66,12 @@ def _climb_within_blocks(nodes: DataFrame, keys: Sequence[str], block_bits: int)
 def _climb_across_blocks(climbed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Follow `exit` links by joins until every node is at its root (`exit` is null) or known to be under a cycle."""
     unfinished = F.col("exit").isNotNull()
+    entered_from_outside = climbed.where(unfinished).select(*keys, F.col("exit").alias("node")).distinct()
+    climbed = checkpoint(
+        climbed.join(entered_from_outside.withColumn("is_entered", F.lit(True)), [*keys, "node"], "left")
+        .withColumn("is_leaf", F.col("is_leaf") & F.col("is_entered").isNull())
+        .drop("is_entered")
+    )
     remaining = climbed.where(unfinished).count()
     while remaining:
         entered = F.struct(
@@ -77,7 +84,7 @@ def _climb_across_blocks(climbed: DataFrame, keys: Sequence[str]) -> DataFrame:
         advanced = (
             climbed.where(unfinished)
             .join(targets, [*keys, "exit"], "left")
-            .select(*keys, "node", "weight", longer.alias("path"), F.col("next").alias("exit"))
+            .select(*keys, "node", "weight", "is_leaf", longer.alias("path"), F.col("next").alias("exit"))
         )
         climbed = save_pass(climbed.where(~unfinished).unionByName(advanced))
         before, remaining = remaining, climbed.where(unfinished).count()
@@ -88,7 +95,7 @@ def _climb_across_blocks(climbed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def climb_to_roots(nodes: DataFrame, keys: Sequence[str], block_bits: int = BLOCK_BITS) -> DataFrame:
-    """Find each node's `root`, its `depth` and the summed weight of its ancestors (`weight_above`).
+    """Find each node's `root` and `depth`, the summed weight of its ancestors (`weight_above`) and `is_leaf`.
 
     `nodes` has `keys`, which name a forest, and the integers `node`, `parent` and `weight`; rows may repeat. A node
     whose parent is null or absent is a root. Nodes on or under a cycle give no row.
@@ -99,11 +106,10 @@ def climb_to_roots(nodes: DataFrame, keys: Sequence[str], block_bits: int = BLOC
     climbed = checkpoint(_climb_within_blocks(nodes, keys, block_bits))
     spanning = climbed.where(F.col("exit").isNotNull()).select(*keys).distinct()
     if not spanning.isEmpty():
-        finished = _climb_across_blocks(checkpoint(salted_join(climbed, spanning, keys, "left_semi")), keys)
+        finished = _climb_across_blocks(salted_join(climbed, spanning, keys, "left_semi"), keys)
         climbed = salted_join(climbed, spanning, keys, "left_anti").unionByName(finished)
-    return climbed.select(
-        *keys, "node", F.col("path.top").alias("root"), "path.depth", F.col("path.weight").alias("weight_above")
-    )
+    placed = climbed.select(*keys, "node", "path.*", "is_leaf")
+    return placed.withColumnsRenamed({"top": "root", "weight": "weight_above"})
 
 
 def spread_to_ancestors(labels: DataFrame, links: DataFrame, keys: Sequence[str]) -> DataFrame:

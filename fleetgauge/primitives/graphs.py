@@ -5,13 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.ordering import top_ranked
 from fleetgauge.session import checkpoint
 
 # Baskets with more items than this are hashed into tiles of about this size.
 TILE_SIZE = 128
 
 
+def _wide_baskets(members: DataFrame, baskets: Sequence[str], tile_size: int) -> DataFrame:
+    """The baskets that need more than one tile, with their `n_tiles`."""
+    return members.groupBy(*baskets).agg(F.ceil(F.count("*") / tile_size).alias("n_tiles")).where(F.col("n_tiles") > 1)
+
+
 def count_shared_baskets(
     members: DataFrame, keys: Sequence[str], basket: str, item: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
@@ -22,13 +28,8 @@ def count_shared_baskets(
     combination of two tiles is a row of its own, so neither a row nor a task grows with the basket's width.
     """
     baskets = [*keys, basket]
-    wide = (
-        members.groupBy(*baskets)
-        .agg(F.ceil(F.count("*") / tile_size).alias("n_tiles"))
-        .where(F.col("n_tiles") > 1)
-    )
     tiles = (
-        salted_join(members, wide, baskets, "left")
+        salted_join(members, _wide_baskets(members, baskets, tile_size), baskets, "left")
         .fillna({"n_tiles": 1})
         .groupBy(*baskets, "n_tiles", F.pmod(F.xxhash64(item), F.col("n_tiles")).alias("tile"))
         .agg(F.sort_array(F.collect_list(item)).alias("items"))
@@ -36,14 +37,14 @@ def count_shared_baskets(
     tile, partner = F.col("tile"), F.col("partner")
     combinations = (
         tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)))
-        .groupBy(*baskets, F.least(tile, partner), F.greatest(tile, partner))
-        .agg(F.min("items").alias("ours"), F.max("items").alias("theirs"))
-        .groupBy(*keys, "ours", "theirs")
+        .groupBy(*baskets, F.least(tile, partner), F.greatest(tile, partner), (tile == partner).alias("same_tile"))
+        .agg(F.min("items").alias("ours"), F.max("items").alias("theirs"), F.count("*").alias("n_filled"))
+        .where(F.col("same_tile") | (F.col("n_filled") == 2))
+        .groupBy(*keys, "same_tile", "ours", "theirs")
         .agg(F.count("*").alias("weight"))
     )
     return (
-        combinations.withColumn("same_tile", F.col("ours") == F.col("theirs"))
-        .withColumn("one", F.explode("ours"))
+        combinations.withColumn("one", F.explode("ours"))
         .withColumn("other", F.explode("theirs"))
         .where(~F.col("same_tile") | (F.col("one") < F.col("other")))
         .groupBy(*keys, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))
@@ -51,6 +52,33 @@ def count_shared_baskets(
     )
 
 
+def often_shared(
+    members: DataFrame, keys: Sequence[str], basket: str, item: str, min_shared: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """Exactly the rows of `count_shared_baskets` with `n_both` of at least `min_shared`, found by prefix filtering.
+
+    Two such items must share a basket that is not among the `min_shared` - 1 widest of either. So those widest
+    baskets are never expanded; they are only looked up for the items that the other baskets bring together.
+    """
+    baskets, membership, pair = [*keys, basket], [*keys, basket, item], [*keys, "low", "high"]
+    in_wide = salted_join(members, _wide_baskets(members, baskets, tile_size), baskets)
+    widest = top_ranked(in_wide, [*keys, item], [F.desc("n_tiles"), F.asc(basket)], min_shared - 1)
+    held_out = checkpoint(widest.select(*membership))
+    if held_out.isEmpty():
+        return count_shared_baskets(members, keys, basket, item, tile_size).where(F.col("n_both") >= min_shared)
+
+    others = members.join(held_out, membership, "left_anti")
+    candidates = checkpoint(count_shared_baskets(others, keys, basket, item, tile_size))
+    looked_up = stack(
+        salted_join(candidates, held_out.withColumnRenamed(item, end), [*keys, end])
+        .join(members.withColumnRenamed(item, other_end), [*baskets, other_end], "left_semi")
+        .select(*pair, basket, F.lit(1).alias("n_both"))
+        for end, other_end in (("low", "high"), ("high", "low"))
+    )
+    totals = stack([candidates, looked_up.distinct()]).groupBy(*pair).agg(F.sum("n_both").alias("n_both"))
+    return totals.where(F.col("n_both") >= min_shared)
+
+
 def both_directions(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn each edge (`low`, `high`) into two rows (`node`, `neighbour`)."""
     ends = [("low", "high"), ("high", "low")]

@@ -149,7 +149,8 @@ def test_climbing_deep_wide_and_cyclic_forests(spark, block_bits):
             rows += [(name, node, parent, node % 3)] * 2
             chain, rooted = ancestors(parents, node)
             if rooted:
-                expected.append((name, node, [node, *chain][-1], len(chain), sum(above % 3 for above in chain)))
+                weight, is_leaf = sum(above % 3 for above in chain), node not in parents.values()
+                expected.append((name, node, [node, *chain][-1], len(chain), weight, is_leaf))
     nodes = frame(spark, "forest string, node bigint, parent bigint, weight int", rows)
     assert_rows(forests.climb_to_roots(nodes, ["forest"], block_bits), expected)
 
@@ -173,6 +174,23 @@ def test_shared_baskets_with_wide_and_recurring_ones(spark, tile_size):
     assert_rows(counted, [(1, *pair, n) for pair, n in expected.items()])
 
 
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_holding_out_the_widest_baskets_loses_no_frequent_pair(spark, min_shared):
+    random = Random(6)
+    baskets = [random.sample(range(30), size) for size in (30, 25, 20, 20, 12, 9, 9, *[2, 3, 4] * 8)]
+    rows = [(1, basket, item) for basket, items in enumerate(baskets) for item in items]
+    members = frame(spark, "key int, basket int, item int", rows)
+    expected = Counter(pair for items in baskets for pair in combinations(sorted(items), 2))
+    found = graphs.often_shared(members, ["key"], "basket", "item", min_shared, tile_size=4)
+    assert_rows(found, [(1, *pair, n) for pair, n in expected.items() if n >= min_shared])
+
+
+def test_a_basket_of_everything_is_never_expanded(spark):
+    everything = spark.range(200_000).select(F.lit(1).alias("key"), F.lit(0).alias("basket"), F.col("id").alias("item"))
+    narrow = frame(spark, "key int, basket int, item bigint", [(1, basket, n) for basket in (1, 2) for n in (7, 8)])
+    assert_rows(graphs.often_shared(everything.union(narrow), ["key"], "basket", "item", 3), [(1, 7, 8, 3)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(5).sample(range(100), 100)
     shapes = {
