@@ -48,7 +48,7 @@ def instant(moment: datetime | str) -> Column:
     parsed = datetime.fromisoformat(moment) if isinstance(moment, str) else moment
     if parsed.tzinfo is not None:
         parsed = parsed.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(parsed.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{parsed.isoformat()}'")
 
 
 def seconds(count: int | Column) -> Column:

@@ -16,9 +16,11 @@ from fleetgauge.operators.storage import disk_usage_metrics
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import map_concurrently
+from fleetgauge.sinks.database import DatabaseTable
 from fleetgauge.sinks.history import QueryHistory, ScanHistory, TableHistory
 from fleetgauge.sinks.incremental import AppendedReport, IncrementalOutput
 from fleetgauge.sinks.metrics import GaugeSink, MetricDelivery, PointSink, Route, Sender, route_outputs
+from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
 
@@ -112,6 +114,12 @@ class Monitor:
         independent = [[output] for output in (*self.histories.values(), self.node_gaps)]
         map_concurrently(self.metrics.store.spark, update_in_turn, [[self.disk_usage, self.metrics], *independent])
 
+    def publish(self, database: Database) -> None:
+        """Bring the three histories' tables in a relational database up to date, creating them if absent."""
+        for name, history in self.histories.items():
+            rows = history.read()
+            DatabaseTable(rows.sparkSession, database, name, rows.schema, history.table.key).upsert(rows)
+
     def read(self) -> DataFrame:
         """What the sinks hold: per cluster, sink and report, the records and the Unix seconds of the first and last."""
 

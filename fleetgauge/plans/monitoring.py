@@ -15,6 +15,7 @@ from fleetgauge.operators.metrics import CLUSTER_TAG, DEFAULT_PREFIX
 from fleetgauge.schemas import POLL_KEY
 from fleetgauge.session import checkpoint, output_path
 from fleetgauge.sinks.metrics import GaugeSink, Route
+from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import open_output
 
@@ -32,10 +33,16 @@ def monitoring_run(
     prefix: str = DEFAULT_PREFIX,
     time_zone: str = DEFAULT_TIME_ZONE,
     max_query_age: int | None = None,
+    database: Database | None = None,
 ) -> DataFrame:
-    """Run the whole collector over the polls that `output` lacks, and count what its sinks then hold."""
+    """Run the whole collector over the polls that `output` lacks, and count what its sinks then hold.
+
+    With a `database`, the three histories are published there too.
+    """
     monitor = Monitor(spark, output_path(spark, output, "monitoring"), prefix, time_zone)
     monitor.update(Telemetry.open(spark, source, max_query_age))
+    if database:
+        monitor.publish(database)
     return monitor.read()
 
 

@@ -101,6 +101,7 @@ class AwkwardCluster:
             self.query(moment, query)
         if self.random.random() < 0.2:
             self.capture(moment)
+            self.idle_tables(moment)
         self.samples(moment)
 
     def query(self, moment: datetime, query: int) -> None:
@@ -150,6 +151,14 @@ class AwkwardCluster:
                 skew_sortkey1=self.pick(2.0, None),
             )
 
+    def idle_tables(self, moment: datetime) -> None:
+        week_before = moment - timedelta(days=7)
+        for number, scanned in enumerate((week_before, week_before + MICROSECOND, moment, UNFINISHED)):
+            name = f"idle {number} at {moment}"
+            self.add("table_info", False, snapshot_ts=moment, table_id=100 + number, table_name=name)
+            self.add("scans", False, query_id=800, perm_table_name=name, starttime=scanned)
+        self.add("blocks", False, snapshot_ts=moment, tbl=100)
+
     def samples(self, moment: datetime) -> None:
         for node in self.some(["Compute-0", "Compute-1", "Compute-2", "Compute-01", "Leader", "leader", "", None], 5):
             taken = self.near(moment, -240, -180, -210, -60, 0)

@@ -35,9 +35,13 @@ def _same(ours: object, theirs: object) -> bool:
     return ours == theirs
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def tuples(table: pa.Table | DataFrame, *columns: str) -> list[tuple]:
     """The rows of a result, or of some of its columns."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
+    arrow = _as_arrow(table)
     return list(zip(*(arrow[name].to_pylist() for name in columns or arrow.column_names), strict=True))
 
 
@@ -52,9 +56,9 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(ours) == len(theirs), f"unexpected {ours[len(theirs) :][:3]}, missing {theirs[len(ours) :][:3]}"
 
 
-def assert_matches_sql(result: DataFrame, source: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, source: str, statement: str) -> None:
     """Assert that a result has the columns, types and rows that the statement gives."""
-    ours, theirs = result.toArrow(), run_sql(source, statement)
+    ours, theirs = _as_arrow(result), run_sql(source, statement)
     assert ours.column_names == theirs.column_names, f"{ours.column_names} != {theirs.column_names}"
     assert ours.schema.types == theirs.schema.types, f"{ours.schema.types} != {theirs.schema.types}"
     assert theirs.num_rows, "the statement gives no rows, so the comparison would prove nothing"

@@ -1,11 +1,13 @@
 """Reading from and publishing to a relational database, here one embedded in the test's own JVM."""
 
+import math
 from datetime import datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from fleetgauge.plans.monitoring import monitoring_run
 from fleetgauge.sinks.database import DatabaseTable
 from fleetgauge.sources.database import Database, extract, read_jdbc
 from fleetgauge.store import Store
@@ -61,6 +63,18 @@ def test_readers_neither_lose_nor_repeat_rows(spark, database, output, split_by,
     assert read_jdbc(spark, database, f"{statement} AND 1 = 0", split_by, readers).isEmpty()
 
 
+def test_the_collector_publishes_all_three_histories(spark, fleet, database):
+    fleet.poll(0).add("queue_state").add("scans", row_count=4).add("table_info", pct_used=math.nan, unsorted=2.5)
+    monitoring_run(spark, fleet.deliver(), database=database)
+    expected = {
+        "query_history": {"query_id": 1, "state": "Running"},
+        "scan_history": {"tablename": "t", "rows_scan": 4.0},
+        "table_history": {"pct_mem_used": None, "unsorted_rows": 2.5, "diststyle": None},
+    }
+    for table, values in expected.items():
+        assert_rows(read_jdbc(spark, database, f"SELECT * FROM {table}").select(*values), [tuple(values.values())])
+
+
 def test_connection_properties_are_not_printed():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:mysql://example.invalid/db", {"password": "made-up"}))

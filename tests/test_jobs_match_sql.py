@@ -1,6 +1,7 @@
 """Every job with an exact result gives what its plain SQL statement gives."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -25,9 +26,19 @@ STANDING_REPORTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward):
+    """The jobs of the selected tests, running side by side, since on so few rows each leaves most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    selected = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(lambda job: job(spark, awkward).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward, name):
-    assert_matches_sql(JOBS[name](spark, awkward), awkward, STATEMENTS[name])
+def test_on_awkward_rows(awkward, awkward_results, name):
+    assert_matches_sql(awkward_results[name].result(), awkward, STATEMENTS[name])
 
 
 @pytest.mark.parametrize("name", STANDING_REPORTS)
