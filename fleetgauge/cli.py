@@ -50,11 +50,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in {**batch_jobs(), **{name: stream.start for name, stream in STREAMS.items()}}.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("source", help="folder of raw telemetry, or an archive")
+        command.add_argument("source", help=f"folder of raw telemetry{'' if name in STREAMS else ', or an archive'}")
         if name in STREAMS:
             command.add_argument("--output", dest="path", metavar="OUTPUT", required=True, help=OPTIONS["output"][1])
         parameters = list(inspect.signature(job).parameters)
-        for parameter in [*parameters, "max_query_age"] if "telemetry" in parameters else parameters:
+        if "telemetry" in parameters:
+            parameters.append("max_query_age")
+        for parameter in parameters:
             if parameter in OPTIONS:
                 parse, meaning = OPTIONS[parameter]
                 flag = f"--{parameter.replace('_', '-')}"

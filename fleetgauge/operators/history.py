@@ -14,7 +14,7 @@ from fleetgauge.functions.times import HORIZONS
 from fleetgauge.operators.polls import captures
 from fleetgauge.operators.profiles import UNKNOWN_USER
 from fleetgauge.operators.tables import table_health
-from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.joins import KeyFilter, salted_join, stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, INT, LONG, QUERY_KEY, TEXT, TIMESTAMP, schema_of
 
 TableMergeMode = Literal["upsert", "insert_only"]
@@ -117,7 +117,8 @@ def close_finished_queries(history: DataFrame, poll_times: DataFrame) -> DataFra
 
 def query_history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The queries that a merge inserted, updated or merely closed, with their state and disk hits before it."""
-    old = before.select(*QUERY_KEY, *(F.col(name).alias(f"old_{name}") for name in ("state", "num_diskhits", STAMP)))
+    touched = KeyFilter(after.select(*QUERY_KEY)).keep_if_cheap(before)
+    old = touched.select(*QUERY_KEY, *(F.col(name).alias(f"old_{name}") for name in ("state", "num_diskhits", STAMP)))
     change = (
         F.when(F.col(f"old_{STAMP}").isNull(), "insert")
         .when(F.col(STAMP) > F.col(f"old_{STAMP}"), "update")

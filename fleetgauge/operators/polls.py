@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import seconds, seconds_between
-from fleetgauge.primitives.joins import JoinType, salted_join
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, JoinType, salted_join
 from fleetgauge.primitives.ordering import number_in_time, with_latest_time, with_next_time
 from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, POLLS
 
@@ -35,8 +35,8 @@ def ok_polls(polls: DataFrame, *extra: str | Column) -> DataFrame:
 
 
 def join_polls(rows: DataFrame, per_poll: DataFrame, how: JoinType = "inner") -> DataFrame:
-    """Join rows to facts about their poll. Polls are many, so their salt is light."""
-    return salted_join(rows, per_poll, POLL_KEY, how, ways=4)
+    """Join rows to facts about their poll, even if one poll holds most of them."""
+    return salted_join(rows, per_poll, POLL_KEY, how, LIGHT_SALT_WAYS)
 
 
 def drop_failed_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:

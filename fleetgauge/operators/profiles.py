@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import BYTES_PER_GIGABYTE, or_zero, scale_units
 from fleetgauge.functions.text import RUNNING, is_broadcast_join, is_set
-from fleetgauge.functions.times import DEFAULT_TIME_ZONE, MICROS_PER_SECOND, to_local_time
+from fleetgauge.functions.times import DEFAULT_TIME_ZONE, HOUR, MICROS_PER_SECOND, period_number, to_local_time
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.metrics import to_metric_frame
 from fleetgauge.operators.queues import polled_queries, sightings
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.primitives.intervals import snap_to_marks, totals_as_of
-from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
 from fleetgauge.schemas import BROADCASTS, CLUSTER, PLAN_NODES, POLL_KEY, POLLED_QUERY_KEY, QUERY_KEY, QUERY_STEPS
 from fleetgauge.session import checkpoint
 
@@ -72,7 +72,8 @@ def join_running_plans(queries: DataFrame, plan_nodes: DataFrame) -> DataFrame:
     running = queries.where(F.col("state") == RUNNING)
     last_polls = running.groupBy(*QUERY_KEY).agg(F.max("snapshot_ts").alias("last_running_ts"))
     lines = PLAN_NODES.distinct(plan_nodes, "plannode", "logged_at")
-    return salted_join(lines, last_polls, QUERY_KEY, ways=4).where(F.col("logged_at") <= F.col("last_running_ts"))
+    joined = salted_join(lines, last_polls, QUERY_KEY, ways=LIGHT_SALT_WAYS)
+    return joined.where(F.col("logged_at") <= F.col("last_running_ts"))
 
 
 def broadcast_rows(broadcasts: DataFrame) -> DataFrame:
@@ -185,13 +186,11 @@ def join_running_scans(queries: DataFrame, scans: DataFrame, polls: DataFrame) -
         )
     )
     begun = tallies.groupBy(*key).agg(F.min("mark_ts").alias("begun_ts"))
-    probes = (
-        queries.where(F.col("state") == RUNNING)
-        .join(begun, QUERY_KEY)
-        .where(F.col("begun_ts") <= F.col("snapshot_ts"))
-        .drop("begun_ts")
-    )
-    return totals_as_of(probes, "snapshot_ts", tallies, key)
+    # A query meets its tables hour by hour, so that the many polls of a long one are shared among tasks.
+    running = queries.where(F.col("state") == RUNNING).withColumn("hour", period_number(F.col("snapshot_ts"), HOUR))
+    hourly = running.select(*QUERY_KEY, "hour").distinct().join(begun, QUERY_KEY)
+    probes = running.join(hourly, [*QUERY_KEY, "hour"]).where(F.col("begun_ts") <= F.col("snapshot_ts"))
+    return totals_as_of(probes.drop("hour", "begun_ts"), "snapshot_ts", tallies, key)
 
 
 def query_scan_profile(

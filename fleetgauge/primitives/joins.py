@@ -11,7 +11,9 @@ from fleetgauge.session import checkpoint
 
 JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
+# A lookup is copied once per way, so one that is not much smaller than the rows gets the light salt.
 SALT_WAYS = 16
+LIGHT_SALT_WAYS = 4
 
 # Some 30 MB of cluster names and ids.
 MAX_BROADCAST_KEYS = 500_000

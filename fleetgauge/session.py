@@ -16,29 +16,42 @@ Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even where the next step then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# These can only be set before the application starts.
+STARTUP_SETTINGS = {
     # A monitoring run generates more classes than the default cache holds, and would compile them at every poll.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Most aggregations here remove a few copies from nearly unique rows, where the small first-level map only misses.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Lets a stream reuse the classes that the session has already compiled.
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression slows down the building of large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# These apply unless the cluster or the caller has chosen otherwise.
+DEFAULT_SETTINGS = {
+    # Split a hot join key even where the next step then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Most aggregations here remove a few copies from nearly unique rows, where the small first-level map only misses.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply the settings that the session leaves open, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. They affect speed only; any session gives the same results."""
-    builder = SparkSession.builder.appName("fleetgauge").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return a session tuned for these jobs. The tuning affects speed only; any session gives the same results."""
+    builder = SparkSession.builder.appName("fleetgauge").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_if_unset(spark, DEFAULT_SETTINGS)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

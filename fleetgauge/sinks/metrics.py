@@ -21,7 +21,7 @@ from fleetgauge.operators.metrics import (
     to_points,
     union_metrics,
 )
-from fleetgauge.primitives.joins import stack
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
 from fleetgauge.schemas import LONG, POLL_KEY, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint
 from fleetgauge.sinks.incremental import IncrementalOutput, Report
@@ -57,7 +57,7 @@ class TextSink:
     def _deliver(self, records: DataFrame, since: Column | None) -> None:
         if not self.records.is_new:
             delivered = self.records.read(first=since).select(*_DELIVERY_KEY).distinct()
-            records = records.join(delivered, _DELIVERY_KEY, "left_anti")
+            records = salted_join(records, delivered, _DELIVERY_KEY, "left_anti", LIGHT_SALT_WAYS)
         send = self._send
         with self.store.transaction():
             lines = self._lines(self.records.append_and_read(records))

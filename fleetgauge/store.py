@@ -142,10 +142,15 @@ class Store:
         finally:
             self._in_transaction = False
 
+    def bookmark(self) -> str:
+        """A name that sorts after all folders written so far, and before all later ones."""
+        return f"write={self.manifest.n_writes + 1:010d}"
+
     def new_folder(self) -> str:
-        """A folder name that was never used and sorts after all earlier ones."""
+        """A folder name that was never used, not even by a job that failed."""
+        folder = f"{self.bookmark()}-{uuid.uuid4().hex[:12]}"
         self.manifest.n_writes += 1
-        return f"write={self.manifest.n_writes:010d}-{uuid.uuid4().hex[:12]}"
+        return folder
 
     def append_text(self, name: str, lines: DataFrame) -> None:
         """Write a single text column as files for another system to pick up."""
@@ -170,12 +175,11 @@ class Store:
 
         Folders numbered after this version's writes may belong to a running job, and are left out.
         """
-        first_unpublished = f"write={self.manifest.n_writes + 1:010d}"
         return [
             f"{self.path}/{name}/{folder}"
             for name, entry in self.manifest.tables.items()
             for folder in self.files.names_in(f"{self.path}/{name}")
-            if folder.startswith("write=") and folder < first_unpublished and folder not in entry.folders
+            if folder.startswith("write=") and folder < self.bookmark() and folder not in entry.folders
         ]
 
     def _manifest_path(self, version: int) -> str:
@@ -221,6 +225,10 @@ class Table:
             return self.read()
         return self._current(KeyFilter(keys.select(*self.key)).keep(self._scan(self._entry.folders)))
 
+    def written_since(self, bookmark: str) -> DataFrame:
+        """The current rows written after a `Store.bookmark`. Older ones are among them if a merge rewrote them."""
+        return self._current(self._scan([folder for folder in self._entry.folders if folder > bookmark]))
+
     def keys_ever_matching(self, condition: Column) -> DataFrame:
         """The keys of which some stored row, current or not, meets a condition. The condition reaches the files."""
         return self._scan(self._entry.folders).where(condition).select(*self.key)

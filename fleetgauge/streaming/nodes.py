@@ -29,6 +29,9 @@ from fleetgauge.streaming.runner import (
     upsert_aggregates,
 )
 
+_SILENCE_SCHEMA = schema_of(
+    cluster_name=TEXT, node=TEXT, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, silent_seconds=DOUBLE
+)
 _STRETCH_SCHEMA = schema_of(
     cluster_name=TEXT, node=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, resumed_at=TIMESTAMP, silent_seconds=DOUBLE
 )
@@ -84,32 +87,37 @@ def stream_settled_node_minutes(
     return LiveResult(query, lambda: open_table().read())
 
 
-def update_stretches(stretches: Table, samples: DataFrame, silence: int = SILENCE) -> None:
-    """Merge samples into the stored stretches of activity. Merging a sample twice changes nothing.
+class NodeSilences:
+    """The stored silences, and the stretches of activity between them, which are all that a later sample can change."""
 
-    Stretches whose silence had ended before their cluster's earliest new sample cannot change and are left alone.
-    """
-    signs = checkpoint(signs_of_life(samples, silence))
-    earliest = signs.groupBy(CLUSTER).agg(F.min("first_ts").alias("earliest_ts"))
-    resumed = F.col("resumed_at")
-    affected = salted_join(stretches.read(), earliest, [CLUSTER]).where(
-        resumed.isNull() | (resumed >= F.col("earliest_ts"))
-    )
-    rebuilt = active_stretches(signs.unionByName(affected.select(*signs.columns)), silence)
-    stretches.upsert(rebuilt, replacing=affected)
+    def __init__(self, store: Store, silence: int = SILENCE):
+        self.store, self.silence = store, silence
+        self.stretches = store.create_table("node_activity", _STRETCH_SCHEMA, [*NODE_KEY, "first_ts"])
+        self.silences = store.create_table("node_silences", _SILENCE_SCHEMA, [*NODE_KEY, "silent_from"])
+
+    def update(self, samples: DataFrame) -> None:
+        """Merge samples in. Merging a sample twice changes nothing.
+
+        Stretches whose silence had ended before their cluster's earliest new sample cannot change and are left alone.
+        """
+        signs = checkpoint(signs_of_life(samples, self.silence))
+        earliest = signs.groupBy(CLUSTER).agg(F.min("first_ts").alias("earliest_ts"))
+        can_change = F.col("resumed_at").isNull() | (F.col("resumed_at") >= F.col("earliest_ts"))
+        affected = checkpoint(salted_join(self.stretches.read(), earliest, [CLUSTER]).where(can_change))
+        rebuilt = checkpoint(active_stretches(signs.unionByName(affected.select(*signs.columns)), self.silence))
+        with self.store.transaction():
+            self.stretches.upsert(rebuilt, replacing=affected)
+            self.silences.upsert(node_silences(rebuilt, self.silence), replacing=node_silences(affected, self.silence))
 
 
 def stream_node_silences(
     samples: DataFrame, path: str, interval: str | None = None, silence: int = SILENCE
 ) -> LiveResult:
-    """Keep track of the periods in which a node sent nothing. A late sample can shorten, split or remove one.
+    """Keep a table of the periods in which a node sent nothing. A late sample can shorten, split or remove one."""
 
-    The only state is the stored table itself, with one row per silence and one per node.
-    """
-
-    def open_table() -> Table:
-        return Store(samples.sparkSession, path).create_table("node_activity", _STRETCH_SCHEMA, [*NODE_KEY, "first_ts"])
+    def open_output() -> NodeSilences:
+        return NodeSilences(Store(samples.sparkSession, path), silence)
 
-    table = open_table()
-    query = run_batches(samples, path, lambda batch, _: update_stretches(table, batch, silence), interval)
-    return LiveResult(query, lambda: node_silences(open_table().read(), silence))
+    output = open_output()
+    query = run_batches(samples, path, lambda batch, _: output.update(batch), interval)
+    return LiveResult(query, lambda: open_output().silences.read())
