@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
-from fleetgauge.functions.numbers import is_finite, or_zero, plain_decimal
+from fleetgauge.functions.numbers import is_finite, plain_decimal
 from fleetgauge.functions.times import epoch_seconds
-from fleetgauge.operators.polls import ok_polls
+from fleetgauge.operators.polls import join_polls, ok_polls
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, LONG, POLL_KEY, TEXT, TIMESTAMP, schema_of
 
@@ -38,12 +38,14 @@ def to_metric_frame(rows: DataFrame, key: Column, measures: Mapping[str, str]) -
 
 
 def default_when_empty(metrics: DataFrame, polls: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the named metrics of ok polls, and give each a single 0 at the polls where it has no row at all.
+    """Keep the rows of ok polls, and give each of `names` a single 0 at the polls where it has no row at all.
 
     A gauge otherwise keeps showing its last value after the cluster has gone idle.
     """
-    expected = ok_polls(polls).withColumn("metric", F.explode(F.lit(list(names))))
-    return expected.join(metrics, [*POLL_KEY, "metric"], "left").withColumn("value", or_zero("value"))
+    listed, series = ok_polls(polls), [*POLL_KEY, "metric"]
+    expected = listed.withColumn("metric", F.explode(F.lit(list(names))))
+    lacking = expected.join(metrics.select(*series).distinct(), series, "left_anti")
+    return stack([join_polls(metrics, listed), lacking.withColumn("value", F.lit(0.0))])
 
 
 def union_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -14,7 +14,7 @@ from fleetgauge.functions.hardware import (
 )
 from fleetgauge.functions.numbers import or_zero, quantile_columns
 from fleetgauge.functions.times import DAY, HOUR, MINUTE, floor_time, period_number, seconds, seconds_between
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import before_fan_out, salted_join
 from fleetgauge.primitives.ordering import merge_runs
 from fleetgauge.schemas import CLUSTER, NODE_SAMPLES, POLL_KEY, POLLS
 
@@ -93,7 +93,7 @@ def node_health(readings: DataFrame) -> DataFrame:
 def node_metric_grid(polls: DataFrame) -> DataFrame:
     """Every node and hardware metric that each poll expects."""
     return (
-        POLLS.distinct(polls, "num_nodes")
+        before_fan_out(POLLS.distinct(polls, "num_nodes"))
         .select(*POLL_KEY, F.explode(node_names(F.col("num_nodes"))).alias("node"))
         .withColumn("metric", F.explode(F.lit(list(HARDWARE_UNITS))))
     )

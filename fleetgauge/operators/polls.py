@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.times import seconds, seconds_between
-from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, JoinType, salted_join
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, JoinType, before_fan_out, salted_join
 from fleetgauge.primitives.ordering import number_in_time, with_latest_time, with_next_time
 from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLED_QUERY_KEY, POLLS
 
@@ -41,7 +41,7 @@ def join_polls(rows: DataFrame, per_poll: DataFrame, how: JoinType = "inner") ->
 
 def drop_failed_polls(rows: DataFrame, polls: DataFrame) -> DataFrame:
     """Keep the rows of ok polls. A failed or unlisted poll may have read only part of a table."""
-    return join_polls(rows, polls.where("ok").select(*POLL_KEY), "left_semi")
+    return join_polls(rows, ok_polls(polls), "left_semi")
 
 
 def with_poll_verdict(rows: DataFrame, polls: DataFrame) -> DataFrame:
@@ -96,7 +96,7 @@ def carry_forward(polls: DataFrame, results: DataFrame) -> DataFrame:
     refreshed = results.select(*POLL_KEY).distinct().withColumn("refreshed", F.lit(True))
     timeline = listed.join(refreshed, POLL_KEY, "full")
     sourced = with_latest_time(timeline, [CLUSTER], "snapshot_ts", "source_ts", F.col("refreshed"))
-    emitting = sourced.where("listed").select(*POLL_KEY, "source_ts")
+    emitting = before_fan_out(sourced.where("listed").select(*POLL_KEY, "source_ts"))
     carried = salted_join(emitting, results.withColumnRenamed("snapshot_ts", "source_ts"), [CLUSTER, "source_ts"])
     return carried.select(*emitting.columns, *(column for column in results.columns if column not in POLL_KEY))
 

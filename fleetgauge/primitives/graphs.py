@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.joins import before_fan_out, salted_join, stack
 from fleetgauge.primitives.ordering import top_ranked
 from fleetgauge.session import checkpoint
 
@@ -44,7 +44,8 @@ def count_shared_baskets(
         .agg(F.count("*").alias("weight"))
     )
     return (
-        combinations.withColumn("one", F.explode("ours"))
+        before_fan_out(combinations)
+        .withColumn("one", F.explode("ours"))
         .withColumn("other", F.explode("theirs"))
         .where(~F.col("same_tile") | (F.col("one") < F.col("other")))
         .groupBy(*keys, F.least("one", "other").alias("low"), F.greatest("one", "other").alias("high"))

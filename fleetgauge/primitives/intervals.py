@@ -28,7 +28,7 @@ def snap_to_marks(events: DataFrame, time: str, marks: DataFrame, block_seconds:
     if DAY % block_seconds:
         raise ValueError("block_seconds must divide a day")
     same_day = Window.partitionBy(CLUSTER, period_number(F.col("mark_ts"), DAY)).orderBy("mark_ts")
-    gaps = marks.select(
+    gaps = marks.distinct().select(
         F.col(CLUSTER).alias("_cluster"),
         period_number(F.col("mark_ts"), block_seconds).alias("_mark_block"),
         F.lag("mark_ts").over(same_day).alias("_after"),

@@ -19,7 +19,7 @@ LIGHT_SALT_WAYS = 4
 MAX_BROADCAST_KEYS = 500_000
 
 
-def _will_be_broadcast(lookup: DataFrame) -> bool:
+def _fits_broadcast_limit(lookup: DataFrame) -> bool:
     """Whether the lookup's size, as the planner knows it from its files, is within the session's broadcast limit."""
     limit = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -35,8 +35,8 @@ def salted_join(
     can split those further. The salt is a hash of the row, so a retried task sends every row where the lost one did;
     it also means that copies of a row stay together, so reduce them first.
     """
-    if _will_be_broadcast(lookup):
-        return rows.join(lookup, list(keys), how)
+    if _fits_broadcast_limit(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(ways)).cast("int"))
     # Unlike an explode, an unpivot multiplies the size that the planner checks against its broadcast limit.
     salts = {f"_salt_{salt}": F.lit(salt) for salt in range(ways)}
@@ -57,14 +57,22 @@ class KeyFilter:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
-        keys = F.broadcast(self.keys) if self._are_few else self.keys
-        return reduce(lambda kept, bound: kept.where(bound), self._in_range, rows).join(keys, keys.columns, "left_semi")
+        for in_range in self._in_range:
+            rows = rows.where(in_range)
+        return rows.join(F.broadcast(self.keys) if self._are_few else self.keys, self.keys.columns, "left_semi")
 
     def keep_if_cheap(self, rows: DataFrame) -> DataFrame:
         """Like `keep` if that needs no shuffle, else all rows: for callers that ignore the other rows anyway."""
         return self.keep(rows) if self._are_few else rows
 
 
+def before_fan_out(rows: DataFrame) -> DataFrame:
+    """Spread rows that are about to multiply. Adaptive execution sees only their present size, and would pack them."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Spark drops a repartition by the very columns that the rows were last grouped by, but not one by their hash.
+    return rows.repartition(partitions, F.xxhash64(*rows.columns))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), frames)

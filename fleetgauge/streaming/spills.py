@@ -99,7 +99,7 @@ def spills_after_broadcast(events: DataFrame, window: int = BROADCAST_WINDOW) ->
         .groupBy(CLUSTER, F.col("event_ts").alias("snapshot_ts"), "query_id")
         .agg(F.count("*").alias("num_diskhits"))
     )
-    marks = spills.select(CLUSTER, F.explode(F.array(before, at)).alias("mark_ts")).distinct()
+    marks = spills.select(CLUSTER, F.explode(F.array(before, at)).alias("mark_ts"))
     tallies = (
         snap_to_marks(events.where(~F.col("is_spill")), "event_ts", marks)
         .groupBy(*QUERY_KEY, "mark_ts")
