@@ -5,13 +5,13 @@ A metric frame has one row per poll, metric and key. A null key marks a metric's
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType
 
 from fleetgauge.functions.numbers import is_finite, plain_decimal
 from fleetgauge.functions.times import epoch_seconds
-from fleetgauge.operators.polls import join_polls, ok_polls
+from fleetgauge.operators.polls import ok_polls
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, DOUBLE, LONG, POLL_KEY, TEXT, TIMESTAMP, schema_of
 
@@ -38,14 +38,17 @@ def to_metric_frame(rows: DataFrame, key: Column, measures: Mapping[str, str]) -
 
 
 def default_when_empty(metrics: DataFrame, polls: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep the rows of ok polls, and give each of `names` a single 0 at the polls where it has no row at all.
+    """Keep the named metrics of ok polls, and give each a single 0 at the polls where it has no row at all.
 
-    A gauge otherwise keeps showing its last value after the cluster has gone idle.
+    A gauge otherwise keeps showing its last value after the cluster has gone idle. A window over one metric's keys at
+    one poll decides this while reading the metrics once; joins would read them twice, or in the polls' few tasks.
     """
-    listed, series = ok_polls(polls), [*POLL_KEY, "metric"]
-    expected = listed.withColumn("metric", F.explode(F.lit(list(names))))
-    lacking = expected.join(metrics.select(*series).distinct(), series, "left_anti")
-    return stack([join_polls(metrics, listed), lacking.withColumn("value", F.lit(0.0))])
+    defaults = ok_polls(polls).select(
+        "*", F.explode(F.lit(list(names))).alias("metric"), F.lit(0.0).alias("value"), F.lit(True).alias("is_default")
+    )
+    series, is_default = Window.partitionBy(*POLL_KEY, "metric"), F.col("is_default")
+    is_kept = F.when(is_default, F.count("*").over(series) == 1).otherwise(F.count(is_default).over(series) > 0)
+    return stack([metrics, defaults]).withColumn("is_kept", is_kept).where("is_kept").select(*METRIC_SCHEMA.names)
 
 
 def union_metrics(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -32,16 +32,16 @@ SERIES_KEY = [*NODE_KEY, "metric"]
 READING_KEY = [*POLL_KEY, "node", "metric"]
 
 
-def judge_samples(node_samples: DataFrame) -> DataFrame:
+def screen_samples(node_samples: DataFrame) -> DataFrame:
     """Each distinct sample with its `verdict` and the number of further copies that were delivered (`n_repeats`)."""
     distinct = node_samples.groupBy(*NODE_SAMPLES.columns).agg((F.count("*") - 1).alias("n_repeats"))
     return distinct.withColumn("verdict", sample_verdict())
 
 
-def intake_counts(judged: DataFrame) -> DataFrame:
+def intake_counts(screened: DataFrame) -> DataFrame:
     """Per cluster, metric and verdict: the distinct samples, their repeats, and those too late for the gauges."""
     is_late = F.col("received_at") > F.col("sample_ts") + seconds(SETTLING_TIME)
-    return judged.groupBy(CLUSTER, "metric", "verdict").agg(
+    return screened.groupBy(CLUSTER, "metric", "verdict").agg(
         F.count("*").alias("n_samples"), F.sum("n_repeats").alias("n_repeats"), F.count_if(is_late).alias("n_late")
     )
 

@@ -50,10 +50,10 @@ def with_poll_verdict(rows: DataFrame, polls: DataFrame) -> DataFrame:
     return join_polls(rows, POLLS.distinct(polls, "ok"), "left").select(*rows.columns, verdict.alias("verdict"))
 
 
-def verdict_counts(judged: DataFrame) -> DataFrame:
+def verdict_counts(screened: DataFrame) -> DataFrame:
     """Per cluster and verdict: the rows, their polls and the latest of those."""
     return (
-        judged.groupBy(*POLL_KEY, "verdict")
+        screened.groupBy(*POLL_KEY, "verdict")
         .count()
         .groupBy(CLUSTER, "verdict")
         .agg(F.sum("count").alias("n_rows"), F.count("*").alias("n_polls"), F.max("snapshot_ts").alias("last_ts"))

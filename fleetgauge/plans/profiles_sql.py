@@ -169,7 +169,7 @@ PLAN_ESTIMATE_ERRORS = rf"""
         GROUP BY ALL
     )
     SELECT cluster_name, tablename, count(*) AS n_queries, exp(avg(ln(a / e))) AS typical_ratio,
-           max(greatest(a / e, e / a)) AS worst_factor, count(*) FILTER (a > 10 * e OR e > 10 * a) AS n_misjudged
+           max(greatest(a / e, e / a)) AS worst_factor, count(*) FILTER (a > 10 * e OR e > 10 * a) AS n_far_off
     FROM expected JOIN actual USING (cluster_name, query_id, tablename) WHERE e IS NOT NULL GROUP BY ALL
 """
 

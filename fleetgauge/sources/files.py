@@ -96,7 +96,7 @@ def load_export(
     """Load a text export into a table of the store. A record with a field that doesn't parse is quarantined whole."""
     lenient = {**_read_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
     reader = store.spark.read.schema(StructType([*relation.schema, *schema_of(**{RAW_RECORD: TEXT})]))
-    # Spark judges only the fields that a query uses, so all of them are parsed here, once.
+    # Spark checks only the fields that a query uses, so all of them are parsed here, once.
     parsed = checkpoint(reader.options(**{**lenient, **(options or {})}).format(file_format).load(path))
     malformed = F.col(RAW_RECORD).isNotNull()
     with store.transaction():

@@ -18,8 +18,8 @@ from fleetgauge.store import Store
 # Loads a table's rows from a first to a last time, both inclusive; None leaves that end open.
 Loader = Callable[[Relation, Column | None, Column | None], DataFrame]
 
-# A batch of more polls than this is a replay, whose queries are too many to be worth narrowing the logs to.
-MAX_NARROWED_POLLS = 50_000
+# Up to this many polls are broadcast, to drop the rows of other polls and queries right where they are read.
+MAX_BROADCAST_POLLS = 50_000
 
 
 def _within(rows: DataFrame, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
@@ -34,7 +34,7 @@ def table_path(source: str, relation: Relation, file_format: FileFormat = "parqu
 
 
 def delivered_format(spark: SparkSession, source: str) -> FileFormat:
-    """The format of a folder of raw telemetry, judged by its list of polls."""
+    """The format of a folder of raw telemetry, going by its list of polls."""
     files = FileSystem(spark, source)
     return next((name for name in ("orc", "csv", "json") if files.exists(table_path(source, POLLS, name))), "parquet")
 
@@ -148,18 +148,22 @@ class PollBatch(Telemetry):
         if self.max_query_age is not None:
             undated = self.load(RELATIONS[name], None, instant(PLACEHOLDER_CUTOFF))
             log = self.recent_log(name, self.max_query_age).unionByName(undated)
-        return self._queries_in_flight.keep_if_cheap(log) if self.n_polls <= MAX_NARROWED_POLLS else log
+        return self._queries_in_flight.keep_if_cheap(log) if self.n_polls <= MAX_BROADCAST_POLLS else log
 
     @cached_property
     def _queries_in_flight(self) -> KeyFilter:
-        """Used only for a batch whose polls were counted and are few enough to broadcast."""
-        return KeyFilter(self.queue_state.join(F.broadcast(self._polls), POLL_KEY, "left_semi").select(*QUERY_KEY))
+        return KeyFilter(self.queue_state.select(*QUERY_KEY))
 
     def _load(self, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
         if relation is POLLS:
             rows = self._polls
+        elif relation.is_snapshot:
+            rows = self._whole.load(relation, self.first, self.last)
+            # One late poll stretches the span over many others, whose rows would be shuffled only to be dropped.
+            if self.n_polls <= MAX_BROADCAST_POLLS:
+                rows = rows.join(F.broadcast(self._polls.select(*POLL_KEY)), POLL_KEY, "left_semi")
         elif relation.time_column is None:
             rows = self._whole.load(relation, None, None)
         else:
-            rows = self._whole.load(relation, self.first if relation.is_snapshot else first, self.last)
+            rows = self._whole.load(relation, first, self.last)
         return _within(rows, relation, first, last)

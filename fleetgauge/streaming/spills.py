@@ -73,10 +73,10 @@ def stream_disk_hits(
     waiting = totals.store.create_table("hits_of_unlisted_polls", _HITS_SCHEMA)
 
     def add(batch: DataFrame) -> None:
-        judged = checkpoint(with_poll_verdict(_hits_per_poll(batch).unionByName(waiting.read()), telemetry.polls))
-        counted = judged.where(F.col("verdict") == KEPT)
+        screened = checkpoint(with_poll_verdict(_hits_per_poll(batch).unionByName(waiting.read()), telemetry.polls))
+        counted = screened.where(F.col("verdict") == KEPT)
         totals.upsert(_add_up(counted, totals.lookup(counted)))
-        waiting.replace(judged.where(F.col("verdict") == UNLISTED))
+        waiting.replace(screened.where(F.col("verdict") == UNLISTED))
 
     query = run_batches(_distinct_steps(steps, max_lateness), path, once_per_batch(totals.store, add), interval)
     return LiveResult(query, lambda: open_totals().read())

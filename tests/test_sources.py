@@ -86,6 +86,8 @@ def test_a_batch_reads_only_its_own_time_and_its_own_queries(spark, fleet):
     assert tuples(batch.queue_state, "query_id") == [(10,)]
     assert tuples(batch.query_log("scans"), "query_id", "starttime") == [(10, at(days=-9))]
     assert tuples(batch.recent_log("node_samples", 240), "sample_ts") == [(at(10),)]
+    around = PollBatch(telemetry, telemetry.polls.where("minute(snapshot_ts) <> 10"))
+    assert_rows(around.queue_state.select("query_id"), [(0,), (20,)])
 
 
 def test_a_known_query_age_skips_old_log_rows_but_not_undated_ones(spark, fleet):
