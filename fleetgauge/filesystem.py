@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def uri_of(self, path: str) -> str:
+        """The path with its scheme and authority, as clients other than Hadoop's need it."""
+        return self._client.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def size_of(self, folder: str) -> int:
         """The bytes of all files under a folder."""
         return self._client.getContentSummary(self._path(folder)).getLength()
