@@ -14,7 +14,8 @@ from fleetgauge.llm.texts import Texts
 FEATURE_BITS = 10
 
 TRAINING_STEPS = 300
-DOCUMENTS_PER_STEP = 512
+DOCUMENTS_PER_STEP = 256
+BLENDED_SHARE = 0.25
 LEARNING_RATE = 0.1
 WEIGHT_PENALTY = 1e-5
 
@@ -51,14 +52,21 @@ class DomainModel:
 
     @classmethod
     def fit(cls, profiles: np.ndarray, labels: np.ndarray) -> Self:
+        """Fit to the labelled profiles and to random blends of two (mixup; Zhang et al., 2018).
+
+        The blends teach the model to divide a mixed text between its domains instead of choosing one.
+        """
         domains, numbers = np.unique(labels, return_inverse=True)
         random, start = np.random.default_rng(0), cls.untrained(domains.tolist())
 
         def gradients(weights: Weights) -> Weights:
-            chosen = random.integers(len(labels), size=DOCUMENTS_PER_STEP)
-            errors = _posteriors(weights, profiles[chosen])
-            errors[np.arange(len(chosen)), numbers[chosen]] -= 1
-            by_profile = profiles[chosen].T @ errors / len(chosen)
+            one, other = random.integers(len(labels), size=(2, DOCUMENTS_PER_STEP))
+            share = np.minimum(random.random(DOCUMENTS_PER_STEP, np.float32) / BLENDED_SHARE, 1)
+            blends = np.sqrt(share[:, None] * profiles[one] ** 2 + (1 - share[:, None]) * profiles[other] ** 2)
+            errors, example = _posteriors(weights, blends), np.arange(DOCUMENTS_PER_STEP)
+            errors[example, numbers[one]] -= share
+            errors[example, numbers[other]] -= 1 - share
+            by_profile = blends.T @ errors / DOCUMENTS_PER_STEP
             return {"profile": by_profile + WEIGHT_PENALTY * weights["profile"], "bias": errors.mean(axis=0)}
 
         return cls(start.domains, descend(start.weights, gradients, TRAINING_STEPS, LEARNING_RATE))

@@ -116,7 +116,8 @@ def test_embedding_links_are_those_of_all_pairs_across_cells_and_tiles(spark):
     ]
     degrees, least = np.bincount(np.ravel(links), minlength=len(rows)), groups_of(list(range(len(rows))), links)
     table = frame(spark, EMBEDDINGS, [*rows, rows[0], (None, vectors[1], "hot")]).coalesce(2)
-    found = embedding_duplicates(table.withColumns(dict.fromkeys(CLASHING, F.lit(0))), Search(tile_size=32))
+    table = table.withColumns({name: F.lit(0) for name in CLASHING if name not in table.columns})
+    found = embedding_duplicates(table, Search(tile_size=32))
     assert_rows(found, [(node, degrees[node], least[node], node == least[node]) for node in least])
 
 

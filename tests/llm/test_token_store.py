@@ -29,7 +29,7 @@ def test_repeated_keys_are_refused():
 def test_documents_come_back_by_key_and_lie_in_id_order(spark, encode, tmp_path, monkeypatch):
     monkeypatch.setattr(token_store, "PART_SIZES", (1, 10))
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(60))]
-    rows = [(-(2**63), "least"), (2**63 - 1, "greatest"), *((500 - 9 * place, text) for place, text in enumerate(texts))]
+    rows = [(-(2**63), "least"), (2**63 - 1, "greatest"), *((500 - 9 * n, text) for n, text in enumerate(texts))]
     folder = tmp_path / "a store"
     written = write_token_store(documents(spark, with_odd_rows(rows)), 2, str(folder), n_shards=4)
     # A lost attempt of a task leaves a file like this made-up one.

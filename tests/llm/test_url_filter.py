@@ -31,7 +31,7 @@ def test_the_longest_fitting_site_rule_decides(spark):
         "https://www.Example.net/en/1": ("www.example.net", "/en/1", "example.net/en/", "allow"),
         "https://example.net/EN/1": ("example.net", "/EN/1", "net/", "block"),
         "https://myexample.net/en/": ("myexample.net", "/en/", "net/", "block"),
-        "://É.example.com/de/\nhttp://b.org/fr/": ("É.example.com", "/de/\nhttp://b.org/fr/", "example.com/de/", "block"),
+        "://É.example.com/de/\nx://b.org/fr/": ("É.example.com", "/de/\nx://b.org/fr/", "example.com/de/", "block"),
         "x://a.org/fr/" + "y" * 50_000: ("a.org", "/fr/" + "y" * 50_000, "org/fr/", "allow"),
         "x://ab.org/fr/": ("ab.org", "/fr/", "ab.org/", "block"),
         "example.net/de/": ("", "", None, "allow"),
