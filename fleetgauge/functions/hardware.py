@@ -26,6 +26,9 @@ STRAIN_METRICS = ("CPUUtilization", "ReadLatency", "WriteLatency")
 LEADER = "Leader"
 COMPUTE_PREFIX = "Compute-"
 
+# A node count is typed by hand and can be far too large, so its names are built in blocks of this many.
+NODES_PER_BLOCK = 4096
+
 ACCEPTED = "accepted"
 
 
@@ -51,13 +54,14 @@ def is_compute_node(node: Column) -> Column:
     return node.startswith(COMPUTE_PREFIX)
 
 
-def node_names(num_nodes: Column) -> Column:
-    """The names of a cluster's nodes, leader last; empty if the node count is null or below 1."""
+def node_names(num_nodes: Column, first: Column | int = 0) -> Column:
+    """The names of a block of a cluster's nodes from number `first` on, leader last; empty if there are none."""
 
     def name(number: Column) -> Column:
         return F.when(number == num_nodes - 1, LEADER).otherwise(F.concat(F.lit(COMPUTE_PREFIX), number.cast("string")))
 
-    return F.when(num_nodes > 0, F.transform(F.sequence(F.lit(0), num_nodes - 1), name)).otherwise(F.array())
+    last = first + F.least(num_nodes - first, F.lit(NODES_PER_BLOCK)) - 1
+    return F.when(num_nodes > first, F.transform(F.sequence(F.lit(first), last), name)).otherwise(F.array())
 
 
 def is_configured_node(node: Column, num_nodes: Column) -> Column:

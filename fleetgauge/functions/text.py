@@ -19,6 +19,16 @@ ESTIMATED_ROWS_REGEX = r" rows=([0-9]+)"
 INNER_COLUMN_REGEX = r'(?U)"inner"\."?(\w+)'
 FILTER_COLUMN_REGEX = r'(?U)\("?([^\W\d]\w*+)"?(?:\)::[a-z ]+?)? (?:[=<>!~]|IS |IN |LIKE |BETWEEN )'
 
+# The tokens of a statement. An unclosed comment, string or quoted name, as in a cut-off text, runs to the end.
+_COMMENT = r"--[^\n]*|/\*.*?(?:\*/|\z)"
+_STRING = r"[beBEnNxX]?'(?:[^'\\]++|\\.?|'')*+'?|\$\$.*?(?:\$\$|\z)"
+_NUMBER = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?"
+_QUOTED_NAME = r'"(?:[^"]++|"")*+"?'
+_WORD_OR_OPERATOR = r"\w[\w$]*+|[<>!]=|<>|::|\|\||\S"
+
+# After one of these operators and keywords, a plus or minus is the sign of a number.
+_BEFORE_SIGN = r"[-+*/%=<>(,\[|]|\b(?:select|where|having|on|and|or|not|between|when|then|else|limit|offset)"
+
 
 def strip_padding(column: str | Column, side: Literal["both", "right"] = "both") -> Column:
     """Remove the spaces around a fixed-width value. Tabs and other white space are data and stay."""
@@ -83,13 +93,19 @@ def filter_columns(condition: Column) -> Column:
 
 
 def statement_shape(statement: Column) -> Column:
-    """A statement without its comments, case and layout, and with `?` for each literal or list of literals."""
-    rewrites = [
-        (r"(?s)(')[^']*'|--[^\n]*|/\*.*?\*/", " $1 "),
-        (r"'|(?<![A-Za-z0-9_])[0-9]+", " ? "),
-        (r"[ \t\r\n]+", " "),
-        (r"\?[ ,.?]*\?", "?"),
-    ]
-    for pattern, replacement in rewrites:
-        statement = F.regexp_replace(statement, pattern, replacement)
-    return F.lower(F.trim(statement, F.lit(" ;")))
+    """A statement's tokens between single spaces, without comments, and with `?` for each literal or list of them.
+
+    A number's sign and exponent are part of it. Quoted names stay as they are, and other words are lower-cased.
+    """
+
+    def shape(token: Column) -> Column:
+        is_literal = token.rlike(rf"(?s)\A(?:{_STRING}|{_NUMBER})")
+        is_comment = token.startswith("--") | token.startswith("/*")
+        return F.when(is_literal, "?").when(token.startswith('"'), token).when(~is_comment, F.lower(token))
+
+    token = "(?sU)" + "|".join([_COMMENT, _STRING, _NUMBER, _QUOTED_NAME, _WORD_OR_OPERATOR])
+    spaced = F.array_join(F.transform(F.regexp_extract_all(statement, F.lit(token), 0), shape), " ")
+    for surplus in (rf"(?<=(?:{_BEFORE_SIGN}) )[-+] (?=\?)", r"(?<=\?) , \?"):
+        # Matching the quoted names first, and putting them back, keeps their insides from being rewritten.
+        spaced = F.regexp_replace(spaced, f"({_QUOTED_NAME})|{surplus}", "$1")
+    return F.trim(spaced, F.lit(" ;"))

@@ -7,6 +7,7 @@ from fleetgauge.functions.hardware import (
     ACCEPTED,
     HARDWARE_UNITS,
     LEADER,
+    NODES_PER_BLOCK,
     is_compute_node,
     is_configured_node,
     node_names,
@@ -90,13 +91,17 @@ def node_health(readings: DataFrame) -> DataFrame:
     return arrived.select(*POLL_KEY, "metric", F.col("node").alias("metric_key"), "value")
 
 
+def configured_nodes(polls: DataFrame) -> DataFrame:
+    """Every `node` that each poll's settings call for."""
+    num_nodes = F.col("num_nodes")
+    firsts = F.explode(F.sequence(F.lit(0), num_nodes - 1, F.lit(NODES_PER_BLOCK)))
+    blocks = before_fan_out(POLLS.distinct(polls.where(num_nodes > 0), "num_nodes").withColumn("first_node", firsts))
+    return blocks.select(*POLL_KEY, F.explode(node_names(num_nodes, F.col("first_node"))).alias("node"))
+
+
 def node_metric_grid(polls: DataFrame) -> DataFrame:
     """Every node and hardware metric that each poll expects."""
-    return (
-        before_fan_out(POLLS.distinct(polls, "num_nodes"))
-        .select(*POLL_KEY, F.explode(node_names(F.col("num_nodes"))).alias("node"))
-        .withColumn("metric", F.explode(F.lit(list(HARDWARE_UNITS))))
-    )
+    return configured_nodes(polls).withColumn("metric", F.explode(F.lit(list(HARDWARE_UNITS))))
 
 
 def missing_node_metrics(grid: DataFrame, readings: DataFrame) -> DataFrame:

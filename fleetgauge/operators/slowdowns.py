@@ -4,38 +4,78 @@ A query is held up while it waits for a queue or spills to disk. A period is slo
 several polls in a row. A suspect is whoever put more load on the cluster during that period than in its calm polls.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.hardware import STRAIN_METRICS, is_compute_node
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.text import RUNNING, WAITING
-from fleetgauge.functions.times import MINUTE, period_number
+from fleetgauge.functions.times import HOUR, MINUTE, period_number
 from fleetgauge.operators.catalog import catalog_entries
 from fleetgauge.operators.nodes import accepted_samples
 from fleetgauge.operators.polls import MAX_POLL_GAP, join_polls, ok_polls, single_poll_pieces
 from fleetgauge.operators.scans import distinct_scans
-from fleetgauge.primitives.joins import salted_join, stack
-from fleetgauge.primitives.ordering import merge_runs, top_ranked
+from fleetgauge.primitives.intervals import snap_to_marks
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
+from fleetgauge.primitives.ordering import merge_runs, number_in_time, top_ranked
 from fleetgauge.schemas import CLUSTER, POLL_KEY, QUERY_KEY, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
 # The resources that a running query competes for, and the profile column that measures each.
-QUERY_RESOURCES = {"slots": "slot_count", "memory": "workmem", "spills": "num_diskhits", "broadcasts": "bcast_rows"}
+QUERY_RESOURCES = {
+    "slots": "slot_count",
+    "memory": "workmem",
+    "spills": "num_diskhits",
+    "broadcasts": "bcast_rows",
+    "broadcast_joins": "inner_bcast_count",
+}
+
+# A poll is compared with up to so many ok polls before it, about half a day, and isn't judged without so many.
+BASELINE_POLLS = 720
+LEAST_BASELINE_POLLS = 5
+
+# A slow poll has at least so many more queries held up than usual, and so many times the usual fluctuation.
+LEAST_RISE = 3
+FLUCTUATIONS = 4
 
 # A null `period_start` stands for all of a cluster's calm polls.
 PERIOD_KEY = [CLUSTER, "period_start"]
 
+# A query's time in one period, or in the calm polls. Unlike `period_start`, `stay` is never null, so it joins.
+_STAY_KEY = [*QUERY_KEY, "stay"]
 
-def slow_periods(profile: DataFrame, polls: DataFrame, deviations: float = 1.0, min_polls: int = 2) -> DataFrame:
-    """Runs of polls whose held-up queries exceed their cluster's mean by more than `deviations` standard deviations."""
+
+def _with_baseline(held_up: DataFrame) -> DataFrame:
+    """Add each poll's `usual` count and its usual `step` from one poll to the next, from the polls before it.
+
+    They are the lower quartile and the median, so a jam counts as usual only once it fills three quarters of the
+    baseline. A window holds one block of a cluster's polls, and the block before as its background.
+    """
+    position = F.col("position")
+    own_block = F.floor(position / (BASELINE_POLLS + 1))
+    in_block = Window.partitionBy(CLUSTER, "block").orderBy(position)
+    baseline = in_block.rowsBetween(-BASELINE_POLLS, -1)
+    return (
+        number_in_time(held_up, [CLUSTER], "snapshot_ts", "position")
+        .withColumn("block", F.explode(F.array(own_block, own_block + 1)))
+        .withColumn("change", F.abs(F.col("peak_held_up") - F.lag("peak_held_up").over(in_block)))
+        .withColumn("usual", F.percentile("peak_held_up", 0.25).over(baseline))
+        .withColumn("step", F.percentile("change", 0.5).over(baseline))
+        .where((F.col("block") == own_block) & (position >= LEAST_BASELINE_POLLS))
+        .select(*held_up.columns, "usual", "step")
+    )
+
+
+def slow_periods(profile: DataFrame, polls: DataFrame, least_rise: int = LEAST_RISE, min_polls: int = 2) -> DataFrame:
+    """Runs of at least `min_polls` polls with clearly more queries held up than in the polls before them.
+
+    The usual fluctuation is the usual step, but at least that of independent arrivals, the root of the usual count.
+    """
     is_held_up = (F.col("state") == WAITING) | (F.col("num_diskhits") > 0)
     counted = profile.groupBy(*POLL_KEY).agg(F.count_if(is_held_up).alias("peak_held_up"))
-    held_up = ok_polls(polls).join(counted, POLL_KEY, "left").fillna(0)
-    limits = held_up.groupBy(CLUSTER).agg(
-        (F.avg("peak_held_up") + deviations * F.stddev_pop("peak_held_up")).alias("limit")
-    )
-    slow = salted_join(held_up, limits, [CLUSTER]).where(F.col("peak_held_up") > F.col("limit"))
+    held_up = checkpoint(ok_polls(polls).join(counted, POLL_KEY, "left").fillna(0))
+    margin = F.greatest(F.lit(least_rise), FLUCTUATIONS * F.greatest("step", F.sqrt("usual")))
+    slow = _with_baseline(held_up).where(F.col("peak_held_up") >= F.col("usual") + margin)
     pieces = single_poll_pieces(slow, ok_polls(polls), MAX_POLL_GAP)
     return (
         merge_runs(pieces, [CLUSTER], measures={"n_polls": F.sum, "peak_held_up": F.max})
@@ -79,18 +119,26 @@ def _query_loads(profile: DataFrame, weighted_polls: DataFrame) -> DataFrame:
     return salted_join(amounts, scales, [CLUSTER, "resource"]).withColumn("load", F.col("amount") / F.col("scale"))
 
 
-def _table_shares(scans: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each catalog table's `share` of the rows that a query read from such tables."""
+def _table_shares(by_query: DataFrame, periods: DataFrame, scans: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each catalog table's `share` of the rows that a query had begun to read from such tables by a period's end."""
     tables = catalog_entries(catalog, "table", "table_id", "tablename").select(*TABLE_NAME_KEY)
-    read = (
-        distinct_scans(scans.where(F.col("row_count") > 0), "row_count")
-        .groupBy(*QUERY_KEY, "tablename")
+    ends = periods.select(*PERIOD_KEY, "period_end")
+    started = distinct_scans(scans.where(F.col("row_count") > 0), "row_count", "starttime")
+    tallies = (
+        snap_to_marks(started, "starttime", ends.select(CLUSTER, F.col("period_end").alias("mark_ts")), HOUR)
+        .groupBy(*QUERY_KEY, "tablename", "mark_ts")
         .agg(F.sum(F.col("row_count").cast("double")).alias("n_rows"))
     )
-    known = checkpoint(salted_join(read, tables, TABLE_NAME_KEY, "left_semi"))
-    totals = known.groupBy(*QUERY_KEY).agg(F.sum("n_rows").alias("total"))
+    stays = by_query.select(*PERIOD_KEY, "query_id", "stay").distinct().join(ends, PERIOD_KEY, "left")
+    read = checkpoint(
+        salted_join(salted_join(tallies, tables, TABLE_NAME_KEY, "left_semi"), stays, QUERY_KEY, ways=LIGHT_SALT_WAYS)
+        .where(F.col("period_end").isNull() | (F.col("mark_ts") <= F.col("period_end")))
+        .groupBy(*_STAY_KEY, "tablename")
+        .agg(F.sum("n_rows").alias("n_rows"))
+    )
+    totals = read.groupBy(*_STAY_KEY).agg(F.sum("n_rows").alias("total"))
     share = (F.col("n_rows") / F.col("total")).alias("share")
-    return known.join(totals, QUERY_KEY).select(*QUERY_KEY, "tablename", share)
+    return salted_join(read, totals, _STAY_KEY, ways=LIGHT_SALT_WAYS).select(*_STAY_KEY, "tablename", share)
 
 
 def _node_loads(node_samples: DataFrame, weighted_polls: DataFrame) -> DataFrame:
@@ -135,14 +183,16 @@ def slowdown_causes(
 ) -> DataFrame:
     """Per slow period and `kind` of suspect ('query', 'user', 'table', 'node'): the `k` with the most excess load.
 
-    A user bears the load of their queries, and a table that of the queries reading it, in proportion to rows read.
-    `main_resource` is what the suspect's load rose in most. A period without any suspect gives one row of nulls.
+    A user bears the load of their queries, and a table that of the queries reading it, in proportion to the rows
+    of the scans begun by the period's end. `main_resource` is what the suspect's load rose in most, the broadcasting
+    joins of its plans included. A period without any suspect gives one row of nulls.
     """
     periods = checkpoint(slow_periods(profile, polls))
     weighted_polls = checkpoint(_weighted_polls(polls, periods))
-    by_query = checkpoint(_query_loads(profile, weighted_polls))
-    shared_load = F.col("load") * F.col("share")
-    by_table = by_query.join(_table_shares(scans, catalog), QUERY_KEY).withColumn("load", shared_load)
+    stay = F.coalesce(F.col("period_start").cast("string"), F.lit("calm"))
+    by_query = checkpoint(_query_loads(profile, weighted_polls).withColumn("stay", stay))
+    shares = salted_join(_table_shares(by_query, periods, scans, catalog), by_query, _STAY_KEY, ways=LIGHT_SALT_WAYS)
+    by_table = shares.withColumn("load", F.col("load") * F.col("share"))
     kinds = {
         "query": (by_query, "query_id"),
         "user": (by_query, "username"),

@@ -12,8 +12,8 @@ from fleetgauge.sources.telemetry import Telemetry
 
 
 def filter_running(spark: SparkSession, source: str) -> DataFrame:
-    """List the running statements of every poll, with their whole text."""
-    return users.filter_running(Telemetry.open(spark, source).recent_queries)
+    """List the running statements of every poll once each, with their whole text."""
+    return users.filter_running(Telemetry.open(spark, source).recent_queries).distinct()
 
 
 def running_by_user(spark: SparkSession, source: str) -> DataFrame:
@@ -110,8 +110,8 @@ def query_disk_hits(spark: SparkSession, source: str) -> DataFrame:
 
 
 def filter_broadcast_plans(spark: SparkSession, source: str) -> DataFrame:
-    """List the plan lines of broadcasting joins, with their whole conditions."""
-    return profiles.filter_broadcast_plans(Telemetry.open(spark, source).plan_nodes)
+    """List the plan lines of broadcasting joins once each, with their whole conditions."""
+    return profiles.filter_broadcast_plans(Telemetry.open(spark, source).plan_nodes).distinct()
 
 
 def join_running_plans(spark: SparkSession, source: str) -> DataFrame:

@@ -5,7 +5,7 @@ from fleetgauge.plans.shared_sql import LOCAL_START, POLLED_QUERIES
 
 _POLLED_QUERY = "cluster_name, snapshot_ts, query_id"
 
-FILTER_RUNNING = "SELECT * FROM recent_queries WHERE rtrim(status, ' ') = 'Running'"
+FILTER_RUNNING = "SELECT DISTINCT * FROM recent_queries WHERE rtrim(status, ' ') = 'Running'"
 
 RUNNING_BY_USER = f"""
     SELECT cluster_name, snapshot_ts, rtrim(user_name, ' ') AS user_name, count(*) AS n
@@ -44,7 +44,7 @@ JOIN_STEPS = f"SELECT {_POLLED_QUERY}, workmem, num_diskhits, username FROM ({UN
 QUERY_WORKMEM = f"SELECT {_POLLED_QUERY}, workmem FROM ({UNFILLED_PROFILE})"
 QUERY_DISK_HITS = f"SELECT {_POLLED_QUERY}, num_diskhits FROM ({UNFILLED_PROFILE})"
 
-FILTER_BROADCAST_PLANS = "SELECT * FROM plan_nodes WHERE plannode LIKE '%DS_BCAST_INNER%'"
+FILTER_BROADCAST_PLANS = "SELECT DISTINCT * FROM plan_nodes WHERE plannode LIKE '%DS_BCAST_INNER%'"
 
 JOIN_RUNNING_PLANS = f"""
     SELECT cluster_name, query_id, nodeid, plannode, logged_at, max(snapshot_ts) AS last_running_ts

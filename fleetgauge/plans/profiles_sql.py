@@ -174,14 +174,34 @@ PLAN_ESTIMATE_ERRORS = rf"""
 """
 
 RECURRING_STATEMENTS = rf"""
-    WITH runs AS (
-        SELECT cluster_name, pid, starttime, max(rtrim(user_name, ' ')) AS user_name, max(duration) / 1e6 AS secs,
-               query_text.regexp_replace('(?s)('')[^'']*''|--[^\n]*|/\*.*?\*/', ' \1 ', 'g')
-                         .regexp_replace('\x27|\b[0-9]+', ' ? ', 'g')
-                         .regexp_replace('[ \t\r\n]+', ' ', 'g')
-                         .regexp_replace('\?[ ,.?]*\?', '?', 'g')
-                         .trim(' ;').lower() AS shape
-        FROM recent_queries {IN_OK_POLL} WHERE query_text IS NOT NULL GROUP BY ALL
+    WITH split AS (
+        SELECT query_text, regexp_extract_all(
+            query_text,
+            '(?s)--[^\n]*|/\*.*?(?:\*/|$)|[beBEnNxX]?\x27(?:\x27\x27|\\.?|[^\x27\\])*\x27?|\$\$.*?(?:\$\$|$)'
+            || '|(?:\d+\.?\d*|\.\d+)(?:[eE][-+]?\d+)?|"(?:""|[^"])*"?|[\pL\pM\pN_][\pL\pM\pN_$]*'
+            || '|[<>!]=|<>|::|\|\||[^\s\v\pZ]'
+        ).list_filter(lambda token: token[:2] NOT IN ('--', '/*')).list_transform(
+            lambda token: CASE WHEN regexp_matches(token, '^(?:[a-zA-Z]?\x27|\$\$|\.?\d)') THEN '?'
+                               WHEN token[1] = '"' THEN token ELSE lower(token) END
+        ) AS tokens
+        FROM (SELECT DISTINCT query_text FROM recent_queries WHERE query_text IS NOT NULL)
+    ),
+    unsigned AS (
+        SELECT query_text, list_filter(tokens, lambda token, i: (
+            token IN ('+', '-') AND tokens[i + 1] = '?' AND regexp_full_match(
+                tokens[i - 1], '[-+*/%=<>!(,\[|]+|select|where|having|on|and|or|not|between|when|then|else|limit|offset'
+            )
+        ) IS NOT TRUE) AS tokens FROM split
+    ),
+    shapes AS (
+        SELECT query_text, trim(coalesce(array_to_string(list_filter(tokens, lambda token, i: (
+            (tokens[i - 1] = '?' AND token = ',' AND tokens[i + 1] = '?')
+            OR (i > 2 AND tokens[i - 2] = '?' AND tokens[i - 1] = ',' AND token = '?')
+        ) IS NOT TRUE), ' '), ''), ' ;') AS shape FROM unsigned
+    ),
+    runs AS (
+        SELECT cluster_name, pid, starttime, shape, max(rtrim(user_name, ' ')) AS user_name, max(duration) / 1e6 AS secs
+        FROM recent_queries {IN_OK_POLL} JOIN shapes USING (query_text) GROUP BY ALL
     )
     SELECT cluster_name, shape, count(*) AS n_runs, count(DISTINCT user_name) AS n_users, sum(secs) AS total_seconds,
            max(secs) AS longest_seconds, max(starttime) AS last_start_ts
@@ -194,8 +214,11 @@ SLOW_PERIODS = f"""
         FROM {OK_POLLS} LEFT JOIN ({QUERY_PROFILE}) USING (cluster_name, snapshot_ts) GROUP BY ALL
     ),
     marked AS (
-        SELECT *, n > avg(n) OVER same_cluster + stddev_pop(n) OVER same_cluster AS slow
-        FROM held_up WINDOW same_cluster AS (PARTITION BY cluster_name)
+        SELECT *, quantile_cont(n, 0.25) OVER earlier AS usual,
+               count(*) OVER earlier >= 5
+               AND n >= usual + greatest(3, 4 * median(change) OVER earlier, 4 * sqrt(usual)) AS slow
+        FROM (SELECT *, abs(n - lag(n) OVER (PARTITION BY cluster_name ORDER BY snapshot_ts)) AS change FROM held_up)
+        WINDOW earlier AS (PARTITION BY cluster_name ORDER BY snapshot_ts ROWS BETWEEN 720 PRECEDING AND 1 PRECEDING)
     ),
     linked AS (
         SELECT *, (lag(slow) OVER in_time AND lag(snapshot_ts) OVER in_time >= snapshot_ts - INTERVAL 5 MINUTE)

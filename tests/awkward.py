@@ -7,6 +7,7 @@ are often null, rows repeat, polls come late, and plans have gaps, cycles and id
 
 import math
 from datetime import datetime, timedelta
+from itertools import product
 from random import Random
 
 from fleetgauge.functions.hardware import HARDWARE_UNITS
@@ -66,6 +67,11 @@ class AwkwardCluster:
                 self.logs(query, self.poll_times[-6:])
         for query in (1, 2**40, *range(900, 912)):
             self.logs(query, self.poll_times)
+        self.jam(self.poll_times[-5:-1])
+
+    def jam(self, moments: list[datetime]) -> None:
+        for moment, query in product(moments, range(500, 512)):
+            self.add("queue_state", False, snapshot_ts=moment, query_id=query, state="QueuedWaiting", queue_time=query)
 
     def catalog(self) -> None:
         kinds = {"user": range(1, 7), "database": [1], "schema": range(1, 5), "table": range(1, 15)}

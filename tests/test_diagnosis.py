@@ -1,10 +1,12 @@
 """Slowdown causes and design advice find what a test has planted."""
 
 from collections import defaultdict
+from random import Random
 
+from fleetgauge.operators import slowdowns
 from fleetgauge.plans import profiles, tables
 from tests.compare import assert_rows, tuples
-from tests.fleet import at
+from tests.fleet import at, frame
 
 
 def running(fleet, minute, query, user, gigabytes):
@@ -18,6 +20,9 @@ def test_the_newcomer_is_blamed_and_not_the_ever_present_heavy_query(spark, flee
         fleet.add("catalog_objects", kind="table", oid=oid, object_name=f"{name}_table")
         fleet.add("scans", query_id=oid, perm_table_name=f"{name}_table", row_count=100)
     fleet.add("scans", query_id=1, perm_table_name="Scratch Result", row_count=10**6)
+    fleet.add("catalog_objects", kind="table", oid=9, object_name="read_afterwards")
+    fleet.add("scans", query_id=1, perm_table_name="read_afterwards", row_count=10**6, starttime=at(12, seconds=1))
+    fleet.add("plan_nodes", query_id=1, plannode="Hash Join DS_BCAST_INNER")
     for minute in range(20):
         is_slow = minute in (10, 11, 12)
         running(fleet.poll(minute), minute, query=0, user=0, gigabytes=50)
@@ -35,6 +40,26 @@ def test_the_newcomer_is_blamed_and_not_the_ever_present_heavy_query(spark, flee
         causes.select("kind", "rank", "suspect"),
         [("query", 1, "1"), ("user", 1, "newcomer"), ("table", 1, "newcomer_table"), ("node", 1, "Compute-1")],
     )
+    assert_rows(causes.where("kind = 'query'").select("main_resource"), [("broadcast_joins",)])
+
+
+def test_a_long_jam_is_one_period_and_steady_noise_is_none(spark, fleet):
+    draw = Random(0)
+    waiting = {
+        "jam": [0] * 40 + [50] * 60,
+        "late jam": [draw.randint(3, 8) for _ in range(700)] + [40] * 100 + [5] * 10,
+        "even noise": [draw.randint(0, 10) for _ in range(1000)],
+        "rare waits": [draw.choice([0, 0, 0, 0, 1, 2]) for _ in range(1000)],
+    }
+    rows = []
+    for cluster, counts in waiting.items():
+        fleet.poll(*range(len(counts)), cluster_name=cluster)
+        rows += [(cluster, at(minute), "QueuedWaiting", 0) for minute, n in enumerate(counts) for _ in range(n)]
+    profile = frame(spark, "cluster_name string, snapshot_ts timestamp_ntz, state string, num_diskhits long", rows)
+    assert_rows(
+        slowdowns.slow_periods(profile, fleet.telemetry(spark).polls),
+        [("jam", at(40), at(99), 60, 50), ("late jam", at(700), at(799), 100, 40)],
+    )
 
 
 def test_suspects_are_ranked_without_gaps_on_awkward_rows(spark, awkward):

@@ -98,3 +98,27 @@ def test_node_names(check):
     check("int", hardware.node_names, {3: ["Compute-0", "Compute-1", "Leader"], 1: ["Leader"], 0: [], -1: [], None: []})
     of_three = {"Compute-1": True, "Leader": True, "Compute-2": False, "Compute-01": False, "Compute-1\n": False}
     check("string", lambda node: hardware.is_configured_node(node, F.lit(3)).eqNullSafe(True), of_three)
+
+
+def test_node_names_come_in_blocks(check):
+    last_block = {4098: ["Compute-4096", "Leader"], 4096: []}
+    check("int", lambda num_nodes: hardware.node_names(num_nodes, hardware.NODES_PER_BLOCK), last_block)
+    check("int", lambda num_nodes: F.size(hardware.node_names(num_nodes)), {2**31 - 1: hardware.NODES_PER_BLOCK})
+
+
+def test_statements_have_one_shape_exactly_if_they_differ_only_in_literals(check):
+    # The statements are made up for the test.
+    same = ["x = 5", "x = -5", "x = 1e5", "x=5", "X=+.5E-3;"]
+    same += [r"x = 'it\'s a'", "x = 'it''s -- a' -- b", "x/* ' */= 'cut"]
+    shapes = dict.fromkeys([*same, "x = '" + "long''" * 20_000 + "'"], "x = ?") | {
+        'from "2023"': 'from "2023"',
+        'FROM "2024"': 'from "2024"',
+        "from Café1": "from café1",
+        "from café2": "from café2",
+        'select "A, ""b"" ? , ? = - ?"': 'select "A, ""b"" ? , ? = - ?"',
+        "a-1 <= b - -2": "a - ? <= b - ?",
+        "x in (1,-2, 'a') and y between -1 and -3": "x in ( ? ) and y between ? and ?",
+        "": "",
+        None: None,
+    }
+    check("string", text.statement_shape, shapes)
