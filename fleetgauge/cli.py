@@ -8,12 +8,16 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.extraction import database_to_reports
 from fleetgauge.jobs import STREAMS, Stream, batch_jobs
 from fleetgauge.session import build_session
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.files import stream_telemetry
 from fleetgauge.sources.telemetry import Telemetry, delivered_format, table_path
 
+# The one job whose source is a database instead of a folder.
+EXTRACTION = database_to_reports.__name__
+
 # The job parameters that can be given as options: how each is parsed, and what it means.
 OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "output": (str, "folder that the job writes to and resumes from"),
@@ -25,7 +29,6 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "k": (int, "number of ranks or classes"),
     "period": (int, "polls between two refreshes"),
     "max_gap": (int, "longest pause between polls, in seconds, that is not a gap"),
-    "max_query_age": (int, "seconds within which every query ends, so that older log files can be skipped"),
     "late_after": (int, "seconds after which a poll counts as late"),
     "overlap": (int, "seconds by which the second run reaches back"),
     "min_percent": (float, "least share of a cluster's scans"),
@@ -37,7 +40,6 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "inputs": (lambda names: names.split(","), "tables that the statement reads, separated by commas"),
     "parameters": (json.loads, "values for the statement's markers, as a JSON object"),
     "interval": (str, "pause between batches, such as '60 seconds'; without it the stream ends once caught up"),
-    "max_lateness": (str, "lateness beyond which rows may be ignored, such as '7 days', to bound the state"),
     "silence": (int, "seconds without a sample after which a node is silent"),
     "window": (int, "seconds before a spill in which broadcasts count"),
 }
@@ -53,14 +55,19 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("source", help=f"folder of raw telemetry{'' if name in STREAMS else ', or an archive'}")
         if name in STREAMS:
             command.add_argument("--output", dest="path", metavar="OUTPUT", required=True, help=OPTIONS["output"][1])
-        parameters = list(inspect.signature(job).parameters)
-        if "telemetry" in parameters:
-            parameters.append("max_query_age")
-        for parameter in parameters:
+        for parameter in inspect.signature(job).parameters:
             if parameter in OPTIONS:
                 parse, meaning = OPTIONS[parameter]
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, type=parse, default=argparse.SUPPRESS, help=meaning)
+
+    description = inspect.getdoc(database_to_reports)
+    command = commands.add_parser(EXTRACTION, help=description.splitlines()[0], description=description)
+    command.add_argument("source", type=Database, help="JDBC URL of the source database")
+    command.add_argument("--archive", required=True, help="archive that the extract is added to")
+    command.add_argument("--output", required=True, help="folder that the reports are written to")
+
+    for command in commands.choices.values():
         command.add_argument("--save", help="new folder to write the result to as Parquet, in place of showing it")
         command.add_argument("--show", type=int, default=20, help="number of result rows to print")
     return parser
@@ -73,7 +80,7 @@ def _follow(spark: SparkSession, source: str, stream: Stream, options: dict[str,
         for relation in stream.follows
     ]
     if "telemetry" in inspect.signature(stream.start).parameters:
-        options["telemetry"] = Telemetry.open(spark, source, options.pop("max_query_age", None))
+        options["telemetry"] = Telemetry.open(spark, source)
     return stream.start(*followed, **options).wait()
 
 
@@ -84,6 +91,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if name in STREAMS:
         result = _follow(spark, source, STREAMS[name], options)
+    elif name == EXTRACTION:
+        result = database_to_reports(spark, source, **options)
     else:
         result = batch_jobs()[name](spark, source, **options)
     if save:

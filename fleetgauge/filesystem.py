@@ -19,20 +19,14 @@ class FileSystem:
         """The path with its scheme and authority, as clients other than Hadoop's need it."""
         return self._client.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def size_of(self, folder: str) -> int:
-        """The bytes of all files under a folder."""
-        return self._client.getContentSummary(self._path(folder)).getLength()
-
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries; none if it doesn't exist."""
         entries = self._client.listStatus(self._path(folder)) if self.exists(folder) else []
         return [entry.getPath().getName() for entry in entries]
 
-    def last_match(self, folder: str, pattern: str) -> str | None:
-        """The last path in name order that matches a glob pattern in `folder`, if any."""
-        literal = "".join(f"\\{char}" if char in "\\*?[]{}" else char for char in folder)
-        matches = self._client.globStatus(self._path(f"{literal}/{pattern}"))
-        return matches[len(matches) - 1].getPath().toString() if matches else None
+    def remove_at_exit(self, folder: str) -> None:
+        """Have a working folder that this application made removed when the application ends."""
+        self._client.deleteOnExit(self._path(folder))
 
     def read_text(self, path: str) -> str:
         stream = self._client.open(self._path(path))
@@ -41,12 +35,13 @@ class FileSystem:
         finally:
             stream.close()
 
-    def publish(self, path: str, text: str) -> bool:
-        """Make a complete file appear at `path` in one step. Returns False, leaving it alone, if one is there."""
+    def publish(self, path: str, text: str) -> None:
+        """Make a complete file appear at `path` in one step. One that is already there is left alone, as an error."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._client.create(draft, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        return not self._client.exists(target) and self._client.rename(draft, target)
+        if self._client.exists(target) or not self._client.rename(draft, target):
+            raise FileExistsError(f"Another writer has published {path}")

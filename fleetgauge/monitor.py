@@ -10,16 +10,14 @@ from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, epoch_seconds
 from fleetgauge.operators.extensions import CustomMetric
 from fleetgauge.operators.history import STAMP
-from fleetgauge.operators.metrics import DEFAULT_PREFIX
-from fleetgauge.operators.polls import carry_forward
-from fleetgauge.operators.storage import disk_usage_metrics
+from fleetgauge.operators.metrics import DEFAULT_PREFIX, key_tag, points_from_json
 from fleetgauge.primitives.joins import stack
-from fleetgauge.schemas import CLUSTER, DOUBLE, LONG, TEXT, TIMESTAMP, schema_of
+from fleetgauge.schemas import CLUSTER, POLL_KEY, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import map_concurrently
-from fleetgauge.sinks.database import DatabaseTable
+from fleetgauge.sinks.disk_usage import DISK_USAGE_REPORT, DiskUsageDelivery
 from fleetgauge.sinks.history import QueryHistory, ScanHistory, TableHistory
-from fleetgauge.sinks.incremental import AppendedReport, IncrementalOutput
-from fleetgauge.sinks.metrics import GaugeSink, MetricDelivery, PointSink, Route, Sender, route_outputs
+from fleetgauge.sinks.incremental import AppendedReport
+from fleetgauge.sinks.metrics import Delivery, GaugeSink, MetricDelivery, PointSink, Route, route_outputs
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
@@ -31,11 +29,9 @@ SNAPSHOT_GAUGES = {
     "query_series": reports.query_series,
 }
 
-# Every metric goes to the gauges. Disk usage, which is watched over months, also goes to the time-series store.
-DISK_USAGE_REPORT = "carry_forward"
-DISK_USAGE_ROUTE = Route(tag="schema", points_name="disk_usage_points")
+POLL_GAUGES = {**SNAPSHOT_GAUGES, "node_health": reports.node_health}
 
-METRIC_REPORTS = {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: reports.disk_usage_metrics}
+METRIC_REPORTS = {**POLL_GAUGES, DISK_USAGE_REPORT: reports.disk_usage_metrics}
 
 
 def deliver(
@@ -48,96 +44,88 @@ def deliver(
     return gauges, points
 
 
-def disk_usage_log(store: Store) -> AppendedReport:
-    """The disk usage per schema of every capture so far."""
-    schema = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, schema_name=TEXT, mbytes=LONG, pct=DOUBLE)
-    return AppendedReport(store, "disk_usage", reports.schema_disk_usage, schema)
-
-
 def node_gap_log(store: Store) -> AppendedReport:
     """The hardware gauges that each poll so far had no datapoint for."""
     schema = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, node=TEXT, metric=TEXT, reason=TEXT)
     return AppendedReport(store, "node_gaps", reports.missing_node_metrics, schema)
 
 
+def _records(rows: DataFrame, sink: str, name: Column | str, item: Column | str, value: str = "value") -> DataFrame:
+    chosen = rows.select(CLUSTER, F.lit(sink), "report", "snapshot_ts", name, item, F.col(value).cast("double"))
+    return chosen.toDF(CLUSTER, "sink", "report", "snapshot_ts", "name", "item", "value")
+
+
+def _point_records(arrays: DataFrame) -> DataFrame:
+    """The points of JSON arrays (`payload`) of a `report` and poll, in the form of `Monitor.read`."""
+    points = points_from_json(arrays.withColumnRenamed("metric", "name"), "payload", ["report", *POLL_KEY, "name"])
+    return _records(points, "points", "name", key_tag()["value"])
+
+
+def history_records(histories: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the three histories in the form of `Monitor.read`: each with its key and its chief measure."""
+    shown = {
+        "query_history": (F.col("query_id").cast("string"), "state", "num_diskhits"),
+        "scan_history": (F.concat_ws("/", "query_id", "queue"), "tablename", "rows_scan"),
+        "table_history": ("schemaname", "tablename", "m1_num_scan"),
+    }
+    return stack(
+        _records(rows.withColumns({"report": F.lit(name), "snapshot_ts": F.col(STAMP)}), "history", *shown[name])
+        for name, rows in histories.items()
+    )
+
+
 class Monitor:
     """All outputs of the collector under one folder.
 
     Each output has a store and a ledger of its own. So they advance side by side, and after a stop each one picks up
-    exactly the polls that it lacks. `custom_metrics` are delivered beside the built-in ones, and `routes` changes where
-    a report goes.
+    exactly the polls that it lacks. `custom_metrics` are delivered beside the built-in ones. With a `database`, the
+    three histories are kept there too, in the tables of `published`.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        prefix: str = DEFAULT_PREFIX,
+        delivery: Delivery = Delivery(),
         time_zone: str = DEFAULT_TIME_ZONE,
-        send_gauges: Sender | None = None,
-        send_points: Sender | None = None,
         custom_metrics: Sequence[CustomMetric] = (),
-        routes: Mapping[str, Route] | None = None,
+        database: Database | None = None,
     ):
         def store(name: str) -> Store:
             return Store(spark, f"{path}/{name}")
 
-        self.disk_usage = disk_usage_log(store("disk_usage"))
-        self.node_gaps = node_gap_log(store("node_gaps"))
         custom = {metric.report: partial(reports.custom_metric, metric=metric) for metric in custom_metrics}
-        self.metrics = MetricDelivery(
-            store("metrics"),
-            {**METRIC_REPORTS, DISK_USAGE_REPORT: self._carried_disk_usage, **custom},
-            {DISK_USAGE_REPORT: DISK_USAGE_ROUTE, **(routes or {})},
-            prefix,
-            send_gauges,
-            send_points,
-        )
+        self.metrics = MetricDelivery(store("metrics"), POLL_GAUGES | custom, delivery)
+        self.disk_usage = DiskUsageDelivery(store("disk_usage"), delivery)
+        self.node_gaps = node_gap_log(store("node_gaps"))
         self.histories = {
             "query_history": QueryHistory(store("query_history"), time_zone),
             "scan_history": ScanHistory(store("scan_history"), time_zone),
             "table_history": TableHistory(store("table_history")),
         }
-
-    def _carried_disk_usage(self, telemetry: Telemetry) -> DataFrame:
-        """Stored captures are carried forward, so the disk blocks of an earlier run are never read again."""
-        return disk_usage_metrics(carry_forward(telemetry.polls, self.disk_usage.read()))
+        self.published = {name: history.publish_to(database) for name, history in self.histories.items() if database}
 
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Bring every output up to date with `polls`, by default all of the telemetry's."""
         offered = telemetry.polls if polls is None else polls
-
-        def update_in_turn(outputs: list[IncrementalOutput]) -> None:
-            for output in outputs:
-                output.update(telemetry, offered)
-
-        independent = [[output] for output in (*self.histories.values(), self.node_gaps)]
-        map_concurrently(self.metrics.store.spark, update_in_turn, [[self.disk_usage, self.metrics], *independent])
-
-    def publish(self, database: Database) -> None:
-        """Bring the three histories' tables in a relational database up to date, creating them if absent."""
-        for name, history in self.histories.items():
-            rows = history.read()
-            DatabaseTable(rows.sparkSession, database, name, rows.schema, history.table.key).upsert(rows)
+        outputs = [*self.histories.values(), self.metrics, self.disk_usage, self.node_gaps]
+        map_concurrently(self.metrics.store.spark, lambda output: output.update(telemetry, offered), outputs)
 
     def read(self) -> DataFrame:
-        """What the sinks hold: per cluster, sink and report, the records and the Unix seconds of the first and last."""
-
-        def entries(rows: DataFrame, sink: str, report: Column, time: str, size: Column) -> DataFrame:
-            columns = {"sink": F.lit(sink), "report": report, "time": F.col(time), "size": size}
-            return rows.select(CLUSTER, *(value.alias(name) for name, value in columns.items()))
-
-        held = [
-            entries(self.metrics.gauges.records.read(), "gauges", F.col("report"), "snapshot_ts", F.lit(1)),
-            entries(self.metrics.points.records.read(), "points", F.col("report"), "snapshot_ts", F.col("n_points")),
-            *(entries(table.read(), "history", F.lit(name), STAMP, F.lit(1)) for name, table in self.histories.items()),
-        ]
+        """Every gauge, point and history row held: its cluster, `sink`, `report`, poll, `name`, `item` and `value`."""
+        outputs = [self.metrics, self.disk_usage]
+        gauges = _records(stack(output.gauges.records.read() for output in outputs), "gauges", "metric", "metric_key")
+        points = _point_records(stack(output.points.records.read() for output in outputs))
+        return stack([gauges, points, history_records({name: each.read() for name, each in self.histories.items()})])
+
+    def summary(self) -> DataFrame:
+        """Per cluster, sink and report: the records held, and the Unix seconds of the first and the last."""
         return (
-            stack(held)
+            self.read()
             .groupBy(CLUSTER, "sink", "report")
             .agg(
-                F.sum("size").alias("n_records"),
-                epoch_seconds(F.min("time")).alias("first_epoch"),
-                epoch_seconds(F.max("time")).alias("last_epoch"),
+                F.count("*").alias("n_records"),
+                epoch_seconds(F.min("snapshot_ts")).alias("first_epoch"),
+                epoch_seconds(F.max("snapshot_ts")).alias("last_epoch"),
             )
         )

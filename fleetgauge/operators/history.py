@@ -108,16 +108,22 @@ def merge_query_history(*histories: DataFrame) -> DataFrame:
     return folded.select("*", "latest.*").select(*rows.columns)
 
 
+def with_outdated(rows: DataFrame, poll_times: DataFrame, time: str = STAMP) -> DataFrame:
+    """Add `is_outdated`: whether `poll_times` has a poll of the row's cluster after the row's own time."""
+    latest = poll_times.groupBy(CLUSTER).agg(F.max("snapshot_ts").alias("latest_poll_ts"))
+    is_outdated = (F.col(time) < F.col("latest_poll_ts")).eqNullSafe(True)
+    return salted_join(rows, latest, [CLUSTER], "left").select(*rows.columns, is_outdated.alias("is_outdated"))
+
+
 def close_finished_queries(history: DataFrame, poll_times: DataFrame) -> DataFrame:
     """Mark a query as done if `poll_times`, a list of ok polls, has a later one for its cluster, even an empty one."""
-    latest = poll_times.groupBy(CLUSTER).agg(F.max("snapshot_ts").alias("latest_poll_ts"))
-    state = F.when(F.col(STAMP) < F.col("latest_poll_ts"), DONE).otherwise(F.col("state"))
-    return salted_join(history, latest, [CLUSTER], "left").withColumn("state", state).select(*history.columns)
+    state = F.when(F.col("is_outdated"), DONE).otherwise(F.col("state"))
+    return with_outdated(history, poll_times).withColumn("state", state).select(*history.columns)
 
 
 def query_history_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The queries that a merge inserted, updated or merely closed, with their state and disk hits before it."""
-    touched = KeyFilter(after.select(*QUERY_KEY)).keep_if_cheap(before)
+    touched = KeyFilter(after.select(*QUERY_KEY)).keep(before)
     old = touched.select(*QUERY_KEY, *(F.col(name).alias(f"old_{name}") for name in ("state", "num_diskhits", STAMP)))
     change = (
         F.when(F.col(f"old_{STAMP}").isNull(), "insert")

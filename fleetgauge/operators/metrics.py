@@ -96,7 +96,13 @@ def points_to_json(points: DataFrame, *extra_keys: str) -> DataFrame:
     )
 
 
-def points_from_json(arrays: DataFrame, payload: str = "value") -> DataFrame:
-    """One row per point of each JSON array, with the `batch_size` of its array."""
-    parsed = arrays.select(F.from_json(payload, ArrayType(POINT_SCHEMA), {"mode": "FAILFAST"}).alias("points"))
-    return parsed.withColumn("batch_size", F.size("points").cast("bigint")).select(F.inline("points"), "batch_size")
+def points_from_json(arrays: DataFrame, payload: str = "value", keep: Sequence[str] = ()) -> DataFrame:
+    """One row per point of each JSON array, with the `keep` columns and the `batch_size` of its array."""
+    parsed = arrays.select(*keep, F.from_json(payload, ArrayType(POINT_SCHEMA), {"mode": "FAILFAST"}).alias("points"))
+    sized = parsed.withColumn("batch_size", F.size("points").cast("bigint"))
+    return sized.select(*keep, F.inline("points"), "batch_size")
+
+
+def key_tag() -> Column:
+    """The `key` and `value` of a point's tag other than its cluster; null for a default row."""
+    return F.get(F.map_entries(F.map_filter("tags", lambda name, _: name != CLUSTER_TAG)), 0)

@@ -152,7 +152,7 @@ def query_profile(
 
 def sort_query_profile(profile: DataFrame) -> DataFrame:
     """Order each poll by query, state and queue."""
-    return profile.orderBy(*POLLED_QUERY_KEY, "state", "queue")
+    return profile.repartition(*POLL_KEY).sortWithinPartitions(*POLLED_QUERY_KEY, "state", "queue")
 
 
 def query_series(queue_state: DataFrame, query_steps: DataFrame, polls: DataFrame) -> DataFrame:
@@ -210,4 +210,4 @@ def query_scan_profile(
 
 def sort_scan_profile(profile: DataFrame) -> DataFrame:
     """Order each poll by query, and each query by table."""
-    return profile.orderBy(*POLLED_QUERY_KEY, "tablename")
+    return profile.repartition(*POLL_KEY).sortWithinPartitions(*POLLED_QUERY_KEY, "tablename")

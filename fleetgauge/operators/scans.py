@@ -21,9 +21,10 @@ from fleetgauge.functions.times import (
     micros_between,
     period_number,
     scan_seconds,
+    seconds_between,
 )
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import broadcast_if_few, salted_join
 from fleetgauge.schemas import CLUSTER, SCANS, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
@@ -72,10 +73,16 @@ def started_within(as_of: Column, horizons: Sequence[Horizon]) -> Column:
     return (F.col("starttime") > earliest_start(as_of, horizons)) & (F.col("starttime") < as_of)
 
 
-def horizon_span(refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> tuple[Column, Column]:
-    """The first and last start time that any refresh (`as_of`) looks at, as literals that let a reader skip files."""
-    first, last = refreshes.agg(F.min(earliest_start(F.col("as_of"), horizons)), F.max("as_of")).first()
-    return instant(first or datetime.max), instant(last or datetime.min)
+def horizon_spans(refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+    """Per cluster, the first and last start time (`first_ts`, `last_ts`) that a refresh (`as_of`) looks at."""
+    first = F.min(earliest_start(F.col("as_of"), horizons))
+    return refreshes.groupBy(CLUSTER).agg(first.alias("first_ts"), F.max("as_of").alias("last_ts"))
+
+
+def within_spans(scans: DataFrame, spans: DataFrame) -> DataFrame:
+    """The scans that started within their cluster's row of `horizon_spans`."""
+    bounded = scans.join(broadcast_if_few(spans, spans.count()), CLUSTER)
+    return bounded.where(F.col("starttime").between(F.col("first_ts"), F.col("last_ts"))).select(*scans.columns)
 
 
 def filter_scan_horizon(scans: DataFrame, as_of: datetime | str, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
@@ -229,6 +236,42 @@ def peak_scan_concurrency(scans: DataFrame, block_seconds: int = 10 * MINUTE) ->
     )
 
 
+def scan_slice_skew(scans: DataFrame) -> DataFrame:
+    """Per table: how unevenly its scans load the slices, and how long its steps wait for the slowest one.
+
+    A *pass* is one step's scans of a table, one per slice. `row_skew` is the busiest slices' rows over the rows that
+    an even spread would give each. `slowest_seconds` and `even_seconds` add up the passes' longest and mean times,
+    and `hot_slice` has read most. Scans without a name, a row count or sensible times are left out.
+    """
+    start, end = F.col("starttime"), F.col("endtime")
+    usable = named_scans(scans).where(is_real_time("starttime") & (end >= start) & (F.col("row_count") >= 0))
+    counted = checkpoint(distinct_scans(usable, "row_count", seconds_between(start, end).alias("elapsed")))
+    passes = counted.groupBy(*TABLE_NAME_KEY, "query_id", "segment", "step").agg(
+        F.max("row_count").cast("double").alias("most_rows"),
+        F.avg("row_count").alias("mean_rows"),
+        F.max("elapsed").alias("longest"),
+        F.avg("elapsed").alias("mean_time"),
+    )
+    skew = F.try_divide(F.sum("most_rows"), F.sum("mean_rows"))
+    totals = passes.groupBy(*TABLE_NAME_KEY).agg(
+        F.count("*").alias("n_passes"),
+        F.when(skew < 1, 1.0).otherwise(skew).alias("row_skew"),
+        F.sum("longest").alias("slowest_seconds"),
+        F.sum("mean_time").alias("even_seconds"),
+    )
+    loads = counted.groupBy(*TABLE_NAME_KEY, "slice").agg(F.sum(F.col("row_count").cast("decimal(20,0)")).alias("load"))
+    hottest = F.min_by("slice", F.struct(-F.col("load"), "slice")).alias("hot_slice")
+    return totals.join(loads.groupBy(*TABLE_NAME_KEY).agg(hottest), TABLE_NAME_KEY)
+
+
+def daily_scan_counts(scans: DataFrame) -> DataFrame:
+    """The log's rows of each `scan_day`, repeats included, and the first and last of their start times."""
+    start = F.col("starttime")
+    return scans.groupBy(start.cast("date").alias("scan_day")).agg(
+        F.count("*").alias("n_rows"), F.min(start).alias("first_ts"), F.max(start).alias("last_ts")
+    )
+
+
 def daily_reader_sketches(scans: DataFrame) -> DataFrame:
     """Per table and day, fixed-size sketches of the queries and the users that read it."""
     reads = describe_scans(named_scans(scans)).withColumn("scan_day", F.col("starttime").cast("date"))

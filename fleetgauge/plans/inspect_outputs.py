@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge import reports
-from fleetgauge.functions import hardware, times
-from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, SNAPSHOT_GAUGES, deliver
+from fleetgauge.functions import times
+from fleetgauge.monitor import SNAPSHOT_GAUGES, deliver
 from fleetgauge.operators import history, metrics, nodes, users
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import POLL_KEY, POLLS
+from fleetgauge.sinks.disk_usage import DISK_USAGE_REPORT, DISK_USAGE_ROUTE
 from fleetgauge.sinks.history import AppendedScanHistory
 from fleetgauge.sinks.metrics import Route
 from fleetgauge.sources.telemetry import Telemetry
@@ -24,8 +25,7 @@ def read_node_samples(spark: SparkSession, source: str) -> DataFrame:
 
 def node_names(spark: SparkSession, source: str) -> DataFrame:
     """List the nodes that each poll's settings call for."""
-    polls = POLLS.distinct(Telemetry.open(spark, source).polls, "num_nodes")
-    return polls.select(*POLL_KEY, F.explode(hardware.node_names(F.col("num_nodes"))).alias("node"))
+    return nodes.configured_nodes(Telemetry.open(spark, source).polls)
 
 
 def node_metric_grid(spark: SparkSession, source: str) -> DataFrame:

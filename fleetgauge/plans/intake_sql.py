@@ -1,6 +1,6 @@
 """The counts that the intake jobs return, in DuckDB SQL."""
 
-from fleetgauge.plans.shared_sql import HARDWARE_PAIRS
+from fleetgauge.plans.shared_sql import HARDWARE_PAIRS, IN_OK_POLL, REPORT_TIME
 
 # Each table's dating column and padded columns.
 _TABLES = {
@@ -52,3 +52,37 @@ NODE_SAMPLE_INTAKE = f"""
     FROM (SELECT *, count(*) AS n_copies FROM node_samples GROUP BY ALL) s LEFT JOIN {HARDWARE_PAIRS} p USING (metric)
     GROUP BY ALL
 """
+
+_BOUNDARIES = f"""(
+    SELECT cluster_name, min(last_read) AS boundary
+    FROM (SELECT cluster_name, kind, max(snapshot_ts) AS last_read
+          FROM (SELECT cluster_name, snapshot_ts, 'disk' AS kind FROM table_slices
+                UNION SELECT cluster_name, snapshot_ts, 'tables' FROM table_info) {IN_OK_POLL}
+          WHERE snapshot_ts <= {REPORT_TIME} GROUP BY ALL)
+    GROUP BY ALL
+)"""
+
+_BOUNDARY = f"coalesce(boundary, {REPORT_TIME})"
+
+_OF_KEPT_QUERY = f"""(cluster_name, query_id) IN (
+    SELECT (cluster_name, query_id) FROM queue_state LEFT JOIN {_BOUNDARIES} USING (cluster_name)
+    WHERE snapshot_ts >= {_BOUNDARY}
+)"""
+
+_STAYS = dict.fromkeys(_TABLES, f"snapshot_ts >= {_BOUNDARY}") | {
+    "catalog_objects": "true",
+    "node_samples": f"sample_ts >= {_BOUNDARY} - INTERVAL 4 MINUTE",
+    "scans": f"starttime >= {_BOUNDARY} - INTERVAL 31 DAY OR {_OF_KEPT_QUERY}",
+    "broadcasts": f"logged_at >= {_BOUNDARY} OR {_OF_KEPT_QUERY}",
+    "plan_nodes": f"logged_at >= {_BOUNDARY} OR {_OF_KEPT_QUERY}",
+}
+
+ARCHIVE_RETENTION = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS relation, cluster_name, count(*) FILTER (stays) AS n_kept,
+           count(*) FILTER (NOT stays) AS n_expired, min({dated_by}::TIMESTAMP) FILTER (stays) AS oldest_ts
+    FROM (SELECT DISTINCT *, {_STAYS[table]} AS stays FROM {table} LEFT JOIN {_BOUNDARIES} USING (cluster_name))
+    GROUP BY cluster_name
+    """
+    for table, (dated_by, _) in _TABLES.items()
+)

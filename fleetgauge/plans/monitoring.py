@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
-from fleetgauge.monitor import DISK_USAGE_REPORT, DISK_USAGE_ROUTE, METRIC_REPORTS, Monitor, deliver
+from fleetgauge.monitor import METRIC_REPORTS, Monitor, deliver
 from fleetgauge.operators import alerts, nodes
 from fleetgauge.operators.alerts import DEFAULT_RULES, AlertRule
-from fleetgauge.operators.metrics import CLUSTER_TAG, DEFAULT_PREFIX
+from fleetgauge.operators.extensions import CustomMetric
+from fleetgauge.operators.metrics import CLUSTER_TAG, DEFAULT_PREFIX, key_tag
 from fleetgauge.schemas import POLL_KEY
 from fleetgauge.session import checkpoint, output_path
-from fleetgauge.sinks.metrics import GaugeSink, Route
+from fleetgauge.sinks.disk_usage import DISK_USAGE_REPORT, DISK_USAGE_ROUTE
+from fleetgauge.sinks.metrics import Delivery, GaugeSink, Route, Sender
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import open_output
@@ -32,18 +34,20 @@ def monitoring_run(
     output: str | None = None,
     prefix: str = DEFAULT_PREFIX,
     time_zone: str = DEFAULT_TIME_ZONE,
-    max_query_age: int | None = None,
     database: Database | None = None,
+    routes: Mapping[str, Route] | None = None,
+    send_gauges: Sender | None = None,
+    send_points: Sender | None = None,
+    custom_metrics: Sequence[CustomMetric] = (),
 ) -> DataFrame:
     """Run the whole collector over the polls that `output` lacks, and count what its sinks then hold.
 
-    With a `database`, the three histories are published there too.
+    With a `database`, the three histories are published there too. Senders take the place of the text files.
     """
-    monitor = Monitor(spark, output_path(spark, output, "monitoring"), prefix, time_zone)
-    monitor.update(Telemetry.open(spark, source, max_query_age))
-    if database:
-        monitor.publish(database)
-    return monitor.read()
+    delivery = Delivery(prefix, routes or {}, send_gauges, send_points)
+    monitor = Monitor(spark, output_path(spark, output, "monitoring"), delivery, time_zone, custom_metrics, database)
+    monitor.update(Telemetry.open(spark, source))
+    return monitor.summary()
 
 
 def _gauge_report(spark: SparkSession, source: str, name: str, output: str | None, prefix: str) -> DataFrame:
@@ -114,7 +118,7 @@ def queue_and_node_points(
 ) -> DataFrame:
     """Write the queue and hardware metrics, or other routed reports, as points, and return those parsed back."""
     _, points = deliver(Telemetry.open(spark, source), open_output(spark, output, "metrics"), routes, prefix)
-    other = F.get(F.map_entries(F.map_filter("tags", lambda name, _: name != CLUSTER_TAG)), 0)
+    other = key_tag()
     tags = {"cluster_tag": F.col("tags")[CLUSTER_TAG], "tag_name": other["key"], "tag_value": other["value"]}
     return points.read().withColumns(tags).select("metric", "timestamp", "value", *tags)
 

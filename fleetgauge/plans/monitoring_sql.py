@@ -105,6 +105,23 @@ QUEUE_AND_NODE_POINTS = " UNION ALL ".join(
     for tag, metrics in {"service_class": QUEUE_STATE_METRICS, "Node": NODE_METRICS}.items()
 )
 
+HISTORY_RECORDS = f"""
+    SELECT cluster_name, 'history' AS sink, 'query_history' AS report, last_modified_on AS snapshot_ts,
+           query_id::VARCHAR AS name, state AS item, num_diskhits::DOUBLE AS value FROM ({QUERY_HISTORY})
+    UNION ALL SELECT cluster_name, 'history', 'scan_history', last_modified_on, query_id || '/' || queue, tablename,
+                     rows_scan FROM ({SCAN_HISTORY})
+    UNION ALL SELECT cluster_name, 'history', 'table_history', last_modified_on, schemaname, tablename, m1_num_scan
+              FROM ({TABLE_HISTORY})
+"""
+
+MONITORING_RECORDS = f"""
+    SELECT cluster_name, 'gauges' AS sink, report, snapshot_ts, metric AS name, metric_key AS item, value
+    FROM ({as_gauges(ALL_METRICS)})
+    UNION ALL SELECT cluster_name, 'points', 'disk_usage_points', snapshot_ts, metric, metric_key, value
+              FROM ({DISK_METRICS})
+    UNION ALL {HISTORY_RECORDS}
+"""
+
 MONITORING_RUN = f"""
     SELECT cluster_name, sink, report, count(*) AS n_records, {unix_seconds("min(ts)")} AS first_epoch,
            {unix_seconds("max(ts)")} AS last_epoch

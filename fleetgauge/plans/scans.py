@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from fleetgauge import reports
 from fleetgauge.operators import affinity, scans
 from fleetgauge.operators.polls import sample_polls
+from fleetgauge.periods import Period
 from fleetgauge.plans.defaults import REPORT_TIME
-from fleetgauge.schemas import CLUSTER
+from fleetgauge.schemas import CLUSTER, SCANS
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import open_output
@@ -46,10 +47,25 @@ def peak_scan_concurrency(spark: SparkSession, source: str) -> DataFrame:
 def table_distinct_readers(
     spark: SparkSession, source: str, *, last_day: date = REPORT_TIME.date(), output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per table and day, and estimate from those its queries and users of a day, week and month."""
-    sketches = scans.daily_reader_sketches(Telemetry.open(spark, source).scans)
-    stored = open_output(spark, output, "reports").save("reader_sketches", sketches)
-    return scans.table_distinct_readers(stored, last_day)
+    """Store a sketch per table and day, and estimate from those its queries and users of a day, week and month.
+
+    A later run with the same `output` sketches only the days for which the log has gained rows.
+    """
+    telemetry, store = Telemetry.open(spark, source), open_output(spark, output, "reports")
+    counts = checkpoint(scans.daily_scan_counts(telemetry.scans))
+    sketched = store.create_table("sketched_days", counts.schema)
+    changed = Period.of(counts.subtract(sketched.read()), "first_ts", "last_ts")
+    fresh = scans.daily_reader_sketches(telemetry.load(SCANS, changed))
+    sketches = store.create_table("reader_sketches", fresh.schema, by_day_of="scan_day")
+    with store.transaction():
+        sketches.rewrite(sketches.parts_in(changed), fresh)
+        sketched.replace(counts)
+    return scans.table_distinct_readers(sketches.read(), last_day)
+
+
+def scan_slice_skew(spark: SparkSession, source: str) -> DataFrame:
+    """Find the tables whose scans load one slice far more than the others, and the time that this costs."""
+    return scans.scan_slice_skew(Telemetry.open(spark, source).scans)
 
 
 def tables_scanned_together(spark: SparkSession, source: str) -> DataFrame:

@@ -95,3 +95,23 @@ TABLE_AFFINITY_GROUPS = f"""
            (SELECT count(*) FROM links l WHERE l.cluster_name = g.cluster_name AND l.here = g.tablename) AS n_links
     FROM (SELECT cluster_name, tablename, min(here) AS group_name FROM reached GROUP BY ALL) g
 """
+
+SCAN_SLICE_SKEW = """
+    WITH counted AS (
+        SELECT DISTINCT *, trim(perm_table_name, ' ') AS tablename,
+                        (epoch_us(endtime) - epoch_us(starttime)) / 1e6 AS secs
+        FROM scans WHERE starttime > '2001-01-01' AND endtime >= starttime AND row_count >= 0 AND tablename <> ''
+    ),
+    passes AS (
+        SELECT cluster_name, tablename, query_id, segment, step, max(row_count) AS most, avg(row_count) AS mean,
+               max(secs) AS longest, avg(secs) AS mean_secs
+        FROM counted GROUP BY ALL
+    ),
+    hottest AS (
+        SELECT cluster_name, tablename, slice AS hot_slice FROM counted GROUP BY cluster_name, tablename, slice
+        QUALIFY row_number() OVER (PARTITION BY cluster_name, tablename ORDER BY sum(row_count) DESC, slice) = 1
+    )
+    SELECT cluster_name, tablename, count(*) AS n_passes, sum(most) / nullif(sum(mean), 0) AS row_skew,
+           sum(longest) AS slowest_seconds, sum(mean_secs) AS even_seconds, hot_slice
+    FROM passes JOIN hottest USING (cluster_name, tablename) GROUP BY ALL
+"""

@@ -21,7 +21,7 @@ def rank_table_usage(spark: SparkSession, source: str, *, k: int = 10) -> DataFr
 
 def table_maintenance_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Order the tables for re-sorting and for fresh statistics, so that maintenance starts where it pays most."""
-    return tables.table_maintenance_ranking(reports.table_usage(Telemetry.open(spark, source)))
+    return tables.table_maintenance_ranking(reports.table_usage(Telemetry.open(spark, source), [tables.WEEK]))
 
 
 def unused_tables(spark: SparkSession, source: str) -> DataFrame:

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import DAY, MINUTE, from_epoch_seconds, just_before, period_number
+from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER
+from fleetgauge.session import checkpoint
 
 # Each level of the minute tree spans 16 nodes of the level below; a node of the top level is about 45 days.
 TREE_FANOUT = 16
@@ -55,20 +57,34 @@ def _measures(tallies: DataFrame, keys: Sequence[str]) -> list[str]:
 def totals_as_of(probes: DataFrame, time: str, tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each probe the sums of its key's tallies up to and including its `time`; null where there are none.
 
-    `tallies` has `keys`, `mark_ts` and the columns to sum. A key's window holds its probes and at most one tally
-    per mark or block, however many events were behind them.
+    `tallies` has `keys`, `mark_ts` and the columns to sum. One window holds a day of a key's probes and tallies, and
+    a second one a total for each of the key's days, so neither grows with the events behind them.
     """
+    measures, days = _measures(tallies, keys), [*keys, "_day"]
+    marked = probes.withColumns({"mark_ts": F.col(time), "_probe": F.lit(True)})
+    timeline = checkpoint(stack([marked, tallies]).withColumn("_day", period_number(F.col("mark_ts"), DAY)))
+
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        timeline.groupBy(*days)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select(*days, *(F.sum(name).over(earlier_days).alias(f"_before_{name}") for name in measures))
+        .dropna("all", subset=[f"_before_{name}" for name in measures])
+    )
     so_far = (
-        Window.partitionBy(*keys)
+        Window.partitionBy(*days)
         .orderBy("mark_ts", F.asc_nulls_first("_probe"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.col(name) + F.col(f"_before_{name}"), name, f"_before_{name}").alias(name)
+
     return (
-        probes.withColumns({"mark_ts": F.col(time), "_probe": F.lit(True)})
-        .unionByName(tallies, allowMissingColumns=True)
-        .withColumns({measure: F.sum(measure).over(so_far) for measure in _measures(tallies, keys)})
+        timeline.withColumns({name: F.sum(name).over(so_far) for name in measures})
         .where("_probe")
-        .drop("mark_ts", "_probe")
+        .join(carried, days, "left")
+        .select(*probes.columns, *map(total, measures))
     )
 
 

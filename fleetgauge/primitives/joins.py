@@ -44,6 +44,11 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame, n_keys: int) -> DataFrame:
+    """Mark a counted table of keys for broadcasting if it is small. The count changes the plan, never the result."""
+    return F.broadcast(keys) if n_keys <= MAX_BROADCAST_KEYS else keys
+
+
 class KeyFilter:
     """Narrows large tables to the rows of some keys. The keys are counted first, and broadcast only if they are few."""
 
@@ -51,7 +56,7 @@ class KeyFilter:
         self.keys = checkpoint(keys.distinct())
         ids = [name for name, kind in keys.dtypes if kind == "bigint"]
         n_keys, *spans = self.keys.agg(F.count("*"), *(F.array(F.min(name), F.max(name)) for name in ids)).first()
-        self._are_few = n_keys <= MAX_BROADCAST_KEYS
+        self._lookup = broadcast_if_few(self.keys, n_keys)
         # Ids mostly grow over time, so their range lets the Parquet reader skip older files.
         self._in_range = [F.col(name).between(*span) for name, span in zip(ids, spans, strict=True)]
 
@@ -59,11 +64,7 @@ class KeyFilter:
         """Exactly the rows that have one of the keys."""
         for in_range in self._in_range:
             rows = rows.where(in_range)
-        return rows.join(F.broadcast(self.keys) if self._are_few else self.keys, self.keys.columns, "left_semi")
-
-    def keep_if_cheap(self, rows: DataFrame) -> DataFrame:
-        """Like `keep` if that needs no shuffle, else all rows: for callers that ignore the other rows anyway."""
-        return self.keep(rows) if self._are_few else rows
+        return rows.join(self._lookup, self.keys.columns, "left_semi")
 
 
 def before_fan_out(rows: DataFrame) -> DataFrame:

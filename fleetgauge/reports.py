@@ -7,9 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetgauge.functions.text import RUNNING, in_state
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, HORIZONS, MINUTE, Horizon
 from fleetgauge.operators import extensions, history, nodes, polls, profiles, queues, scans, storage, tables, users
-from fleetgauge.schemas import POLL_KEY, SCANS
+from fleetgauge.periods import Period
+from fleetgauge.primitives.joins import KeyFilter
+from fleetgauge.schemas import POLL_KEY, QUERY_KEY, SCANS
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -50,14 +53,20 @@ def missing_node_metrics(telemetry: Telemetry) -> DataFrame:
     return nodes.missing_node_metrics(nodes.node_metric_grid(telemetry.polls), node_readings(telemetry))
 
 
+def _queries_seen(queue_state: DataFrame, telemetry: Telemetry) -> KeyFilter:
+    """The queries that an ok poll saw. The logs are narrowed to them before anything is shuffled."""
+    return KeyFilter(polls.drop_failed_polls(queue_state.select(*POLL_KEY, "query_id"), telemetry.polls)[QUERY_KEY])
+
+
 def query_profile(telemetry: Telemetry, time_zone: str = DEFAULT_TIME_ZONE, fill: bool = True) -> DataFrame:
     """The resource profile of each query in flight."""
+    in_flight = _queries_seen(telemetry.queue_state, telemetry)
     return profiles.query_profile(
         telemetry.queue_state,
         telemetry.query_steps,
         telemetry.catalog_objects,
-        telemetry.query_log("broadcasts"),
-        telemetry.query_log("plan_nodes"),
+        telemetry.query_log("broadcasts", in_flight),
+        telemetry.query_log("plan_nodes", in_flight),
         telemetry.polls,
         time_zone,
         fill,
@@ -66,7 +75,8 @@ def query_profile(telemetry: Telemetry, time_zone: str = DEFAULT_TIME_ZONE, fill
 
 def query_scan_profile(telemetry: Telemetry, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The scan efficiency of each running query and table."""
-    return profiles.query_scan_profile(telemetry.query_log("scans"), telemetry.queue_state, telemetry.polls, time_zone)
+    log = telemetry.query_log("scans", _queries_seen(telemetry.queue_state.where(in_state(RUNNING)), telemetry))
+    return profiles.query_scan_profile(log, telemetry.queue_state, telemetry.polls, time_zone)
 
 
 def query_history(telemetry: Telemetry, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
@@ -100,8 +110,9 @@ def table_health(telemetry: Telemetry) -> DataFrame:
 
 
 def scans_within(telemetry: Telemetry, refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
-    """The part of the scan log that the horizons of the given refreshes (`as_of`) can reach."""
-    return telemetry.load(SCANS, *scans.horizon_span(refreshes, horizons))
+    """The part of the scan log that the horizons of each cluster's own refreshes (`as_of`) can reach."""
+    spans = checkpoint(scans.horizon_spans(refreshes, horizons))
+    return scans.within_spans(telemetry.load(SCANS, Period.of(spans, "first_ts", "last_ts")), spans)
 
 
 def table_usage(telemetry: Telemetry, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:

@@ -30,6 +30,9 @@ QUERY_KEY = [CLUSTER, "query_id"]
 POLLED_QUERY_KEY = [CLUSTER, "snapshot_ts", "query_id"]
 TABLE_NAME_KEY = [CLUSTER, "tablename"]
 
+# Archived with each row. It tells a delivered copy from a row that differed from a stored one only in its padding.
+SPACES_REMOVED = "spaces_removed"
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it under another type."""
@@ -80,9 +83,15 @@ class Relation:
         """Whether rows were read by a poll, as opposed to a log, the catalog or the list of polls itself."""
         return self.time_column == "snapshot_ts" and self.identity != POLL_KEY
 
+    @property
+    def is_query_log(self) -> bool:
+        """Whether rows were logged by a query, whatever the polls saw of it."""
+        return "query_id" in self.columns and not self.is_snapshot
+
     def distinct(self, rows: DataFrame, *extra: str | Column) -> DataFrame:
         """Each row once, reduced to its identity and `extra`, so that nothing else is read or shuffled."""
-        return rows.select(*self.identity, *extra).distinct()
+        padding = [name for name in rows.columns if name == SPACES_REMOVED]
+        return rows.select(*self.identity, *padding, *extra).distinct().drop(SPACES_REMOVED)
 
 
 POLLS = Relation(

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetgauge.filesystem import FileSystem
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -88,10 +90,11 @@ def save_pass(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, for the result of one pass of a loop that joins a table to itself.
 
     A checkpoint keeps the planner's size estimate, which such a loop squares at each pass until merely multiplying
-    the estimates stalls the job. A written table has a true size.
+    the estimates stalls the job. A written table has a true size. Its folder goes when the application ends.
     """
     path = output_path(rows.sparkSession, None, "pass")
     rows.write.parquet(path)
+    FileSystem(rows.sparkSession, path).remove_at_exit(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

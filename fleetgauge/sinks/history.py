@@ -1,70 +1,118 @@
 """The three stored histories. Each is created if absent and kept apart by cluster.
 
-A merge resolves and writes only the rows that its polls touch, so it doesn't rewrite the history as that grows.
+A merge reads and writes only what its polls can change, so its work doesn't grow with the history.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
 from fleetgauge.operators import history
 from fleetgauge.operators.tables import fill_table_sentinel
+from fleetgauge.query_tables import QueryTable
 from fleetgauge.schemas import QUERY_KEY, TIMESTAMP, schema_of
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, no_rows
+from fleetgauge.sinks.database import DatabaseTable
 from fleetgauge.sinks.incremental import AppendedReport, IncrementalOutput
+from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import PollBatch, Telemetry
-from fleetgauge.store import Store
+from fleetgauge.store import Store, Table
 
 
 class KeyedHistory(IncrementalOutput):
-    """A history with one row per key. `bookkeeping` names further stored columns that only its merge rule needs."""
+    """A history with one row per key. `last_merged` holds the rows that its latest batch of polls wrote."""
 
-    def __init__(self, store: Store, name: str, schema: StructType, key: Sequence[str], **bookkeeping: DataType):
+    table: Table | QueryTable
+
+    # The columns of which a database keeps only the beginning.
+    short_names: Sequence[str] = ()
+
+    def __init__(self, store: Store, name: str, schema: StructType, key: Sequence[str]):
         super().__init__(store, name)
-        self.columns = schema.names
-        self.table = store.create_table(name, StructType([*schema, *schema_of(**bookkeeping)]), key, by_cluster=True)
+        self.name, self.schema, self.key = name, schema, list(key)
+        self.last_merged = no_rows(store.spark, schema)
+        self._published: DatabaseTable | None = None
 
     def read(self, cluster: str | None = None) -> DataFrame:
         """The history of the fleet, or of one cluster."""
-        return self.table.read(cluster).select(*self.columns)
+        return self.table.read(cluster).select(*self.schema.names)
+
+    def in_database(self, database: Database, name: str | None = None) -> DatabaseTable:
+        """This history's table in a database, created empty if absent."""
+        return DatabaseTable(self.store.spark, database, name or self.name, self.schema, self.key, self.short_names)
+
+    def publish_to(self, database: Database, name: str | None = None) -> DatabaseTable:
+        """Keep a database table equal to this history from now on.
+
+        Each merge sends just its own rows, before it counts as done, so a failed send is repeated with the merge.
+        Only a table that is empty or has missed a merge is sent the whole history.
+        """
+        target = self._published = self.in_database(database, name)
+        is_behind = self.store.version.notes.get(target.identity) != self.store.version.number
+        if not self.table.is_new and (is_behind or target.read().isEmpty()):
+            with self.store.transaction():
+                self._send(self.read())
+        return target
+
+    def _take_in(self, batch: PollBatch) -> None:
+        self.last_merged = self._merge(batch).select(*self.schema.names)
+        if self._published:
+            self._send(self.last_merged)
+
+    def _send(self, rows: DataFrame) -> None:
+        if not rows.isEmpty():
+            self._published.upsert(rows)
+        self.store.version.notes[self._published.identity] = self.store.version.number
+
+    @abstractmethod
+    def _merge(self, batch: PollBatch) -> DataFrame:
+        """Merge new polls into the stored table, and return the rows that may have changed."""
+
+    def _polls_since(self, batch: PollBatch) -> DataFrame:
+        """The ok polls from the batch on. Earlier ones closed what they could when they were merged."""
+        return self.ledger.read(period=batch.period.and_later())
 
 
 class QueryHistory(KeyedHistory):
     """Every query seen, with its disk hits added up, and closed once a later ok poll of its cluster lacks it."""
 
+    short_names = ("username", "state")
+
     def __init__(self, store: Store, time_zone: str = DEFAULT_TIME_ZONE):
-        super().__init__(store, "query_history", history.QUERY_HISTORY_SCHEMA, QUERY_KEY, username_ts=TIMESTAMP)
+        super().__init__(store, "query_history", history.QUERY_HISTORY_SCHEMA, QUERY_KEY)
+        stored = StructType([*self.schema, *schema_of(username_ts=TIMESTAMP)])
+        self.table = QueryTable(store, self.name, stored, self.key, history.STAMP)
         self.time_zone = time_zone
 
-    def _take_in(self, batch: PollBatch) -> None:
+    def _merge(self, batch: PollBatch) -> DataFrame:
         rows = history.merge_query_history(history.query_history_rows(reports.query_profile(batch, self.time_zone)))
         if not self.table.is_new:
             rows = checkpoint(rows)
-            possibly_open = self.table.keys_ever_matching(F.col("state") != history.DONE)
-            rows = history.merge_query_history(rows, self.table.lookup(rows.select(*QUERY_KEY).union(possibly_open)))
-        # Polls before the batch cannot close anything: they closed what they could when they were merged.
-        self.table.upsert(history.close_finished_queries(rows, self.ledger.read(first=batch.first)))
+            rows = history.merge_query_history(rows, self.table.take(rows))
+        closed = history.close_finished_queries(rows, self._polls_since(batch))
+        return self.table.put(closed, is_open=F.col("state") != history.DONE)
 
 
 class ScanHistory(KeyedHistory):
     """The latest scan efficiency of every query, queue and table."""
 
     def __init__(self, store: Store, time_zone: str = DEFAULT_TIME_ZONE):
-        super().__init__(
-            store, "scan_history", history.SCAN_HISTORY_SCHEMA, history.SCAN_HISTORY_KEY, first_seen_ts=TIMESTAMP
-        )
+        super().__init__(store, "scan_history", history.SCAN_HISTORY_SCHEMA, history.SCAN_HISTORY_KEY)
+        stored = StructType([*self.schema, *schema_of(first_seen_ts=TIMESTAMP)])
+        self.table = QueryTable(store, self.name, stored, self.key, history.STAMP)
         self.time_zone = time_zone
 
-    def _take_in(self, batch: PollBatch) -> None:
+    def _merge(self, batch: PollBatch) -> DataFrame:
         rows = history.merge_scan_history(history.scan_history_rows(reports.query_scan_profile(batch, self.time_zone)))
         if not self.table.is_new:
             rows = checkpoint(rows)
-            rows = history.merge_scan_history(rows, self.table.lookup(rows))
-        self.table.upsert(rows)
+            rows = history.merge_scan_history(rows, self.table.take(rows))
+        return self.table.put(history.with_outdated(rows, self._polls_since(batch)), is_open=~F.col("is_outdated"))
 
 
 class AppendedScanHistory(AppendedReport):
@@ -75,11 +123,11 @@ class AppendedScanHistory(AppendedReport):
             profile = reports.query_scan_profile(telemetry, time_zone)
             return history.to_history_rows(profile, history.SCAN_HISTORY_SCHEMA)
 
-        super().__init__(store, "appended_scan_history", rows, history.SCAN_HISTORY_SCHEMA, history.STAMP)
+        super().__init__(store, "appended_scan_history", rows, history.SCAN_HISTORY_SCHEMA)
 
 
 class TableHistory(KeyedHistory):
-    """The health and usage of every table ever listed, dropped ones included.
+    """The health and usage of every table ever listed, dropped ones included. A listing rewrites its own cluster.
 
     In 'upsert' mode a table's latest listing wins. 'insert_only' is the legacy form, for dashboards built on it: a
     stored row never changes, and missing values are stored as a sentinel.
@@ -88,15 +136,17 @@ class TableHistory(KeyedHistory):
     def __init__(self, store: Store, mode: history.TableMergeMode = "upsert"):
         name = {"upsert": "table_history", "insert_only": "table_history_insert_only"}[mode]
         super().__init__(store, name, history.TABLE_HISTORY_SCHEMA, history.TABLE_HISTORY_KEY)
+        self.table = store.create_table(name, self.schema, by_cluster=True)
         self.mode = mode
 
-    def _take_in(self, batch: PollBatch) -> None:
+    def _merge(self, batch: PollBatch) -> DataFrame:
         if batch.table_info.isEmpty():
-            return
-        rows = reports.table_history(batch, self.mode)
+            return no_rows(self.store.spark, self.schema)
+        rows = checkpoint(reports.table_history(batch, self.mode))
+        clusters = self.table.parts_of(rows)
+        stored = self.table.read_parts(clusters)
         if self.mode == "insert_only":
-            rows = fill_table_sentinel(rows).join(self.table.read(), self.table.key, "left_anti")
-        elif not self.table.is_new:
-            rows = checkpoint(rows)
-            rows = history.merge_table_history(rows, self.table.lookup(rows))
-        self.table.upsert(rows)
+            return self.table.append_and_read(fill_table_sentinel(rows).join(stored, self.key, "left_anti"))
+        merged = history.merge_table_history(rows, stored) if clusters else rows
+        self.table.rewrite(clusters, merged)
+        return merged

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.schemas import POLL_KEY, POLLS, TEXT, TIMESTAMP, schema_of
@@ -24,19 +23,18 @@ class IncrementalOutput(ABC):
     def __init__(self, store: Store, name: str):
         self.store = store
         self.ledger = store.create_table(
-            f"{name}_polls", schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP), time="snapshot_ts"
+            f"{name}_polls", schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP), by_day_of="snapshot_ts"
         )
 
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Take in those of `polls`, by default all of the telemetry's, that are new to this output."""
         new = self._relevant(telemetry.polls if polls is None else polls).select(*POLLS.columns).distinct()
-        if not self.ledger.is_new:
-            earliest = new.agg(F.min("snapshot_ts")).scalar()
-            new = new.join(self.ledger.read(first=earliest), POLL_KEY, "left_anti")
-        batch = PollBatch(telemetry, new)
+        taken_in = self.ledger.read_parts(self.ledger.parts_of(new))
+        batch = PollBatch(telemetry, new.join(taken_in, POLL_KEY, "left_anti"))
         if batch.n_polls:
             with self.store.transaction():
-                self.ledger.append(batch.polls)
+                days = self.ledger.parts_in(batch.period)
+                self.ledger.rewrite(days, self.ledger.read_parts(days).union(batch.polls.select(*POLL_KEY)))
                 self._take_in(batch)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
@@ -53,12 +51,12 @@ class IncrementalOutput(ABC):
 
 
 class AppendedReport(IncrementalOutput):
-    """An append-only table with a report's rows for every poll, kept apart by cluster. `time` is the poll's column."""
+    """An append-only table with a report's rows for every poll, kept apart by cluster."""
 
-    def __init__(self, store: Store, name: str, report: Report, schema: StructType, time: str = "snapshot_ts"):
+    def __init__(self, store: Store, name: str, report: Report, schema: StructType):
         super().__init__(store, name)
         self.report = report
-        self.table = store.create_table(name, schema, time=time, by_cluster=True)
+        self.table = store.create_table(name, schema, by_cluster=True)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         return polls

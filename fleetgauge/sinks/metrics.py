@@ -1,13 +1,17 @@
 """The gauge and time-series sinks, and the routes that lead metrics to them.
 
 Each sink keeps a table of what it was given and publishes the wire format as text files. A caller's sender can take
-the place of those files. It runs on the executors, once per partition, and may see a line again after a failure.
+the place of those files. It runs on the executors, once per partition, and may see a record again after a failure.
 """
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,55 +32,85 @@ from fleetgauge.sinks.incremental import IncrementalOutput, Report
 from fleetgauge.sources.telemetry import PollBatch
 from fleetgauge.store import Store
 
-Sender = Callable[[Iterator[str]], None]
+# Takes rows of `report`, `cluster_name`, `snapshot_ts`, and a gauge line or JSON array as `value`.
+Sender = Callable[[Iterator[Row]], None]
+
+# A failed send is tried again after each of these pauses, in seconds. Then the batch fails, and its next run resends.
+RESEND_PAUSES = (0, 1, 5)
 
 GAUGE_COLUMNS = [*METRIC_SCHEMA.names, "gauge_name"]
 
 _DELIVERY_KEY = ["report", *POLL_KEY]
 
 
+def _send_all(lines: DataFrame, send: Sender) -> None:
+    for pause in RESEND_PAUSES:
+        try:
+            return lines.foreachPartition(send)
+        except (Py4JJavaError, PySparkException):
+            logging.getLogger(__name__).warning("A sender failed; trying again in %s s", pause)
+            time.sleep(pause)
+    return lines.foreachPartition(send)
+
+
 class TextSink:
-    """Delivers a text column once per report and poll, and keeps a record of every row."""
+    """Delivers a text column once per report and poll, and keeps a record of every row.
 
-    def __init__(self, store: Store, name: str, schema: StructType, text: str, prefix: str, send: Sender | None):
-        self.store, self.prefix = store, prefix
-        self.records = store.create_table(name, schema, time="snapshot_ts")
-        self._files, self._text, self._send = f"{name}_text", text, send
+    An `incremental` sink belongs to an output whose ledger offers it each poll only once, so it never searches its
+    records. It keeps them by day, which lets it withdraw a poll.
+    """
+
+    name: str
+    schema: StructType
+    text: str
+
+    def __init__(
+        self, store: Store, prefix: str = DEFAULT_PREFIX, send: Sender | None = None, incremental: bool = False
+    ):
+        self.store, self.prefix, self._send, self._incremental = store, prefix, send, incremental
+        time_column = "snapshot_ts" if incremental else None
+        self.records = store.create_table(self.name, self.schema, by_day_of=time_column)
+        self.files = store.create_table(
+            f"{self.name}_text", schema_of(value=TEXT), by_day_of=time_column, file_format="text"
+        )
 
     def read_text(self) -> DataFrame:
         """Every line that was delivered, in the column `value`."""
-        return self._lines(self.records.read()) if self._send else self.store.read_text(self._files)
+        return self._lines(self.records.read()).select("value") if self._send else self.files.read()
 
-    def text_folders(self, after_version: int = 0) -> list[str]:
-        """The folders of text files published since a version of the store."""
-        return self.store.text_folders(self._files, after_version)
+    def withdraw(self, polls: DataFrame) -> None:
+        """Remove the records and lines of some polls. What a sender has taken can only be superseded."""
+        if days := self.records.parts_of(polls):
+            others = checkpoint(self.records.read_parts(days).join(polls, POLL_KEY, "left_anti"))
+            with self.store.transaction():
+                self.records.rewrite(days, others)
+                if not self._send:
+                    self.files.rewrite(self.files.parts_of(polls), self._lines(others))
 
     def _lines(self, records: DataFrame) -> DataFrame:
-        return records.select(F.col(self._text).alias("value")).dropna()
+        return records.select(*_DELIVERY_KEY, F.col(self.text).alias("value")).dropna(subset="value")
 
-    def _deliver(self, records: DataFrame, since: Column | None) -> None:
-        if not self.records.is_new:
-            delivered = self.records.read(first=since).select(*_DELIVERY_KEY).distinct()
+    def _deliver(self, records: DataFrame) -> None:
+        if not self._incremental and not self.records.is_new:
+            delivered = self.records.read().select(*_DELIVERY_KEY).distinct()
             records = salted_join(records, delivered, _DELIVERY_KEY, "left_anti", LIGHT_SALT_WAYS)
-        send = self._send
         with self.store.transaction():
             lines = self._lines(self.records.append_and_read(records))
-            if send:
-                lines.foreachPartition(lambda rows: send(row.value for row in rows))
+            if self._send:
+                _send_all(lines, self._send)
             else:
-                self.store.append_text(self._files, lines)
+                self.files.append(lines)
 
 
 class GaugeSink(TextSink):
     """Gauges as `<name>:<value>|g` lines. One that the format cannot carry is recorded, but has no line."""
 
-    def __init__(self, store: Store, prefix: str = DEFAULT_PREFIX, send: Sender | None = None):
-        schema = StructType([*schema_of(report=TEXT), *METRIC_SCHEMA, *schema_of(gauge_name=TEXT, line=TEXT)])
-        super().__init__(store, "gauges", schema, "line", prefix, send)
+    name, text = "gauges", "line"
+    schema = StructType([*schema_of(report=TEXT), *METRIC_SCHEMA, *schema_of(gauge_name=TEXT, line=TEXT)])
 
-    def write(self, reports: Mapping[str, DataFrame], since: Column | None = None) -> None:
-        """Deliver named metric frames. If they hold no poll before `since`, older records are not searched."""
-        self._deliver(to_gauges(union_metrics(reports), self.prefix).withColumn("line", gauge_line()), since)
+    def write(self, reports: Mapping[str, DataFrame]) -> None:
+        """Deliver named metric frames."""
+        self._deliver(to_gauges(union_metrics(reports), self.prefix).withColumn("line", gauge_line()))
 
     def read(self, *reports: str) -> DataFrame:
         """The gauges of the named reports, or of all."""
@@ -91,18 +125,15 @@ class GaugeSink(TextSink):
 class PointSink(TextSink):
     """Tagged time-series points, as one JSON array per poll and metric on a line of its own."""
 
-    def __init__(self, store: Store, prefix: str = DEFAULT_PREFIX, send: Sender | None = None):
-        schema = schema_of(
-            report=TEXT, cluster_name=TEXT, snapshot_ts=TIMESTAMP, metric=TEXT, n_points=LONG, payload=TEXT
-        )
-        super().__init__(store, "points", schema, "payload", prefix, send)
+    name, text = "points", "payload"
+    schema = schema_of(report=TEXT, cluster_name=TEXT, snapshot_ts=TIMESTAMP, metric=TEXT, n_points=LONG, payload=TEXT)
 
-    def write(self, reports: Mapping[str, DataFrame], tags: Mapping[str, str], since: Column | None = None) -> None:
+    def write(self, reports: Mapping[str, DataFrame], tags: Mapping[str, str]) -> None:
         """Deliver named metric frames. `tags` gives, for each, the name of the tag that holds its metric keys."""
         points = stack(
             to_points(union_metrics({name: metrics}), tags[name], self.prefix) for name, metrics in reports.items()
         )
-        self._deliver(points_to_json(points, "report"), since)
+        self._deliver(points_to_json(points, "report"))
 
     def read(self) -> DataFrame:
         """The points, parsed back from the delivered arrays."""
@@ -119,11 +150,7 @@ class Route:
 
 
 def route_outputs(
-    outputs: Mapping[str, DataFrame],
-    routes: Mapping[str, Route],
-    gauges: GaugeSink,
-    points: PointSink,
-    since: Column | None = None,
+    outputs: Mapping[str, DataFrame], routes: Mapping[str, Route], gauges: GaugeSink, points: PointSink
 ) -> None:
     """Send each metric frame along its route, by default to the gauges. One that goes to both is computed once."""
     for_gauges, for_points, tags = {}, {}, {}
@@ -136,35 +163,47 @@ def route_outputs(
             for_points[route.points_name or name] = shared
             tags[route.points_name or name] = route.tag
     if for_gauges:
-        gauges.write(for_gauges, since)
+        gauges.write(for_gauges)
     if for_points:
-        points.write(for_points, tags, since)
+        points.write(for_points, tags)
 
 
-class MetricDelivery(IncrementalOutput):
-    """Computes the given metric reports for each new poll, and routes them to the two sinks."""
+@dataclass(frozen=True)
+class Delivery:
+    """How metrics leave: under which prefix, along which routes by report, and to which senders in place of files."""
 
-    def __init__(
-        self,
-        store: Store,
-        reports: Mapping[str, Report],
-        routes: Mapping[str, Route] | None = None,
-        prefix: str = DEFAULT_PREFIX,
-        send_gauges: Sender | None = None,
-        send_points: Sender | None = None,
-    ):
-        super().__init__(store, "metrics")
-        self.reports, self.routes = reports, routes or {}
-        self.gauges = GaugeSink(store, prefix, send_gauges)
-        self.points = PointSink(store, prefix, send_points)
+    prefix: str = DEFAULT_PREFIX
+    routes: Mapping[str, Route] = field(default_factory=dict)
+    send_gauges: Sender | None = None
+    send_points: Sender | None = None
+
+
+class MetricOutput(IncrementalOutput):
+    """An incremental output that feeds a gauge sink and a point sink."""
+
+    def __init__(self, store: Store, name: str, delivery: Delivery, default_routes: Mapping[str, Route]):
+        super().__init__(store, name)
+        self.routes = {**default_routes, **delivery.routes}
+        self.gauges = GaugeSink(store, delivery.prefix, delivery.send_gauges, incremental=True)
+        self.points = PointSink(store, delivery.prefix, delivery.send_points, incremental=True)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         """Hardware readings and carried results are published at failed polls too; the other reports skip them."""
         return polls
 
-    def _take_in(self, batch: PollBatch) -> None:
-        outputs = {name: report(batch) for name, report in self.reports.items()}
-        route_outputs(outputs, self.routes, self.gauges, self.points, batch.first)
+    def _route(self, outputs: Mapping[str, DataFrame]) -> None:
+        route_outputs(outputs, self.routes, self.gauges, self.points)
 
     def read(self) -> DataFrame:
         return self.gauges.read()
+
+
+class MetricDelivery(MetricOutput):
+    """Computes the given metric reports for each new poll, and routes them to the two sinks."""
+
+    def __init__(self, store: Store, reports: Mapping[str, Report], delivery: Delivery = Delivery()):
+        super().__init__(store, "metrics", delivery, {})
+        self.reports = reports
+
+    def _take_in(self, batch: PollBatch) -> None:
+        self._route({name: report(batch) for name, report in self.reports.items()})

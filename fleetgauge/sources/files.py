@@ -1,15 +1,20 @@
 """Reading and exporting telemetry files under the declared schemas."""
 
+import operator
 import uuid
 from collections.abc import Mapping
+from functools import reduce
 from typing import Literal, NamedTuple
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetgauge.primitives.joins import stack
-from fleetgauge.schemas import CLUSTER, TEXT, Relation, require_columns, schema_of
+from fleetgauge.schemas import CLUSTER, TEXT, Relation, SchemaError, require_columns, schema_of
 from fleetgauge.session import checkpoint
 from fleetgauge.store import Store
 
@@ -20,6 +25,16 @@ RAW_RECORD = "raw_record"
 # A CSV file whose records span lines cannot be split among tasks, so exports are cut into files of this many records.
 RECORDS_PER_EXPORT_FILE = 500_000
 
+# By type, a value outside the range of real ones, which marks a column that a file lacks. A flag's mark is null.
+_ABSENT = {
+    "string": "'\U0010ffff'",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "double": "-1.0E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 00:00:00'",
+    "boolean": "CAST(NULL AS BOOLEAN)",
+}
+
 # RFC 4180 quoting, with every space and line break kept as data.
 _CSV_DIALECT = {
     "header": "true",
@@ -71,11 +86,29 @@ def stream_telemetry(
     return reader.format(file_format).load(path).select(*relation.columns)
 
 
+def _files_that_may_lack_columns(spark: SparkSession, path: str, relation: Relation, file_format: str) -> DataFrame:
+    """The files that show a mark when marks are read as the columns' defaults. Statistics skip the complete ones."""
+    marks = {column.name: _ABSENT[column.dataType.simpleString()] for column in relation.schema}
+    marked = [StructField(own.name, own.dataType, True, {"EXISTS_DEFAULT": marks[own.name]}) for own in relation.schema]
+    shows_mark = reduce(operator.or_, (F.col(name).eqNullSafe(F.expr(mark)) for name, mark in marks.items()))
+    rows = spark.read.schema(StructType(marked)).load(path, file_format)
+    return rows.where(shows_mark).select("_metadata.file_path").distinct()
+
+
 def check_columns(spark: SparkSession, path: str, relation: Relation, file_format: FileFormat = "parquet") -> None:
-    """Refuse typed files with a missing or mistyped column, which a declared schema alone would read as nulls."""
-    if file_format in ("parquet", "orc"):
-        found = spark.read.format(file_format).option("mergeSchema", "true").load(path).schema
-        require_columns(found, relation.schema, f"Table {relation.name} at {path}")
+    """Refuse typed files if any has a missing or mistyped column, which a declared schema alone would read as nulls."""
+    if file_format not in ("parquet", "orc"):
+        return
+    try:
+        merged = spark.read.load(path, file_format, mergeSchema=True).schema
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        raise SchemaError(f"Table {relation.name} at {path}: its files give a column different types") from error
+    require_columns(merged, relation.schema, f"Table {relation.name} at {path}")
+    for (file,) in _files_that_may_lack_columns(spark, path, relation, file_format).toLocalIterator():
+        own = spark.read.load(unquote(file), file_format).schema
+        require_columns(own, relation.schema, f"Table {relation.name} at {file}")
 
 
 def write_export(rows: DataFrame, path: str, file_format: FileFormat) -> None:

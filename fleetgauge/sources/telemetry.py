@@ -1,31 +1,36 @@
 """The twelve tables of a fleet behind one object, so that jobs need not know where or how they are stored."""
 
 from collections.abc import Callable
-from datetime import datetime
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import FileSystem
-from fleetgauge.functions.times import PLACEHOLDER_CUTOFF, instant, seconds
-from fleetgauge.primitives.joins import KeyFilter
-from fleetgauge.schemas import POLL_KEY, POLLS, QUERY_KEY, RELATIONS, Relation
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.primitives.joins import KeyFilter, broadcast_if_few
+from fleetgauge.query_tables import QueryDays
+from fleetgauge.schemas import INT, POLL_KEY, POLLS, RELATIONS, SPACES_REMOVED, Relation, schema_of
 from fleetgauge.session import checkpoint, no_rows
 from fleetgauge.sources.files import FileFormat, read_telemetry
-from fleetgauge.store import Store
+from fleetgauge.store import Store, Table
 
-# Loads a table's rows from a first to a last time, both inclusive; None leaves that end open.
-Loader = Callable[[Relation, Column | None, Column | None], DataFrame]
+# Loads a table's rows of a period.
+Loader = Callable[[Relation, Period], DataFrame]
 
-# Up to this many polls are broadcast, to drop the rows of other polls and queries right where they are read.
-MAX_BROADCAST_POLLS = 50_000
+# Gives a period that holds all of a log's rows of some queries.
+Locator = Callable[[Relation, DataFrame], Period]
 
 
-def _within(rows: DataFrame, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
-    if first is not None:
-        rows = rows.where(F.col(relation.time_column) >= first)
-    return rows if last is None else rows.where(F.col(relation.time_column) <= last)
+def is_archive(spark: SparkSession, source: str) -> bool:
+    return Store(spark, f"{source}/{POLLS.name}").version.number > 0
+
+
+def archived_table(spark: SparkSession, archive: str, relation: Relation) -> Table:
+    """One table of the archive, which is empty if nothing was ever delivered for it."""
+    schema = StructType([*relation.schema, *schema_of(**{SPACES_REMOVED: INT})])
+    store = Store(spark, f"{archive}/{relation.name}")
+    return store.create_table("rows", schema, by_day_of=relation.time_column, by_cluster=True)
 
 
 def table_path(source: str, relation: Relation, file_format: FileFormat = "parquet") -> str:
@@ -40,11 +45,7 @@ def delivered_format(spark: SparkSession, source: str) -> FileFormat:
 
 
 class Telemetry:
-    """A fleet's telemetry. Each table is an attribute, and is listed anew at each use, so new files are seen.
-
-    A batch of polls searches the whole of each log for the rows of its queries. If the warehouse ends every query
-    within `max_query_age` seconds, saying so lets a batch skip the older parts of the logs.
-    """
+    """A fleet's telemetry. Each table is an attribute, and is listed anew at each use, so new files are seen."""
 
     polls: DataFrame
     recent_queries: DataFrame
@@ -59,9 +60,8 @@ class Telemetry:
     table_info: DataFrame
     node_samples: DataFrame
 
-    def __init__(self, load: Loader, max_query_age: int | None = None):
-        self.load = load
-        self.max_query_age = max_query_age
+    def __init__(self, load: Loader, locate: Locator = lambda relation, queries: ALL_TIME):
+        self.load, self.locate = load, locate
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RELATIONS:
@@ -72,11 +72,11 @@ class Telemetry:
         """One table, by name."""
         if name not in RELATIONS:
             raise ValueError(f"Unknown telemetry table {name!r}; choose from {', '.join(RELATIONS)}")
-        return self.load(RELATIONS[name], None, None)
+        return self.load(RELATIONS[name], ALL_TIME)
 
-    def query_log(self, name: str) -> DataFrame:
-        """A log, for reports that need only the rows of polled queries. A batch of polls leaves the others out."""
-        return self.table(name)
+    def query_log(self, name: str, queries: KeyFilter) -> DataFrame:
+        """All rows that a log has of some queries. An archive reads only the days that can hold them."""
+        return queries.keep(self.load(RELATIONS[name], self.locate(RELATIONS[name], queries.keys)))
 
     def recent_log(self, name: str, lookback: int) -> DataFrame:
         """A log, for reports that look `lookback` seconds behind a poll. A batch of polls leaves older rows out."""
@@ -85,85 +85,72 @@ class Telemetry:
     def without(self, *names: str) -> "Telemetry":
         """The same telemetry with some tables empty, for a job that doesn't use the report columns that they feed."""
 
-        def load(relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
+        def load(relation: Relation, period: Period) -> DataFrame:
             if relation.name in names:
                 return no_rows(SparkSession.active(), relation.schema)
-            return self.load(relation, first, last)
+            return self.load(relation, period)
 
-        return Telemetry(load, self.max_query_age)
+        return Telemetry(load, self.locate)
 
     @staticmethod
-    def open(spark: SparkSession, source: str, max_query_age: int | None = None) -> "Telemetry":
+    def open(spark: SparkSession, source: str) -> "Telemetry":
         """Open an archive, or a folder with one `<table>.parquet`, `.orc`, `.csv` or `.json` per table."""
-        if FileSystem(spark, source).exists(f"{source}/{POLLS.name}/_manifests"):
-            stored = Telemetry.from_archive(spark, source)
-        else:
-            stored = Telemetry.from_files(spark, source, delivered_format(spark, source))
-        return Telemetry(stored.load, max_query_age)
+        if is_archive(spark, source):
+            return Telemetry.from_archive(spark, source)
+        return Telemetry.from_files(spark, source, delivered_format(spark, source))
 
     @staticmethod
     def from_files(spark: SparkSession, source: str, file_format: FileFormat = "parquet") -> "Telemetry":
         """Raw telemetry as delivered."""
 
-        def load(relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
+        def load(relation: Relation, period: Period) -> DataFrame:
             rows = read_telemetry(spark, table_path(source, relation, file_format), relation, file_format)
-            return _within(rows, relation, first, last)
+            return period.keep(rows, relation.time_column)
 
         return Telemetry(load)
 
     @staticmethod
     def from_archive(spark: SparkSession, archive: str, cluster: str | None = None) -> "Telemetry":
-        """The cleaned archive, or one cluster of it. Time ranges skip the folders of other days."""
+        """The cleaned archive, or one cluster of it. Periods skip the folders of other days."""
 
-        def load(relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
-            table = Store(spark, f"{archive}/{relation.name}").table("rows")
-            return table.read(cluster, first, last).select(*relation.columns)
+        def load(relation: Relation, period: Period) -> DataFrame:
+            rows = archived_table(spark, archive, relation).read(cluster, period)
+            # Without a key, only the padding that they lost tells some rows apart.
+            return rows if relation.padded and not relation.key else rows.drop(SPACES_REMOVED)
 
-        return Telemetry(load)
+        def locate(relation: Relation, queries: DataFrame) -> Period:
+            return QueryDays(archived_table(spark, archive, relation)).period_of(queries)
+
+        return Telemetry(load, locate)
 
     @staticmethod
     def from_frames(**frames: DataFrame) -> "Telemetry":
         """Tables that the caller has loaded, by name."""
-        return Telemetry(lambda relation, first, last: _within(frames[relation.name], relation, first, last))
+        return Telemetry(lambda relation, period: period.keep(frames[relation.name], relation.time_column))
 
 
 class PollBatch(Telemetry):
     """The telemetry of some polls only, which is what an incremental run or a micro-batch works on.
 
-    `polls` holds just those polls, snapshot tables are read for their span of time, and logs up to its end.
+    `polls` and the snapshot tables hold the rows of just those polls, and the logs end with their `period`.
     """
 
     def __init__(self, whole: Telemetry, polls: DataFrame):
-        super().__init__(self._load, whole.max_query_age)
+        super().__init__(self._load, whole.locate)
         self._whole = whole
         self._polls = checkpoint(polls)
-        self.n_polls, *span = self._polls.agg(F.count("*"), F.min("snapshot_ts"), F.max("snapshot_ts")).first()
-        self.first, self.last = (instant(moment or datetime.min) for moment in span)
+        at = F.col("snapshot_ts")
+        days = self._polls.groupBy(at.cast("date")).agg(F.count("*"), F.min(at), F.max(at)).collect()
+        self.n_polls = sum(n_polls for _, n_polls, _, _ in days)
+        self.period = Period.covering((first, last) for _, _, first, last in days)
 
     def recent_log(self, name: str, lookback: int) -> DataFrame:
-        return self.load(RELATIONS[name], self.first - seconds(lookback), None)
-
-    def query_log(self, name: str) -> DataFrame:
-        log = self.table(name)
-        if self.max_query_age is not None:
-            undated = self.load(RELATIONS[name], None, instant(PLACEHOLDER_CUTOFF))
-            log = self.recent_log(name, self.max_query_age).unionByName(undated)
-        return self._queries_in_flight.keep_if_cheap(log) if self.n_polls <= MAX_BROADCAST_POLLS else log
-
-    @cached_property
-    def _queries_in_flight(self) -> KeyFilter:
-        return KeyFilter(self.queue_state.select(*QUERY_KEY))
+        return self.load(RELATIONS[name], self.period.widened(before=lookback))
 
-    def _load(self, relation: Relation, first: Column | None, last: Column | None) -> DataFrame:
+    def _load(self, relation: Relation, period: Period) -> DataFrame:
         if relation is POLLS:
-            rows = self._polls
-        elif relation.is_snapshot:
-            rows = self._whole.load(relation, self.first, self.last)
-            # One late poll stretches the span over many others, whose rows would be shuffled only to be dropped.
-            if self.n_polls <= MAX_BROADCAST_POLLS:
-                rows = rows.join(F.broadcast(self._polls.select(*POLL_KEY)), POLL_KEY, "left_semi")
-        elif relation.time_column is None:
-            rows = self._whole.load(relation, None, None)
-        else:
-            rows = self._whole.load(relation, first, self.last)
-        return _within(rows, relation, first, last)
+            return period.keep(self._polls, relation.time_column)
+        if relation.is_snapshot:
+            own = broadcast_if_few(self._polls.select(*POLL_KEY), self.n_polls)
+            return self._whole.load(relation, period & self.period).join(own, POLL_KEY, "left_semi")
+        return self._whole.load(relation, period & self.period.and_earlier())

@@ -1,64 +1,55 @@
-"""Parquet tables that a job can change safely: all at once or not at all.
+"""Plain Parquet tables that a job publishes all at once or not at all.
 
-Plain Parquet has no merge, and overwriting a folder loses it if the job stops half-way. So every write goes to a new
-folder, and a small manifest, published last, lists the folders that make up each table. A stopped job leaves the
-earlier version readable, and nothing is ever overwritten or deleted.
+Overwriting a folder loses it if the job stops half-way. So every write goes to a new folder, and a small version
+file, written last, names the folders that make up each table. Reading is a plain scan of those. To change stored
+rows, Spark rewrites the days or clusters that hold them. A store takes one writer at a time and deletes nothing.
 
-    <store>/_manifests/0000000002.json
-    <store>/<table>/write=0000000001-<id>/cluster=<name>/day=<date>/part-*.parquet
+    <store>/_versions/0000000002.json
+    <store>/<table>/write=0000000002-<id>/day=<date>/cluster=<name>/part-*.parquet
 """
 
 import copy
 import json
-import operator
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from itertools import takewhile
+from datetime import date
+from typing import Literal
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import FileSystem
-from fleetgauge.primitives.joins import KeyFilter
-from fleetgauge.schemas import BOOLEAN, CLUSTER, TEXT, require_columns, schema_of
-from fleetgauge.session import no_rows, output_path
-
-# A table's newest folders are merged once there are at least this many small ones in a row.
-MERGE_FANIN = 16
-LARGE_FOLDER_BYTES = 100 * 2**30
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer published a version of the store after this one opened it."""
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.schemas import CLUSTER, TEXT, require_columns, schema_of
+from fleetgauge.session import checkpoint, no_rows, output_path
 
 
 @dataclass
 class TableEntry:
-    """What the manifest knows about one table. `folders` maps each folder, oldest first, to its size in bytes."""
+    """A table's description, and the folders of each of its parts."""
 
     schema: dict
-    key: list[str]
     time: str | None
     by_cluster: bool
-    by_day: bool
-    folders: dict[str, int] = field(default_factory=dict)
+    file_format: Literal["parquet", "text"]
+    parts: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass
-class Manifest:
-    """One version of a store. `text_folders` lists only the text files that this version added."""
+class Version:
+    """The content of a version file. `notes` are a job's own, and are published with the tables."""
 
-    version: int = 0
-    n_writes: int = 0
-    last_batch: int = -1
+    number: int = 0
+    notes: dict[str, int] = field(default_factory=dict)
     tables: dict[str, TableEntry] = field(default_factory=dict)
-    text_folders: dict[str, list[str]] = field(default_factory=dict)
 
     @classmethod
-    def parse(cls, text: str) -> "Manifest":
+    def parse(cls, text: str) -> "Version":
         fields = json.loads(text)
         tables = {name: TableEntry(**entry) for name, entry in fields.pop("tables").items()}
         return cls(**fields, tables=tables)
@@ -70,20 +61,6 @@ def cluster_folder(cluster: Column) -> Column:
     return F.when(size.between(1, 80) & (size == F.length(cluster)), cluster).otherwise(F.sha1(cluster))
 
 
-def folders_to_merge(sizes: Mapping[str, int]) -> list[str]:
-    """The newest folders that are worth merging, if any.
-
-    None may be large already or hold more than half of their bytes, so a row is rewritten only while its folder is
-    small, and only when that at least doubles.
-    """
-    small = list(takewhile(lambda folder: sizes[folder] < LARGE_FOLDER_BYTES, reversed(sizes)))
-    if len(small) < MERGE_FANIN:
-        return []
-    while small and 2 * max(sizes[folder] for folder in small) > sum(sizes[folder] for folder in small):
-        small.pop()
-    return small
-
-
 class Store:
     """A folder of tables that change together. It shows the version at which it was opened, plus its own writes."""
 
@@ -92,35 +69,36 @@ class Store:
         self.path = path.rstrip("/")
         self.files = FileSystem(spark, self.path)
         self._in_transaction = False
-        latest = self.files.last_match(f"{self.path}/_manifests", "*.json")
-        self.manifest = Manifest.parse(self.files.read_text(latest)) if latest else Manifest()
+        latest = self._latest_number()
+        self.version = Version.parse(self.files.read_text(self._version_path(latest))) if latest else Version()
 
     def create_table(
         self,
         name: str,
         schema: StructType,
-        key: Sequence[str] = (),
         *,
-        time: str | None = None,
+        by_day_of: str | None = None,
         by_cluster: bool = False,
-        by_day: bool = False,
+        file_format: Literal["parquet", "text"] = "parquet",
     ) -> "Table":
-        """Open a table, creating it empty if absent. It can be kept apart by cluster, and by the day of its `time`."""
-        entry = TableEntry(schema.toNullable().jsonValue(), list(key), time, by_cluster, by_day)
-        self.manifest.tables.setdefault(name, entry)
+        """Open a table, creating it empty if absent. It can be kept apart by the day of a column, and by cluster."""
+        entry = TableEntry(schema.toNullable().jsonValue(), by_day_of, by_cluster, file_format)
+        self.version.tables.setdefault(name, entry)
         table = Table(self, name)
         require_columns(table.schema, schema, f"Stored table {self.path}/{name}")
         return table
 
     def table(self, name: str) -> "Table":
         """Open a table that must exist."""
-        if name not in self.manifest.tables:
-            raise KeyError(f"{self.path} has no table {name!r}; it has {sorted(self.manifest.tables)}")
+        if name not in self.version.tables:
+            raise KeyError(f"{self.path} has no table {name!r}; it has {sorted(self.version.tables)}")
         return Table(self, name)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, keeping their order in the files, and return them as stored."""
-        return self.create_table(name, rows.schema).replace(rows)
+        table = self.create_table(name, rows.schema)
+        table.replace(rows)
+        return table.read()
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -128,190 +106,161 @@ class Store:
         if self._in_transaction:
             yield
             return
-        published = copy.deepcopy(self.manifest)
-        self.manifest.version += 1
-        self.manifest.text_folders = {}
+        published = copy.deepcopy(self.version)
+        self.version.number += 1
         self._in_transaction = True
         try:
             yield
-            if not self.files.publish(self._manifest_path(self.manifest.version), json.dumps(asdict(self.manifest))):
-                raise ConcurrentWriteError(f"{self.path} changed since it was opened; run the job again")
+            self.files.publish(self._version_path(self.version.number), json.dumps(asdict(self.version)))
         except BaseException:
-            self.manifest = published
+            self.version = published
             raise
         finally:
             self._in_transaction = False
 
-    def bookmark(self) -> str:
-        """A name that sorts after all folders written so far, and before all later ones."""
-        return f"write={self.manifest.n_writes + 1:010d}"
-
-    def new_folder(self) -> str:
-        """A folder name that was never used, not even by a job that failed."""
-        folder = f"{self.bookmark()}-{uuid.uuid4().hex[:12]}"
-        self.manifest.n_writes += 1
-        return folder
-
-    def append_text(self, name: str, lines: DataFrame) -> None:
-        """Write a single text column as files for another system to pick up."""
-        with self.transaction():
-            folder = self.new_folder()
-            lines.write.text(f"{self.path}/{name}/{folder}")
-            self.manifest.text_folders.setdefault(name, []).append(folder)
-
-    def text_folders(self, name: str, after_version: int = 0) -> list[str]:
-        """The folders of text files published since a version, which lets a consumer follow the store."""
-        versions = range(after_version + 1, self.manifest.version + 1)
-        manifests = (Manifest.parse(self.files.read_text(self._manifest_path(version))) for version in versions)
-        return [f"{self.path}/{name}/{folder}" for each in manifests for folder in each.text_folders.get(name, [])]
-
-    def read_text(self, name: str) -> DataFrame:
-        """All published lines, in the column `value`."""
-        folders = self.text_folders(name)
-        return self.spark.read.text(folders, lineSep="\n") if folders else no_rows(self.spark, schema_of(value=TEXT))
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so the latest is found by bisection instead of by listing them."""
 
-    def unused_folders(self) -> list[str]:
-        """Table folders that this version no longer needs, for a retention job to remove once old readers are done.
+        def is_missing(number: int) -> bool:
+            return not self.files.exists(self._version_path(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
 
-        Folders numbered after this version's writes may belong to a running job, and are left out.
-        """
-        return [
-            f"{self.path}/{name}/{folder}"
-            for name, entry in self.manifest.tables.items()
-            for folder in self.files.names_in(f"{self.path}/{name}")
-            if folder.startswith("write=") and folder < self.bookmark() and folder not in entry.folders
-        ]
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
 
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.path}/_manifests/{version:010d}.json"
+
+def _write_prefix(version: int) -> str:
+    return f"write={version:010d}"
 
 
 class Table:
-    """One table of a store. With a key, a write holds only the changed rows, and the newest row of a key wins."""
+    """One table of a store. Its *parts* are its days if it has any, else its clusters, else it is a single part."""
 
     def __init__(self, store: Store, name: str):
         self.store = store
         self.name = name
         self.path = f"{store.path}/{name}"
         self.schema = StructType.fromJson(self._entry.schema)
-        self.key = self._entry.key
+        self.time = self._entry.time
+        self._layout: dict[str, Column] = {}
+        if self.time:
+            # A time that hasn't come yet is null, and belongs after all others.
+            self._layout["day"] = F.coalesce(F.col(self.time).cast("date").cast("string"), F.lit(str(date.max)))
+        if self._entry.by_cluster:
+            self._layout["cluster"] = cluster_folder(F.col(CLUSTER))
 
     @property
     def _entry(self) -> TableEntry:
-        return self.store.manifest.tables[self.name]
+        return self.store.version.tables[self.name]
 
     @property
     def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        return not self._entry.folders
+        """Whether the table has no files."""
+        return not self._entry.parts
 
-    def read(self, cluster: str | None = None, first: Column | None = None, last: Column | None = None) -> DataFrame:
-        """The current rows, or those of one cluster or a range of the table's time; other files are skipped."""
-        rows = self._scan(self._entry.folders)
+    def read(self, cluster: str | None = None, period: Period = ALL_TIME) -> DataFrame:
+        """All rows, or those of one cluster or period. The folders of other days are not even listed."""
+        rows = self._scan(self._folders_of(self.parts_in(period)))
         if cluster is not None:
             rows = rows.where(F.col(CLUSTER) == cluster)
             if self._entry.by_cluster:
                 rows = rows.where(F.col("cluster") == cluster_folder(F.lit(cluster)))
-        for bound, holds in ((first, operator.ge), (last, operator.le)):
-            if bound is not None:
-                rows = rows.where(holds(F.col(self._entry.time), bound))
-                if self._entry.by_day:
-                    rows = rows.where(holds(F.col("day"), bound.cast("date")))
-        return self._current(rows)
-
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `keys`. With few keys, no other row is even shuffled."""
-        if self.is_new:
-            return self.read()
-        return self._current(KeyFilter(keys.select(*self.key)).keep(self._scan(self._entry.folders)))
+        return period.keep(rows, self.time).select(*self.schema.names)
+
+    def read_parts(self, parts: Iterable[str]) -> DataFrame:
+        return self._scan(self._folders_of(parts)).select(*self.schema.names)
+
+    def parts_in(self, period: Period) -> list[str]:
+        """The stored parts that can hold rows of a period."""
+        return [part for part in self._entry.parts if not self.time or period.touches(date.fromisoformat(part))]
 
-    def written_since(self, bookmark: str) -> DataFrame:
-        """The current rows written after a `Store.bookmark`. Older ones are among them if a merge rewrote them."""
-        return self._current(self._scan([folder for folder in self._entry.folders if folder > bookmark]))
+    def parts_of(self, rows: DataFrame) -> list[str]:
+        """The stored parts that some rows belong to."""
+        if self.is_new or not self._layout:
+            return list(self._entry.parts)
+        found = rows.select(next(iter(self._layout.values()))).distinct().collect()
+        return [part for (part,) in found if part in self._entry.parts]
 
-    def keys_ever_matching(self, condition: Column) -> DataFrame:
-        """The keys of which some stored row, current or not, meets a condition. The condition reaches the files."""
-        return self._scan(self._entry.folders).where(condition).select(*self.key)
+    def folders(self, after_version: int = 0) -> list[str]:
+        """The table's folders, or those published since a version, for a reader that doesn't use this library."""
+        folders = sorted(self._folders_of(self._entry.parts))
+        return [f"{self.path}/{folder}" for folder in folders if folder > _write_prefix(after_version + 1)]
+
+    def unused_folders(self) -> list[str]:
+        """The folders of this and earlier versions that the table no longer needs, to remove once readers are done."""
+        files, used = self.store.files, set(self.folders())
+        running = _write_prefix(self.store.version.number + 1)
+        found = [f"{self.path}/{name}" for name in files.names_in(self.path) if _write_prefix(0) < name < running]
+        if self._layout:
+            found = [f"{write}/{name}" for write in found for name in files.names_in(write) if "=" in name]
+        return [folder for folder in found if folder not in used]
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows."""
-        self._append(rows)
+        self.rewrite([], rows)
 
     def append_and_read(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return them as stored, so that the caller can use them without computing them again."""
-        return self._scan(self._append(rows)).select(*self.schema.names)
-
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Insert new keys and update stored ones. Keys of `replacing` that `rows` lacks leave the table."""
-        if not self.key:
-            raise ValueError(f"{self.path} has no key to upsert by")
-        if replacing is not None and not self.is_new:
-            marked = rows.withColumn("_removed", F.lit(False))
-            rows = marked.join(replacing.select(*self.key), self.key, "full").fillna({"_removed": True})
-        self.append(rows)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and return them as stored."""
         with self.store.transaction():
-            self._entry.folders = self._write(rows)
-        return self.read()
+            return self._scan(self._write(rows)).select(*self.schema.names)
 
-    def _append(self, rows: DataFrame) -> dict[str, int]:
+    def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Add and return those of some distinct rows that the table lacks. Only their own period is searched."""
+        if not self.is_new:
+            stored = self.read(period=Period.of(rows, self.time) if self.time else ALL_TIME)
+            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
+        return self.append_and_read(rows)
+
+    def rewrite(self, parts: Iterable[str], rows: DataFrame) -> None:
+        """Put `rows` in the place of some whole parts."""
         with self.store.transaction():
-            written = self._write(rows)
-            self._entry.folders.update(written)
-            self._merge_small_writes()
-        return written
+            for part in list(parts):
+                del self._entry.parts[part]
+            self._write(rows)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table."""
+        self.rewrite(self._entry.parts, rows)
 
-    def _write(self, rows: DataFrame) -> dict[str, int]:
-        """Write a new folder, and return its name and size; nothing if it stayed empty."""
+    def upsert(self, rows: DataFrame, key: Sequence[str], replacing: DataFrame | None = None) -> None:
+        """Add `rows` in the place of the stored rows `replacing`, by default those with the same keys and parts."""
+        if self.is_new:
+            return self.append(rows)
+        if replacing is None:
+            rows = replacing = checkpoint(rows)
+        parts = self.parts_of(replacing)
+        others = self.read_parts(parts).join(replacing, list(key), "left_anti")
+        return self.rewrite(parts, others.unionByName(rows.select(*self.schema.names)))
+
+    def _folders_of(self, parts: Iterable[str]) -> list[str]:
+        return [folder for part in parts for folder in self._entry.parts[part]]
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        """Write rows to new folders, add those to their parts, and return them."""
         require_columns(rows.schema, self.schema, f"Rows for {self.path}")
-        removed = F.col("_removed") if "_removed" in rows.columns else F.lit(False).alias("_removed")
-        rows = rows.select(*self.schema.names, *([removed] if self.key else []))
-        layout = {}
-        if self._entry.by_cluster:
-            layout["cluster"] = cluster_folder(F.col(CLUSTER))
-        if self._entry.by_day:
-            layout["day"] = F.col(self._entry.time).cast("date")
-        if layout:
+        rows = rows.withColumns(self._layout).select(*self.schema.names, *self._layout)
+        if self._layout:
             # Unlike a repartition, this splits the folder of a busy cluster among tasks and merges the idle ones.
-            rows = rows.withColumns(layout).hint("rebalance", *layout)
-        folder = self.store.new_folder()
-        rows.write.partitionBy(*layout).parquet(f"{self.path}/{folder}")
-        size = self.store.files.size_of(f"{self.path}/{folder}")
-        return {folder: size} if size else {}
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        bookkeeping = {"write": TEXT}
-        if self.key:
-            bookkeeping["_removed"] = BOOLEAN
-        if self._entry.by_cluster:
-            bookkeeping["cluster"] = TEXT
-        if self._entry.by_day:
-            bookkeeping["day"] = DateType()
-        stored = StructType([*self.schema, *schema_of(**bookkeeping)])
+            rows = rows.hint("rebalance", *self._layout)
+        write = f"{_write_prefix(self.store.version.number)}-{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*self._layout).format(self._entry.file_format).save(f"{self.path}/{write}")
+        written = {"": write}
+        if self._layout:
+            names = self.store.files.names_in(f"{self.path}/{write}")
+            written = {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names if "=" in name}
+        for part, folder in written.items():
+            self._entry.parts.setdefault(part, []).append(folder)
+        return list(written.values())
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        stored = StructType([*self.schema, *schema_of(**dict.fromkeys(["write", *self._layout], TEXT))])
         if not folders:
             return no_rows(self.store.spark, stored)
-        reader = self.store.spark.read.schema(stored).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = F.max_by(F.struct(*values, "_removed"), "write").alias("newest")
-        return rows.groupBy(*self.key).agg(newest).select(*self.key, "newest.*")
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.key:
-            rows = (self._newest(rows) if len(self._entry.folders) > 1 else rows).where(~F.col("_removed"))
-        return rows.select(*self.schema.names)
-
-    def _merge_small_writes(self) -> None:
-        folders = self._entry.folders
-        if small := folders_to_merge(folders):
-            rows = self._scan(small)
-            folders.update(self._write(self._newest(rows) if self.key else rows))
-            for folder in small:
-                del folders[folder]
+        reader = self.store.spark.read.schema(stored).options(basePath=self.path, lineSep="\n")
+        return reader.load([f"{self.path}/{folder}" for folder in folders], self._entry.file_format)
 
 
 def open_output(spark: SparkSession, path: str | None, label: str) -> Store:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.times import seconds
 from fleetgauge.operators.polls import MAX_POLL_GAP
 from fleetgauge.operators.queues import BACKLOG_MIN_POLLS, QUEUE_KEY, queue_backlogs, queue_depths
+from fleetgauge.periods import Period
 from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import CLUSTER, INT, LONG, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint
@@ -29,31 +30,34 @@ class QueueBacklogs(IncrementalOutput):
     def __init__(self, store: Store, min_polls: int = BACKLOG_MIN_POLLS, max_gap: int = MAX_POLL_GAP):
         super().__init__(store, "queue_backlogs")
         self.min_polls, self.max_gap = min_polls, max_gap
-        self.depths = store.create_table("queue_depths", _DEPTH_SCHEMA, time="snapshot_ts")
-        self.backlogs = store.create_table("queue_backlogs", _BACKLOG_SCHEMA, [*QUEUE_KEY, "first_ts"])
+        self.depths = store.create_table("queue_depths", _DEPTH_SCHEMA, by_day_of="snapshot_ts")
+        self.backlogs = store.create_table("queue_backlogs", _BACKLOG_SCHEMA, by_day_of="last_ts")
 
     def read(self) -> DataFrame:
         return self.backlogs.read()
 
     def _take_in(self, batch: PollBatch) -> None:
         self.depths.append(queue_depths(batch.queue_state, batch.polls))
-        reach = self._reach(batch)
+        recent_backlogs = self.backlogs.read(period=batch.period.widened(before=self.max_gap).and_later())
+        reach = self._reach(batch, recent_backlogs)
+        redone = Period.of(reach, "restart_ts").and_later()
 
         def since_restart(table: Table) -> DataFrame:
-            rows = table.read(first=reach.agg(F.min("restart_ts")).scalar())
+            rows = table.read(period=redone)
             recent = salted_join(rows, reach, [CLUSTER]).where(F.col("snapshot_ts") >= F.col("restart_ts"))
             return recent.select(*rows.columns)
 
         rebuilt = queue_backlogs(since_restart(self.depths), since_restart(self.ledger), self.min_polls, self.max_gap)
-        self.backlogs.upsert(self._affected(rebuilt, reach), replacing=self._affected(self.backlogs.read(), reach))
+        new, old = (self._affected(backlogs, reach) for backlogs in (rebuilt, recent_backlogs))
+        self.backlogs.upsert(new, [*QUEUE_KEY, "first_ts"], replacing=old)
 
-    def _reach(self, batch: PollBatch) -> DataFrame:
+    def _reach(self, batch: PollBatch, recent_backlogs: DataFrame) -> DataFrame:
         """Per cluster: backlogs that end from `affected_ts` on can change, and none starts before `restart_ts`."""
         affected_from = F.min("snapshot_ts") - seconds(self.max_gap)
         # A run too short to be stored so far starts at most this much earlier.
         short_run_start = affected_from - seconds(self.min_polls * self.max_gap)
         new = batch.polls.groupBy(CLUSTER).agg(affected_from.alias("affected_ts"), short_run_start.alias("first_ts"))
-        starts = stack([new, self._affected(self.backlogs.read(), new).select(CLUSTER, "first_ts")])
+        starts = stack([new, self._affected(recent_backlogs, new).select(CLUSTER, "first_ts")])
         earliest = [F.min("affected_ts").alias("affected_ts"), F.min("first_ts").alias("restart_ts")]
         return checkpoint(starts.groupBy(CLUSTER).agg(*earliest))
 

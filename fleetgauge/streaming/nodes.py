@@ -1,10 +1,12 @@
 """Jobs that follow the stream of hardware samples."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.hardware import ACCEPTED, sample_verdict
-from fleetgauge.functions.times import MINUTE, floor_time, seconds
+from fleetgauge.functions.times import MINUTE, floor_time, instant, seconds
 from fleetgauge.operators.metrics import DEFAULT_PREFIX, gauge_name
 from fleetgauge.operators.nodes import (
     NODE_KEY,
@@ -15,19 +17,14 @@ from fleetgauge.operators.nodes import (
     node_silences,
     signs_of_life,
 )
+from fleetgauge.periods import Period
 from fleetgauge.primitives.joins import salted_join
 from fleetgauge.schemas import CLUSTER, DOUBLE, NODE_SAMPLES, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint
-from fleetgauge.store import Store, Table
-from fleetgauge.streaming.runner import (
-    EVENT_TIME,
-    LiveResult,
-    each_row_once,
-    from_event_time,
-    once_per_batch,
-    run_batches,
-    upsert_aggregates,
-)
+from fleetgauge.store import Store
+from fleetgauge.streaming.runner import LiveResult, RunningSums, follow
+
+_MINUTE_KEY = [*SERIES_KEY, "minute_start"]
 
 _SILENCE_SCHEMA = schema_of(
     cluster_name=TEXT, node=TEXT, silent_from=TIMESTAMP, resumed_at=TIMESTAMP, silent_seconds=DOUBLE
@@ -37,87 +34,117 @@ _STRETCH_SCHEMA = schema_of(
 )
 
 
-def node_minute_windows(samples: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """The mean of each node's accepted samples per metric and clock minute, over a stream or a table.
+def _accepted(samples: DataFrame) -> DataFrame:
+    return samples.where(sample_verdict() == ACCEPTED).select(*NODE_SAMPLES.columns)
+
+
+def _minute_tallies(distinct_samples: DataFrame) -> DataFrame:
+    minutes = distinct_samples.groupBy(*SERIES_KEY, floor_time(F.col("sample_ts"), MINUTE).alias("minute_start"))
+    return minutes.agg(F.count("*").alias("n_samples"), F.sum("value").alias("total"))
+
+
+def _minute_measures() -> dict[str, Column]:
+    return {"n_samples": F.col("n_samples"), "value": F.col("total") / F.col("n_samples")}
 
-    The event time is the start of the sample's minute. So the samples of a minute become too late together, at the
-    moment when its mean is final; by their own times, the early ones would be dropped while the minute is still open.
-    """
-    minute = floor_time(F.col("sample_ts"), MINUTE)
-    accepted = samples.where(sample_verdict() == ACCEPTED).select(*NODE_SAMPLES.identity)
-    return (
-        each_row_once(accepted, minute, max_lateness)
-        .groupBy(*SERIES_KEY, EVENT_TIME)
-        .agg(F.count("*").alias("n_samples"), F.avg("value").alias("value"))
-        .select(*SERIES_KEY, from_event_time(EVENT_TIME).alias("minute_start"), "n_samples", "value")
-    )
+
+def _deadline(settling_time: int) -> Column:
+    """The last moment at which a sample can arrive and still count for its minute."""
+    return floor_time(F.col("sample_ts"), MINUTE) + seconds(MINUTE + settling_time)
+
+
+def _punctual(samples: DataFrame, settling_time: int) -> DataFrame:
+    """Samples dated after their own arrival don't count, so a node with a fast clock cannot settle minutes early."""
+    return samples.where(F.col("received_at").between(F.col("sample_ts"), _deadline(settling_time)))
+
+
+def node_minute_windows(samples: DataFrame) -> DataFrame:
+    """The number and mean of each node's accepted samples per metric and clock minute."""
+    return _minute_tallies(_accepted(samples).distinct()).withColumns(_minute_measures()).drop("total")
 
 
 def settled_node_windows(samples: DataFrame, settling_time: int = SETTLING_TIME) -> DataFrame:
-    """Minute means of the samples that arrived within `settling_time` seconds of their minute's end.
+    """Minute means of the samples that arrived within `settling_time` seconds of their minute's end."""
+    return node_minute_windows(_punctual(samples, settling_time))
+
+
+def stream_node_minutes(samples: DataFrame, path: str, interval: str | None = None) -> LiveResult:
+    """Keep a table of minute means, revising a minute whenever a late sample of it arrives."""
+
+    def minutes(store: Store) -> RunningSums:
+        schema, shown = NODE_SAMPLES.schema, _minute_measures()
+        return RunningSums(store, "node_minutes", schema, "sample_ts", _minute_tallies, _MINUTE_KEY, shown)
+
+    return follow(_accepted(samples), path, minutes, interval)
+
 
-    In append mode a minute is emitted once a counted sample of any cluster was taken at or after that deadline.
-    Samples dated after their own arrival don't count, so a node with a fast clock cannot settle minutes early.
+class SettledMinutes:
+    """The published minute means, and the few minutes of samples that still wait for their deadline to pass.
+
+    A minute is settled by a counted sample, of any cluster, taken strictly after its deadline. Such a sample arrived
+    after all that count for the minute, so it doesn't matter where batches divide samples of equal arrival time.
     """
-    delay = MINUTE + settling_time
-    deadline = floor_time(F.col("sample_ts"), MINUTE) + seconds(delay)
-    punctual = samples.where(F.col("received_at").between(F.col("sample_ts"), deadline))
-    return node_minute_windows(punctual, f"{delay} seconds")
 
+    def __init__(self, store: Store, prefix: str = DEFAULT_PREFIX, settling_time: int = SETTLING_TIME):
+        self.prefix, self.settling_time = prefix, settling_time
+        self.waiting = store.create_table("waiting_samples", NODE_SAMPLES.schema)
+        schema = self._means(self.waiting.read()).schema
+        self.settled = store.create_table("settled_minutes", schema, by_day_of="minute_start")
 
-def stream_node_minutes(
-    samples: DataFrame, path: str, interval: str | None = None, max_lateness: str | None = None
-) -> LiveResult:
-    """Keep a table of minute means, revising a minute whenever a late sample of it arrives."""
-    minutes = node_minute_windows(samples, max_lateness)
-    return upsert_aggregates(minutes, path, "node_minutes", [*SERIES_KEY, "minute_start"], interval)
+    def _means(self, samples: DataFrame) -> DataFrame:
+        return node_minute_windows(samples).withColumn("gauge_name", gauge_name(self.prefix, "node"))
+
+    def _is_settled_by(self, samples: DataFrame) -> Column:
+        return _deadline(self.settling_time) < instant(samples.agg(F.max("sample_ts")).first()[0] or datetime.min)
+
+    def update(self, rows: DataFrame) -> None:
+        # The latest sample so far is always among the waiting ones, so they tell what has been published.
+        waiting = self.waiting.read()
+        new = _accepted(_punctual(rows, self.settling_time)).where(~self._is_settled_by(waiting))
+        samples = checkpoint(waiting.union(new).distinct())
+        is_settled = self._is_settled_by(samples)
+        self.settled.append(self._means(samples.where(is_settled)))
+        self.waiting.replace(samples.where(~is_settled))
+
+    def read(self) -> DataFrame:
+        return self.settled.read()
 
 
 def stream_settled_node_minutes(
     samples: DataFrame, path: str, interval: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> LiveResult:
     """Append each minute's means once they are final, and never revise them. Samples must come in order of arrival."""
-    settled = settled_node_windows(samples).withColumn("gauge_name", gauge_name(prefix, "node"))
-
-    def open_table() -> Table:
-        return Store(samples.sparkSession, path).create_table("settled_minutes", settled.schema, time="minute_start")
-
-    table = open_table()
-    query = run_batches(settled, path, once_per_batch(table.store, table.append), interval)
-    return LiveResult(query, lambda: open_table().read())
+    return follow(samples, path, lambda store: SettledMinutes(store, prefix), interval)
 
 
 class NodeSilences:
     """The stored silences, and the stretches of activity between them, which are all that a later sample can change."""
 
     def __init__(self, store: Store, silence: int = SILENCE):
-        self.store, self.silence = store, silence
-        self.stretches = store.create_table("node_activity", _STRETCH_SCHEMA, [*NODE_KEY, "first_ts"])
-        self.silences = store.create_table("node_silences", _SILENCE_SCHEMA, [*NODE_KEY, "silent_from"])
+        self.silence = silence
+        self.stretches = store.create_table("node_activity", _STRETCH_SCHEMA, by_day_of="resumed_at")
+        self.silences = store.create_table("node_silences", _SILENCE_SCHEMA, by_day_of="resumed_at")
 
-    def update(self, samples: DataFrame) -> None:
+    def update(self, rows: DataFrame) -> None:
         """Merge samples in. Merging a sample twice changes nothing.
 
         Stretches whose silence had ended before their cluster's earliest new sample cannot change and are left alone.
         """
-        signs = checkpoint(signs_of_life(samples, self.silence))
+        signs = checkpoint(signs_of_life(rows, self.silence))
         earliest = signs.groupBy(CLUSTER).agg(F.min("first_ts").alias("earliest_ts"))
         can_change = F.col("resumed_at").isNull() | (F.col("resumed_at") >= F.col("earliest_ts"))
-        affected = checkpoint(salted_join(self.stretches.read(), earliest, [CLUSTER]).where(can_change))
+        recent = self.stretches.read_parts(self.stretches.parts_in(Period.of(signs, "first_ts").and_later()))
+        affected = checkpoint(salted_join(recent, earliest, [CLUSTER]).where(can_change))
         rebuilt = checkpoint(active_stretches(signs.unionByName(affected.select(*signs.columns)), self.silence))
-        with self.store.transaction():
-            self.stretches.upsert(rebuilt, replacing=affected)
-            self.silences.upsert(node_silences(rebuilt, self.silence), replacing=node_silences(affected, self.silence))
+        self.stretches.upsert(rebuilt, [*NODE_KEY, "first_ts"], replacing=affected)
+        new, old = (node_silences(stretches, self.silence) for stretches in (rebuilt, affected))
+        self.silences.upsert(new, [*NODE_KEY, "silent_from"], replacing=old)
+
+    def read(self) -> DataFrame:
+        return self.silences.read()
 
 
 def stream_node_silences(
     samples: DataFrame, path: str, interval: str | None = None, silence: int = SILENCE
 ) -> LiveResult:
     """Keep a table of the periods in which a node sent nothing. A late sample can shorten, split or remove one."""
-
-    def open_output() -> NodeSilences:
-        return NodeSilences(Store(samples.sparkSession, path), silence)
-
-    output = open_output()
-    query = run_batches(samples, path, lambda batch, _: output.update(batch), interval)
-    return LiveResult(query, lambda: open_output().silences.read())
+    return follow(samples, path, lambda store: NodeSilences(store, silence), interval)

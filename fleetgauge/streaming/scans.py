@@ -3,29 +3,47 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.scans import describe_scans, is_real_time, named_scans, scan_measures
+from fleetgauge.functions.times import HOUR, floor_time, seconds
+from fleetgauge.operators.scans import describe_scans, is_real_time, named_scans
 from fleetgauge.schemas import SCANS, TABLE_NAME_KEY
-from fleetgauge.streaming.runner import EVENT_TIME, LiveResult, each_row_once, from_event_time, upsert_aggregates
+from fleetgauge.store import Store
+from fleetgauge.streaming.runner import LiveResult, RunningSums, follow
 
+# A window is this many hours long, and one ends at every whole hour.
+WINDOW_HOURS = 3
 
-def table_scan_windows(
-    scans: DataFrame, length: str = "3 hours", slide: str = "1 hour", max_lateness: str | None = None
-) -> DataFrame:
-    """The number, mean rows and mean seconds of each table's finished scans per sliding window of start times."""
-    finished = describe_scans(named_scans(scans).where(is_real_time("endtime")))
-    needed = finished.select(*SCANS.key, "tablename", "starttime", "row_count", "seconds")
+_WINDOW_KEY = [*TABLE_NAME_KEY, "window_end"]
+
+
+def _window_tallies(scans: DataFrame) -> DataFrame:
+    hour = floor_time(F.col("starttime"), HOUR)
+    ends = F.array(*(hour + seconds(ahead * HOUR) for ahead in range(1, WINDOW_HOURS + 1)))
     return (
-        each_row_once(needed, F.col("starttime"), max_lateness)
-        .groupBy(*TABLE_NAME_KEY, F.window(EVENT_TIME, length, slide))
-        .agg(*scan_measures(F.lit(True)))
-        .withColumn("window", from_event_time("window.end"))
-        .withColumnRenamed("window", "window_end")
+        scans.withColumn("window_end", F.explode(ends))
+        .groupBy(*_WINDOW_KEY)
+        .agg(
+            F.count("*").alias("num_scan"),
+            F.count("row_count").alias("n_counted"),
+            F.sum(F.col("row_count").cast("double")).alias("total_rows"),
+            F.sum("seconds").alias("total_seconds"),
+        )
     )
 
 
-def stream_table_scan_windows(
-    scans: DataFrame, path: str, interval: str | None = None, max_lateness: str | None = None
-) -> LiveResult:
-    """Keep a table of three-hour scan windows, revising a window whenever a late scan of it arrives."""
-    windows = table_scan_windows(scans, max_lateness=max_lateness)
-    return upsert_aggregates(windows, path, "table_scan_windows", [*TABLE_NAME_KEY, "window_end"], interval)
+def stream_table_scan_windows(scans: DataFrame, path: str, interval: str | None = None) -> LiveResult:
+    """Keep a table of three-hour scan windows, revising a window whenever a late scan of it arrives.
+
+    A window has the number, mean rows and mean seconds of a table's finished scans that started in it.
+    """
+    finished = describe_scans(named_scans(scans).where(is_real_time("endtime")))
+    needed = finished.select(*SCANS.key, "tablename", "starttime", "row_count", "seconds")
+    shown = {
+        "num_scan": F.col("num_scan"),
+        "row_scan": F.try_divide("total_rows", "n_counted"),
+        "avg_time": F.col("total_seconds") / F.col("num_scan"),
+    }
+
+    def windows(store: Store) -> RunningSums:
+        return RunningSums(store, "table_scan_windows", needed.schema, "starttime", _window_tallies, _WINDOW_KEY, shown)
+
+    return follow(needed, path, windows, interval)

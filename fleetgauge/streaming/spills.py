@@ -2,27 +2,32 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fleetgauge.functions.text import is_set
 from fleetgauge.functions.times import MINUTE, just_before, seconds
+from fleetgauge.operators.history import with_outdated
 from fleetgauge.operators.polls import KEPT, UNLISTED, drop_failed_polls, with_poll_verdict
+from fleetgauge.periods import Period
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
-from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.joins import KeyFilter, stack
+from fleetgauge.query_tables import QueryTable
 from fleetgauge.schemas import (
     BROADCASTS,
     CLUSTER,
     LONG,
     POLLED_QUERY_KEY,
+    POLLS,
     QUERY_KEY,
     QUERY_STEPS,
     TEXT,
     TIMESTAMP,
     schema_of,
 )
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, no_rows
 from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.store import Store, Table
-from fleetgauge.streaming.runner import LiveResult, each_row_once, once_per_batch, run_batches
+from fleetgauge.store import Store
+from fleetgauge.streaming.runner import LiveResult, follow
 
 # A spill is blamed on the query's broadcasts of this many seconds before it.
 BROADCAST_WINDOW = 10 * MINUTE
@@ -36,9 +41,8 @@ _FLAGGED_SCHEMA = schema_of(
 )
 
 
-def _distinct_steps(steps: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    needed = steps.select(*QUERY_STEPS.key, is_set("is_diskbased").alias("spilled"))
-    return each_row_once(needed, F.col("snapshot_ts"), max_lateness)
+def _distinct_steps(steps: DataFrame) -> DataFrame:
+    return QUERY_STEPS.distinct(steps, is_set("is_diskbased").alias("spilled"))
 
 
 def _hits_per_poll(distinct_steps: DataFrame) -> DataFrame:
@@ -57,37 +61,47 @@ def accumulate_disk_hits(steps: DataFrame, polls: DataFrame) -> DataFrame:
     return _add_up(drop_failed_polls(_hits_per_poll(_distinct_steps(steps)), polls))
 
 
-def stream_disk_hits(
-    steps: DataFrame, telemetry: Telemetry, path: str, interval: str | None = None, max_lateness: str | None = None
-) -> LiveResult:
-    """Keep a table of each query's total disk hits, writing the totals that each batch changed.
-
-    Steps usually land before the row that says whether their poll succeeded. Their counts then wait in a table, and
-    are looked at again with every batch until that poll is listed.
-    """
+class DiskHits:
+    """Each query's total disk hits, the steps counted so far, and the counts whose poll is not listed yet."""
 
-    def open_totals() -> Table:
-        return Store(steps.sparkSession, path).create_table("disk_hits", _TOTALS_SCHEMA, QUERY_KEY)
+    def __init__(self, store: Store, telemetry: Telemetry):
+        self.telemetry = telemetry
+        steps = _distinct_steps(no_rows(store.spark, QUERY_STEPS.schema))
+        self.counted = store.create_table("counted_steps", steps.schema, by_day_of="snapshot_ts")
+        self.waiting = store.create_table("hits_of_unlisted_polls", _HITS_SCHEMA, by_day_of="snapshot_ts")
+        self.totals = QueryTable(store, "disk_hits", _TOTALS_SCHEMA, QUERY_KEY, "last_seen_ts")
 
-    totals = open_totals()
-    waiting = totals.store.create_table("hits_of_unlisted_polls", _HITS_SCHEMA)
+    def update(self, rows: DataFrame) -> None:
+        new = _hits_per_poll(self.counted.append_unseen(_distinct_steps(rows), QUERY_STEPS.key))
+        hits = stack([new.withColumn("is_new", F.lit(True)), self.waiting.read().withColumn("is_new", F.lit(False))])
+        screened = checkpoint(with_poll_verdict(hits, self.telemetry.load(POLLS, Period.of(hits, "snapshot_ts"))))
+        is_new, is_unlisted = F.col("is_new"), F.col("verdict") == UNLISTED
+        # Only the days in which a poll has turned up are rewritten, so those that never do cost no writes.
+        arriving, leaving = screened.where(is_new & is_unlisted), screened.where(~is_new & ~is_unlisted)
+        self.waiting.upsert(arriving, POLLED_QUERY_KEY, replacing=leaving)
 
-    def add(batch: DataFrame) -> None:
-        screened = checkpoint(with_poll_verdict(_hits_per_poll(batch).unionByName(waiting.read()), telemetry.polls))
         counted = screened.where(F.col("verdict") == KEPT)
-        totals.upsert(_add_up(counted, totals.lookup(counted)))
-        waiting.replace(screened.where(F.col("verdict") == UNLISTED))
+        totals = with_outdated(_add_up(counted, self.totals.take(counted)), counted, "last_seen_ts")
+        self.totals.put(totals, is_open=~F.col("is_outdated"))
 
-    query = run_batches(_distinct_steps(steps, max_lateness), path, once_per_batch(totals.store, add), interval)
-    return LiveResult(query, lambda: open_totals().read())
+    def read(self) -> DataFrame:
+        return self.totals.read()
+
+
+def stream_disk_hits(steps: DataFrame, telemetry: Telemetry, path: str, interval: str | None = None) -> LiveResult:
+    """Keep a table of each query's total disk hits, writing the totals that each batch changed.
+
+    Steps usually land before the row that says whether their poll succeeded. Their counts then wait in a table, and
+    are looked at again with every batch until that poll is listed.
+    """
+    return follow(steps, path, lambda store: DiskHits(store, telemetry), interval)
 
 
-def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame, max_lateness: str | None = None) -> DataFrame:
-    """Spilled steps (`is_spill`) and broadcasts (`row_count`) as one list of events, each once."""
+def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame) -> DataFrame:
+    """Spilled steps (`is_spill`) and broadcasts (`row_count`) as one list of events, in which copies stay equal."""
     spills = steps.where(is_set("is_diskbased")).select(*QUERY_STEPS.key, F.lit(True).alias("is_spill"))
     sent = broadcasts.select(*BROADCASTS.key, "logged_at", "row_count", F.lit(False).alias("is_spill"))
-    both = stack([spills.withColumnRenamed("snapshot_ts", "event_ts"), sent.withColumnRenamed("logged_at", "event_ts")])
-    return each_row_once(both, F.col("event_ts"), max_lateness).select(*QUERY_KEY, "event_ts", "is_spill", "row_count")
+    return stack([spills.withColumnRenamed("snapshot_ts", "event_ts"), sent.withColumnRenamed("logged_at", "event_ts")])
 
 
 def spills_after_broadcast(events: DataFrame, window: int = BROADCAST_WINDOW) -> DataFrame:
@@ -109,35 +123,33 @@ def spills_after_broadcast(events: DataFrame, window: int = BROADCAST_WINDOW) ->
     return matched.select(*spills.columns, "recent.*").where(F.col("n_broadcasts") > 0)
 
 
+class FlaggedSpills:
+    """The spills that followed a broadcast, and the distinct events of both kinds from which they are found."""
+
+    def __init__(self, store: Store, event_schema: StructType, window: int = BROADCAST_WINDOW):
+        self.window = window
+        self.events = store.create_table("events", event_schema, by_day_of="event_ts")
+        self.flagged = store.create_table("flagged_spills", _FLAGGED_SCHEMA, by_day_of="snapshot_ts")
+
+    def update(self, rows: DataFrame) -> None:
+        new = self.events.append_unseen(rows.distinct(), rows.columns)
+        # An event can change the spills up to a window after it, and those look back a window.
+        changeable = Period.of(new, "event_ts").widened(after=self.window)
+        nearby = KeyFilter(new.select(*QUERY_KEY)).keep(self.events.read(period=changeable.widened(self.window)))
+        matched = changeable.keep(spills_after_broadcast(nearby, self.window), "snapshot_ts")
+        self.flagged.upsert(matched, POLLED_QUERY_KEY)
+
+    def read(self) -> DataFrame:
+        return self.flagged.read()
+
+
 def stream_spills_after_broadcast(
-    steps: DataFrame,
-    broadcasts: DataFrame,
-    path: str,
-    interval: str | None = None,
-    max_lateness: str | None = None,
-    window: int = BROADCAST_WINDOW,
+    steps: DataFrame, broadcasts: DataFrame, path: str, interval: str | None = None, window: int = BROADCAST_WINDOW
 ) -> LiveResult:
     """Keep a table of the spills that followed a broadcast, whichever of the two streams delivers its side first.
 
     A stream-stream join would pair each spilled step with each broadcast of its query. Instead the events of both
     streams are stored, and each batch matches anew the events of its queries that lie near its own in time.
     """
-    events = spill_and_broadcast_events(steps, broadcasts, max_lateness)
-
-    def open_flagged() -> Table:
-        return Store(steps.sparkSession, path).create_table("flagged_spills", _FLAGGED_SCHEMA, POLLED_QUERY_KEY)
-
-    flagged = open_flagged()
-    stored = flagged.store.create_table("events", events.schema, time="event_ts")
-
-    def match(batch: DataFrame) -> None:
-        new = stored.append_and_read(batch)
-        spans = new.groupBy(*QUERY_KEY).agg(F.min("event_ts").alias("first_ts"))
-        recent = stored.read(first=new.agg(F.min("event_ts") - seconds(window)).scalar())
-        nearby = salted_join(recent, spans, QUERY_KEY).where(F.col("event_ts") >= F.col("first_ts") - seconds(window))
-        # Only the spills from the first new event on can have changed, and only their windows are complete here.
-        matched = spills_after_broadcast(nearby, window).join(spans, QUERY_KEY)
-        flagged.upsert(matched.where(F.col("snapshot_ts") >= F.col("first_ts")))
-
-    query = run_batches(events, path, once_per_batch(flagged.store, match), interval)
-    return LiveResult(query, lambda: open_flagged().read())
+    events = spill_and_broadcast_events(steps, broadcasts)
+    return follow(events, path, lambda store: FlaggedSpills(store, events.schema, window), interval)

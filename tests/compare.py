@@ -1,6 +1,7 @@
 """Comparing Spark results with DuckDB and with each other, whatever the order of their rows."""
 
 import math
+import re
 from collections.abc import Iterable
 from contextlib import redirect_stdout
 from io import StringIO
@@ -70,6 +71,16 @@ def rows_in_file_order(folder: str, *columns: str) -> list[tuple]:
     return [row for path in sorted(Path(folder).rglob("*.parquet")) for row in tuples(pq.read_table(path), *columns)]
 
 
+def n_rows_in_files(folder: str, pattern: str) -> int:
+    """How many rows were ever written to the matching folders of a store."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).glob(f"{pattern}/**/*.parquet"))
+
+
+def days_read(result: DataFrame) -> set[str]:
+    """The day folders whose files a result reads."""
+    return {day for path in result.inputFiles() for day in re.findall("/day=([^/]+)/", path)}
+
+
 def plan_of(result: DataFrame) -> str:
     """The formatted physical plan."""
     with redirect_stdout(StringIO()) as printed:

@@ -29,8 +29,8 @@ def test_a_statement_from_the_command_line_is_shown(spark, fleet, capsys):
 def test_the_whole_collector_runs_as_a_stream(spark, fleet, output):
     fleet.poll(0, 1).add("queue_state").add("scans").add("table_info").add("table_slices", id=1)
     source = fleet.add("node_samples", sample_ts=at(-4), value=1.0).deliver()
-    main(["stream_monitoring", source, "--output", f"{output}/live", "--save", f"{output}/summary"])
-    assert_matches_sql(spark.read.parquet(f"{output}/summary"), source, monitoring_sql.MONITORING_RUN)
+    main(["stream_monitoring", source, "--output", f"{output}/live", "--save", f"{output}/records"])
+    assert_matches_sql(spark.read.parquet(f"{output}/records"), source, monitoring_sql.MONITORING_RECORDS)
 
 
 def test_an_option_that_the_job_lacks_is_refused(capsys):

@@ -2,17 +2,25 @@
 
 import math
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
+from fleetgauge.extraction import database_to_reports
+from fleetgauge.extraction_sql import CONTROL_TOTALS
+from fleetgauge.periods import Period
 from fleetgauge.plans.monitoring import monitoring_run
+from fleetgauge.schemas import RELATIONS, SchemaError
 from fleetgauge.sinks.database import DatabaseTable
+from fleetgauge.sinks.history import QueryHistory
+from fleetgauge.sources.archive import archive_database
 from fleetgauge.sources.database import Database, extract, read_jdbc
 from fleetgauge.store import Store
-from tests.compare import assert_rows
-from tests.fleet import frame
+from tests.compare import assert_matches_sql, assert_rows
+from tests.fleet import at, frame
 
 SCHEMA = "cluster_name string, id bigint, name string, seconds double, ts timestamp_ntz"
 MOMENT = datetime(2024, 3, 31, 2, 30, 0, 1)
@@ -25,20 +33,30 @@ def database(spark):
 
 @pytest.fixture
 def open_table(spark, database):
-    return lambda: DatabaseTable(spark, database, "published", frame(spark, SCHEMA, []).schema, ["cluster_name", "id"])
+    schema = frame(spark, SCHEMA, []).schema
+    return lambda *short_names: DatabaseTable(spark, database, "published", schema, ["cluster_name", "id"], short_names)
 
 
-def test_publishing_inserts_updates_and_cuts_long_text(spark, open_table):
+def test_publishing_inserts_updates_and_cuts_short_names(spark, open_table):
     open_table().upsert(frame(spark, SCHEMA, [("c", 1, "old", 1.0, None), ("C", 1, "kept", 0.1, MOMENT)]))
     newer = frame(spark, SCHEMA, [("c", 1, None, None, MOMENT), ("c", 2**62, "𝒳" * 300, 1.5, None)])
     for _ in range(2):
-        open_table().upsert(newer)
+        open_table("name").upsert(newer)
     assert_rows(
         open_table().read(),
         [("C", 1, "kept", 0.1, MOMENT), ("c", 1, None, None, MOMENT), ("c", 2**62, "𝒳" * 255, 1.5, None)],
     )
 
 
+def test_other_values_are_stored_whole_or_refused(spark, open_table):
+    whole = [("c" * 600, 1, "𝒳" * 3000, 1.0, None)]
+    open_table().upsert(frame(spark, SCHEMA, whole))
+    for name, seconds in (("x" * 40_000, 1.0), ("x", -math.inf)):
+        with pytest.raises(PySparkException, match="cannot hold"):
+            open_table().upsert(frame(spark, SCHEMA, [("c", 2, name, seconds, None)]))
+    assert_rows(open_table().read(), whole)
+
+
 def test_a_retried_write_leaves_no_duplicates(spark, open_table, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: [write(*arguments) for _ in range(2)])
@@ -75,6 +93,42 @@ def test_the_collector_publishes_all_three_histories(spark, fleet, database):
         assert_rows(read_jdbc(spark, database, f"SELECT * FROM {table}").select(*values), [tuple(values.values())])
 
 
+def test_a_history_sends_a_database_what_it_has_missed_and_then_only_each_merge(spark, fleet, database, output):
+    def merge(minute, is_published):
+        history = QueryHistory(Store(spark, output))
+        if is_published:
+            history.publish_to(database)
+        fleet.poll(minute).add("queue_state", snapshot_ts=at(minute), query_id=minute)
+        history.update(fleet.telemetry(spark))
+        return history.in_database(database).read().select("query_id", "state")
+
+    merge(0, is_published=False)
+    merge(1, is_published=False)
+    assert_rows(merge(2, is_published=True), [(0, "Done"), (1, "Done"), (2, "Running")])
+    database.execute(spark, """UPDATE query_history SET "state" = 'Not resent'""")
+    assert_rows(merge(3, is_published=True), [(0, "Not resent"), (1, "Not resent"), (2, "Done"), (3, "Running")])
+
+
+def test_overlapping_extracts_build_an_archive_that_feeds_the_reports(spark, fleet, database, output):
+    for minute in (0, 1, 2):
+        fleet.poll(minute).add("recent_queries", snapshot_ts=at(minute), user_name="größe ", copies=2)
+        fleet.add("queue_state", snapshot_ts=at(minute)).add("scans", starttime=at(minute), row_count=minute)
+    telemetry = fleet.add("table_info", snapshot_ts=at(2)).add("table_slices", id=1).telemetry(spark)
+    for name in RELATIONS.keys() - {"node_samples"}:
+        telemetry.load(RELATIONS[name], Period.between(last=at(1))).write.jdbc(database.url, name)
+    archive_database(spark, database, f"{output}/archive")
+    for name in ("polls", "recent_queries", "queue_state", "scans", "table_info"):
+        telemetry.load(RELATIONS[name], Period.between(first=at(1))).write.jdbc(database.url, name, "overwrite")
+    totals = database_to_reports(spark, database, f"{output}/archive", f"{output}/reports")
+    assert_rows(totals.where("report = 'user_activity'"), [("user_activity", "c", at(n), 1, 1.0) for n in range(3)])
+    assert_matches_sql(totals, fleet.source, CONTROL_TOTALS)
+
+    database.execute(spark, 'ALTER TABLE blocks DROP COLUMN "tbl"')
+    with pytest.raises(SchemaError, match="blocks.*tbl is missing"):
+        archive_database(spark, database, f"{output}/refused")
+    assert not Path(output, "refused").exists()
+
+
 def test_connection_properties_are_not_printed():
     # The password is made up for the test.
     assert "made-up" not in repr(Database("jdbc:mysql://example.invalid/db", {"password": "made-up"}))

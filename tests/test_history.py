@@ -4,7 +4,7 @@ import pytest
 
 from fleetgauge.sinks.history import AppendedScanHistory, QueryHistory, ScanHistory, TableHistory
 from fleetgauge.store import Store, Table
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, n_rows_in_files, plan_of, tuples
 from tests.fleet import at
 
 
@@ -30,6 +30,17 @@ def test_queries_close_by_absence_and_reopen_with_their_total(spark, fleet, outp
     assert_rows(history.read("quiet").select("state"), [("Running",)])
 
 
+def test_a_poll_writes_its_own_queries_and_those_that_it_closes(spark, fleet, output):
+    history, written = QueryHistory(Store(spark, output)), []
+    for minute in range(5):
+        for query in range(100 * minute, 100 * minute + 100):
+            seen(fleet, minute, query)
+        history.update(fleet.poll(minute).telemetry(spark))
+        written.append(sum(n_rows_in_files(output, name) for name in ("query_history", "query_history_open")))
+    assert written == [100, 300, 500, 700, 900]
+    assert history.read().count() == 500 and "Exchange" not in plan_of(history.read())
+
+
 def test_a_late_poll_adds_hits_and_a_user_but_replaces_nothing_newer(spark, fleet, output):
     for oid, name in ((1, "ann"), (2, "bo")):
         fleet.add("catalog_objects", kind="user", oid=oid, object_name=name)
@@ -62,14 +73,14 @@ def test_a_stopped_merge_leaves_the_history_readable_and_its_retry_counts_once(s
     seen(fleet.poll(0, 1), 1, spills=2)
     telemetry = fleet.telemetry(spark)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "upsert", write_then_stop)
+        patch.setattr(Table, "replace", write_then_stop)
         QueryHistory(Store(spark, output)).update(telemetry)
     assert hits() == [(1,)]
 
     for _ in range(2):
         QueryHistory(Store(spark, output)).update(telemetry)
     assert hits() == [(3,)]
-    assert Store(spark, output).manifest.version == 2
+    assert Store(spark, output).version.number == 2
 
 
 def test_scan_history_keeps_the_first_start_and_the_latest_measures(spark, fleet, output):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.monitor import Monitor
 from fleetgauge.plans import inspect_outputs, inspect_outputs_sql, monitoring, monitoring_sql
+from fleetgauge.sinks.disk_usage import DiskUsageDelivery
 from fleetgauge.sinks.history import ScanHistory
 from fleetgauge.sinks.metrics import GaugeSink, PointSink, Route, route_outputs
 from fleetgauge.sources.telemetry import Telemetry
@@ -50,7 +51,7 @@ def test_routes_choose_the_sinks_and_a_default_point_has_only_the_cluster_tag(sp
     outputs = {"plain": metrics(spark, ("k", 1.0)), "both": metrics(spark, ('ü"\n', 0.5), (None, 0.0))}
     route_outputs(outputs, {"both": Route(tag="schema")}, gauges, points)
     assert gauges.read().count() == 3
-    (array,) = map(json.loads, lines_on_disk(points.text_folders()[0]))
+    (array,) = map(json.loads, lines_on_disk(points.files.folders()[0]))
     common = {"metric": "p.M", "timestamp": 1_711_886_400}
     assert sorted(array, key=lambda point: point["value"]) == [
         common | {"value": 0.0, "tags": {"ClusterIdentifier": "c"}},
@@ -58,13 +59,17 @@ def test_routes_choose_the_sinks_and_a_default_point_has_only_the_cluster_tag(sp
     ]
 
 
-def test_a_sender_takes_the_place_of_the_files(spark, output, tmp_path):
-    def send(lines):
+def test_a_sender_takes_the_place_of_the_files_and_is_tried_again(spark, output, tmp_path):
+    def send(records):
+        lines = [f"{row.report} {row.cluster_name} {row.snapshot_ts:%H:%M} {row.value}" for row in records]
+        if lines and not Path(tmp_path, "has failed").exists():
+            Path(tmp_path, "has failed").touch()
+            raise ConnectionError
         Path(tmp_path, f"{uuid.uuid4().hex}.txt").write_text("\n".join(lines))
 
     for _ in range(2):
         GaugeSink(Store(spark, output), "p", send).write({"r": metrics(spark, ("k", 1.0), ("a:b", 2.0))})
-    assert lines_on_disk(tmp_path) == ["p.M.k.c:1|g"]
+    assert lines_on_disk(tmp_path) == ["r c 12:00 p.M.k.c:1|g"]
     assert lines_on_disk(output) == []
 
 
@@ -95,6 +100,28 @@ def test_written_points_keep_every_user_name(spark, awkward):
     assert_rows(found, tuples(run_sql(awkward, monitoring_sql.USER_METRICS), "metric_key", "value"))
 
 
+def test_a_late_capture_adds_and_replaces_what_later_polls_carried(spark, fleet, output):
+    def held_after(polls, **captured):
+        for schema, (minute, n_blocks) in captured.items():
+            fleet.add("catalog_objects", kind="schema", oid=minute, object_name=schema)
+            fleet.add("catalog_objects", kind="table", oid=minute, object_name="t", relnamespace=minute)
+            fleet.add("table_slices", snapshot_ts=at(minute), id=minute)
+            for _ in range(n_blocks):
+                fleet.add("blocks", snapshot_ts=at(minute), tbl=minute)
+        sinks = DiskUsageDelivery(Store(spark, output))
+        sinks.update(fleet.poll(*polls).telemetry(spark))
+        gauges = tuples(sinks.gauges.records.read(), "snapshot_ts", "metric_key", "value", "line")
+        assert_rows(sinks.gauges.read_text(), [row[3:] for row in gauges])
+        assert_rows(sinks.points.read().select("tags.schema", "value"), [row[1:3] for row in gauges])
+        return sorted((moment.minute, schema, value) for moment, schema, value, _ in gauges)
+
+    fleet.add("catalog_objects", kind="database", oid=1, object_name="d")
+    latest = [(4, "z", 1.5), (5, "z", 1.5)]
+    assert held_after([1, 3, 4, 5], z=(4, 3)) == latest
+    assert held_after([0], a=(0, 1)) == [(0, "a", 0.5), (1, "a", 0.5), (3, "a", 0.5), *latest]
+    assert held_after([2], b=(2, 2)) == [(0, "a", 0.5), (1, "a", 0.5), (2, "b", 1.0), (3, "b", 1.0), *latest]
+
+
 def test_a_stopped_collector_resumes_and_a_rerun_writes_nothing(spark, awkward, output, monkeypatch):
     def stop(history, batch):
         raise InterruptedError

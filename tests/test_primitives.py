@@ -38,9 +38,8 @@ def test_keys_are_broadcast_only_if_they_are_few(spark, configure, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 2)
     many = joins.KeyFilter(keys)
     assert "Broadcast" in plan_of(few.keep(rows)) and "Broadcast" not in plan_of(many.keep(rows))
-    for kept in (few.keep(rows), few.keep_if_cheap(rows), many.keep(rows)):
+    for kept in (few.keep(rows), many.keep(rows)):
         assert_rows(kept, keys)
-    assert many.keep_if_cheap(rows) is rows
 
 
 def test_numbers_and_neighbours_cross_days(spark):

@@ -6,9 +6,14 @@ import pytest
 
 from fleetgauge import reports, session
 from fleetgauge.jobs import batch_jobs
+from fleetgauge.operators import profiles, users
+from fleetgauge.primitives import intervals, joins
+from fleetgauge.sinks.incremental import AppendedReport
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.store import Store
 from tests.compare import assert_rows, plan_of
+from tests.fleet import at
 
 JOBS = batch_jobs()
 
@@ -25,14 +30,53 @@ def test_table_usage_reads_the_scan_log_once_and_only_the_last_month(spark, awkw
     assert "userid" not in scan
 
 
-def test_long_texts_are_read_only_where_they_are_needed(spark, awkward):
+def test_long_texts_are_read_only_where_they_are_needed(spark, awkward, monkeypatch):
+    saved = []
+    monkeypatch.setattr(intervals, "checkpoint", lambda rows: saved.append(plan_of(rows)) or session.checkpoint(rows))
     telemetry = Telemetry.open(spark, awkward)
     (statements,) = scans_of(plan_of(reports.user_activity(telemetry)), "recent_queries")
-    (plans,) = scans_of(plan_of(reports.query_profile(telemetry)), "plan_nodes")
+    (plans,) = scans_of("\n\n".join([plan_of(reports.query_profile(telemetry)), *saved]), "plan_nodes")
     assert "query_text" not in statements
     assert "info" not in plans and "StringContains(plannode,BCAST)" in plans
 
 
+def test_scans_of_unpolled_queries_are_dropped_before_any_shuffle(spark, fleet, monkeypatch):
+    fleet.poll(0).poll(1, ok=False).add("queue_state").add("queue_state", query_id=2, snapshot_ts=at(1))
+    fleet.add("queue_state", query_id=3, state="QueuedWaiting")
+    for query in (1, 2, 3, 4):
+        fleet.add("scans", query_id=query)
+    monkeypatch.setattr(profiles, "query_scan_profile", lambda scans, *others: scans)
+    given = reports.query_scan_profile(fleet.telemetry(spark))
+    assert "hashpartitioning" not in plan_of(given)
+    assert_rows(given.select("query_id"), [(1,)])
+
+
+def test_a_retired_cluster_widens_no_other_clusters_scans(spark, fleet):
+    for cluster, day in (("c", 0), ("retired", -365)):
+        fleet.add("polls", cluster_name=cluster, snapshot_ts=at(days=day))
+        fleet.add("table_info", cluster_name=cluster, snapshot_ts=at(days=day))
+        for scan_day in (-366, -100, -1):
+            fleet.add("scans", cluster_name=cluster, starttime=at(days=scan_day))
+    telemetry = fleet.telemetry(spark)
+    given = reports.scans_within(telemetry, reports.table_health(telemetry))
+    assert "hashpartitioning" not in plan_of(given)
+    assert_rows(given.select("cluster_name", "starttime"), [("c", at(days=-1)), ("retired", at(days=-366))])
+
+
+def test_a_batch_too_large_to_broadcast_still_holds_only_its_own_polls(spark, fleet, output, monkeypatch):
+    def report(telemetry):
+        return users.running_by_user(telemetry.recent_queries)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 1)
+    for minute in (0, 1, 2):
+        fleet.poll(minute).add("recent_queries", snapshot_ts=at(minute), user_name="ann")
+    telemetry = fleet.telemetry(spark)
+    stored = AppendedReport(Store(spark, output), "running", report, report(telemetry).schema)
+    stored.update(telemetry, telemetry.polls.where("minute(snapshot_ts) <> 1"))
+    stored.update(telemetry)
+    assert_rows(stored.read().select("snapshot_ts", "n"), [(at(0), 1), (at(1), 1), (at(2), 1)])
+
+
 def test_rankings_cut_each_group_before_the_shuffle(spark, awkward):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(JOBS["rank_table_usage"](spark, awkward)))
 

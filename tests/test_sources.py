@@ -9,11 +9,12 @@ import pytest
 
 from fleetgauge import reports
 from fleetgauge.plans import intake, profiles, profiles_sql
-from fleetgauge.schemas import POLLS, RECENT_QUERIES, SCANS, SchemaError
-from fleetgauge.sources.files import load_export, read_telemetry, scan_load_counts, write_export
+from fleetgauge.primitives.joins import KeyFilter
+from fleetgauge.schemas import NODE_SAMPLES, POLLS, QUERY_KEY, RECENT_QUERIES, SCANS, SchemaError
+from fleetgauge.sources.files import check_columns, load_export, read_telemetry, scan_load_counts, write_export
 from fleetgauge.sources.telemetry import PollBatch, Telemetry, table_path
 from fleetgauge.store import Store
-from tests.compare import assert_matches_sql, assert_rows, tuples
+from tests.compare import assert_matches_sql, assert_rows, days_read, tuples
 from tests.fleet import NOON, UNFINISHED, at
 
 # Made-up statement texts: every short sequence of the characters that tend to break delimited files, and a few more.
@@ -64,7 +65,7 @@ def test_overlapping_deliveries_are_archived_once_and_feed_the_reports(spark, fl
     counts = intake.telemetry_ingest(spark, fleet.deliver(), output=output)
     assert_rows(counts, [("polls", "c", 4, 2, 0, 2), ("queue_state", "c", 5, 4, 2, 2)])
     assert_rows(Telemetry.open(spark, output).queue_state.select("state"), [("Running",)] * 3 + [(" Odd",)])
-    assert list(Path(output, "queue_state").glob("rows/*/cluster=c/day=2024-04-01/*.parquet"))
+    assert list(Path(output, "queue_state").glob("rows/*/day=2024-04-01/cluster=c/*.parquet"))
     assert_matches_sql(profiles.query_profile(spark, output), fleet.source, profiles_sql.QUERY_PROFILE)
 
 
@@ -84,18 +85,68 @@ def test_a_batch_reads_only_its_own_time_and_its_own_queries(spark, fleet):
     telemetry = fleet.telemetry(spark)
     batch = PollBatch(telemetry, telemetry.polls.where("minute(snapshot_ts) = 10"))
     assert tuples(batch.queue_state, "query_id") == [(10,)]
-    assert tuples(batch.query_log("scans"), "query_id", "starttime") == [(10, at(days=-9))]
+    own_scans = batch.query_log("scans", KeyFilter(batch.queue_state.select(*QUERY_KEY)))
+    assert tuples(own_scans, "query_id", "starttime") == [(10, at(days=-9))]
     assert tuples(batch.recent_log("node_samples", 240), "sample_ts") == [(at(10),)]
     around = PollBatch(telemetry, telemetry.polls.where("minute(snapshot_ts) <> 10"))
     assert_rows(around.queue_state.select("query_id"), [(0,), (20,)])
 
 
-def test_a_known_query_age_skips_old_log_rows_but_not_undated_ones(spark, fleet):
-    for started in (at(days=-9), at(hours=-1), UNFINISHED):
-        fleet.add("scans", starttime=started)
-    telemetry = Telemetry.open(spark, fleet.poll(0).add("queue_state").deliver(), max_query_age=3600)
-    scans = PollBatch(telemetry, telemetry.polls).query_log("scans")
-    assert_rows(scans.select("starttime"), [(at(hours=-1),), (UNFINISHED,)])
+def test_a_long_query_keeps_its_oldest_log_rows_and_other_days_are_not_read(spark, fleet, output):
+    for query, day in ((1, -9), (2, -5), (3, -3), (4, -2), (5, -1), (3, 0)):
+        fleet.add("broadcasts", query_id=query, logged_at=at(days=day), row_count=500)
+    fleet.add("broadcasts", cluster_name="other", query_id=3, logged_at=at(days=-7))
+    fleet.add("scans", query_id=3, starttime=UNFINISHED).poll(0).add("queue_state", query_id=3)
+    intake.telemetry_ingest(spark, fleet.deliver(), output=output)
+    archive = Telemetry.open(spark, output)
+    batch = PollBatch(archive, archive.polls)
+    queries = KeyFilter(batch.queue_state.select(*QUERY_KEY))
+    assert days_read(batch.query_log("broadcasts", queries)) == {"2024-03-28", "2024-03-31"}
+    assert tuples(batch.query_log("scans", queries), "starttime") == [(UNFINISHED,)]
+    assert tuples(reports.query_profile(batch), "bcast_rows") == [(1000,)]
+
+
+@pytest.mark.parametrize(
+    ("relation", "column"),
+    [(SCANS, "row_count"), (SCANS, "endtime"), (SCANS, "is_rrscan"), (POLLS, "ok"), (NODE_SAMPLES, "value")],
+)
+def test_a_complete_file_does_not_hide_a_column_that_another_lacks(spark, fleet, relation, column):
+    path = table_path(fleet.add(relation.name).deliver(), relation)
+    check_columns(spark, path, relation)
+    complete = pq.read_table(f"{path}/0.parquet")
+    pq.write_table(complete.drop_columns(column), f"{path}/a second.parquet")
+    with pytest.raises(SchemaError, match=f"second.parquet: {column} is missing"):
+        check_columns(spark, path, relation)
+    pq.write_table(complete.drop_columns(column).append_column(column, [[b"x"]]), f"{path}/a second.parquet")
+    with pytest.raises(SchemaError, match="different types"):
+        check_columns(spark, path, relation)
+
+
+def test_retention_keeps_what_later_polls_need_and_a_second_run_removes_nothing(spark, fleet, output):
+    fleet.poll(-60, -30, -10, 5).poll(-5, ok=False).poll(-1, 0, cluster_name="never captured")
+    for table, minute in (("table_slices", -60), ("table_slices", -30), ("table_slices", -5), ("table_info", -10)):
+        fleet.add(table, snapshot_ts=at(minute))
+    fleet.add("queue_state", query_id=7, snapshot_ts=at(-30)).add("queue_state", query_id=8, snapshot_ts=at(-60))
+    for query, shift in ((7, 0), (8, -1)):
+        fleet.add("broadcasts", query_id=query, logged_at=at(days=-90))
+        fleet.add("scans", starttime=at(-30, days=-31, microseconds=shift))
+        fleet.add("node_samples", sample_ts=at(-34, microseconds=shift))
+    fleet.add("catalog_objects", kind="user", oid=1, object_name="ann")
+    expected = [
+        ("polls", "c", 4, 1, at(-30)),
+        ("polls", "never captured", 1, 1, at(0)),
+        ("table_slices", "c", 2, 1, at(-30)),
+        ("table_info", "c", 1, 0, at(-10)),
+        ("queue_state", "c", 1, 1, at(-30)),
+        ("broadcasts", "c", 1, 1, at(days=-90)),
+        ("scans", "c", 1, 1, at(-30, days=-31)),
+        ("node_samples", "c", 1, 1, at(-34)),
+        ("catalog_objects", "c", 1, 0, None),
+    ]
+    assert_rows(intake.archive_retention(spark, fleet.deliver(), cutoff=NOON, output=output), expected)
+    files = set(Path(output).rglob("*"))
+    assert_rows(intake.archive_retention(spark, output, cutoff=NOON), [(*row[:3], 0, row[4]) for row in expected])
+    assert set(Path(output).rglob("*")) == files
 
 
 def test_reports_run_over_frames_that_the_caller_loaded(spark, fleet):

@@ -1,16 +1,15 @@
 """Tables change all at once or not at all, and nothing is overwritten."""
 
-import math
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge import store as store_module
-from fleetgauge.functions.times import instant
+from fleetgauge.filesystem import FileSystem
+from fleetgauge.periods import Period
 from fleetgauge.schemas import SchemaError
-from fleetgauge.store import ConcurrentWriteError, Store
-from tests.compare import assert_rows, plan_of, tuples
+from fleetgauge.store import Store
+from tests.compare import assert_rows, days_read, plan_of, tuples
 from tests.fleet import at, frame
 
 
@@ -20,48 +19,50 @@ def rows(spark):
 
 
 def test_an_absent_table_is_created_empty(spark, output, rows):
-    table = Store(spark, output).create_table("t", rows().schema, ["key"])
+    table = Store(spark, output).create_table("t", rows().schema)
     assert table.is_new and table.read().columns == ["key", "value"] and table.read().isEmpty()
     with pytest.raises(KeyError, match="no table 'other'"):
         table.store.table("other")
 
 
-def test_upserts_and_removals_survive_the_merging_of_small_writes(spark, output, rows, monkeypatch):
-    monkeypatch.setattr(store_module, "MERGE_FANIN", 3)
-    table = Store(spark, output).create_table("t", rows().schema, ["key"])
-    table.upsert(rows((1, "a"), (2, "b"), (3, "c")))
-    table.upsert(rows((1, None)))
-    table.upsert(rows((4, "d")), replacing=rows((2, "b"), (3, "c")))
-    table.upsert(rows())
-    table.upsert(rows((3, "back")))
-    reopened = Store(spark, output)
-    assert_rows(reopened.table("t").read(), [(1, None), (3, "back"), (4, "d")])
-    assert_rows(reopened.table("t").lookup(rows((2, ""), (3, "")).select("key")), [(3, "back")])
-    assert len(reopened.manifest.tables["t"].folders) <= 3 <= len(reopened.unused_folders())
-
-
-def test_folders_stay_few_and_a_large_first_load_is_never_rewritten():
-    sizes, rewritten = {"first load": 10**12}, 0
-    writes = [1000 if number % 16 == 0 else 10 for number in range(20_000)]
-    for number, size in enumerate(writes):
-        sizes[f"write {number}"] = size
-        if small := store_module.folders_to_merge(sizes):
-            sizes[f"merge {number}"] = sum(sizes.pop(folder) for folder in small)
-            rewritten += sizes[f"merge {number}"]
-        assert len(sizes) <= 2 * store_module.MERGE_FANIN
-    assert "first load" in sizes and rewritten <= math.log2(len(writes)) * sum(writes)
+def test_an_upsert_rewrites_only_its_own_days_and_reading_needs_no_shuffle(spark, output):
+    def dated(*triples):
+        return frame(spark, "key int, value string, ts timestamp_ntz", list(triples))
+
+    table = Store(spark, output).create_table("t", dated().schema, by_day_of="ts")
+    table.upsert(dated((0, "old", at(days=-9)), (1, "a", at(0)), (2, "b", at(0)), (3, "c", None)), ["key"])
+    oldest = table.folders()[0]
+    table.upsert(dated((1, None, at(0))), ["key"])
+    table.upsert(dated((4, "d", at(days=1))), ["key"], replacing=dated((2, "b", at(0)), (3, "c", None)))
+    table.upsert(dated(), ["key"])
+    table.upsert(dated((3, "back", None)), ["key"])
+    reopened = Store(spark, output).table("t")
+    assert_rows(reopened.read().drop("ts"), [(0, "old"), (1, None), (3, "back"), (4, "d")])
+    assert "Exchange" not in plan_of(reopened.read())
+    assert reopened.folders()[0] == oldest and len(reopened.folders()) == 4 and len(reopened.unused_folders()) == 3
+
+
+def test_opening_a_store_looks_at_few_of_its_versions(spark, output, monkeypatch):
+    store, exists, probes = Store(spark, output), FileSystem.exists, []
+    for number in range(1, 71):
+        with store.transaction():
+            store.version.notes["count"] = number
+        assert number > 9 or Store(spark, output).version.number == number
+    monkeypatch.setattr(FileSystem, "exists", lambda files, path: probes.append(path) or exists(files, path))
+    assert Store(spark, output).version.notes == {"count": 70} and len(probes) <= 14
 
 
 def test_a_failed_transaction_leaves_the_earlier_version(spark, output, rows):
     store = Store(spark, output)
+    lines = store.create_table("lines", rows().select("value").schema, file_format="text")
     store.save("t", rows((1, "old")))
     with pytest.raises(InterruptedError), store.transaction():
         store.save("t", rows((1, "new")))
-        store.append_text("lines", rows((1, "new")).select("value"))
+        lines.append(rows((1, "new")))
         raise InterruptedError
     for view in (store, Store(spark, output)):
         assert_rows(view.table("t").read(), [(1, "old")])
-        assert view.read_text("lines").isEmpty()
+        assert view.table("lines").read().isEmpty()
 
 
 def test_replacing_a_table_keeps_every_file_and_every_open_reader(spark, output, rows):
@@ -71,13 +72,13 @@ def test_replacing_a_table_keeps_every_file_and_every_open_reader(spark, output,
     assert_rows(store.save("t", rows((2, "new"))), [(2, "new")])
     assert_rows(earlier, [(1, "old")])
     assert files < set(Path(output).rglob("*"))
-    assert_rows(spark.read.parquet(*store.unused_folders()), [(1, "old")])
+    assert_rows(spark.read.parquet(*store.table("t").unused_folders()), [(1, "old")])
 
 
 def test_the_slower_of_two_writers_is_refused(spark, output, rows):
     first, second = Store(spark, output), Store(spark, output)
     first.save("t", rows((1, "first")))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         second.save("t", rows((1, "second")))
     assert_rows(Store(spark, output).table("t").read(), [(1, "first")])
 
@@ -90,20 +91,33 @@ def test_rows_of_another_type_are_refused(spark, output, rows):
 
 
 def test_a_consumer_can_follow_the_text_files(spark, output, rows):
-    store = Store(spark, output)
-    store.append_text("lines", rows((1, "a")).select("value"))
-    seen = store.manifest.version
-    store.append_text("lines", rows((2, "b")).select("value"))
-    assert tuples(spark.read.text(store.text_folders("lines", after_version=seen))) == [("b",)]
+    lines = Store(spark, output).create_table("lines", rows().select("value").schema, file_format="text")
+    lines.append(rows((1, "a")))
+    seen = lines.store.version.number
+    lines.append(rows((2, "b")))
+    assert tuples(spark.read.text(lines.folders(after_version=seen))) == [("b",)]
 
 
 def test_any_cluster_name_survives_and_selects_its_own_folder(spark, output):
-    names = ["", "007", "a/b=c%20", "größe", "x" * 400]
+    names = ["", "007", "a/b=c%20", "{x} *+[?]", "größe", "x" * 400]
     data = frame(spark, "cluster_name string, ts timestamp_ntz", [(n, at(days=day)) for n in names for day in (0, 1)])
-    table = Store(spark, output).create_table("t", data.schema, time="ts", by_cluster=True, by_day=True)
+    table = Store(spark, output).create_table("t", data.schema, by_day_of="ts", by_cluster=True)
     assert_rows(table.append_and_read(data), data)
     for name in names:
-        selected = table.read(name, first=instant(at(hours=20)))
+        selected = table.read(name, Period.between(at(hours=20)))
         assert_rows(selected, [(name, at(days=1))])
     partition_filters = plan_of(selected).split("PartitionFilters:")[1].splitlines()[0]
-    assert "cluster" in partition_filters and "2024-04-01" in partition_filters
+    assert "cluster" in partition_filters and days_read(selected) == {"2024-04-01"}
+    undated = table.store.create_table("undated", data.schema, by_cluster=True)
+    for _ in range(2):
+        undated.upsert(data, data.columns)
+    assert_rows(undated.read(), data)
+
+
+def test_periods_join_neighbouring_days_and_skip_the_others():
+    period = Period.covering([(at(days=5), at(days=5)), (at(0), at(1)), (at(days=1), at(days=1))])
+    assert period.spans == ((at(0), at(days=1)), (at(days=5), at(days=5)))
+    assert [day for day in range(-1, 7) if period.touches(at(days=day).date())] == [0, 1, 5]
+    assert (period & Period.between(at(30), at(days=4))).spans == ((at(30), at(days=1)),)
+    assert period.widened(before=60).and_later() == Period.between(first=at(-1))
+    assert period.and_earlier() == Period.between(last=at(days=5))

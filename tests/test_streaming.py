@@ -8,6 +8,7 @@ from fleetgauge.plans import histories_sql, monitoring_sql
 from fleetgauge.schemas import BROADCASTS, NODE_SAMPLES, POLLS, QUERY_STEPS, SCANS
 from fleetgauge.sources.files import stream_telemetry
 from fleetgauge.sources.telemetry import table_path
+from fleetgauge.store import Table
 from fleetgauge.streaming import nodes, polls, scans, spills
 from tests.awkward import add_awkward_clusters
 from tests.compare import assert_matches_sql, assert_rows
@@ -27,8 +28,9 @@ def follow(spark, fleet):
         (polls.stream_scan_history, histories_sql.SCAN_HISTORY),
         (polls.stream_table_history, histories_sql.TABLE_HISTORY),
         (polls.stream_monitoring_gauges, monitoring_sql.SNAPSHOT_GAUGES),
+        (polls.stream_monitoring, monitoring_sql.MONITORING_RECORDS),
     ],
-    ids=["queries", "scans", "tables", "gauges"],
+    ids=["queries", "scans", "tables", "gauges", "everything"],
 )
 def test_polls_in_any_order_give_the_batch_result(spark, fleet, follow, output, job, statement):
     shuffled = add_awkward_clusters(fleet, seed=2).pending["polls"].copy()
@@ -73,7 +75,7 @@ def test_steps_wait_until_their_poll_is_listed(spark, fleet, follow, output):
         fleet.add("query_steps", snapshot_ts=at(1), is_diskbased="t").deliver()
         live.query.processAllAvailable()
         assert_rows(live.read(), [("c", 1, 1, at(0), at(0))])
-        assert any("rocksdb" in name for name in live.query.recentProgress[0].stateOperators[0].customMetrics)
+        assert not live.query.recentProgress[0].stateOperators
     finally:
         live.query.stop()
 
@@ -94,16 +96,20 @@ def test_spills_meet_their_broadcasts_whichever_comes_first(fleet, follow, outpu
     assert_rows(flagged(), [(at(0), 1, 2, 2, 7), (at(10), 2, 1, 1, 5)])
 
 
-@pytest.mark.parametrize(("max_lateness", "first_minute"), [(None, (at(0), 2, 2.0)), ("1 hour", (at(0), 1, 1.0))])
-def test_a_late_sample_revises_its_minute_unless_lateness_is_bounded(fleet, follow, output, max_lateness, first_minute):
-    for delivery in (((at(0), 1.0), (at(days=9), 5.0)), ((at(0), 1.0), (at(seconds=59), 3.0))):
+def test_a_sample_a_month_late_counts_once_and_its_batch_reads_only_its_own_day(fleet, follow, output, monkeypatch):
+    scan, folders_read = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: folders_read.extend(folders) or scan(table, folders))
+    for delivery in (((at(0), 1.0), (at(days=31), 5.0)), ((at(0), 1.0), (at(seconds=59), 3.0))):
+        folders_read.clear()
         for moment, value in delivery:
-            fleet.add("node_samples", sample_ts=moment, value=value)
-        minutes = nodes.stream_node_minutes(follow(NODE_SAMPLES), output, max_lateness=max_lateness).wait()
-    assert_rows(minutes.select("minute_start", "n_samples", "value"), [first_minute, (at(days=9), 1, 5.0)])
+            fleet.add("node_samples", sample_ts=moment, value=value, copies=2)
+        live = nodes.stream_node_minutes(follow(NODE_SAMPLES), output)
+        live.query.awaitTermination()
+    assert {folder.rpartition("=")[2] for folder in folders_read} == {"2024-03-31"}
+    assert_rows(live.read().select("minute_start", "n_samples", "value"), [(at(0), 2, 2.0), (at(days=31), 1, 5.0)])
 
 
-def test_a_minute_is_published_once_at_its_deadline(fleet, follow, output):
+def test_a_minute_is_published_once_after_its_deadline_wherever_equal_arrivals_are_divided(fleet, follow, output):
     def settled_after(*samples):
         for taken, received, value in samples:
             fleet.add("node_samples", sample_ts=taken, received_at=received, value=value)
@@ -113,8 +119,11 @@ def test_a_minute_is_published_once_at_its_deadline(fleet, follow, output):
     from_a_fast_clock = (at(60), at(1), 0.0)
     assert_rows(settled_after((at(0.5), at(1), 1.0), from_a_fast_clock, (at(3.9), at(3.9), 0.0)), [])
     published = [(at(0), 2.0, "p.CPUUtilization.Compute-0.c")]
-    assert_rows(settled_after((at(0.5), at(1), 1.0), (at(0), at(4), 3.0), (at(4), at(4), 0.0)), published)
-    assert_rows(settled_after((at(0), at(4, microseconds=1), 90.0)), published)
+    assert_rows(settled_after((at(0.5), at(1), 1.0), (at(4), at(4), 0.0)), [])
+    just_after = at(4, microseconds=1)
+    last_arrivals = [(at(0), at(4), 3.0), (at(0), just_after, 90.0), (just_after, just_after, 0.0)]
+    for _ in range(2):
+        assert_rows(settled_after(*last_arrivals), published)
 
 
 def test_a_batch_replayed_after_a_stop_is_not_appended_twice(fleet, follow, output, monkeypatch):
