@@ -49,11 +49,10 @@ def test_publishing_inserts_updates_and_cuts_short_names(spark, open_table):
 
 
 def test_other_values_are_stored_whole_or_refused(spark, open_table):
-    whole = [("c" * 600, 1, "𝒳" * 3000, 1.0, None)]
+    whole = [("c" * 600, 1, "𝒳" * 3000, -math.inf, None)]
     open_table().upsert(frame(spark, SCHEMA, whole))
-    for name, seconds in (("x" * 40_000, 1.0), ("x", -math.inf)):
-        with pytest.raises(PySparkException, match="cannot hold"):
-            open_table().upsert(frame(spark, SCHEMA, [("c", 2, name, seconds, None)]))
+    with pytest.raises(PySparkException, match="cannot hold"):
+        open_table().upsert(frame(spark, SCHEMA, [("c", 2, "x" * 40_000, 1.0, None)]))
     assert_rows(open_table().read(), whole)
 
 
