@@ -12,6 +12,7 @@ from fleetgauge.llm import jobs
 from fleetgauge.llm.corpus import keep_documents, read_table
 from fleetgauge.llm.exact_dedup import exact_duplicates
 from fleetgauge.llm.mixing import Mix, apply_rates, mixing_rates
+from fleetgauge.llm.packing import cut_into_pieces, pack_pieces
 from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.session import save_pass
 
@@ -40,8 +41,8 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return the place of every piece of every document in sequences of 2048 tokens."""
-    return jobs.packing_layout(docs)
+    """Return every document's pieces, each with its token `ids` and its place in a sequence of 2048 tokens."""
+    return pack_pieces(cut_into_pieces(docs).select("*", jobs.ids_checksum()))
 
 
 STAGES = [

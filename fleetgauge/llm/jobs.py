@@ -49,7 +49,8 @@ def _predictions(scores: DataFrame, held_out: Fold) -> DataFrame:
     return scores.select("doc_id", held_out.holds().alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def _ids_checksum() -> Column:
+def ids_checksum() -> Column:
+    """The unsigned CRC-32 of a row's token ids."""
     return F.crc32("ids").alias("ids_crc32")
 
 
@@ -63,14 +64,10 @@ def domain_model(docs: DataFrame, tag: str = "lang") -> DomainModel:
     return fit_domains(docs, docs.select("doc_id", F.col(tag).alias("label")))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Every piece's place in the packed sequences, with a checksum in place of its ids."""
-    return pack_pieces(cut_into_pieces(docs).select("doc_id", "piece", "start", "length", _ids_checksum()))
-
-
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into as few sequences of 2048 tokens as possible."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    pieces = cut_into_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", ids_checksum()))
 
 
 def exact_dedup(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -111,7 +108,7 @@ def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
 def token_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write all documents' token ids to a store in `output`, and read every one back through its index."""
     store = write_token_store(read_table(spark, folder, "documents"), STORE_END_ID, output)
-    return store.fetch(store.doc_ids(spark)).select("doc_id", "start", "n_tokens", _ids_checksum())
+    return store.fetch(store.doc_ids(spark)).select("doc_id", "start", "n_tokens", ids_checksum())
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
