@@ -15,8 +15,8 @@ import numpy as np
 # Pairs of a length and its number of copies, longest first.
 Configuration = tuple[tuple[int, int], ...]
 
-PRICING_ROUNDS = 30
-UPDATES_PER_ROUND = 100
+PRICING_PASSES = 30
+UPDATES_PER_PASS = 100
 
 # The exponents of the two multiplicative updates. They are stable while their product is below 1.
 USAGE_STEP = 30.0
@@ -108,13 +108,13 @@ def _reweigh(
     amounts = np.concatenate([list(usage.values()), opening / crowding[len(usage) :]])
 
     cover, mean_amounts, mean_prices = cover_of(amounts), 0.0, 0.0
-    for _ in range(UPDATES_PER_ROUND):
+    for _ in range(UPDATES_PER_PASS):
         amounts = amounts * np.exp(np.clip(USAGE_STEP * (worth_at(prices) - 1), -0.5, 0.5))
         before, cover = cover, cover_of(amounts)
         # Prices answer to where the cover is heading, not to where it is, or the two would circle each other.
         prices = prices * np.exp(PRICE_STEP * np.clip(1 - (2 * cover - before), -1, 1))
-        mean_amounts += amounts / UPDATES_PER_ROUND
-        mean_prices += prices / UPDATES_PER_ROUND
+        mean_amounts += amounts / UPDATES_PER_PASS
+        mean_prices += prices / UPDATES_PER_PASS
 
     stays = (np.bincount(column, mean_amounts[column] * share) > NEGLIGIBLE_SHARE) | (worth_at(mean_prices) > 1)
     return {pool[number]: mean_amounts[number] for number in np.flatnonzero(stays)}, mean_prices
@@ -125,14 +125,14 @@ def solve_relaxation(demand: np.ndarray) -> Relaxation:
 
     Every length has a price, at first its share of a bin. A price is multiplied up while its length is short of
     places, and down while it has too many. A configuration's usage is multiplied up while it is worth more than a
-    bin, and down otherwise. Each round, the knapsack brings in configurations that are worth more than a bin.
+    bin, and down otherwise. In each pass, the knapsack brings in configurations that are worth more than a bin.
     """
     if not demand.any():
         return Relaxation({}, 0)
     capacity = len(demand) - 1
     prices = np.arange(capacity + 1) / capacity * (demand > 0)
     usage, lower_bound = dict(best_fit(demand)), 0.0
-    for _ in range(PRICING_ROUNDS):
+    for _ in range(PRICING_PASSES):
         offers, dearest = best_configurations(prices)
         # Scaled down until no configuration is worth more than a bin, any prices are feasible in the dual program.
         lower_bound = max(lower_bound, prices @ demand / dearest)

@@ -70,7 +70,7 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
     """One row per length, with its places in the plan's sequences.
 
     A slot takes the pieces from `first_rank` on, `copies` to a sequence. The number of slots is bounded by the
-    solver's rounds and the capacity, whatever the number of pieces.
+    solver's passes and the capacity, whatever the number of pieces.
     """
     slots, n_placed, n_sequences = defaultdict(list), Counter(), 0
     for configuration, n_bins in sorted(plan.items()):

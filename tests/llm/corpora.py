@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.fleet import frame
 
-SYLLABLES = {"north": ["th", "er", "on", "an", "re", "ing", "ea"], "south": ["qué", "lla", "ño", "za", "mi", "çu", "bo"]}
+SYLLABLES = {"north": "th er on an re ing ea".split(), "south": "qué lla ño za mi çu bo".split()}
 
 ODD_TEXTS = [
     None,
