@@ -8,7 +8,7 @@ from fleetgauge.functions import times
 from fleetgauge.monitor import SNAPSHOT_GAUGES, deliver
 from fleetgauge.operators import history, metrics, nodes, users
 from fleetgauge.primitives.joins import stack
-from fleetgauge.schemas import POLL_KEY, POLLS
+from fleetgauge.schemas import POLLS
 from fleetgauge.sinks.disk_usage import DISK_USAGE_REPORT, DISK_USAGE_ROUTE
 from fleetgauge.sinks.history import AppendedScanHistory
 from fleetgauge.sinks.metrics import Route

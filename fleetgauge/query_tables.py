@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.periods import Period
 from fleetgauge.primitives.joins import KeyFilter, salted_join
 from fleetgauge.schemas import CLUSTER, LONG, QUERY_KEY, TEXT, TIMESTAMP, schema_of
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, map_concurrently
 from fleetgauge.store import Store, Table
 
 _RANGES = schema_of(cluster_name=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, first_id=LONG, last_id=LONG)
@@ -73,7 +73,8 @@ class QueryTable:
     def put(self, rows: DataFrame, is_open: Column) -> DataFrame:
         """Store the rows that follow a `take`, and return them without computing them again."""
         rows = checkpoint(rows)
-        self._open.replace(rows.where(is_open))
-        self._closed.append(rows.where(~is_open))
-        self._days.record(rows.where(~is_open))
+        closed = rows.where(~is_open)
+        writes = {self._open.replace: rows.where(is_open), self._closed.append: closed, self._days.record: closed}
+        with self._open.store.transaction():
+            map_concurrently(rows.sparkSession, lambda write: write(writes[write]), writes)
         return rows

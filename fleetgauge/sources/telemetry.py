@@ -142,7 +142,7 @@ class PollBatch(Telemetry):
         at = F.col("snapshot_ts")
         days = self._polls.groupBy(at.cast("date")).agg(F.count("*"), F.min(at), F.max(at)).collect()
         self.n_polls = sum(n_polls for _, n_polls, _, _ in days)
-        self.period = Period.covering((first, last) for _, _, first, last in days)
+        self.period = Period.covering((first, last) for day, _, first, last in days if day)
 
     def recent_log(self, name: str, lookback: int) -> DataFrame:
         return self.load(RELATIONS[name], self.period.widened(before=lookback))

@@ -122,6 +122,15 @@ def test_a_complete_file_does_not_hide_a_column_that_another_lacks(spark, fleet,
         check_columns(spark, path, relation)
 
 
+def test_orc_files_are_checked_one_by_one_too(spark, fleet, output):
+    scans = fleet.add("scans").telemetry(spark).scans
+    scans.write.orc(output)
+    check_columns(spark, output, SCANS, "orc")
+    scans.drop("endtime").write.orc(output, mode="append")
+    with pytest.raises(SchemaError, match="endtime is missing"):
+        check_columns(spark, output, SCANS, "orc")
+
+
 def test_retention_keeps_what_later_polls_need_and_a_second_run_removes_nothing(spark, fleet, output):
     fleet.poll(-60, -30, -10, 5).poll(-5, ok=False).poll(-1, 0, cluster_name="never captured")
     for table, minute in (("table_slices", -60), ("table_slices", -30), ("table_slices", -5), ("table_info", -10)):
