@@ -56,6 +56,11 @@ def _is_usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _digest() -> Column:
+    """A cryptographic digest of a row's label and exact components, which stands for them in joins."""
+    return F.unhex(F.sha2(F.to_json(F.struct(F.col("label").cast("string"), "embedding")), 256))
+
+
 def _units(rows: pa.RecordBatch) -> np.ndarray:
     return binary_codes.unit_rows(to_matrix(rows["embedding"]))
 
@@ -190,8 +195,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     named = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     vectors = one_per_id(named, "vec_id", "embedding")
     can_link = F.col("label").isNotNull() & _is_usable(F.col("embedding"))
-    copies = Copies(vectors.where(can_link), "vec_id", ["label", "embedding"])
-    linked = copies.with_results(_near_vectors(copies.distinct, search)).select(
+    copies = Copies(vectors.where(can_link).withColumn("digest", _digest()), "vec_id", "digest", ["label", "embedding"])
+    linked = copies.with_results(_near_vectors(copies.distinct.drop("digest"), search)).select(
         "vec_id",
         (F.col("n_copies") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links"),
         F.coalesce("component", "node").alias("component_id"),

@@ -16,19 +16,21 @@ COPY_LANES = 1024
 class Copies:
     """The rows of a table grouped by value, so that only one of each needs comparing.
 
-    `distinct` has the `values`, the least id among their rows as `node`, and their number as `n_copies`.
+    `distinct` has each `value`, the least id among its rows as `node`, their number as `n_copies`, and the columns
+    that the value `stands_for`. Those are shuffled only once, and don't come back with the results.
     """
 
-    def __init__(self, rows: DataFrame, key: str, values: Sequence[str]):
-        self._rows, self._values = rows.withColumn("lane", _lane(key)), list(values)
+    def __init__(self, rows: DataFrame, key: str, value: str, stands_for: Sequence[str] = ()):
+        laned = rows.withColumn("lane", _lane(key))
         summary = [F.min(key).alias("node"), F.count("*").alias("n_copies"), F.collect_set("lane").alias("lanes")]
-        self._groups = save_pass(self._rows.groupBy(*values).agg(*summary))
-        self.distinct = self._groups.drop("lanes")
+        groups = save_pass(laned.groupBy(value).agg(*summary, *(F.first(name).alias(name) for name in stands_for)))
+        self._rows, self._groups, self._value = laned.drop(*stands_for), groups.drop(*stands_for), value
+        self.distinct = groups.drop("lanes")
 
     def with_results(self, results: DataFrame) -> DataFrame:
         """Every row with its `node` and `n_copies`, and that node's columns in `results`, null if it has none."""
         found = self._groups.join(results, "node", "left").withColumn("lane", F.explode("lanes")).drop("lanes")
-        return self._rows.join(found, [*self._values, "lane"]).drop("lane")
+        return self._rows.join(found, [self._value, "lane"]).drop("lane")
 
 
 def _lane(key: str) -> Column:

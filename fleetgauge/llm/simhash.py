@@ -119,7 +119,7 @@ def simhash_duplicates(
     id are left out, and rows that share an id count once (`one_per_id`). The texts are read once and not shuffled.
     """
     printed = save_pass(fingerprints(one_per_id(id_and_text(docs)), shingle_words))
-    copies = Copies(printed, "doc_id", ["fingerprint"])
+    copies = Copies(printed, "doc_id", "fingerprint")
     grouped = copies.with_results(components(close_fingerprints(copies.distinct, max_distance, shard_size)))
     component = F.coalesce("component", "node")
     kept = F.col("doc_id") == component
