@@ -57,7 +57,7 @@ class TextSink:
     """Delivers a text column once per report and poll, and keeps a record of every row.
 
     An `incremental` sink belongs to an output whose ledger offers it each poll only once, so it never searches its
-    records. It keeps them by day, which lets it withdraw a poll.
+    records. One that keeps them `by_day` rewrites only a poll's own day to withdraw it.
     """
 
     name: str
@@ -65,10 +65,16 @@ class TextSink:
     text: str
 
     def __init__(
-        self, store: Store, prefix: str = DEFAULT_PREFIX, send: Sender | None = None, incremental: bool = False
+        self,
+        store: Store,
+        prefix: str = DEFAULT_PREFIX,
+        send: Sender | None = None,
+        *,
+        incremental: bool = False,
+        by_day: bool = False,
     ):
         self.store, self.prefix, self._send, self._incremental = store, prefix, send, incremental
-        time_column = "snapshot_ts" if incremental else None
+        time_column = "snapshot_ts" if by_day else None
         self.records = store.create_table(self.name, self.schema, by_day_of=time_column)
         self.files = store.create_table(
             f"{self.name}_text", schema_of(value=TEXT), by_day_of=time_column, file_format="text"
@@ -181,11 +187,14 @@ class Delivery:
 class MetricOutput(IncrementalOutput):
     """An incremental output that feeds a gauge sink and a point sink."""
 
+    withdraws_polls = False
+
     def __init__(self, store: Store, name: str, delivery: Delivery, default_routes: Mapping[str, Route]):
         super().__init__(store, name)
         self.routes = {**default_routes, **delivery.routes}
-        self.gauges = GaugeSink(store, delivery.prefix, delivery.send_gauges, incremental=True)
-        self.points = PointSink(store, delivery.prefix, delivery.send_points, incremental=True)
+        options = {"incremental": True, "by_day": self.withdraws_polls}
+        self.gauges = GaugeSink(store, delivery.prefix, delivery.send_gauges, **options)
+        self.points = PointSink(store, delivery.prefix, delivery.send_points, **options)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         """Hardware readings and carried results are published at failed polls too; the other reports skip them."""
