@@ -159,8 +159,8 @@ class _Tile:
                 stars.add(nodes[visitor], nodes[resident])
                 np.add.at(n_near, visitor, copies[resident])
                 np.add.at(n_near, resident, copies[visitor])
-            linked = np.flatnonzero(n_near)
-            yield pa.record_batch([stars.low, stars.high, *[pa.nulls(len(stars.low), pa.int64())] * 2], _FOUND)
+            linked, (low, high) = np.flatnonzero(n_near), stars.reduce()
+            yield pa.record_batch([low, high, *[pa.nulls(len(low), pa.int64())] * 2], _FOUND)
             yield pa.record_batch([*[pa.nulls(len(linked), pa.int64())] * 2, nodes[linked], n_near[linked]], _FOUND)
 
 

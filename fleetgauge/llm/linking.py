@@ -12,6 +12,9 @@ from fleetgauge.session import save_pass
 # The rows that share a value are joined to their result in up to this many separate parts.
 COPY_LANES = 1024
 
+# A task gathers at least so many new links before it reduces them to stars.
+LINKS_AT_ONCE = 1 << 16
+
 
 class Copies:
     """The rows of a table grouped by value, so that only one of each needs comparing.
@@ -55,11 +58,21 @@ class Stars:
     """Gathers links and keeps only their spanning stars, so that a dense group costs one link per member."""
 
     def __init__(self):
-        self.low = self.high = np.zeros(0, np.int64)
+        self._stars, self._new, self._n_new = np.zeros((2, 0), np.int64), [], 0
 
     def add(self, one: np.ndarray, other: np.ndarray) -> None:
         if len(one):
-            self.low, self.high = spanning_stars(np.concatenate([self.low, one]), np.concatenate([self.high, other]))
+            self._new.append((one, other))
+            self._n_new += len(one)
+        # Reducing goes over all stars again, so it waits for as many new links. That keeps its total cost linear.
+        if self._n_new > max(self._stars.shape[1], LINKS_AT_ONCE):
+            self.reduce()
+
+    def reduce(self) -> np.ndarray:
+        """The stars of all links so far: a row of their lesser ends, and one of their greater ends."""
+        self._stars = np.array(spanning_stars(*np.concatenate([self._stars, *self._new], axis=1)))
+        self._new, self._n_new = [], 0
+        return self._stars
 
 
 def components(links: DataFrame) -> DataFrame:

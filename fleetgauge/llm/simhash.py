@@ -34,7 +34,6 @@ SAMPLE_PER_SHARD = 64
 MAX_SAMPLE = 2_000_000
 
 LEAF_SIZE = 32
-QUERIES_AT_ONCE = 1024
 SHINGLES_AT_ONCE = 65_535
 
 
@@ -83,11 +82,11 @@ def close_fingerprints(points: DataFrame, max_distance: int, shard_size: int | N
 
     def route(batches: Batches) -> Batches:
         for batch in batches:
-            point, shard = shards.leaves_near(_unsigned(batch), max_distance)
-            home = shards.leaf_of(_unsigned(batch))[point]
-            # Two close points are each within reach of the other's shard, so only one of them has to travel.
-            routed = batch.take(point).append_column("shard", pa.array(shard))
-            yield routed.append_column("visitor", pa.array(shard != home)).filter(shard >= home)
+            homes = shards.leaf_of(_unsigned(batch))
+            for point, shard in shards.leaves_near(_unsigned(batch), max_distance):
+                # Two close points are each within reach of the other's shard, so only one of them has to travel.
+                routed = batch.take(point).append_column("shard", pa.array(shard))
+                yield routed.append_column("visitor", pa.array(shard != homes[point])).filter(shard >= homes[point])
 
     def search(residents: pa.RecordBatch, visitors: Batches) -> Batches:
         held, nodes = _unsigned(residents), values_of(residents, "node")
@@ -95,14 +94,12 @@ def close_fingerprints(points: DataFrame, max_distance: int, shard_size: int | N
         members = np.array([np.resize(leaf, LEAF_SIZE) for leaf in tree.leaves])
         held_by_leaf = held[members]
         for batch in chain([residents], visitors):
-            stars = Stars()
-            for first in range(0, len(batch), QUERIES_AT_ONCE):
-                queries = batch[first : first + QUERIES_AT_ONCE]
-                query, leaf = tree.leaves_near(_unsigned(queries), max_distance)
-                apart = distance(held_by_leaf[leaf], _unsigned(queries)[query, None])
-                visit, place = np.nonzero((apart <= max_distance) & (apart > 0))
-                stars.add(values_of(queries, "node")[query[visit]], nodes[members[leaf[visit], place]])
-            yield pa.record_batch({"low": stars.low, "high": stars.high})
+            queries, askers, stars = _unsigned(batch), values_of(batch, "node"), Stars()
+            for query, leaf in tree.leaves_near(queries, max_distance):
+                apart = distance(held_by_leaf[leaf], queries[query, None])
+                visit, place = np.divmod(np.flatnonzero((apart <= max_distance) & (apart > 0)), LEAF_SIZE)
+                stars.add(askers[query[visit]], nodes[members[leaf[visit], place]])
+            yield pa.record_batch(list(stars.reduce()), ["low", "high"])
 
     schema = "node long, fingerprint long, shard long, visitor boolean"
     routed = map_batches(points.select("node", "fingerprint"), route, schema)

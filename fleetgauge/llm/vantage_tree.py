@@ -1,7 +1,12 @@
 """A vantage-point tree over 64-bit fingerprints under the Hamming distance (Yianilos, 1993)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 
+# A search takes at most so many pairs of a query and a node down the tree together.
+VISITS_AT_ONCE = 8192
+
 
 def distance(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.bitwise_count(one ^ other)
@@ -35,26 +40,31 @@ class VantageTree:
         vantages, radii, inner = zip(*nodes, strict=True)
         self._vantage, self._radius, self._inner = np.array(vantages, np.uint64), np.array(radii), np.array(inner)
 
-    def leaves_near(self, queries: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a query's position and a leaf that may hold a point within `reach` of it.
+    def leaves_near(self, queries: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks of pairs of a query's position and a leaf that may hold a point within `reach` of it.
 
         By the triangle inequality, such a point's distance from a vantage point differs from the query's by at most
-        `reach`. A branch is skipped only if that rules it out, so none is missed.
+        `reach`. A branch is skipped only if that rules it out, so none is missed. Within a dense group few are, so
+        the search goes depth first, and holds about one block per level however many leaves a query reaches.
         """
-        query, node = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        found_queries, found_leaves = [query[:0]], [node[:0]]
-        while len(query):
+        waiting = [(np.arange(len(queries)), np.zeros(len(queries), np.int64))]
+        while waiting:
+            query, node = waiting.pop()
+            if len(query) > VISITS_AT_ONCE:
+                waiting += zip(np.array_split(query, 2), np.array_split(node, 2), strict=True)
+                continue
             inner = self._inner[node]
             arrived = inner < 0
-            found_queries.append(query[arrived])
-            found_leaves.append(~inner[arrived])
-            beyond = distance(queries[query], self._vantage[node]) - self._radius[node]
-            inward, outward = ~arrived & (beyond <= reach), ~arrived & (beyond > -reach)
-            query = np.concatenate([query[inward], query[outward]])
-            node = np.concatenate([inner[inward], inner[outward] + 1])
-        return np.concatenate(found_queries), np.concatenate(found_leaves)
+            if arrived.any():
+                yield query[arrived], ~inner[arrived]
+            if not arrived.all():
+                beyond = distance(queries[query], self._vantage[node]) - self._radius[node]
+                inward, outward = ~arrived & (beyond <= reach), ~arrived & (beyond > -reach)
+                waiting.append((np.append(query[inward], query[outward]), np.append(inner[inward], inner[outward] + 1)))
 
     def leaf_of(self, queries: np.ndarray) -> np.ndarray:
         """The one leaf that each fingerprint belongs to."""
-        query, leaf = self.leaves_near(queries, 0)
-        return leaf[np.argsort(query)]
+        homes = np.empty(len(queries), np.int64)
+        for query, leaf in self.leaves_near(queries, 0):
+            homes[query] = leaf
+        return homes

@@ -11,9 +11,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import binary_codes
+from fleetgauge.llm import binary_codes, linking, vantage_tree
 from fleetgauge.llm.embedding_dedup import Search, embedding_duplicates
-from fleetgauge.llm.linking import spanning_stars
+from fleetgauge.llm.linking import Stars, spanning_stars
 from fleetgauge.llm.simhash import close_fingerprints, fingerprint, simhash_duplicates
 from fleetgauge.llm.vantage_tree import VantageTree, distance
 from tests.compare import assert_rows, tuples
@@ -49,6 +49,17 @@ def test_spanning_stars_connect_the_same_nodes():
     )
 
 
+def test_links_that_come_a_few_at_a_time_are_reduced_in_linear_work(monkeypatch):
+    sizes, links = [], np.random.default_rng(0).integers(100_000, size=(2, 20_000))
+    monkeypatch.setattr(linking, "LINKS_AT_ONCE", 10)
+    monkeypatch.setattr(linking, "spanning_stars", lambda *ends: sizes.append(len(ends[0])) or spanning_stars(*ends))
+    stars = Stars()
+    for one, other in np.array_split(links, 1000, axis=1):
+        stars.add(one, other)
+    assert np.array_equal(stars.reduce(), spanning_stars(*links)) and sum(sizes) < 3 * links.shape[1]
+    assert Stars().reduce().shape == (2, 0)
+
+
 @pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "a b " * 40_000, prose(1)], ids=lambda text: repr(text)[:12])
 def test_fingerprints_follow_their_definition(text):
     assert fingerprint((text or "").encode()) == plain_fingerprint(text)
@@ -57,12 +68,23 @@ def test_fingerprints_follow_their_definition(text):
 def test_the_tree_prunes_most_leaves_and_none_with_a_close_point():
     points = clustered_fingerprints()
     tree = VantageTree(points, leaf_size=4)
-    visits, homes = set(zip(*tree.leaves_near(points, 2), strict=True)), tree.leaf_of(points)
+    visits, homes = set(zip(*np.hstack(list(tree.leaves_near(points, 2))), strict=True)), tree.leaf_of(points)
     assert all(place in tree.leaves[home] for place, home in enumerate(homes))
     assert {(one, homes[other]) for one, other in np.argwhere(distance(points[:, None], points) <= 2)} <= visits
     assert len(visits) < 0.15 * len(points) * len(tree.leaves)
 
 
+def test_a_dense_group_is_searched_in_bounded_blocks_with_the_same_visits(monkeypatch):
+    points = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(16), 3)], np.uint64)
+    tree, found = VantageTree(points, leaf_size=4), {}
+    for limit in (100, math.inf):
+        monkeypatch.setattr(vantage_tree, "VISITS_AT_ONCE", limit)
+        blocks = list(tree.leaves_near(points, 2))
+        assert max(len(query) for query, _ in blocks) <= limit
+        found[limit] = sorted(np.hstack(blocks).T.tolist())
+    assert found[100] == found[math.inf] and len(found[100]) > 20 * len(points)
+
+
 def test_no_link_is_lost_between_shards(spark):
     points = clustered_fingerprints()
     nodes = list(range(len(points)))
