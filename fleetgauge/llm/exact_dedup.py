@@ -5,7 +5,8 @@ leading bits to a bucket. Each task owns a range of buckets and reads their rows
 a key form a chain, and a row joins a link of the chain only if the bytes are equal, so a collision merges nothing.
 
 No split can separate the copies of one text. A bucket that is overfull with copies gets overflow pages instead,
-which have owners of their own; their chains are then merged, again by comparing bytes.
+which spread over several owners. Each owner keeps a content once, and their chains are then merged, again by
+comparing bytes. So the merge sees at most one row per owner, however many copies a text has.
 """
 
 from dataclasses import dataclass
@@ -35,7 +36,7 @@ MAX_DEPTH = 20
 LOOKAHEAD_BITS = 10
 
 _DIRECTORY = "slot long, depth long, bucket long, first_page long, n_pages long"
-_PLACE = "page long, key long, link int"
+_PLACE = "page long, owner int, key long, link int"
 _ENTRIES = f"{_PLACE}, overflows boolean, doc_id long, n_chars int, content binary, text_sha256 string, bucket long"
 
 
@@ -155,13 +156,15 @@ class DuplicateIndex:
         all_pages = int(first_pages[-1])
         n_owners = min(all_pages, shuffle_partitions(docs))
         page = F.col("first_page") + F.pmod(F.xxhash64("doc_id"), F.col("n_pages"))
+        owner = (F.col("page") * n_owners / all_pages).cast("int")
         owned = (
             entries.join(F.broadcast(slots), _leading_bits("key", directory.depth) == F.col("slot"))
             .select("bucket", page.alias("page"), (F.col("n_pages") > 1).alias("overflows"), *entries.columns)
-            .repartitionById(n_owners, (F.col("page") * n_owners / all_pages).cast("int"))
-            .sortWithinPartitions("page", "key", "doc_id")
+            .repartitionById(n_owners, owner)
+            .withColumn("owner", owner)
+            .sortWithinPartitions("owner", "key", "doc_id")
         )
-        chained = _chain(owned, ["page", "key"], "link").withColumn("text_sha256", F.sha2("content", 256))
+        chained = _chain(owned, ["owner", "key"], "link").withColumn("text_sha256", F.sha2("content", 256))
         chained.write.partitionBy("bucket").parquet(f"{path}/entries", compression="zstd")
         return cls(spark, path)
 
@@ -170,15 +173,15 @@ class DuplicateIndex:
         content, depth = _content(F.lit(text)), self.directory.first()["depth"]
         bucket = self.directory.where(F.col("slot") == _leading_bits(_key(content), depth)).first()["bucket"]
         chains = self.entries.where((F.col("bucket") == bucket) & (F.col("key") == _key(content)))
-        return chains.join(chains.where(F.col("content") == content), ["page", "link"], "left_semi").select("doc_id")
+        return chains.join(chains.where(F.col("content") == content), ["owner", "link"], "left_semi").select("doc_id")
 
     def groups(self) -> DataFrame:
         """The result of `exact_duplicates`. Of the stored contents, only those on overflow pages are read."""
-        place = ["page", "key", "link"]
+        place = ["owner", "key", "link"]
         heads = self.entries.where(F.col("overflows") & F.col("content").isNotNull()).select(*place, "content")
         merged = _chain(heads.repartition("key").sortWithinPartitions("key", *place), ["key"], "merged_link")
         preference = F.struct((-F.col("n_chars")).alias("shortness"), "doc_id")
-        # A group has one row per page here, however many copies it has.
+        # A group has one row per owner here, however many copies it has.
         group = Window.partitionBy("key", F.coalesce("merged_link", "link"))
         totals = (
             self.entries.groupBy(*place)

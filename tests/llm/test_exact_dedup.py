@@ -48,6 +48,15 @@ def test_buckets_split_and_copies_overflow_without_changing_the_groups(spark, ou
     assert index.find("never seen").isEmpty()
 
 
+def test_a_text_that_fills_hundreds_of_pages_is_stored_once_per_owner(spark, output):
+    rows = [(doc_id, prose(0, 20)) for doc_id in range(3000)]
+    assert_rows(exact_duplicates(documents(spark, rows), output, bucket_bytes=1000), brute_force(rows))
+    entries = DuplicateIndex(spark, output).entries
+    assert entries.select("page").distinct().count() > 300
+    shares = tuples(entries.groupBy("owner").agg(F.count("content"), F.count("*")))
+    assert len(shares) == 3 and all(n_stored == 1 and n_rows < 1200 for _, n_stored, n_rows in shares)
+
+
 def test_colliding_keys_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_key", lambda content: F.shiftleft(F.xxhash64(content), 62))
     assert_rows(exact_duplicates(documents(spark, ROWS), bucket_bytes=6000), brute_force(ROWS))
