@@ -9,6 +9,7 @@ A step needs only one total per domain, and a document's rate follows from its p
 therefore replay the steps instead of storing rates: a step is one scan of a narrow table, and leaves no state to lose.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -28,6 +29,9 @@ from fleetgauge.session import save_pass
 TOLERANCE = 2e-4
 MAX_STEPS = 100
 
+# A domain that ends further from its target than this share of all wanted tokens is reported in the log.
+NOTABLE_MISS = 0.01
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -100,6 +104,9 @@ def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> _De
         before, (reached, ahead) = ahead, _expected_tokens(members, descent, len(domains))
         if np.all(np.abs(reached - before) <= TOLERANCE * scale):
             break
+    for domain, tokens, target in zip(domains, reached, targets, strict=True):
+        if abs(tokens - target) > NOTABLE_MISS * targets.sum():
+            logging.getLogger(__name__).warning("The mix gives %s %.0f tokens instead of %.0f", domain, tokens, target)
     return descent
 
 
@@ -109,7 +116,8 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAut
     Returns `doc_id`, `n_tokens` (words, or word pieces if `pieces` is given), the `posterior` over the model's
     domains, the likeliest `domain` (the first on a tie), `rate`, and `n_copies`: the rate rounded up or down by a hash
     of the id, so that it is right on average. A null or empty text has no tokens and follows its posterior like any
-    other. Rows without an id are left out, and rows that share an id count once (`one_per_id`).
+    other. Rows without an id are left out, and rows that share an id count once (`one_per_id`). A target that the
+    rates can't reach is approached as closely as they allow, with a warning in the log.
     """
 
     def describe(texts: Texts) -> pa.StructArray:

@@ -39,9 +39,10 @@ def test_unnamed_domains_keep_their_share_and_unknown_ones_are_ignored():
         Mix({"a": -1})
 
 
-def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, model):
+def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, model, caplog):
     rates = mixing_rates(docs, model, Mix({"north": 1, "south": 1}))
     found = columns(rates)
+    assert "The mix gives" not in caplog.text
     assert found["doc_id"].tolist() == list(range(len(TEXTS)))
     assert found["n_tokens"].tolist() == [len((text or "").encode().split()) for text in TEXTS]
     assert found["domain"][:500].tolist() == list(DIALECTS.values())
@@ -57,10 +58,11 @@ def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, mod
     assert Counter(tuples(mixed, "doc_id", "text")) == expected
 
 
-def test_rates_stay_within_their_bounds_when_the_targets_are_out_of_reach(docs, model):
+def test_rates_stay_within_their_bounds_when_the_targets_are_out_of_reach(docs, model, caplog):
     rate = columns(mixing_rates(docs, model, Mix({"north": 0, "south": 1}, max_rate=1.0)))["rate"]
     assert rate[:500].tolist() == [float(dialect == "south") for dialect in DIALECTS.values()]
     assert rate.min() == 0 and rate.max() == 1
+    assert "The mix gives south" in caplog.text
 
 
 def test_without_labels_all_documents_share_one_rate(spark):
