@@ -10,7 +10,7 @@ from fleetgauge.operators.polls import ok_polls
 from fleetgauge.operators.profiles import broadcast_rows, filter_broadcast_plans
 from fleetgauge.operators.scans import distinct_scans
 from fleetgauge.operators.storage import table_block_counts
-from fleetgauge.primitives.joins import salted_join, stack
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
 from fleetgauge.schemas import CLUSTER, PLAN_NODES, POLL_KEY, QUERY_KEY, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 
@@ -51,7 +51,7 @@ def broadcast_evidence(plan_nodes: DataFrame, broadcasts: DataFrame) -> DataFram
         .join(broadcast_rows(broadcasts), QUERY_KEY, "left")
         .select(*QUERY_KEY, F.ceil(or_zero("bcast_rows") / F.col("count")).alias("n_rows"))
     )
-    return joins.join(shares, QUERY_KEY).select(*_READ_KEY, "column", "n_rows")
+    return salted_join(joins, shares, QUERY_KEY, ways=LIGHT_SALT_WAYS).select(*_READ_KEY, "column", "n_rows")
 
 
 def _with_copy_cost(health: DataFrame, blocks: DataFrame, polls: DataFrame) -> DataFrame:

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.primitives.joins import before_fan_out, salted_join, stack
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, before_fan_out, salted_join, stack
 from fleetgauge.primitives.ordering import top_ranked
-from fleetgauge.session import checkpoint
+from fleetgauge.session import checkpoint, save_pass
 
 # Baskets with more items than this are hashed into tiles of about this size.
 TILE_SIZE = 128
@@ -88,9 +88,10 @@ def both_directions(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _large_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Link each node's greater neighbours to the least node of its neighbourhood."""
+    """Link each node's greater neighbours to the least node of its neighbourhood. A hub's are spread over tasks."""
     least = edges.groupBy(*keys, "high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
-    return edges.join(least, [*keys, "low"], "left").select(*keys, F.coalesce("least", "low").alias("low"), "high")
+    joined = salted_join(edges, least, [*keys, "low"], "left", LIGHT_SALT_WAYS)
+    return joined.select(*keys, F.coalesce("least", "low").alias("low"), "high")
 
 
 def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -120,5 +121,5 @@ def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     edges = edges.select(*keys, "low", "high")
     while not _only_stars(edges, keys):
-        edges = checkpoint(_small_star(_large_star(edges, keys), keys))
+        edges = save_pass(_small_star(_large_star(edges, keys), keys))
     return edges.select(*keys, F.col("high").alias("node"), F.col("low").alias("component"))

@@ -190,6 +190,15 @@ def test_a_basket_of_everything_is_never_expanded(spark):
     assert_rows(graphs.often_shared(everything.union(narrow), ["key"], "basket", "item", 3), [(1, 7, 8, 3)])
 
 
+def test_a_hub_is_spread_over_tasks_when_nothing_can_be_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    configure({"spark.sql.shuffle.partitions": "16"})
+    edges = frame(spark, "low int, high int", [(0, 1), *((1, spoke) for spoke in range(2, 2000))])
+    loads = graphs._large_star(edges, []).groupBy(F.spark_partition_id()).count()
+    assert loads.agg(F.max("count")).first()[0] < 1200
+    assert_rows(graphs.connected_components(edges, []), [(node, 0) for node in range(1, 2000)])
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     chain = Random(5).sample(range(100), 100)
     shapes = {
