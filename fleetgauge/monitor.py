@@ -8,18 +8,19 @@ from pyspark.sql import functions as F
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE, epoch_seconds
+from fleetgauge.operators import nodes
 from fleetgauge.operators.extensions import CustomMetric
 from fleetgauge.operators.history import STAMP
 from fleetgauge.operators.metrics import DEFAULT_PREFIX, key_tag, points_from_json
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, POLL_KEY, TEXT, TIMESTAMP, schema_of
-from fleetgauge.session import map_concurrently
+from fleetgauge.session import checkpoint, map_concurrently
 from fleetgauge.sinks.disk_usage import DISK_USAGE_REPORT, DiskUsageDelivery
 from fleetgauge.sinks.history import QueryHistory, ScanHistory, TableHistory
-from fleetgauge.sinks.incremental import AppendedReport
+from fleetgauge.sinks.incremental import AppendedReport, Report
 from fleetgauge.sinks.metrics import Delivery, GaugeSink, MetricDelivery, PointSink, Route, route_outputs
 from fleetgauge.sources.database import Database
-from fleetgauge.sources.telemetry import Telemetry
+from fleetgauge.sources.telemetry import PollBatch, Telemetry
 from fleetgauge.store import Store
 
 # The reports that need nothing but the snapshots of their own poll.
@@ -29,9 +30,9 @@ SNAPSHOT_GAUGES = {
     "query_series": reports.query_series,
 }
 
-POLL_GAUGES = {**SNAPSHOT_GAUGES, "node_health": reports.node_health}
+METRIC_REPORTS = {**SNAPSHOT_GAUGES, "node_health": reports.node_health, DISK_USAGE_REPORT: reports.disk_usage_metrics}
 
-METRIC_REPORTS = {**POLL_GAUGES, DISK_USAGE_REPORT: reports.disk_usage_metrics}
+_GAP_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, node=TEXT, metric=TEXT, reason=TEXT)
 
 
 def deliver(
@@ -46,8 +47,24 @@ def deliver(
 
 def node_gap_log(store: Store) -> AppendedReport:
     """The hardware gauges that each poll so far had no datapoint for."""
-    schema = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, node=TEXT, metric=TEXT, reason=TEXT)
-    return AppendedReport(store, "node_gaps", reports.missing_node_metrics, schema)
+    return AppendedReport(store, "node_gaps", reports.missing_node_metrics, _GAP_SCHEMA)
+
+
+class PollMetrics(MetricDelivery):
+    """Delivers the hardware gauges beside the given reports, and keeps those without a datapoint in `node_gaps`.
+
+    The gauges and the gaps come from one pass over the hardware samples.
+    """
+
+    def __init__(self, store: Store, other_reports: Mapping[str, Report], delivery: Delivery):
+        super().__init__(store, other_reports, delivery)
+        self.node_gaps = store.create_table("node_gaps", _GAP_SCHEMA, by_cluster=True)
+
+    def _take_in(self, batch: PollBatch) -> None:
+        readings = checkpoint(reports.node_readings(batch))
+        others = {name: report(batch) for name, report in self.reports.items()}
+        self.node_gaps.append(nodes.missing_node_metrics(nodes.node_metric_grid(batch.polls), readings))
+        self._route({"node_health": nodes.node_health(readings), **others})
 
 
 def _records(rows: DataFrame, sink: str, name: Column | str, item: Column | str, value: str = "value") -> DataFrame:
@@ -95,9 +112,8 @@ class Monitor:
             return Store(spark, f"{path}/{name}")
 
         custom = {metric.report: partial(reports.custom_metric, metric=metric) for metric in custom_metrics}
-        self.metrics = MetricDelivery(store("metrics"), POLL_GAUGES | custom, delivery)
+        self.metrics = PollMetrics(store("metrics"), SNAPSHOT_GAUGES | custom, delivery)
         self.disk_usage = DiskUsageDelivery(store("disk_usage"), delivery)
-        self.node_gaps = node_gap_log(store("node_gaps"))
         self.histories = {
             "query_history": QueryHistory(store("query_history"), time_zone),
             "scan_history": ScanHistory(store("scan_history"), time_zone),
@@ -108,7 +124,7 @@ class Monitor:
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Bring every output up to date with `polls`, by default all of the telemetry's."""
         offered = telemetry.polls if polls is None else polls
-        outputs = [*self.histories.values(), self.metrics, self.disk_usage, self.node_gaps]
+        outputs = [*self.histories.values(), self.metrics, self.disk_usage]
         map_concurrently(self.metrics.store.spark, lambda output: output.update(telemetry, offered), outputs)
 
     def read(self) -> DataFrame:

@@ -9,11 +9,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from fleetgauge.monitor import Monitor
+from fleetgauge.monitor import Monitor, PollMetrics
 from fleetgauge.plans import inspect_outputs, inspect_outputs_sql, monitoring, monitoring_sql
 from fleetgauge.sinks.disk_usage import DiskUsageDelivery
 from fleetgauge.sinks.history import ScanHistory
-from fleetgauge.sinks.metrics import GaugeSink, PointSink, Route, route_outputs
+from fleetgauge.sinks.metrics import Delivery, GaugeSink, PointSink, Route, route_outputs
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
@@ -122,6 +122,15 @@ def test_a_late_capture_adds_and_replaces_what_later_polls_carried(spark, fleet,
     assert held_after([2], b=(2, 2)) == [(0, "a", 0.5), (1, "a", 0.5), (2, "b", 1.0), (3, "b", 1.0), *latest]
 
 
+def test_hardware_gauges_and_their_gaps_share_one_read_of_the_samples(spark, fleet, output):
+    whole = fleet.poll(4, 5, num_nodes=1).add("node_samples", node="Leader", value=7.0).telemetry(spark)
+    loaded, metrics = [], PollMetrics(Store(spark, output), {}, Delivery())
+    metrics.update(Telemetry(lambda relation, period: loaded.append(relation.name) or whole.load(relation, period)))
+    assert loaded.count("node_samples") == 1
+    assert_rows(metrics.read().select("snapshot_ts", "metric", "value"), [(at(4), "CPUUtilization", 7.0)])
+    assert_rows(metrics.node_gaps.read().groupBy("snapshot_ts").count(), [(at(4), 9), (at(5), 10)])
+
+
 def test_a_stopped_collector_resumes_and_a_rerun_writes_nothing(spark, awkward, output, monkeypatch):
     def stop(history, batch):
         raise InterruptedError
