@@ -9,6 +9,7 @@ which spread over several owners. Each owner keeps a content once, and their cha
 comparing bytes. So the merge sees at most one row per owner, however many copies a text has.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from typing import Self
@@ -25,6 +26,9 @@ from fleetgauge.session import output_path, save_pass
 
 BUCKET_BYTES = 8 << 20
 
+# An owner sorts about this much at most, however few shuffle partitions the session has.
+OWNER_BYTES = 512 << 20
+
 # What a row is taken to weigh beside its content.
 ROW_BYTES = 64
 
@@ -78,8 +82,8 @@ class Directory:
         return type(self)(np.repeat(depths, 2) if depths.max() > self.depth else depths)
 
 
-def _grow_directory(entries: DataFrame, bucket_bytes: int) -> tuple[Directory, np.ndarray]:
-    """Split from two buckets until none is overfull with different keys. Also returns each bucket's pages."""
+def _grow_directory(entries: DataFrame, bucket_bytes: int) -> tuple[Directory, np.ndarray, float]:
+    """Split until no bucket is overfull with different keys. Also returns each one's pages, and the bytes of all."""
     size = F.octet_length("content").cast("long") + ROW_BYTES
     keys = save_pass(entries.groupBy("key").agg(F.max(size).alias("once"), F.sum(size).alias("with_copies")))
     directory, resolution = Directory(np.ones(2, np.int64)), 1
@@ -94,7 +98,8 @@ def _grow_directory(entries: DataFrame, bucket_bytes: int) -> tuple[Directory, n
         overfull[directory.buckets[directory.local_depths == MAX_DEPTH]] = False
         if not overfull.any():
             page_bytes = np.maximum(directory.totals(once), bucket_bytes)
-            return directory, np.maximum(np.rint(directory.totals(with_copies) / page_bytes), 1).astype(np.int64)
+            n_pages = np.maximum(np.rint(directory.totals(with_copies) / page_bytes), 1).astype(np.int64)
+            return directory, n_pages, with_copies.sum()
         directory = directory.split(overfull)
 
 
@@ -141,7 +146,7 @@ class DuplicateIndex:
             .select("doc_id", F.length("text").alias("n_chars"), _content(F.col("text")).alias("content"))
             .withColumn("key", _key("content"))
         )
-        directory, n_pages = _grow_directory(entries, bucket_bytes)
+        directory, n_pages, n_bytes = _grow_directory(entries, bucket_bytes)
         buckets, first_pages = directory.buckets, bounds_of(n_pages)
         slots = {
             "slot": np.arange(len(buckets)),
@@ -154,7 +159,7 @@ class DuplicateIndex:
         slots.write.parquet(f"{path}/directory")
 
         all_pages = int(first_pages[-1])
-        n_owners = min(all_pages, shuffle_partitions(docs))
+        n_owners = min(all_pages, max(shuffle_partitions(docs), math.ceil(n_bytes / OWNER_BYTES)))
         page = F.col("first_page") + F.pmod(F.xxhash64("doc_id"), F.col("n_pages"))
         owner = (F.col("page") * n_owners / all_pages).cast("int")
         owned = (

@@ -57,6 +57,13 @@ def test_a_text_that_fills_hundreds_of_pages_is_stored_once_per_owner(spark, out
     assert len(shares) == 3 and all(n_stored == 1 and n_rows < 1200 for _, n_stored, n_rows in shares)
 
 
+def test_a_large_corpus_gets_more_owners_than_the_session_has_partitions(spark, output, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "OWNER_BYTES", 10_000)
+    rows = [(doc_id, f"{doc_id % 400:036d}") for doc_id in range(700)]
+    assert_rows(exact_duplicates(documents(spark, rows), output, bucket_bytes=2000), brute_force(rows))
+    assert DuplicateIndex(spark, output).entries.select("owner").distinct().count() == 7
+
+
 def test_colliding_keys_are_told_apart_by_their_bytes(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "_key", lambda content: F.shiftleft(F.xxhash64(content), 62))
     assert_rows(exact_duplicates(documents(spark, ROWS), bucket_bytes=6000), brute_force(ROWS))
