@@ -75,12 +75,12 @@ def _by_index_part(rows: DataFrame, n_parts: int) -> DataFrame:
             parts = perfect_hash.spread_over(values_of(batch, "doc_id"), PART_SEED, n_parts)
             yield batch.append_column("part", pa.array(parts))
 
-    return _gathered(map_batches(rows, add_part, f"{rows.schema.toDDL()}, part long"), "part")
+    return _gathered(map_batches(rows, add_part, f"{rows.schema.toDDL()}, part long"), n_parts, "part")
 
 
-def _gathered(rows: DataFrame, key: str, *order: str) -> DataFrame:
-    # Narrow rows stand for much work here, which adaptive execution would pack into a few tasks.
-    return rows.repartition(shuffle_partitions(rows), key).sortWithinPartitions(key, *order)
+def _gathered(rows: DataFrame, n_files: int, file: str, *order: str) -> DataFrame:
+    """One task for the rows of each numbered file. Hashing would give some tasks several files and others none."""
+    return rows.repartitionById(max(n_files, 1), F.col(file).cast("int")).sortWithinPartitions(file, *order)
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class TokenStore:
         schema = "doc_id long, shard long, offset long, n_tokens long"
         located = map_batches(_by_index_part(keys, len(self.index_parts)), self._locate, schema)
         schema = "doc_id long, start long, n_tokens long, ids binary"
-        return map_batches(_gathered(located, "shard", "offset"), self._load, schema)
+        return map_batches(_gathered(located, len(self.shards), "shard", "offset"), self._load, schema)
 
     def _locate(self, batches: Batches) -> Batches:
         for (part,), asked in runs(batches, ["part"]):
