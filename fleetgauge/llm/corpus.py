@@ -17,7 +17,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def uniform_draw(key: str, purpose: str) -> Column:
+def uniform_draw(key: Column | str, purpose: str) -> Column:
     """A number in [0, 1) that depends on nothing but the key and the purpose, so that a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(purpose), key), 11) / float(1 << 53)
 

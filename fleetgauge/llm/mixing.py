@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import id_and_text, one_per_id, uniform_draw, unused_name
@@ -110,6 +110,21 @@ def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> _De
     return descent
 
 
+def _memberships(docs: DataFrame, model: DomainModel, pieces: PieceAutomaton | None) -> DataFrame:
+    """The narrow table that the descent scans: each document's `doc_id`, `n_tokens` and `posterior`."""
+
+    def describe(texts: Texts) -> pa.StructArray:
+        n_tokens = pieces.count_texts(texts).field("n_tokens") if pieces else texts.count_words()
+        return pa.StructArray.from_arrays([n_tokens, rows_to_lists(model.posteriors(texts))], ["n_tokens", "posterior"])
+
+    described = from_text(describe, "n_tokens long, posterior array<double>").alias("described")
+    return save_pass(docs.select("doc_id", described).select("doc_id", "described.*"))
+
+
+def _n_copies(rate: Column) -> Column:
+    return F.floor(rate + uniform_draw(F.col("doc_id").cast("long"), "mixing"))
+
+
 def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAutomaton | None = None) -> DataFrame:
     """Fit every document's rate, and draw its number of copies.
 
@@ -119,13 +134,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAut
     other. Rows without an id are left out, and rows that share an id count once (`one_per_id`). A target that the
     rates can't reach is approached as closely as they allow, with a warning in the log.
     """
-
-    def describe(texts: Texts) -> pa.StructArray:
-        n_tokens = pieces.count_texts(texts).field("n_tokens") if pieces else texts.count_words()
-        return pa.StructArray.from_arrays([n_tokens, rows_to_lists(model.posteriors(texts))], ["n_tokens", "posterior"])
-
-    described = from_text(describe, "n_tokens long, posterior array<double>").alias("described")
-    members = save_pass(one_per_id(id_and_text(docs)).select("doc_id", described).select("doc_id", "described.*"))
+    members = _memberships(one_per_id(id_and_text(docs)), model, pieces)
     descent = _descend(members, model.domains, mix)
 
     def rate(batches: Batches) -> Batches:
@@ -135,11 +144,23 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAut
             yield batch.append_column("rate", pa.array(descent.replay(posteriors)[0]))
 
     rated = map_batches(members, rate, f"{members.schema.toDDL()}, domain string, rate double")
-    return rated.withColumn("n_copies", F.floor(F.col("rate") + uniform_draw("doc_id", "mixing")))
+    return rated.withColumn("n_copies", _n_copies(F.col("rate")))
+
+
+def mix_documents(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAutomaton | None = None) -> DataFrame:
+    """The mixed corpus: each document, with all its columns, as many times as `mixing_rates` would draw it.
+
+    A rate follows from the text alone, so tasks read it off again instead of joining it on, and no text is shuffled.
+    Null and empty texts, rows without an id and rows that share one are treated as in `mixing_rates`.
+    """
+    docs, copy = one_per_id(docs), unused_name(docs, "copy")
+    descent = _descend(_memberships(docs, model, pieces), model.domains, mix)
+    rate = from_text(lambda texts: pa.array(descent.replay(model.posteriors(texts))[0]), "double")
+    return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _n_copies(rate).cast("int")))).drop(copy)
 
 
 def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """The mixed corpus: each document, with all its columns, as many times as its `n_copies` says."""
+    """Like `mix_documents`, from a stored or edited table of `doc_id` and `n_copies`, which takes a join."""
     chosen, copy = unused_name(docs, "chosen_id"), unused_name(docs, "copy")
     wanted = rates.where(F.col("n_copies") > 0).select(F.col("doc_id").alias(chosen), F.col("n_copies").alias(copy))
     joined = one_per_id(docs).join(wanted, F.col("doc_id") == F.col(chosen))

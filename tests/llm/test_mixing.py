@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from fleetgauge.llm.domains import fit_domains
-from fleetgauge.llm.mixing import Mix, apply_rates, mixing_rates
-from tests.compare import tuples
+from fleetgauge.llm.mixing import Mix, apply_rates, mix_documents, mixing_rates
+from tests.compare import plan_of, tuples
 from tests.fleet import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
 
@@ -58,6 +58,18 @@ def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, mod
     assert Counter(tuples(mixed, "doc_id", "text")) == expected
 
 
+def test_mixed_documents_are_those_that_the_rates_draw(docs, model):
+    mix = Mix({"north": 1, "south": 1})
+    mixed, joined = mix_documents(docs, model, mix), apply_rates(docs, mixing_rates(docs, model, mix))
+    assert mixed.columns == docs.columns and Counter(tuples(mixed)) == Counter(tuples(joined))
+
+
+def test_mixing_shuffles_no_text_and_reads_each_rate_once(spark, model, output):
+    documents(spark, list(enumerate(TEXTS))).write.parquet(output)
+    plan = plan_of(mix_documents(spark.read.parquet(output), model, Mix({"north": 3, "south": 1})))
+    assert "Exchange" not in plan and plan.count("of_texts(") == 1
+
+
 def test_rates_stay_within_their_bounds_when_the_targets_are_out_of_reach(docs, model, caplog):
     rate = columns(mixing_rates(docs, model, Mix({"north": 0, "south": 1}, max_rate=1.0)))["rate"]
     assert rate[:500].tolist() == [float(dialect == "south") for dialect in DIALECTS.values()]
@@ -68,6 +80,6 @@ def test_rates_stay_within_their_bounds_when_the_targets_are_out_of_reach(docs,
 def test_without_labels_all_documents_share_one_rate(spark):
     nothing = documents(spark, [])
     model, mix = fit_domains(nothing, nothing), Mix({"north": 1}, size=0.5)
-    assert mixing_rates(nothing, model, mix).isEmpty()
+    assert mixing_rates(nothing, model, mix).isEmpty() and mix_documents(nothing, model, mix).isEmpty()
     rates = mixing_rates(documents(spark, list(enumerate(ODD_TEXTS))), model, mix)
     assert tuples(rates, "domain", "rate") == [(None, 0.5)] * len(ODD_TEXTS)
