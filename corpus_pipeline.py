@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.llm import jobs
 from fleetgauge.llm.corpus import keep_documents, read_table
 from fleetgauge.llm.exact_dedup import exact_duplicates
-from fleetgauge.llm.mixing import Mix, apply_rates, mixing_rates
+from fleetgauge.llm.mixing import Mix, mix_documents
 from fleetgauge.llm.packing import cut_into_pieces, pack_pieces
 from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.session import save_pass
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out the domains that are over their weight. A document with a null tag is placed by its text, like all."""
-    return apply_rates(docs, mixing_rates(docs, jobs.domain_model(docs), TRAINING_MIX))
+    return mix_documents(docs, jobs.domain_model(docs), TRAINING_MIX)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
