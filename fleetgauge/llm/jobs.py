@@ -18,6 +18,7 @@ from fleetgauge.llm.quality import QualityModel, fit_quality, score_quality
 from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens
 from fleetgauge.llm.token_store import write_token_store
+from fleetgauge.llm.tokenizing import id_counter
 from fleetgauge.llm.toxicity import estimate_prior, fit_toxicity, score_toxicity
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
 
@@ -98,9 +99,9 @@ def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domain_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit the rate of every document such that a corpus of the same size has the wanted share of each language."""
+    """Fit every document's rate such that each language has its wanted share of as many token ids as there are now."""
     docs = read_table(spark, folder, "documents")
-    rates = mixing_rates(docs, domain_model(docs), Mix(LANGUAGE_WEIGHTS))
+    rates = mixing_rates(docs, domain_model(docs), Mix(LANGUAGE_WEIGHTS, count_tokens=id_counter()))
     membership = F.array_max("posterior").alias("membership")
     return rates.select("doc_id", "n_tokens", "domain", membership, "rate", "n_copies")
 

@@ -10,7 +10,7 @@ therefore replay the steps instead of storing rates: a step is one scan of a nar
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,7 +22,6 @@ from fleetgauge.llm.corpus import id_and_text, one_per_id, uniform_draw, unused_
 from fleetgauge.llm.domains import DomainModel
 from fleetgauge.llm.tasks import Batches, from_text, map_batches, rows_to_lists, to_matrix, values_of
 from fleetgauge.llm.texts import Texts
-from fleetgauge.llm.token_counts import PieceAutomaton
 from fleetgauge.session import save_pass
 
 # The descent ends once a step moves no domain's tokens by more than this share of its natural total.
@@ -39,11 +38,15 @@ class Mix:
 
     A domain that `weights` doesn't name keeps its natural share, and the named ones that the model knows divide the
     rest by their weights. A `max_rate` of 1 only leaves documents out; a higher one may repeat them.
+
+    `count_tokens` is the unit of the weights and the size, by default words. Languages differ in tokens per word, so
+    a mix for training should count with the training tokenizer (`tokenizing.id_counter`).
     """
 
     weights: Mapping[str, float]
     size: float = 1.0
     max_rate: float = 4.0
+    count_tokens: Callable[[Texts], np.ndarray] = Texts.count_words
 
     def __post_init__(self):
         if min(self.size, self.max_rate) <= 0 or any(weight < 0 for weight in self.weights.values()):
@@ -110,12 +113,12 @@ def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> _De
     return descent
 
 
-def _memberships(docs: DataFrame, model: DomainModel, pieces: PieceAutomaton | None) -> DataFrame:
+def _memberships(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """The narrow table that the descent scans: each document's `doc_id`, `n_tokens` and `posterior`."""
 
     def describe(texts: Texts) -> pa.StructArray:
-        n_tokens = pieces.count_texts(texts).field("n_tokens") if pieces else texts.count_words()
-        return pa.StructArray.from_arrays([n_tokens, rows_to_lists(model.posteriors(texts))], ["n_tokens", "posterior"])
+        fields = [mix.count_tokens(texts), rows_to_lists(model.posteriors(texts))]
+        return pa.StructArray.from_arrays(fields, ["n_tokens", "posterior"])
 
     described = from_text(describe, "n_tokens long, posterior array<double>").alias("described")
     return save_pass(docs.select("doc_id", described).select("doc_id", "described.*"))
@@ -125,16 +128,16 @@ def _n_copies(rate: Column) -> Column:
     return F.floor(rate + uniform_draw(F.col("doc_id").cast("long"), "mixing"))
 
 
-def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAutomaton | None = None) -> DataFrame:
+def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """Fit every document's rate, and draw its number of copies.
 
-    Returns `doc_id`, `n_tokens` (words, or word pieces if `pieces` is given), the `posterior` over the model's
+    Returns `doc_id`, `n_tokens` (in the unit that the mix counts), the `posterior` over the model's
     domains, the likeliest `domain` (the first on a tie), `rate`, and `n_copies`: the rate rounded up or down by a hash
     of the id, so that it is right on average. A null or empty text has no tokens and follows its posterior like any
     other. Rows without an id are left out, and rows that share an id count once (`one_per_id`). A target that the
     rates can't reach is approached as closely as they allow, with a warning in the log.
     """
-    members = _memberships(one_per_id(id_and_text(docs)), model, pieces)
+    members = _memberships(one_per_id(id_and_text(docs)), model, mix)
     descent = _descend(members, model.domains, mix)
 
     def rate(batches: Batches) -> Batches:
@@ -147,14 +150,14 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAut
     return rated.withColumn("n_copies", _n_copies(F.col("rate")))
 
 
-def mix_documents(docs: DataFrame, model: DomainModel, mix: Mix, pieces: PieceAutomaton | None = None) -> DataFrame:
+def mix_documents(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     """The mixed corpus: each document, with all its columns, as many times as `mixing_rates` would draw it.
 
     A rate follows from the text alone, so tasks read it off again instead of joining it on, and no text is shuffled.
     Null and empty texts, rows without an id and rows that share one are treated as in `mixing_rates`.
     """
     docs, copy = one_per_id(docs), unused_name(docs, "copy")
-    descent = _descend(_memberships(docs, model, pieces), model.domains, mix)
+    descent = _descend(_memberships(docs, model, mix), model.domains, mix)
     rate = from_text(lambda texts: pa.array(descent.replay(model.posteriors(texts))[0]), "double")
     return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _n_copies(rate).cast("int")))).drop(copy)
 

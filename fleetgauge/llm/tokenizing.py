@@ -8,6 +8,7 @@ exactly those of encoding each whole text.
 import json
 import os
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import batched, chain, islice
 from pathlib import Path
@@ -138,3 +139,9 @@ class Encoder:
 def encoder_for(definition: str) -> Encoder:
     """This worker's encoder, which keeps what it remembers from task to task."""
     return Encoder(definition)
+
+
+def id_counter(tokenizer: str | None = None) -> Callable[[Texts], np.ndarray]:
+    """A function for tasks that gives each text's number of ids under a tokenizer file, without an end id."""
+    definition = read_tokenizer(tokenizer)
+    return lambda texts: np.diff(encoder_for(definition).encode(texts, end_id=0).bounds) - 1

@@ -7,6 +7,7 @@ import pytest
 
 from fleetgauge.llm.domains import fit_domains
 from fleetgauge.llm.mixing import Mix, apply_rates, mix_documents, mixing_rates
+from fleetgauge.llm.tokenizing import id_counter
 from tests.compare import plan_of, tuples
 from tests.fleet import frame
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_odd_rows
@@ -58,6 +59,13 @@ def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, mod
     assert Counter(tuples(mixed, "doc_id", "text")) == expected
 
 
+def test_weights_can_be_shares_of_a_tokenizers_ids(docs, model, encode):
+    found = columns(mixing_rates(docs, model, Mix({"north": 1, "south": 1}, count_tokens=id_counter())))
+    n_ids = np.array([len(encode(text)) for text in TEXTS])
+    assert found["n_tokens"].tolist() == n_ids.tolist()
+    assert (found["rate"] * n_ids) @ found["posterior"] == pytest.approx([n_ids.sum() / 2] * 2, rel=2e-3)
+
+
 def test_mixed_documents_are_those_that_the_rates_draw(docs, model):
     mix = Mix({"north": 1, "south": 1})
     mixed, joined = mix_documents(docs, model, mix), apply_rates(docs, mixing_rates(docs, model, mix))
