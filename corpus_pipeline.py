@@ -6,6 +6,8 @@ text, and an empty table stays empty. The quality stage judges each row alone. F
 an id is left out, and rows that share an id count once.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.llm import jobs
@@ -14,6 +16,7 @@ from fleetgauge.llm.exact_dedup import exact_duplicates
 from fleetgauge.llm.mixing import Mix, mix_documents
 from fleetgauge.llm.packing import cut_into_pieces, pack_pieces
 from fleetgauge.llm.simhash import simhash_duplicates
+from fleetgauge.llm.tokenizing import id_counter
 from fleetgauge.session import save_pass
 
 # Repeating documents would undo the deduplication, so the mix reaches its weights by leaving some out.
@@ -36,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the domains that are over their weight. A document with a null tag is placed by its text, like all."""
-    return mix_documents(docs, jobs.domain_model(docs), TRAINING_MIX)
+    """Thin out the domains that have too many of the token ids. A document is placed by its text, never by its tag."""
+    return mix_documents(docs, jobs.domain_model(docs), replace(TRAINING_MIX, count_tokens=id_counter()))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
