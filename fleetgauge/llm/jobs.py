@@ -19,7 +19,7 @@ from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens
 from fleetgauge.llm.token_store import write_token_store
 from fleetgauge.llm.tokenizing import id_counter
-from fleetgauge.llm.toxicity import estimate_prior, fit_toxicity, score_toxicity
+from fleetgauge.llm.toxicity import estimate_prior, fit_toxicity, one_label_per_text, score_toxicity
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
 
 # The classifiers never see the labels of these documents, which are left for measuring them.
@@ -124,5 +124,6 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity. Clean labels serve only to estimate the share of toxic documents."""
     docs, labels = read_table(spark, folder, "documents"), _training_labels(spark, folder, "toxic", TOXICITY_HELD_OUT)
-    model = fit_toxicity(docs, labels.where(F.col("label") == 1), estimate_prior(labels))
+    prior = estimate_prior(one_label_per_text(docs, labels))
+    model = fit_toxicity(docs, labels.where(F.col("label") == 1), prior)
     return _predictions(score_toxicity(docs, model), TOXICITY_HELD_OUT)

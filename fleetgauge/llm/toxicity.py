@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.corpus import id_and_text, one_per_id, whole_text
 from fleetgauge.llm.learning import SampleBound, Weights, descend, draw_sample, sigmoid
 from fleetgauge.llm.tasks import Batches, from_text, map_batches, to_lists, values_of
 from fleetgauge.llm.texts import WHITE_SPACE, Texts, in_chunks, owners_of
@@ -28,9 +29,8 @@ SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # A word also counts under its first letters, which lets one inflection vouch for another.
 STEM_LETTERS = (3, 4, 5, 6)
 
-# The model has at most so many terms. A term needs this much evidence, as a log-likelihood ratio, of being more
-# common in confirmed documents than in all, and about this share of the documents that have it must be toxic.
-MAX_TERMS = 4096
+# The model has every term with this much evidence, as a log-likelihood ratio, of being more common in confirmed
+# documents than in all, provided that about this share of the documents that have it are toxic.
 LEAST_EVIDENCE = 3.0
 LEAST_PRECISION = 0.3
 
@@ -156,7 +156,7 @@ def _telling_terms(examples: DataFrame, n_confirmed: int, n_unlabelled: int, pri
         .agg((seen / expected).alias("lift"), (seen * F.ln(seen / expected) - seen + expected).alias("evidence"))
         .where((F.col("lift") > max(LEAST_PRECISION / prior, 1)) & (F.col("evidence") >= LEAST_EVIDENCE))
     )
-    return dict(scored.orderBy(F.desc("evidence"), "term").limit(MAX_TERMS).select("term", "evidence").collect())
+    return dict(scored.orderBy(F.desc("evidence"), "term").select("term", "evidence").collect())
 
 
 def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[Counts, np.ndarray]:
@@ -176,8 +176,26 @@ def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[Counts, np.n
     return Counts(*(part.to_numpy() for part in parts)), table["confirmed"].to_numpy()
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def one_label_per_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Merge the labels of equal texts into their least `doc_id` and greatest `label`, comparing only digests.
+
+    Rows without an id and labels other than 0 and 1 are ignored. An id that `docs` lacks counts as a text of its own.
+    """
+    usable = labels.select("doc_id", "label").dropna().where(F.col("label").isin(0, 1))
+    known = usable.join(one_per_id(id_and_text(docs)).select("doc_id", _digest()), "doc_id", "left")
+    by_text = known.groupBy("digest", F.when(F.col("digest").isNull(), F.col("doc_id")))
+    return by_text.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).select("doc_id", "label")
+
+
 def estimate_prior(labels: DataFrame) -> float:
-    """The share of toxic documents (`label` 1) in a random audit, smoothed so that it is never 0 or 1."""
+    """The share of toxic documents (`label` 1) in a random audit, smoothed so that it is never 0 or 1.
+
+    An audit that may hold copies goes through `one_label_per_text` first.
+    """
     label = F.col("label")
     return labels.agg((F.count_if(label == 1) + 1) / (F.count_if(label.isin(0, 1)) + 2)).first()[0]
 
@@ -191,15 +209,16 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit to a sample of the documents whose `doc_id` is in `confirmed`, and to a sample of all documents.
 
-    `prior` is the share of toxic documents among all. Only the text is an input. Null and repeated ids in
-    `confirmed` are ignored. If it names no document, the model scores everything 0.
+    A copy is no new evidence, so equal texts count once, and as confirmed if any of them is. `prior` is the share of
+    toxic texts among the distinct ones. Only the text is an input. Null and repeated ids in `confirmed` are ignored.
+    If it names no document, the model scores everything 0.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
 
     def sample(ids: DataFrame, is_confirmed: bool, bound: SampleBound) -> DataFrame:
-        labels = ids.select("doc_id", F.lit(is_confirmed).alias("label"))
-        return draw_sample(docs, labels, bound).withColumnRenamed("label", "confirmed")
+        labels = one_label_per_text(docs, ids.select("doc_id", F.lit(int(is_confirmed)).alias("label")))
+        return draw_sample(docs, labels, bound).select("doc_id", F.lit(is_confirmed).alias("confirmed"), "text")
 
     positives, unlabelled = sample(confirmed, True, confirmed_bound), sample(docs, False, unlabelled_bound)
     n_confirmed, n_unlabelled = positives.count(), unlabelled.count()

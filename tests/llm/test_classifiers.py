@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetgauge.llm import quality, toxicity
+from fleetgauge.llm import jobs, quality, toxicity
 from fleetgauge.llm.learning import SampleBound, draw_sample
 from fleetgauge.llm.passages import describe_passages
 from fleetgauge.llm.texts import Texts
@@ -31,6 +31,11 @@ def abusive(seed: int) -> str:
     return f"{prose(seed, 60)} {', '.join(random.Random(seed).sample(INSULTS, 2))}! {prose(-seed, 60)}"
 
 
+def rare_words(n_words: int) -> list[str]:
+    """Made-up words that no prose has."""
+    return [f"z{number:05d}" for number in range(n_words)]
+
+
 def test_a_sample_keeps_both_bounds_and_ignores_unusable_labels(spark):
     docs = documents(spark, with_odd_rows([(doc_id, "x" * 100) for doc_id in range(300)]))
     labels = frame(spark, LABELS, [(None, 1), (1, None), *((n, label) for n in range(0, 900, 2) for label in (0, 1))])
@@ -102,6 +107,38 @@ def test_toxicity_is_learned_from_a_few_confirmed_documents(spark):
     assert {doc_id for doc_id, score in found if score >= 0.3} == set(range(0, 601, 5))
 
 
+def test_hundreds_of_copies_of_a_long_toxic_document_change_no_score(spark, tmp_path):
+    rows = [(seed, abusive(seed) if seed % 5 == 0 else prose(seed)) for seed in range(600)]
+    rant = " ".join([abusive(600), *rare_words(4000)])
+
+    def scores(n_copies: int) -> dict[int, float]:
+        copies, folder = range(600, 600 + n_copies), f"{tmp_path}/{n_copies}"
+        audit = [*((seed, int(seed % 5 == 0)) for seed in range(300)), *((doc_id, 1) for doc_id in copies)]
+        documents(spark, rows + [(doc_id, rant) for doc_id in copies]).write.parquet(f"{folder}/documents.parquet")
+        frame(spark, "doc_id long, toxic int", audit).write.parquet(f"{folder}/labels.parquet")
+        return dict(tuples(jobs.toxicity_scores(spark, folder), "doc_id", "score"))
+
+    single, copied = scores(1), scores(300)
+    assert copied == pytest.approx(single | dict.fromkeys(range(600, 900), single[600]))
+    assert {doc_id for doc_id, score in copied.items() if score >= 0.3} == {*range(0, 600, 5), *range(600, 900)}
+
+
+def test_every_telling_term_is_kept_however_many_are_stronger(spark):
+    words = rare_words(5000)
+    rants = [(seed, " ".join([prose(seed), *words])) for seed in range(30)]
+    rows = [(seed, abusive(seed) if seed < 60 else prose(seed)) for seed in range(30, 600)]
+    docs = documents(spark, rants + rows)
+    model = toxicity.fit_toxicity(docs, docs.where("doc_id < 50"), 0.1)
+    assert {*words, *map(str.lower, INSULTS)} <= set(model.terms)
+    assert {doc_id for doc_id, score in tuples(toxicity.score_toxicity(docs, model)) if score >= 0.3} == set(range(60))
+
+
+def test_equal_texts_share_one_label(spark):
+    docs = documents(spark, with_odd_rows([(1, "a"), (2, "a"), (3, None), (4, ""), (5, "b"), (6, "b")]))
+    labels = frame(spark, LABELS, [(1, 0), (2, 1), (3, 0), (4, 0), (5, 7), (6, 1), (6, 1), (8, 0), (9, 0), (None, 1)])
+    assert sorted(tuples(toxicity.one_label_per_text(docs, labels))) == [(1, 1), (3, 0), (6, 1), (8, 0), (9, 0)]
+
+
 def test_without_confirmed_documents_nothing_is_toxic(spark):
     nothing = documents(spark, [])
     model = toxicity.fit_toxicity(nothing, nothing, 0.1)
