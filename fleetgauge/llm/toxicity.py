@@ -23,6 +23,7 @@ from fleetgauge.llm.corpus import id_and_text, one_per_id, whole_text
 from fleetgauge.llm.learning import SampleBound, Weights, descend, draw_sample, sigmoid
 from fleetgauge.llm.tasks import Batches, from_text, map_batches, to_lists, values_of
 from fleetgauge.llm.texts import WHITE_SPACE, Texts, in_chunks, owners_of
+from fleetgauge.session import save_pass
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 
@@ -44,6 +45,9 @@ LENGTH_PENALTY = 0.05
 CONFIRMED_BOUND = SampleBound(documents=10_000, text_bytes=48 << 20)
 UNLABELLED_BOUND = SampleBound(documents=30_000, text_bytes=128 << 20)
 
+# This bounds the broadcast that finds repeated texts. Fewer buckets shuffle more texts, but change no count.
+COPY_BUCKETS = 1 << 22
+
 
 def _terms_of(words: pa.Array) -> list[pa.Array]:
     """For each kind of term, that of every word: the word in lower case and its stems, or null for a short word."""
@@ -138,18 +142,41 @@ class ToxicityModel:
         return from_text(self.read, "double")
 
 
-def _telling_terms(examples: DataFrame, n_confirmed: int, n_unlabelled: int, prior: float) -> dict[str, float]:
-    """The terms that set confirmed examples apart, with their evidence, strongest first."""
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+
+
+def _weighted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Rows of `text` and `weight` in which each distinct text adds up to 1, and the number of distinct texts.
+
+    Every row weighs 1, and one more row per repeated text takes back its copies. Only the texts that share a hash
+    bucket with a repeated one are shuffled for that.
+    """
+    texts = docs.select(whole_text().alias("text"), _digest())
+    copies = save_pass(texts.groupBy("digest").agg(F.count("*").alias("n_copies")))
+    bucket = F.pmod(F.xxhash64("digest"), F.lit(COPY_BUCKETS)).alias("bucket")
+    repeated = copies.where(F.col("n_copies") > 1).select(bucket).distinct()
+    suspects = texts.select("text", bucket).join(F.broadcast(repeated), "bucket", "left_semi")
+    surplus = suspects.groupBy("text").agg((1 - F.count("*")).alias("weight")).where(F.col("weight") < 0)
+    return texts.select("text", F.lit(1).alias("weight")).unionByName(surplus), copies.count()
+
+
+def _telling_terms(positives: DataFrame, n_confirmed: int, docs: DataFrame, prior: float) -> dict[str, float]:
+    """The terms that set confirmed examples apart from the whole corpus, with their evidence, strongest first."""
+    corpus, n_texts = _weighted_texts(docs)
+    examples = positives.select("text", F.lit(1).alias("weight"), "confirmed")
+    examples = examples.unionByName(corpus.withColumn("confirmed", F.lit(False)))
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
             for rows, texts in in_chunks(batch["text"]):
                 counts, terms = count_terms(texts)
-                confirmed = values_of(batch, "confirmed")[rows][counts.text]
-                tallies = [np.bincount(counts.term[chosen], minlength=len(terms)) for chosen in (confirmed, ~confirmed)]
+                confirmed, weight = (values_of(batch, name)[rows][counts.text] for name in ("confirmed", "weight"))
+                sums = (np.bincount(counts.term, weight * chosen, len(terms)) for chosen in (confirmed, ~confirmed))
+                tallies = [total.astype(np.int64) for total in sums]
                 yield pa.record_batch([terms, *tallies], ["term", "in_confirmed", "in_unlabelled"])
 
-    seen, expected = F.sum("in_confirmed"), (F.sum("in_unlabelled") + 1) * (n_confirmed / (n_unlabelled + 1))
+    seen, expected = F.sum("in_confirmed"), (F.sum("in_unlabelled") + 1) * (n_confirmed / (n_texts + 1))
     scored = (
         map_batches(examples, tally, "term string, in_confirmed long, in_unlabelled long")
         .groupBy("term")
@@ -176,10 +203,6 @@ def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[Counts, np.n
     return Counts(*(part.to_numpy() for part in parts)), table["confirmed"].to_numpy()
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
-
-
 def one_label_per_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Merge the labels of equal texts into their least `doc_id` and greatest `label`, comparing only digests.
 
@@ -209,6 +232,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Fit to a sample of the documents whose `doc_id` is in `confirmed`, and to a sample of all documents.
 
+    Terms are chosen against their frequency in every row of `docs`; the second sample only serves to fit their weights.
+
     A copy is no new evidence, so equal texts count once, and as confirmed if any of them is. `prior` is the share of
     toxic texts among the distinct ones. Only the text is an input. Null and repeated ids in `confirmed` are ignored.
     If it names no document, the model scores everything 0.
@@ -221,11 +246,11 @@ def fit_toxicity(
         return draw_sample(docs, labels, bound).select("doc_id", F.lit(is_confirmed).alias("confirmed"), "text")
 
     positives, unlabelled = sample(confirmed, True, confirmed_bound), sample(docs, False, unlabelled_bound)
-    n_confirmed, n_unlabelled = positives.count(), unlabelled.count()
-    if not n_confirmed or not n_unlabelled:
+    n_confirmed = positives.count()
+    if not n_confirmed or unlabelled.isEmpty():
         return ToxicityModel.harmless()
     examples = positives.unionByName(unlabelled)
-    evidence = _telling_terms(examples, n_confirmed, n_unlabelled, prior)
+    evidence = _telling_terms(positives, n_confirmed, docs, prior)
     return ToxicityModel.fit(evidence, *_collect_counts(examples, list(evidence)), prior)
 
 

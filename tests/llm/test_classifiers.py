@@ -133,6 +133,22 @@ def test_every_telling_term_is_kept_however_many_are_stronger(spark):
     assert {doc_id for doc_id, score in tuples(toxicity.score_toxicity(docs, model)) if score >= 0.3} == set(range(60))
 
 
+def test_terms_are_chosen_against_the_whole_corpus_whatever_the_unlabelled_sample(spark):
+    rows = [(seed, f"{abusive(seed)} hello" if seed % 5 == 0 else prose(seed)) for seed in range(300)]
+    greetings, copies = [(None, f"hello {prose(seed)}") for seed in range(300, 600)], [(None, "blorf")] * 700
+    docs = documents(spark, rows + greetings + copies)
+    whole, sampled = (
+        toxicity.fit_toxicity(docs, docs.where("doc_id % 10 = 0"), 0.1, unlabelled_bound=SampleBound(n_documents)).terms
+        for n_documents in (1000, 5)
+    )
+    assert sampled == whole and "hello" not in whole and set(map(str.lower, INSULTS)) <= set(whole)
+
+
+def test_texts_without_words_give_no_terms(spark):
+    docs = documents(spark, [(1, ""), (2, None), (3, " ... ")])
+    assert toxicity.fit_toxicity(docs, docs.where("doc_id = 1"), 0.1).terms == []
+
+
 def test_equal_texts_share_one_label(spark):
     docs = documents(spark, with_odd_rows([(1, "a"), (2, "a"), (3, None), (4, ""), (5, "b"), (6, "b")]))
     labels = frame(spark, LABELS, [(1, 0), (2, 1), (3, 0), (4, 0), (5, 7), (6, 1), (6, 1), (8, 0), (9, 0), (None, 1)])
