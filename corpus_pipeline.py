@@ -19,8 +19,8 @@ from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.tokenizing import id_counter
 from fleetgauge.session import save_pass
 
-# Repeating documents would undo the deduplication, so the mix reaches its weights by leaving some out.
-TRAINING_MIX = Mix(jobs.LANGUAGE_WEIGHTS, size=0.75, max_rate=1.0)
+# Repeating documents would undo the deduplication, so the mix reaches its weights by leaving out as few as it can.
+TRAINING_MIX = Mix(jobs.LANGUAGE_WEIGHTS, size=None, max_rate=1.0)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,24 +39,36 @@ class Mix:
     A domain that `weights` doesn't name keeps its natural share, and the named ones that the model knows divide the
     rest by their weights. A `max_rate` of 1 only leaves documents out; a higher one may repeat them.
 
+    A `size` of None is the largest that meets the weights: the domain that is scarcest for its weight gets the highest
+    rate. A domain without tokens can't be met at any size, so it then counts as unnamed.
+
     `count_tokens` is the unit of the weights and the size, by default words. Languages differ in tokens per word, so
     a mix for training should count with the training tokenizer (`tokenizing.id_counter`).
     """
 
     weights: Mapping[str, float]
-    size: float = 1.0
+    size: float | None = 1.0
     max_rate: float = 4.0
     count_tokens: Callable[[Texts], np.ndarray] = Texts.count_words
 
     def __post_init__(self):
-        if min(self.size, self.max_rate) <= 0 or any(weight < 0 for weight in self.weights.values()):
+        if self.starting_rate <= 0 or any(weight < 0 for weight in self.weights.values()):
             raise ValueError("A mix needs a positive size and highest rate, and no negative weight")
 
+    @property
+    def starting_rate(self) -> float:
+        """Every document's rate before the domains are weighed."""
+        return float(self.max_rate if self.size is None else min(self.size, self.max_rate))
+
     def targets(self, domains: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain, given those that the input has."""
         named = np.array([domain in self.weights for domain in domains])
-        weights = np.array([self.weights.get(domain, 0.0) for domain in domains])
-        return self.size * np.where(named, weights / (weights.sum() or 1) * natural[named].sum(), natural)
+        if self.size is None:
+            named &= natural >= 1
+        weights = named * np.array([self.weights.get(domain, 0.0) for domain in domains])
+        wanted = np.where(named, weights / (weights.sum() or 1) * natural[named].sum(), natural)
+        largest = self.max_rate * np.min(natural[wanted > 0] / wanted[wanted > 0], initial=1)
+        return (largest if self.size is None else self.size) * wanted
 
 
 @dataclass(frozen=True)
@@ -98,7 +110,7 @@ def _expected_tokens(members: DataFrame, descent: _Descent, n_domains: int) -> n
 
 
 def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> _Descent:
-    descent = _Descent(float(min(mix.size, mix.max_rate)), mix.max_rate)
+    descent = _Descent(mix.starting_rate, mix.max_rate)
     reached, ahead = _expected_tokens(members, descent, len(domains))
     natural = reached / descent.start
     targets, scale = mix.targets(domains, natural), np.maximum(natural, 1)

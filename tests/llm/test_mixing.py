@@ -40,6 +40,20 @@ def test_unnamed_domains_keep_their_share_and_unknown_ones_are_ignored():
         Mix({"a": -1})
 
 
+@pytest.mark.parametrize(
+    ("natural", "expected"),
+    [
+        ([70, 30, 20], [10, 30, 8]),
+        ([25, 75, 20], [25, 75, 20]),
+        ([70, 1e-9, 0], [70, 1e-9, 0]),
+        ([0, 0, 0], [0, 0, 0]),
+    ],
+)
+def test_an_open_size_is_the_largest_that_meets_the_weights(natural, expected):
+    mix = Mix({"a": 1, "b": 3, "absent": 9}, size=None, max_rate=1.0)
+    assert mix.targets(["a", "b", "c"], np.array(natural, float)) == pytest.approx(expected)
+
+
 def test_expected_tokens_match_the_targets_and_copies_follow_the_rates(docs, model, caplog):
     rates = mixing_rates(docs, model, Mix({"north": 1, "south": 1}))
     found = columns(rates)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -45,6 +46,20 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, enc
     assert tuples(docs.where("doc_id = 0"), "piece", "start", "ids_crc32") == [(0, 0, checksum)]
 
 
+def test_the_mix_keeps_all_of_a_corpus_in_one_language(spark):
+    docs = frame(spark, DOCUMENTS, [(n, prose(n, 40), "en") for n in range(200)]).coalesce(2)
+    assert corpus_pipeline.mix_to_target_weights(spark, docs, "").count() == 200
+
+
+def test_the_mix_leaves_out_only_what_the_weights_demand(spark, encode):
+    english = [(n, prose(n, 80), "en") for n in range(900)]
+    spanish = [(n, prose(n, 80, "south"), "es") for n in range(900, 1000)]
+    mixed = tuples(corpus_pipeline.mix_to_target_weights(spark, frame(spark, DOCUMENTS, english + spanish), ""))
+    n_ids = {lang: sum(len(encode(text)) for _, text, own in mixed if own == lang) for lang in ("en", "es")}
+    assert set(spanish) <= set(mixed)
+    assert n_ids["en"] / n_ids["es"] == pytest.approx(50 / 12, rel=0.05)
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("labels", LABELS)):
         frame(spark, schema, []).write.parquet(f"{tmp_path}/{name}.parquet")
