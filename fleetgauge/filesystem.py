@@ -15,6 +15,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._client.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The absolute path with its scheme. Spark's catalog would look for a relative one in its warehouse."""
+        return self._client.makeQualified(self._path(path)).toString()
+
     def uri_of(self, path: str) -> str:
         """The path with its scheme and authority, as clients other than Hadoop's need it."""
         return self._client.makeQualified(self._path(path)).toUri().toASCIIString()
