@@ -8,12 +8,15 @@ from fleetgauge.session import build_session
 JOBS = {
     job.__name__: job
     for job in (
+        jobs.web_archive,
         jobs.url_verdicts,
+        jobs.collapse_loops,
         jobs.quality_scores,
         jobs.toxicity_scores,
         jobs.exact_dedup,
         jobs.simhash_dedup,
         jobs.embedding_dedup,
+        jobs.lexical_search,
         jobs.token_counts,
         jobs.domain_mixing,
         jobs.best_fit_packing,
@@ -29,8 +32,10 @@ def main() -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("folder", help="folder with the input tables")
         command.add_argument("result", help="new folder to write the result to as Parquet")
-        if job in (jobs.exact_dedup, jobs.token_store):
-            command.add_argument("--output", help="new folder for the index or the store")
+        if job in (jobs.exact_dedup, jobs.token_store, jobs.web_archive):
+            command.add_argument("--output", help="new folder for the index, the store or the archive")
+        if job is jobs.web_archive:
+            command.add_argument("--export", help="new folder for the records as .warc.gz files")
     options = vars(parser.parse_args())
     job, result = JOBS[options.pop("job")], options.pop("result")
     job(build_session(), **options).write.parquet(result)

@@ -1,7 +1,7 @@
 """Each corpus operator applied, with its production settings, to the whole tables of a folder.
 
-The folder holds `documents`, `labels`, `embeddings` and `pages` as Parquet. Where an operator's real output is ids
-or files, the job returns a digest of them, so that two runs are easy to compare.
+The folder holds `documents`, `labels`, `embeddings`, `pages` and `benchmark` as Parquet. Where an operator's real
+output is ids or files, the job returns a digest of them, so that two runs are easy to compare.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,8 +12,10 @@ from fleetgauge.llm.domains import DomainModel, fit_domains
 from fleetgauge.llm.embedding_dedup import embedding_duplicates
 from fleetgauge.llm.exact_dedup import exact_duplicates
 from fleetgauge.llm.learning import Fold
+from fleetgauge.llm.lexical_search import search
 from fleetgauge.llm.mixing import Mix, mixing_rates
 from fleetgauge.llm.packing import cut_into_pieces, pack_pieces
+from fleetgauge.llm.periodic_runs import periodic_runs
 from fleetgauge.llm.quality import QualityModel, fit_quality, score_quality
 from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens
@@ -21,6 +23,8 @@ from fleetgauge.llm.token_store import write_token_store
 from fleetgauge.llm.tokenizing import id_counter
 from fleetgauge.llm.toxicity import estimate_prior, fit_toxicity, one_label_per_text, score_toxicity
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
+from fleetgauge.llm.warc import parse_records, record_bytes, write_warc_files
+from fleetgauge.llm.web_archive import archive_pages, index_captures
 
 # The classifiers never see the labels of these documents, which are left for measuring them.
 QUALITY_HELD_OUT = Fold(remainder=0, n_folds=5)
@@ -127,3 +131,21 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     prior = estimate_prior(one_label_per_text(docs, labels))
     model = fit_toxicity(docs, labels.where(F.col("label") == 1), prior)
     return _predictions(score_toxicity(docs, model), TOXICITY_HELD_OUT)
+
+
+def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the ten documents that best match each benchmark item, to see whether it has leaked into the corpus."""
+    return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def web_archive(spark: SparkSession, folder: str, output: str | None = None, export: str | None = None) -> DataFrame:
+    """Archive all pages in `output`, restore their WARC records and list them. `export` takes them as WARC files."""
+    restored = archive_pages(read_table(spark, folder, "pages"), output).records()
+    if export:
+        write_warc_files(restored, export)
+    return index_captures(parse_records(restored, record_bytes())).drop("url", "record_id")
+
+
+def collapse_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """Find every document's periodic runs of twelve words or more, and give its text with each cut to one period."""
+    return periodic_runs(read_table(spark, folder, "documents"))

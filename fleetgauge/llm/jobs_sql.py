@@ -12,3 +12,41 @@ WITH contents AS (
 )
 SELECT doc_id, keep_id, group_size, doc_id = keep_id AS kept, sha256(content) AS text_sha256 FROM grouped
 """
+
+BEST_MATCHES = r"""
+WITH texts AS (
+    SELECT 'document' AS side, doc_id AS id, text FROM documents UNION ALL SELECT 'item', item_id, text FROM benchmark
+), counts AS (
+    SELECT side, id, term, count(*) AS tf
+    FROM (SELECT side, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT id AS doc_id, term, tf, sum(tf) OVER (PARTITION BY id) AS n, count(*) OVER (PARTITION BY term) AS df
+    FROM counts WHERE side = 'document'
+), totals AS (
+    SELECT count(DISTINCT doc_id) AS n_documents, sum(tf) AS n_terms FROM postings
+), scores AS (
+    SELECT asked.id AS item_id, doc_id,
+           sum(floor(1000 * ln((2 * n_documents + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * tf // (1000 * tf + 8 * (10 + 90 * n * n_documents // n_terms))))::BIGINT AS score
+    FROM (SELECT id, term FROM counts WHERE side = 'item') asked JOIN postings USING (term), totals
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+PAGE_CAPTURES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS latest,
+           unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string(['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || substr(bits, place, 5))::INT + 1]
+                        FOR place IN range(1, 160, 5)], '') AS payload_digest,
+       if(page_id = latest, 'response', 'revisit') AS record_type, nullif(latest, page_id) AS refers_to
+FROM payloads
+"""

@@ -2,7 +2,9 @@
 
 import random
 from itertools import product
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,3 +53,11 @@ def groups_of(nodes: list[int], links: list[tuple[int, int]]) -> dict[int, int]:
         for one, other in moved:
             least[one] = least[other] = min(least[one], least[other])
     return least
+
+
+def corpus_sql(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement over the corpus tables of a folder."""
+    with duckdb.connect() as connection:
+        for path in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        return connection.sql(statement).fetchall()
