@@ -58,13 +58,13 @@ class PollMetrics(MetricDelivery):
 
     def __init__(self, store: Store, other_reports: Mapping[str, Report], delivery: Delivery):
         super().__init__(store, other_reports, delivery)
-        self.node_gaps = store.create_table("node_gaps", _GAP_SCHEMA, by_cluster=True)
+        self.node_gaps = store.create_table("node_gaps", _GAP_SCHEMA, by_day_of="snapshot_ts")
 
     def _take_in(self, batch: PollBatch) -> None:
         readings = checkpoint(reports.node_readings(batch))
         others = {name: report(batch) for name, report in self.reports.items()}
-        self.node_gaps.append(nodes.missing_node_metrics(nodes.node_metric_grid(batch.polls), readings))
-        self._route({"node_health": nodes.node_health(readings), **others})
+        self.node_gaps.append(nodes.missing_node_metrics(nodes.node_metric_grid(batch.polls), readings), batch.period)
+        self._route({"node_health": nodes.node_health(readings), **others}, batch.period)
 
 
 def _records(rows: DataFrame, sink: str, name: Column | str, item: Column | str, value: str = "value") -> DataFrame:

@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import instant
+from fleetgauge.functions.times import HOUR, instant, period_number
 
 Span = tuple[datetime, datetime]
 
@@ -53,6 +53,20 @@ class Period:
         daily = rows.groupBy(F.col(first).cast("date")).agg(F.min(first), F.max(last or first))
         return cls.covering((start, end) for day, start, end in daily.collect() if day)
 
+    @classmethod
+    def hours_of(cls, rows: DataFrame, time: str) -> Self:
+        """Like `of`, with a span per hour, so that a late row doesn't bring in the hours since then."""
+        hourly = rows.groupBy(period_number(F.col(time), HOUR)).agg(F.min(time), F.max(time))
+        return cls(tuple(sorted((first, last) for _, first, last in hourly.collect() if first)))
+
+    def __or__(self, other: Self) -> Self:
+        joined: list[Span] = []
+        for first, last in sorted((*self.spans, *other.spans)):
+            if joined and first <= joined[-1][1]:
+                first, last = joined[-1][0], max(joined.pop()[1], last)
+            joined.append((first, last))
+        return type(self)(tuple(joined))
+
     def __and__(self, other: Self) -> Self:
         shared = ((max(ours[0], theirs[0]), min(ours[1], theirs[1])) for ours in self.spans for theirs in other.spans)
         return type(self)(tuple((first, last) for first, last in shared if first <= last))
@@ -70,6 +84,9 @@ class Period:
         """All time up to the period's last moment."""
         return self.covering((datetime.min, last) for _, last in self.spans)
 
+    def overlaps(self, span: Span) -> bool:
+        return any(first <= span[1] and span[0] <= last for first, last in self.spans)
+
     def touches(self, day: date) -> bool:
         return any(first.date() <= day <= last.date() for first, last in self.spans)
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.periods import Period
-from fleetgauge.primitives.joins import KeyFilter, salted_join
-from fleetgauge.schemas import CLUSTER, LONG, QUERY_KEY, TEXT, TIMESTAMP, schema_of
+from fleetgauge.functions.times import DAY, HOUR, MINUTE, instant, period_number, seconds
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.primitives.joins import KeyFilter
+from fleetgauge.primitives.ranges import ranges_holding
+from fleetgauge.schemas import CLUSTER, LONG, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint, map_concurrently
 from fleetgauge.store import Store, Table
 
@@ -16,10 +18,10 @@ _RANGES = schema_of(cluster_name=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, fi
 
 
 class QueryDays:
-    """The range of query ids that a table holds for each cluster and day.
+    """The range of query ids that a table holds for each cluster and day, and for each of the latest hours and minutes.
 
-    A warehouse numbers its queries as they come, so few days' ranges hold any one id. Ids in another order only make
-    the ranges wider: no row is ever missed, however old its query is.
+    A warehouse numbers its queries as they come, so few ranges hold any one id. Ids in another order only make the
+    ranges wider: no row is ever missed, however old its query is.
     """
 
     def __init__(self, table: Table):
@@ -27,25 +29,30 @@ class QueryDays:
         self._ranges = table.store.create_table(f"{table.name}_query_days", _RANGES)
 
     def record(self, added: DataFrame) -> None:
-        """Widen the ranges by rows that the table has gained in the same transaction."""
+        """Widen the ranges by rows that the table has gained in the same transaction, and merge the older ones."""
+        start = F.col("first_ts")
+        slots = [period_number(start, DAY)]
+        if not self._ranges.is_new:
+            if not (latest := added.agg(F.max(self._time)).first()[0]):
+                return
+            for length, age in ((HOUR, DAY), (MINUTE, HOUR)):
+                slots.append(F.when(start > instant(latest) - seconds(age), period_number(start, length)))
         points = added.select(CLUSTER, self._time, self._time, "query_id", "query_id")
         ends = {"first_ts": F.min, "last_ts": F.max, "first_id": F.min, "last_id": F.max}
-        daily = self._ranges.read().union(points).groupBy(CLUSTER, F.col("first_ts").cast("date").alias("day"))
-        self._ranges.replace(daily.agg(*(end(name).alias(name) for name, end in ends.items())))
+        grouped = self._ranges.read().union(points).groupBy(CLUSTER, F.array(*slots).alias("slot"))
+        self._ranges.replace(grouped.agg(*(end(name).alias(name) for name, end in ends.items())))
 
     def period_of(self, queries: DataFrame) -> Period:
         """A period that holds every stored row of the given queries."""
-        met = salted_join(queries.select(*QUERY_KEY), self._ranges.read(), [CLUSTER])
-        holding = met.where(F.col("query_id").between(F.col("first_id"), F.col("last_id")))
-        return Period.of(holding, "first_ts", "last_ts")
+        return Period.of(ranges_holding(self._ranges.read(), queries, [CLUSTER], "query_id"), "first_ts", "last_ts")
 
 
 class QueryTable:
     """Rows that change while their query runs, and hardly ever afterwards.
 
     Open rows lie in a small table that each batch replaces. Closed ones are appended by the day of their `time`, and
-    a day is rewritten only when one of its queries comes back. Within one transaction, a batch calls `take`, merges
-    its own rows into those, and calls `put`.
+    a folder is rewritten only when one of its queries comes back. Within one transaction, a batch calls `take`,
+    merges its own rows into those, and calls `put`.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, key: Sequence[str], time: str):
@@ -63,18 +70,23 @@ class QueryTable:
 
     def take(self, new: DataFrame) -> DataFrame:
         """Remove and return all open rows, and the closed ones that have the key of a row in `new`."""
-        if self._closed.is_new or not (period := self._days.period_of(new)).spans:
-            return self._open.read()
-        revived = checkpoint(KeyFilter(new.select(*self.key)).keep(self._closed.read(period=period)))
-        if days := self._closed.parts_of(revived):
-            self._closed.rewrite(days, self._closed.read_parts(days).join(revived, self.key, "left_anti"))
-        return self._open.read().unionByName(revived)
+        still_open = self._open.read()
+        not_open = new.select(*self.key).join(still_open, self.key, "left_anti")
+        if self._closed.is_new or not (period := self._days.period_of(not_open)).spans:
+            return still_open
+        revived = checkpoint(KeyFilter(not_open).keep(self._closed.read(period=period)))
+        their_times = Period.hours_of(revived, self._closed.time)
+        self._closed.revise(their_times, lambda closed: closed.join(revived, self.key, "left_anti"))
+        return still_open.unionByName(revived)
 
     def put(self, rows: DataFrame, is_open: Column) -> DataFrame:
         """Store the rows that follow a `take`, and return them without computing them again."""
         rows = checkpoint(rows)
         closed = rows.where(~is_open)
-        writes = {self._open.replace: rows.where(is_open), self._closed.append: closed, self._days.record: closed}
+        writes = {self._open.replace: rows.where(is_open), self._add_closed: closed, self._days.record: closed}
         with self._open.store.transaction():
             map_concurrently(rows.sparkSession, lambda write: write(writes[write]), writes)
         return rows
+
+    def _add_closed(self, rows: DataFrame) -> None:
+        self._closed.append(rows, ALL_TIME if self._closed.is_new else Period.hours_of(rows, self._closed.time))

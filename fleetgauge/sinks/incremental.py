@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from fleetgauge.periods import Period
 from fleetgauge.schemas import POLL_KEY, POLLS, TEXT, TIMESTAMP, schema_of
 from fleetgauge.sources.telemetry import PollBatch, Telemetry
 from fleetgauge.store import Store
@@ -29,12 +30,12 @@ class IncrementalOutput(ABC):
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Take in those of `polls`, by default all of the telemetry's, that are new to this output."""
         new = self._relevant(telemetry.polls if polls is None else polls).select(*POLLS.columns).distinct()
-        taken_in = self.ledger.read_parts(self.ledger.parts_of(new))
-        batch = PollBatch(telemetry, new.join(taken_in, POLL_KEY, "left_anti"))
+        if not self.ledger.is_new:
+            new = new.join(self.ledger.read(period=Period.of(new, "snapshot_ts")), POLL_KEY, "left_anti")
+        batch = PollBatch(telemetry, new)
         if batch.n_polls:
             with self.store.transaction():
-                days = self.ledger.parts_in(batch.period)
-                self.ledger.rewrite(days, self.ledger.read_parts(days).union(batch.polls.select(*POLL_KEY)))
+                self.ledger.revise(batch.period, batch.polls.select(*POLL_KEY).union)
                 self._take_in(batch)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
@@ -51,18 +52,21 @@ class IncrementalOutput(ABC):
 
 
 class AppendedReport(IncrementalOutput):
-    """An append-only table with a report's rows for every poll, kept apart by cluster."""
+    """An append-only table with a report's rows for every poll, kept apart by day and cluster.
 
-    def __init__(self, store: Store, name: str, report: Report, schema: StructType):
+    `time` names the report's column that holds the time of the poll.
+    """
+
+    def __init__(self, store: Store, name: str, report: Report, schema: StructType, time: str = "snapshot_ts"):
         super().__init__(store, name)
         self.report = report
-        self.table = store.create_table(name, schema, by_cluster=True)
+        self.table = store.create_table(name, schema, by_day_of=time, by_cluster=True)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         return polls
 
     def _take_in(self, batch: PollBatch) -> None:
-        self.table.append(self.report(batch))
+        self.table.append(self.report(batch), batch.period)
 
     def read(self) -> DataFrame:
         return self.table.read()

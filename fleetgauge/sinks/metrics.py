@@ -1,16 +1,16 @@
 """The gauge and time-series sinks, and the routes that lead metrics to them.
 
-Each sink keeps a table of what it was given and publishes the wire format as text files. A caller's sender can take
-the place of those files. It runs on the executors, once per partition, and may see a record again after a failure.
+Each sink keeps a table of what it was given and publishes the wire format as text files, both by the day of the poll.
+A caller's sender can take the place of those files. It runs on the executors, and may see a record again after a
+failure.
 """
 
 import logging
 import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from itertools import batched
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -25,6 +25,7 @@ from fleetgauge.operators.metrics import (
     to_points,
     union_metrics,
 )
+from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
 from fleetgauge.schemas import LONG, POLL_KEY, TEXT, TIMESTAMP, schema_of
 from fleetgauge.session import checkpoint
@@ -35,6 +36,9 @@ from fleetgauge.store import Store
 # Takes rows of `report`, `cluster_name`, `snapshot_ts`, and a gauge line or JSON array as `value`.
 Sender = Callable[[Iterator[Row]], None]
 
+# A sender is given at most so many rows at a time, and only those are sent again if it fails.
+ROWS_PER_SEND = 5000
+
 # A failed send is tried again after each of these pauses, in seconds. Then the batch fails, and its next run resends.
 RESEND_PAUSES = (0, 1, 5)
 
@@ -44,20 +48,27 @@ _DELIVERY_KEY = ["report", *POLL_KEY]
 
 
 def _send_all(lines: DataFrame, send: Sender) -> None:
-    for pause in RESEND_PAUSES:
-        try:
-            return lines.foreachPartition(send)
-        except (Py4JJavaError, PySparkException):
-            logging.getLogger(__name__).warning("A sender failed; trying again in %s s", pause)
-            time.sleep(pause)
-    return lines.foreachPartition(send)
+    def send_with_retries(rows: tuple[Row, ...]) -> None:
+        for pause in RESEND_PAUSES:
+            try:
+                return send(iter(rows))
+            except Exception:
+                logging.getLogger(__name__).warning("A sender failed; trying again in %s s", pause, exc_info=True)
+                time.sleep(pause)
+        return send(iter(rows))
+
+    def send_partition(partition: Iterator[Row]) -> None:
+        for rows in batched(partition, ROWS_PER_SEND):
+            send_with_retries(rows)
+
+    lines.foreachPartition(send_partition)
 
 
 class TextSink:
     """Delivers a text column once per report and poll, and keeps a record of every row.
 
     An `incremental` sink belongs to an output whose ledger offers it each poll only once, so it never searches its
-    records. One that keeps them `by_day` rewrites only a poll's own day to withdraw it.
+    records. Any other searches those of the `period` that a write names, by default all.
     """
 
     name: str
@@ -65,27 +76,22 @@ class TextSink:
     text: str
 
     def __init__(
-        self,
-        store: Store,
-        prefix: str = DEFAULT_PREFIX,
-        send: Sender | None = None,
-        *,
-        incremental: bool = False,
-        by_day: bool = False,
+        self, store: Store, prefix: str = DEFAULT_PREFIX, send: Sender | None = None, *, incremental: bool = False
     ):
         self.store, self.prefix, self._send, self._incremental = store, prefix, send, incremental
-        time_column = "snapshot_ts" if by_day else None
-        self.records = store.create_table(self.name, self.schema, by_day_of=time_column)
+        self.records = store.create_table(self.name, self.schema, by_day_of="snapshot_ts")
         self.files = store.create_table(
-            f"{self.name}_text", schema_of(value=TEXT), by_day_of=time_column, file_format="text"
+            f"{self.name}_text", schema_of(value=TEXT), by_day_of="snapshot_ts", file_format="text"
         )
 
-    def read_text(self) -> DataFrame:
-        """Every line that was delivered, in the column `value`."""
-        return self._lines(self.records.read()).select("value") if self._send else self.files.read()
+    def read_text(self, period: Period = ALL_TIME) -> DataFrame:
+        """The lines that were delivered, in the column `value`. Only the records can tell those of a period."""
+        if self._send or period != ALL_TIME:
+            return self._lines(self.records.read(period=period)).select("value")
+        return self.files.read()
 
     def withdraw(self, polls: DataFrame) -> None:
-        """Remove the records and lines of some polls. What a sender has taken can only be superseded."""
+        """Rewrite the days of some polls without them, closed or not. What a sender took can only be superseded."""
         if days := self.records.parts_of(polls):
             others = checkpoint(self.records.read_parts(days).join(polls, POLL_KEY, "left_anti"))
             with self.store.transaction():
@@ -96,16 +102,16 @@ class TextSink:
     def _lines(self, records: DataFrame) -> DataFrame:
         return records.select(*_DELIVERY_KEY, F.col(self.text).alias("value")).dropna(subset="value")
 
-    def _deliver(self, records: DataFrame) -> None:
+    def _deliver(self, records: DataFrame, period: Period) -> None:
         if not self._incremental and not self.records.is_new:
-            delivered = self.records.read().select(*_DELIVERY_KEY).distinct()
+            delivered = self.records.read(period=period).select(*_DELIVERY_KEY).distinct()
             records = salted_join(records, delivered, _DELIVERY_KEY, "left_anti", LIGHT_SALT_WAYS)
         with self.store.transaction():
-            lines = self._lines(self.records.append_and_read(records))
+            lines = self._lines(self.records.append_and_read(records, period))
             if self._send:
                 _send_all(lines, self._send)
             else:
-                self.files.append(lines)
+                self.files.append(lines, period)
 
 
 class GaugeSink(TextSink):
@@ -114,13 +120,13 @@ class GaugeSink(TextSink):
     name, text = "gauges", "line"
     schema = StructType([*schema_of(report=TEXT), *METRIC_SCHEMA, *schema_of(gauge_name=TEXT, line=TEXT)])
 
-    def write(self, reports: Mapping[str, DataFrame]) -> None:
+    def write(self, reports: Mapping[str, DataFrame], period: Period = ALL_TIME) -> None:
         """Deliver named metric frames."""
-        self._deliver(to_gauges(union_metrics(reports), self.prefix).withColumn("line", gauge_line()))
+        self._deliver(to_gauges(union_metrics(reports), self.prefix).withColumn("line", gauge_line()), period)
 
-    def read(self, *reports: str) -> DataFrame:
-        """The gauges of the named reports, or of all."""
-        records = self.records.read()
+    def read(self, *reports: str, period: Period = ALL_TIME) -> DataFrame:
+        """The gauges of the named reports, or of all. A period reads only its own folders."""
+        records = self.records.read(period=period)
         return (records.where(F.col("report").isin(*reports)) if reports else records).select(*GAUGE_COLUMNS)
 
     def set_aside(self) -> DataFrame:
@@ -134,16 +140,16 @@ class PointSink(TextSink):
     name, text = "points", "payload"
     schema = schema_of(report=TEXT, cluster_name=TEXT, snapshot_ts=TIMESTAMP, metric=TEXT, n_points=LONG, payload=TEXT)
 
-    def write(self, reports: Mapping[str, DataFrame], tags: Mapping[str, str]) -> None:
+    def write(self, reports: Mapping[str, DataFrame], tags: Mapping[str, str], period: Period = ALL_TIME) -> None:
         """Deliver named metric frames. `tags` gives, for each, the name of the tag that holds its metric keys."""
         points = stack(
             to_points(union_metrics({name: metrics}), tags[name], self.prefix) for name, metrics in reports.items()
         )
-        self._deliver(points_to_json(points, "report"))
+        self._deliver(points_to_json(points, "report"), period)
 
-    def read(self) -> DataFrame:
+    def read(self, period: Period = ALL_TIME) -> DataFrame:
         """The points, parsed back from the delivered arrays."""
-        return points_from_json(self.read_text())
+        return points_from_json(self.read_text(period))
 
 
 @dataclass(frozen=True)
@@ -156,7 +162,11 @@ class Route:
 
 
 def route_outputs(
-    outputs: Mapping[str, DataFrame], routes: Mapping[str, Route], gauges: GaugeSink, points: PointSink
+    outputs: Mapping[str, DataFrame],
+    routes: Mapping[str, Route],
+    gauges: GaugeSink,
+    points: PointSink,
+    period: Period = ALL_TIME,
 ) -> None:
     """Send each metric frame along its route, by default to the gauges. One that goes to both is computed once."""
     for_gauges, for_points, tags = {}, {}, {}
@@ -169,9 +179,9 @@ def route_outputs(
             for_points[route.points_name or name] = shared
             tags[route.points_name or name] = route.tag
     if for_gauges:
-        gauges.write(for_gauges)
+        gauges.write(for_gauges, period)
     if for_points:
-        points.write(for_points, tags)
+        points.write(for_points, tags, period)
 
 
 @dataclass(frozen=True)
@@ -187,21 +197,18 @@ class Delivery:
 class MetricOutput(IncrementalOutput):
     """An incremental output that feeds a gauge sink and a point sink."""
 
-    withdraws_polls = False
-
     def __init__(self, store: Store, name: str, delivery: Delivery, default_routes: Mapping[str, Route]):
         super().__init__(store, name)
         self.routes = {**default_routes, **delivery.routes}
-        options = {"incremental": True, "by_day": self.withdraws_polls}
-        self.gauges = GaugeSink(store, delivery.prefix, delivery.send_gauges, **options)
-        self.points = PointSink(store, delivery.prefix, delivery.send_points, **options)
+        self.gauges = GaugeSink(store, delivery.prefix, delivery.send_gauges, incremental=True)
+        self.points = PointSink(store, delivery.prefix, delivery.send_points, incremental=True)
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         """Hardware readings and carried results are published at failed polls too; the other reports skip them."""
         return polls
 
-    def _route(self, outputs: Mapping[str, DataFrame]) -> None:
-        route_outputs(outputs, self.routes, self.gauges, self.points)
+    def _route(self, outputs: Mapping[str, DataFrame], period: Period) -> None:
+        route_outputs(outputs, self.routes, self.gauges, self.points, period)
 
     def read(self) -> DataFrame:
         return self.gauges.read()
@@ -215,4 +222,4 @@ class MetricDelivery(MetricOutput):
         self.reports = reports
 
     def _take_in(self, batch: PollBatch) -> None:
-        self._route({name: report(batch) for name, report in self.reports.items()})
+        self._route({name: report(batch) for name, report in self.reports.items()}, batch.period)

@@ -4,6 +4,10 @@ Overwriting a folder loses it if the job stops half-way. So every write goes to
 file, written last, names the folders that make up each table. Reading is a plain scan of those. To change stored
 rows, Spark rewrites the days or clusters that hold them. A store takes one writer at a time and deletes nothing.
 
+A table by day gains a folder with each batch. While the day is *open*, the version knows the times that each folder
+covers, so a batch opens only those near its own rows. Once writing has moved on, the day is *closed*: Spark rewrites
+its folders as one. A version therefore grows with the days, not with the batches.
+
     <store>/_versions/0000000002.json
     <store>/<table>/write=0000000002-<id>/day=<date>/cluster=<name>/part-*.parquet
 """
@@ -12,10 +16,10 @@ import copy
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import Literal
 from urllib.parse import unquote
 
@@ -24,20 +28,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetgauge.filesystem import FileSystem
-from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.periods import ALL_TIME, Period, Span
 from fleetgauge.schemas import CLUSTER, TEXT, require_columns, schema_of
 from fleetgauge.session import checkpoint, no_rows, output_path
 
+# An earlier day that gains late rows with every batch is closed anyway once it has this many folders.
+MAX_LATE_FOLDERS = 32
+
+# Closing a day again leaves a folder of this many bytes alone, until the late rows beside it are as many.
+SETTLED_BYTES = 128 << 20
+
+# Ends the name of a write that only adds rows.
+_APPENDED = "-new"
+
 
 @dataclass
 class TableEntry:
-    """A table's description, and the folders of each of its parts."""
+    """A table's description, the folders of each of its parts, and the first and last time of each open folder."""
 
     schema: dict
     time: str | None
     by_cluster: bool
     file_format: Literal["parquet", "text"]
     parts: dict[str, list[str]] = field(default_factory=dict)
+    open_spans: dict[str, list[str]] = field(default_factory=dict)
 
 
 @dataclass
@@ -70,7 +84,10 @@ class Store:
         self.files = FileSystem(spark, self.path)
         self._in_transaction = False
         latest = self._latest_number()
-        self.version = Version.parse(self.files.read_text(self._version_path(latest))) if latest else Version()
+        self.version = self.published(latest) if latest else Version()
+
+    def published(self, number: int) -> Version:
+        return Version.parse(self.files.read_text(self._version_path(number)))
 
     def create_table(
         self,
@@ -137,6 +154,17 @@ def _write_prefix(version: int) -> str:
     return f"write={version:010d}"
 
 
+def _partition_value(folder: str) -> str:
+    return unquote(folder.partition("/")[2].partition("=")[2])
+
+
+def _named_span(folder: str) -> Span:
+    """The whole day that a folder is named after, or the hour if the name goes on with one: `day=2024-03-31T12`."""
+    name = _partition_value(folder)
+    first, length = datetime.fromisoformat(name), timedelta(hours=1 if "T" in name else 24)
+    return first, first + (length - timedelta.resolution)
+
+
 class Table:
     """One table of a store. Its *parts* are its days if it has any, else its clusters, else it is a single part."""
 
@@ -163,8 +191,8 @@ class Table:
         return not self._entry.parts
 
     def read(self, cluster: str | None = None, period: Period = ALL_TIME) -> DataFrame:
-        """All rows, or those of one cluster or period. The folders of other days are not even listed."""
-        rows = self._scan(self._folders_of(self.parts_in(period)))
+        """All rows, or those of one cluster or period. The folders of other times are not even listed."""
+        rows = self._scan(self._folders_in(period))
         if cluster is not None:
             rows = rows.where(F.col(CLUSTER) == cluster)
             if self._entry.by_cluster:
@@ -186,9 +214,20 @@ class Table:
         return [part for (part,) in found if part in self._entry.parts]
 
     def folders(self, after_version: int = 0) -> list[str]:
-        """The table's folders, or those published since a version, for a reader that doesn't use this library."""
-        folders = sorted(self._folders_of(self._entry.parts))
-        return [f"{self.path}/{folder}" for folder in folders if folder > _write_prefix(after_version + 1)]
+        """The table's folders, for a reader that doesn't use this library.
+
+        One that follows the table names the last version that it has read, and gets the folders appended since. That
+        gives it each row once, also across the closing of a day.
+        """
+        if not after_version:
+            return [f"{self.path}/{folder}" for folder in sorted(self._folders_of(self._entry.parts))]
+        appended = []
+        for number in range(after_version + 1, self.store.version.number + 1):
+            entry = self.store.published(number).tables.get(self.name)
+            listed = (folder for folders in (entry.parts.values() if entry else ()) for folder in folders)
+            own = (folder for folder in listed if folder.startswith(_write_prefix(number)))
+            appended += sorted(folder for folder in own if folder.partition("/")[0].endswith(_APPENDED))
+        return [f"{self.path}/{folder}" for folder in appended]
 
     def unused_folders(self) -> list[str]:
         """The folders of this and earlier versions that the table no longer needs, to remove once readers are done."""
@@ -199,27 +238,40 @@ class Table:
             found = [f"{write}/{name}" for write in found for name in files.names_in(write) if "=" in name]
         return [folder for folder in found if folder not in used]
 
-    def append(self, rows: DataFrame) -> None:
-        self.rewrite([], rows)
+    def append(self, rows: DataFrame, period: Period = ALL_TIME) -> None:
+        """Add rows. A caller that knows a `period` that covers them lets readers of other times skip their folders."""
+        self._exchange([], rows, period)
 
-    def append_and_read(self, rows: DataFrame) -> DataFrame:
+    def append_and_read(self, rows: DataFrame, period: Period = ALL_TIME) -> DataFrame:
         """Add rows, and return them as stored, so that the caller can use them without computing them again."""
-        with self.store.transaction():
-            return self._scan(self._write(rows)).select(*self.schema.names)
+        return self._scan(self._exchange([], rows, period)).select(*self.schema.names)
 
     def append_unseen(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Add and return those of some distinct rows that the table lacks. Only their own period is searched."""
-        if not self.is_new:
-            stored = self.read(period=Period.of(rows, self.time) if self.time else ALL_TIME)
-            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
-        return self.append_and_read(rows)
+        """Add and return those of some distinct rows that the table lacks. Only folders of their times are searched."""
+        if self.is_new:
+            return self.append_and_read(rows)
+        period = Period.hours_of(rows, self.time) if self.time else ALL_TIME
+        stored = Period.covering(period.spans).keep(self._scan(self._folders_in(period)), self.time)
+        unseen = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in identity], "left_anti")
+        return self.append_and_read(unseen, period)
 
     def rewrite(self, parts: Iterable[str], rows: DataFrame) -> None:
         """Put `rows` in the place of some whole parts."""
-        with self.store.transaction():
-            for part in list(parts):
-                del self._entry.parts[part]
-            self._write(rows)
+        self._exchange(self._folders_of(parts), rows)
+
+    def revise(self, period: Period, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows in and around a period by `change(those rows)`, which may add rows of the period.
+
+        This writes an open day by the hour, so a punctual batch rewrites one hour however late in the day it comes.
+        Such a day stays open throughout the next, for the rows that miss midnight.
+        """
+        if not period.spans:
+            return
+        hours = [folder for folder in self._entry.open_spans if "T" in _partition_value(folder)]
+        folders = sorted({*self._folders_in(period), *(hour for hour in hours if period.overlaps(_named_span(hour)))})
+        hourly = {*map(self._part_of, hours), str(period.spans[-1][1].date())} - {*map(_partition_value, folders)}
+        rows = change(self._scan(folders).select(*self.schema.names))
+        self._exchange(folders, rows, period | Period(tuple(map(self._span_of, folders))), sorted(hourly))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -238,22 +290,78 @@ class Table:
     def _folders_of(self, parts: Iterable[str]) -> list[str]:
         return [folder for part in parts for folder in self._entry.parts[part]]
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        """Write rows to new folders, add those to their parts, and return them."""
+    def _part_of(self, folder: str) -> str:
+        return _partition_value(folder).partition("T")[0] if self.time else _partition_value(folder)
+
+    def _span_of(self, folder: str) -> Span:
+        known = self._entry.open_spans.get(folder)
+        return tuple(map(datetime.fromisoformat, known)) if known else _named_span(folder)
+
+    def _folders_in(self, period: Period) -> list[str]:
+        folders = self._folders_of(self.parts_in(period))
+        return [folder for folder in folders if not self.time or period.overlaps(self._span_of(folder))]
+
+    def _exchange(
+        self, old: Sequence[str], rows: DataFrame, period: Period = ALL_TIME, hourly: Sequence[str] = ()
+    ) -> list[str]:
+        """Put rows in the place of some folders, close the days that this leaves behind, and return the new folders."""
         require_columns(rows.schema, self.schema, f"Rows for {self.path}")
-        rows = rows.withColumns(self._layout).select(*self.schema.names, *self._layout)
+        rows = rows.withColumns(self._layout)
+        if hourly:
+            with_hour = F.format_string("%sT%02d", "day", F.hour(self.time))
+            rows = rows.withColumn("day", F.when(F.col("day").isin(*hourly), with_hour).otherwise(F.col("day")))
+        with self.store.transaction():
+            written = self._write(old, rows)
+            if self.time and written:
+                for folder in written:
+                    whole = _named_span(folder)
+                    spans = (period & Period((whole,))).spans or (whole,)
+                    self._entry.open_spans[folder] = [spans[0][0].isoformat(), spans[-1][1].isoformat()]
+                self._close(self._finished_days(set(map(self._part_of, written)), grace_days=1 if hourly else 0))
+        return written
+
+    def _finished_days(self, busy: set[str], grace_days: int) -> set[str]:
+        """The open days that writing has moved on from. The `busy` ones tell, since a stored time can be wrong."""
+        parts, open_days = self._entry.parts, set(map(self._part_of, self._entry.open_spans))
+        newest = date.fromisoformat(max(busy))
+        left_behind = {day for day in open_days - busy if (newest - date.fromisoformat(day)).days > grace_days}
+        return left_behind | {day for day in open_days - {max(parts)} if len(parts[day]) >= MAX_LATE_FOLDERS}
+
+    def _loose_folders(self, day: str) -> list[str]:
+        """The folders that closing a day gathers. A few late rows don't make it write a large day once more."""
+        folders = self._entry.parts[day]
+        sizes = [self.store.files.size_of(f"{self.path}/{folder}") for folder in folders] if len(folders) > 1 else []
+        for first, size in enumerate(sizes[:-1]):
+            if size < max(SETTLED_BYTES, sum(sizes[first + 1 :])):
+                return folders[first:]
+        return []
+
+    def _close(self, days: set[str]) -> None:
+        if loose := [folder for day in sorted(days) for folder in self._loose_folders(day)]:
+            self._write(loose, self._scan(loose).withColumn("day", F.substring_index("day", "T", 1)))
+        for folder in self._folders_of(days):
+            self._entry.open_spans.pop(folder, None)
+
+    def _write(self, old: Sequence[str], rows: DataFrame) -> list[str]:
+        """Write rows to the new folders that they name, list those in the place of `old`, and return them."""
+        rows = rows.select(*self.schema.names, *self._layout)
         if self._layout:
             # Unlike a repartition, this splits the folder of a busy cluster among tasks and merges the idle ones.
             rows = rows.hint("rebalance", *self._layout)
-        write = f"{_write_prefix(self.store.version.number)}-{uuid.uuid4().hex[:12]}"
+        write = f"{_write_prefix(self.store.version.number)}-{uuid.uuid4().hex[:12]}{'' if old else _APPENDED}"
         rows.write.partitionBy(*self._layout).format(self._entry.file_format).save(f"{self.path}/{write}")
-        written = {"": write}
+        written = [write]
         if self._layout:
-            names = self.store.files.names_in(f"{self.path}/{write}")
-            written = {unquote(name.partition("=")[2]): f"{write}/{name}" for name in names if "=" in name}
-        for part, folder in written.items():
-            self._entry.parts.setdefault(part, []).append(folder)
-        return list(written.values())
+            written = [f"{write}/{name}" for name in self.store.files.names_in(f"{self.path}/{write}") if "=" in name]
+        parts = self._entry.parts
+        for folder in old:
+            self._entry.open_spans.pop(folder, None)
+            parts[part := self._part_of(folder)].remove(folder)
+            if not parts[part]:
+                del parts[part]
+        for folder in written:
+            parts.setdefault(self._part_of(folder), []).append(folder)
+        return written
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         stored = StructType([*self.schema, *schema_of(**dict.fromkeys(["write", *self._layout], TEXT))])

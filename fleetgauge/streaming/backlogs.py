@@ -37,7 +37,7 @@ class QueueBacklogs(IncrementalOutput):
         return self.backlogs.read()
 
     def _take_in(self, batch: PollBatch) -> None:
-        self.depths.append(queue_depths(batch.queue_state, batch.polls))
+        self.depths.append(queue_depths(batch.queue_state, batch.polls), batch.period)
         recent_backlogs = self.backlogs.read(period=batch.period.widened(before=self.max_gap).and_later())
         reach = self._reach(batch, recent_backlogs)
         redone = Period.of(reach, "restart_ts").and_later()

@@ -67,14 +67,15 @@ def settled_node_windows(samples: DataFrame, settling_time: int = SETTLING_TIME)
     return node_minute_windows(_punctual(samples, settling_time))
 
 
-def stream_node_minutes(samples: DataFrame, path: str, interval: str | None = None) -> LiveResult:
-    """Keep a table of minute means, revising a minute whenever a late sample of it arrives."""
+def node_minutes(store: Store) -> RunningSums:
+    """The stored minute means of accepted samples."""
+    schema, shown = NODE_SAMPLES.schema, _minute_measures()
+    return RunningSums(store, "node_minutes", schema, "sample_ts", _minute_tallies, _MINUTE_KEY, shown)
 
-    def minutes(store: Store) -> RunningSums:
-        schema, shown = NODE_SAMPLES.schema, _minute_measures()
-        return RunningSums(store, "node_minutes", schema, "sample_ts", _minute_tallies, _MINUTE_KEY, shown)
 
-    return follow(_accepted(samples), path, minutes, interval)
+def stream_node_minutes(samples: DataFrame, path: str, interval: str | None = None) -> LiveResult:
+    """Keep a table of minute means, revising a minute whenever a late sample of it arrives."""
+    return follow(_accepted(samples), path, node_minutes, interval)
 
 
 class SettledMinutes:

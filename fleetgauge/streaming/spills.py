@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from fleetgauge.functions.text import is_set
 from fleetgauge.functions.times import MINUTE, just_before, seconds
 from fleetgauge.operators.history import with_outdated
-from fleetgauge.operators.polls import KEPT, UNLISTED, drop_failed_polls, with_poll_verdict
+from fleetgauge.operators.polls import KEPT, UNLISTED, drop_failed_polls, join_polls, with_poll_verdict
 from fleetgauge.periods import Period
 from fleetgauge.primitives.intervals import snap_to_marks, totals_between
 from fleetgauge.primitives.joins import KeyFilter, stack
@@ -16,6 +16,7 @@ from fleetgauge.schemas import (
     BROADCASTS,
     CLUSTER,
     LONG,
+    POLL_KEY,
     POLLED_QUERY_KEY,
     POLLS,
     QUERY_KEY,
@@ -32,7 +33,6 @@ from fleetgauge.streaming.runner import LiveResult, follow
 # A spill is blamed on the query's broadcasts of this many seconds before it.
 BROADCAST_WINDOW = 10 * MINUTE
 
-_HITS_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, query_id=LONG, num_diskhits=LONG)
 _TOTALS_SCHEMA = schema_of(
     cluster_name=TEXT, query_id=LONG, num_diskhits=LONG, first_spill_ts=TIMESTAMP, last_seen_ts=TIMESTAMP
 )
@@ -62,26 +62,29 @@ def accumulate_disk_hits(steps: DataFrame, polls: DataFrame) -> DataFrame:
 
 
 class DiskHits:
-    """Each query's total disk hits, the steps counted so far, and the counts whose poll is not listed yet."""
+    """Each query's total disk hits, the distinct steps so far, and those of their polls that are not listed yet."""
 
     def __init__(self, store: Store, telemetry: Telemetry):
         self.telemetry = telemetry
         steps = _distinct_steps(no_rows(store.spark, QUERY_STEPS.schema))
-        self.counted = store.create_table("counted_steps", steps.schema, by_day_of="snapshot_ts")
-        self.waiting = store.create_table("hits_of_unlisted_polls", _HITS_SCHEMA, by_day_of="snapshot_ts")
+        self.steps = store.create_table("counted_steps", steps.schema, by_day_of="snapshot_ts")
+        self.awaited = store.create_table("unlisted_polls", steps.select(*POLL_KEY).schema)
         self.totals = QueryTable(store, "disk_hits", _TOTALS_SCHEMA, QUERY_KEY, "last_seen_ts")
 
     def update(self, rows: DataFrame) -> None:
-        new = _hits_per_poll(self.counted.append_unseen(_distinct_steps(rows), QUERY_STEPS.key))
-        hits = stack([new.withColumn("is_new", F.lit(True)), self.waiting.read().withColumn("is_new", F.lit(False))])
-        screened = checkpoint(with_poll_verdict(hits, self.telemetry.load(POLLS, Period.of(hits, "snapshot_ts"))))
-        is_new, is_unlisted = F.col("is_new"), F.col("verdict") == UNLISTED
-        # Only the days in which a poll has turned up are rewritten, so those that never do cost no writes.
-        arriving, leaving = screened.where(is_new & is_unlisted), screened.where(~is_new & ~is_unlisted)
-        self.waiting.upsert(arriving, POLLED_QUERY_KEY, replacing=leaving)
-
-        counted = screened.where(F.col("verdict") == KEPT)
-        totals = with_outdated(_add_up(counted, self.totals.take(counted)), counted, "last_seen_ts")
+        new = self.steps.append_unseen(_distinct_steps(rows), QUERY_STEPS.key)
+        asked = stack([new.select(*POLL_KEY), self.awaited.read().withColumn("mark", F.lit(True))])
+        asked = asked.groupBy(*POLL_KEY).agg((F.count("mark") > 0).alias("was_awaited"))
+        polls = checkpoint(with_poll_verdict(asked, self.telemetry.load(POLLS, Period.of(asked, "snapshot_ts"))))
+        self.awaited.replace(polls.where(F.col("verdict") == UNLISTED))
+
+        # A poll that has just turned up brings all its steps so far. Those of one that never does are not read again.
+        ok = polls.where(F.col("verdict") == KEPT)
+        known, turned_up = ok.where("NOT was_awaited"), ok.where("was_awaited")
+        waiting = self.steps.read(period=Period.of(turned_up, "snapshot_ts"))
+        sources = ((new, known), (waiting, turned_up))
+        hits = checkpoint(stack(join_polls(_hits_per_poll(steps), own, "left_semi") for steps, own in sources))
+        totals = with_outdated(_add_up(hits, self.totals.take(hits)), hits, "last_seen_ts")
         self.totals.put(totals, is_open=~F.col("is_outdated"))
 
     def read(self) -> DataFrame:
@@ -91,8 +94,8 @@ class DiskHits:
 def stream_disk_hits(steps: DataFrame, telemetry: Telemetry, path: str, interval: str | None = None) -> LiveResult:
     """Keep a table of each query's total disk hits, writing the totals that each batch changed.
 
-    Steps usually land before the row that says whether their poll succeeded. Their counts then wait in a table, and
-    are looked at again with every batch until that poll is listed.
+    Steps usually land before the row that says whether their poll succeeded. They then count with the first
+    batch that finds that poll listed.
     """
     return follow(steps, path, lambda store: DiskHits(store, telemetry), interval)
 
@@ -136,8 +139,8 @@ class FlaggedSpills:
         # An event can change the spills up to a window after it, and those look back a window.
         changeable = Period.of(new, "event_ts").widened(after=self.window)
         nearby = KeyFilter(new.select(*QUERY_KEY)).keep(self.events.read(period=changeable.widened(self.window)))
-        matched = changeable.keep(spills_after_broadcast(nearby, self.window), "snapshot_ts")
-        self.flagged.upsert(matched, POLLED_QUERY_KEY)
+        matched = checkpoint(changeable.keep(spills_after_broadcast(nearby, self.window), "snapshot_ts"))
+        self.flagged.revise(changeable, lambda old: stack([old.join(matched, POLLED_QUERY_KEY, "left_anti"), matched]))
 
     def read(self) -> DataFrame:
         return self.flagged.read()

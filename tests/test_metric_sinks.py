@@ -13,7 +13,7 @@ from fleetgauge.monitor import Monitor, PollMetrics
 from fleetgauge.plans import inspect_outputs, inspect_outputs_sql, monitoring, monitoring_sql
 from fleetgauge.sinks.disk_usage import DiskUsageDelivery
 from fleetgauge.sinks.history import ScanHistory
-from fleetgauge.sinks.metrics import Delivery, GaugeSink, PointSink, Route, route_outputs
+from fleetgauge.sinks.metrics import ROWS_PER_SEND, Delivery, GaugeSink, PointSink, Route, route_outputs
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
 from tests.compare import assert_matches_sql, assert_rows, run_sql, tuples
@@ -73,6 +73,20 @@ def test_a_sender_takes_the_place_of_the_files_and_is_tried_again(spark, output,
     assert lines_on_disk(output) == []
 
 
+def test_only_the_rows_of_a_failed_send_are_sent_again(spark, output, tmp_path):
+    def send(records):
+        lines = [row.value for row in records]
+        Path(tmp_path, f"{uuid.uuid4().hex}.txt").write_text("\n".join(lines))
+        if "p.M.0.c:1|g" in lines and not Path(tmp_path, "has failed").exists():
+            Path(tmp_path, "has failed").touch()
+            raise ConnectionError
+
+    n_gauges = 3 * ROWS_PER_SEND
+    GaugeSink(Store(spark, output), "p", send).write({"r": metrics(spark, *((str(n), 1.0) for n in range(n_gauges)))})
+    sent = lines_on_disk(tmp_path)
+    assert len(set(sent)) == n_gauges < len(sent) <= n_gauges + ROWS_PER_SEND
+
+
 def test_exported_lines_carry_every_gauge_once(spark, awkward, output):
     monitoring.gauge_export(spark, awkward, output=output)
     exported = monitoring.gauge_export(spark, awkward, output=output)
