@@ -1,6 +1,7 @@
 """Reading and exporting telemetry files under the declared schemas."""
 
 import operator
+import re
 import uuid
 from collections.abc import Mapping
 from functools import reduce
@@ -35,6 +36,8 @@ _ABSENT = {
     "boolean": "CAST(NULL AS BOOLEAN)",
 }
 
+_PARSING_PROBLEM = re.compile(r"(Malformed records are detected|CSV header|Number of column in CSV header).{0,300}")
+
 # RFC 4180 quoting, with every space and line break kept as data.
 _CSV_DIALECT = {
     "header": "true",
@@ -59,7 +62,8 @@ def _read_options(file_format: FileFormat) -> dict[str, str]:
 
 def _write_options(file_format: FileFormat) -> dict[str, str]:
     options = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "maxRecordsPerFile": str(RECORDS_PER_EXPORT_FILE)}
-    return options | _CSV_DIALECT if file_format == "csv" else options
+    # Explicit nulls let a reader of JSON tell a column of nulls from a missing one.
+    return options | {"csv": _CSV_DIALECT, "json": {"ignoreNullFields": "false"}}.get(file_format, {})
 
 
 def read_telemetry(
@@ -95,9 +99,34 @@ def _files_that_may_lack_columns(spark: SparkSession, path: str, relation: Relat
     return rows.where(shows_mark).select("_metadata.file_path").distinct()
 
 
+def _check_json_keys(spark: SparkSession, path: str, relation: Relation) -> None:
+    """Refuse a file of JSON lines in which a declared key never occurs. A single record may leave out its nulls."""
+    keys = spark.read.text(path).select("_metadata.file_path", F.json_object_keys("value").alias("keys")).dropna()
+    lacking = (F.when(~F.bool_or(F.array_contains("keys", name)), f"{name} is missing") for name in relation.columns)
+    files = keys.groupBy("file_path").agg(F.concat_ws("; ", *lacking).alias("problems"))
+    if refused := files.where(F.col("problems") != "").orderBy("file_path").first():
+        raise SchemaError(f"Table {relation.name} at {refused.file_path}: {refused.problems}")
+
+
+def _check_text_values(spark: SparkSession, path: str, relation: Relation, file_format: FileFormat) -> None:
+    """Parse every field, since text has no types to look up. That also compares each CSV header with the schema."""
+    try:
+        read_telemetry(spark, path, relation, file_format).write.format("noop").mode("append").save()
+    except (Py4JJavaError, PySparkException) as error:
+        if not (problem := _PARSING_PROBLEM.search(str(error))):
+            raise
+        raise SchemaError(f"Table {relation.name} at {path}: {problem[0]}") from error
+
+
 def check_columns(spark: SparkSession, path: str, relation: Relation, file_format: FileFormat = "parquet") -> None:
-    """Refuse typed files if any has a missing or mistyped column, which a declared schema alone would read as nulls."""
-    if file_format not in ("parquet", "orc"):
+    """Refuse files if any has a missing or mistyped column, which a declared schema alone could read as nulls.
+
+    The executors look at every file, and only one that is at fault is named.
+    """
+    if file_format == "json":
+        _check_json_keys(spark, path, relation)
+    if file_format in ("csv", "json"):
+        _check_text_values(spark, path, relation, file_format)
         return
     try:
         merged = spark.read.load(path, file_format, mergeSchema=True).schema
@@ -126,7 +155,12 @@ class LoadedExport(NamedTuple):
 def load_export(
     store: Store, path: str, relation: Relation, file_format: FileFormat, options: Mapping[str, str] | None = None
 ) -> LoadedExport:
-    """Load a text export into a table of the store. A record with a field that doesn't parse is quarantined whole."""
+    """Load a text export into a table of the store. A record with a field that doesn't parse is quarantined whole.
+
+    A file that lacks a column is refused, and nothing is stored.
+    """
+    if file_format == "json":
+        _check_json_keys(store.spark, path, relation)
     lenient = {**_read_options(file_format), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": RAW_RECORD}
     reader = store.spark.read.schema(StructType([*relation.schema, *schema_of(**{RAW_RECORD: TEXT})]))
     # Spark checks only the fields that a query uses, so all of them are parsed here, once.

@@ -1,5 +1,6 @@
 """Text exports, the archive, and batches of polls."""
 
+import json
 from itertools import product
 from pathlib import Path
 
@@ -10,7 +11,7 @@ import pytest
 from fleetgauge import reports
 from fleetgauge.plans import intake, profiles, profiles_sql
 from fleetgauge.primitives.joins import KeyFilter
-from fleetgauge.schemas import NODE_SAMPLES, POLLS, QUERY_KEY, RECENT_QUERIES, SCANS, SchemaError
+from fleetgauge.schemas import NODE_SAMPLES, POLLS, QUERY_KEY, RECENT_QUERIES, RELATIONS, SCANS, SchemaError
 from fleetgauge.sources.files import check_columns, load_export, read_telemetry, scan_load_counts, write_export
 from fleetgauge.sources.telemetry import PollBatch, Telemetry, table_path
 from fleetgauge.store import Store
@@ -77,6 +78,41 @@ def test_a_delivery_with_missing_or_mistyped_columns_is_refused_whole(spark, fle
     assert not Path(output).exists()
 
 
+@pytest.mark.parametrize("file_format", ["json", "csv"])
+def test_a_text_file_without_a_column_stores_nothing_and_its_correction_loads(spark, fleet, tmp_path, file_format):
+    def deliver(name, scans):
+        for relation in RELATIONS.values():
+            rows = scans if relation is SCANS else telemetry.table(relation.name)
+            write_export(rows, table_path(f"{tmp_path}/{name}", relation, file_format), file_format)
+        return intake.telemetry_ingest(spark, f"{tmp_path}/{name}", output=f"{tmp_path}/archive")
+
+    for count in range(20):
+        fleet.add("scans", row_count=count)
+    telemetry = fleet.poll(0).telemetry(spark)
+    with pytest.raises(SchemaError, match="scans.*(row_count is missing|CSV header)"):
+        deliver("lacking", telemetry.scans.drop("row_count"))
+    assert not (tmp_path / "archive").exists()
+    deliver("corrected", telemetry.scans)
+    assert_rows(Telemetry.open(spark, f"{tmp_path}/archive").scans, telemetry.scans)
+
+
+def test_json_files_are_checked_one_by_one_but_a_record_may_omit_its_nulls(spark, tmp_path, output):
+    def write(name, *records):
+        (folder / name).write_text("".join(json.dumps(record) + "\n" for record in records))
+
+    folder, whole = tmp_path / "scans", dict.fromkeys(SCANS.columns)
+    folder.mkdir()
+    write("first.json", {"query_id": 1}, whole)
+    write("empty.json")
+    check_columns(spark, str(folder), SCANS, "json")
+    write("second.json", whole | {"row_count": "many"})
+    with pytest.raises(SchemaError, match="Malformed"):
+        check_columns(spark, str(folder), SCANS, "json")
+    write("second.json", {name: None for name in whole if name != "endtime"} | {"nested": {"endtime": None}})
+    with pytest.raises(SchemaError, match="second.json: endtime is missing"):
+        load_export(Store(spark, output), str(folder), SCANS, "json")
+
+
 def test_a_batch_reads_only_its_own_time_and_its_own_queries(spark, fleet):
     for minute in (0, 10, 20):
         fleet.poll(minute).add("queue_state", snapshot_ts=at(minute), query_id=minute)
