@@ -1,14 +1,17 @@
 """Relational databases as a source, over JDBC."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.session import is_local
+from fleetgauge.sources.splitting import balanced_predicates
 from fleetgauge.store import Store
 
+Columns = str | Sequence[str] | None
+
 
 @dataclass(frozen=True)
 class Database:
@@ -54,29 +57,35 @@ class Database:
 
 
 def read_jdbc(
-    spark: SparkSession, database: Database, statement: str, split_by: str | None = None, readers: int = 8
+    spark: SparkSession,
+    database: Database,
+    statement: str,
+    split_by: Columns = None,
+    readers: int = 8,
+    least_rows: int = 1,
 ) -> DataFrame:
     """Let the database run a statement, and return its rows with timestamps as zone-less values.
 
-    With `split_by`, a whole-number or date column of the result, up to `readers` connections each fetch one range of
-    it. The outer ranges are open-ended and one takes the nulls, so no row is lost or read twice.
+    With `split_by`, whole-number, date or time columns of the result, up to `readers` connections each fetch about as
+    many rows, and at least `least_rows`. Later columns divide the rows that earlier ones cannot. Their conditions
+    cover every value and null exactly once, so no row is lost or read twice even if the table grows meanwhile.
     """
+    properties = {"fetchsize": "10000", "preferTimestampNTZ": "true", **database.properties}
 
-    def load(query: str, **options: object) -> DataFrame:
-        settings = {"url": database.url, "dbtable": f"({query}) fetched", "fetchsize": 10_000, **database.properties}
-        return spark.read.format("jdbc").options(preferTimestampNTZ=True, **settings, **options).load()
+    def load(query: str, predicates: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(database.url, f"({query}) fetched", predicates=predicates, properties=properties)
 
-    if split_by is None:
-        return load(statement)
-    column = database.quote(split_by)
-    lowest, highest = load(f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM ({statement}) whole").first()
-    if lowest is None:
+    def ask(query: str) -> list[tuple]:
+        return load(query.replace("{rows}", f"({statement}) whole")).collect()
+
+    if not split_by:
         return load(statement)
-    return load(statement, partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=readers)
+    columns = [database.quote(name) for name in ([split_by] if isinstance(split_by, str) else split_by)]
+    return load(statement, balanced_predicates(ask, columns, readers, least_rows))
 
 
 def extract(
-    store: Store, name: str, database: Database, statement: str, split_by: str | None = None, readers: int = 8
+    store: Store, name: str, database: Database, statement: str, split_by: Columns = None, readers: int = 8
 ) -> DataFrame:
     """Land a statement's rows as a table of the store, so that later jobs and retries leave the database alone."""
     return store.save(name, read_jdbc(store.spark, database, statement, split_by, readers))

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from fleetgauge.extraction import database_to_reports
 from fleetgauge.extraction_sql import CONTROL_TOTALS
@@ -18,8 +19,9 @@ from fleetgauge.sinks.database import DatabaseTable
 from fleetgauge.sinks.history import QueryHistory
 from fleetgauge.sources.archive import archive_database
 from fleetgauge.sources.database import Database, extract, read_jdbc
+from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.fleet import at, frame
 
 SCHEMA = "cluster_name string, id bigint, name string, seconds double, ts timestamp_ntz"
@@ -80,6 +82,31 @@ def test_readers_neither_lose_nor_repeat_rows(spark, database, output, split_by,
     assert read_jdbc(spark, database, f"{statement} AND 1 = 0", split_by, readers).isEmpty()
 
 
+def reader_shares(rows):
+    sizes = [size for _, size in tuples(rows.groupBy(F.spark_partition_id()).count())]
+    return [size / sum(sizes) for size in sizes]
+
+
+def test_no_reader_of_the_scan_log_gets_much_more_than_its_share(spark, database, sample_data):
+    scans = Telemetry.open(spark, sample_data("sf0.01")).scans.select("query_id")
+    scans.write.jdbc(database.url, "scans")
+    shares = reader_shares(read_jdbc(spark, database, "SELECT * FROM scans", "query_id"))
+    assert len(shares) == 8 and max(shares) <= 1.25 / 8
+
+
+@pytest.mark.parametrize("second", ["ts", "day"])
+def test_a_frequent_value_and_the_nulls_are_divided_by_the_next_column(spark, database, second):
+    ids = [None, 7, -(2**63), None, 7, 2**63 - 1]
+    rows = [(ids[n % 6], at(days=n, microseconds=n), at(days=n).date()) for n in range(600)]
+    schema = "id long, ts timestamp_ntz, day date"
+    frame(spark, schema, rows).write.jdbc(database.url, "skewed")
+    fetched = read_jdbc(spark, database, "SELECT * FROM skewed", ["id", second])
+    assert max(reader_shares(fetched)) <= 1.25 / 8
+    since_then = [(8, None, None), (7, at(days=-1), at(days=999).date()), (None, None, None)]
+    frame(spark, schema, since_then).write.jdbc(database.url, "skewed", "append")
+    assert_rows(fetched, rows + since_then)
+
+
 def test_the_collector_publishes_all_three_histories(spark, fleet, database):
     fleet.poll(0).add("queue_state").add("scans", row_count=4).add("table_info", pct_used=math.nan, unsorted=2.5)
     monitoring_run(spark, fleet.deliver(), database=database)
