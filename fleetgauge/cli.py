@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.collection import scheduled_collection
 from fleetgauge.extraction import database_to_reports
 from fleetgauge.jobs import STREAMS, Stream, batch_jobs
 from fleetgauge.session import build_session
@@ -15,8 +16,11 @@ from fleetgauge.sources.database import Database
 from fleetgauge.sources.files import stream_telemetry
 from fleetgauge.sources.telemetry import Telemetry, delivered_format, table_path
 
-# The one job whose source is a database instead of a folder.
-EXTRACTION = database_to_reports.__name__
+# The jobs that fill an archive from a source: each with how that is parsed, and what it is.
+EXTRACTIONS = {
+    database_to_reports.__name__: (database_to_reports, Database, "JDBC URL of the source database"),
+    scheduled_collection.__name__: (scheduled_collection, str, "JDBC URL, or folder of raw telemetry"),
+}
 
 # The job parameters that can be given as options: how each is parsed, and what it means.
 OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
@@ -31,6 +35,7 @@ OPTIONS: dict[str, tuple[Callable[[str], object], str]] = {
     "max_gap": (int, "longest pause between polls, in seconds, that is not a gap"),
     "late_after": (int, "seconds after which a poll counts as late"),
     "overlap": (int, "seconds by which the second run reaches back"),
+    "reach": (int, "most seconds between a statement's start and the queueing of its query"),
     "min_percent": (float, "least share of a cluster's scans"),
     "min_shared": (int, "queries that two tables must share to be linked"),
     "state": (str, "query state"),
@@ -61,11 +66,15 @@ def build_parser() -> argparse.ArgumentParser:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, type=parse, default=argparse.SUPPRESS, help=meaning)
 
-    description = inspect.getdoc(database_to_reports)
-    command = commands.add_parser(EXTRACTION, help=description.splitlines()[0], description=description)
-    command.add_argument("source", type=Database, help="JDBC URL of the source database")
-    command.add_argument("--archive", required=True, help="archive that the extract is added to")
-    command.add_argument("--output", required=True, help="folder that the reports are written to")
+    for name, (job, parse, meaning) in EXTRACTIONS.items():
+        description = inspect.getdoc(job)
+        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command.add_argument("source", type=parse, help=meaning)
+        command.add_argument("--archive", required=True, help="archive that the extract is added to")
+        command.add_argument("--output", required=True, help="folder that the reports are written to")
+        if job is scheduled_collection:
+            meaning = "polls between two refreshes of each wanted report, as a JSON object"
+            command.add_argument("--periods", type=json.loads, default=argparse.SUPPRESS, help=meaning)
 
     for command in commands.choices.values():
         command.add_argument("--save", help="new folder to write the result to as Parquet, in place of showing it")
@@ -91,8 +100,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session()
     if name in STREAMS:
         result = _follow(spark, source, STREAMS[name], options)
-    elif name == EXTRACTION:
-        result = database_to_reports(spark, source, **options)
+    elif name in EXTRACTIONS:
+        result = EXTRACTIONS[name][0](spark, source, **options)
     else:
         result = batch_jobs()[name](spark, source, **options)
     if save:

@@ -5,18 +5,24 @@ from fleetgauge.plans.profiles_sql import QUERY_PROFILE, QUERY_SCAN_PROFILE
 from fleetgauge.plans.storage_sql import SCHEMA_DISK_USAGE
 from fleetgauge.plans.tables_sql import TABLE_USAGE
 
-CONTROL_TOTALS = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS report, cluster_name, {time} AS snapshot_ts, count(*) AS n_rows,
-           coalesce(sum({control}), 0)::DOUBLE AS total
-    FROM ({report}) GROUP BY ALL
-    """
-    for name, report, time, control in [
-        ("user_activity", USER_METRICS, "snapshot_ts", "value"),
-        ("queue_metrics", QUEUE_STATE_METRICS, "snapshot_ts", "value"),
-        ("query_profile", QUERY_PROFILE, "snapshot_ts", "bcast_rows + inner_bcast_count + num_diskhits"),
-        ("query_scan_profile", QUERY_SCAN_PROFILE, "snapshot_ts", "rows_scan"),
-        ("schema_disk_usage", SCHEMA_DISK_USAGE, "snapshot_ts", "mbytes"),
-        ("table_usage", TABLE_USAGE, "as_of", "m1_num_scan"),
-    ]
-)
+
+def control_totals(table_usage: str) -> str:
+    """The totals per report, cluster and poll, given the statement for the listings whose usage is reported."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS report, cluster_name, {time} AS snapshot_ts, count(*) AS n_rows,
+               coalesce(sum({control}), 0)::DOUBLE AS total
+        FROM ({report}) GROUP BY ALL
+        """
+        for name, report, time, control in [
+            ("user_activity", USER_METRICS, "snapshot_ts", "value"),
+            ("queue_metrics", QUEUE_STATE_METRICS, "snapshot_ts", "value"),
+            ("query_profile", QUERY_PROFILE, "snapshot_ts", "bcast_rows + inner_bcast_count + num_diskhits"),
+            ("query_scan_profile", QUERY_SCAN_PROFILE, "snapshot_ts", "rows_scan"),
+            ("schema_disk_usage", SCHEMA_DISK_USAGE, "snapshot_ts", "mbytes"),
+            ("table_usage", table_usage, "as_of", "m1_num_scan"),
+        ]
+    )
+
+
+CONTROL_TOTALS = control_totals(TABLE_USAGE)

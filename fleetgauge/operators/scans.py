@@ -114,16 +114,19 @@ def scan_horizon_stats(scans: DataFrame, as_of: datetime | str, horizons: Sequen
     )
 
 
-def rolling_table_usage(scans: DataFrame, refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+def rolling_table_usage(
+    scans: DataFrame, refreshes: DataFrame, horizons: Sequence[Horizon] = HORIZONS, blank_names: bool = False
+) -> DataFrame:
     """The horizon measures of every scanned name at each of its cluster's distinct refresh times (`as_of`).
 
     With hourly refreshes, a scan lies in the monthly horizon of some 720 of them. It is still handled once: scans
     are tallied between the horizons' bounds, and each horizon is the difference of two running totals.
+    Scans with a blank name count only with `blank_names`.
     """
     as_of = F.col("as_of")
     starts = {horizon.name: horizon_start(as_of, horizon) for horizon in horizons}
     marks = refreshes.select(CLUSTER, F.explode(F.array(just_before(as_of), *starts.values())).alias("mark_ts"))
-    finished = finished_scans(named_scans(scans))
+    finished = finished_scans(scans.dropna(subset="perm_table_name") if blank_names else named_scans(scans))
     tallies = checkpoint(
         snap_to_marks(finished, "starttime", marks, HOUR)
         .groupBy(*TABLE_NAME_KEY, "mark_ts")

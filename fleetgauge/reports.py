@@ -12,7 +12,7 @@ from fleetgauge.functions.times import DEFAULT_TIME_ZONE, HORIZONS, MINUTE, Hori
 from fleetgauge.operators import extensions, history, nodes, polls, profiles, queues, scans, storage, tables, users
 from fleetgauge.periods import Period
 from fleetgauge.primitives.joins import KeyFilter
-from fleetgauge.schemas import POLL_KEY, QUERY_KEY, SCANS
+from fleetgauge.schemas import CLUSTER, POLL_KEY, QUERY_KEY, SCANS, TABLE_NAME_KEY
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 
@@ -121,6 +121,16 @@ def table_usage(telemetry: Telemetry, horizons: Sequence[Horizon] = HORIZONS) ->
     return tables.join_table_scans(health, scans_within(telemetry, health, horizons), horizons)
 
 
+def table_usage_at_each_listing(telemetry: Telemetry, horizons: Sequence[Horizon] = HORIZONS) -> DataFrame:
+    """`table_usage` for every listing instead of the latest. A scan is handled once, however many look back on it."""
+    health = checkpoint(tables.table_health(telemetry.table_info, polls.ok_polls(telemetry.polls)))
+    refreshes = health.select(CLUSTER, "as_of").distinct()
+    log = scans_within(telemetry, refreshes, horizons)
+    usage = scans.rolling_table_usage(log, refreshes, horizons, blank_names=True)
+    measures = [name for name in usage.columns if name not in health.columns]
+    return health.join(usage, [*TABLE_NAME_KEY, "as_of"], "left").select(*health.columns, *measures)
+
+
 def table_history(telemetry: Telemetry, mode: history.TableMergeMode = "upsert") -> DataFrame:
     """The table history that all listings amount to, computed without storing it."""
     health = checkpoint(history.deciding_listings(telemetry.table_info, telemetry.polls, mode))
