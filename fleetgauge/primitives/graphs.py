@@ -98,7 +98,8 @@ def _small_star(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = edges.groupBy(*keys, "high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(least, [*keys, "high"]).select(*keys, F.col("least").alias("low"), moved.alias("high")).distinct()
+    joined = salted_join(edges, least, [*keys, "high"], ways=LIGHT_SALT_WAYS)
+    return joined.select(*keys, F.col("least").alias("low"), moved.alias("high")).distinct()
 
 
 def _only_stars(edges: DataFrame, keys: Sequence[str]) -> bool:
