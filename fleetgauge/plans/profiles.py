@@ -1,10 +1,15 @@
 """Jobs about single queries: their profiles, their plans, and the worst of them."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import reports
 from fleetgauge.functions.times import DEFAULT_TIME_ZONE
-from fleetgauge.operators import plan_trees, profiles, queues, slowdowns, users, workload
+from fleetgauge.operators import plan_trees, profiles, queues, regressions, slowdowns, statements, users, workload
+from fleetgauge.plans.defaults import REGRESSION_CUTOFF
+from fleetgauge.primitives.joins import KeyFilter
+from fleetgauge.schemas import QUERY_KEY
 from fleetgauge.session import checkpoint
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import open_output
@@ -66,6 +71,26 @@ def recurring_statements(spark: SparkSession, source: str) -> DataFrame:
     return users.recurring_statements(telemetry.recent_queries, telemetry.polls)
 
 
+def statement_query_log(
+    spark: SparkSession, source: str, *, output: str | None = None, reach: int = statements.MATCH_SECONDS
+) -> DataFrame:
+    """Write a log of every statement's user and text with what its query cost, as far as the two can be tied."""
+    telemetry = Telemetry.open(spark, source)
+    recent, polls = telemetry.recent_queries, telemetry.polls
+    history = checkpoint(reports.query_history(telemetry.without("plan_nodes")))
+    seen = statements.latest_statements(recent, polls)
+    links = checkpoint(statements.link_statements(seen, recent, telemetry.queue_state, history, polls, reach))
+    scans = telemetry.query_log("scans", KeyFilter(links.select(*QUERY_KEY).dropna()))
+    log = statements.statement_query_log(seen, links, history, scans)
+    return open_output(spark, output, "reports").save("statement_query_log", log)
+
+
+def plan_regressions(spark: SparkSession, source: str, *, cutoff: datetime | str = REGRESSION_CUTOFF) -> DataFrame:
+    """Compare each recurring plan's recent queries with its earlier ones, to find those that have become slower."""
+    telemetry = Telemetry.open(spark, source)
+    return regressions.plan_regressions(telemetry.plan_nodes, telemetry.scans, cutoff)
+
+
 def slow_periods(spark: SparkSession, source: str) -> DataFrame:
     """Find the runs of polls at which unusually many of a cluster's queries were waiting or spilling to disk."""
     telemetry = Telemetry.open(spark, source)

@@ -231,3 +231,72 @@ SLOW_PERIODS = f"""
           FROM linked WHERE slow)
     GROUP BY cluster_name, run HAVING count(*) >= 2
 """
+
+STATEMENT_QUERY_LOG = f"""
+    WITH history AS ({query_history_where("true")}),
+    seen AS (SELECT * FROM recent_queries {IN_OK_POLL}),
+    statements AS (
+        SELECT cluster_name, pid, starttime, arg_max(trim(user_name, ' '), snapshot_ts) AS user_name,
+               arg_max(query_text, snapshot_ts) AS query_text
+        FROM seen GROUP BY ALL
+    ),
+    candidates AS (
+        SELECT s.cluster_name, s.pid, s.starttime, q.query_id,
+               min(abs(epoch_us(wlm_start_time) - epoch_us(s.starttime))) AS distance
+        FROM statements s JOIN seen USING (cluster_name, pid, starttime)
+        JOIN queue_state q USING (cluster_name, snapshot_ts) JOIN history h USING (cluster_name, query_id)
+        WHERE s.user_name IS NULL OR h.username IN (s.user_name, 'NULL')
+        GROUP BY ALL HAVING distance <= 5000000
+    ),
+    links AS (
+        SELECT * FROM candidates
+        QUALIFY count(*) OVER (PARTITION BY cluster_name, pid, starttime ORDER BY distance) = 1
+            AND count(*) OVER (PARTITION BY cluster_name, query_id ORDER BY distance) = 1
+    ),
+    costs AS (
+        SELECT l.*, queue, exec_time, queue_time, num_diskhits, bcast_rows, coalesce(n_rows, 0)::BIGINT AS rows_scanned
+        FROM links l JOIN history USING (cluster_name, query_id)
+        LEFT JOIN (SELECT cluster_name, query_id, sum(row_count) AS n_rows FROM {SCAN_ROWS} GROUP BY ALL)
+             USING (cluster_name, query_id)
+    )
+    SELECT s.*, CASE WHEN query_id IS NOT NULL THEN 'linked' WHEN found THEN 'ambiguous'
+                     ELSE 'unmatched' END AS verdict,
+           query_id, queue, exec_time, queue_time, num_diskhits, bcast_rows, rows_scanned
+    FROM statements s LEFT JOIN costs USING (cluster_name, pid, starttime)
+    LEFT JOIN (SELECT DISTINCT cluster_name, pid, starttime, true AS found FROM candidates)
+         USING (cluster_name, pid, starttime)
+"""
+
+PLAN_REGRESSIONS = """
+    WITH RECURSIVE lines AS (
+        SELECT *, row_number() OVER (PARTITION BY cluster_name, query_id, parentid ORDER BY nodeid) AS nth,
+               count(*) OVER (PARTITION BY cluster_name, query_id) AS n_lines
+        FROM (SELECT DISTINCT cluster_name, query_id, nodeid, parentid, string_split(plannode, ' (cost=')[1] AS label
+              FROM plan_nodes)
+    ),
+    placed AS (
+        SELECT c.*, '' AS path FROM lines c
+        ANTI JOIN lines p ON p.cluster_name = c.cluster_name AND p.query_id = c.query_id AND p.nodeid = c.parentid
+        UNION ALL
+        SELECT c.*, path || '.' || c.nth FROM placed p
+        JOIN lines c ON p.cluster_name = c.cluster_name AND p.query_id = c.query_id AND p.nodeid = c.parentid
+    ),
+    plans AS (
+        SELECT cluster_name, query_id, list([path, label] ORDER BY path) AS plan FROM placed GROUP BY ALL
+        HAVING count(label) = max(n_lines) AND count(*) FILTER (path = '') = 1
+    ),
+    runs AS (
+        SELECT cluster_name, query_id, min(starttime) < TIMESTAMP '2024-03-24' AS earlier,
+               (epoch_us(max(endtime)) - epoch_us(min(starttime))) / 1e6 AS secs,
+               coalesce(sum(row_count), 0)::DOUBLE AS n_rows
+        FROM (SELECT DISTINCT * FROM scans WHERE starttime > TIMESTAMP '2001-01-01' AND endtime >= starttime)
+        GROUP BY ALL
+    )
+    SELECT cluster_name, min(query_id) AS plan_query_id,
+           count(*) FILTER (earlier) AS n_earlier, count(*) FILTER (NOT earlier) AS n_recent,
+           median(secs) FILTER (earlier) AS seconds_earlier, median(secs) FILTER (NOT earlier) AS seconds_recent,
+           median(n_rows) FILTER (earlier) AS rows_earlier, median(n_rows) FILTER (NOT earlier) AS rows_recent,
+           seconds_recent / nullif(seconds_earlier, 0) AS slowdown
+    FROM plans JOIN runs USING (cluster_name, query_id)
+    GROUP BY cluster_name, plan HAVING n_earlier > 0 AND n_recent > 0
+"""

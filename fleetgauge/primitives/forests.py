@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.ordering import with_previous_id
 from fleetgauge.session import checkpoint, save_pass
 
 # Nodes whose ids differ only in this many low bits are climbed together in one row, so a row holds at most 256.
@@ -129,3 +130,35 @@ def spread_to_ancestors(labels: DataFrame, links: DataFrame, keys: Sequence[str]
         onward = links.select(*keys, F.col("node").alias("parent"), F.col("parent").alias("further"))
         links = save_pass(links.join(onward, [*keys, "parent"]).select(*node_key, F.col("further").alias("parent")))
     return labels
+
+
+def _tour_steps(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A walk around each tree. Step 2n enters node n and step 2n + 1 leaves it, and `parent` is the step before."""
+
+    def entering(node: str) -> Column:
+        return F.shiftleft(node, 1)
+
+    children = nodes.groupBy(*keys, F.col("parent").alias("node")).agg(F.max("node").alias("last_child"))
+    linked = with_previous_id(nodes, [*keys, "parent"], "node", "elder").join(children, [*keys, "node"], "left")
+    enter = entering("node"), F.coalesce(entering("elder") + 1, entering("parent")), F.concat(F.lit("("), "label")
+    leave = entering("node") + 1, F.coalesce(entering("last_child") + 1, entering("node")), F.lit(")")
+    return linked.select(*keys, F.stack(F.lit(2), *enter, *leave).alias("node", "parent", "text"))
+
+
+def tree_digests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A 240-bit `digest` of the shape and labels of each forest that is exactly one tree and has no null label.
+
+    `nodes` has `keys`, a unique `node` within ±2^62, its `parent` and a `label`. A root names an absent parent. Ids
+    matter only in that they order siblings. Walking around a tree spells it out like nested brackets. Each step knows
+    the one before it, so climbing numbers the steps, and their hashes can then be combined in any order. No tree is
+    ever gathered, however wide or deep it is.
+    """
+    steps = checkpoint(_tour_steps(nodes, keys))
+    places = climb_to_roots(steps.withColumn("weight", F.lit(0)), keys).select(*keys, "node", "depth")
+    numbered = steps.join(places.withColumnRenamed("depth", "place"), [*keys, "node"], "left")
+    hashed = numbered.withColumn("hash", F.sha2(F.concat(F.col("place").cast("string"), "text"), 256))
+    parts = [F.bit_xor(F.conv(F.substring("hash", first, 15), 16, 10).cast("long")) for first in range(1, 60, 15)]
+    is_one_walk = (F.count("hash") == F.count("*")) & (F.max("place") == F.count("*") - 1)
+    has_one_root = F.min_by("node", "place") + 1 == F.max_by("node", "place")
+    digest = F.when(is_one_walk & has_one_root, F.concat_ws("-", *map(F.hex, parts)))
+    return hashed.groupBy(*keys).agg(digest.alias("digest")).dropna()

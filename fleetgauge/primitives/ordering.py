@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import DAY, period_number
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join
 from fleetgauge.session import checkpoint
 
 Aggregate = Callable[[Column | str], Column]
@@ -56,6 +57,12 @@ def with_next_time(
     return folded.select(*rows.columns, F.coalesce("_near", "_far").alias(name))
 
 
+def with_previous_id(rows: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+    """Add the next smaller value of a whole-number column, which must be unique within a group; null for the least."""
+    folded = _fold_earlier(rows, keys, F.shiftright(column, 16), [column], F.max, F.col(column))
+    return folded.select(*rows.columns, F.coalesce("_near", "_far").alias(name))
+
+
 def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Give every row its `rank` in its group, from 1, under a total order.
 
@@ -67,6 +74,14 @@ def rank_all(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
     return folded.select(*rows.columns, (or_zero("_near") + or_zero("_far") + 1).cast("int").alias("rank"))
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, tiebreak: str) -> DataFrame:
+    """Each group's median `value`, the middle two averaged. Spark's own gathers all values of a group in one task."""
+    ranked = rank_all(rows, keys, [value, tiebreak])
+    sized = salted_join(ranked, rows.groupBy(*keys).agg(F.count("*").alias("_size")), keys, ways=LIGHT_SALT_WAYS)
+    in_middle = (2 * F.col("rank").cast("long") - F.col("_size")).between(0, 2)
+    return sized.where(in_middle).groupBy(*keys).agg(F.avg(value).alias(value))
+
+
 def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first `k` rows of each group under a total order, with their `rank` from 1.
 
