@@ -32,6 +32,9 @@ class FileSystem:
         """The bytes of all files under a folder."""
         return self._client.getContentSummary(self._path(folder)).getLength()
 
+    def make_folder(self, folder: str) -> None:
+        self._client.mkdirs(self._path(folder))
+
     def remove_at_exit(self, folder: str) -> None:
         """Have a working folder that this application made removed when the application ends."""
         self._client.deleteOnExit(self._path(folder))

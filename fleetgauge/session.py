@@ -78,6 +78,15 @@ def output_path(spark: SparkSession, requested: str | None, label: str) -> str:
     return requested or f"{shared_folder(spark).rstrip('/')}/fleetgauge/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder in the shared one, which goes when the application ends."""
+    path = output_path(spark, None, label)
+    files = FileSystem(spark, path)
+    files.make_folder(path)
+    files.remove_at_exit(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they survive the loss of any executor."""
     context = rows.sparkSession.sparkContext
