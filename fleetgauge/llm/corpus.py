@@ -3,6 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.session import save_pass
+
+# This bounds the broadcast that picks out some ids. Fewer buckets shuffle more rows, but change no result.
+ID_BUCKETS = 1 << 22
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -30,17 +35,33 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def _split_by_suspicion(rows: DataFrame, ids: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that surely have none of some ids, and those that share a hash bucket with one. Nothing is shuffled."""
+    name, bucket = unused_name(rows, "bucket"), F.pmod(F.xxhash64(key), F.lit(ID_BUCKETS))
+    buckets = F.broadcast(save_pass(ids.select(bucket.alias(name)).distinct()))
+    return tuple(rows.join(buckets, bucket == F.col(name), how) for how in ("left_anti", "left_semi"))
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id. Of rows that share one, keep the row whose content sorts last.
 
-    The ids are checked on their own first, since that spares a table of unique ids the shuffle of its contents.
+    The ids are checked on their own first, so that only the contents of rows with a suspect id are shuffled. Each task
+    passes on one row per id, however often it is repeated.
     """
     named = rows.where(F.col(key).isNotNull())
-    if named.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1).isEmpty():
+    repeated = named.groupBy(key).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    if repeated.isEmpty():
         return named
+    unique, suspects = _split_by_suspicion(named, repeated, key)
     rank = unused_name(rows, "rank")
     preference = Window.partitionBy(key).orderBy(F.desc(content), F.to_json(F.struct("*")))
-    return named.withColumn(rank, F.row_number().over(preference)).where(F.col(rank) == 1).drop(rank)
+    return unique.union(suspects.withColumn(rank, F.row_number().over(preference)).where(F.col(rank) == 1).drop(rank))
+
+
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not in `dropped`. While those are few, so are the texts that get shuffled."""
+    clear, suspects = _split_by_suspicion(docs, dropped, "doc_id")
+    return clear.unionByName(suspects.join(dropped.select("doc_id"), "doc_id", "left_anti"))
 
 
 def keep_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
