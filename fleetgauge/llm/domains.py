@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.learning import SampleBound, Weights, descend, draw_sample
+from fleetgauge.llm.learning import SampleBound, Weights, descend, known_labels, sample_in_turns
 from fleetgauge.llm.tasks import from_text, rows_to_lists, to_matrix
 from fleetgauge.llm.texts import Texts
 
@@ -51,16 +51,18 @@ class DomainModel:
         return cls(domains, {"profile": np.zeros((1 << FEATURE_BITS, len(domains))), "bias": np.zeros(len(domains))})
 
     @classmethod
-    def fit(cls, profiles: np.ndarray, labels: np.ndarray) -> Self:
+    def fit(cls, domains: list[str], profiles: np.ndarray, labels: np.ndarray) -> Self:
         """Fit to the labelled profiles and to random blends of two (mixup; Zhang et al., 2018).
 
-        The blends teach the model to divide a mixed text between its domains instead of choosing one.
+        The blends teach the model to divide a mixed text between its domains instead of choosing one. A domain is
+        drawn as the square root of its examples, so that one with a handful is learned without being overrated.
         """
-        domains, numbers = np.unique(labels, return_inverse=True)
-        random, start = np.random.default_rng(0), cls.untrained(domains.tolist())
+        numbers = np.searchsorted(np.array(domains, object), labels)
+        chances = np.bincount(numbers)[numbers] ** -0.5
+        random, start = np.random.default_rng(0), cls.untrained(domains)
 
         def gradients(weights: Weights) -> Weights:
-            one, other = random.integers(len(labels), size=(2, DOCUMENTS_PER_STEP))
+            one, other = random.choice(len(labels), (2, DOCUMENTS_PER_STEP), p=chances / chances.sum())
             share = np.minimum(random.random(DOCUMENTS_PER_STEP, np.float32) / BLENDED_SHARE, 1)
             blends = np.sqrt(share[:, None] * profiles[one] ** 2 + (1 - share[:, None]) * profiles[other] ** 2)
             errors, example = _posteriors(weights, blends), np.arange(DOCUMENTS_PER_STEP)
@@ -79,11 +81,19 @@ class DomainModel:
 def fit_domains(docs: DataFrame, labels: DataFrame, bound: SampleBound = TRAINING_BOUND) -> DomainModel:
     """Fit to a sample, within `bound`, of the documents to which `labels` gives a domain (`doc_id`, `label`).
 
+    The domains are those of all labelled rows, and each gets an equal part of the sample as far as it has documents.
     Null labels are ignored. Without any label the model has a single domain, named null.
     """
-    sample = draw_sample(docs, labels.withColumn("label", F.col("label").cast("string")), bound)
+    known = known_labels(docs, labels.withColumn("label", F.col("label").cast("string")))
+    sizes = dict(known.groupBy("label").count().take(bound.documents + 1))
+    if len(sizes) > bound.documents:
+        raise ValueError(f"A sample of {bound.documents} documents cannot cover so many domains; raise its bound")
+    if not sizes:
+        return DomainModel.untrained([None])
+    size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
+    sample = sample_in_turns(docs, known, size_of[F.col("label")], bound)
     profile = from_text(lambda texts: rows_to_lists(trigram_profiles(texts)), "array<float>")
     table = sample.select("doc_id", "label", profile.alias("profile")).toArrow().sort_by("doc_id")
     if not len(table):
-        return DomainModel.untrained([None])
-    return DomainModel.fit(to_matrix(table["profile"].combine_chunks()), table["label"].to_numpy())
+        return DomainModel.untrained(sorted(sizes))
+    return DomainModel.fit(sorted(sizes), to_matrix(table["profile"].combine_chunks()), table["label"].to_numpy())

@@ -34,17 +34,27 @@ class Fold:
         return F.crc32(F.col("doc_id").cast("string").cast("binary")) % self.n_folds == self.remainder
 
 
+def known_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The greatest `label` of each `doc_id` that `docs` has. Rows with a null in either are ignored."""
+    present = labels.select("doc_id", "label").dropna().join(id_and_text(docs), "doc_id", "left_semi")
+    return checkpoint(present.groupBy("doc_id").agg(F.max("label").alias("label")))
+
+
 def draw_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """A random sample of labelled documents within `bound`, as `doc_id`, `label` and whole `text`.
 
     `labels` has `doc_id` and `label`. Rows with a null in either are ignored, and of several labels or texts of one
     id the greatest counts. The same input always gives the same sample. Only ids are shuffled to choose it.
     """
-    docs, draw = id_and_text(docs), uniform_draw("doc_id", "training sample")
-    present = labels.select("doc_id", "label").dropna().join(docs, "doc_id", "left_semi")
-    known = checkpoint(present.groupBy("doc_id").agg(F.max("label").alias("label")))
+    known = known_labels(docs, labels)
+    return sample_in_turns(docs, known, F.lit(known.count()), bound)
+
+
+def sample_in_turns(docs: DataFrame, known: DataFrame, group_size: Column, bound: SampleBound) -> DataFrame:
+    """Like `draw_sample`, from groups of `known_labels` that take turns, so that a small group is sampled whole."""
+    docs, draw = id_and_text(docs), uniform_draw("doc_id", "training sample") * group_size
     # Thinning first keeps the final choice from gathering the first rows of every task.
-    thinned = known.where(draw < (1.2 * bound.documents + 100) / max(known.count(), 1))
+    thinned = known.where(draw < 1.2 * bound.documents + 100)
     chosen = thinned.orderBy(draw, "doc_id").limit(bound.documents)
     texts = docs.join(F.broadcast(chosen), "doc_id").repartition(shuffle_partitions(docs), "doc_id")
     sample = checkpoint(texts.groupBy("doc_id", "label").agg(F.max("text").alias("text")))

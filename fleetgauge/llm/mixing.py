@@ -12,6 +12,7 @@ therefore replay the steps instead of storing rates: a step is one scan of a nar
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,12 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.corpus import id_and_text, one_per_id, uniform_draw, unused_name
 from fleetgauge.llm.domains import DomainModel
-from fleetgauge.llm.tasks import Batches, from_text, map_batches, rows_to_lists, to_matrix, values_of
+from fleetgauge.llm.tasks import Batches, from_text, map_batches, rows_to_lists, summed, to_matrix, values_of
 from fleetgauge.llm.texts import Texts
 from fleetgauge.session import save_pass
 
 # The descent ends once a step moves no domain's tokens by more than this share of its natural total.
 TOLERANCE = 2e-4
-MAX_STEPS = 100
 
 # A domain that ends further from its target than this share of all wanted tokens is reported in the log.
 NOTABLE_MISS = 0.01
@@ -40,7 +40,9 @@ class Mix:
     rest by their weights. A `max_rate` of 1 only leaves documents out; a higher one may repeat them.
 
     A `size` of None is the largest that meets the weights: the domain that is scarcest for its weight gets the highest
-    rate. A domain without tokens can't be met at any size, so it then counts as unnamed.
+    rate. So that a trace of one domain cannot shrink the whole mix, a domain is *too scarce* if its share of the
+    weighted domains' tokens is below `least_supply` times its share of their weights. It is then kept whole, its
+    shortfall is reported, and the other domains set the size.
 
     `count_tokens` is the unit of the weights and the size, by default words. Languages differ in tokens per word, so
     a mix for training should count with the training tokenizer (`tokenizing.id_counter`).
@@ -50,6 +52,8 @@ class Mix:
     size: float | None = 1.0
     max_rate: float = 4.0
     count_tokens: Callable[[Texts], np.ndarray] = Texts.count_words
+    least_supply: float = 0.25
+    max_steps: int = 100
 
     def __post_init__(self):
         if self.starting_rate <= 0 or any(weight < 0 for weight in self.weights.values()):
@@ -60,15 +64,30 @@ class Mix:
         """Every document's rate before the domains are weighed."""
         return float(self.max_rate if self.size is None else min(self.size, self.max_rate))
 
+    def _shares(self, domains: Sequence[str | None], natural: np.ndarray, among: np.ndarray) -> np.ndarray:
+        """The natural tokens, with those of the named domains `among` some divided anew by their weights."""
+        named = among & np.array([domain in self.weights for domain in domains])
+        weights = named * np.array([self.weights.get(domain, 0.0) for domain in domains])
+        return np.where(named, weights / (weights.sum() or 1) * natural[named].sum(), natural)
+
+    def too_scarce(self, domains: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
+        """Which domains an open size cannot meet. The scarcest goes first, since that changes the others' shares."""
+        weighted = np.array([self.weights.get(domain, 0.0) > 0 for domain in domains])
+        scarce = np.zeros(len(domains), bool)
+        while self.size is None:
+            rest = weighted & ~scarce
+            supply = np.where(rest, natural / np.maximum(self._shares(domains, natural, rest), 1), np.inf)
+            if supply.min() >= self.least_supply:
+                break
+            scarce[supply.argmin()] = True
+        return scarce
+
     def targets(self, domains: Sequence[str | None], natural: np.ndarray) -> np.ndarray:
         """The tokens wanted of each domain, given those that the input has."""
-        named = np.array([domain in self.weights for domain in domains])
-        if self.size is None:
-            named &= natural >= 1
-        weights = named * np.array([self.weights.get(domain, 0.0) for domain in domains])
-        wanted = np.where(named, weights / (weights.sum() or 1) * natural[named].sum(), natural)
+        scarce = self.too_scarce(domains, natural)
+        wanted = self._shares(domains, natural, ~scarce)
         largest = self.max_rate * np.min(natural[wanted > 0] / wanted[wanted > 0], initial=1)
-        return (largest if self.size is None else self.size) * wanted
+        return np.where(scarce, self.max_rate, largest if self.size is None else self.size) * wanted
 
 
 @dataclass(frozen=True)
@@ -77,52 +96,72 @@ class _Descent:
 
     The error is the sum of the squared excesses in tokens, each over the domain's natural tokens. With documents
     weighed by their tokens, its gradient is `posterior @ excess` and its curvature at most 1, so 1 is a safe step.
+    The documents whose likeliest domain is `scarce` are no unknowns, and keep the highest rate.
     """
 
     start: float
     max_rate: float
+    scarce: np.ndarray
     excesses: tuple[np.ndarray, ...] = ()
 
     def replay(self, posteriors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The documents' rates, and the point ahead of them where the next gradient is taken."""
         rates = ahead = np.full(len(posteriors), self.start)
+        least = self.max_rate * self.scarce[posteriors.argmax(axis=1)]
         for step, excess in enumerate(self.excesses):
-            before, rates = rates, np.clip(ahead - posteriors @ excess, 0, self.max_rate)
+            before, rates = rates, np.clip(ahead - posteriors @ excess, least, self.max_rate)
             ahead = rates + step / (step + 3) * (rates - before)
         return rates, ahead
 
 
-def _expected_tokens(members: DataFrame, descent: _Descent, n_domains: int) -> np.ndarray:
-    """Each domain's expected tokens (columns) at the two points of `replay` (rows)."""
+class MixFit(NamedTuple):
+    """How a mix turned out: each domain's `natural`, `target` and `expected` tokens, and whether the steps sufficed."""
 
-    def add_up(batches: Batches) -> Batches:
-        totals = np.zeros((2, n_domains))
-        for batch in batches:
-            posteriors = to_matrix(batch["posterior"])
-            totals += (descent.replay(posteriors) * values_of(batch, "n_tokens")) @ posteriors
-        yield pa.record_batch({"place": np.arange(totals.size), "tokens": totals.ravel()})
+    domains: Sequence[str | None]
+    natural: np.ndarray
+    target: np.ndarray
+    expected: np.ndarray
+    has_converged: bool
+    descent: _Descent
+
+    def shortfalls(self, mix: Mix) -> list[str]:
+        """In words, where the result is not what the mix asked for."""
+        absent = [domain for domain, weight in mix.weights.items() if weight and domain not in self.domains]
+        found = [f"The mix has no documents of {domain}" for domain in absent]
+        outcomes = zip(self.domains, self.target, self.expected, self.descent.scarce, strict=True)
+        for domain, target, tokens, is_scarce in outcomes:
+            if is_scarce:
+                asked, share = mix.weights[domain] / sum(mix.weights.values()), tokens / max(self.expected.sum(), 1)
+                found.append(f"The mix keeps all of {domain}, which is too scarce: {share:.2%} instead of {asked:.2%}")
+            elif abs(tokens - target) > NOTABLE_MISS * self.target.sum():
+                found.append(f"The mix gives {domain} {tokens:.0f} tokens instead of {target:.0f}")
+        return found if self.has_converged else [*found, f"The mix had not converged after {mix.max_steps} steps"]
 
-    partial = map_batches(members.select("n_tokens", "posterior"), add_up, "place long, tokens double")
-    totals = np.zeros(2 * n_domains)
-    for place, tokens in partial.groupBy("place").sum("tokens").collect():
-        totals[place] = tokens
-    return totals.reshape(2, n_domains)
 
+def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> MixFit:
+    def expected_tokens(descent: _Descent) -> np.ndarray:
+        """Each domain's expected tokens (columns) at the two points of `replay` (rows)."""
 
-def _descend(members: DataFrame, domains: Sequence[str | None], mix: Mix) -> _Descent:
-    descent = _Descent(mix.starting_rate, mix.max_rate)
-    reached, ahead = _expected_tokens(members, descent, len(domains))
+        def tokens(batch: pa.RecordBatch) -> np.ndarray:
+            posteriors = to_matrix(batch["posterior"])
+            return (descent.replay(posteriors) * values_of(batch, "n_tokens")) @ posteriors
+
+        return summed(members.select("n_tokens", "posterior"), tokens, (2, len(domains)))
+
+    descent, has_converged = _Descent(mix.starting_rate, mix.max_rate, np.zeros(len(domains), bool)), False
+    reached, ahead = expected_tokens(descent)
     natural = reached / descent.start
     targets, scale = mix.targets(domains, natural), np.maximum(natural, 1)
-    for _ in range(MAX_STEPS):
+    descent = replace(descent, scarce=mix.too_scarce(domains, natural))
+    scale[descent.scarce] = np.inf
+    while not has_converged and len(descent.excesses) < mix.max_steps:
         descent = replace(descent, excesses=(*descent.excesses, (ahead - targets) / scale))
-        before, (reached, ahead) = ahead, _expected_tokens(members, descent, len(domains))
-        if np.all(np.abs(reached - before) <= TOLERANCE * scale):
-            break
-    for domain, tokens, target in zip(domains, reached, targets, strict=True):
-        if abs(tokens - target) > NOTABLE_MISS * targets.sum():
-            logging.getLogger(__name__).warning("The mix gives %s %.0f tokens instead of %.0f", domain, tokens, target)
-    return descent
+        before, (reached, ahead) = ahead, expected_tokens(descent)
+        has_converged = bool(np.all(np.abs(reached - before) <= TOLERANCE * scale))
+    fit = MixFit(domains, natural, targets, reached, has_converged, descent)
+    for shortfall in fit.shortfalls(mix):
+        logging.getLogger(__name__).warning(shortfall)
+    return fit
 
 
 def _memberships(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
@@ -136,6 +175,11 @@ def _memberships(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     return save_pass(docs.select("doc_id", described).select("doc_id", "described.*"))
 
 
+def fit_mix(docs: DataFrame, model: DomainModel, mix: Mix) -> MixFit:
+    """Solve for the rates, to see what a mix would give before drawing it. Rows count as in `mixing_rates`."""
+    return _descend(_memberships(one_per_id(id_and_text(docs)), model, mix), model.domains, mix)
+
+
 def _n_copies(rate: Column) -> Column:
     return F.floor(rate + uniform_draw(F.col("doc_id").cast("long"), "mixing"))
 
@@ -147,10 +191,11 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     domains, the likeliest `domain` (the first on a tie), `rate`, and `n_copies`: the rate rounded up or down by a hash
     of the id, so that it is right on average. A null or empty text has no tokens and follows its posterior like any
     other. Rows without an id are left out, and rows that share an id count once (`one_per_id`). A target that the
-    rates can't reach is approached as closely as they allow, with a warning in the log.
+    rates can't reach is approached as closely as they allow, and every shortfall is a warning in the log. Other columns
+    are ignored whatever their names, and an empty table stays empty.
     """
     members = _memberships(one_per_id(id_and_text(docs)), model, mix)
-    descent = _descend(members, model.domains, mix)
+    descent = _descend(members, model.domains, mix).descent
 
     def rate(batches: Batches) -> Batches:
         for batch in batches:
@@ -169,7 +214,7 @@ def mix_documents(docs: DataFrame, model: DomainModel, mix: Mix) -> DataFrame:
     Null and empty texts, rows without an id and rows that share one are treated as in `mixing_rates`.
     """
     docs, copy = one_per_id(docs), unused_name(docs, "copy")
-    descent = _descend(_memberships(docs, model, mix), model.domains, mix)
+    descent = _descend(_memberships(docs, model, mix), model.domains, mix).descent
     rate = from_text(lambda texts: pa.array(descent.replay(model.posteriors(texts))[0]), "double")
     return docs.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _n_copies(rate).cast("int")))).drop(copy)
 

@@ -35,6 +35,19 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(lambda batches: task(batches), schema)
 
 
+def summed(rows: DataFrame, term: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:
+    """The sum of an array over all batches of a table. Spark adds up the tasks' sums, so only one is collected."""
+
+    def add_up(batches: Batches) -> Batches:
+        total = sum(map(term, filter(len, batches)), np.zeros(shape)).ravel()
+        yield pa.record_batch({"place": np.flatnonzero(total), "value": total[total != 0]})
+
+    sums = map_batches(rows, add_up, "place long, value double").groupBy("place").sum("value").toArrow()
+    whole = np.zeros(shape)
+    whole.flat[sums[0].to_numpy()] = sums[1].to_numpy()
+    return whole
+
+
 def from_text(compute: Callable[[Texts], pa.Array], result_type: str) -> Column:
     """A column computed from each row's whole `text`, a bounded chunk of rows at a time."""
     _let_workers_import(SparkSession.active())

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from fleetgauge.llm.domains import fit_domains
-from fleetgauge.llm.mixing import Mix, apply_rates, mix_documents, mixing_rates
+from fleetgauge.llm.learning import SampleBound
+from fleetgauge.llm.mixing import Mix, apply_rates, fit_mix, mix_documents, mixing_rates
 from fleetgauge.llm.tokenizing import id_counter
 from tests.compare import plan_of, tuples
 from tests.fleet import frame
@@ -45,6 +46,7 @@ def test_unnamed_domains_keep_their_share_and_unknown_ones_are_ignored():
     [
         ([70, 30, 20], [10, 30, 8]),
         ([25, 75, 20], [25, 75, 20]),
+        ([7000, 30, 20], [7000, 30, 20]),
         ([70, 1e-9, 0], [70, 1e-9, 0]),
         ([0, 0, 0], [0, 0, 0]),
     ],
@@ -99,6 +101,38 @@ def test_rates_stay_within_their_bounds_when_the_targets_are_out_of_reach(docs,
     assert "The mix gives south" in caplog.text
 
 
+@pytest.mark.parametrize("max_rate", [4.0, 1.5])
+def test_the_totals_equal_those_of_a_dense_bounded_least_squares(docs, model, max_rate):
+    found = columns(mixing_rates(docs, model, Mix({"north": 1, "south": 1}, max_rate=max_rate)))
+    tokens = found["n_tokens"][:, None] * found["posterior"]
+    natural, rates = tokens.sum(axis=0), np.ones(len(tokens))
+    for document in np.tile(np.flatnonzero(found["n_tokens"]), 50):
+        own = tokens[document] / natural
+        step = (rates @ tokens - natural.mean()) @ own / (tokens[document] @ own)
+        rates[document] = np.clip(rates[document] - step, 0, max_rate)
+    assert found["rate"] @ tokens == pytest.approx(rates @ tokens, rel=0.01)
+
+
+def test_a_scarce_domain_stays_whole_and_the_others_set_the_size():
+    mix, natural = Mix({"a": 2, "b": 1, "c": 1, "d": 0}, size=None, max_rate=1.0), np.array([900.0, 100, 5, 9000])
+    assert mix.too_scarce("abcd", natural).tolist() == [False, False, True, False]
+    assert mix.targets("abcd", natural) == pytest.approx([200, 100, 5, 0])
+
+
+def test_every_labelled_domain_is_learned_however_small_the_sample(spark, docs):
+    labels = [(seed, dialect) for seed, dialect in DIALECTS.items() if dialect == "north" or seed == 5]
+    model = fit_domains(docs, frame(spark, "doc_id long, label string", labels), SampleBound(documents=20))
+    assert model.domains == ["north", "south"]
+    assert tuples(mixing_rates(docs, model, Mix({})).where("doc_id = 5"), "domain") == [("south",)]
+
+
+def test_too_few_steps_and_absent_domains_are_reported(docs, model):
+    mix = Mix({"north": 1, "south": 1, "west": 1}, max_steps=1)
+    fit = fit_mix(docs, model, mix)
+    assert not fit.has_converged and fit.target == pytest.approx([fit.natural.mean()] * 2)
+    assert {"The mix has no documents of west", "The mix had not converged after 1 steps"} <= set(fit.shortfalls(mix))
+
+
 def test_without_labels_all_documents_share_one_rate(spark):
     nothing = documents(spark, [])
     model, mix = fit_domains(nothing, nothing), Mix({"north": 1}, size=0.5)

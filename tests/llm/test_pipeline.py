@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetgauge.llm import jobs, jobs_sql
+from fleetgauge.session import save_pass
 from tests.compare import assert_rows, tuples
 from tests.fleet import frame
 from tests.llm.corpora import CLASHING, ODD_TEXTS, prose
@@ -46,6 +47,23 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, tmp_path, enc
     assert tuples(docs.where("doc_id = 0"), "piece", "start", "ids_crc32") == [(0, 0, checksum)]
 
 
+def test_null_and_empty_texts_go_through_every_stage_as_the_empty_text(spark, tmp_path):
+    frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
+    docs, kept = frame(spark, DOCUMENTS, [(1, None, None), (2, "", "en"), (3, prose(3), "en"), (None, None, None)]), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = save_pass(stage(spark, docs, str(tmp_path)))
+        kept.append(Counter(doc_id for (doc_id,) in tuples(docs, "doc_id")))
+    assert kept == [Counter([1, 2, 3, None]), *[Counter([1, 3])] * 4]
+    assert tuples(docs.where("doc_id = 1"), "length", "ids") == [(1, bytes(4))]
+
+
+@pytest.mark.parametrize("lone_id", [-6, 1_000_006, 1_000_028])
+def test_one_document_of_another_language_does_not_shrink_the_mix(spark, caplog, lone_id):
+    rows = [*((n, prose(n, 30), "en") for n in range(6000)), (lone_id, prose(1, 30, "south"), "es")]
+    assert corpus_pipeline.mix_to_target_weights(spark, frame(spark, DOCUMENTS, rows), "").count() == len(rows)
+    assert "keeps all of es, which is too scarce" in caplog.text
+
+
 def test_the_mix_keeps_all_of_a_corpus_in_one_language(spark):
     docs = frame(spark, DOCUMENTS, [(n, prose(n, 40), "en") for n in range(200)]).coalesce(2)
     assert corpus_pipeline.mix_to_target_weights(spark, docs, "").count() == 200
