@@ -1,5 +1,8 @@
 """Mining the token combinations that predict a label, and matching them through an inverted index.
 
+Tokens that occur in exactly the same examples, such as the hundreds of a site's tracking parameters, cannot be told
+apart by any label. One of them is mined for all, and a rule then takes any of them in its place.
+
 Only DataFrame functions and Spark's own FP-growth are used, so no Python runs on the executors.
 """
 
@@ -7,10 +10,10 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.primitives.joins import salted_join
+from fleetgauge.primitives.joins import before_fan_out, salted_join
 from fleetgauge.session import save_pass
 
 # FP-growth lists every frequent subset of a basket, so it never sees more than this many tokens per rule token.
@@ -31,20 +34,23 @@ class Pruning:
     max_tokens: int = 3
 
 
-def _contains_all(tokens: Column | str, wanted: Column | str) -> Column:
-    return F.size(F.array_except(wanted, tokens)) == 0
-
-
 def matching_rules(rows: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each row with every rule whose `pattern` is among the row's distinct `tokens`.
 
     A rule is filed under one `key`, its rarest token, so a row meets only the rules filed under its own tokens, and
-    each at most once. With `how="left"`, rows also come back once or more with nulls for a rule.
+    each at most once. With `how="left"`, rows also come back once or more with nulls for a rule. Rules may have
+    `choices`, a list of interchangeable tokens for each of theirs, the rarest first. `pattern` shows the row's own.
     """
-    keyed = rows.withColumn("key", F.explode_outer("tokens"))
-    filed = rules.select("key", F.struct(*(name for name in rules.columns if name != "key")).alias("filed"))
-    fitting = F.when(_contains_all("tokens", "filed.pattern"), F.col("filed"))
-    met = salted_join(keyed, filed, ["key"], how).withColumn("filed", fitting)
+    if "choices" not in rules.columns:
+        rarest_first = F.array_union(F.array("key"), "pattern")
+        rules = rules.withColumn("choices", F.transform(rarest_first, lambda token: F.array(token)))
+    described = F.struct(*(name for name in rules.columns if name != "key")).alias("filed")
+    filed = rules.select(F.explode(F.col("choices")[0]).alias("key"), described)
+    met = salted_join(rows.withColumn("key", F.explode_outer("tokens")), filed, ["key"], how)
+    own = F.transform("filed.choices", lambda choices: F.array_min(F.array_intersect(choices, "tokens")))
+    fits = (F.col("own")[0] == F.col("key")) & F.forall("own", F.isnotnull)
+    fitting = F.when(fits, F.col("filed").withField("pattern", F.sort_array("own")))
+    met = met.withColumn("own", own).withColumn("filed", fitting)
     return (met if how == "left" else met.where(F.col("filed").isNotNull())).select(*rows.columns, "key", "filed.*")
 
 
@@ -66,7 +72,7 @@ def _frequent_patterns(positives: DataFrame, tokens: DataFrame, least: int, max_
     ranked = tokens.select("key", F.format_string("%019d%s", "n_examples", "key").alias("item"))
     items = F.sort_array(F.collect_list("item")).alias("items")
     whole = salted_join(own, ranked, ["key"]).groupBy("example").agg(items)
-    baskets = save_pass(_small_baskets(whole.where(F.size("items") > 1), max_tokens))
+    baskets = save_pass(_small_baskets(before_fan_out(whole.where(F.size("items") > 1)), max_tokens))
     miner = FPGrowth(
         minSupport=min((least - 0.5) / max(baskets.count(), 1), 1.0),
         numPartitions=int(positives.sparkSession.conf.get("spark.sql.shuffle.partitions")),
@@ -76,30 +82,56 @@ def _frequent_patterns(positives: DataFrame, tokens: DataFrame, least: int, max_
     return save_pass(found.select(by_rarity[0].alias("key"), F.sort_array(by_rarity).alias("pattern")))
 
 
+def _worth_combining(singles: DataFrame, n_negatives: int, pruning: Pruning) -> DataFrame:
+    """One `key` for each set of inseparable tokens (`alike`) that could be part of a shortest rule of several.
+
+    Each token of such a rule must rule out some negative example, and none rules out more than those that lack it.
+    """
+    in_negatives = F.col("n_examples") - F.col("support")
+    helpful = singles.where((F.col("confidence") < pruning.min_confidence) & (in_negatives < n_negatives))
+    most_ruled_out = (pruning.max_tokens - 1) * (helpful.agg(F.max(n_negatives - in_negatives)).first()[0] or 0)
+    best_confidence = F.col("support") / (F.col("support") + F.greatest(in_negatives - most_ruled_out, F.lit(0)))
+    inseparable = helpful.where(best_confidence >= pruning.min_confidence).groupBy("n_examples", "signature")
+    return save_pass(inseparable.agg(F.min("key").alias("key"), F.sort_array(F.collect_list("key")).alias("alike")))
+
+
+def _with_choices(rules: DataFrame, tokens: DataFrame) -> DataFrame:
+    parts = rules.withColumnRenamed("key", "rarest").withColumn("key", F.explode("pattern"))
+    found = salted_join(parts, tokens.select("key", "alike"), ["key"])
+    choices = F.sort_array(F.collect_list(F.struct(F.col("key") != F.col("rarest"), "alike")))["alike"]
+    rule = [F.col("rarest").alias("key"), "pattern", "support", "confidence"]
+    return found.groupBy(*rule).agg(choices.alias("choices"))
+
+
 def mine_rules(examples: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Find exactly the shortest token combinations that pass `pruning`, counted over all examples.
 
     An example has a unique `example` name, distinct `tokens` and a boolean `positive`. A rule has its sorted
-    `pattern`, the `key` to file it under, its `support` in positive examples, and its `confidence`.
+    `pattern`, the `key` to file it under, its `support` in positive examples, its `confidence`, and the `choices` of
+    tokens that it stands for.
     """
-    examples = save_pass(examples.select("example", "tokens", "positive"))
+    examples = save_pass(before_fan_out(examples.select("example", "tokens", "positive")))
     positives = examples.where("positive")
-    least = max(math.ceil(pruning.min_support * positives.count()), pruning.min_examples, 1)
+    n_positives, n_examples = examples.agg(F.count_if("positive"), F.count("*")).first()
+    least = max(math.ceil(pruning.min_support * n_positives), pruning.min_examples, 1)
     is_confident = F.col("confidence") >= pruning.min_confidence
 
     def well_supported(fits: DataFrame) -> DataFrame:
+        signature = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "example")) for seed in range(2))).alias("signature")
         counted = fits.groupBy("key", "pattern").agg(
-            F.count("*").alias("n_examples"), F.count_if("positive").alias("support")
+            F.count("*").alias("n_examples"), F.count_if("positive").alias("support"), signature
         )
         frequent = counted.where(F.col("support") >= least)
         return save_pass(frequent.withColumn("confidence", F.col("support") / F.col("n_examples")))
 
-    by_token = examples.select(F.explode("tokens").alias("key"), "positive")
+    by_token = examples.select(F.explode("tokens").alias("key"), "example", "positive")
     singles = well_supported(by_token.withColumn("pattern", F.array("key")))
-    # A token that is a rule by itself can't be part of a shortest longer one.
-    patterns = _frequent_patterns(positives, singles.where(~is_confident), least, pruning.max_tokens)
+    tokens = _worth_combining(singles, n_examples - n_positives, pruning)
+    patterns = _frequent_patterns(positives, tokens, least, pruning.max_tokens)
     longer = well_supported(matching_rules(examples, patterns)).where(is_confident)
     as_rows = longer.select(F.col("pattern").alias("tokens"))
     extensions = matching_rules(as_rows, longer).where(F.size("pattern") < F.size("tokens"))
     shortest = longer.join(extensions.select(F.col("tokens").alias("pattern")), "pattern", "left_anti")
-    return save_pass(singles.where(is_confident).unionByName(shortest).drop("n_examples"))
+    combined = _with_choices(shortest, tokens)
+    alone = singles.where(is_confident).withColumn("choices", F.array("pattern"))
+    return save_pass(combined.union(alone.select(*combined.columns)))

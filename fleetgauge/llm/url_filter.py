@@ -64,15 +64,14 @@ def _with_site_rule(rows: DataFrame, rules: Sequence[SiteRule]) -> DataFrame:
     return parsed.withColumns({"rule": longest[0], "verdict": longest[1]})
 
 
-def learn_url_rules(reviews: DataFrame, site_rules: Sequence[SiteRule] = (), pruning: Pruning = Pruning()) -> DataFrame:
+def learn_url_rules(reviews: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """Mine the token combinations of blocked URLs; see `mine_rules` for the result.
 
-    `reviews` has a `url` and whether it was `blocked`, null if nobody judged it. A site rule that fits a URL labels
-    it instead, which lets the mined rules carry the site rules over to other spellings of the same sites. A URL
-    counts once however often it occurs, and as blocked if any review says so. Null and unlabelled URLs are ignored.
+    `reviews` has a `url` and whether it was `blocked`, null if nobody judged it. Site rules play no part: what they
+    leave open would look unlike anything allowed. A URL counts once however often it occurs, with all its tokens, and
+    as blocked if any review says so. Null and unlabelled URLs are ignored, so without reviews there is no rule.
     """
-    ruled = _with_site_rule(reviews.select("url", "blocked"), site_rules)
-    labelled = ruled.select("url", F.coalesce(F.col("verdict") == "block", "blocked").alias("blocked")).dropna()
+    labelled = reviews.select("url", "blocked").dropna()
     urls = labelled.groupBy(F.col("url").alias("example")).agg(F.bool_or("blocked").alias("positive"))
     return mine_rules(urls.withColumn("tokens", url_tokens(F.col("example"))), pruning)
 
@@ -83,7 +82,8 @@ def judge_urls(pages: DataFrame, site_rules: Sequence[SiteRule], learned: DataFr
     The longest site rule that fits decides, and is returned as `rule`; a tie goes to the longer host, then to
     "block". Without one, a page is blocked if a `learned` rule fits. The most confident of those, then the best
     supported, is returned as `pattern` and `confidence` in either case. A null or malformed URL has an empty `host` and
-    `path` and is allowed. Rows equal in id and URL count once, and a null id is an id like any other.
+    `path` and is allowed. Rows equal in id and URL count once, and a null id is an id like any other. A URL is
+    never cut. Other columns are ignored whatever their names, and an empty table stays empty.
     """
     urls = pages.select("page_id", F.col("url").cast("string").alias("url"))
     met = matching_rules(urls.withColumn("tokens", url_tokens(F.col("url"))), learned, "left")

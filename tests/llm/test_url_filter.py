@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.association_rules import Pruning, mine_rules
-from fleetgauge.llm.jobs import SITE_RULES
+from fleetgauge.llm.jobs import SITE_RULES, url_verdicts
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
 from tests.compare import assert_rows, plan_of, tuples
 from tests.fleet import frame
@@ -69,7 +69,7 @@ def test_mined_rules_block_unseen_sites_unless_a_site_rule_allows_them(spark):
     names = {"free-bets": True, "free-books": False, "no-bets": False, "unreviewed": None}
     reviews = [(f"http://{name}.site{n}.org/{n}", blocked) for name, blocked in names.items() for n in range(20)]
     reviews += [("http://one-page.org/", True)] * 50 + [(None, True)]
-    learned = learn_url_rules(frame(spark, "url string, blocked boolean", reviews).coalesce(2), SITE_RULES)
+    learned = learn_url_rules(frame(spark, "url string, blocked boolean", reviews).coalesce(2))
     assert tuples(learned, "pattern", "support", "confidence") == [(["host:bets", "host:free"], 20, 1.0)]
     cases = {
         "http://BETS.for.free.com/": "block",
@@ -82,6 +82,31 @@ def test_mined_rules_block_unseen_sites_unless_a_site_rule_allows_them(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(judged))
 
 
+def test_hundreds_of_inseparable_tokens_are_mined_as_one_and_each_still_counts(spark):
+    first, second = ("/".join(f"{letter}{number}" for number in range(300)) for letter in "ab")
+    paths = {f"{first}/{second}": True, first: False, second: False}
+    reviews = [(f"http://site{n}.org/{path}", blocked) for path, blocked in paths.items() for n in range(12)]
+    learned = learn_url_rules(frame(spark, "url string, blocked boolean", reviews))
+    assert tuples(learned, "pattern", "support", "confidence") == [(["path:a0", "path:b0"], 12, 1.0)]
+    cases = {"http://x/b7/a299/a5": ["path:a299", "path:b7"], f"http://x/{first}": None}
+    cases[reviews[0][0]] = ["path:a0", "path:b0"]
+    assert_rows(judge_urls(pages(spark, list(enumerate(cases))), [], learned).select("url", "pattern"), cases.items())
+
+
+def test_the_job_learns_from_labels_alone(spark, tmp_path):
+    def blocked_by_mining(name, labels):
+        pages(spark, list(enumerate(urls))).write.parquet(f"{tmp_path}/{name}/pages.parquet")
+        frame(spark, "doc_id long, quality int, toxic int", labels).write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        verdicts = tuples(url_verdicts(spark, f"{tmp_path}/{name}"), "page_id", "rule", "verdict")
+        assert [row[1:] for row in sorted(verdicts)[60:]] == [("example.com/de/", "block")] * 20
+        return {page_id for page_id, rule, verdict in verdicts if rule is None and verdict == "block"}
+
+    urls = [f"http://s{n}.example.com/{path}" for path in ("free/bets", "free/x", "no/bets", "de/") for n in range(20)]
+    assert blocked_by_mining("unlabelled", []) == set()
+    labels = [(page_id, int(page_id >= 8), int(8 <= page_id < 20)) for page_id in range(60) if page_id % 20 < 15]
+    assert blocked_by_mining("labelled", labels) == set(range(20))
+
+
 def test_no_pages_give_no_rules_and_no_verdicts(spark):
     learned = learn_url_rules(frame(spark, "url string, blocked boolean", []))
     assert learned.isEmpty() and judge_urls(pages(spark, []), [], learned).isEmpty()
