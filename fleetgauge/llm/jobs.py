@@ -21,7 +21,7 @@ from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens
 from fleetgauge.llm.token_store import write_token_store
 from fleetgauge.llm.tokenizing import id_counter
-from fleetgauge.llm.toxicity import estimate_prior, fit_toxicity, one_label_per_text, score_toxicity
+from fleetgauge.llm.toxicity import Originals, estimate_prior, fit_toxicity, score_toxicity
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
 from fleetgauge.llm.warc import parse_records, record_bytes, write_warc_files
 from fleetgauge.llm.web_archive import archive_pages, index_captures
@@ -121,15 +121,15 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages").select("page_id", "url")
     blocked = ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("blocked")
     reviews = read_table(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), blocked)
-    learned = learn_url_rules(pages.join(reviews, "page_id", "left"), SITE_RULES)
+    learned = learn_url_rules(pages.join(reviews, "page_id"))
     return judge_urls(pages, SITE_RULES, learned).drop("url").withColumn("pattern", F.array_join("pattern", " "))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity. Clean labels serve only to estimate the share of toxic documents."""
     docs, labels = read_table(spark, folder, "documents"), _training_labels(spark, folder, "toxic", TOXICITY_HELD_OUT)
-    prior = estimate_prior(one_label_per_text(docs, labels))
-    model = fit_toxicity(docs, labels.where(F.col("label") == 1), prior)
+    corpus = Originals(docs)
+    model = fit_toxicity(corpus, labels.where(F.col("label") == 1), estimate_prior(corpus.labels(labels)))
     return _predictions(score_toxicity(docs, model), TOXICITY_HELD_OUT)
 
 

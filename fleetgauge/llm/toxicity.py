@@ -7,6 +7,9 @@ how a model would otherwise overfit (Kiryo, Niu, du Plessis and Sugiyama, 2017).
 
 The model is linear in the damped counts of learned terms. Counts are not divided by the text's length, so abuse
 at the end of a long document still shows.
+
+The unlabelled half of the risk is the whole corpus. Every document's few telling terms are stored once, and each step
+of the descent sums the gradient over that narrow table in Spark.
 """
 
 import string
@@ -19,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.corpus import id_and_text, one_per_id, whole_text
+from fleetgauge.llm.corpus import id_and_text, one_per_id, without_documents
 from fleetgauge.llm.learning import SampleBound, Weights, descend, draw_sample, sigmoid
-from fleetgauge.llm.tasks import Batches, from_text, map_batches, to_lists, values_of
+from fleetgauge.llm.simhash import simhash_duplicates
+from fleetgauge.llm.tasks import Batches, from_text, map_batches, summed, to_lists, values_of
 from fleetgauge.llm.texts import WHITE_SPACE, Texts, in_chunks, owners_of
 from fleetgauge.session import save_pass
 
@@ -35,18 +39,17 @@ STEM_LETTERS = (3, 4, 5, 6)
 LEAST_EVIDENCE = 3.0
 LEAST_PRECISION = 0.3
 
-TRAINING_STEPS = 400
-LEARNING_RATE = 0.1
+TRAINING_STEPS = 60
+LEARNING_RATE = 0.3
 
 # A term's weight is penalised the less, the stronger its evidence is.
 TERM_PENALTY = 7.5
 LENGTH_PENALTY = 0.05
 
 CONFIRMED_BOUND = SampleBound(documents=10_000, text_bytes=48 << 20)
-UNLABELLED_BOUND = SampleBound(documents=30_000, text_bytes=128 << 20)
 
-# This bounds the broadcast that finds repeated texts. Fewer buckets shuffle more texts, but change no count.
-COPY_BUCKETS = 1 << 22
+# Texts are near copies if their SimHash fingerprints differ in at most so many bits.
+COPY_DISTANCE = 3
 
 
 def _terms_of(words: pa.Array) -> list[pa.Array]:
@@ -93,14 +96,33 @@ def _logits(weights: Weights, counts: Counts) -> np.ndarray:
     return np.bincount(counts.text, signs, len(counts.n_words)) + _length_features(counts) @ weights["length"]
 
 
-def nonnegative_risk(logits: np.ndarray, confirmed: np.ndarray, prior: float) -> tuple[float, np.ndarray]:
-    """The non-negative positive-unlabelled risk under the sigmoid loss, and its derivative by each logit."""
-    scores = sigmoid(logits)
-    as_toxic = prior * confirmed / confirmed.sum()
-    as_clean = ~confirmed / (~confirmed).sum() - as_toxic
-    if as_clean @ scores < 0:
-        as_clean = np.zeros(len(scores))
-    return as_toxic @ (1 - scores) + as_clean @ scores, (as_clean - as_toxic) * scores * (1 - scores)
+def nonnegative_risk(confirmed: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
+    """The non-negative positive-unlabelled risk under the sigmoid loss, followed by its derivatives.
+
+    Each argument is the mean score of such texts, followed by that mean's derivatives.
+    """
+    as_toxic, as_clean = -prior * confirmed, unlabelled - prior * confirmed
+    as_toxic[0] += prior
+    return as_toxic + as_clean if as_clean[0] >= 0 else as_toxic
+
+
+def mean_scores(examples: DataFrame, weights: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """The arguments of `nonnegative_risk` from one pass over `term_counts`: derivatives by `length`, then by `root`."""
+    root = weights["root"]
+
+    def sums(batch: pa.RecordBatch) -> np.ndarray:
+        parts = pc.list_parent_indices(batch["term"]), batch["term"].flatten(), batch["count"].flatten()
+        counts = Counts(*(part.to_numpy() for part in parts), values_of(batch, "n_words"))
+        scores, confirmed, totals = sigmoid(_logits(weights, counts)), values_of(batch, "confirmed"), []
+        for chosen in (confirmed, ~confirmed):
+            n_texts = values_of(batch, "n_texts") * chosen
+            slopes = n_texts * scores * (1 - scores)
+            by_term = np.bincount(counts.term, slopes[counts.text] * np.sqrt(counts.count), len(root))
+            totals.append([n_texts.sum(), n_texts @ scores, *slopes @ _length_features(counts), *2 * root * by_term])
+        return np.array(totals)
+
+    confirmed, unlabelled = summed(examples, sums, (2, 4 + len(root)))
+    return confirmed[1:] / confirmed[0], unlabelled[1:] / unlabelled[0]
 
 
 @dataclass(frozen=True)
@@ -116,18 +138,16 @@ class ToxicityModel:
         return cls([], {"root": np.zeros(0), "length": np.array([-100.0, 0.0])})
 
     @classmethod
-    def fit(cls, evidence: dict[str, float], counts: Counts, confirmed: np.ndarray, prior: float) -> Self:
-        """Fit to texts that are `confirmed` toxic or else unlabelled; there must be some of each."""
-        values, lengths = np.sqrt(counts.count), _length_features(counts)
-        one_example = prior / confirmed.sum()
+    def fit(cls, evidence: dict[str, float], examples: DataFrame, n_confirmed: int, prior: float) -> Self:
+        """Fit to the `term_counts` of texts that are confirmed toxic or else unlabelled; there must be some of each."""
+        one_example = prior / n_confirmed
         penalties = one_example * TERM_PENALTY / np.array(list(evidence.values())) ** 2
 
         def gradients(weights: Weights) -> Weights:
-            _, slopes = nonnegative_risk(_logits(weights, counts), confirmed, prior)
-            by_term = np.bincount(counts.term, slopes[counts.text] * values, len(evidence))
+            _, by_length, by_root = np.split(nonnegative_risk(*mean_scores(examples, weights), prior), [1, 3])
             return {
-                "root": 2 * weights["root"] * (by_term + penalties * weights["root"] ** 2),
-                "length": slopes @ lengths + one_example * LENGTH_PENALTY * weights["length"],
+                "root": by_root + 2 * penalties * weights["root"] ** 3,
+                "length": by_length + one_example * LENGTH_PENALTY * weights["length"],
             }
 
         start = {"root": np.full(len(evidence), 0.1), "length": np.array([np.log(prior / (1 - prior)), 0.0])}
@@ -142,38 +162,46 @@ class ToxicityModel:
         return from_text(self.read, "double")
 
 
-def _digest() -> Column:
-    return F.unhex(F.sha2(whole_text(), 256)).alias("digest")
+class Originals:
+    """A corpus in groups of near copies. A copy is no new evidence, even with a word changed, so a group counts once.
 
+    Rows that share an id count once (`one_per_id`), and a row without one goes by a hash of its text.
+    """
 
-def _weighted_texts(docs: DataFrame) -> tuple[DataFrame, int]:
-    """Rows of `text` and `weight` in which each distinct text adds up to 1, and the number of distinct texts.
+    def __init__(self, docs: DataFrame):
+        self.docs = one_per_id(id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.xxhash64("text"))))
+        self._groups = save_pass(simhash_duplicates(self.docs, max_distance=COPY_DISTANCE))
 
-    Every row weighs 1, and one more row per repeated text takes back its copies. Only the texts that share a hash
-    bucket with a repeated one are shuffled for that.
-    """
-    texts = docs.select(whole_text().alias("text"), _digest())
-    copies = save_pass(texts.groupBy("digest").agg(F.count("*").alias("n_copies")))
-    bucket = F.pmod(F.xxhash64("digest"), F.lit(COPY_BUCKETS)).alias("bucket")
-    repeated = copies.where(F.col("n_copies") > 1).select(bucket).distinct()
-    suspects = texts.select("text", bucket).join(F.broadcast(repeated), "bucket", "left_semi")
-    surplus = suspects.groupBy("text").agg((1 - F.count("*")).alias("weight")).where(F.col("weight") < 0)
-    return texts.select("text", F.lit(1).alias("weight")).unionByName(surplus), copies.count()
+    def count(self) -> int:
+        return self._groups.where("kept").count()
+
+    def texts(self) -> DataFrame:
+        """The text with the least id of each group."""
+        return without_documents(self.docs, self._groups.where("NOT kept")).select("text")
+
+    def labels(self, labels: DataFrame) -> DataFrame:
+        """Each labelled group's greatest `label`, with the least `doc_id` that has it.
 
+        Rows without an id and labels other than 0 and 1 are ignored. An id that the corpus lacks is a group of its own.
+        """
+        usable = labels.select("doc_id", "label").dropna().where(F.col("label").isin(0, 1)).distinct()
+        by_group = usable.join(self._groups, "doc_id", "left").groupBy(F.coalesce("component_id", "doc_id"))
+        chosen = F.min_by("doc_id", F.struct(-F.col("label"), "doc_id")).alias("doc_id")
+        return by_group.agg(chosen, F.max("label").alias("label")).select("doc_id", "label")
 
-def _telling_terms(positives: DataFrame, n_confirmed: int, docs: DataFrame, prior: float) -> dict[str, float]:
-    """The terms that set confirmed examples apart from the whole corpus, with their evidence, strongest first."""
-    corpus, n_texts = _weighted_texts(docs)
-    examples = positives.select("text", F.lit(1).alias("weight"), "confirmed")
-    examples = examples.unionByName(corpus.withColumn("confirmed", F.lit(False)))
+
+def _telling_terms(examples: DataFrame, n_confirmed: int, n_texts: int, prior: float) -> dict[str, float]:
+    """The terms that set confirmed examples apart from the whole corpus, with their evidence, strongest first.
+
+    Each occurs in the bounded sample of confirmed texts, so their number doesn't grow with the corpus.
+    """
 
     def tally(batches: Batches) -> Batches:
         for batch in batches:
             for rows, texts in in_chunks(batch["text"]):
                 counts, terms = count_terms(texts)
-                confirmed, weight = (values_of(batch, name)[rows][counts.text] for name in ("confirmed", "weight"))
-                sums = (np.bincount(counts.term, weight * chosen, len(terms)) for chosen in (confirmed, ~confirmed))
-                tallies = [total.astype(np.int64) for total in sums]
+                confirmed = values_of(batch, "confirmed")[rows][counts.text]
+                tallies = [np.bincount(counts.term[chosen], minlength=len(terms)) for chosen in (confirmed, ~confirmed)]
                 yield pa.record_batch([terms, *tallies], ["term", "in_confirmed", "in_unlabelled"])
 
     seen, expected = F.sum("in_confirmed"), (F.sum("in_unlabelled") + 1) * (n_confirmed / (n_texts + 1))
@@ -186,8 +214,8 @@ def _telling_terms(positives: DataFrame, n_confirmed: int, docs: DataFrame, prio
     return dict(scored.orderBy(F.desc("evidence"), "term").select("term", "evidence").collect())
 
 
-def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[Counts, np.ndarray]:
-    """The examples' counts of the chosen terms, and which examples are confirmed."""
+def term_counts(examples: DataFrame, terms: list[str]) -> DataFrame:
+    """Store each text's `count` of each `term` that it has, and its `n_words`. Texts alike in these share a row."""
 
     def sparse_rows(texts: Texts) -> pa.StructArray:
         counts, _ = count_terms(texts, pa.array(terms, pa.string()))
@@ -196,68 +224,44 @@ def _collect_counts(examples: DataFrame, terms: list[str]) -> tuple[Counts, np.n
         return pa.StructArray.from_arrays(parts, ["term", "count", "n_words"])
 
     row = from_text(sparse_rows, "term array<long>, count array<long>, n_words long")
-    table = examples.select("confirmed", "doc_id", row.alias("row")).toArrow()
-    table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
-    term, count, n_words = table["row"].combine_chunks().flatten()
-    parts = (pc.list_parent_indices(term), term.flatten(), count.flatten(), n_words)
-    return Counts(*(part.to_numpy() for part in parts)), table["confirmed"].to_numpy()
-
-
-def one_label_per_text(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Merge the labels of equal texts into their least `doc_id` and greatest `label`, comparing only digests.
-
-    Rows without an id and labels other than 0 and 1 are ignored. An id that `docs` lacks counts as a text of its own.
-    """
-    usable = labels.select("doc_id", "label").dropna().where(F.col("label").isin(0, 1))
-    known = usable.join(one_per_id(id_and_text(docs)).select("doc_id", _digest()), "doc_id", "left")
-    by_text = known.groupBy("digest", F.when(F.col("digest").isNull(), F.col("doc_id")))
-    return by_text.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label")).select("doc_id", "label")
+    rows = examples.select("confirmed", row.alias("row")).select("confirmed", "row.*")
+    return save_pass(rows.groupBy(*rows.columns).agg(F.count("*").alias("n_texts")))
 
 
 def estimate_prior(labels: DataFrame) -> float:
     """The share of toxic documents (`label` 1) in a random audit, smoothed so that it is never 0 or 1.
 
-    An audit that may hold copies goes through `one_label_per_text` first.
+    An audit that may hold copies goes through `Originals.labels` first.
     """
     label = F.col("label")
     return labels.agg((F.count_if(label == 1) + 1) / (F.count_if(label.isin(0, 1)) + 2)).first()[0]
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    confirmed: DataFrame,
-    prior: float,
-    confirmed_bound: SampleBound = CONFIRMED_BOUND,
-    unlabelled_bound: SampleBound = UNLABELLED_BOUND,
+    docs: DataFrame | Originals, confirmed: DataFrame, prior: float, confirmed_bound: SampleBound = CONFIRMED_BOUND
 ) -> ToxicityModel:
-    """Fit to a sample of the documents whose `doc_id` is in `confirmed`, and to a sample of all documents.
-
-    Terms are chosen against their frequency in every row of `docs`; the second sample only serves to fit their weights.
+    """Fit to a sample of the documents whose `doc_id` is in `confirmed`, and to all documents as unlabelled text.
 
-    A copy is no new evidence, so equal texts count once, and as confirmed if any of them is. `prior` is the share of
-    toxic texts among the distinct ones. Only the text is an input. Null and repeated ids in `confirmed` are ignored.
-    If it names no document, the model scores everything 0.
+    A group of near copies counts once, and as confirmed if any of them is. `prior` is the share of toxic ones among
+    those groups. Only the text is an input. Null and repeated ids in `confirmed` are ignored. If it names no document,
+    as in an empty table, the model scores everything 0.
     """
     if not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1")
-
-    def sample(ids: DataFrame, is_confirmed: bool, bound: SampleBound) -> DataFrame:
-        labels = one_label_per_text(docs, ids.select("doc_id", F.lit(int(is_confirmed)).alias("label")))
-        return draw_sample(docs, labels, bound).select("doc_id", F.lit(is_confirmed).alias("confirmed"), "text")
-
-    positives, unlabelled = sample(confirmed, True, confirmed_bound), sample(docs, False, unlabelled_bound)
-    n_confirmed = positives.count()
-    if not n_confirmed or unlabelled.isEmpty():
+    corpus = docs if isinstance(docs, Originals) else Originals(docs)
+    labels = corpus.labels(confirmed.select("doc_id", F.lit(1).alias("label")))
+    positives = draw_sample(corpus.docs, labels, confirmed_bound).select("text", F.lit(True).alias("confirmed"))
+    if not (n_confirmed := positives.count()):
         return ToxicityModel.harmless()
-    examples = positives.unionByName(unlabelled)
-    evidence = _telling_terms(positives, n_confirmed, docs, prior)
-    return ToxicityModel.fit(evidence, *_collect_counts(examples, list(evidence)), prior)
+    examples = positives.union(corpus.texts().withColumn("confirmed", F.lit(False)))
+    evidence = _telling_terms(examples, n_confirmed, corpus.count(), prior)
+    return ToxicityModel.fit(evidence, term_counts(examples, list(evidence)), n_confirmed, prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Return every row's `doc_id` and the `score` of its whole text, from 0 to 1. Nothing is shuffled.
 
     A null or empty text is scored as a text without terms. Repeated rows and rows without an id are scored like
-    any other.
+    any other. Other columns are ignored whatever their names, and an empty table stays empty.
     """
     return docs.select("doc_id", model.score().alias("score"))

@@ -1,6 +1,7 @@
 """The quality and toxicity classifiers: their gradients, their samples, and their accuracy on held-out documents."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,23 @@ def test_a_text_is_described_alike_whatever_lies_beside_it():
     assert np.diff(together.bounds).tolist() == [1] * 7 + [313, 3, 3, 1]
 
 
+def test_the_network_equals_a_plain_loop_over_each_documents_passages():
+    draw, texts = np.random.default_rng(0), [prose(1, 200), junk(1), ""]
+    weights = {name: draw.normal(0, 0.3, own.shape) for name, own in quality.initial_weights(draw, 0.5).items()}
+
+    def plain_score(text):
+        pooled = total = 0
+        for features in describe_passages(Texts.of(pa.array([text]))).features:
+            encoded = np.maximum(features @ weights["encoder"] + weights["encoder_bias"], 0)
+            gated = np.tanh(encoded @ weights["signal"]) / (1 + np.exp(-encoded @ weights["gate"]))
+            attention = np.exp(gated @ weights["salience"])
+            pooled, total = pooled + attention * encoded, total + attention
+        return 1 / (1 + np.exp(-pooled / total @ weights["judge"] - weights["judge_bias"][0]))
+
+    scores = quality.forward(weights, describe_passages(Texts.of(pa.array(texts)))).scores
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_the_attention_network_has_the_gradient_of_its_loss():
     draw, labels = np.random.default_rng(0), np.array([1, 0, 0])
     bags = describe_passages(Texts.of(pa.array([prose(1, 200), junk(1), ""])))
@@ -86,13 +104,30 @@ def test_without_labels_every_document_is_as_likely_good_as_not(spark):
 
 
 def test_the_risk_corrects_for_the_prior_and_never_goes_negative():
-    confirmed = np.array([True, False, False, False, False])
-    right, wrong, overfitted = ([50, 50, -50, -50, -50], [-50, -50, 50, 50, 50], [50, -50, -50, -50, -50])
-    risks = [toxicity.nonnegative_risk(np.array(logits), confirmed, 0.25)[0] for logits in (right, wrong, overfitted)]
+    right, wrong, overfitted = (1.0, 0.25), (0.0, 0.75), (1.0, 0.0)
+    risks = [toxicity.nonnegative_risk(*np.array([means]).T, 0.25)[0] for means in (right, wrong, overfitted)]
     assert risks == pytest.approx([0, 1, 0])
-    logits, nudge = np.linspace(-1, 1, 5), np.arange(5) * 1e-7
-    (risk, slopes), (nudged, _) = (toxicity.nonnegative_risk(at, confirmed, 0.25) for at in (logits, logits + nudge))
-    assert nudged - risk == pytest.approx(slopes @ nudge, rel=1e-4)
+
+
+@pytest.mark.parametrize("prior", [0.2, 0.95])
+def test_the_distributed_risk_and_its_gradient_equal_those_of_a_plain_loop(spark, prior):
+    terms, parameters = ["blorf", "snivvet", "th"], np.array([-2.0, 0.5, 1.2, 0.9, 0.3])
+    rows = [(abusive(seed) if seed % 3 == 0 else prose(seed % 7), seed % 6 == 0) for seed in range(60)] + [("", False)]
+
+    def plain_risk(constant, by_length, *roots):
+        scores = {True: [], False: []}
+        for text, is_confirmed in rows:
+            words = re.findall(r"\w+", text.lower())
+            signs = sum(root**2 * words.count(term) ** 0.5 for term, root in zip(terms, roots, strict=True))
+            logit = constant + by_length * np.log10(1 + len(words) / 100) + signs
+            scores[is_confirmed].append(1 / (1 + np.exp(-logit)))
+        confirmed, unlabelled = np.mean(scores[True]), np.mean(scores[False])
+        return prior * (1 - confirmed) + max(unlabelled - prior * confirmed, 0)
+
+    examples = toxicity.term_counts(frame(spark, "text string, confirmed boolean", rows), terms).repartition(3)
+    means = toxicity.mean_scores(examples, {"length": parameters[:2], "root": parameters[2:]})
+    slopes = [(plain_risk(*parameters + step) - plain_risk(*parameters - step)) / 2e-6 for step in 1e-6 * np.eye(5)]
+    assert toxicity.nonnegative_risk(*means, prior) == pytest.approx([plain_risk(*parameters), *slopes], rel=1e-5)
 
 
 def test_toxicity_is_learned_from_a_few_confirmed_documents(spark):
@@ -107,14 +142,15 @@ def test_toxicity_is_learned_from_a_few_confirmed_documents(spark):
     assert {doc_id for doc_id, score in found if score >= 0.3} == set(range(0, 601, 5))
 
 
-def test_hundreds_of_copies_of_a_long_toxic_document_change_no_score(spark, tmp_path):
+def test_hundreds_of_exact_and_near_copies_of_a_long_toxic_document_change_no_score(spark, tmp_path):
     rows = [(seed, abusive(seed) if seed % 5 == 0 else prose(seed)) for seed in range(600)]
     rant = " ".join([abusive(600), *rare_words(4000)])
 
     def scores(n_copies: int) -> dict[int, float]:
         copies, folder = range(600, 600 + n_copies), f"{tmp_path}/{n_copies}"
         audit = [*((seed, int(seed % 5 == 0)) for seed in range(300)), *((doc_id, 1) for doc_id in copies)]
-        documents(spark, rows + [(doc_id, rant) for doc_id in copies]).write.parquet(f"{folder}/documents.parquet")
+        rants = [(doc_id, f"{rant} added{doc_id}" if doc_id % 3 else rant) for doc_id in copies]
+        documents(spark, rows + rants).write.parquet(f"{folder}/documents.parquet")
         frame(spark, "doc_id long, toxic int", audit).write.parquet(f"{folder}/labels.parquet")
         return dict(tuples(jobs.toxicity_scores(spark, folder), "doc_id", "score"))
 
@@ -133,15 +169,12 @@ def test_every_telling_term_is_kept_however_many_are_stronger(spark):
     assert {doc_id for doc_id, score in tuples(toxicity.score_toxicity(docs, model)) if score >= 0.3} == set(range(60))
 
 
-def test_terms_are_chosen_against_the_whole_corpus_whatever_the_unlabelled_sample(spark):
+def test_terms_are_chosen_against_the_whole_corpus(spark):
     rows = [(seed, f"{abusive(seed)} hello" if seed % 5 == 0 else prose(seed)) for seed in range(300)]
     greetings, copies = [(None, f"hello {prose(seed)}") for seed in range(300, 600)], [(None, "blorf")] * 700
     docs = documents(spark, rows + greetings + copies)
-    whole, sampled = (
-        toxicity.fit_toxicity(docs, docs.where("doc_id % 10 = 0"), 0.1, unlabelled_bound=SampleBound(n_documents)).terms
-        for n_documents in (1000, 5)
-    )
-    assert sampled == whole and "hello" not in whole and set(map(str.lower, INSULTS)) <= set(whole)
+    terms = toxicity.fit_toxicity(docs, docs.where("doc_id % 10 = 0"), 0.1).terms
+    assert "hello" not in terms and set(map(str.lower, INSULTS)) <= set(terms)
 
 
 def test_texts_without_words_give_no_terms(spark):
@@ -152,7 +185,7 @@ def test_texts_without_words_give_no_terms(spark):
 def test_equal_texts_share_one_label(spark):
     docs = documents(spark, with_odd_rows([(1, "a"), (2, "a"), (3, None), (4, ""), (5, "b"), (6, "b")]))
     labels = frame(spark, LABELS, [(1, 0), (2, 1), (3, 0), (4, 0), (5, 7), (6, 1), (6, 1), (8, 0), (9, 0), (None, 1)])
-    assert sorted(tuples(toxicity.one_label_per_text(docs, labels))) == [(1, 1), (3, 0), (6, 1), (8, 0), (9, 0)]
+    assert sorted(tuples(toxicity.Originals(docs).labels(labels))) == [(2, 1), (3, 0), (6, 1), (8, 0), (9, 0)]
 
 
 def test_without_confirmed_documents_nothing_is_toxic(spark):
