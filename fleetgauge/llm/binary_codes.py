@@ -43,7 +43,9 @@ def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray
     return (signs / (factors[:, None] * np.float32(np.sqrt(n_dimensions)))) @ rotated.T
 
 
-def least_plausible_estimate(factors: np.ndarray, n_dimensions: int, cosine: float, n_sigmas: float) -> np.ndarray:
+def least_plausible_estimate(
+    factors: np.ndarray, n_dimensions: int, cosine: float | np.ndarray, n_sigmas: float
+) -> np.ndarray:
     """For each coded vector, the estimate below which a true cosine of `cosine` or more is ruled out.
 
     The chance of ruling one out wrongly is at most exp(-n_sigmas² / 2).

@@ -1,10 +1,12 @@
 """Near-duplicate embeddings, screened by binary codes and confirmed by exact cosines.
 
-The distinct vectors of one label form a *space*. A large space is divided into cells around random directions, and
-a crowded cell into tiles, so that no task holds more than a tile. A vector lives in one tile, and its code visits
-every tile of the cells that could hold a neighbour. Only where the confidence bound of `binary_codes` leaves a
-candidate does the vector itself follow, and only candidates are recomputed. Tasks pass on counts and spanning stars,
-never pairs.
+The distinct vectors of one label form a *space*. Real embeddings share much of their direction, so the search works on
+*residuals*: what is left of each unit vector after its space's mean. They lie as far apart as the vectors do.
+
+A large space is divided into cells around random directions from the mean, and a crowded cell into tiles, so that no
+task holds more than a tile. A vector lives in one tile, and its residual's code visits every tile of the cells that
+could hold a neighbour. Only where the confidence bound of `binary_codes` leaves a candidate does the vector itself
+follow, and only candidates are recomputed. Tasks pass on counts and spanning stars, never pairs.
 """
 
 from collections.abc import Callable, Iterator
@@ -31,8 +33,11 @@ MAX_CELLS = 16_384
 # A task compares about so many pairs in one matrix product.
 PAIRS_AT_ONCE = 1 << 20
 
+# From this share of candidates among the pairs of a block, one product of all is cheaper than picking theirs out.
+DENSE_SHARE = 1 / 64
+
 _TILE = ["space", "cell", "tile"]
-_CODE = ["node", "code", "factor"]
+_CODE = ["node", "code", "factor", "radius"]
 _FOUND = pa.schema(dict.fromkeys(["low", "high", "node", "n_near"], pa.int64()))
 
 
@@ -43,12 +48,16 @@ class Search:
     A pair exactly at the `threshold` (above 0) is missed only if its estimate is off by `code_sigmas` standard
     deviations, or if its difference points across a cell boundary by `cell_sigmas` of them: about 2 in 10,000 with
     the defaults, and far fewer for closer pairs. No pair below the threshold is ever linked.
+
+    Near the mean all cells meet, so the margin shrinks with a residual's length, down to `least_cell_sigmas`. At a mean
+    cosine of 0.7 that halves the pairs to estimate, and misses 1 in 100 of those exactly at the threshold.
     """
 
     threshold: float = 0.93
     code_sigmas: float = 6.0
     cell_sigmas: float = 4.0
     tile_size: int = 2048
+    least_cell_sigmas: float = 3.0
 
 
 def _is_usable(vector: Column) -> Column:
@@ -70,6 +79,14 @@ def _blocks(batch: pa.RecordBatch, n_partners: int) -> Batches:
     return (batch[first : first + size] for first in range(0, len(batch), size))
 
 
+def _residuals(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rotated unit direction and the length of each row's residual. One at the mean itself points anywhere."""
+    residuals = _units(rows) - to_matrix(rows["mean"])
+    radii = np.linalg.norm(residuals, axis=1)
+    residuals[radii == 0, 0] = 1
+    return binary_codes.rotate(binary_codes.unit_rows(residuals)), radii.astype(np.float32)
+
+
 @lru_cache(maxsize=2)
 def _directions(n_dimensions: int) -> np.ndarray:
     drawn = np.random.default_rng(binary_codes.SEED + 1).standard_normal((MAX_CELLS, n_dimensions), np.float32)
@@ -77,35 +94,56 @@ def _directions(n_dimensions: int) -> np.ndarray:
 
 
 def _cells(rotated: np.ndarray, n_cells: int, search: Search) -> tuple[np.ndarray, pa.ListArray]:
-    """Each vector's own cell, that of its nearest direction, and the cells that it visits.
+    """Each rotated residual's own cell, that of its nearest direction, and the cells that it visits.
 
     If two vectors live in different cells, their shortfalls in each other's cell add up to the product of their
     difference with that of two random directions. That is small for close vectors, and one of them has at most half.
     """
     n_dimensions = rotated.shape[1]
     nearness = rotated @ _directions(n_dimensions)[:n_cells].T
-    margin = search.cell_sigmas * np.sqrt((1 - search.threshold) / n_dimensions) + 1e-5
+    radii = np.linalg.norm(rotated, axis=1, keepdims=True)
+    n_sigmas = np.clip(search.cell_sigmas * radii, search.least_cell_sigmas, search.cell_sigmas)
+    margin = n_sigmas * np.sqrt((1 - search.threshold) / n_dimensions) + 1e-5
     visits = nearness >= nearness.max(axis=1, keepdims=True) - margin
     return nearness.argmax(axis=1), to_lists(np.nonzero(visits)[1], bounds_of(visits.sum(axis=1)))
 
 
+def _spaces(sized: DataFrame, search: Search) -> DataFrame:
+    """Each label and length with its `space`, named by its least node, its `n_cells` and its `mean` unit vector."""
+    key = ["label", "n_dimensions"]
+    n_cells = F.least(F.ceil(F.count("*") / search.tile_size), F.lit(MAX_CELLS))
+    spaces = save_pass(sized.groupBy(*key).agg(F.min("node").alias("space"), n_cells.alias("n_cells")))
+
+    def add_up(batches: Batches) -> Batches:
+        for (space,), own in runs(batches, ["space"]):
+            n_vectors, totals = map(sum, zip(*((len(batch), _units(batch).sum(axis=0)) for batch in own), strict=True))
+            yield pa.record_batch({"space": [space], "n_vectors": [n_vectors], "totals": [totals]})
+
+    members = salted_join(sized, spaces, key).select("space", "embedding").sortWithinPartitions("space")
+    sums = map_batches(members, add_up, "space long, n_vectors long, totals array<double>")
+    axes = sums.select("*", F.posexplode("totals").alias("axis", "total")).groupBy("space", "axis")
+    means = axes.agg((F.sum("total") / F.sum("n_vectors")).cast("float").alias("value")).groupBy("space")
+    mean = F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean")
+    return save_pass(spaces.join(means.agg(mean), "space"))
+
+
 def _encoded(distinct: DataFrame, search: Search) -> DataFrame:
-    """Add each vector's `space`, its `code` and `factor`, its `home` cell and the `cells` that it visits."""
+    """Add each vector's `space`, its residual's `code`, `factor` and `radius`, its `home` and the `cells` it visits."""
     sized = distinct.withColumn("n_dimensions", F.size("embedding"))
-    n_cells = F.least(F.ceil(F.count("*") / search.tile_size), F.lit(MAX_CELLS))
-    spaces = sized.groupBy("label", "n_dimensions").agg(F.min("node").alias("space"), n_cells.alias("n_cells"))
-    spaced = salted_join(sized, save_pass(spaces), ["label", "n_dimensions"])
-    rows = spaced.select("space", "n_cells", "node", "n_copies", "embedding").sortWithinPartitions("space")
+    spaced = salted_join(sized, _spaces(sized, search), ["label", "n_dimensions"])
+    rows = spaced.select("space", "n_cells", "node", "n_copies", "embedding", "mean").sortWithinPartitions("space")
 
     def encode(batches: Batches) -> Batches:
         for (_, n_cells), space in runs(batches, ["space", "n_cells"]):
             for block in (block for batch in space for block in _blocks(batch, n_cells)):
-                rotated = binary_codes.rotate(_units(block))
-                (codes, factors), (home, cells) = binary_codes.encode(rotated), _cells(rotated, n_cells, search)
-                added = {"code": list(map(bytes, codes)), "factor": factors, "home": home, "cells": cells}
-                yield pa.record_batch([*block.columns, *added.values()], [*block.schema.names, *added])
+                rotated, radii = _residuals(block)
+                codes, factors = binary_codes.encode(rotated)
+                home, cells = _cells(rotated * radii[:, None], n_cells, search)
+                added = [list(map(bytes, codes)), factors, radii, home, cells]
+                yield pa.record_batch([*block.columns, *added], [*block.schema.names, *_CODE[1:], "home", "cells"])
 
-    return map_batches(rows, encode, f"{rows.schema.toDDL()}, code binary, factor float, home long, cells array<long>")
+    added_types = "code binary, factor float, radius float, home long, cells array<long>"
+    return map_batches(rows, encode, f"{rows.schema.toDDL()}, {added_types}")
 
 
 class _Tile:
@@ -114,18 +152,36 @@ class _Tile:
     def __init__(self, residents: pa.RecordBatch, search: Search):
         self._residents, self._search = residents, search
         self._nodes, self._units = values_of(residents, "node"), _units(residents)
-        self._rotated = binary_codes.rotate(self._units)
+        self._rotated, self._radii = _residuals(residents)
 
     def _candidates(self, visitors: pa.RecordBatch) -> np.ndarray:
-        """Whether the bound allows each visitor (rows) to be a near duplicate of each resident (columns)."""
+        """Whether the bound allows each visitor (rows) to be a near duplicate of each resident (columns).
+
+        By the law of cosines, the threshold and the two radii give the cosine that the residuals need.
+        """
         codes = np.frombuffer(Texts.of(visitors["code"]).data, np.uint8).reshape(len(visitors), -1)
-        factors, search = values_of(visitors, "factor"), self._search
+        factors, radii, search = values_of(visitors, "factor"), values_of(visitors, "radius")[:, None], self._search
+        # The constants cover the rounding of single precision, and a radius of zero.
+        beyond = radii**2 + self._radii**2 - 2 * (1 - search.threshold) - 1e-5
+        needed = beyond / (2 * radii * self._radii + 1e-12)
         least = binary_codes.least_plausible_estimate(
-            factors, self._units.shape[1], search.threshold, search.code_sigmas
+            factors[:, None], self._units.shape[1], np.clip(needed, -1, 1), search.code_sigmas
         )
-        plausible = binary_codes.estimate_cosines(codes, factors, self._rotated) >= least[:, None]
+        # The bound rises with the cosine only from zero on.
+        plausible = (needed <= 0) | (binary_codes.estimate_cosines(codes, factors, self._rotated) >= least)
         return plausible & (values_of(visitors, "node")[:, None] != self._nodes)
 
+    def _confirmed(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the visitors and residents that are candidates, and whose exact cosine reaches the threshold."""
+        candidates, units = self._candidates(block), _units(block)
+        visitor, resident = np.nonzero(candidates)
+        if len(visitor) > DENSE_SHARE * candidates.size:
+            cosines = (units @ self._units.T)[candidates]
+        else:
+            cosines = np.einsum("ij,ij->i", units[visitor], self._units[resident])
+        is_close = cosines >= self._search.threshold
+        return visitor[is_close], resident[is_close]
+
     def screen(self, visitors: Batches) -> Batches:
         """The visits whose code has a candidate here."""
         for batch in visitors:
@@ -137,11 +193,7 @@ class _Tile:
         cells, first = self._residents["cells"], 0
         visited = pc.list_parent_indices(cells).to_numpy() * MAX_CELLS + cells.flatten().to_numpy()
         for block in _blocks(batch, len(self._nodes)):
-            candidates = self._candidates(block)
-            partners = np.flatnonzero(candidates.any(axis=0))
-            close = _units(block) @ self._units[partners].T >= self._search.threshold
-            visitor, partner = np.nonzero(candidates[:, partners] & close)
-            resident = partners[partner]
+            visitor, resident = self._confirmed(block)
             # Where each visits the other, the link is left to the visit of the lesser.
             is_mutual = np.isin(resident * MAX_CELLS + values_of(block, "home")[visitor], visited)
             counts = ~is_mutual | (values_of(block, "node")[visitor] < self._nodes[resident])
@@ -190,7 +242,8 @@ def embedding_duplicates(embeddings: DataFrame, search: Search = Search()) -> Da
     Returns one row per vector: `vec_id`, `n_links` (the others that it is linked to directly, its exact copies
     included), `component_id` (the least id that it reaches) and `kept` (whether that is its own). A vector links with
     nothing if its label is null, or if it is null, empty or zero or has a null or non-finite component. Rows without
-    an id are left out, and rows that share an id count once (`one_per_id`).
+    an id are left out, and rows that share an id count once (`one_per_id`). Other columns are ignored whatever their
+    names, and an empty table stays empty.
     """
     named = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", "label")
     vectors = one_per_id(named, "vec_id", "embedding")

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from fleetgauge.llm import binary_codes, linking, vantage_tree
+from fleetgauge.llm import binary_codes, embedding_dedup, linking, vantage_tree
 from fleetgauge.llm.embedding_dedup import Search, embedding_duplicates
 from fleetgauge.llm.linking import Stars, spanning_stars
 from fleetgauge.llm.simhash import close_fingerprints, fingerprint, simhash_duplicates
@@ -143,6 +143,24 @@ def test_embedding_links_are_those_of_all_pairs_across_cells_and_tiles(spark):
     assert_rows(found, [(node, degrees[node], least[node], node == least[node]) for node in least])
 
 
+def test_vectors_that_share_a_direction_are_still_told_apart(spark):
+    draw = np.random.default_rng(1)
+    own = binary_codes.unit_rows(draw.normal(size=(8000, 64)))
+    own[::8] = binary_codes.unit_rows(own[1::8] + 0.7 * own[::8])
+    units = binary_codes.unit_rows(math.sqrt(0.7) * np.eye(64)[0] + math.sqrt(0.3) * own)
+    table = frame(spark, EMBEDDINGS, [(number, unit, "one") for number, unit in enumerate(units.tolist())])
+    search, n_cells = Search(tile_size=16), 500
+
+    distinct = table.select(F.col("vec_id").alias("node"), "embedding", "label", F.lit(1).alias("n_copies"))
+    homes, visits = zip(*tuples(embedding_dedup._encoded(distinct, search), "home", "cells"), strict=True)
+    n_estimated = np.bincount(homes, minlength=n_cells) @ np.bincount(np.concatenate(visits), minlength=n_cells)
+    assert n_estimated < 0.1 * len(units) ** 2
+
+    degrees = np.concatenate([(block @ units.T >= 0.93).sum(axis=1) - 1 for block in np.split(units, 8)])
+    found = np.array(sorted(tuples(embedding_duplicates(table, search), "vec_id", "n_links")))[:, 1]
+    assert degrees.sum() > 1500 and np.all(found <= degrees) and found.sum() >= 0.99 * degrees.sum()
+
+
 def test_huge_and_tiny_components_keep_their_direction():
     assert binary_codes.unit_rows(np.array([[3e300, 4e300], [3e-300, 4e-300]])).ravel() == pytest.approx([0.6, 0.8] * 2)
 
