@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetgauge.llm.tasks import from_text
 from fleetgauge.llm.texts import Texts
@@ -34,7 +35,8 @@ def _byte_level_letters() -> dict[str, int]:
 class PieceAutomaton:
     """Counts a word's pieces: the longest `initial` piece that fits, then the longest `continuing` one, and so on."""
 
-    def __init__(self, initial: Iterable[bytes], continuing: Iterable[bytes]):
+    def __init__(self, initial: Iterable[bytes], continuing: Iterable[bytes], tokenizer: Tokenizer | None = None):
+        self._tokenizer = tokenizer
         children: list[dict[int, int]] = [{}, {}]
         complete = set()
         for root, pieces in ((_WORD_START, initial), (_INSIDE_WORD, continuing)):
@@ -61,14 +63,14 @@ class PieceAutomaton:
         """The automaton of a WordPiece or byte-level tokenizer file's vocabulary.
 
         In a byte-level vocabulary, the tokens with a leading space start a word, as does any single byte, and the
-        other tokens continue one. No word is then unknown.
+        other tokens continue one. No word is then unknown. A WordPiece file's normaliser and splitter make its words.
         """
-        settings = json.loads(read_tokenizer(path))
+        settings = json.loads(definition := read_tokenizer(path))
         vocabulary = settings["model"]["vocab"]
         if settings["model"].get("type") == "WordPiece":
             mark = settings["model"]["continuing_subword_prefix"]
             continuing = [token.removeprefix(mark).encode() for token in vocabulary if token.startswith(mark)]
-            return cls([token.encode() for token in vocabulary], continuing)
+            return cls([token.encode() for token in vocabulary], continuing, Tokenizer.from_str(definition))
         if (settings.get("pre_tokenizer") or {}).get("type") != "ByteLevel":
             raise ValueError("Only WordPiece and byte-level vocabularies tell word starts from continuations")
         byte_of = _byte_level_letters()
@@ -102,7 +104,15 @@ class PieceAutomaton:
             node = self._failure[node]
         return n_pieces if node == _INSIDE_WORD else 0
 
+    def _prepared(self, text: bytes) -> str:
+        """A text as the tokenizer's model would get it, with spaces between its words."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        plain = normalizer.normalize_str(text.decode()) if normalizer else text.decode()
+        return " ".join(word for word, _ in splitter.pre_tokenize_str(plain)) if splitter else plain
+
     def count_texts(self, texts: Texts) -> pa.StructArray:
+        if self._tokenizer:
+            texts = Texts.of(pa.array(map(self._prepared, texts), pa.large_string()))
         words = texts.words()
         pieces = np.fromiter(map(self.count, words.distinct.to_numpy(zero_copy_only=False)), np.int64)
         counts = [np.diff(words.bounds), words.total_by_text(np.maximum(pieces, 1)), words.total_by_text(pieces == 0)]
@@ -112,8 +122,11 @@ class PieceAutomaton:
 def count_tokens(docs: DataFrame, automaton: PieceAutomaton, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Return the `keep` columns of every row with its `n_words`, `n_tokens` and `n_unknown`. Nothing is shuffled.
 
-    Words lie between ASCII white space and may have any length. One that the vocabulary can't spell is a single
-    unknown token. A null or empty text has zeros. Repeated rows and rows without an id are counted like any other.
+    Words lie between ASCII white space, unless a WordPiece file splits them otherwise, and may have any length. One
+    that the vocabulary can't spell is a single unknown token.
+
+    A null or empty text has zeros. Repeated rows and rows without an id are counted like any other.
+    Other columns are ignored whatever their names, and an empty table stays empty.
     """
     counts = from_text(automaton.count_texts, ", ".join(f"{name} long" for name in COUNTS))
     return docs.select(*keep, *(counts[name].alias(name) for name in COUNTS))

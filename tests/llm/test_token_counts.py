@@ -5,7 +5,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from tokenizers.models import WordPiece
-from tokenizers.pre_tokenizers import WhitespaceSplit
+from tokenizers.normalizers import BertNormalizer
+from tokenizers.pre_tokenizers import BertPreTokenizer, WhitespaceSplit
 
 from fleetgauge.llm.texts import Texts
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens, token_totals
@@ -43,6 +44,17 @@ def test_a_word_piece_file_counts_as_the_library_does(tmp_path):
     assert [(row["n_tokens"], row["n_unknown"]) for row in counts] == expected
 
 
+def test_a_word_piece_file_normalises_and_splits_as_it_says(spark, tmp_path):
+    pieces = ["[UNK]", "hello", "world", "##s", ",", "!", "ecole"]
+    tokenizer = Tokenizer(WordPiece({piece: number for number, piece in enumerate(pieces)}))
+    tokenizer.normalizer, tokenizer.pre_tokenizer = BertNormalizer(), BertPreTokenizer()
+    tokenizer.save(path := str(tmp_path / "pieces.json"))
+    rows = list(enumerate(["Hello, worlds!", *ODD_TEXTS[:6]]))
+    encoded = [(doc_id, tokenizer.encode(text or "").ids) for doc_id, text in rows]
+    counts = count_tokens(documents(spark, rows), PieceAutomaton.from_tokenizer(path)).drop("n_words")
+    assert_rows(counts, [(doc_id, len(ids), ids.count(0)) for doc_id, ids in encoded])
+
+
 def test_a_byte_level_vocabulary_knows_every_word():
     automaton = PieceAutomaton.from_tokenizer()
     assert [automaton.count(word) for word in (b"hello", b"hello,", b"tokenization")] == [1, 2, 2]
