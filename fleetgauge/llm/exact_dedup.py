@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.corpus import id_and_text, one_per_id
 from fleetgauge.llm.tasks import Batches, map_batches, shuffle_partitions, values_of
 from fleetgauge.llm.texts import WHITE_SPACE, bounds_of, in_chunks
-from fleetgauge.session import output_path, save_pass
+from fleetgauge.session import scratch_folder, save_pass
 
 BUCKET_BYTES = 8 << 20
 
@@ -140,7 +140,7 @@ class DuplicateIndex:
     def build(cls, docs: DataFrame, path: str | None = None, bucket_bytes: int = BUCKET_BYTES) -> Self:
         """Index all documents in a new folder, by default in the shared one. The texts are shuffled once."""
         spark = docs.sparkSession
-        path = output_path(spark, path, "duplicate-index")
+        path = path or scratch_folder(spark, "duplicate-index")
         entries = (
             one_per_id(id_and_text(docs))
             .select("doc_id", F.length("text").alias("n_chars"), _content(F.col("text")).alias("content"))
@@ -205,6 +205,8 @@ def exact_duplicates(docs: DataFrame, path: str | None = None, bucket_bytes: int
     Returns one row per document: `doc_id`, `keep_id`, `group_size`, `kept`, and the `text_sha256` of the text without
     its white space. Of a group, the text with the most code points stays, and on a tie the least id. Null, empty and
     blank texts form one group. Rows without an id are left out, and rows that share an id count once (`one_per_id`).
-    The index stays in `path`, where `DuplicateIndex` can open it again.
+    Other columns are ignored whatever their names, and an empty table stays empty.
+
+    The index stays in `path`, where `DuplicateIndex` can open it again. Without one it goes when the application ends.
     """
     return DuplicateIndex.build(docs, path, bucket_bytes).groups()

@@ -23,7 +23,6 @@ from urllib.parse import unquote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +30,11 @@ from fleetgauge.filesystem import FileSystem
 from fleetgauge.llm import perfect_hash
 from fleetgauge.llm.corpus import id_and_text, one_per_id
 from fleetgauge.llm.perfect_hash import FINGERPRINT_SEED, PART_SEED, PILOT_TYPE
+from fleetgauge.llm.shared_files import create_file, open_file
 from fleetgauge.llm.tasks import Batches, map_batches, runs, shuffle_partitions, values_of
 from fleetgauge.llm.texts import bounds_of, chunks_of, in_chunks
 from fleetgauge.llm.tokenizing import Encoded, Encoder, encoder_for, read_tokenizer
-from fleetgauge.session import output_path
+from fleetgauge.session import scratch_folder
 
 # An offset and a length count ids, not bytes.
 ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"), ("offset", "<u8")])
@@ -43,18 +43,10 @@ ENTRY = np.dtype([("fingerprint", "<u8"), ("shard", "<u4"), ("n_tokens", "<u4"),
 # their number of keys stays within this range.
 PART_SIZES = (4096, 2_000_000)
 
-_DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
-
-
-def _create(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
-    files.create_dir(path.rpartition("/")[0])
-    return files.open_output_stream(path)
-
+# There is at least one shard for so many bytes of text.
+SHARD_TEXT_BYTES = 512 << 20
 
-def _open(uri: str) -> pa.NativeFile:
-    files, path = fs.FileSystem.from_uri(uri)
-    return files.open_input_file(path)
+_DOCUMENTS = "doc_id long, file string, offset long, n_tokens long"
 
 
 def _read(file: pa.NativeFile, kind: np.dtype, first: int, count: int, skipped_bytes: int = 0) -> np.ndarray:
@@ -95,7 +87,7 @@ class TokenStore:
     @classmethod
     def open(cls, uri: str) -> Self:
         """Open the store at a URI or an absolute local path. This and `get` need no Spark session."""
-        with _open(f"{uri}/manifest.json") as file:
+        with open_file(f"{uri}/manifest.json") as file:
             return cls(**json.loads(file.read()) | {"uri": uri})
 
     def get(self, doc_id: int) -> np.ndarray | None:
@@ -104,12 +96,12 @@ class TokenStore:
         name, n_keys = self.index_parts[perfect_hash.spread_over(key, PART_SEED, len(self.index_parts))[0]]
         if not n_keys:
             return None
-        with _open(f"{self.uri}/{name}") as index:
+        with open_file(f"{self.uri}/{name}") as index:
             pilot = _read(index, PILOT_TYPE, perfect_hash.bucket_of(key, n_keys)[0], 1)
             [entry] = _read(index, ENTRY, perfect_hash.slot_of(key, pilot, n_keys)[0], 1, _entries_start(n_keys))
         if entry["fingerprint"] != perfect_hash.scramble(key, FINGERPRINT_SEED)[0]:
             return None
-        with _open(f"{self.uri}/{self.shards[entry['shard']][0]}") as shard:
+        with open_file(f"{self.uri}/{self.shards[entry['shard']][0]}") as shard:
             return _read(shard, np.dtype(self.id_type), entry["offset"], entry["n_tokens"])
 
     def doc_ids(self, spark: SparkSession) -> DataFrame:
@@ -132,7 +124,7 @@ class TokenStore:
             name, n_keys = self.index_parts[part]
             if not n_keys:
                 continue
-            with _open(f"{self.uri}/{name}") as index:
+            with open_file(f"{self.uri}/{name}") as index:
                 pilots = _read(index, PILOT_TYPE, 0, perfect_hash.n_buckets(n_keys))
                 entries = _read(index, ENTRY, 0, n_keys, _entries_start(n_keys))
             for batch in asked:
@@ -145,7 +137,7 @@ class TokenStore:
     def _load(self, batches: Batches) -> Batches:
         id_type, shard_starts = np.dtype(self.id_type), bounds_of([size for _, size in self.shards])
         for (shard,), asked in runs(batches, ["shard"]):
-            with _open(f"{self.uri}/{self.shards[shard][0]}") as file:
+            with open_file(f"{self.uri}/{self.shards[shard][0]}") as file:
                 for batch in asked:
                     offsets, sizes = values_of(batch, "offset"), values_of(batch, "n_tokens")
                     for rows in chunks_of(sizes * id_type.itemsize):
@@ -168,7 +160,7 @@ def _write_shards(docs: DataFrame, uri: str, definition: str, end_id: int, id_ty
     def write(batches: Batches) -> Batches:
         for (number,), own in runs(batches, ["partition"]):
             name, n_written = f"shards/{number:06d}-{uuid.uuid4().hex[:12]}.ids", 0
-            with _create(f"{uri}/{name}") as file:
+            with create_file(f"{uri}/{name}") as file:
                 for batch in own:
                     for rows, texts in in_chunks(batch["text"]):
                         ids, bounds = encoder_for(definition).encode(texts, end_id)
@@ -195,7 +187,7 @@ def _write_index(documents: DataFrame, uri: str, shards: list[tuple[str, int]])
             entries["n_tokens"][slots] = values_of(rows, "n_tokens")
             entries["offset"][slots] = values_of(rows, "offset")
             name = f"index/{part:06d}-{uuid.uuid4().hex[:12]}.mph"
-            with _create(f"{uri}/{name}") as file:
+            with create_file(f"{uri}/{name}") as file:
                 file.write(pilots.tobytes() + entries.tobytes())
             yield pa.record_batch({"part": [part], "file": [name], "n_keys": [len(keys)]})
 
@@ -204,22 +196,29 @@ def _write_index(documents: DataFrame, uri: str, shards: list[tuple[str, int]])
     return [parts.get(part, (None, 0)) for part in range(n_parts)]
 
 
+def _enough_shards(docs: DataFrame) -> int:
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(docs), math.ceil(n_bytes / SHARD_TEXT_BYTES))
+
+
 def write_token_store(
     docs: DataFrame, end_id: int, path: str | None = None, tokenizer: str | None = None, n_shards: int | None = None
 ) -> TokenStore:
-    """Encode every whole text, append `end_id`, and write a new store to `path`, by default in the shared folder.
+    """Encode every whole text, append `end_id`, and write a new store to `path`; without one it is temporary.
 
     A null or empty text is stored as the end id alone. Rows without an id are left out, and rows that share an id
     count once (`one_per_id`). No documents make an empty store. The texts are shuffled once, into `n_shards` ranges of
-    ids, by default one per shuffle partition. The path must be one that both Spark and Arrow can open.
+    ids, by default one per shuffle partition and more for a large input. Other columns are ignored whatever their
+    names. The path must be one that both Spark and Arrow can open.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
-    path = output_path(spark, path, "token-store")
+    path = path or scratch_folder(spark, "token-store")
     files = FileSystem(spark, path)
     uri = files.uri_of(path)
     id_type = "<u2" if max(Encoder(definition).n_ids - 1, end_id) < 1 << 16 else "<u4"
 
-    ranges = one_per_id(id_and_text(docs)).repartitionByRange(n_shards or shuffle_partitions(docs), "doc_id")
+    docs = one_per_id(id_and_text(docs))
+    ranges = docs.repartitionByRange(n_shards or _enough_shards(docs), "doc_id")
     placed = _write_shards(ranges.sortWithinPartitions("doc_id"), uri, definition, end_id, id_type)
     placed.write.parquet(f"{path}/documents")
     documents = spark.read.schema(_DOCUMENTS).parquet(f"{path}/documents")

@@ -28,7 +28,7 @@ from fleetgauge.llm import warc
 from fleetgauge.llm.corpus import one_per_id
 from fleetgauge.llm.tasks import shuffle_partitions
 from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join
-from fleetgauge.session import output_path, save_pass
+from fleetgauge.session import save_pass, scratch_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -104,7 +104,7 @@ class WebArchive:
 
 def _store(heads: DataFrame, payloads: DataFrame, path: str | None) -> WebArchive:
     spark, n_buckets = heads.sparkSession, shuffle_partitions(heads)
-    path = output_path(spark, path, "web-archive")
+    path = path or scratch_folder(spark, "web-archive")
     files = FileSystem(spark, path)
     heads.select("head", "tail", "address").write.parquet(f"{path}/heads", compression="zstd")
 
@@ -124,7 +124,7 @@ def _store(heads: DataFrame, payloads: DataFrame, path: str | None) -> WebArchiv
 
 
 def archive_records(records: DataFrame, path: str | None = None) -> WebArchive:
-    """Store any WARC records (`head`, `payload`, `tail`) in a new archive, by default in the shared folder.
+    """Store any WARC records (`head`, `payload`, `tail`) in a new archive, which lasts only if it has a `path`.
 
     Every row is kept, repeated ones too. A null part counts as empty, and other columns are ignored.
     """
@@ -167,7 +167,7 @@ def _page_heads(captures: DataFrame, date: str) -> DataFrame:
 def archive_pages(
     pages: DataFrame, path: str | None = None, min_revisit_bytes: int = 0, captured_at: datetime = UNKNOWN_TIME
 ) -> WebArchive:
-    """Store a WARC record per page (`page_id`, `url`, `html`) in a new archive, by default in the shared folder.
+    """Store a WARC record per page (`page_id`, `url`, `html`) in a new archive, which lasts only with a `path`.
 
     The payload is the whole `html` in UTF-8, empty if that is null. Of the pages with equal payloads of at least
     `min_revisit_bytes`, the greatest id is a response and the others revisit it. All other pages are responses.

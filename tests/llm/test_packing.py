@@ -38,6 +38,23 @@ def test_middling_lengths_are_packed_within_a_fraction_of_a_percent():
     assert plan_bins(demand).total() < 1.003 * solve_relaxation(demand).lower_bound < 0.97 * best_fit(demand).total()
 
 
+def fewest_bins(lengths: list[int], capacity: int) -> int:
+    """The optimum, by trying every bin for every item."""
+    fillings = {()}
+    for length in lengths:
+        places = ((loads, at, load) for loads in fillings for at, load in enumerate((*loads, 0)))
+        grown = ((*loads[:at], load + length, *loads[at + 1 :]) for loads, at, load in places)
+        fillings = {tuple(sorted(loads)) for loads in grown if max(loads) <= capacity}
+    return min(map(len, fillings))
+
+
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=11))
+@settings(deadline=None, derandomize=True, max_examples=40)
+def test_the_optimum_lies_between_the_bound_and_the_plan_which_is_at_most_one_above(lengths):
+    demand, optimum = histogram(20, Counter(lengths)), fewest_bins(lengths, 20)
+    assert solve_relaxation(demand).lower_bound <= optimum <= plan_bins(demand).total() <= optimum + 1
+
+
 @given(st.dictionaries(st.integers(1, 20), st.integers(1, 5) | st.integers(1, 10**12)))
 @settings(deadline=None, database=None, max_examples=25)
 def test_a_plan_has_exactly_one_place_for_every_item(counts):

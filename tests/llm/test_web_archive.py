@@ -8,6 +8,7 @@ import re
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ def record(header: str, block: bytes, tail: bytes = b"\r\n\r\n") -> bytes:
     return header.format(len(block)).encode("latin-1") + block + tail
 
 
-RESPONSE = "WARC/1.0\r\nwarc-type:response\r\nX: é\r\n\t+\r\nContent-Type: application/http\r\nContent-Length: {}\r\n\r\n"
+RESPONSE = (
+    "WARC/1.0\r\nwarc-type:response\r\nX: é\r\n\tfolded\r\nContent-Type: application/http\r\nContent-Length: {}\r\n\r\n"
+)
 FOREIGN_RECORDS = [
     record("WARC/1.0\r\nWARC-Type: warcinfo\r\nCONTENT-LENGTH:  {} \r\n\r\n", b"software: none\r\n"),
     record(RESPONSE, b"HTTP/1.0 200 OK\r\nServer: a\r\n\r\n\x00\xff\r\n\r\n"),
@@ -103,9 +106,10 @@ def test_payloads_that_share_a_digest_are_refused(spark, monkeypatch, output):
 
 def test_a_damaged_payload_is_noticed(spark, output):
     archive = archive_pages(pages(spark, [(1, None, "sound")]), output)
-    (file,) = Path(output, "payloads").glob("*.parquet")
-    pq.write_table(pq.read_table(file).set_column(1, "payload", pa.array([b"s0und"])), file)
-    file.with_name(f".{file.name}.crc").unlink()
+    for file in Path(output, "payloads").glob("*.parquet"):
+        stored = pq.read_table(file)
+        pq.write_table(stored.set_column(1, "payload", pc.replace_substring(stored["payload"], "o", "0")), file)
+        file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(Exception, match="A payload is missing or damaged"):
         archive.records().collect()
 
