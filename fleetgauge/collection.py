@@ -78,7 +78,8 @@ class Collector:
     def collect(self, source: Source) -> None:
         """Archive the snapshots that are due and not yet read, and whatever is new in the logs and the catalog."""
         listed = fetch(POLLS.name, lambda: source.read(POLLS)).distinct()
-        known = checkpoint(listed.unionByName(self._telemetry.polls.join(listed, POLL_KEY, "left_anti")))
+        forgotten = self._telemetry.polls.join(listed, POLL_KEY, "left_anti")
+        known = checkpoint(stack([listed, forgotten.withColumn("error", F.lit("the source has forgotten the poll"))]))
         due = checkpoint(sample_polls(known, self.periods))
 
         def collect_table(name: str) -> None:
@@ -95,7 +96,7 @@ class Collector:
         archived = archived_table(self.spark, self.archive, relation)
         reads = _reads_of(archived)
         unread = needing.join(reads.read(), POLL_KEY, "left_anti")
-        outcomes = checkpoint(unread.select(*POLL_KEY, source.failure(relation).cast("string").alias("error")))
+        outcomes = checkpoint(unread.select(*POLL_KEY, F.coalesce("error", source.failure(relation)).alias("error")))
         readable = outcomes.where(F.col("error").isNull()).select(*POLL_KEY)
         with archived.store.transaction():
             try:

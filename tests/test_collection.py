@@ -2,6 +2,7 @@
 
 import pytest
 
+from fleetgauge.cli import main
 from fleetgauge.collection import Collector, scheduled_collection
 from fleetgauge.collection_sql import report_states
 from fleetgauge.schemas import RELATIONS
@@ -13,7 +14,7 @@ from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.sources.warehouse import FileSource, ReadError
 from tests.awkward import add_awkward_clusters
 from tests.compare import assert_matches_sql, assert_rows, tuples
-from tests.fleet import at
+from tests.fleet import Fleet, at
 
 PERIODS = {
     "user_activity": 1,
@@ -116,6 +117,17 @@ def test_a_stopped_run_resumes_without_fetching_again_and_takes_late_log_rows(sp
     assert source.asked == [("queue_state", "c", at(0))]
 
 
+def test_a_poll_that_becomes_due_after_the_source_forgot_it_has_failed(spark, fleet, tmp_path, output):
+    def collect(source):
+        arguments = ["--archive", f"{output}/archive", "--output", f"{output}/reports", "--save", f"{source}/states"]
+        main(["scheduled_collection", source, *arguments, "--periods", '{"user_activity": 2}'])
+        return spark.read.parquet(f"{source}/states").select("snapshot_ts", "status", "source_ts")
+
+    collect(fleet.poll(1, 2).deliver())
+    states = collect(Fleet(tmp_path / "later").poll(0).deliver())
+    assert_rows(states, [(at(0), "refreshed", at(0)), (at(1), "not_due", at(0)), (at(2), "failed", at(0))])
+
+
 @pytest.mark.parametrize("periods", [{}, {"table_usage": 0}, {"weather": 1}])
 def test_a_schedule_needs_known_reports_and_positive_periods(spark, output, periods):
     with pytest.raises(ValueError, match="period of 1 or more"):
