@@ -18,8 +18,9 @@ Ask = Callable[[str], list[tuple]]
 # Pieces are cut to at most this part of a reader's share, which is by how much a reader can exceed it.
 PIECES_PER_READER = 4
 
-# One pass over the rows makes about so many cuts.
+# One pass over the rows makes about so many cuts. Two or three passes are usual; too few only leave readers uneven.
 CUTS_PER_PASS = 128
+MAX_PASSES = 16
 
 
 class Bar(NamedTuple):
@@ -70,7 +71,9 @@ class Splitter:
 
     def _histogram(self, column: str, within: Sequence[str], whole: Bar) -> list[Bar]:
         bars = [whole] if whole.n_rows else []
-        while tall := [bar for bar in bars if bar.n_rows > self._most and bar.least < bar.greatest]:
+        for _ in range(MAX_PASSES):
+            if not (tall := [bar for bar in bars if bar.n_rows > self._most and bar.least < bar.greatest]):
+                break
             n_cuts = max(CUTS_PER_PASS // len(tall), 2)
             cuts = {least + (greatest - least) * cut // n_cuts for least, greatest, _ in tall for cut in range(n_cuts)}
             ranges = any_of([f"{column} BETWEEN {literal(bar.least)} AND {literal(bar.greatest)}" for bar in tall])

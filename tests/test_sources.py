@@ -12,11 +12,12 @@ from fleetgauge import reports
 from fleetgauge.plans import intake, profiles, profiles_sql
 from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import NODE_SAMPLES, POLLS, QUERY_KEY, RECENT_QUERIES, RELATIONS, SCANS, SchemaError
+from fleetgauge.sources.archive import archive_rows
 from fleetgauge.sources.files import check_columns, load_export, read_telemetry, scan_load_counts, write_export
 from fleetgauge.sources.telemetry import PollBatch, Telemetry, table_path
 from fleetgauge.store import Store
 from tests.compare import assert_matches_sql, assert_rows, days_read, tuples
-from tests.fleet import NOON, UNFINISHED, at
+from tests.fleet import NOON, UNFINISHED, at, frame
 
 # Made-up statement texts: every short sequence of the characters that tend to break delimited files, and a few more.
 HOSTILE_CHARACTERS = " ,\"\\\r\n\t#'a\0﻿ 𝒳"
@@ -142,6 +143,18 @@ def test_a_long_query_keeps_its_oldest_log_rows_and_other_days_are_not_read(spar
     assert tuples(reports.query_profile(batch), "bcast_rows") == [(1000,)]
 
 
+@pytest.mark.parametrize("name", ["scans", "broadcasts", "plan_nodes"])
+def test_a_three_day_query_keeps_its_first_row_and_other_deliveries_are_not_opened(spark, fleet, output, name):
+    relation, deliveries = RELATIONS[name], [(1, -4320), (2, -2000), (3, -200), (4, -5), (5, -2), (1, 0)]
+    for number, (query, minute) in enumerate(deliveries):
+        folder = table_path(fleet.add(name, query_id=query, **{relation.time_column: at(minute)}).deliver(), relation)
+        archive_rows(read_telemetry(spark, f"{folder}/{number}.parquet", relation), relation, output)
+    queries = KeyFilter(frame(spark, "cluster_name string, query_id long", [("c", 1)]))
+    own = Telemetry.from_archive(spark, output).query_log(name, queries)
+    assert len(own.inputFiles()) == 2
+    assert_rows(own.select(relation.time_column), [(at(days=-3),), (at(0),)])
+
+
 @pytest.mark.parametrize(
     ("relation", "column"),
     [(SCANS, "row_count"), (SCANS, "endtime"), (SCANS, "is_rrscan"), (POLLS, "ok"), (NODE_SAMPLES, "value")],
