@@ -5,8 +5,10 @@ An archive is a folder:
 - `payloads/`: each payload under its `address`, its SHA-256. Payloads with one address are compared byte by byte when
   they are stored, and hashed again when they are read. The table is bucketed by address.
 - `heads/`: each record's exact `head` and `tail`, and the address of its payload.
-- `manifest.json`: the number of buckets and the crowded addresses. It is written last, and an archive without it
-  doesn't exist.
+- `manifest.json`: the number of buckets, the crowded addresses, and the *base*, if there is one. It is written last,
+  and an archive without it doesn't exist.
+
+The base is the archive of an earlier crawl. A payload that it or its own base already holds is not stored again.
 
 Joining the two tables restores the records byte for byte. The heads go to the buckets, so payloads are shuffled only
 once, when they are stored. The few payloads with too many records for one task go to their heads instead.
@@ -27,7 +29,7 @@ from fleetgauge.filesystem import FileSystem
 from fleetgauge.llm import warc
 from fleetgauge.llm.corpus import one_per_id
 from fleetgauge.llm.tasks import shuffle_partitions
-from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join
+from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
 from fleetgauge.session import save_pass, scratch_folder
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -68,6 +70,7 @@ class WebArchive:
     path: str
     n_buckets: int
     crowded: list[str]
+    base: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
@@ -77,41 +80,61 @@ class WebArchive:
         """Every record without its payload. `warc.field` reads their headers."""
         return self.spark.read.schema("head binary, tail binary, address string").parquet(f"{self.path}/heads")
 
-    def payloads(self) -> DataFrame:
-        """Each distinct `payload` with its `address`. A filter on the address reads a single bucket."""
+    def _payload_tables(self) -> list[DataFrame]:
         with _table_name(self.spark) as name:
             self.spark.sql(
                 f"CREATE TABLE {name} (address string, payload binary) USING parquet "
                 f"CLUSTERED BY (address) INTO {self.n_buckets} BUCKETS LOCATION :folder",
                 {"folder": FileSystem(self.spark, self.path).qualified(f"{self.path}/payloads")},
             )
-            return self.spark.table(name)
+            own = self.spark.table(name)
+        return [own, *self.open(self.spark, self.base)._payload_tables()] if self.base else [own]
+
+    def payloads(self) -> DataFrame:
+        """Each distinct `payload` with its `address`, the base's too. A filter on the address reads one bucket."""
+        return stack(self._payload_tables())
+
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """Add the `payload` at each row's `address`, or null. Joining table by table keeps their buckets."""
+        found = rows.withColumn("payload", F.lit(None).cast("binary"))
+        for table in self._payload_tables():
+            found = found.join(table.withColumnRenamed("payload", "stored").hint("merge"), "address", "left")
+            found = found.withColumn("payload", F.coalesce("payload", "stored")).drop("stored")
+        return found
 
     def records(self, where: Column | None = None) -> DataFrame:
         """Restore all records, or those whose head meets a condition, as `head`, `payload` and `tail`.
 
         A payload that is missing or no longer has its address fails the job.
         """
-        heads, payloads = self.heads() if where is None else self.heads().where(where), self.payloads()
+        heads = self.heads() if where is None else self.heads().where(where)
         is_crowded = F.col("address").isin(self.crowded)
-        joined = heads.where(~is_crowded).join(payloads.hint("merge"), "address", "left")
+        joined = self.look_up(heads.where(~is_crowded))
         if self.crowded:
-            shared = save_pass(payloads.where(is_crowded))
+            shared = save_pass(self.payloads().where(is_crowded))
             joined = joined.unionByName(salted_join(heads.where(is_crowded), shared, ["address"], "left"))
         payload = _unless(_address() == F.col("address"), F.col("payload"), "A payload is missing or damaged")
         return joined.select("head", payload.alias("payload"), "tail")
 
 
-def _store(heads: DataFrame, payloads: DataFrame, path: str | None) -> WebArchive:
-    spark, n_buckets = heads.sparkSession, shuffle_partitions(heads)
+def _new_payloads(payloads: DataFrame, base: WebArchive | None) -> DataFrame:
+    """Each distinct payload that the base lacks, with its address. Equal addresses must mean equal bytes."""
+    collision = "Different payloads have the same digest"
+    # A set compares whole values, and each task folds its own copies before the shuffle.
+    variants = payloads.groupBy(_address().alias("address")).agg(F.collect_set("payload").alias("variants"))
+    only = _unless(F.size("variants") == 1, F.col("variants")[0], collision)
+    if base:
+        is_new = F.col("payload").isNull()
+        variants = base.look_up(variants).where(_unless(is_new | (F.col("payload") == only), is_new, collision))
+    return variants.select("address", only.alias("payload"))
+
+
+def _store(heads: DataFrame, payloads: DataFrame, path: str | None, base: WebArchive | None) -> WebArchive:
+    spark, n_buckets = heads.sparkSession, base.n_buckets if base else shuffle_partitions(heads)
     path = path or scratch_folder(spark, "web-archive")
     files = FileSystem(spark, path)
     heads.select("head", "tail", "address").write.parquet(f"{path}/heads", compression="zstd")
-
-    # A set compares whole values, and each task folds its own copies before the shuffle.
-    variants = payloads.groupBy(_address().alias("address")).agg(F.collect_set("payload").alias("variants"))
-    only = _unless(F.size("variants") == 1, F.col("variants")[0], "Different payloads have the same digest")
-    writer = variants.select("address", only.alias("payload")).write.bucketBy(n_buckets, "address")
+    writer = _new_payloads(payloads, base).write.bucketBy(n_buckets, "address")
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(f"{path}/payloads"), compression="zstd")
 
@@ -119,17 +142,19 @@ def _store(heads: DataFrame, payloads: DataFrame, path: str | None) -> WebArchiv
     # There are fewer crowded addresses than buckets, since each has more than a bucket's share.
     many = stored.groupBy("address").count().where(F.col("count") > max(stored.count() / n_buckets, CROWDED_RECORDS))
     manifest = {"n_buckets": n_buckets, "crowded": sorted(row["address"] for row in many.collect())}
+    if base:
+        manifest["base"] = FileSystem(spark, base.path).qualified(base.path)
     files.publish(f"{path}/manifest.json", json.dumps(manifest, indent=1))
     return WebArchive(spark, path, **manifest)
 
 
-def archive_records(records: DataFrame, path: str | None = None) -> WebArchive:
+def archive_records(records: DataFrame, path: str | None = None, base: WebArchive | None = None) -> WebArchive:
     """Store any WARC records (`head`, `payload`, `tail`) in a new archive, which lasts only if it has a `path`.
 
     Every row is kept, repeated ones too. A null part counts as empty, and other columns are ignored.
     """
     parts = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload", "tail")))
-    return _store(parts.withColumn("address", _address()), parts, path)
+    return _store(parts.withColumn("address", _address()), parts, path, base)
 
 
 def _record_id(*name: Column | str) -> Column:
@@ -165,7 +190,11 @@ def _page_heads(captures: DataFrame, date: str) -> DataFrame:
 
 
 def archive_pages(
-    pages: DataFrame, path: str | None = None, min_revisit_bytes: int = 0, captured_at: datetime = UNKNOWN_TIME
+    pages: DataFrame,
+    path: str | None = None,
+    min_revisit_bytes: int = 0,
+    captured_at: datetime = UNKNOWN_TIME,
+    base: WebArchive | None = None,
 ) -> WebArchive:
     """Store a WARC record per page (`page_id`, `url`, `html`) in a new archive, which lasts only with a `path`.
 
@@ -196,7 +225,7 @@ def archive_pages(
     original = F.when(F.col("original.page_id") != F.col("page_id"), F.col("original"))
     heads = _page_heads(met.withColumn("original", original), date)
     of_revisits = pages.sparkSession.range(1, numPartitions=1).select(F.lit(b""))
-    return _store(heads, pages.select("payload").union(of_revisits), path)
+    return _store(heads, pages.select("payload").union(of_revisits), path, base)
 
 
 def index_captures(records: DataFrame) -> DataFrame:

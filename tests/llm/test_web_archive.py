@@ -7,7 +7,6 @@ import io
 import re
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -97,11 +96,24 @@ def test_a_crowded_payload_goes_to_its_heads_and_the_others_stay_in_their_bucket
     assert_rows(restored, [(head, payload, b"") for head, payload, _ in rows])
 
 
+def test_a_later_crawl_stores_only_the_payloads_that_earlier_ones_lack(spark, tmp_path):
+    archive = None
+    for crawl in range(3):
+        rows = [(page_id, None, f"version {min(page_id, crawl)}") for page_id in range(5)]
+        archive = archive_pages(pages(spark, rows), f"{tmp_path}/{crawl}", base=archive)
+    assert tuples(spark.read.parquet(f"{archive.path}/payloads"), "payload") == [(b"version 2",)]
+    restored = WebArchive.open(spark, archive.path).records()
+    assert plan_of(restored).count("hashpartitioning") == 1
+    assert_rows(index_captures(restored).select(*CAPTURE), expected_captures(rows))
+
+
 def test_payloads_that_share_a_digest_are_refused(spark, monkeypatch, output):
     monkeypatch.setattr(web_archive, "_address", lambda payload="payload": F.octet_length(payload).cast("string"))
     with pytest.raises(Exception, match="Different payloads have the same digest"):
         archive_pages(pages(spark, [(1, None, "one"), (2, None, "two")]), output)
     assert not Path(output, "manifest.json").exists()
+    with pytest.raises(Exception, match="Different payloads have the same digest"):
+        archive_pages(pages(spark, [(2, None, "two")]), base=archive_pages(pages(spark, [(1, None, "one")])))
 
 
 def test_a_damaged_payload_is_noticed(spark, output):
