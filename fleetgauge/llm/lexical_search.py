@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -128,6 +128,8 @@ def search(
     is never found, and an empty table on either side gives no rows. On both sides, rows without an id are left out,
     rows that share an id count once (`one_per_id`), and other columns are ignored whatever their names.
     """
+    if n_stages < 1 or bundle_size < 1:
+        raise ValueError("A search needs at least one stage, and bundles of at least one item")
     items = one_per_id(items.select(F.col("item_id").cast("long"), whole_text().alias("text")), "item_id")
     item_terms = save_pass(items.select("item_id", F.explode(distinct_terms()).alias("term")))
     n_bundles = max(math.ceil(items.count() / bundle_size), 1)
@@ -135,7 +137,7 @@ def search(
     routes = _routes(item_terms, index, n_bundles, n_stages)
     shards = index.shards.withColumn("bundle", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_bundles - 1))))
 
-    def meet(bundles: DataFrame, stage: int):
+    def meet(bundles: DataFrame, stage: int) -> PandasCogroupedOps:
         lists = salted_join(index.lists, routes.where(F.col("stage") == stage), ["term"], ways=LIGHT_SALT_WAYS)
         owned = stack([lists, shards]).select(*_GROUP, "weight", "items", "documents", "counts")
         return bundles.groupBy(*_GROUP).cogroup(owned.groupBy(*_GROUP))

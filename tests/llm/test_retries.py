@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.llm import jobs
 from fleetgauge.llm.token_store import TokenStore
+from fleetgauge.llm.warc import read_warc_files
 from fleetgauge.session import build_session
 from tests.compare import tuples
 
@@ -18,6 +19,9 @@ def results(spark: SparkSession, folder: str, output: Path) -> list[list[tuple]]
         jobs.token_store(spark, folder, f"{output}/tokens"),
         jobs.exact_dedup(spark, folder, f"{output}/index"),
         jobs.best_fit_packing(spark, folder),
+        jobs.lexical_search(spark, folder),
+        jobs.web_archive(spark, folder, f"{output}/pages", f"{output}/warc"),
+        read_warc_files(spark, f"{output}/warc").select("head", "payload", "tail"),
     ]
     return [sorted(tuples(table)) for table in tables]
 
