@@ -11,7 +11,7 @@ from itertools import product
 from random import Random
 
 from fleetgauge.functions.hardware import HARDWARE_UNITS
-from tests.fleet import UNFINISHED, Fleet
+from tests.fleet import UNFINISHED, Fleet, at
 
 CLUSTERS = ["alpha", "Alpha", "", "größe/β=1%"]
 NAMES = ["ann", "ann  ", " ann", "Ann", "", "  ", "NULL", "a.b:c|d", 'q"\\,\r\n\t', "größe", "𝒳", "\uffee", "x" * 300]
@@ -213,6 +213,17 @@ class AwkwardCluster:
             )
 
 
+def _add_recurring_plan(fleet: Fleet, cluster: str) -> None:
+    """Unpolled queries whose plans differ only in their ids and estimates, from over a week ago and from since then."""
+    for run, spacing in enumerate([1, 100, 2**33, 1, 7]):
+        started = at(days=4 * run - 17)
+        query = {"cluster_name": cluster, "query_id": 2**40 + run}
+        for line in (1, 2, 3):
+            ids = {"nodeid": line * spacing, "parentid": line // 2 * spacing}
+            fleet.add("plan_nodes", 2, **query, **ids, plannode=f"Step {line} (cost={run})", logged_at=started)
+        fleet.add("scans", **query, starttime=started, endtime=started + timedelta(seconds=run), row_count=run or None)
+
+
 def add_awkward_clusters(fleet: Fleet, seed: int) -> Fleet:
     """Fill a fleet with the same awkward rows for the same seed."""
     random = Random(seed)
@@ -220,4 +231,6 @@ def add_awkward_clusters(fleet: Fleet, seed: int) -> Fleet:
         AwkwardCluster(fleet, name, random).build()
     for rows in fleet.pending.values():
         random.shuffle(rows)
+    for name in CLUSTERS:
+        _add_recurring_plan(fleet, name)
     return fleet
