@@ -74,11 +74,15 @@ class Counts(NamedTuple):
 def count_terms(texts: Texts, lexicon: pa.Array | None = None) -> tuple[Counts, pa.Array]:
     """Count the terms of a lexicon, by default one of all terms that occur. Returns the counts and the lexicon."""
     words = texts.words(SEPARATORS)
-    kinds, text = _terms_of(words.distinct), owners_of(words.bounds)
-    lexicon = pa.concat_arrays(kinds).unique().drop_null() if lexicon is None else lexicon
+    terms, text = pa.concat_arrays(_terms_of(words.distinct)), owners_of(words.bounds)
+    if lexicon is None:
+        coded = terms.dictionary_encode()
+        lexicon, places = coded.dictionary, coded.indices
+    else:
+        places = pc.index_in(terms, lexicon)
     found = []
-    for terms in kinds:
-        numbers = pc.index_in(terms, lexicon).fill_null(-1).to_numpy()[words.numbers]
+    for of_kind in np.split(places.fill_null(-1).to_numpy(), 1 + len(STEM_LETTERS)):
+        numbers = of_kind[words.numbers]
         known = np.flatnonzero(numbers >= 0)
         found.append(text[known] << 32 | numbers[known])
     pairs, count = np.unique(np.concatenate(found), return_counts=True)
