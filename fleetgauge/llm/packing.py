@@ -26,6 +26,9 @@ SEQUENCE_TOKENS = 2048
 LANE_ROWS = 128
 MAX_LANES = 65_536
 
+# Only identical rows can fill a lane this many times over.
+CROWDING = 8
+
 _SLOTS = (
     "length long, n_lanes long, "
     "slots array<struct<first_rank long, first_sequence long, first_offset long, copies long>>"
@@ -85,9 +88,18 @@ def _slots(spark: SparkSession, plan: Counter[Configuration]) -> DataFrame:
     return spark.createDataFrame(rows, _SLOTS)
 
 
-def _ranked_within_length(pieces: DataFrame, lanes: DataFrame) -> DataFrame:
-    """Number the pieces of each length from 0. The order is a hash of the row, so a retried task repeats it."""
+def _in_lanes(pieces: DataFrame, lanes: DataFrame, n_pieces: int) -> DataFrame:
+    """Add each piece's `lane`, by a hash of the row. The rows of a crowded lane are dealt out by their `serial`."""
     laned = pieces.join(F.broadcast(lanes), "length").withColumn("lane", F.pmod("draw", "n_lanes"))
+    # Fewer than MAX_LANES lanes can be this full, which bounds the broadcast.
+    is_crowded = F.col("count") > CROWDING * max(LANE_ROWS, n_pieces / MAX_LANES)
+    crowded = save_pass(laned.groupBy("length", "lane").count().where(is_crowded))
+    dealt = F.when(is_crowded, F.pmod(F.xxhash64("serial"), "n_lanes")).otherwise(F.col("lane"))
+    return laned.join(F.broadcast(crowded), ["length", "lane"], "left").withColumn("lane", dealt).drop("count")
+
+
+def _ranked_within_length(laned: DataFrame) -> DataFrame:
+    """Number the pieces of each length from 0. The order is a hash of the row, so a retried task repeats it."""
     up_to_lane = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     before = laned.groupBy("length", "lane").count().withColumn("before", up_to_lane - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("draw"))
@@ -102,8 +114,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     in an order that follows their layout, so shuffle them before training.
     """
     spark = pieces.sparkSession
-    row = F.struct("*").alias("row")
-    pieces = save_pass(pieces.select(row, F.col("length").cast("long").alias("length"), F.xxhash64("*").alias("draw")))
+    pieces = pieces.select(F.struct("*").alias("row"), F.col("length").cast("long"), F.xxhash64("*").alias("draw"))
+    pieces = save_pass(pieces.withColumn("serial", F.monotonically_increasing_id()))
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy(fitting_length).count().collect():
@@ -112,7 +124,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
         raise ValueError(f"{demand[0]} pieces have no length from 1 to {capacity}")
 
     slots = _slots(spark, plan_bins(demand))
-    ranked = _ranked_within_length(pieces, slots.select("length", "n_lanes"))
+    ranked = _ranked_within_length(_in_lanes(pieces, slots.select("length", "n_lanes"), int(demand.sum())))
     slot = F.element_at(F.filter("slots", lambda slot: slot["first_rank"] <= F.col("rank")), -1)
     placed = ranked.join(F.broadcast(slots), "length").withColumn("slot", slot)
     sequence_id = F.expr("slot.first_sequence + (rank - slot.first_rank) div slot.copies")

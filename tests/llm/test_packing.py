@@ -101,3 +101,16 @@ def test_pieces_that_cannot_be_placed_are_refused(spark):
 
 def test_no_documents_give_no_pieces(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []))).isEmpty()
+
+
+def test_thousands_of_identical_rows_are_dealt_over_the_lanes_and_each_get_a_place(spark, monkeypatch):
+    ranked, lane_sizes = packing._ranked_within_length, []
+
+    def noting_lanes(laned):
+        lane_sizes.extend(size for *_, size in tuples(laned.groupBy("length", "lane").count()))
+        return ranked(laned)
+
+    monkeypatch.setattr(packing, "_ranked_within_length", noting_lanes)
+    placed = pack_pieces(frame(spark, "doc_id long, length long", [(1, 5)] * 4000), capacity=20)
+    assert sorted(tuples(placed, "sequence_id", "offset")) == [(n // 4, n % 4 * 5) for n in range(4000)]
+    assert max(lane_sizes) < 2 * packing.LANE_ROWS
