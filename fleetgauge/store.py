@@ -38,13 +38,13 @@ MAX_LATE_FOLDERS = 32
 # Closing a day again leaves a folder of this many bytes alone, until the late rows beside it are as many.
 SETTLED_BYTES = 128 << 20
 
-# Ends the name of a write that only adds rows.
-_APPENDED = "-new"
-
 
 @dataclass
 class TableEntry:
-    """A table's description, the folders of each of its parts, and the first and last time of each open folder."""
+    """A table's description, the folders of each of its parts, and the first and last time of each open folder.
+
+    `last_appended` has the folders that the latest version to add any has added, even if it closed their day at once.
+    """
 
     schema: dict
     time: str | None
@@ -52,6 +52,10 @@ class TableEntry:
     file_format: Literal["parquet", "text"]
     parts: dict[str, list[str]] = field(default_factory=dict)
     open_spans: dict[str, list[str]] = field(default_factory=dict)
+    last_appended: list[str] = field(default_factory=list)
+
+    def appended_in(self, version: int) -> list[str]:
+        return [folder for folder in self.last_appended if folder.startswith(_write_prefix(version))]
 
 
 @dataclass
@@ -223,10 +227,8 @@ class Table:
             return [f"{self.path}/{folder}" for folder in sorted(self._folders_of(self._entry.parts))]
         appended = []
         for number in range(after_version + 1, self.store.version.number + 1):
-            entry = self.store.published(number).tables.get(self.name)
-            listed = (folder for folders in (entry.parts.values() if entry else ()) for folder in folders)
-            own = (folder for folder in listed if folder.startswith(_write_prefix(number)))
-            appended += sorted(folder for folder in own if folder.partition("/")[0].endswith(_APPENDED))
+            if entry := self.store.published(number).tables.get(self.name):
+                appended += entry.appended_in(number)
         return [f"{self.path}/{folder}" for folder in appended]
 
     def unused_folders(self) -> list[str]:
@@ -312,6 +314,8 @@ class Table:
             rows = rows.withColumn("day", F.when(F.col("day").isin(*hourly), with_hour).otherwise(F.col("day")))
         with self.store.transaction():
             written = self._write(old, rows)
+            if not old:
+                self._entry.last_appended = self._entry.appended_in(self.store.version.number) + written
             if self.time and written:
                 for folder in written:
                     whole = _named_span(folder)
@@ -348,7 +352,7 @@ class Table:
         if self._layout:
             # Unlike a repartition, this splits the folder of a busy cluster among tasks and merges the idle ones.
             rows = rows.hint("rebalance", *self._layout)
-        write = f"{_write_prefix(self.store.version.number)}-{uuid.uuid4().hex[:12]}{'' if old else _APPENDED}"
+        write = f"{_write_prefix(self.store.version.number)}-{uuid.uuid4().hex[:12]}"
         rows.write.partitionBy(*self._layout).format(self._entry.file_format).save(f"{self.path}/{write}")
         written = [write]
         if self._layout:

@@ -72,7 +72,10 @@ def test_finished_days_of_gauges_are_one_folder_each_and_a_follower_gets_every_l
 def test_a_day_that_keeps_getting_late_rows_is_closed_anyway(add_times, monkeypatch):
     monkeypatch.setattr("fleetgauge.store.MAX_LATE_FOLDERS", 3)
     sizes = [folders_by_day(add_times(at(minute, days=-1), at(minute)))[MARCH_30] for minute in range(5)]
-    assert sizes == [1, 2, 1, 2, 1] and add_times().read().count() == 10
+    table = add_times()
+    assert sizes == [1, 2, 1, 2, 1] and table.read().count() == 10
+    followed = table.store.spark.read.parquet(*table.folders(after_version=1)).select("ts")
+    assert_rows(followed, [(at(minute, days=day),) for minute in range(1, 5) for day in (-1, 0)])
 
 
 def test_a_time_from_a_wrong_clock_does_not_finish_the_present_day(add_times):
