@@ -8,12 +8,16 @@ up the smaller set in the larger, finds just the pairs that lie close (Brodal, L
 
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
+from typing import Self
 
 import numpy as np
 
 # The first position, the distance to the second, and the number of words that both have in common.
 Pair = tuple[int, int, int]
 
+# Inserting into a list moves all that follows, so only lists of fewer positions than this take new ones.
+OPEN_POSITIONS = 8192
+
 
 def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes' starts in sorted order, and how many symbols each shares with the one before it.
@@ -32,36 +36,70 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, shared
 
 
-class _Interval:
-    """The positions below a node of the tree: all of them in order, and in one ordered list per word on their left."""
+class _ClassLists:
+    """Some positions: all of them in order, and in one ordered list per word on their left."""
 
     def __init__(self, position: int, left: int):
         self.positions = [position]
         self.classes = {left: [position]}
 
+    def insert(self, position: int, left: int) -> None:
+        insort(self.positions, position)
+        insort(self.classes.setdefault(left, []), position)
+
+    def absorb(self, other: Self) -> None:
+        """Take in many positions at once. Python sorts two ordered stretches by merging them."""
+        self.positions = sorted(self.positions + other.positions)
+        for left, positions in other.classes.items():
+            self.classes[left] = sorted(self.classes.get(left, []) + positions)
+
     def others_between(self, first: int, last: int, left: int) -> Iterator[int]:
         """The positions in a range that have another word on their left. Rows of the same class are leapt over."""
         everyone, same = self.positions, self.classes.get(left, [])
-        place, end, own = bisect_left(everyone, first), bisect_right(everyone, last), bisect_left(same, first)
-        while place < end:
-            most = min(end - place, len(same) - own)
-            leap = bisect_left(range(most), True, key=lambda step: everyone[place + step] != same[own + step])
-            place, own = place + leap, own + leap
-            if place < end:
-                yield everyone[place]
-                place += 1
+        place, own, own_end = bisect_left(everyone, first), bisect_left(same, first), bisect_right(same, last)
+        for _ in range(bisect_right(everyone, last) - place - (own_end - own)):
+            leap = bisect_left(range(own_end - own), True, key=lambda step: everyone[place + step] != same[own + step])
+            yield everyone[place + leap]
+            place, own = place + leap + 1, own + leap
+
+
+class _Interval:
+    """The positions below a node of the tree, in tiers of class lists.
+
+    Only the last tier takes new positions. Once it is full, tiers of equal size merge like the digits of a binary
+    counter (Bentley and Saxe, 1980). So there are few tiers, and a position is moved only a few times.
+    """
+
+    def __init__(self, position: int, left: int):
+        self.tiers = [_ClassLists(position, left)]
+        self.size = 1
+
+    def members(self) -> list[tuple[int, int]]:
+        """Each position with the word on its left."""
+        return [(position, left) for tier in self.tiers for left, own in tier.classes.items() for position in own]
+
+    def add(self, position: int, left: int) -> None:
+        tiers = self.tiers
+        self.size += 1
+        if len(tiers[-1].positions) < OPEN_POSITIONS:
+            tiers[-1].insert(position, left)
+            return
+        while len(tiers) > 1 and len(tiers[-2].positions) == len(tiers[-1].positions):
+            full = tiers.pop()
+            tiers[-1].absorb(full)
+        tiers.append(_ClassLists(position, left))
 
 
 def _merge(one: _Interval, other: _Interval, depth: int, pairs: list[Pair]) -> _Interval:
     """Join two sets of suffixes that share exactly `depth` words, and add their close maximal pairs to `pairs`."""
-    smaller, larger = (one, other) if len(one.positions) < len(other.positions) else (other, one)
-    members = [(position, left) for left, positions in smaller.classes.items() for position in positions]
-    for position, left in members:
-        for partner in larger.others_between(position - depth, position + depth, left):
-            pairs.append((min(position, partner), abs(position - partner), depth))
+    smaller, larger = (one, other) if one.size < other.size else (other, one)
+    members = smaller.members()
+    for tier in larger.tiers:
+        for position, left in members:
+            for partner in tier.others_between(position - depth, position + depth, left):
+                pairs.append((min(position, partner), abs(position - partner), depth))
     for position, left in members:
-        insort(larger.positions, position)
-        insort(larger.classes.setdefault(left, []), position)
+        larger.add(position, left)
     return larger
 
 

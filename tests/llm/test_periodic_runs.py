@@ -2,13 +2,15 @@
 
 import random
 import re
+from bisect import insort
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.llm import jobs
+from fleetgauge.llm import jobs, maximal_pairs
 from fleetgauge.llm.maximal_pairs import close_maximal_pairs, suffix_array
 from fleetgauge.llm.periodic_runs import find_runs, longest_run, periodic_runs
 from fleetgauge.llm.texts import Texts
@@ -67,7 +69,9 @@ def test_the_tree_gives_exactly_the_close_maximal_pairs(letters):
     assert sorted(close_maximal_pairs(suffixes)) == sorted(pair for pair in maximal if pair[1] <= pair[2])
 
 
-def test_texts_that_are_rich_in_runs():
+@pytest.mark.parametrize("open_positions", [1, 3, maximal_pairs.OPEN_POSITIONS])
+def test_texts_that_are_rich_in_runs(monkeypatch, open_positions):
+    monkeypatch.setattr(maximal_pairs, "OPEN_POSITIONS", open_positions)
     shorter, fibonacci = "a", "ab"
     while len(fibonacci) < 2500:
         shorter, fibonacci = fibonacci, fibonacci + shorter
@@ -88,6 +92,15 @@ def test_very_long_loops_are_found_whole():
     assert runs_of(texts, 12) == [[(1, 300_005, 100_000)], [(0, 200_000, 1)], []]
 
 
+def test_two_long_runs_of_one_word_never_insert_into_a_long_list(monkeypatch):
+    def insert(positions, position):
+        assert len(positions) < maximal_pairs.OPEN_POSITIONS
+        insort(positions, position)
+
+    monkeypatch.setattr(maximal_pairs, "insort", insert)
+    assert runs_of([["a"] * 30_000 + ["b"] + ["a"] * 30_000], 12) == [[(0, 30_000, 1), (30_001, 30_000, 1)]]
+
+
 def test_every_row_gets_its_runs_and_its_collapsed_text(spark):
     looping = [prose(1, 30) + " " + (prose(2, 9) + "\n") * 4 + "end", "a " * 12 + "b\t" * 12, "Ab ab " * 6, "a " * 11]
     rows = [*enumerate([*ODD_TEXTS, *looping]), (3, "one"), (None, looping[0])]
