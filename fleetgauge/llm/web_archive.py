@@ -3,8 +3,9 @@
 An archive is a folder:
 
 - `payloads/`: each payload under its `address`, its SHA-256. Payloads with one address are compared byte by byte when
-  they are stored, and hashed again when they are read. The table is bucketed by address.
-- `heads/`: each record's exact `head` and `tail`, and the address of its payload.
+  they are stored, and hashed again when they are read. The table is bucketed by address, the more finely the more
+  bytes it has.
+- `heads/`: each record's exact `head` and `tail`, and the address and size of its payload.
 - `manifest.json`: the number of buckets, the crowded addresses, and the *base*, if there is one. It is written last,
   and an archive without it doesn't exist.
 
@@ -15,6 +16,7 @@ once, when they are stored. The few payloads with too many records for one task
 """
 
 import json
+import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -43,6 +45,9 @@ UNKNOWN_TIME = datetime(1970, 1, 1)
 # An address is crowded if it has more records than this, and more than a bucket's even share of all.
 CROWDED_RECORDS = 1000
 
+# One task restores a bucket, so there is one for about so many bytes of payload.
+BUCKET_BYTES = 256 << 20
+
 
 def _address(payload: Column | str = "payload") -> Column:
     return F.sha2(payload, 256)
@@ -129,18 +134,29 @@ def _new_payloads(payloads: DataFrame, base: WebArchive | None) -> DataFrame:
     return variants.select("address", only.alias("payload"))
 
 
+def _count_buckets(spark: SparkSession, n_bytes: int, least: int) -> int:
+    """Enough buckets for some bytes, as far as Spark allows.
+
+    The payloads arrive in `least` partitions by address. With a multiple of that, each bucket comes from one task.
+    """
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return least * max(min(math.ceil(n_bytes / (least * BUCKET_BYTES)), most // least), 1)
+
+
 def _store(heads: DataFrame, payloads: DataFrame, path: str | None, base: WebArchive | None) -> WebArchive:
-    spark, n_buckets = heads.sparkSession, base.n_buckets if base else shuffle_partitions(heads)
+    spark, heads = heads.sparkSession, heads.select("head", "tail", "address", "size")
     path = path or scratch_folder(spark, "web-archive")
     files = FileSystem(spark, path)
-    heads.select("head", "tail", "address").write.parquet(f"{path}/heads", compression="zstd")
+    heads.write.parquet(f"{path}/heads", compression="zstd")
+    stored = spark.read.schema(heads.schema).parquet(f"{path}/heads")
+    n_records, n_bytes = stored.agg(F.count("*"), F.sum("size")).first()
+    n_buckets = _count_buckets(spark, n_bytes or 0, base.n_buckets if base else shuffle_partitions(heads))
     writer = _new_payloads(payloads, base).write.bucketBy(n_buckets, "address")
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(f"{path}/payloads"), compression="zstd")
 
-    stored = WebArchive(spark, path, n_buckets, []).heads()
     # There are fewer crowded addresses than buckets, since each has more than a bucket's share.
-    many = stored.groupBy("address").count().where(F.col("count") > max(stored.count() / n_buckets, CROWDED_RECORDS))
+    many = stored.groupBy("address").count().where(F.col("count") > max(n_records / n_buckets, CROWDED_RECORDS))
     manifest = {"n_buckets": n_buckets, "crowded": sorted(row["address"] for row in many.collect())}
     if base:
         manifest["base"] = FileSystem(spark, base.path).qualified(base.path)
@@ -154,7 +170,7 @@ def archive_records(records: DataFrame, path: str | None = None, base: WebArchiv
     Every row is kept, repeated ones too. A null part counts as empty, and other columns are ignored.
     """
     parts = records.select(*(F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload", "tail")))
-    return _store(parts.withColumn("address", _address()), parts, path, base)
+    return _store(parts.withColumns({"address": _address(), "size": F.octet_length("payload")}), parts, path, base)
 
 
 def _record_id(*name: Column | str) -> Column:
@@ -166,6 +182,7 @@ def _record_id(*name: Column | str) -> Column:
 def _page_heads(captures: DataFrame, date: str) -> DataFrame:
     """The heads of pages that are `response` records, or `revisit` records if they have an `original`."""
     is_revisit = F.col("original").isNotNull()
+    own_size = F.when(is_revisit, 0).otherwise(F.col("size"))
     http_fields = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
     http_header = warc.header_block("HTTP/1.1 200 OK", http_fields)
     fields = {
@@ -180,12 +197,13 @@ def _page_heads(captures: DataFrame, date: str) -> DataFrame:
         "WARC-Refers-To-Date": F.when(is_revisit, date),
         PAGE_FIELD: F.col("page_id"),
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": F.octet_length(http_header) + F.when(is_revisit, 0).otherwise(F.col("size")),
+        "Content-Length": F.octet_length(http_header) + own_size,
     }
     return captures.select(
         F.concat(warc.header_block(warc.VERSION, fields), http_header).cast("binary").alias("head"),
         F.lit(2 * warc.LINE_END.encode()).alias("tail"),
         F.when(is_revisit, _address(F.lit(b""))).otherwise(F.col("address")).alias("address"),
+        own_size.alias("size"),
     )
 
 

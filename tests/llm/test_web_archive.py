@@ -107,6 +107,19 @@ def test_a_later_crawl_stores_only_the_payloads_that_earlier_ones_lack(spark, tm
     assert_rows(index_captures(restored).select(*CAPTURE), expected_captures(rows))
 
 
+def test_buckets_follow_the_bytes_and_each_is_one_file(spark, configure, monkeypatch):
+    monkeypatch.setattr(web_archive, "BUCKET_BYTES", 10_000)
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.sources.bucketing.maxBuckets": "20"})
+    archive = None
+    for n_records, n_buckets in ((10, 3), (80, 9), (500, 18)):
+        rows = [(b"head %d" % number, b"%01000d" % number, b"") for number in range(n_records)]
+        archive = archive_records(frame(spark, "head binary, payload binary, tail binary", rows), base=archive)
+        own = spark.read.parquet(f"{archive.path}/payloads")
+        assert archive.n_buckets == n_buckets and len(own.inputFiles()) <= n_buckets
+        assert_rows(archive.records(), rows)
+    assert own.count() == 420
+
+
 def test_payloads_that_share_a_digest_are_refused(spark, monkeypatch, output):
     monkeypatch.setattr(web_archive, "_address", lambda payload="payload": F.octet_length(payload).cast("string"))
     with pytest.raises(Exception, match="Different payloads have the same digest"):
