@@ -2,7 +2,13 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(rows: DataFrame) -> list[str]:
+    """The URIs of the files that a table reads. `DataFrame.inputFiles` would ask the JVM for each of them in turn."""
+    joined = rows.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", rows._jdf.inputFiles())
+    return joined.split("\n") if joined else []
 
 
 class FileSystem:

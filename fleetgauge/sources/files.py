@@ -2,18 +2,20 @@
 
 import operator
 import re
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from fleetgauge.filesystem import input_files
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, TEXT, Relation, SchemaError, require_columns, schema_of
 from fleetgauge.session import checkpoint
@@ -26,13 +28,16 @@ RAW_RECORD = "raw_record"
 # A CSV file whose records span lines cannot be split among tasks, so exports are cut into files of this many records.
 RECORDS_PER_EXPORT_FILE = 500_000
 
+# Up to so many files, reading their footers in turn is quicker than searching them all on the executors.
+FEW_FILES = 4
+
 # By type, a value outside the range of real ones, which marks a column that a file lacks. A flag's mark is null.
 _ABSENT = {
-    "string": "'\U0010ffff'",
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
-    "double": "-1.0E308D",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 00:00:00'",
+    "string": "'\U0010ffff absent'",
+    "int": "-2147483573",
+    "bigint": "-9223372036854775573L",
+    "double": "-1.7654321E308D",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:58.765432'",
     "boolean": "CAST(NULL AS BOOLEAN)",
 }
 
@@ -78,6 +83,16 @@ def read_telemetry(
     return reader.format(file_format).load(path).select(*relation.columns)
 
 
+def _with_marks(schema: StructType) -> StructType:
+    """A schema under which Parquet and ORC give a mark, instead of null, for a column that a file lacks."""
+    defaults = {own.name: {"EXISTS_DEFAULT": _ABSENT[own.dataType.simpleString()]} for own in schema}
+    return StructType([StructField(own.name, own.dataType, True, defaults[own.name]) for own in schema])
+
+
+def _mark(column: StructField) -> Column:
+    return F.expr(_ABSENT[column.dataType.simpleString()])
+
+
 def stream_telemetry(
     spark: SparkSession,
     path: str,
@@ -85,21 +100,38 @@ def stream_telemetry(
     file_format: FileFormat = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Follow the files that arrive in a folder, under the table's declared schema."""
-    reader = spark.readStream.schema(relation.schema).options(**{**_read_options(file_format), **(options or {})})
-    return reader.format(file_format).load(path).select(*relation.columns)
+    """Follow the files that arrive in a folder, under the table's declared schema.
+
+    A Parquet or ORC file that lacks a column in use, other than a flag, stops the stream before its batch is stored.
+    Correct the file in place and start the stream again, which repeats that batch.
+    """
+    reader = spark.readStream.format(file_format).options(**{**_read_options(file_format), **(options or {})})
+    if file_format in ("csv", "json"):
+        return reader.schema(relation.schema).load(path).select(*relation.columns)
 
+    def delivered(column: StructField) -> Column:
+        problem = F.format_string(f"Table {relation.name} at %s: {column.name} is missing", "_metadata.file_path")
+        value = F.col(column.name)
+        return F.when(value == _mark(column), F.raise_error(problem)).otherwise(value).alias(column.name)
 
-def _files_that_may_lack_columns(spark: SparkSession, path: str, relation: Relation, file_format: str) -> DataFrame:
+    return reader.schema(_with_marks(relation.schema)).load(path).select(*map(delivered, relation.schema))
+
+
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path in which Spark's readers see no pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
+def _files_that_may_lack_columns(
+    spark: SparkSession, path: str | list[str], relation: Relation, file_format: FileFormat
+) -> Iterator[str]:
     """The files that show a mark when marks are read as the columns' defaults. Statistics skip the complete ones."""
-    marks = {column.name: _ABSENT[column.dataType.simpleString()] for column in relation.schema}
-    marked = [StructField(own.name, own.dataType, True, {"EXISTS_DEFAULT": marks[own.name]}) for own in relation.schema]
-    shows_mark = reduce(operator.or_, (F.col(name).eqNullSafe(F.expr(mark)) for name, mark in marks.items()))
-    rows = spark.read.schema(StructType(marked)).load(path, file_format)
-    return rows.where(shows_mark).select("_metadata.file_path").distinct()
+    shows_mark = reduce(operator.or_, (F.col(column.name).eqNullSafe(_mark(column)) for column in relation.schema))
+    rows = spark.read.schema(_with_marks(relation.schema)).load(path, file_format)
+    return (file for (file,) in rows.where(shows_mark).select("_metadata.file_path").distinct().toLocalIterator())
 
 
-def _check_json_keys(spark: SparkSession, path: str, relation: Relation) -> None:
+def _check_json_keys(spark: SparkSession, path: str | list[str], relation: Relation) -> None:
     """Refuse a file of JSON lines in which a declared key never occurs. A single record may leave out its nulls."""
     keys = spark.read.text(path).select("_metadata.file_path", F.json_object_keys("value").alias("keys")).dropna()
     lacking = (F.when(~F.bool_or(F.array_contains("keys", name)), f"{name} is missing") for name in relation.columns)
@@ -135,11 +167,48 @@ def check_columns(spark: SparkSession, path: str, relation: Relation, file_forma
             raise
         raise SchemaError(f"Table {relation.name} at {path}: its files give a column different types") from error
     require_columns(merged, relation.schema, f"Table {relation.name} at {path}")
-    for (file,) in _files_that_may_lack_columns(spark, path, relation, file_format).toLocalIterator():
-        own = spark.read.load(unquote(file), file_format).schema
+    for file in _files_that_may_lack_columns(spark, path, relation, file_format):
+        own = spark.read.load(_literal_path(file), file_format).schema
         require_columns(own, relation.schema, f"Table {relation.name} at {file}")
 
 
+class DeliveredTable:
+    """A table's raw files, each checked for missing columns when a read first meets it.
+
+    An output takes in a poll only once, so nulls that stand for a missing column would stay in it for good. A wrong
+    type or CSV header needs no check here, since it fails the scan itself.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, relation: Relation, file_format: FileFormat = "parquet"):
+        self.spark, self.path, self.relation, self.file_format = spark, path, relation, file_format
+        self._checked: set[str] = set()
+        self._checking = threading.Lock()
+
+    def read(self) -> DataFrame:
+        """The rows of the files that are there now, or a `SchemaError` that names one without a declared column."""
+        rows = read_telemetry(self.spark, self.path, self.relation, self.file_format)
+        if self.file_format != "csv":
+            listed = set(input_files(rows))
+            with self._checking:
+                if new := listed - self._checked:
+                    self._check(sorted(new))
+                self._checked = listed
+        return rows
+
+    def _check(self, files: list[str]) -> None:
+        paths = list(map(_literal_path, files)) if self._checked else self.path
+        if self.file_format == "json":
+            _check_json_keys(self.spark, paths, self.relation)
+            return
+        suspects: Iterable[str] = files
+        if len(files) > FEW_FILES:
+            suspects = _files_that_may_lack_columns(self.spark, paths, self.relation, self.file_format)
+        for file in suspects:
+            own = {name.lower() for name in self.spark.read.load(_literal_path(file), self.file_format).columns}
+            if problems := [f"{name} is missing" for name in self.relation.columns if name not in own]:
+                raise SchemaError(f"Table {self.relation.name} at {file}: {'; '.join(problems)}")
+
+
 def write_export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
     """Write rows to a new folder in a form that `read_telemetry` reads back without loss."""
     rows.write.options(**_write_options(file_format)).format(file_format).save(path)

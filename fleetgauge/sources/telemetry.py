@@ -12,7 +12,7 @@ from fleetgauge.primitives.joins import KeyFilter, broadcast_if_few
 from fleetgauge.query_tables import QueryDays
 from fleetgauge.schemas import INT, POLL_KEY, POLLS, RELATIONS, SPACES_REMOVED, Relation, schema_of
 from fleetgauge.session import checkpoint, no_rows
-from fleetgauge.sources.files import FileFormat, read_telemetry
+from fleetgauge.sources.files import DeliveredTable, FileFormat
 from fleetgauge.store import Store, Table
 
 # Loads a table's rows of a period.
@@ -101,13 +101,12 @@ class Telemetry:
 
     @staticmethod
     def from_files(spark: SparkSession, source: str, file_format: FileFormat = "parquet") -> "Telemetry":
-        """Raw telemetry as delivered."""
-
-        def load(relation: Relation, period: Period) -> DataFrame:
-            rows = read_telemetry(spark, table_path(source, relation, file_format), relation, file_format)
-            return period.keep(rows, relation.time_column)
-
-        return Telemetry(load)
+        """Raw telemetry as delivered. Reading a table fails while one of its files lacks a column."""
+        tables = {
+            name: DeliveredTable(spark, table_path(source, relation, file_format), relation, file_format)
+            for name, relation in RELATIONS.items()
+        }
+        return Telemetry(lambda relation, period: period.keep(tables[relation.name].read(), relation.time_column))
 
     @staticmethod
     def from_archive(spark: SparkSession, archive: str, cluster: str | None = None) -> "Telemetry":

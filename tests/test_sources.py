@@ -9,9 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetgauge import reports
-from fleetgauge.plans import intake, profiles, profiles_sql
+from fleetgauge.plans import histories, intake, profiles, profiles_sql
 from fleetgauge.primitives.joins import KeyFilter
 from fleetgauge.schemas import NODE_SAMPLES, POLLS, QUERY_KEY, RECENT_QUERIES, RELATIONS, SCANS, SchemaError
+from fleetgauge.sources import files
 from fleetgauge.sources.archive import archive_rows
 from fleetgauge.sources.files import check_columns, load_export, read_telemetry, scan_load_counts, write_export
 from fleetgauge.sources.telemetry import PollBatch, Telemetry, table_path
@@ -180,6 +181,50 @@ def test_orc_files_are_checked_one_by_one_too(spark, fleet, output):
         check_columns(spark, output, SCANS, "orc")
 
 
+def test_a_history_takes_no_poll_from_a_raw_file_without_a_column_and_then_takes_its_correction(spark, fleet, output):
+    file = Path(fleet.poll(0).add("queue_state").add("scans", row_count=20).deliver(), "scans.parquet", "0.parquet")
+    complete = pq.read_table(file)
+    pq.write_table(complete.drop_columns("row_count"), file)
+    with pytest.raises(SchemaError, match="scans.parquet/0.parquet: row_count is missing"):
+        histories.scan_history(spark, fleet.source, output=output)
+    pq.write_table(complete, file)
+    assert tuples(histories.scan_history(spark, fleet.source, output=output), "rows_scan") == [(20,)]
+
+
+@pytest.mark.parametrize("n_files", [1, files.FEW_FILES + 1])
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
+def test_open_telemetry_checks_each_raw_file_once(spark, fleet, output, monkeypatch, file_format, n_files):
+    def deliver(rows):
+        rows.coalesce(1).write.save(path, file_format, "append", maxRecordsPerFile=1, ignoreNullFields=False)
+
+    def counting_check(table, new):
+        checked.append(len(new))
+        check(table, new)
+
+    for _ in range(n_files):
+        fleet.add("scans")
+    scans, path = fleet.telemetry(spark).scans, table_path(output, SCANS, file_format)
+    check, checked = files.DeliveredTable._check, []
+    monkeypatch.setattr(files.DeliveredTable, "_check", counting_check)
+    telemetry = Telemetry.from_files(spark, output, file_format)
+    for n_deliveries in (1, 2):
+        deliver(scans)
+        assert telemetry.scans.count() == telemetry.scans.count() == n_deliveries * n_files
+    assert checked == [n_files, n_files]
+    deliver(scans.drop("endtime"))
+    for _ in range(2):
+        with pytest.raises(SchemaError, match="endtime is missing"):
+            telemetry.table("scans")
+
+
+def test_the_name_of_a_new_file_is_not_taken_for_a_pattern(spark, fleet):
+    telemetry, folder = fleet.add("scans").telemetry(spark), Path(fleet.source, "scans.parquet")
+    assert telemetry.scans.count() == 1
+    pq.write_table(pq.read_table(folder / "0.parquet").drop_columns("userid"), folder / "{a,b} [1] 5%+é.parquet")
+    with pytest.raises(SchemaError, match="userid is missing"):
+        telemetry.table("scans")
+
+
 def test_retention_keeps_what_later_polls_need_and_a_second_run_removes_nothing(spark, fleet, output):
     fleet.poll(-60, -30, -10, 5).poll(-5, ok=False).poll(-1, 0, cluster_name="never captured")
     for table, minute in (("table_slices", -60), ("table_slices", -30), ("table_slices", -5), ("table_info", -10)):
@@ -202,9 +247,9 @@ def test_retention_keeps_what_later_polls_need_and_a_second_run_removes_nothing(
         ("catalog_objects", "c", 1, 0, None),
     ]
     assert_rows(intake.archive_retention(spark, fleet.deliver(), cutoff=NOON, output=output), expected)
-    files = set(Path(output).rglob("*"))
+    stored = set(Path(output).rglob("*"))
     assert_rows(intake.archive_retention(spark, output, cutoff=NOON), [(*row[:3], 0, row[4]) for row in expected])
-    assert set(Path(output).rglob("*")) == files
+    assert set(Path(output).rglob("*")) == stored
 
 
 def test_reports_run_over_frames_that_the_caller_loaded(spark, fleet):

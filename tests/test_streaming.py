@@ -1,5 +1,8 @@
 """The streams. Each test stops its stream after every delivery and starts it again from its checkpoint."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -142,6 +145,17 @@ def test_a_batch_replayed_after_a_stop_is_not_appended_twice(fleet, follow, outp
     assert_rows(resumed, [("c", at(0), 1, 1, 2, 6)])
 
 
+def test_a_file_without_a_column_stops_the_stream_and_counts_once_it_is_corrected(fleet, follow, output):
+    file = Path(fleet.add("node_samples", value=3.0).deliver(), "node_samples.parquet", "0.parquet")
+    complete = pq.read_table(file)
+    pq.write_table(complete.drop_columns("value"), file)
+    with pytest.raises(StreamingQueryException, match="node_samples.parquet/0.parquet: value is missing"):
+        nodes.stream_node_minutes(follow(NODE_SAMPLES), output).wait()
+    pq.write_table(complete, file)
+    minutes = nodes.stream_node_minutes(follow(NODE_SAMPLES), output).wait()
+    assert_rows(minutes.select("minute_start", "n_samples", "value"), [(at(0), 1, 3.0)])
+
+
 def test_late_samples_split_shorten_and_remove_silences(fleet, follow, output):
     def silences_after(**signs):
         for node, minutes in signs.items():
