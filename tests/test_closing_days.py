@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from fleetgauge import reports
 from fleetgauge.filesystem import FileSystem
 from fleetgauge.periods import Period
 from fleetgauge.schemas import POLL_KEY
@@ -166,6 +167,33 @@ def test_a_late_capture_rewrites_only_the_days_that_carried_it(spark, fleet, out
     assert [value for _, value in sorted(tuples(after.read(), "timestamp", "value"))] == [1.0, 1.0, 2.0, 2.0, 3.0, 3.0]
 
 
+def test_a_poll_searches_only_as_far_back_as_the_capture_that_it_carries(spark, fleet, output, monkeypatch):
+    def recording_scan(table, folders):
+        if table.name == "disk_usage":
+            days.update(folder.rpartition("=")[2] for folder in folders)
+        return scan(table, folders)
+
+    def days_searched(moment):
+        days.clear()
+        sinks.update(fleet.add("polls", snapshot_ts=moment).telemetry(spark))
+        return days
+
+    for kind in ("database", "schema", "table"):
+        fleet.add("catalog_objects", kind=kind, oid=1, object_name="x", relnamespace=1)
+    for n_blocks, moment in enumerate([at(days=-20), at(days=-1), at(0)], start=1):
+        fleet.add("polls", snapshot_ts=moment).add("table_slices", snapshot_ts=moment, id=1)
+        for _ in range(n_blocks):
+            fleet.add("blocks", snapshot_ts=moment, tbl=1)
+    sinks, scan, days = DiskUsageDelivery(Store(spark, output)), Table._scan, set()
+    sinks.update(fleet.telemetry(spark))
+    monkeypatch.setattr(Table, "_scan", recording_scan)
+    assert days_searched(at(1)) == {MARCH_31}
+    assert days_searched(at(-1)) == {MARCH_30, MARCH_31}
+    assert days_searched(at(days=-10)) == {"2024-03-11", MARCH_30, MARCH_31}
+    assert_rows(sinks.latest_captures.read(), [("c", at(0))])
+    assert_rows(sinks.read().drop("gauge_name"), reports.disk_usage_metrics(fleet.telemetry(spark)))
+
+
 def test_the_last_batch_of_a_day_writes_as_many_sums_as_one_in_its_first_hour(spark, fleet, output):
     def rows_written(minutes):
         for minute in minutes:
