@@ -4,7 +4,7 @@ import operator
 import re
 import threading
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetgauge.filesystem import input_files
+from fleetgauge.filesystem import FileSystem, input_files
 from fleetgauge.primitives.joins import stack
 from fleetgauge.schemas import CLUSTER, TEXT, Relation, SchemaError, require_columns, schema_of
 from fleetgauge.session import checkpoint
@@ -200,11 +200,15 @@ class DeliveredTable:
         if self.file_format == "json":
             _check_json_keys(self.spark, paths, self.relation)
             return
-        suspects: Iterable[str] = files
         if len(files) > FEW_FILES:
             suspects = _files_that_may_lack_columns(self.spark, paths, self.relation, self.file_format)
+        else:
+            # Spark's scan skips a file without any bytes, which has no footer either.
+            suspects = (file for file in files if FileSystem(self.spark, self.path).size_of(unquote(file)))
         for file in suspects:
-            own = {name.lower() for name in self.spark.read.load(_literal_path(file), self.file_format).columns}
+            in_folder_names = re.findall(r"/(\w+)=", file)
+            in_footer = self.spark.read.load(_literal_path(file), self.file_format).columns
+            own = {name.lower() for name in (*in_folder_names, *in_footer)}
             if problems := [f"{name} is missing" for name in self.relation.columns if name not in own]:
                 raise SchemaError(f"Table {self.relation.name} at {file}: {'; '.join(problems)}")
 

@@ -225,6 +225,14 @@ def test_the_name_of_a_new_file_is_not_taken_for_a_pattern(spark, fleet):
         telemetry.table("scans")
 
 
+def test_a_column_may_stand_in_the_names_of_folders_and_a_file_may_have_no_bytes(spark, fleet, output):
+    fleet.add("scans").add("scans", cluster_name="other")
+    scans, path = fleet.telemetry(spark).scans, table_path(output, SCANS)
+    scans.write.parquet(path, partitionBy="cluster_name")
+    Path(path, "cluster_name=c", "placeholder.parquet").touch()
+    assert_rows(Telemetry.from_files(spark, output).scans, scans)
+
+
 def test_retention_keeps_what_later_polls_need_and_a_second_run_removes_nothing(spark, fleet, output):
     fleet.poll(-60, -30, -10, 5).poll(-5, ok=False).poll(-1, 0, cluster_name="never captured")
     for table, minute in (("table_slices", -60), ("table_slices", -30), ("table_slices", -5), ("table_info", -10)):
