@@ -1,6 +1,7 @@
 """Small control files on whichever file system a path names, reached through Spark's own Hadoop client."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,8 @@ class FileSystem:
     """The file system that holds `path`."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._apache = spark._jvm.org.apache
+        self._path = self._apache.hadoop.fs.Path
         self._client = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
@@ -38,6 +40,14 @@ class FileSystem:
         """The bytes of all files under a folder."""
         return self._client.getContentSummary(self._path(folder)).getLength()
 
+    def parquet_columns(self, path: str) -> list[str]:
+        """The column names in a Parquet file's footer, for which Spark's reader would start a job."""
+        parquet = self._apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path(path), self._client.getConf())
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            schema = reader.getFileMetaData().getSchema()
+            return [schema.getFieldName(place) for place in range(schema.getFieldCount())]
+
     def make_folder(self, folder: str) -> None:
         self._client.mkdirs(self._path(folder))
 

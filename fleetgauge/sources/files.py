@@ -200,18 +200,25 @@ class DeliveredTable:
         if self.file_format == "json":
             _check_json_keys(self.spark, paths, self.relation)
             return
+        suspects = iter(files)
         if len(files) > FEW_FILES:
             suspects = _files_that_may_lack_columns(self.spark, paths, self.relation, self.file_format)
-        else:
-            # Spark's scan skips a file without any bytes, which has no footer either.
-            suspects = (file for file in files if FileSystem(self.spark, self.path).size_of(unquote(file)))
         for file in suspects:
-            in_folder_names = re.findall(r"/(\w+)=", file)
-            in_footer = self.spark.read.load(_literal_path(file), self.file_format).columns
-            own = {name.lower() for name in (*in_folder_names, *in_footer)}
-            if problems := [f"{name} is missing" for name in self.relation.columns if name not in own]:
+            if problems := [f"{name} is missing" for name in self._missing_from(file)]:
                 raise SchemaError(f"Table {self.relation.name} at {file}: {'; '.join(problems)}")
 
+    def _missing_from(self, file: str) -> list[str]:
+        """The declared columns that neither a file's footer nor its folders name. Spark skips a file without bytes."""
+        storage, path = FileSystem(self.spark, self.path), unquote(file)
+        if not storage.size_of(path):
+            return []
+        if self.file_format == "parquet":
+            in_footer = storage.parquet_columns(path)
+        else:
+            in_footer = self.spark.read.load(_literal_path(file), self.file_format).columns
+        own = {name.lower() for name in (*in_footer, *re.findall(r"/(\w+)=", path))}
+        return [name for name in self.relation.columns if name not in own]
+
 
 def write_export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
     """Write rows to a new folder in a form that `read_telemetry` reads back without loss."""
