@@ -6,6 +6,7 @@ import threading
 import uuid
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from itertools import groupby
 from typing import Literal, NamedTuple
 from urllib.parse import unquote
 
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetgauge.filesystem import FileSystem, input_files
 from fleetgauge.primitives.joins import stack
-from fleetgauge.schemas import CLUSTER, TEXT, Relation, SchemaError, require_columns, schema_of
+from fleetgauge.schemas import BOOLEAN, CLUSTER, RELATIONS, TEXT, Relation, SchemaError, require_columns, schema_of
 from fleetgauge.session import checkpoint
 from fleetgauge.store import Store
 
@@ -25,6 +26,9 @@ FileFormat = Literal["parquet", "orc", "csv", "json"]
 
 RAW_RECORD = "raw_record"
 
+# The column in which a stream names each row's file, where a row alone cannot show that a column is missing.
+ORIGIN = "_origin"
+
 # A CSV file whose records span lines cannot be split among tasks, so exports are cut into files of this many records.
 RECORDS_PER_EXPORT_FILE = 500_000
 
@@ -93,6 +97,15 @@ def _mark(column: StructField) -> Column:
     return F.expr(_ABSENT[column.dataType.simpleString()])
 
 
+def _origin(relation: Relation, file_format: FileFormat) -> list[Column]:
+    """The column `ORIGIN`, if the table has columns that this format reads as null where a file lacks them."""
+    unmarked = [column.name for column in relation.schema if file_format == "json" or column.dataType == BOOLEAN]
+    if file_format == "csv" or not unmarked:
+        return []
+    names = F.lit(relation.name).alias("table"), F.lit(file_format).alias("file_format"), F.col("_metadata.file_path")
+    return [F.struct(*names, reduce(operator.or_, map(F.isnull, unmarked)).alias("has_null")).alias(ORIGIN)]
+
+
 def stream_telemetry(
     spark: SparkSession,
     path: str,
@@ -102,19 +115,21 @@ def stream_telemetry(
 ) -> DataFrame:
     """Follow the files that arrive in a folder, under the table's declared schema.
 
-    A Parquet or ORC file that lacks a column in use, other than a flag, stops the stream before its batch is stored.
-    Correct the file in place and start the stream again, which repeats that batch.
+    A file that lacks a column in use stops the stream before its batch is stored. Correct the file in place and start
+    the stream again, which repeats that batch. Only a whole file shows that a flag or a JSON key is missing, so such
+    streams have the further column `ORIGIN`, which `checked_batch` uses up.
     """
     reader = spark.readStream.format(file_format).options(**{**_read_options(file_format), **(options or {})})
     if file_format in ("csv", "json"):
-        return reader.schema(relation.schema).load(path).select(*relation.columns)
+        return reader.schema(relation.schema).load(path).select(*relation.columns, *_origin(relation, file_format))
 
     def delivered(column: StructField) -> Column:
         problem = F.format_string(f"Table {relation.name} at %s: {column.name} is missing", "_metadata.file_path")
         value = F.col(column.name)
         return F.when(value == _mark(column), F.raise_error(problem)).otherwise(value).alias(column.name)
 
-    return reader.schema(_with_marks(relation.schema)).load(path).select(*map(delivered, relation.schema))
+    marked = reader.schema(_with_marks(relation.schema)).load(path)
+    return marked.select(*map(delivered, relation.schema), *_origin(relation, file_format))
 
 
 def _literal_path(uri: str) -> str:
@@ -196,7 +211,11 @@ class DeliveredTable:
         return rows
 
     def _check(self, files: list[str]) -> None:
-        paths = list(map(_literal_path, files)) if self._checked else self.path
+        self.check(files, are_all=not self._checked)
+
+    def check(self, files: list[str], are_all: bool = False) -> None:
+        """Raise a `SchemaError` that names the first of some files of the table to lack a declared column."""
+        paths = self.path if are_all else list(map(_literal_path, files))
         if self.file_format == "json":
             _check_json_keys(self.spark, paths, self.relation)
             return
@@ -220,6 +239,21 @@ class DeliveredTable:
         return [name for name in self.relation.columns if name not in own]
 
 
+def checked_batch(rows: DataFrame) -> DataFrame:
+    """A micro-batch without its `ORIGIN`, or a `SchemaError` if one of its files lacks a column.
+
+    One row without nulls clears its file. Only the other files are opened again.
+    """
+    if ORIGIN not in rows.columns:
+        return rows
+    files = rows.select(f"{ORIGIN}.*").groupBy("table", "file_format", "file_path")
+    suspects = sorted(files.agg(F.every("has_null").alias("is_suspect")).where("is_suspect").collect())
+    for (table, file_format), own in groupby(suspects, lambda file: file[:2]):
+        paths = [file.file_path for file in own]
+        DeliveredTable(rows.sparkSession, unquote(paths[0]), RELATIONS[table], file_format).check(paths)
+    return rows.drop(ORIGIN)
+
+
 def write_export(rows: DataFrame, path: str, file_format: FileFormat) -> None:
     """Write rows to a new folder in a form that `read_telemetry` reads back without loss."""
     rows.write.options(**_write_options(file_format)).format(file_format).save(path)

@@ -75,7 +75,7 @@ def node_minutes(store: Store) -> RunningSums:
 
 def stream_node_minutes(samples: DataFrame, path: str, interval: str | None = None) -> LiveResult:
     """Keep a table of minute means, revising a minute whenever a late sample of it arrives."""
-    return follow(_accepted(samples), path, node_minutes, interval)
+    return follow([samples], path, node_minutes, interval, _accepted)
 
 
 class SettledMinutes:
@@ -114,7 +114,7 @@ def stream_settled_node_minutes(
     samples: DataFrame, path: str, interval: str | None = None, prefix: str = DEFAULT_PREFIX
 ) -> LiveResult:
     """Append each minute's means once they are final, and never revise them. Samples must come in order of arrival."""
-    return follow(samples, path, lambda store: SettledMinutes(store, prefix), interval)
+    return follow([samples], path, lambda store: SettledMinutes(store, prefix), interval)
 
 
 class NodeSilences:
@@ -148,4 +148,4 @@ def stream_node_silences(
     samples: DataFrame, path: str, interval: str | None = None, silence: int = SILENCE
 ) -> LiveResult:
     """Keep a table of the periods in which a node sent nothing. A late sample can shorten, split or remove one."""
-    return follow(samples, path, lambda store: NodeSilences(store, silence), interval)
+    return follow([samples], path, lambda store: NodeSilences(store, silence), interval)

@@ -15,6 +15,11 @@ WINDOW_HOURS = 3
 _WINDOW_KEY = [*TABLE_NAME_KEY, "window_end"]
 
 
+def _finished(scans: DataFrame) -> DataFrame:
+    finished = describe_scans(named_scans(scans).where(is_real_time("endtime")))
+    return finished.select(*SCANS.key, "tablename", "starttime", "row_count", "seconds")
+
+
 def _window_tallies(scans: DataFrame) -> DataFrame:
     hour = floor_time(F.col("starttime"), HOUR)
     ends = F.array(*(hour + seconds(ahead * HOUR) for ahead in range(1, WINDOW_HOURS + 1)))
@@ -35,8 +40,7 @@ def stream_table_scan_windows(scans: DataFrame, path: str, interval: str | None
 
     A window has the number, mean rows and mean seconds of a table's finished scans that started in it.
     """
-    finished = describe_scans(named_scans(scans).where(is_real_time("endtime")))
-    needed = finished.select(*SCANS.key, "tablename", "starttime", "row_count", "seconds")
+    schema = _finished(scans).schema
     shown = {
         "num_scan": F.col("num_scan"),
         "row_scan": F.try_divide("total_rows", "n_counted"),
@@ -44,6 +48,6 @@ def stream_table_scan_windows(scans: DataFrame, path: str, interval: str | None
     }
 
     def windows(store: Store) -> RunningSums:
-        return RunningSums(store, "table_scan_windows", needed.schema, "starttime", _window_tallies, _WINDOW_KEY, shown)
+        return RunningSums(store, "table_scan_windows", schema, "starttime", _window_tallies, _WINDOW_KEY, shown)
 
-    return follow(needed, path, windows, interval)
+    return follow([scans], path, windows, interval, _finished)

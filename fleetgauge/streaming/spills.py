@@ -1,5 +1,7 @@
 """Jobs that follow the execution steps, to catch queries that spill to disk."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -97,7 +99,7 @@ def stream_disk_hits(steps: DataFrame, telemetry: Telemetry, path: str, interval
     Steps usually land before the row that says whether their poll succeeded. They then count with the first
     batch that finds that poll listed.
     """
-    return follow(steps, path, lambda store: DiskHits(store, telemetry), interval)
+    return follow([steps], path, lambda store: DiskHits(store, telemetry), interval)
 
 
 def spill_and_broadcast_events(steps: DataFrame, broadcasts: DataFrame) -> DataFrame:
@@ -154,5 +156,6 @@ def stream_spills_after_broadcast(
     A stream-stream join would pair each spilled step with each broadcast of its query. Instead the events of both
     streams are stored, and each batch matches anew the events of its queries that lie near its own in time.
     """
-    events = spill_and_broadcast_events(steps, broadcasts)
-    return follow(events, path, lambda store: FlaggedSpills(store, events.schema, window), interval)
+    schema = spill_and_broadcast_events(steps, broadcasts).schema
+    flagged = partial(FlaggedSpills, event_schema=schema, window=window)
+    return follow([steps, broadcasts], path, flagged, interval, spill_and_broadcast_events)

@@ -1,5 +1,6 @@
 """The streams. Each test stops its stream after every delivery and starts it again from its checkpoint."""
 
+import json
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -156,6 +157,38 @@ def test_a_file_without_a_column_stops_the_stream_and_counts_once_it_is_correcte
     assert_rows(minutes.select("minute_start", "n_samples", "value"), [(at(0), 1, 3.0)])
 
 
+def test_polls_without_their_flag_stop_the_stream_and_count_once_they_are_corrected(spark, fleet, follow, output):
+    telemetry = fleet.poll(0).add("queue_state").telemetry(spark)
+    file = Path(fleet.source, "polls.parquet", "0.parquet")
+    complete = pq.read_table(file)
+    pq.write_table(complete.drop_columns("ok"), file)
+    with pytest.raises(StreamingQueryException, match="polls.parquet/0.parquet: ok is missing"):
+        polls.stream_query_history(follow(POLLS), telemetry, output).wait()
+    pq.write_table(complete, file)
+    fleet.poll(1, ok=None)
+    history = polls.stream_query_history(follow(POLLS), telemetry, output).wait()
+    assert_rows(history.select("query_id", "state"), [(1, "Running")])
+
+
+def test_a_json_file_without_a_key_stops_the_stream_although_no_row_of_it_would_be_used(spark, fleet, tmp_path, output):
+    def deliver(relation, *left_out):
+        folder = tmp_path / "json [lines]" / relation.name
+        folder.mkdir(parents=True, exist_ok=True)
+        keys = [name for name in relation.columns if name not in left_out]
+        records = ({key: row[key] for key in keys if key in row} for row in fleet.pending[relation.name])
+        (folder / "0.json").write_text("".join(f"{json.dumps(record, default=str)}\n" for record in records))
+        return stream_telemetry(spark, f"{tmp_path}/json*/{relation.name}", relation, "json")
+
+    def flagged(*left_out):
+        return spills.stream_spills_after_broadcast(deliver(QUERY_STEPS, *left_out), deliver(BROADCASTS), output).wait()
+
+    fleet.add("query_steps", is_diskbased="t", userid=None).add("query_steps", step_label="sort", workmem=1)
+    fleet.add("broadcasts", row_count=5)
+    with pytest.raises(StreamingQueryException, match="query_steps/0.json: is_diskbased is missing"):
+        flagged("is_diskbased")
+    assert_rows(flagged(), [("c", at(0), 1, 1, 1, 5)])
+
+
 def test_late_samples_split_shorten_and_remove_silences(fleet, follow, output):
     def silences_after(**signs):
         for node, minutes in signs.items():
