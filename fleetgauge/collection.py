@@ -7,6 +7,9 @@ and those keep their latest good result.
 A run has three steps: it archives each table with a record of its reads, then the polls, and then it writes each report
 with a ledger of its polls. Every step takes just what its own record lacks, so a stopped run is simply run again. A
 poll that is listed late shifts the schedule after it, and the polls that thereby become due are caught up.
+
+Nothing before a run's earliest new poll can change. So the run schedules, totals and states only the polls from there
+on, and takes what it needs of the past from each cluster's number of polls and its latest states.
 """
 
 from collections.abc import Mapping
@@ -18,19 +21,19 @@ from pyspark.sql import functions as F
 from fleetgauge import reports
 from fleetgauge.extraction import WAREHOUSE_REPORTS, control_totals
 from fleetgauge.operators.polls import REFRESH_PERIODS, sample_polls
-from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
-from fleetgauge.primitives.ordering import with_latest_time
-from fleetgauge.schemas import CLUSTER, POLL_KEY, POLLS, RELATIONS, TEXT, TIMESTAMP, Relation, schema_of
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.primitives.joins import stack
+from fleetgauge.schemas import CLUSTER, LONG, POLL_KEY, POLLS, RELATIONS, TEXT, TIMESTAMP, Relation, schema_of
 from fleetgauge.session import checkpoint, map_concurrently, no_rows
 from fleetgauge.sinks.incremental import AppendedReport, Report
-from fleetgauge.sources.archive import add_rows, archive_rows
+from fleetgauge.sinks.report_states import FAILED, NOT_DUE, REFRESHED, ReportStates
+from fleetgauge.sources.archive import add_rows
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry, archived_table
 from fleetgauge.sources.warehouse import ReadError, Source, fetch, open_source
 from fleetgauge.store import Store, Table
 
-REFRESHED, FAILED, NOT_DUE = "refreshed", "failed", "not_due"
-
+_COUNTS_SCHEMA = schema_of(cluster_name=TEXT, n_polls=LONG)
 _READS_SCHEMA = schema_of(cluster_name=TEXT, snapshot_ts=TIMESTAMP, error=TEXT)
 _REPORT_KEY = [*POLL_KEY, "report"]
 
@@ -59,10 +62,22 @@ def _reads_of(archived: Table) -> Table:
     return archived.store.create_table("reads", _READS_SCHEMA, by_day_of="snapshot_ts")
 
 
+def _counts_of(polls: Table) -> Table:
+    """Each cluster's number of archived polls, as of the collector's last run."""
+    return polls.store.create_table("counts", _COUNTS_SCHEMA)
+
+
+def _count(polls: DataFrame, *counts: DataFrame, sign: int = 1) -> DataFrame:
+    """Each cluster's number of distinct polls, added to or taken from other such counts."""
+    ones = POLLS.distinct(polls).select(CLUSTER, F.lit(sign).alias("n_polls"))
+    return stack([ones, *counts]).groupBy(CLUSTER).agg(F.sum("n_polls").alias("n_polls"))
+
+
 class Collector:
     """An archive and the reports written from it, each refreshed once in as many polls as `periods` says.
 
     A report that `periods` leaves out is never due. The archive has a poll's snapshots only as far as they were due.
+    After a change of `periods`, or of the archive's polls by another job, one run schedules all polls anew.
     """
 
     def __init__(self, spark: SparkSession, archive: str, output: str, periods: Mapping[str, int] = REFRESH_PERIODS):
@@ -70,6 +85,7 @@ class Collector:
             raise ValueError(f"Give a period of 1 or more for some of {', '.join(SCHEDULED_REPORTS)}")
         self.spark, self.archive, self.output, self.periods = spark, archive, output, periods
         self._telemetry = Telemetry.from_archive(spark, archive)
+        self._schedule = " ".join(f"{name}/{period}" for name, period in sorted(periods.items()))
         self._readers: dict[str, list[str]] = {}
         for name in periods:
             for table in SCHEDULED_REPORTS[name].tables:
@@ -78,24 +94,46 @@ class Collector:
     def collect(self, source: Source) -> None:
         """Archive the snapshots that are due and not yet read, and whatever is new in the logs and the catalog."""
         listed = fetch(POLLS.name, lambda: source.read(POLLS)).distinct()
-        forgotten = self._telemetry.polls.join(listed, POLL_KEY, "left_anti")
+        polls, since = archived_table(self.spark, self.archive, POLLS), ALL_TIME
+        if self._wrote_last(polls):
+            new = listed.join(polls.read(period=Period.of(listed, "snapshot_ts")), POLL_KEY, "left_anti")
+            since = Period.of(new, "snapshot_ts").and_later()
+        earlier = self._count_before(polls, since)
+        forgotten = polls.read(period=since).join(listed, POLL_KEY, "left_anti")
         known = checkpoint(stack([listed, forgotten.withColumn("error", F.lit("the source has forgotten the poll"))]))
-        due = checkpoint(sample_polls(known, self.periods))
+        recent = since.keep(known, "snapshot_ts")
+        due = checkpoint(sample_polls(recent, self.periods, earlier))
 
         def collect_table(name: str) -> None:
             needing = due.where(F.col("report").isin(self._readers[name]))
-            self._collect_table(source, RELATIONS[name], known.join(needing, POLL_KEY, "left_semi"), known)
+            self._collect_table(source, RELATIONS[name], recent.join(needing, POLL_KEY, "left_semi"), known, since)
 
         map_concurrently(self.spark, collect_table, self._readers)
-        failures = self.failed_reads().groupBy(*POLL_KEY).count()
+        failures = self.failed_reads(since).groupBy(*POLL_KEY).count()
         is_ok = F.col("ok") & F.col("count").isNull()
-        judged = listed.join(failures, POLL_KEY, "left").withColumn("ok", is_ok)
-        archive_rows(judged.select(*POLLS.columns), POLLS, self.archive)
-
-    def _collect_table(self, source: Source, relation: Relation, needing: DataFrame, known: DataFrame) -> None:
+        judged = since.keep(listed, "snapshot_ts").join(failures, POLL_KEY, "left").withColumn("ok", is_ok)
+        with polls.store.transaction():
+            add_rows(polls, judged.select(*POLLS.columns), POLLS)
+            _counts_of(polls).replace(_count(recent, earlier))
+            polls.store.version.notes[self._schedule] = polls.store.version.number
+
+    def _wrote_last(self, polls: Table) -> bool:
+        """Whether the archive's polls are as a run on this schedule left them."""
+        return polls.store.version.notes.get(self._schedule) == polls.store.version.number
+
+    def _count_before(self, polls: Table, since: Period) -> DataFrame:
+        """Each cluster's archived polls before some time. The stored counts give that without reading those polls."""
+        if since == ALL_TIME:
+            return no_rows(self.spark, _COUNTS_SCHEMA)
+        whole = _counts_of(polls).read() if self._wrote_last(polls) else _count(polls.read())
+        return checkpoint(_count(polls.read(period=since), whole, sign=-1))
+
+    def _collect_table(
+        self, source: Source, relation: Relation, needing: DataFrame, known: DataFrame, since: Period
+    ) -> None:
         archived = archived_table(self.spark, self.archive, relation)
         reads = _reads_of(archived)
-        unread = needing.join(reads.read(), POLL_KEY, "left_anti")
+        unread = needing.join(reads.read(period=since), POLL_KEY, "left_anti")
         outcomes = checkpoint(unread.select(*POLL_KEY, F.coalesce("error", source.failure(relation)).alias("error")))
         readable = outcomes.where(F.col("error").isNull()).select(*POLL_KEY)
         with archived.store.transaction():
@@ -109,23 +147,24 @@ class Collector:
                 outcomes = outcomes.fillna({"error": str(error)})
             reads.append(outcomes)
 
-    def failed_reads(self) -> DataFrame:
-        """Every read that failed: its cluster, poll, `table` and `error`."""
+    def failed_reads(self, period: Period = ALL_TIME) -> DataFrame:
+        """Every read that failed, or those of a period: its cluster, poll, `table` and `error`."""
 
         def failures(name: str) -> DataFrame:
-            reads = _reads_of(archived_table(self.spark, self.archive, RELATIONS[name])).read()
+            reads = _reads_of(archived_table(self.spark, self.archive, RELATIONS[name])).read(period=period)
             return reads.where(F.col("error").isNotNull()).select(*POLL_KEY, F.lit(name).alias("table"), "error")
 
         return stack(map(failures, self._readers))
 
-    def _outcomes(self) -> DataFrame:
-        """Each archived poll and report with its `status`."""
-        polls, readers = self._telemetry.polls, self._readers.items()
+    def _outcomes(self, archived: Table, since: Period) -> DataFrame:
+        """Each archived poll from some time on and each report, with its `status`."""
+        polls, readers = archived.read(period=since), self._readers.items()
+        due = sample_polls(polls, self.periods, self._count_before(archived, since))
         needed_by = F.create_map(*(F.lit(part) for table_and_reports in readers for part in table_and_reports))
-        spoilt = self.failed_reads().select(*POLL_KEY, F.explode(needed_by[F.col("table")]).alias("report"))
+        spoilt = self.failed_reads(since).select(*POLL_KEY, F.explode(needed_by[F.col("table")]).alias("report"))
         facts = [
             polls.select(*POLL_KEY, F.explode(F.lit(list(self.periods))).alias("report"), F.lit(True).alias("listed")),
-            sample_polls(polls, self.periods).select(*_REPORT_KEY, F.lit(True).alias("due")),
+            due.select(*_REPORT_KEY, F.lit(True).alias("due")),
             spoilt.withColumn("spoilt", F.lit(True)),
         ]
         status = F.when(F.count("due") == 0, NOT_DUE).when(F.count("spoilt") > 0, FAILED).otherwise(REFRESHED)
@@ -141,26 +180,34 @@ class Collector:
             schema = compute(Telemetry(lambda relation, _: no_rows(self.spark, relation.schema))).schema
         return AppendedReport(store, name, compute, schema, WAREHOUSE_REPORTS[name].time)
 
+    def states(self) -> ReportStates:
+        """Every report's state at each poll, as of the last refresh."""
+        return ReportStates(Store(self.spark, f"{self.output}/states"))
+
     def refresh(self) -> DataFrame:
         """Write each report for the polls at which it is due and has all its tables, and return every poll's state.
 
         That is one row per poll and report, with its `status`, the time of the latest refresh (`source_ts`), and that
         result's `n_rows` and control `total`. The three are null before the first refresh.
         """
-        outcomes, is_refreshed = self._outcomes(), F.col("status") == REFRESHED
+        archived, states = archived_table(self.spark, self.archive, POLLS), self.states()
+        seen = states.store.version.notes.get(self._schedule)
+        since = archived.period_appended(seen).and_later() if seen else ALL_TIME
+        if not since.spans:
+            return states.read()
+        outcomes = self._outcomes(archived, since)
 
         def write(name: str) -> DataFrame:
-            report, own = self.report(name), outcomes.where(is_refreshed & (F.col("report") == name))
-            polls = self._telemetry.polls.join(own, POLL_KEY, "left_semi").withColumn("ok", F.lit(True))
+            report, own = self.report(name), outcomes.where((F.col("status") == REFRESHED) & (F.col("report") == name))
+            polls = archived.read(period=since).join(own, POLL_KEY, "left_semi").withColumn("ok", F.lit(True))
             report.update(self._telemetry, polls)
-            return control_totals(name, report.read()).withColumnRenamed("snapshot_ts", "source_ts")
+            return control_totals(name, report.table.read(period=since))
 
         totals = stack(map_concurrently(self.spark, write, self.periods))
-        sourced = with_latest_time(outcomes, [CLUSTER, "report"], "snapshot_ts", "source_ts", is_refreshed)
-        state = salted_join(sourced, totals, [CLUSTER, "report", "source_ts"], "left", LIGHT_SALT_WAYS)
-        if_empty = F.when(F.col("source_ts").isNotNull(), 0)
-        measures = (F.coalesce(name, if_empty).alias(name) for name in ("n_rows", "total"))
-        return state.select(*_REPORT_KEY, "status", "source_ts", *measures)
+        with states.store.transaction():
+            states.restate(since, outcomes, totals)
+            states.store.version.notes = {self._schedule: archived.store.version.number}
+        return states.read()
 
 
 def scheduled_collection(

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.numbers import or_zero
 from fleetgauge.functions.times import seconds, seconds_between
 from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, JoinType, before_fan_out, salted_join
 from fleetgauge.primitives.ordering import number_in_time, with_latest_time, with_next_time
@@ -79,9 +80,17 @@ def single_poll_pieces(rows: DataFrame, poll_times: DataFrame, max_gap: int | No
     return linked.withColumns({"first_ts": at, "last_ts": at, "reach_ts": reach, "n_polls": F.lit(1)})
 
 
-def sample_polls(polls: DataFrame, periods: Mapping[str, int] = REFRESH_PERIODS) -> DataFrame:
-    """One row per poll and report that is due: its period divides the poll's position in its cluster's sequence."""
+def sample_polls(
+    polls: DataFrame, periods: Mapping[str, int] = REFRESH_PERIODS, earlier: DataFrame | None = None
+) -> DataFrame:
+    """One row per poll and report that is due: its period divides the poll's position in its cluster's sequence.
+
+    If `polls` are only the end of the sequences, `earlier` says how many (`n_polls`) each cluster had before them.
+    """
     numbered = number_in_time(POLLS.distinct(polls, "ok"), [CLUSTER], "snapshot_ts", "poll_index")
+    if earlier is not None:
+        position = F.col("poll_index") + or_zero("n_polls")
+        numbered = salted_join(numbered, earlier, [CLUSTER], "left").withColumn("poll_index", position)
     reports = [F.struct(F.lit(name).alias("report"), F.lit(period).alias("period")) for name, period in periods.items()]
     is_due = F.col("poll_index") % F.col("period") == 0
     return numbered.select(*POLL_KEY, F.inline(F.array(*reports)), "poll_index", "ok").where(is_due)

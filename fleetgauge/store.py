@@ -57,6 +57,10 @@ class TableEntry:
     def appended_in(self, version: int) -> list[str]:
         return [folder for folder in self.last_appended if folder.startswith(_write_prefix(version))]
 
+    def span_of(self, folder: str) -> Span:
+        known = self.open_spans.get(folder)
+        return tuple(map(datetime.fromisoformat, known)) if known else _named_span(folder)
+
 
 @dataclass
 class Version:
@@ -225,11 +229,11 @@ class Table:
         """
         if not after_version:
             return [f"{self.path}/{folder}" for folder in sorted(self._folders_of(self._entry.parts))]
-        appended = []
-        for number in range(after_version + 1, self.store.version.number + 1):
-            if entry := self.store.published(number).tables.get(self.name):
-                appended += entry.appended_in(number)
-        return [f"{self.path}/{folder}" for folder in appended]
+        return [f"{self.path}/{folder}" for _, folder in self._appended_after(after_version)]
+
+    def period_appended(self, after_version: int) -> Period:
+        """A period that covers the rows appended to a table by day since a version. No data file is opened."""
+        return Period.covering(entry.span_of(folder) for entry, folder in self._appended_after(after_version))
 
     def unused_folders(self) -> list[str]:
         """The folders of this and earlier versions that the table no longer needs, to remove once readers are done."""
@@ -273,7 +277,7 @@ class Table:
         folders = sorted({*self._folders_in(period), *(hour for hour in hours if period.overlaps(_named_span(hour)))})
         hourly = {*map(self._part_of, hours), str(period.spans[-1][1].date())} - {*map(_partition_value, folders)}
         rows = change(self._scan(folders).select(*self.schema.names))
-        self._exchange(folders, rows, period | Period(tuple(map(self._span_of, folders))), sorted(hourly))
+        self._exchange(folders, rows, period | Period(tuple(map(self._entry.span_of, folders))), sorted(hourly))
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
@@ -289,19 +293,20 @@ class Table:
         others = self.read_parts(parts).join(replacing, list(key), "left_anti")
         return self.rewrite(parts, others.unionByName(rows.select(*self.schema.names)))
 
+    def _appended_after(self, version: int) -> Iterator[tuple[TableEntry, str]]:
+        for number in range(version + 1, self.store.version.number + 1):
+            if entry := self.store.published(number).tables.get(self.name):
+                yield from ((entry, folder) for folder in entry.appended_in(number))
+
     def _folders_of(self, parts: Iterable[str]) -> list[str]:
         return [folder for part in parts for folder in self._entry.parts[part]]
 
     def _part_of(self, folder: str) -> str:
         return _partition_value(folder).partition("T")[0] if self.time else _partition_value(folder)
 
-    def _span_of(self, folder: str) -> Span:
-        known = self._entry.open_spans.get(folder)
-        return tuple(map(datetime.fromisoformat, known)) if known else _named_span(folder)
-
     def _folders_in(self, period: Period) -> list[str]:
         folders = self._folders_of(self.parts_in(period))
-        return [folder for folder in folders if not self.time or period.overlaps(self._span_of(folder))]
+        return [folder for folder in folders if not self.time or period.overlaps(self._entry.span_of(folder))]
 
     def _exchange(
         self, old: Sequence[str], rows: DataFrame, period: Period = ALL_TIME, hourly: Sequence[str] = ()

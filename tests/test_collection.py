@@ -8,10 +8,11 @@ from fleetgauge.collection_sql import report_states
 from fleetgauge.schemas import RELATIONS
 from fleetgauge.sinks.incremental import AppendedReport
 from fleetgauge.sources import warehouse
-from fleetgauge.sources.archive import archive_database
+from fleetgauge.sources.archive import archive_database, archive_files
 from fleetgauge.sources.database import Database
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.sources.warehouse import FileSource, ReadError
+from fleetgauge.store import Table
 from tests.awkward import add_awkward_clusters
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.fleet import Fleet, at
@@ -128,6 +129,53 @@ def test_a_poll_that_becomes_due_after_the_source_forgot_it_has_failed(spark, fl
     assert_rows(states, [(at(0), "refreshed", at(0)), (at(1), "not_due", at(0)), (at(2), "failed", at(0))])
 
 
+@pytest.fixture
+def collect_at(spark, tmp_path_factory, output):
+    """Collect from a source that holds only the given polls, each with as many running statements as it is given."""
+
+    def collect(running, period=3):
+        source = Fleet(tmp_path_factory.mktemp("source"))
+        for moment, n_running in running.items():
+            source.add("polls", snapshot_ts=moment)
+            for _ in range(n_running):
+                source.add("recent_queries", snapshot_ts=moment, user_name="ann")
+        folders = source.deliver(), f"{output}/archive", f"{output}/reports"
+        return scheduled_collection(spark, *folders, {"user_activity": period})
+
+    return collect
+
+
+def totals_in_order(states):
+    return [total for _, total in sorted(tuples(states, "snapshot_ts", "total"))]
+
+
+def test_a_punctual_run_opens_no_earlier_day_and_a_late_poll_shifts_the_rest(spark, collect_at, output, monkeypatch):
+    collect_at({at(days=-9): 1, at(days=-8): 2, at(days=-7): 3, at(days=-6): 4})
+    collect_at({at(0): 5})
+    scan, opened = Table._scan, []
+    monkeypatch.setattr(Table, "_scan", lambda table, folders: opened.append(folders) or scan(table, folders))
+    states = collect_at({at(1): 6})
+    *while_running, _ = opened
+    days = {folder.partition("day=")[2][:10] for folders in while_running for folder in folders if "day=" in folder}
+    assert days == {str(at(0).date())} and totals_in_order(states) == [1, 1, 1, 4, 4, 4]
+    assert totals_in_order(collect_at({at(days=-3): 9, at(1): 6})) == [1, 1, 1, 4, 4, 4, 6]
+    assert totals_in_order(collect_at({})) == [1, 1, 1, 4, 4, 4, 6]
+    latest = Collector(spark, f"{output}/archive", f"{output}/reports").states().latest()
+    assert_rows(latest, [("c", at(1), "user_activity", "refreshed", at(1), 1, 6.0)])
+
+
+def test_another_schedule_or_another_writer_makes_a_run_count_anew(spark, fleet, collect_at, output):
+    running = {at(minute): minute for minute in range(1, 5)}
+    assert totals_in_order(collect_at(running)) == [1, 1, 1, 4]
+    assert totals_in_order(collect_at(running, period=2)) == [1, 1, 3, 3]
+    fleet.poll(5).add("recent_queries", snapshot_ts=at(5), user_name="ann")
+    archive_files(spark, fleet.deliver(), f"{output}/archive", "parquet")
+    states = collect_at({at(6): 6, at(7): 7}, period=2)
+    assert totals_in_order(states) == [1, 1, 3, 3, 3, 3, 7]
+    # The fifth poll takes its place in the schedule, but this source cannot give its snapshots.
+    assert_rows(states.where("status = 'failed'").select("snapshot_ts"), [(at(5),)])
+
+
 @pytest.mark.parametrize("periods", [{}, {"table_usage": 0}, {"weather": 1}])
 def test_a_schedule_needs_known_reports_and_positive_periods(spark, output, periods):
     with pytest.raises(ValueError, match="period of 1 or more"):
