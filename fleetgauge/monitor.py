@@ -123,9 +123,8 @@ class Monitor:
 
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Bring every output up to date with `polls`, by default all of the telemetry's."""
-        offered = telemetry.polls if polls is None else polls
         outputs = [*self.histories.values(), self.metrics, self.disk_usage]
-        map_concurrently(self.metrics.store.spark, lambda output: output.update(telemetry, offered), outputs)
+        map_concurrently(self.metrics.store.spark, lambda output: output.update(telemetry, polls), outputs)
 
     def read(self) -> DataFrame:
         """Every gauge, point and history row held: its cluster, `sink`, `report`, poll, `name`, `item` and `value`."""

@@ -18,7 +18,8 @@ class IncrementalOutput(ABC):
     """An output with a ledger of the polls that it holds.
 
     The ledger and the output change in one transaction. So a rerun, an overlapping run, a replayed micro-batch and
-    a run resumed after a stop all do the same thing: they take in the polls that the ledger lacks.
+    a run resumed after a stop all do the same thing: they take in the polls that the ledger lacks. An output that
+    follows an archive also keeps a bookmark, so that it compares only the polls added since with its ledger.
     """
 
     def __init__(self, store: Store, name: str):
@@ -29,7 +30,10 @@ class IncrementalOutput(ABC):
 
     def update(self, telemetry: Telemetry, polls: DataFrame | None = None) -> None:
         """Take in those of `polls`, by default all of the telemetry's, that are new to this output."""
-        new = self._relevant(telemetry.polls if polls is None else polls).select(*POLLS.columns).distinct()
+        bookmark = self.store.version.notes.get(self.ledger.name, 0)
+        if polls is None:
+            polls, bookmark = telemetry.polls_after(bookmark)
+        new = self._relevant(polls).select(*POLLS.columns).distinct()
         if not self.ledger.is_new:
             new = new.join(self.ledger.read(period=Period.of(new, "snapshot_ts")), POLL_KEY, "left_anti")
         batch = PollBatch(telemetry, new)
@@ -37,6 +41,7 @@ class IncrementalOutput(ABC):
             with self.store.transaction():
                 self.ledger.revise(batch.period, batch.polls.select(*POLL_KEY).union)
                 self._take_in(batch)
+                self.store.version.notes[self.ledger.name] = bookmark
 
     def _relevant(self, polls: DataFrame) -> DataFrame:
         """The polls that this output uses: the ok ones, unless it says otherwise."""

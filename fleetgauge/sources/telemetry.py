@@ -1,5 +1,6 @@
 """The twelve tables of a fleet behind one object, so that jobs need not know where or how they are stored."""
 
+import zlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -74,6 +75,10 @@ class Telemetry:
             raise ValueError(f"Unknown telemetry table {name!r}; choose from {', '.join(RELATIONS)}")
         return self.load(RELATIONS[name], ALL_TIME)
 
+    def polls_after(self, bookmark: int) -> tuple[DataFrame, int]:
+        """At least the polls listed since an earlier call gave a bookmark, and the next bookmark. Start with 0."""
+        return self.polls, 0
+
     def query_log(self, name: str, queries: KeyFilter) -> DataFrame:
         """All rows that a log has of some queries. An archive reads only the days that can hold them."""
         return queries.keep(self.load(RELATIONS[name], self.locate(RELATIONS[name], queries.keys)))
@@ -111,16 +116,7 @@ class Telemetry:
     @staticmethod
     def from_archive(spark: SparkSession, archive: str, cluster: str | None = None) -> "Telemetry":
         """The cleaned archive, or one cluster of it. Periods skip the folders of other days."""
-
-        def load(relation: Relation, period: Period) -> DataFrame:
-            rows = archived_table(spark, archive, relation).read(cluster, period)
-            # Without a key, only the padding that they lost tells some rows apart.
-            return rows if relation.padded and not relation.key else rows.drop(SPACES_REMOVED)
-
-        def locate(relation: Relation, queries: DataFrame) -> Period:
-            return QueryDays(archived_table(spark, archive, relation)).period_of(queries)
-
-        return Telemetry(load, locate)
+        return ArchivedTelemetry(spark, archive, cluster)
 
     @staticmethod
     def from_frames(**frames: DataFrame) -> "Telemetry":
@@ -128,6 +124,33 @@ class Telemetry:
         return Telemetry(lambda relation, period: period.keep(frames[relation.name], relation.time_column))
 
 
+class ArchivedTelemetry(Telemetry):
+    """The archive knows when each poll was added, so a reader with a bookmark gets only the times of the new ones."""
+
+    def __init__(self, spark: SparkSession, archive: str, cluster: str | None = None):
+        super().__init__(self._load, lambda relation, queries: QueryDays(self._open(relation)).period_of(queries))
+        self._spark, self._archive, self._cluster = spark, archive, cluster
+
+    def polls_after(self, bookmark: int) -> tuple[DataFrame, int]:
+        polls, seen = self._open(POLLS), bookmark >> 32
+        latest = polls.store.version.number
+        is_ours = 0 < seen <= latest and bookmark == self._bookmark(polls.store, seen)
+        rows = polls.read(self._cluster, polls.period_appended(seen) if is_ours else ALL_TIME)
+        return rows.drop(SPACES_REMOVED), self._bookmark(polls.store, latest) if latest else 0
+
+    def _bookmark(self, store: Store, version: int) -> int:
+        """A version's number above a checksum, which tells it from that of another archive or choice of clusters."""
+        return version << 32 | zlib.crc32(repr((self._cluster, store.published(version))).encode())
+
+    def _open(self, relation: Relation) -> Table:
+        return archived_table(self._spark, self._archive, relation)
+
+    def _load(self, relation: Relation, period: Period) -> DataFrame:
+        rows = self._open(relation).read(self._cluster, period)
+        # Without a key, only the padding that they lost tells some rows apart.
+        return rows if relation.padded and not relation.key else rows.drop(SPACES_REMOVED)
+
+
 class PollBatch(Telemetry):
     """The telemetry of some polls only, which is what an incremental run or a micro-batch works on.
 

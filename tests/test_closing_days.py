@@ -8,11 +8,13 @@ import pytest
 from fleetgauge import reports
 from fleetgauge.filesystem import FileSystem
 from fleetgauge.periods import Period
-from fleetgauge.schemas import POLL_KEY
+from fleetgauge.schemas import POLL_KEY, POLLS
 from fleetgauge.sinks.disk_usage import DiskUsageDelivery
 from fleetgauge.sinks.history import QueryHistory
 from fleetgauge.sinks.incremental import AppendedReport
 from fleetgauge.sinks.metrics import GaugeSink
+from fleetgauge.sources.archive import archive_rows
+from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.store import Store, Table
 from fleetgauge.streaming.nodes import node_minutes
 from fleetgauge.streaming.spills import DiskHits, accumulate_disk_hits
@@ -143,6 +145,43 @@ def test_finished_days_of_an_appended_report_hold_no_folder_per_cluster_or_batch
     assert_rows(stored.read(), report(telemetry))
 
 
+@pytest.fixture
+def copy_polls(spark, output):
+    """Bring an output that lists the polls up to date with an archive, or with one of its clusters."""
+
+    def update(archive, cluster=None):
+        schema = frame(spark, "cluster_name string, snapshot_ts timestamp_ntz", []).schema
+        seen = AppendedReport(Store(spark, output), "seen", lambda batch: batch.polls.select(*POLL_KEY), schema)
+        seen.update(Telemetry.from_archive(spark, archive, cluster))
+        return seen
+
+    return update
+
+
+def test_a_run_on_an_archive_opens_only_the_days_of_its_new_polls(spark, fleet, tmp_path, copy_polls, folders_opened):
+    def days_opened(*moments):
+        for moment in moments:
+            archive_rows(fleet.add("polls", snapshot_ts=moment).telemetry(spark).polls, POLLS, archive)
+        folders_opened.clear()
+        copy_polls(archive)
+        return {folder.partition("day=")[2][:10] for folder in folders_opened}
+
+    archive = f"{tmp_path}/archive"
+    assert len(days_opened(at(days=-9), at(days=-1), at(0))) == 3
+    assert days_opened(at(1)) == {MARCH_31}
+    assert days_opened() == set()
+    assert days_opened(at(1, days=-9), at(2)) == {"2024-03-22", MARCH_31}
+    assert_rows(copy_polls(archive).read(), fleet.telemetry(spark).polls.select(*POLL_KEY))
+
+
+def test_a_bookmark_holds_for_no_other_archive_or_cluster(spark, fleet, tmp_path, copy_polls):
+    polls = fleet.poll(0).poll(1, cluster_name="other").poll(2).telemetry(spark).polls
+    archive_rows(Period.between(last=at(1)).keep(polls, "snapshot_ts"), POLLS, f"{tmp_path}/first")
+    archive_rows(polls, POLLS, f"{tmp_path}/second")
+    sources = [(f"{tmp_path}/first", "c"), (f"{tmp_path}/first", None), (f"{tmp_path}/second", None)]
+    assert [copy_polls(*source).read().count() for source in sources] == [1, 2, 3]
+
+
 def test_a_late_capture_rewrites_only_the_days_that_carried_it(spark, fleet, output):
     def deliver(*moments, n_blocks=0):
         for moment in moments:
