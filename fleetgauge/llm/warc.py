@@ -31,10 +31,10 @@ FILE_BYTES = 10**9
 # Lists the files of a folder that count, one per line. Spark's readers skip a name with this first character.
 FILE_LIST = "_warc.paths"
 
-_PARTS = pa.schema(dict.fromkeys(["head", "payload", "tail"], pa.binary()))
-_PARTS_DDL = "head binary, payload binary, tail binary"
+PARTS = pa.schema(dict.fromkeys(["head", "payload", "tail"], pa.binary()))
+PARTS_DDL = "head binary, payload binary, tail binary"
 
-_GZIP_MAGIC = b"\x1f\x8b"
+GZIP_MAGIC = b"\x1f\x8b"
 _CONTENT_LENGTH = re.compile(rb"^content-length:\s*(\d+)\s*$", re.IGNORECASE | re.MULTILINE)
 _HTTP_BLOCK = re.compile(rb"^content-type:\s*application/http", re.IGNORECASE | re.MULTILINE)
 _BLANK_LINE = re.compile(rb"\n\r?\n")
@@ -76,7 +76,7 @@ def sha1_base32(data: Column | str) -> Column:
 
 def record_bytes() -> Column:
     """A row's whole record. A null part counts as empty."""
-    return F.concat(*(F.coalesce(name, F.lit(b"")) for name in _PARTS.names))
+    return F.concat(*(F.coalesce(name, F.lit(b"")) for name in PARTS.names))
 
 
 def _read_header(stream: io.BufferedIOBase) -> bytes:
@@ -107,12 +107,12 @@ def split_records(stream: io.BufferedReader) -> Iterator[tuple[bytes, bytes, byt
         yield header + block[:n_header_bytes], block[n_header_bytes:], bytes(tail)
 
 
-def _batched(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
-    """Rows that begin with a record's parts, in batches of bounded size."""
+def in_batches(rows: Iterable[tuple], schema: pa.Schema) -> Batches:
+    """Rows that hold some of a record's parts, in batches of bounded size."""
     held, n_bytes = [], 0
     for row in rows:
         held.append(row)
-        n_bytes += len(row[0]) + len(row[1])
+        n_bytes += sum(len(part) for part in row if isinstance(part, bytes))
         if n_bytes >= CHUNK_BYTES:
             yield pa.record_batch(list(zip(*held, strict=True)), schema)
             held, n_bytes = [], 0
@@ -129,28 +129,33 @@ def parse_records(rows: DataFrame, column: Column | str = "record") -> DataFrame
 
     def parse(batches: Batches) -> Batches:
         streams = (io.BufferedReader(io.BytesIO(value)) for value in _values(batches, "record"))
-        return _batched((record for stream in streams for record in split_records(stream)), _PARTS)
+        return in_batches((record for stream in streams for record in split_records(stream)), PARTS)
 
-    return map_batches(rows.select(F.coalesce(column, F.lit(b"")).alias("record")), parse, _PARTS_DDL)
+    return map_batches(rows.select(F.coalesce(column, F.lit(b"")).alias("record")), parse, PARTS_DDL)
 
 
-def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a folder's `.warc` and `.warc.gz` files, each with its `file` and its `number` there.
-
-    A file is streamed through one task, so its size doesn't matter. A damaged one fails the job and is named. If the
-    folder has a list of files, as `write_warc_files` leaves it, no others are read.
-    """
+def list_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """The `file_path` of a folder's `.warc` and `.warc.gz` files: those on its list of files, if it has one."""
     files = FileSystem(spark, path)
     if files.exists(f"{path}/{FILE_LIST}"):
         paths = [f"{path}/{name}" for name in files.read_text(f"{path}/{FILE_LIST}").splitlines()]
     else:
         paths = [path]
     listed = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}").load(paths)
+    return listed.select("_metadata.file_path")
+
+
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a folder's `.warc` and `.warc.gz` files, each with its `file` and its `number` there.
+
+    A file is streamed through one task, so its size doesn't matter. A damaged one fails the job and is named. If the
+    folder has a list of files, as `write_warc_files` leaves it, no others are read.
+    """
 
     def records_of(uri: str) -> Iterator[tuple]:
         with open_file(uri) as file:
             stream = io.BufferedReader(file, CHUNK_BYTES)
-            if stream.peek(2).startswith(_GZIP_MAGIC):
+            if stream.peek(2).startswith(GZIP_MAGIC):
                 stream = gzip.GzipFile(fileobj=stream, mode="rb")
             try:
                 for number, parts in enumerate(split_records(io.BufferedReader(stream))):
@@ -160,9 +165,9 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
 
     def read(batches: Batches) -> Batches:
         records = (record for batch in batches for uri in batch["file_path"].to_pylist() for record in records_of(uri))
-        return _batched(records, pa.schema([*_PARTS, ("file", pa.string()), ("number", pa.int64())]))
+        return in_batches(records, pa.schema([*PARTS, ("file", pa.string()), ("number", pa.int64())]))
 
-    return map_batches(listed.select("_metadata.file_path"), read, f"{_PARTS_DDL}, file string, number long")
+    return map_batches(list_warc_files(spark, path), read, f"{PARTS_DDL}, file string, number long")
 
 
 def write_warc_files(records: DataFrame, path: str, file_bytes: int = FILE_BYTES, level: int = 6) -> list[str]:

@@ -20,7 +20,7 @@ import math
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Self
 
@@ -113,13 +113,46 @@ class WebArchive:
         A payload that is missing or no longer has its address fails the job.
         """
         heads = self.heads() if where is None else self.heads().where(where)
+        return self._with_payloads(heads).select("head", "payload", "tail")
+
+    def pages(self, where: Column | None = None) -> DataFrame:
+        """Replay all captures, or those whose head meets a condition, as `page_id`, `url`, `date` and `payload`.
+
+        A revisit has the payload of the response that it names, in this archive or a base, and null without one. Both
+        meet as heads, so no payload is shuffled. Records that `archive_pages` didn't write have no page id.
+        """
+        heads = self.heads() if where is None else self.heads().where(where)
+        page_id, kind = warc.field(PAGE_FIELD).try_cast("long"), warc.field("WARC-Type")
+        shown = {"page_id": page_id, "url": warc.field("WARC-Target-URI"), "date": warc.field("WARC-Date")}
+        described = heads.withColumns(shown)
+        revisits = described.where(kind == "revisit").select(*shown, warc.field("WARC-Refers-To").alias("target"))
+        targets = save_pass(self._responses().groupBy("target").agg(F.max("address").alias("address")))
+        resolved = salted_join(revisits, targets, ["target"], "left", LIGHT_SALT_WAYS)
+        pages = save_pass(stack([described.where(kind == "response"), resolved]).select(*shown, "address"))
+        found = pages.dropna(subset="address")
+        replayed = replace(self, crowded=_crowded(found, found.count(), self.n_buckets))._with_payloads(found)
+        return stack([replayed, pages.where(F.col("address").isNull())]).select(*shown, "payload")
+
+    def _responses(self) -> DataFrame:
+        """The `address` of each response of this archive and its bases, under the id (`target`) that revisits name."""
+        responses = self.heads().where(warc.field("WARC-Type") == "response")
+        own = responses.select(warc.field("WARC-Record-ID").alias("target"), "address")
+        return own.union(self.open(self.spark, self.base)._responses()) if self.base else own
+
+    def _with_payloads(self, heads: DataFrame) -> DataFrame:
         is_crowded = F.col("address").isin(self.crowded)
         joined = self.look_up(heads.where(~is_crowded))
         if self.crowded:
             shared = save_pass(self.payloads().where(is_crowded))
             joined = joined.unionByName(salted_join(heads.where(is_crowded), shared, ["address"], "left"))
         payload = _unless(_address() == F.col("address"), F.col("payload"), "A payload is missing or damaged")
-        return joined.select("head", payload.alias("payload"), "tail")
+        return joined.withColumn("payload", payload)
+
+
+def _crowded(heads: DataFrame, n_heads: int, n_buckets: int) -> list[str]:
+    """The addresses of too many heads. They are fewer than the buckets, since each has more than a bucket's share."""
+    many = heads.groupBy("address").count().where(F.col("count") > max(n_heads / n_buckets, CROWDED_RECORDS))
+    return sorted(row["address"] for row in many.collect())
 
 
 def _new_payloads(payloads: DataFrame, base: WebArchive | None) -> DataFrame:
@@ -155,9 +188,7 @@ def _store(heads: DataFrame, payloads: DataFrame, path: str | None, base: WebArc
     with _table_name(spark) as name:
         writer.saveAsTable(name, "parquet", path=files.qualified(f"{path}/payloads"), compression="zstd")
 
-    # There are fewer crowded addresses than buckets, since each has more than a bucket's share.
-    many = stored.groupBy("address").count().where(F.col("count") > max(n_records / n_buckets, CROWDED_RECORDS))
-    manifest = {"n_buckets": n_buckets, "crowded": sorted(row["address"] for row in many.collect())}
+    manifest = {"n_buckets": n_buckets, "crowded": _crowded(stored, n_records, n_buckets)}
     if base:
         manifest["base"] = FileSystem(spark, base.path).qualified(base.path)
     files.publish(f"{path}/manifest.json", json.dumps(manifest, indent=1))

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import io
+import random
 import re
 from pathlib import Path
 
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.llm import jobs, jobs_sql, warc, web_archive
+from fleetgauge.llm.warc_index import fetch_records, locate_records
 from fleetgauge.llm.web_archive import WebArchive, archive_pages, archive_records, index_captures
 from tests.compare import assert_rows, plan_of, tuples
 from tests.fleet import frame
@@ -86,6 +88,37 @@ def test_foreign_records_are_restored_byte_for_byte(spark, tmp_path, output):
     assert archive.records(warc.field("WARC-Type") == "response").count() == 6
 
 
+def test_single_records_are_fetched_from_their_places_in_any_kind_of_file(spark, tmp_path):
+    records = [record(RESPONSE, b"HTTP/1.1 200 OK\r\n\r\n" + random.Random(1).randbytes(400_000)), *FOREIGN_RECORDS]
+    members = list(map(gzip.compress, records))
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    (tmp_path / "one member.warc.gz").write_bytes(gzip.compress(b"".join(records)))
+    (tmp_path / "members.warc.gz").write_bytes(b"".join(members))
+    located = spark.createDataFrame(locate_records(spark, str(tmp_path)).toArrow())
+    odd = located.union(located).union(located.withColumn("offset", F.lit(None))).withColumn("payload", F.lit("mine"))
+    assert_rows(fetch_records(odd).select(warc.record_bytes()), zip(3 * records))
+    assert not tuples(fetch_records(located.limit(0)))
+
+    # Nothing before a record's own member is read, so damage there goes unnoticed until that member is asked for.
+    (tmp_path / "members.warc.gz").write_bytes(b"".join([members[0][:20].ljust(len(members[0])), *members[1:]]))
+    wanted = located.where(warc.field("WARC-Type") == "warcinfo")
+    assert_rows(fetch_records(wanted).select(warc.record_bytes()), zip(3 * FOREIGN_RECORDS[:1]))
+    with pytest.raises(Exception, match="members.warc.gz: "):
+        fetch_records(located).collect()
+
+
+def test_revisits_are_replayed_with_the_payload_of_their_response(spark, monkeypatch):
+    monkeypatch.setattr(web_archive, "CROWDED_RECORDS", 10)
+    rows = [*PAGES, *((1000 + number, None, "popular") for number in range(40))]
+    first = archive_pages(pages(spark, rows))
+    expected = [(page_id, (html or "").encode()) for page_id, _, html in rows]
+    assert_rows(first.pages().select("page_id", "payload"), expected)
+    revisit = first.records(warc.field(web_archive.PAGE_FIELD) == "1000")
+    for base, payload in ((first, b"popular"), (None, None)):
+        replayed = archive_records(revisit, base=base).pages(warc.field("WARC-Type") == "revisit")
+        assert_rows(replayed, [(1000, "about:blank", "1970-01-01T00:00:00Z", payload)])
+
+
 def test_a_crowded_payload_goes_to_its_heads_and_the_others_stay_in_their_buckets(spark, configure, output):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rows = [(b"head %d" % number, b"own %d" % number if number % 2 else b"crowded", None) for number in range(3000)]
