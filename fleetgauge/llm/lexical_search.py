@@ -11,7 +11,7 @@ ever pruned, and scores are integers, so the result doesn't depend on the stages
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -128,12 +128,23 @@ def search(
     is never found, and an empty table on either side gives no rows. On both sides, rows without an id are left out,
     rows that share an id count once (`one_per_id`), and other columns are ignored whatever their names.
     """
+
+    def index_of(terms: DataFrame) -> Postings:
+        return build_postings(one_per_id(id_and_text(docs)), Sieve.of(terms))
+
+    return rank_documents(index_of, items, ranking, n_stages, bundle_size)
+
+
+def rank_documents(
+    index_of: Callable[[DataFrame], Postings], items: DataFrame, ranking: Ranking, n_stages: int, bundle_size: int
+) -> DataFrame:
+    """Send the items through the stages. `index_of` gives an index with at least each `term` of a table."""
     if n_stages < 1 or bundle_size < 1:
         raise ValueError("A search needs at least one stage, and bundles of at least one item")
     items = one_per_id(items.select(F.col("item_id").cast("long"), whole_text().alias("text")), "item_id")
     item_terms = save_pass(items.select("item_id", F.explode(distinct_terms()).alias("term")))
     n_bundles = max(math.ceil(items.count() / bundle_size), 1)
-    index = build_postings(one_per_id(id_and_text(docs)), Sieve.of(item_terms))
+    index = index_of(item_terms)
     routes = _routes(item_terms, index, n_bundles, n_stages)
     shards = index.shards.withColumn("bundle", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_bundles - 1))))
 
@@ -143,7 +154,7 @@ def search(
         return bundles.groupBy(*_GROUP).cogroup(owned.groupBy(*_GROUP))
 
     owner = _Owner(ranking, index.n_documents, index.n_occurrences)
-    bundles = no_rows(docs.sparkSession, from_arrow_schema(_CARRIED))
+    bundles = no_rows(items.sparkSession, from_arrow_schema(_CARRIED))
     for stage in range(n_stages - 1):
         bundles = meet(bundles, stage).applyInArrow(
             lambda group, carried, owned: owner.pass_on(group, carried, owned), from_arrow_schema(_CARRIED)

@@ -29,7 +29,7 @@ NUMBER_TYPE, COUNT_TYPE, ID_TYPE = np.dtype("<u2"), np.dtype("<u4"), np.dtype("<
 
 SIEVE_BITS = 1 << 22
 
-_ROWS = "shard long, term binary, n_documents long, n_occurrences long, documents binary, counts binary"
+INDEX_ROWS = "shard long, term binary, n_documents long, n_occurrences long, documents binary, counts binary"
 
 
 def _split(texts: Texts) -> Words:
@@ -63,6 +63,10 @@ class Sieve:
         bits[words[0].to_numpy()] = words[1].to_numpy()
         return cls(bits)
 
+    @classmethod
+    def of_all_terms(cls) -> Self:
+        return cls(np.full(SIEVE_BITS // 64, -1, np.int64))
+
     def passes(self, terms: pa.Array) -> np.ndarray:
         buckets = np.fromiter(map(zlib.crc32, Texts.of(terms)), np.int64, len(terms)) % SIEVE_BITS
         return (self.bits[buckets >> 6] >> (buckets & 63) & 1).astype(bool)
@@ -141,11 +145,20 @@ class Postings(NamedTuple):
     n_documents: int
     n_occurrences: int
 
+    @classmethod
+    def of(cls, rows: DataFrame) -> Self:
+        """The index that some stored `index_rows` make up."""
+        shards = rows.where(F.col("term").isNull())
+        totals = shards.agg(F.sum("n_documents"), F.sum("n_occurrences")).first()
+        lists = rows.where(F.col("term").isNotNull()).drop("n_occurrences")
+        return cls(lists, shards.select("shard", "documents", "counts"), *(total or 0 for total in totals))
 
-def build_postings(docs: DataFrame, sieve: Sieve) -> Postings:
+
+def index_rows(docs: DataFrame, sieve: Sieve, first_number: int = 0) -> DataFrame:
     """Index the terms that pass a sieve, in one pass over `doc_id` and `text`, neither of which may be null.
 
-    The index is written to the shared folder, so a shard's numbering stays as it is whichever executor is lost.
+    The low 32 bits of a `shard` count its task's shards from `first_number`. Write the rows before using them, so that
+    a shard's numbering stays as it is whichever executor is lost.
     """
 
     def index(batches: Batches) -> Batches:
@@ -155,11 +168,12 @@ def build_postings(docs: DataFrame, sieve: Sieve) -> Postings:
                 for batch in own
                 for rows, texts in in_chunks(batch["text"])
             )
-            for number, shard in enumerate(_in_shards(chunks)):
+            for number, shard in enumerate(_in_shards(chunks), first_number):
                 yield from _invert(partition << 32 | number, shard)
 
-    rows = save_pass(map_batches(docs.withColumn("partition", F.spark_partition_id()), index, _ROWS))
-    shards = rows.where(F.col("term").isNull())
-    totals = shards.agg(F.sum("n_documents"), F.sum("n_occurrences")).first()
-    lists = rows.where(F.col("term").isNotNull()).drop("n_occurrences")
-    return Postings(lists, shards.select("shard", "documents", "counts"), *(total or 0 for total in totals))
+    return map_batches(docs.withColumn("partition", F.spark_partition_id()), index, INDEX_ROWS)
+
+
+def build_postings(docs: DataFrame, sieve: Sieve) -> Postings:
+    """An index in the shared folder, which lasts as long as the application."""
+    return Postings.of(save_pass(index_rows(docs, sieve)))

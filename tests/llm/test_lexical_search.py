@@ -7,9 +7,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from fleetgauge.filesystem import FileSystem
 from fleetgauge.llm import jobs, jobs_sql
 from fleetgauge.llm.lexical_search import Ranking, search
 from fleetgauge.llm.postings import SHARD_DOCUMENTS, Sieve, build_postings
+from fleetgauge.llm.search_index import SearchIndex
 from tests.compare import assert_rows, plan_of, tuples
 from tests.fleet import frame
 from tests.llm.corpora import ODD_TEXTS, corpus_sql, documents, prose, with_odd_rows
@@ -75,6 +77,23 @@ def test_a_term_of_every_document_is_cut_into_bounded_lists(spark):
     assert_rows(search(docs, as_items(spark, items)), brute_force(tuples(docs), items, Ranking()))
 
 
+def test_an_index_grown_by_overlapping_deliveries_ranks_like_one_of_all_documents(spark, output, monkeypatch):
+    def stop(files, path, text):
+        raise InterruptedError
+
+    items = as_items(spark, ITEMS)
+    assert not tuples(SearchIndex(spark, output).search(items))
+    SearchIndex(spark, output).add(documents(spark, DOCS[:90]))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(FileSystem, "publish", stop)
+        SearchIndex(spark, output).add(documents(spark, [(5000, "twins")]))
+    index = SearchIndex(spark, output)
+    for delivery in ([], [(DOCS[0][0], "twins")], with_odd_rows(DOCS[60:])):
+        index.add(documents(spark, delivery))
+    assert_rows(index.doc_ids(), [(doc_id,) for doc_id, _ in DOCS])
+    assert_rows(SearchIndex(spark, output).search(items), brute_force(DOCS, ITEMS, Ranking()))
+
+
 def test_the_job_matches_its_sql(spark, sample_data):
     folder = sample_data("sf0.01")
     assert_rows(jobs.lexical_search(spark, folder), corpus_sql(folder, jobs_sql.BEST_MATCHES))
