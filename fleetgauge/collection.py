@@ -22,13 +22,14 @@ from fleetgauge import reports
 from fleetgauge.extraction import WAREHOUSE_REPORTS, control_totals
 from fleetgauge.operators.polls import REFRESH_PERIODS, sample_polls
 from fleetgauge.periods import ALL_TIME, Period
-from fleetgauge.primitives.joins import stack
+from fleetgauge.primitives.joins import salted_join, stack
 from fleetgauge.schemas import CLUSTER, LONG, POLL_KEY, POLLS, RELATIONS, TEXT, TIMESTAMP, Relation, schema_of
 from fleetgauge.session import checkpoint, map_concurrently, no_rows
 from fleetgauge.sinks.incremental import AppendedReport, Report
 from fleetgauge.sinks.report_states import FAILED, NOT_DUE, REFRESHED, ReportStates
 from fleetgauge.sources.archive import add_rows
 from fleetgauge.sources.database import Database
+from fleetgauge.sources.retention import expired_polls
 from fleetgauge.sources.telemetry import Telemetry, archived_table
 from fleetgauge.sources.warehouse import ReadError, Source, fetch, open_source
 from fleetgauge.store import Store, Table
@@ -63,7 +64,7 @@ def _reads_of(archived: Table) -> Table:
 
 
 def _counts_of(polls: Table) -> Table:
-    """Each cluster's number of archived polls, as of the collector's last run."""
+    """Each cluster's number of polls, expired ones too, as of the collector's last run."""
     return polls.store.create_table("counts", _COUNTS_SCHEMA)
 
 
@@ -73,6 +74,14 @@ def _count(polls: DataFrame, *counts: DataFrame, sign: int = 1) -> DataFrame:
     return stack([ones, *counts]).groupBy(CLUSTER).agg(F.sum("n_polls").alias("n_polls"))
 
 
+def _unexpired(listed: DataFrame, expired: Table) -> DataFrame:
+    """A source may remember longer than the archive, which must not take its expired polls for new ones."""
+    if expired.is_new:
+        return listed
+    is_later = F.col("last_ts").isNull() | (F.col("snapshot_ts") > F.col("last_ts"))
+    return salted_join(listed, expired.read(), [CLUSTER], "left").where(is_later).select(*listed.columns)
+
+
 class Collector:
     """An archive and the reports written from it, each refreshed once in as many polls as `periods` says.
 
@@ -93,8 +102,8 @@ class Collector:
 
     def collect(self, source: Source) -> None:
         """Archive the snapshots that are due and not yet read, and whatever is new in the logs and the catalog."""
-        listed = fetch(POLLS.name, lambda: source.read(POLLS)).distinct()
         polls, since = archived_table(self.spark, self.archive, POLLS), ALL_TIME
+        listed = _unexpired(fetch(POLLS.name, lambda: source.read(POLLS)).distinct(), expired_polls(polls))
         if self._wrote_last(polls):
             new = listed.join(polls.read(period=Period.of(listed, "snapshot_ts")), POLL_KEY, "left_anti")
             since = Period.of(new, "snapshot_ts").and_later()
@@ -122,10 +131,11 @@ class Collector:
         return polls.store.version.notes.get(self._schedule) == polls.store.version.number
 
     def _count_before(self, polls: Table, since: Period) -> DataFrame:
-        """Each cluster's archived polls before some time. The stored counts give that without reading those polls."""
+        """Each cluster's number of polls before some time. The stored counts give it without reading those polls."""
+        expired = expired_polls(polls).read().select(*_COUNTS_SCHEMA.names)
         if since == ALL_TIME:
-            return no_rows(self.spark, _COUNTS_SCHEMA)
-        whole = _counts_of(polls).read() if self._wrote_last(polls) else _count(polls.read())
+            return expired
+        whole = _counts_of(polls).read() if self._wrote_last(polls) else _count(polls.read(), expired)
         return checkpoint(_count(polls.read(period=since), whole, sign=-1))
 
     def _collect_table(

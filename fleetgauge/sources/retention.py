@@ -15,9 +15,23 @@ from fleetgauge.functions.times import DAY, MINUTE, instant, seconds
 from fleetgauge.operators.nodes import SETTLING_TIME
 from fleetgauge.operators.polls import captures
 from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
-from fleetgauge.schemas import CLUSTER, NODE_SAMPLES, QUERY_KEY, QUEUE_STATE, RELATIONS, SCANS, Relation
+from fleetgauge.schemas import (
+    CLUSTER,
+    LONG,
+    NODE_SAMPLES,
+    POLLS,
+    QUERY_KEY,
+    QUEUE_STATE,
+    RELATIONS,
+    SCANS,
+    TEXT,
+    TIMESTAMP,
+    Relation,
+    schema_of,
+)
 from fleetgauge.session import map_concurrently, save_pass
 from fleetgauge.sources.telemetry import Telemetry, archived_table
+from fleetgauge.store import Table
 
 # How many seconds before a poll its reports look: the settled minute of samples, and the longest month of scans.
 LOOKBACKS = {NODE_SAMPLES.name: SETTLING_TIME + MINUTE, SCANS.name: 31 * DAY}
@@ -48,6 +62,17 @@ class Retention:
         return marked.select(*rows.columns, is_kept.alias("is_kept"))
 
 
+def expired_polls(polls: Table) -> Table:
+    """How many polls of each cluster have expired, and the time of the last. They keep their places in a schedule."""
+    return polls.store.create_table("expired", schema_of(cluster_name=TEXT, n_polls=LONG, last_ts=TIMESTAMP))
+
+
+def _record_expiry(expired: Table, polls: DataFrame) -> None:
+    ones = POLLS.distinct(polls).select(CLUSTER, F.lit(1).alias("n_polls"), F.col("snapshot_ts").alias("last_ts"))
+    by_cluster = stack([expired.read(), ones]).groupBy(CLUSTER)
+    expired.replace(by_cluster.agg(F.sum("n_polls").alias("n_polls"), F.max("last_ts").alias("last_ts")))
+
+
 def _account(before: DataFrame, after: DataFrame, relation: Relation) -> DataFrame:
     time = F.col(relation.time_column) if relation.time_column else F.lit(None).cast("timestamp_ntz")
     kept = after.groupBy(CLUSTER).agg(F.count("*").alias("n_kept"), F.min(time).alias("oldest_ts"))
@@ -68,7 +93,11 @@ def expire(spark: SparkSession, archive: str, cutoff: datetime | str) -> DataFra
         table = archived_table(spark, archive, relation)
         before = table.read()
         if relation.time_column and (days := table.parts_of(retention.mark(before, relation).where("NOT is_kept"))):
-            table.rewrite(days, retention.mark(table.read_parts(days), relation).where("is_kept"))
+            marked = retention.mark(table.read_parts(days), relation)
+            with table.store.transaction():
+                table.rewrite(days, marked.where("is_kept"))
+                if relation is POLLS:
+                    _record_expiry(expired_polls(table), marked.where("NOT is_kept"))
         return _account(before, table.read(), relation)
 
     polls, *others = RELATIONS.values()

@@ -10,6 +10,7 @@ from fleetgauge.sinks.incremental import AppendedReport
 from fleetgauge.sources import warehouse
 from fleetgauge.sources.archive import archive_database, archive_files
 from fleetgauge.sources.database import Database
+from fleetgauge.sources.retention import expire
 from fleetgauge.sources.telemetry import Telemetry
 from fleetgauge.sources.warehouse import FileSource, ReadError
 from fleetgauge.store import Table
@@ -176,6 +177,14 @@ def test_another_schedule_or_another_writer_makes_a_run_count_anew(spark, fleet,
     assert_rows(states.where("status = 'failed'").select("snapshot_ts"), [(at(5),)])
 
 
+def test_expired_polls_keep_their_places_in_the_schedule_and_do_not_come_back(spark, collect_at, output):
+    collect_at({at(minute): minute for minute in range(1, 6)})
+    expire(spark, f"{output}/archive", at(3))
+    assert totals_in_order(collect_at({at(minute): minute for minute in (2, 6, 7)})) == [1, 1, 1, 4, 4, 4, 7]
+    assert Telemetry.open(spark, f"{output}/archive").polls.count() == 5
+    assert not tuples(Collector(spark, f"{output}/archive", f"{output}/reports").failed_reads())
+
+
 @pytest.mark.parametrize("periods", [{}, {"table_usage": 0}, {"weather": 1}])
 def test_a_schedule_needs_known_reports_and_positive_periods(spark, output, periods):
     with pytest.raises(ValueError, match="period of 1 or more"):
