@@ -17,6 +17,7 @@ JOBS = {
         jobs.simhash_dedup,
         jobs.embedding_dedup,
         jobs.lexical_search,
+        jobs.indexed_search,
         jobs.token_counts,
         jobs.domain_mixing,
         jobs.best_fit_packing,
@@ -32,7 +33,7 @@ def main() -> None:
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.add_argument("folder", help="folder with the input tables")
         command.add_argument("result", help="new folder to write the result to as Parquet")
-        if job in (jobs.exact_dedup, jobs.token_store, jobs.web_archive):
+        if job in (jobs.exact_dedup, jobs.indexed_search, jobs.token_store, jobs.web_archive):
             command.add_argument("--output", help="new folder for the index, the store or the archive")
         if job is jobs.web_archive:
             command.add_argument("--export", help="new folder for the records as .warc.gz files")

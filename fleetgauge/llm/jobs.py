@@ -17,6 +17,7 @@ from fleetgauge.llm.mixing import Mix, mixing_rates
 from fleetgauge.llm.packing import cut_into_pieces, pack_pieces
 from fleetgauge.llm.periodic_runs import periodic_runs
 from fleetgauge.llm.quality import QualityModel, fit_quality, score_quality
+from fleetgauge.llm.search_index import SearchIndex
 from fleetgauge.llm.simhash import simhash_duplicates
 from fleetgauge.llm.token_counts import PieceAutomaton, count_tokens
 from fleetgauge.llm.token_store import write_token_store
@@ -25,6 +26,7 @@ from fleetgauge.llm.toxicity import Originals, estimate_prior, fit_toxicity, sco
 from fleetgauge.llm.url_filter import SiteRule, judge_urls, learn_url_rules
 from fleetgauge.llm.warc import parse_records, record_bytes, write_warc_files
 from fleetgauge.llm.web_archive import archive_pages, index_captures
+from fleetgauge.session import scratch_folder
 
 # The classifiers never see the labels of these documents, which are left for measuring them.
 QUALITY_HELD_OUT = Fold(remainder=0, n_folds=5)
@@ -138,6 +140,13 @@ def lexical_search(spark: SparkSession, folder: str) -> DataFrame:
     return search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
 
 
+def indexed_search(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Add the documents to the index in `output`, and find each benchmark item's ten best matches in all it holds."""
+    index = SearchIndex(spark, output or scratch_folder(spark, "search-index"))
+    index.add(read_table(spark, folder, "documents"))
+    return index.search(read_table(spark, folder, "benchmark"))
+
+
 def web_archive(spark: SparkSession, folder: str, output: str | None = None, export: str | None = None) -> DataFrame:
     """Archive all pages in `output`, restore their WARC records and list them. `export` takes them as WARC files."""
     restored = archive_pages(read_table(spark, folder, "pages"), output).records()

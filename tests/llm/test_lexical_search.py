@@ -94,6 +94,7 @@ def test_an_index_grown_by_overlapping_deliveries_ranks_like_one_of_all_document
     assert_rows(SearchIndex(spark, output).search(items), brute_force(DOCS, ITEMS, Ranking()))
 
 
-def test_the_job_matches_its_sql(spark, sample_data):
+@pytest.mark.parametrize("job", [jobs.lexical_search, jobs.indexed_search])
+def test_the_job_matches_its_sql(spark, sample_data, job):
     folder = sample_data("sf0.01")
-    assert_rows(jobs.lexical_search(spark, folder), corpus_sql(folder, jobs_sql.BEST_MATCHES))
+    assert_rows(job(spark, folder), corpus_sql(folder, jobs_sql.BEST_MATCHES))
