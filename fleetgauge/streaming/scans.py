@@ -13,6 +13,7 @@ from fleetgauge.streaming.runner import LiveResult, RunningSums, follow
 WINDOW_HOURS = 3
 
 _WINDOW_KEY = [*TABLE_NAME_KEY, "window_end"]
+_TALLIES = ["num_scan", "n_counted", "total_rows", "total_seconds"]
 
 
 def _finished(scans: DataFrame) -> DataFrame:
@@ -21,17 +22,17 @@ def _finished(scans: DataFrame) -> DataFrame:
 
 
 def _window_tallies(scans: DataFrame) -> DataFrame:
-    hour = floor_time(F.col("starttime"), HOUR)
-    ends = F.array(*(hour + seconds(ahead * HOUR) for ahead in range(1, WINDOW_HOURS + 1)))
+    """Each hour's tallies, once for each of its windows. The running sums add up the hours of a window."""
+    ends = F.array(*(F.col("hour") + seconds(ahead * HOUR) for ahead in range(1, WINDOW_HOURS + 1)))
     return (
-        scans.withColumn("window_end", F.explode(ends))
-        .groupBy(*_WINDOW_KEY)
+        scans.groupBy(*TABLE_NAME_KEY, floor_time(F.col("starttime"), HOUR).alias("hour"))
         .agg(
             F.count("*").alias("num_scan"),
             F.count("row_count").alias("n_counted"),
             F.sum(F.col("row_count").cast("double")).alias("total_rows"),
             F.sum("seconds").alias("total_seconds"),
         )
+        .select(*TABLE_NAME_KEY, F.explode(ends).alias("window_end"), *_TALLIES)
     )
 
 
