@@ -5,25 +5,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.times import MICROS_PER_SECOND, micros_between, period_number
-from fleetgauge.primitives.joins import LIGHT_SALT_WAYS, salted_join, stack
+from fleetgauge.functions.times import MICROS_PER_SECOND, micros_between, period_number, seconds
+from fleetgauge.primitives.joins import stack
+
+# Time is cut into blocks of this many reaches. An offer within reach of the next or the last block is copied there.
+REACHES_PER_BLOCK = 8
 
 
 def nearest_partners(seekers: DataFrame, offers: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
     """For each seeker with an offer of equal keys within `reach` seconds: the nearest as `partner`, null on a tie.
 
-    Both tables have `keys`, an `id` and a time `ts`, and an id may have any number of rows. Both are first reduced to
-    their distinct times. A time then needs only the offers just before and just after it, and their least and
+    Both tables have `keys`, an `id` and a time `ts`, and an id may have any number of rows. The offers are reduced to
+    their distinct times. A seeker then needs only the offers just before and just after it, and their least and
     greatest id tell whether they are one. So a burst of a million rows costs a sort, not a million squared.
     """
     ts, point = F.col("ts"), [*keys, "ts"]
-    block = period_number(ts, max(reach, 1))
+    length = REACHES_PER_BLOCK * max(reach, 1)
+    reached = F.array(period_number(ts - seconds(reach), length), period_number(ts + seconds(reach), length))
     offer = F.struct(ts, F.min("id").alias("low"), F.max("id").alias("high"))
     offered = offers.groupBy(*point).agg(offer.alias("offer"))
     timeline = stack(
         [
-            offered.withColumn("block", F.explode(F.array(block - 1, block, block + 1))),
-            seekers.select(*point).distinct().withColumn("block", block),
+            offered.withColumn("block", F.explode(F.array_distinct(reached))),
+            seekers.select(*point, "id").dropna(subset=point).withColumn("block", period_number(ts, length)),
         ]
     )
     nearby = Window.partitionBy(*keys, "block")
@@ -32,10 +36,9 @@ def nearest_partners(seekers: DataFrame, offers: DataFrame, keys: Sequence[str],
     neighbours = (
         timeline.withColumn("sides", sides)
         .where(F.col("offer").isNull())
-        .select(*point, F.explode("sides").alias("near"))
+        .select("id", ts, F.explode("sides").alias("near"))
         .where(distance <= reach * MICROS_PER_SECOND)
-        .select(*point, distance.alias("distance"), "near.low", "near.high")
+        .select("id", distance.alias("distance"), "near.low", "near.high")
     )
     low, high = F.min(F.struct("distance", "low"))["low"], F.max(F.struct(-F.col("distance"), "high"))["high"]
-    met = salted_join(seekers, neighbours, point, ways=LIGHT_SALT_WAYS)
-    return met.groupBy("id").agg(F.when(low == high, low).alias("partner"))
+    return neighbours.groupBy("id").agg(F.when(low == high, low).alias("partner"))
