@@ -15,6 +15,9 @@ from fleetgauge.session import checkpoint, save_pass
 # Nodes whose ids differ only in this many low bits are climbed together in one row, so a row holds at most 256.
 BLOCK_BITS = 8
 
+# A forest of at most this many nodes is digested in one row.
+MAX_GATHERED_NODES = 1 << BLOCK_BITS
+
 
 def _extend(path: Column, rest: Column) -> Column:
     """A path followed by `rest`, the path from its top node onwards."""
@@ -145,13 +148,11 @@ def _tour_steps(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     return linked.select(*keys, F.stack(F.lit(2), *enter, *leave).alias("node", "parent", "text"))
 
 
-def tree_digests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A 240-bit `digest` of the shape and labels of each forest that is exactly one tree and has no null label.
+def _walked_digests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Digest trees without gathering them, however wide or deep they are.
 
-    `nodes` has `keys`, a unique `node` within ±2^62, its `parent` and a `label`. A root names an absent parent. Ids
-    matter only in that they order siblings. Walking around a tree spells it out like nested brackets. Each step knows
-    the one before it, so climbing numbers the steps, and their hashes can then be combined in any order. No tree is
-    ever gathered, however wide or deep it is.
+    Walking around a tree spells it out like nested brackets. Each step knows the one before it, so climbing numbers
+    the steps, and their hashes can then be combined in any order.
     """
     steps = checkpoint(_tour_steps(nodes, keys))
     places = climb_to_roots(steps.withColumn("weight", F.lit(0)), keys).select(*keys, "node", "depth")
@@ -162,3 +163,48 @@ def tree_digests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
     has_one_root = F.min_by("node", "place") + 1 == F.max_by("node", "place")
     digest = F.when(is_one_walk & has_one_root, F.concat_ws("-", *map(F.hex, parts)))
     return hashed.groupBy(*keys).agg(digest.alias("digest")).dropna()
+
+
+def _gathered_digests(nodes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Digest small trees in a row each. The depths and labels of nodes, sorted by their paths, spell their tree out."""
+    members, ids, paths = F.col("members"), F.col("ids"), F.col("paths")
+
+    def first_step(member: Column, position: Column) -> Column:
+        parent = (F.array_position(ids, member["parent"]) - 1).cast("int")
+        return F.array_remove(F.array(parent, position), -1)
+
+    def double(known: Column, _: Column) -> Column:
+        return F.transform(known, lambda path: F.concat(known[path[0]], F.slice(path, 2, F.size(path))))
+
+    def spell(line: Column) -> Column:
+        return F.concat_ws(":", F.size(line["paths"]), F.octet_length(line["labels"]), line["labels"])
+
+    doublings = F.sequence(F.lit(0), F.floor(F.log2(F.size(members))).cast("int"))
+    is_whole = (F.size(F.array_distinct(F.array_compact(ids))) == F.size(ids)) & ~F.exists("labels", F.isnull)
+    has_root = F.exists(paths, lambda path: F.size(path) == 1)
+    is_one_tree = has_root & F.forall(paths, lambda path: path[0] == paths[0][0])
+    spelled = F.array_join(F.transform(F.sort_array(F.arrays_zip("paths", "labels")), spell), "")
+    return (
+        nodes.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct("node", "parent", "label"))).alias("members"))
+        .withColumns({"ids": members["node"], "labels": members["label"]})
+        # Unlike a plain column, a generated one is not computed again by each condition on it.
+        .withColumn("paths", F.explode(F.array(F.aggregate(doublings, F.transform(members, first_step), double))))
+        .where(is_whole & is_one_tree)
+        .select(*keys, F.sha2(spelled, 256).alias("digest"))
+    )
+
+
+def tree_digests(nodes: DataFrame, keys: Sequence[str], max_gathered: int = MAX_GATHERED_NODES) -> DataFrame:
+    """A `digest` of the shape and labels of each forest that is exactly one tree and has no null label.
+
+    `nodes` has `keys`, a unique `node` within ±2^62, its `parent` and a `label`. A root names an absent parent. Ids
+    matter only in that they order siblings. Small and large trees are digested in different ways, both to at least
+    240 bits. Equal trees have equally many nodes, so they go the same way.
+    """
+    nodes = checkpoint(nodes.dropna(subset=[*keys, "parent"]))
+    large = save_pass(nodes.groupBy(*keys).count().where(F.col("count") > max_gathered).select(*keys))
+    if large.isEmpty():
+        return _gathered_digests(nodes, keys)
+    gathered = _gathered_digests(salted_join(nodes, large, keys, "left_anti"), keys)
+    return gathered.unionByName(_walked_digests(salted_join(nodes, large, keys, "left_semi"), keys))
