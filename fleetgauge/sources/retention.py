@@ -29,7 +29,7 @@ from fleetgauge.schemas import (
     Relation,
     schema_of,
 )
-from fleetgauge.session import map_concurrently, save_pass
+from fleetgauge.session import checkpoint, map_concurrently, save_pass
 from fleetgauge.sources.telemetry import Telemetry, archived_table
 from fleetgauge.store import Table
 
@@ -61,6 +61,17 @@ class Retention:
             is_kept |= F.col("is_polled").isNotNull()
         return marked.select(*rows.columns, is_kept.alias("is_kept"))
 
+    def mark_days(self, rows: DataFrame, relation: Relation) -> DataFrame:
+        """A time of each day that has kept rows (`is_kept`), and one of each day that has expired rows.
+
+        Within a cluster or a query, the later rows are the ones that stay. So its first and last time of a day tell.
+        """
+        time, owner = relation.time_column, QUERY_KEY if relation.is_query_log else [CLUSTER]
+        day = F.col(time).cast("date").alias("day")
+        spans = rows.groupBy(*owner, day).agg(F.array(F.min(time), F.max(time)).alias("ends"))
+        ends = self.mark(spans.select(*owner, F.explode("ends").alias(time)), relation)
+        return checkpoint(ends.groupBy(day, "is_kept").agg(F.min(time).alias(time)))
+
 
 def expired_polls(polls: Table) -> Table:
     """How many polls of each cluster have expired, and the time of the last. They keep their places in a schedule."""
@@ -85,18 +96,23 @@ def expire(spark: SparkSession, archive: str, cutoff: datetime | str) -> DataFra
     """Rewrite the archive's days that hold expired rows, and count per table and cluster what stayed and what went.
 
     Each table changes at once, `polls` first, so no listed poll ever lacks its rows, and a stopped run can simply be
-    repeated. The files of the old versions stay until their owner removes the tables' `unused_folders`.
+    repeated. A day of which nothing stays is dropped without being rewritten. The files of the old versions stay
+    until their owner removes the tables' `unused_folders`.
     """
     retention = Retention(Telemetry.from_archive(spark, archive), cutoff)
 
     def expire_table(relation: Relation) -> DataFrame:
         table = archived_table(spark, archive, relation)
         before = table.read()
-        if relation.time_column and (days := table.parts_of(retention.mark(before, relation).where("NOT is_kept"))):
-            marked = retention.mark(table.read_parts(days), relation)
+        if not relation.time_column or table.is_new:
+            return _account(before, before, relation)
+        verdicts = retention.mark_days(before, relation)
+        if days := table.parts_of(verdicts.where("NOT is_kept")):
+            mixed = sorted({*days} & {*table.parts_of(verdicts.where("is_kept"))})
             with table.store.transaction():
-                table.rewrite(days, marked.where("is_kept"))
+                table.rewrite(days, retention.mark(table.read_parts(mixed), relation).where("is_kept"))
                 if relation is POLLS:
+                    marked = retention.mark(before, relation)
                     _record_expiry(expired_polls(table), marked.where("NOT is_kept"))
         return _account(before, table.read(), relation)
 
