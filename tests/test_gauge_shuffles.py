@@ -24,3 +24,8 @@ def written_plans(spark, output, monkeypatch):
 
 def test_lines_are_written_without_a_shuffle(written_plans):
     assert "Exchange" not in written_plans[1]
+
+
+def test_names_and_lines_are_spelled_out_after_the_shuffle(written_plans):
+    (shuffle,) = [block for block in written_plans[0].split("\n\n") if ") Exchange" in block]
+    assert "gauge_name" not in shuffle and "line" not in shuffle
