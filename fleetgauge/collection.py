@@ -210,6 +210,7 @@ class Collector:
         def write(name: str) -> DataFrame:
             report, own = self.report(name), outcomes.where((F.col("status") == REFRESHED) & (F.col("report") == name))
             polls = archived.read(period=since).join(own, POLL_KEY, "left_semi").withColumn("ok", F.lit(True))
+            report.table.share_folders(own)
             report.update(self._telemetry, polls)
             return control_totals(name, report.table.read(period=since))
 

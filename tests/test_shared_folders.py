@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from fleetgauge.collection import scheduled_collection
 from fleetgauge.schemas import SCANS
 from fleetgauge.sources.archive import archive_rows
 from fleetgauge.sources.telemetry import Telemetry
@@ -23,3 +24,11 @@ def test_a_fleet_that_outgrows_its_own_folders_stays_readable_by_cluster(spark,
         assert names == sorted(names)
     assert Telemetry.from_archive(spark, output).scans.count() == 21
     assert_rows(Telemetry.from_archive(spark, output, "c7").scans.select("query_id"), [(1,), (2,)])
+
+
+def test_scheduled_reports_share_folders(spark, fleet, output):
+    for cluster in CLUSTERS:
+        fleet.poll(0, cluster_name=cluster).add("recent_queries", cluster_name=cluster, user_name="ann")
+    states = scheduled_collection(spark, fleet.deliver(), f"{output}/archive", output, {"user_activity": 1})
+    assert_rows(states.select("cluster_name", "n_rows", "total"), [(cluster, 1, 1.0) for cluster in CLUSTERS])
+    assert 0 < len(list(Path(output).glob("user_activity/user_activity/*/day=*/cluster=*"))) <= SHARED_FOLDERS
