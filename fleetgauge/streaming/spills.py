@@ -86,6 +86,7 @@ class DiskHits:
         waiting = self.steps.read(period=Period.of(turned_up, "snapshot_ts"))
         sources = ((new, known), (waiting, turned_up))
         hits = checkpoint(stack(join_polls(_hits_per_poll(steps), own, "left_semi") for steps, own in sources))
+        self.totals.share_folders(ok)
         totals = with_outdated(_add_up(hits, self.totals.take(hits)), hits, "last_seen_ts")
         self.totals.put(totals, is_open=~F.col("is_outdated"))
 

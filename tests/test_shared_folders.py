@@ -6,8 +6,10 @@ from fleetgauge.collection import scheduled_collection
 from fleetgauge.schemas import SCANS
 from fleetgauge.sources.archive import archive_rows
 from fleetgauge.sources.telemetry import Telemetry
-from fleetgauge.store import SHARED_FOLDERS
+from fleetgauge.store import SHARED_FOLDERS, Store
+from fleetgauge.streaming.spills import DiskHits
 from tests.compare import assert_rows, rows_in_file_order
+from tests.fleet import at
 
 CLUSTERS = [f"c{number}" for number in range(20)]
 
@@ -32,3 +34,14 @@ def test_scheduled_reports_share_folders(spark, fleet, output):
     states = scheduled_collection(spark, fleet.deliver(), f"{output}/archive", output, {"user_activity": 1})
     assert_rows(states.select("cluster_name", "n_rows", "total"), [(cluster, 1, 1.0) for cluster in CLUSTERS])
     assert 0 < len(list(Path(output).glob("user_activity/user_activity/*/day=*/cluster=*"))) <= SHARED_FOLDERS
+
+
+def test_closed_disk_hit_totals_share_folders(spark, fleet, output):
+    for cluster in CLUSTERS:
+        fleet.poll(0, 1, cluster_name=cluster).add("query_steps", cluster_name=cluster, is_diskbased="t")
+        fleet.add("query_steps", cluster_name=cluster, query_id=2, snapshot_ts=at(1))
+    telemetry = fleet.telemetry(spark)
+    hits = DiskHits(Store(spark, output), telemetry)
+    hits.update(telemetry.query_steps)
+    assert_rows(hits.read().select("query_id", "num_diskhits"), [(1, 1), (2, 0)] * len(CLUSTERS))
+    assert 0 < len(list(Path(output).glob("disk_hits/*/day=*/cluster=*"))) <= SHARED_FOLDERS
