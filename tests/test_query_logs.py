@@ -1,4 +1,4 @@
-"""Narrowing a log to more queries than can be broadcast."""
+"""Narrowing a long log to some queries, also to more than can be broadcast."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,3 +32,13 @@ def test_a_query_too_large_for_one_task_keeps_all_its_rows(spark, fleet):
     telemetry = fleet.telemetry(spark)
     wanted = telemetry.scans.where("query_id IN (1, 2, 5)")
     assert_rows(telemetry.query_log("scans", joins.KeyFilter(wanted[QUERY_KEY])), wanted)
+
+
+@pytest.mark.parametrize("queries", ["1, 2, 5", "1, 4, 5", "6"])
+def test_few_queries_of_a_long_log_keep_exactly_their_rows(spark, fleet, monkeypatch, queries):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 10)
+    for query, copies in ((1, 60), (2, 150), (3, 150), (4, 60), (5, 60), (None, 150)):
+        fleet.add("scans", query_id=query, copies=copies)
+    telemetry = fleet.telemetry(spark)
+    wanted = telemetry.scans.where(f"query_id IN ({queries})")
+    assert_rows(telemetry.query_log("scans", joins.KeyFilter(wanted[QUERY_KEY])), wanted)

@@ -50,3 +50,9 @@ def for_each_query(*rows):
 def test_a_written_history_is_totalled_in_bounded_tasks(run):
     stored = run("write_history").select("query_id", "last_modified_on", "range_scan_pct", "rows_scan", "avg_time")
     assert_rows(stored, for_each_query((at(-1), 100.0, 10.0, 2.0), (at(1), 50.0, 20.0, 3.0)))
+
+
+def test_overlapping_runs_of_few_queries_read_a_long_log_in_bounded_tasks(run, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    stored = run("scan_history_append", "distinct_scans").select("query_id", "last_modified_on", "rows_scan")
+    assert_rows(stored, for_each_query((at(-1), 10.0), (at(1), 20.0)))
