@@ -56,3 +56,8 @@ def test_overlapping_runs_of_few_queries_read_a_long_log_in_bounded_tasks(run, c
     configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
     stored = run("scan_history_append", "distinct_scans").select("query_id", "last_modified_on", "rows_scan")
     assert_rows(stored, for_each_query((at(-1), 10.0), (at(1), 20.0)))
+
+
+def test_a_merged_history_is_totalled_in_bounded_tasks(run):
+    merged = run("merge_scan_history").select("query_id", "last_modified_on", "range_scan_pct", "rows_scan", "avg_time")
+    assert_rows(merged, for_each_query((at(1), 50.0, 20.0, 3.0)))
