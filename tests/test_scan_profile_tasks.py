@@ -61,3 +61,8 @@ def test_overlapping_runs_of_few_queries_read_a_long_log_in_bounded_tasks(run, c
 def test_a_merged_history_is_totalled_in_bounded_tasks(run):
     merged = run("merge_scan_history").select("query_id", "last_modified_on", "range_scan_pct", "rows_scan", "avg_time")
     assert_rows(merged, for_each_query((at(1), 50.0, 20.0, 3.0)))
+
+
+def test_the_written_report_is_totalled_in_bounded_tasks(run):
+    report = run("query_scan_profile").select("query_id", "snapshot_ts", "range_scan_pct", "rows_scan", "avg_time")
+    assert_rows(report, for_each_query((at(-1), 100.0, 10.0, 2.0), (at(1), 50.0, 20.0, 3.0)))
