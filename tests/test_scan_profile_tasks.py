@@ -66,3 +66,8 @@ def test_a_merged_history_is_totalled_in_bounded_tasks(run):
 def test_the_written_report_is_totalled_in_bounded_tasks(run):
     report = run("query_scan_profile").select("query_id", "snapshot_ts", "range_scan_pct", "rows_scan", "avg_time")
     assert_rows(report, for_each_query((at(-1), 100.0, 10.0, 2.0), (at(1), 50.0, 20.0, 3.0)))
+
+
+def test_range_scans_are_totalled_in_bounded_tasks(run):
+    shares = run("range_scan_pct").select("query_id", "snapshot_ts", "range_scan_pct")
+    assert_rows(shares, for_each_query((at(-1), 100.0), (at(1), 50.0)))
