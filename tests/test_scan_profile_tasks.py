@@ -71,3 +71,8 @@ def test_the_written_report_is_totalled_in_bounded_tasks(run):
 def test_range_scans_are_totalled_in_bounded_tasks(run):
     shares = run("range_scan_pct").select("query_id", "snapshot_ts", "range_scan_pct")
     assert_rows(shares, for_each_query((at(-1), 100.0), (at(1), 50.0)))
+
+
+def test_averages_are_totalled_in_bounded_tasks(run):
+    means = run("scan_averages").select("query_id", "snapshot_ts", "rows_scan", "avg_time")
+    assert_rows(means, for_each_query((at(-1), 10.0, 2.0), (at(1), 20.0, 3.0)))
