@@ -76,3 +76,9 @@ def test_range_scans_are_totalled_in_bounded_tasks(run):
 def test_averages_are_totalled_in_bounded_tasks(run):
     means = run("scan_averages").select("query_id", "snapshot_ts", "rows_scan", "avg_time")
     assert_rows(means, for_each_query((at(-1), 10.0, 2.0), (at(1), 20.0, 3.0)))
+
+
+def test_a_poll_totalled_in_many_tasks_is_still_in_order(run):
+    ordered = run("sort_scan_profile").collect()
+    for poll in (at(-1), at(1)):
+        assert [row.query_id for row in ordered if row.snapshot_ts == poll] == list(QUERIES)
