@@ -163,7 +163,7 @@ def join_running_scans(spark: SparkSession, source: str) -> DataFrame:
     """Show the counts and sums from which the scan profile's means are taken."""
     telemetry = Telemetry.open(spark, source)
     queries = _polled(telemetry).select(*POLLED_QUERY_KEY, "state")
-    return profiles.join_running_scans(queries, telemetry.scans, telemetry.polls).drop("state")
+    return profiles.join_running_scans(queries, telemetry.scans).drop("state")
 
 
 def range_scan_pct(spark: SparkSession, source: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tests.fleet import at
 JOBS = batch_jobs()
 QUERIES = range(300)
 TASK_ROWS = 100
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @pytest.fixture
@@ -82,3 +83,22 @@ def test_a_poll_totalled_in_many_tasks_is_still_in_order(run):
     ordered = run("sort_scan_profile").collect()
     for poll in (at(-1), at(1)):
         assert [row.query_id for row in ordered if row.snapshot_ts == poll] == list(QUERIES)
+
+
+def test_scans_meet_polls_too_many_to_broadcast_in_bounded_tasks(run, configure):
+    configure(NO_BROADCAST)
+    merged = run("merge_scan_history", "snap_to_marks").select("query_id", "range_scan_pct", "rows_scan", "avg_time")
+    assert_rows(merged, for_each_query((50.0, 20.0, 3.0)))
+
+
+def test_queries_seen_at_different_polls_of_a_minute_count_each_scan_once(spark, fleet, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 4)
+    for second, queries in ((10, (1, 2)), (20, (2,)), (30, (1,))):
+        fleet.add("polls", snapshot_ts=at(seconds=second))
+        for query in queries:
+            fleet.add("queue_state", query_id=query, snapshot_ts=at(seconds=second))
+    for query in (1, 2):
+        for second in (10, 20, 30, 40):
+            fleet.add("scans", query_id=query, starttime=at(seconds=second), row_count=second)
+    merged = JOBS["merge_scan_history"](spark, fleet.deliver()).select("query_id", "last_modified_on", "rows_scan")
+    assert_rows(merged, [(1, at(seconds=30), 20.0), (2, at(seconds=20), 15.0)])
