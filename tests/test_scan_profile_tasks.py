@@ -102,3 +102,16 @@ def test_queries_seen_at_different_polls_of_a_minute_count_each_scan_once(spark,
             fleet.add("scans", query_id=query, starttime=at(seconds=second), row_count=second)
     merged = JOBS["merge_scan_history"](spark, fleet.deliver()).select("query_id", "last_modified_on", "rows_scan")
     assert_rows(merged, [(1, at(seconds=30), 20.0), (2, at(seconds=20), 15.0)])
+
+
+def largest_task(rows):
+    return max(Counter(row[0] for row in tuples(rows.select(F.spark_partition_id(), "*"))).values())
+
+
+def test_polled_queries_meet_their_tables_in_bounded_tasks(run, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    total, given = profiles.totals_as_of, []
+    monkeypatch.setattr(profiles, "totals_as_of", lambda probes, *rest: given.append(probes) or total(probes, *rest))
+    report = run("query_scan_profile").select("query_id", "snapshot_ts", "rows_scan")
+    assert_rows(report, for_each_query((at(-1), 10.0), (at(1), 20.0)))
+    assert largest_task(*given) <= TASK_ROWS
