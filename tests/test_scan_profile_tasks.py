@@ -1,5 +1,6 @@
 """The jobs on the scan profile take more tasks for more rows, instead of larger ones."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from fleetgauge.jobs import batch_jobs
 from fleetgauge.operators import profiles
 from fleetgauge.primitives import joins
-from tests.compare import assert_rows, tuples
+from tests.compare import assert_rows, plan_of, tuples
 from tests.fleet import at
 
 JOBS = batch_jobs()
@@ -115,3 +116,14 @@ def test_polled_queries_meet_their_tables_in_bounded_tasks(run, configure, monke
     report = run("query_scan_profile").select("query_id", "snapshot_ts", "rows_scan")
     assert_rows(report, for_each_query((at(-1), 10.0), (at(1), 20.0)))
     assert largest_task(*given) <= TASK_ROWS
+
+
+def test_the_totals_of_earlier_days_are_carried_in_bounded_tasks(run, fleet, configure):
+    configure(NO_BROADCAST)
+    for query in QUERIES:
+        for day in (-2, -1):
+            fleet.add("scans", query_id=query, is_rrscan="t", starttime=at(days=day))
+    shares = run("range_scan_pct").select("query_id", "snapshot_ts", "range_scan_pct")
+    tasks = [int(count) for count in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(shares))]
+    assert min(tasks) * TASK_ROWS >= 3 * len(QUERIES)
+    assert_rows(shares, for_each_query((at(-1), 100.0), (at(1), 75.0)))
