@@ -127,3 +127,11 @@ def test_the_totals_of_earlier_days_are_carried_in_bounded_tasks(run, fleet, con
     tasks = [int(count) for count in re.findall(r"hashpartitioning\(.*?, (\d+)\)", plan_of(shares))]
     assert min(tasks) * TASK_ROWS >= 3 * len(QUERIES)
     assert_rows(shares, for_each_query((at(-1), 100.0), (at(1), 75.0)))
+
+
+def test_the_row_of_each_polled_query_is_chosen_in_bounded_tasks(run, fleet):
+    for query in QUERIES:
+        for minute in (-1, 1):
+            fleet.add("queue_state", query_id=query, snapshot_ts=at(minute), state="QueuedWaiting")
+    means = run("scan_averages", "polled_queries").select("query_id", "snapshot_ts", "rows_scan", "avg_time")
+    assert_rows(means, for_each_query((at(-1), 10.0, 2.0), (at(1), 20.0, 3.0)))
