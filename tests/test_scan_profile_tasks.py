@@ -135,3 +135,17 @@ def test_the_row_of_each_polled_query_is_chosen_in_bounded_tasks(run, fleet):
             fleet.add("queue_state", query_id=query, snapshot_ts=at(minute), state="QueuedWaiting")
     means = run("scan_averages", "polled_queries").select("query_id", "snapshot_ts", "rows_scan", "avg_time")
     assert_rows(means, for_each_query((at(-1), 10.0, 2.0), (at(1), 20.0, 3.0)))
+
+
+def test_many_polls_are_sorted_in_bounded_tasks_and_each_stays_together(spark, fleet, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", TASK_ROWS)
+    minutes = range(400)
+    for query in (2, 1):
+        fleet.add("scans", query_id=query, starttime=at(-1))
+        for minute in minutes:
+            fleet.add("queue_state", query_id=query, snapshot_ts=at(minute))
+    ordered = JOBS["sort_scan_profile"](spark, fleet.poll(*minutes).deliver())
+    assert largest_task(ordered) <= 1.5 * TASK_ROWS
+    rows = [(row.snapshot_ts, row.query_id) for row in ordered.collect()]
+    pairs = sorted(zip(rows[::2], rows[1::2], strict=True))
+    assert pairs == [((at(minute), 1), (at(minute), 2)) for minute in minutes]
